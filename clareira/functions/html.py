@@ -138,14 +138,15 @@ def table_rows(content: Column | str, table_class: str) -> Column:
 
 
 def cell_text(fragment: Column | str) -> Column:
-    """The text of HTML fragments: each text node stripped, then all joined with no separator."""
+    """The text of HTML, given as text or bytes: its text nodes stripped and joined as in a cell."""
+
+    def text_of(html: str | bytes) -> str:
+        tokens = _tokens(html if isinstance(html, str) else decode_page(html))
+        return "".join(_node_text(token[0]) for token in tokens)
 
     @F.arrow_udf("string")
     def extract(fragments: pa.Array) -> pa.Array:
-        texts = [
-            one and "".join(_node_text(token[0]) for token in _tokens(one))
-            for one in fragments.to_pylist()
-        ]
+        texts = [None if html is None else text_of(html) for html in fragments.to_pylist()]
         return pa.array(texts, pa.string())
 
     return extract(fragment)

@@ -5,12 +5,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from clareira.plans import audits, files, loading, messaging, scraping, series, snapshots
+from clareira.plans import audits, files, loading, messaging, scraping, series, snapshots, steps
 from clareira.streaming import monitoring, reports, store, topic
 
 Job = Callable[..., DataFrame]
 
-MODULES = (scraping, files, messaging, loading, audits, snapshots, series, topic, store, reports, monitoring)
+MODULES = (
+    *(scraping, files, messaging, loading, audits, snapshots, series),
+    *(topic, store, reports, monitoring),
+    steps,
+)
 
 
 def all_jobs() -> dict[str, Job]:

@@ -13,18 +13,18 @@ from clareira.sources.staging import Staging, StagingFiles
 from clareira.workspace import Output, Workspace
 
 
-def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_dataset(spark, data_dir, "csv_files"))
 
 
 def read_csv_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every landed file, bound by position to the fixed all-text schema."""
-    return csv_files.read_by_position(landed_files(spark, data_dir).drop("landed_at"), AMAZON.schema)
+    return csv_files.read_by_position(_landed(spark, data_dir).drop("landed_at"), AMAZON.schema)
 
 
 def read_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every landed file, bound to the table's columns by the file's own header."""
-    return csv_files.read_by_header(landed_files(spark, data_dir).drop("landed_at"))
+    return csv_files.read_by_header(_landed(spark, data_dir).drop("landed_at"))
 
 
 def check_csv_files(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
@@ -37,14 +37,13 @@ def check_csv_files(spark: SparkSession, data_dir: str, out: Output = None) -> D
 
 def skip_unchanged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landed files differ from their source's file before, and so are worth loading."""
-    digests = materialize(csv_files.content_digests(landed_files(spark, data_dir)))
+    digests = materialize(csv_files.content_digests(_landed(spark, data_dir)))
     return csv_files.mark_unchanged(digests)
 
 
 def export_snapshot_csv(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Write each source's latest staged table as one ordered CSV file, and read the files back."""
-    rows = latest_snapshots(read_dataset(spark, data_dir, "staged_rows"))
-    rows = distinct_rows(rows)
+    rows = distinct_rows(latest_snapshots(read_dataset(spark, data_dir, "staged_rows")))
     folder = Workspace.of(spark, out).path("exported_csv")
     write_source_files(rows, folder, AMAZON.columns, "row_no")
     written = read_source_files(spark, folder).select(SOURCE, "csv_text")

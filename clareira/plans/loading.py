@@ -1,12 +1,9 @@
 """Jobs that change the keyed table: loads, purges, deletes and rebuilds."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clareira.execution import cached, spread
-from clareira.functions.cells import column
 from clareira.layout import AMAZON, SOURCE, Layout
 from clareira.operators import csv_files, reports, store
 from clareira.operators.keyed import latest
@@ -24,16 +21,6 @@ def open_store(spark: SparkSession, data_dir: str, out: Output) -> tuple[Workspa
     return workspace, workspace.store(read_dataset(spark, data_dir, "stored_rows"))
 
 
-def upsert_by_key(table: KeyedTable, rows: DataFrame, order: Sequence[str]) -> None:
-    """Upsert the last of each key's ``rows``. A null or empty key fails the write as a whole."""
-    checked = rows
-    for name in table.key:
-        is_set = column(name).cast("string") != ""
-        refusal = F.raise_error(f"{name} is part of the key and cannot be null or empty")
-        checked = checked.withColumn(name, F.when(is_set, F.col(name)).otherwise(refusal))
-    table.upsert(latest(checked, table.key, order))
-
-
 def load_records(
     records: DataFrame, table: KeyedTable, workspace: Workspace, layout: Layout = AMAZON
 ) -> None:

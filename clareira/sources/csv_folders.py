@@ -11,7 +11,7 @@ from clareira.functions.csv_text import LINE_END, render_record
 from clareira.layout import SOURCE
 from clareira.session import temporary_settings
 
-_WHOLE_FILES = f"value string, {SOURCE} bigint"
+_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
 
 def write_source_files(rows: DataFrame, path: str, columns: Sequence[str], order: str) -> None:
@@ -38,7 +38,7 @@ def _as_csv_files(files: DataFrame) -> DataFrame:
     path, changed = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
     return files.select(
         F.xxhash64(path, changed).alias("file_id"),
-        SOURCE,
+        F.regexp_extract(path, rf"/{SOURCE}=(-?[0-9]+)/[^/]+\z", 1).try_cast("bigint").alias(SOURCE),
         F.convert_timezone(None, F.lit("UTC"), changed).alias("landed_at"),
         F.col("value").alias("csv_text"),
     )
@@ -50,12 +50,12 @@ def read_source_files(spark: SparkSession, path: str) -> DataFrame:
     tasks = str(spark.sparkContext.defaultParallelism)
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
     with temporary_settings(spark, listing):
-        return _as_csv_files(spark.read.schema(_WHOLE_FILES).text(path, wholetext=True))
+        return _as_csv_files(spark.read.text(path, **_WHOLE_FILES))
 
 
 def watch_source_files(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`read_source_files`, as a stream that delivers each newly landed file once."""
-    return _as_csv_files(spark.readStream.schema(_WHOLE_FILES).text(path, wholetext=True))
+    return _as_csv_files(spark.readStream.text(path, **_WHOLE_FILES))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

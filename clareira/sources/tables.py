@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clareira.operators.keyed import matching, not_in
+from clareira.operators.keyed import latest, matching, not_in
 from clareira.sources.folders import find_paths
 
 COMMIT = "commit_no"
@@ -169,6 +169,16 @@ class KeyedTable:
         """Insert ``rows``, whose keys must be distinct, each replacing the whole stored row."""
         self.merge(rows, None, tag)
 
+    def upsert_by_key(self, rows: DataFrame, order: Sequence[str]) -> None:
+        """Upsert the last of each key's ``rows``. A null or empty key fails the write as a whole."""
+        checked = {
+            name: F.when(F.col(name).cast("string") != "", F.col(name)).otherwise(
+                F.raise_error(f"{name} is part of the key and cannot be null or empty")
+            )
+            for name in self.key
+        }
+        self.upsert(latest(rows.withColumns(checked), self.key, order))
+
     def upsert_newer(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Like :meth:`upsert`, but a stored row that sorts at least as late by ``order`` stays.
 

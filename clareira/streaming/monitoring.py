@@ -14,8 +14,7 @@ from clareira.layout import AMAZON, SOURCE, Layout
 from clareira.operators import fetch_log, messages, traffic
 from clareira.operators.pages import FETCH_ORDER
 from clareira.sources.datasets import stream_dataset
-from clareira.streaming.runner import drain, each_batch
-from clareira.streaming.topic import message_stream
+from clareira.streaming.runner import drain, each_batch, message_stream
 from clareira.workspace import Output, Workspace
 
 

@@ -10,8 +10,7 @@ from clareira.layout import AMAZON, SOURCE, Layout
 from clareira.operators import messages
 from clareira.operators.keyed import latest
 from clareira.operators.reports import label_extremes
-from clareira.streaming.runner import drain, each_batch
-from clareira.streaming.topic import message_stream
+from clareira.streaming.runner import drain, each_batch, message_stream
 from clareira.workspace import Output, Workspace
 
 

@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from clareira.operators.messages import on_topic
 from clareira.session import temporary_settings
+from clareira.sources.datasets import stream_dataset
 
 # State has a row per key of a table, which is more than an executor's heap should hold.
 _STATE_ON_DISK = {
@@ -16,6 +18,11 @@ _STATE_ON_DISK = {
 }
 
 
+def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main topic's messages in a data folder, as a stream."""
+    return on_topic(stream_dataset(spark, data_dir, "topic_messages"))
+
+
 def each_batch(
     stream: DataFrame,
     checkpoint: str,

@@ -15,8 +15,7 @@ from clareira.plans.messaging import STAGED_HEADERS, publish_staged
 from clareira.sources.datasets import stream_dataset
 from clareira.sources.staging import Staging, StagingFiles
 from clareira.sources.tables import KeyedTable
-from clareira.streaming.runner import drain, each_batch
-from clareira.streaming.topic import message_stream
+from clareira.streaming.runner import drain, each_batch, message_stream
 from clareira.workspace import Output, Workspace
 
 

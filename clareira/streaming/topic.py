@@ -9,14 +9,10 @@ from clareira.operators.keyed import latest
 from clareira.plans.messaging import FILE_HEADERS, file_messages
 from clareira.sources.datasets import read_dataset, stream_dataset
 from clareira.sources.topics import Topic
-from clareira.streaming.runner import drain, each_batch
+from clareira.streaming.runner import drain, each_batch, message_stream
 from clareira.workspace import Output, Workspace
 
 
-def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.on_topic(stream_dataset(spark, data_dir, "topic_messages"))
-
-
 def publish_landed(files: DataFrame, workspace: Workspace, layout: Layout = AMAZON) -> Topic:
     """Publish each file of a stream once; the checkpoint remembers which have been sent."""
     topic = workspace.topic("stream_publish", FILE_HEADERS)
