@@ -23,7 +23,8 @@ def clean(cell: Cell) -> Column:
 
 def number(cell: Cell, dtype: str = "int") -> Column:
     """The cleaned cell as a number, or null if it is none or does not fit ``dtype``."""
-    return clean(cell).try_cast(dtype)
+    # A failed cast costs an exception, so the commonest failure is headed off.
+    return F.nullif(clean(cell), F.lit("")).try_cast(dtype)
 
 
 def empty_to_null(cell: Cell) -> Column:

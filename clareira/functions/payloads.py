@@ -89,13 +89,18 @@ def is_plain(payload: Cell, fields: Sequence[str]) -> Column:
 def plain_fields(payload: Cell, fields: Sequence[str]) -> dict[str, Column]:
     """The texts of a payload that is known to be plain, by field name.
 
-    A plain payload has exactly four quotes per field, so no second pattern match is needed.
+    A plain payload has exactly four quotes per field, so they are counted from the nearer end and
+    no second pattern match is needed.
     """
     text = column(payload).cast("string")
-    return {
-        name: F.substring_index(F.substring_index(text, "'", 4 * place), "'", -1)
-        for place, name in enumerate(fields, start=1)
-    }
+
+    def field(place: int) -> Column:
+        later = len(fields) - place
+        if later < place:
+            return F.substring_index(F.substring_index(text, "'", -4 * later - 2), "'", 1)
+        return F.substring_index(F.substring_index(text, "'", 4 * place), "'", -1)
+
+    return {name: field(place) for place, name in enumerate(fields, start=1)}
 
 
 def dict_text_fields(payload: Cell, fields: Sequence[str]) -> dict[str, Column]:

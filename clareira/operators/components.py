@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clareira.execution import materialize
+from clareira.operators.keyed import join_groups
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From edges (``a``, ``b``), each ``node`` that is not the lowest of its component, with that ``root``.
+    """From edges (``a``, ``b``), each ``node`` with the ``root``, or lowest node, of its component.
 
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014). The number of passes grows with the logarithm of the longest
-    chain, no pass adds edges, and each step is an aggregate and a join, so hubs do no harm.
+    Roots themselves get no row. This alternates the large-star and small-star steps of Kiveris et
+    al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows with
+    the logarithm of the longest chain, no pass adds edges, and each step is an aggregate and a
+    join that Spark can split, so hubs do no harm.
     """
     downward = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     links = materialize(downward.where(F.col("node") != F.col("root")).distinct())
@@ -27,13 +29,13 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each edge past its lower end, at that end's lowest neighbour."""
     lowest = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    moved = links.join(lowest, "root", "left")
+    moved = join_groups(links, lowest, ["root"], "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node, and all its lower neighbours, at the lowest of them."""
-    moved = links.join(_lowest_neighbours(links), "node")
+    moved = join_groups(links, _lowest_neighbours(links), ["node"])
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return moved.select(node.alias("node"), F.col("lowest").alias("root")).distinct()
 

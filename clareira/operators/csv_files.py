@@ -18,7 +18,7 @@ def _header() -> Column:
 
 
 def records(files: DataFrame) -> DataFrame:
-    """One row per record after the header: the file's columns, ``row_no``, ``is_footer``, ``fields``."""
+    """Each record after the header: its file's columns, ``row_no``, ``is_footer``, ``fields``."""
     keep = [name for name in files.columns if name != "csv_text"]
     lines = files.select(*keep, split_records("csv_text").alias("_lines"))
     # The size is taken before the explode, or every record would carry the whole file along.
@@ -42,7 +42,7 @@ def read_by_position(files: DataFrame, schema: StructType = AMAZON.schema) -> Da
 
 
 def read_by_header(files: DataFrame, layout: Layout = AMAZON) -> DataFrame:
-    """Records bound to the table's columns by each file's own header; of equal names the last counts."""
+    """Records bound to the columns by each file's own header; of equal names the last counts."""
     places = {f"_place_{name}": last_position("_header", F.lit(name)) for name in layout.columns}
     located = files.withColumn("_header", _header()).withColumns(places).drop("_header")
     cells = {name: empty_to_null(F.get("fields", f"_place_{name}")) for name in layout.columns}

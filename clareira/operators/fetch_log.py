@@ -7,7 +7,7 @@ from clareira.execution import materialize
 from clareira.functions.cells import is_year, ratio
 from clareira.functions.times import DAY, day_of, seconds
 from clareira.layout import AMAZON, SOURCE, Layout
-from clareira.operators.keyed import latest
+from clareira.operators.keyed import join_groups, latest
 from clareira.operators.ordered import Running, hour_blocks, with_running
 from clareira.operators.pages import FETCH_ORDER
 from clareira.sources.web import MAX_REDIRECTS, REDIRECT_STATUSES
@@ -55,11 +55,12 @@ def freshness(
     layout: Layout = AMAZON,
 ) -> DataFrame:
     """For each listed source, its latest good fetch, file, message and stored year."""
+    years = stored.where(is_year(layout.period))
     signs = {
         "last_ok_fetch": (fetches.where(is_success()), F.col("fetched_at")),
         "last_file": (files, F.col("landed_at")),
         "last_message": (messages, F.col("sent_at")),
-        "last_stored_year": (stored.where(is_year(layout.period)), F.col(layout.period).cast("int")),
+        "last_stored_year": (years, F.col(layout.period).cast("int")),
     }
     report = sites.select(SOURCE)
     for name, (rows, value) in signs.items():
@@ -75,7 +76,7 @@ def freshness(
 
 
 def outages(fetches: DataFrame) -> DataFrame:
-    """The runs in which a fetch and its three retries all failed. Pass fetches without redirects."""
+    """The runs in which a fetch and its three retries all failed. Pass no redirects."""
     place = F.struct(*FETCH_ORDER)
     recovery = Running(F.min, F.when(is_success(), place), "after")
     blocks = hour_blocks("fetched_at")
@@ -119,7 +120,7 @@ def resolve_redirects(
         jumps = materialize(_jump(jumps, jumps))
     starts = sites.select(SOURCE, F.col("url").alias("target"), F.lit(0).alias("hops"))
     statuses = answers.select(F.col("url").alias("target"), "status", F.lit(True).alias("fetched"))
-    ends = _jump(starts, jumps).join(statuses, "target", "left")
+    ends = join_groups(_jump(starts, jumps), statuses, ["target"], "left")
     arrived = F.col("hops") <= max_hops
     outcome = F.when(~arrived, "too_many").when(F.col("fetched"), "resolved").otherwise("unfetched")
     return ends.select(
@@ -136,7 +137,8 @@ def _jump(walks: DataFrame, jumps: DataFrame) -> DataFrame:
     onward = jumps.select(
         F.col("url").alias("target"), F.col("target").alias("next"), F.col("hops").alias("more")
     )
-    moved = walks.join(onward, "target", "left").withColumns(
-        {"target": F.coalesce("next", "target"), "hops": F.col("hops") + F.coalesce("more", F.lit(0))}
+    hops = F.col("hops") + F.coalesce("more", F.lit(0))
+    moved = join_groups(walks, onward, ["target"], "left").withColumns(
+        {"target": F.coalesce("next", "target"), "hops": hops}
     )
     return moved.select(*walks.columns)

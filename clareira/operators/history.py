@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clareira.functions.times import month_of
+from clareira.functions.times import HOUR, floor_time, month_of
 from clareira.layout import AMAZON, SNAPSHOT, SOURCE, Layout
-from clareira.operators.ordered import Running, hour_blocks, offset_blocks, with_running
+from clareira.operators.keyed import join_groups
+from clareira.operators.ordered import Running, changes, hour_blocks, with_running
 from clareira.operators.reports import total_by_state
 from clareira.operators.reshape import to_long
 from clareira.operators.snapshots import marked_rows, period_figures, typed
 
+# Offsets are compared in blocks of 2**22, so that no task gets all of a busy cell's messages.
+_OFFSET_BITS = 22
+
 
 def revisions(staged: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     """The figures added, removed or revised between each snapshot and its source's previous one."""
@@ -58,17 +62,14 @@ def revisions(staged: DataFrame, layout: Layout = AMAZON) -> DataFrame:
 
 def changed_figures(figures: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     """Of each period's rows over time, the first and those that differ from the one before."""
-    numbers = F.struct(*layout.measures)
-    previous = Running(F.max, F.struct("scraped_at", numbers.alias("numbers")))
-    blocks = hour_blocks("scraped_at")
-    compared = with_running(figures, layout.key, ["scraped_at"], blocks, previous=previous)
-    return compared.where(~F.col("previous.numbers").eqNullSafe(numbers)).drop("previous")
+    numbers, hour = F.struct(*layout.measures), floor_time("scraped_at", HOUR)
+    return changes(figures, layout.key, ["scraped_at"], hour, numbers).drop("previous")
 
 
-def versions(changes: DataFrame, layout: Layout = AMAZON) -> DataFrame:
+def versions(changed: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     """Number each period's changes, and give each the time span in which it was current."""
     spans = with_running(
-        changes,
+        changed,
         layout.key,
         ["scraped_at"],
         hour_blocks("scraped_at"),
@@ -106,22 +107,21 @@ def state_totals_by_month(staged: DataFrame, layout: Layout = AMAZON) -> DataFra
 
 
 def changed_cells(sent: DataFrame, known: DataFrame, layout: Layout = AMAZON) -> DataFrame:
-    """The distinct ``sent`` records that bring a new cell, or another text than the one before.
+    """The ``sent`` records that bring a new cell, or another text than the cell's record before.
 
-    ``known`` holds each cell's last record from earlier on; records up to its offset are repeats.
+    ``known`` holds each cell's last change from an earlier call; records up to it are repeats.
     """
     cell = [*layout.key, layout.state_field]
     last = known.select(
-        *cell, F.col("msg_offset").alias("known_offset"), F.col(layout.value_field).alias("known")
+        *cell, F.col("msg_offset").alias("known_offset"), F.col("new_value").alias("known_value")
     )
     is_new = F.coalesce(F.col("msg_offset") > F.col("known_offset"), F.lit(True))
-    fresh = sent.join(last, cell, "left").where(is_new)
-    previous = Running(F.max, F.struct("msg_offset", F.col(layout.value_field).alias("text")))
-    compared = with_running(fresh, cell, ["msg_offset"], offset_blocks("msg_offset"), previous=previous)
-    changes = compared.select(
+    fresh = join_groups(sent.distinct(), last, cell, "left").where(is_new)
+    block = F.shiftright("msg_offset", _OFFSET_BITS)
+    found = changes(fresh, cell, ["msg_offset"], block, layout.value_field).select(
         "msg_offset",
         *cell,
-        F.coalesce("previous.text", "known").alias("old_value"),
+        F.coalesce("previous", "known_value").alias("old_value"),
         F.col(layout.value_field).alias("new_value"),
     )
-    return changes.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    return found.where(~F.col("old_value").eqNullSafe(F.col("new_value")))

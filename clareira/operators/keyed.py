@@ -21,6 +21,19 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return newest.select(*rows.columns)
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to ``groups``, which has one row per key, however many rows share a key.
+
+    Spark splits an oversized join partition over many tasks, but only when both sides come
+    straight from a shuffle and no later step relies on their partitioning. Neither holds beside
+    an aggregate on the same key. Joining on the key's hash as well makes both hold.
+    """
+    left, right = (side.withColumn("_route", F.xxhash64(*key)) for side in (rows, groups))
+    return left.join(right, [*key, "_route"], how).drop("_route")
+
+
 def within_range_of(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
     """The rows whose column ``name`` lies in the range that it has in ``others``.
 

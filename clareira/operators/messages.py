@@ -21,11 +21,12 @@ from clareira.operators.reshape import cast_measures, unpivot_states
 
 Style = Literal["dict", "json"]
 
-_RAW = ("topic", "msg_key", "msg_value")
+_CONTENT = ("msg_key", "msg_value")
+_RAW = ("topic", *_CONTENT)
 
 
 def format_record(records: DataFrame, style: Style = "dict", layout: Layout = AMAZON) -> DataFrame:
-    """Replace the four fields of each long record by its state, ``msg_key``, and its ``msg_value``."""
+    """Replace each long record's four fields by ``msg_key``, the state, and ``msg_value``."""
     render = {"dict": dict_text, "json": json_text}[style]
     texts = {"msg_key": F.col(layout.state_field), "msg_value": render(layout.record_fields)}
     return records.withColumns(texts).drop(*layout.record_fields)
@@ -33,12 +34,12 @@ def format_record(records: DataFrame, style: Style = "dict", layout: Layout = AM
 
 def encode_message(formatted: DataFrame) -> DataFrame:
     """Key and value as UTF-8 bytes."""
-    return formatted.withColumns({name: F.col(name).cast("binary") for name in ("msg_key", "msg_value")})
+    return formatted.withColumns({name: F.col(name).cast("binary") for name in _CONTENT})
 
 
 def as_text(messages: DataFrame) -> DataFrame:
     """The inverse of :func:`encode_message`."""
-    return messages.withColumns({name: F.col(name).cast("string") for name in ("msg_key", "msg_value")})
+    return messages.withColumns({name: F.col(name).cast("string") for name in _CONTENT})
 
 
 def to_messages(records: DataFrame, style: Style = "dict", layout: Layout = AMAZON) -> DataFrame:
@@ -79,7 +80,7 @@ def plain_records(messages: DataFrame, layout: Layout = AMAZON) -> DataFrame:
 
 
 def is_storable(layout: Layout = AMAZON) -> Column:
-    """True for decoded records that name a known state and a period that cleaning leaves a key of."""
+    """True for decoded records with a known state, and a period that survives cleaning."""
     return F.col(layout.state_field).isin(*layout.states) & (clean(layout.period) != "")
 
 
@@ -90,7 +91,7 @@ def storable_cells(messages: DataFrame, layout: Layout = AMAZON) -> DataFrame:
 
 
 def recover(messages: DataFrame, layout: Layout = AMAZON) -> DataFrame:
-    """One copy of each corrupt message, with ``recovered`` and the fields a lenient reading finds."""
+    """Each corrupt message once, with ``recovered`` and the fields a lenient reading finds."""
     corrupt = messages.where(is_corrupt(layout)).distinct()
     read = corrupt.withColumn("_values", lenient_values("msg_value", layout.record_fields))
     fields = {name: F.get("_values", place) for place, name in enumerate(layout.record_fields)}
@@ -117,8 +118,10 @@ def reconcile(messages: DataFrame, stored: DataFrame, layout: Layout = AMAZON) -
         *cell, "msg_offset", number(layout.value_field).alias("sent_value")
     )
     numbers = cast_measures(stored.select(*layout.key, *layout.states), layout.states)
-    kept = unpivot_states(numbers, layout).withColumnRenamed(layout.value_field, "stored_value")
-    both = latest(sent, cell, ["msg_offset"]).join(kept.withColumn("found", F.lit(True)), cell, "left")
+    kept = unpivot_states(numbers, layout).select(
+        *cell, F.col(layout.value_field).alias("stored_value"), F.lit(True).alias("found")
+    )
+    both = latest(sent, cell, ["msg_offset"]).join(kept, cell, "left")
     problem = F.when(F.isnull("found"), "not_stored").when(
         ~F.col("sent_value").eqNullSafe(F.col("stored_value")), "differs"
     )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from clareira.execution import materialize, task_count
 from clareira.layout import AMAZON, SOURCE, Layout
 from clareira.operators.components import connected_components
+from clareira.operators.keyed import join_groups
 from clareira.operators.reports import count_rows
 
 # Executors receive the tile comparison with the task, so they need not have the package installed.
@@ -54,7 +55,7 @@ def mirror_groups(
         .select("prints", "weight", "links", F.coalesce("root", "profile").alias("group_id"))
     )
     sizes = grouped.groupBy("group_id").agg(F.sum("weight").alias("group_size"))
-    placed = members.join(grouped.join(sizes, "group_id"), "prints")
+    placed = join_groups(members, join_groups(grouped, sizes, ["group_id"]), ["prints"])
     return sources.join(placed, SOURCE, "left").select(
         SOURCE,
         F.coalesce("group_id", SOURCE).alias("group_id"),
@@ -71,7 +72,7 @@ def _shared_prints(years: DataFrame, min_shared: int, layout: Layout) -> DataFra
     holders = complete.groupBy(*figures).agg(
         F.count("*").alias("holders"), F.min(SOURCE).alias("first_holder")
     )
-    shared = complete.join(holders.where(F.col("holders") > 1), figures)
+    shared = join_groups(complete, holders.where(F.col("holders") > 1), figures)
     # A source has one row per year, so a holder and a year name a print exactly, and a source's
     # list has at most 10,000 entries.
     name = F.concat_ws("/", "first_holder", "year_no").alias("name")
@@ -90,12 +91,12 @@ def _assign_tiles(profiles: DataFrame, min_shared: int, tile_size: int) -> DataF
     homed = profiles.withColumn("telling", telling).withColumn("home", F.element_at("telling", -1))
     parts = F.ceil(F.col("residents") / tile_size)
     tile = F.concat_ws("#", "home", F.pmod(F.xxhash64("profile"), parts))
-    counted = homed.join(count_rows(homed, ["home"], "residents"), "home")
+    counted = join_groups(homed, count_rows(homed, ["home"], "residents"), ["home"])
     return counted.select(*profiles.columns, "telling", tile.alias("tile"))
 
 
 def _compare_tiles(tiled: DataFrame, min_shared: int) -> DataFrame:
-    """Per profile and tile compared: the ``partners`` found there, and a connected ``neighbour``."""
+    """Per profile and tile compared: the ``partners`` there, and a connected ``neighbour``."""
     holdings = tiled.select("tile", F.explode("telling").alias("print")).distinct()
     meetings = (
         holdings.toDF("low", "print")
@@ -105,9 +106,8 @@ def _compare_tiles(tiled: DataFrame, min_shared: int) -> DataFrame:
         .distinct()
     )
     seats = meetings.withColumn("tile", F.explode(F.array_distinct(F.array("low", "high"))))
-    seated = seats.join(tiled, "tile").select(
-        "low", "high", (F.col("tile") == F.col("low")).alias("is_low"), "profile", "weight", "prints"
-    )
+    is_low = (F.col("tile") == F.col("low")).alias("is_low")
+    seated = seats.join(tiled, "tile").select("low", "high", is_low, "profile", "weight", "prints")
 
     def compare(meeting: pa.Table) -> pa.Table:
         return compare_profiles(meeting, min_shared)

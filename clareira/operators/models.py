@@ -59,10 +59,11 @@ def train_forecaster(examples: DataFrame) -> PipelineModel:
     training = examples.where(~F.col("held_out")).select(
         *_FEATURES, _swing(F.log1p("actual")).alias("label")
     )
-    # A few made-up examples of "a lone swing half persists" keep the fit defined on little data.
+    # A weak prior, that half of the last swing persists, keeps the fit defined on little data.
+    lag = F.col("id")
     prior = examples.sparkSession.range(_LAGS + 1).select(
-        *[F.when(F.col("id") == lag, 0.1).otherwise(0.0).alias(f) for lag, f in enumerate(_FEATURES)],
-        F.when(F.col("id") == 0, 0.05).otherwise(0.0).alias("label"),
+        *[F.when(lag == i, 0.1).otherwise(0.0).alias(name) for i, name in enumerate(_FEATURES)],
+        F.when(lag == 0, 0.05).otherwise(0.0).alias("label"),
     )
     regression = LinearRegression(solver="normal", regParam=1e-3, fitIntercept=False)
     stages = [VectorAssembler(inputCols=_FEATURES, outputCol="features"), regression]
@@ -127,14 +128,15 @@ def impute_cells(years: DataFrame, min_known: int = 5, layout: Layout = AMAZON)
 
 def state_shares(years: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     """How each source's positive figures divide among the states, as the array ``shares``."""
-    sums = years.groupBy(SOURCE).agg(*[F.sum(F.greatest(s, F.lit(0))).alias(s) for s in layout.states])
+    positive = [F.sum(F.greatest(state, F.lit(0))).alias(state) for state in layout.states]
+    sums = years.groupBy(SOURCE).agg(*positive)
     total = sum(F.col(state) for state in layout.states)
     shares = F.array(*[F.col(state) / total for state in layout.states])
     return sums.where(total > 0).select(SOURCE, shares.alias("shares"))
 
 
 def cluster_shares(shares: DataFrame, clusters: int = 5, restarts: int = 3) -> DataFrame:
-    """The best of a few k-means runs: each source's cluster, and its distance to the cluster's mean."""
+    """The best of a few k-means runs: each source's cluster, and its distance to that mean."""
     points = shares.withColumn("features", array_to_vector("shares"))
     # Seeding depends on where each point sits, so that is fixed by the source's id.
     tasks = task_count(shares.sparkSession)

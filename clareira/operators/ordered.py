@@ -32,8 +32,29 @@ def hour_blocks(moment: Cell) -> list[Column]:
 
 
 def offset_blocks(offset: Cell) -> list[Column]:
-    """Two levels of blocks for distinct 64-bit offsets; no window can exceed 2**22 rows."""
-    return [F.shiftright(offset, 42), F.shiftright(offset, 21)]
+    """Two levels of blocks for distinct offsets: below 2**60, no window exceeds 2**21 rows."""
+    return [F.shiftright(offset, 39), F.shiftright(offset, 18)]
+
+
+def changes(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], block: Column, value: Cell
+) -> DataFrame:
+    """Each group's first row, and those whose ``value`` differs from the ``previous`` row's.
+
+    ``block`` never falls as the order rises, and ``value`` is never null. Neighbours are compared
+    inside each block; only the blocks' first and last rows then meet in a window over the group.
+    """
+    inside = Window.partitionBy(*key, "_block").orderBy(*order)
+    compared = rows.withColumn("_block", block).withColumns(
+        {"previous": F.lag(value).over(inside), "_is_last": F.lead(value).over(inside).isNull()}
+    )
+    is_edge = F.isnull("previous") | F.col("_is_last")
+    differs = ~F.col("previous").eqNullSafe(column(value))
+    across = Window.partitionBy(*key, F.when(~is_edge, F.col("_block"))).orderBy(*order)
+    joined = compared.where(is_edge | differs).withColumn(
+        "previous", F.coalesce("previous", F.lag(value).over(across))
+    )
+    return joined.where(differs).select(*rows.columns, "previous")
 
 
 def with_running(

@@ -59,7 +59,8 @@ def data_rows(parsed: DataFrame, layout: Layout = AMAZON, keep_empty: bool = Fal
 def daily_runs(parsed: DataFrame) -> DataFrame:
     """One run per source and day with fetches, and the latest good fetch up to that day's end."""
     good = F.when(F.col("outcome") == "ok", F.struct(*FETCH_ORDER))
-    days = parsed.groupBy(SOURCE, day_of("fetched_at").alias("run_day")).agg(F.max(good).alias("good"))
+    run_day = day_of("fetched_at").alias("run_day")
+    days = parsed.groupBy(SOURCE, run_day).agg(F.max(good).alias("good"))
     # A source has at most one row per calendar day here.
     used = F.max("good").over(Window.partitionBy(SOURCE).orderBy("run_day"))
     return days.select(

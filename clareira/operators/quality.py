@@ -22,7 +22,8 @@ _UNICODE_MINUS = "\N{MINUS SIGN}"
 
 def snapshot_shape(staged: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     """Per snapshot: its row counts, whether its footer is real, and the keys it would lose."""
-    rows = mark_last_row(count_rows(staged, [*STAGED_ROW, layout.period], "copies"), SNAPSHOT, "row_no")
+    delivered = count_rows(staged, [*STAGED_ROW, layout.period], "copies")
+    rows = mark_last_row(delivered, SNAPSHOT, "row_no")
     in_body = ~F.col("is_footer")
     key = F.when(in_body, F.nullif(clean(layout.period), F.lit("")))
     by_key = rows.groupBy(*SNAPSHOT, key.alias("key")).agg(
@@ -73,8 +74,9 @@ def key_collisions(staged: DataFrame, layout: Layout = AMAZON) -> DataFrame:
 def total_gaps(staged: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     """The complete body rows whose published total is not the sum of their states."""
     state_sum = sum(F.col(state).cast("bigint") for state in layout.states)
+    published = F.col(layout.total).alias("published")
     rows = cast_measures(staged, layout.measures).select(
-        *STAGED_ROW, layout.period, F.col(layout.total).alias("published"), state_sum.alias("state_sum")
+        *STAGED_ROW, layout.period, published, state_sum.alias("state_sum")
     )
     gaps = body_rows(rows).withColumn("gap", F.col("published") - F.col("state_sum"))
     return gaps.where(F.col("gap") != 0)
@@ -113,7 +115,7 @@ def _within_half_a_point(published: Column, newer: Column, older: Column) -> Col
     """Whether the decimal text ``published`` is within 0.5 of 100 (newer - older) / older.
 
     Rounded percentages often sit exactly on the limit, so both sides are multiplied by 2 |older|
-    and compared as integers. The fraction, which may be of any length, is multiplied digit by digit.
+    and compared as integers. The fraction may be of any length and is multiplied digit by digit.
     """
     margin = F.abs(older.cast("bigint"))
     sign = F.when(published.startswith("-") != (older < 0), -1).otherwise(1)
@@ -135,7 +137,7 @@ def _within_half_a_point(published: Column, newer: Column, older: Column) -> Col
 
 
 def cell_class(text: Column) -> Column:
-    """What the digits-only cleaning does to the meaning of a raw cell; the first class that fits."""
+    """What the digits-only cleaning does to a raw cell's meaning; the first class that fits."""
     return (
         F.when(is_missing(text), "missing")
         .when(number(text).isNull(), "unreadable")

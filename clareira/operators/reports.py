@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clareira.functions.cells import label_band, label_sign, number
 from clareira.layout import AMAZON, Layout
+from clareira.operators.keyed import join_groups
 from clareira.operators.ordered import Running, with_running
 from clareira.operators.reshape import footer_to_long
 
@@ -31,8 +32,9 @@ def total_by_state(rows: DataFrame, by: Sequence[str], layout: Layout = AMAZON)
     Rows flagged ``is_footer`` add nothing, but keep a table that has no body in the result.
     """
     in_body = ~F.col("is_footer")
-    sums = rows.groupBy(*by).agg(*[F.sum(F.when(in_body, F.col(s))).alias(s) for s in layout.states])
-    return sums.unpivot(list(by), list(layout.states), layout.state_field, "total")
+    sums = [F.sum(F.when(in_body, F.col(state))).alias(state) for state in layout.states]
+    wide = rows.groupBy(*by).agg(*sums)
+    return wide.unpivot(list(by), list(layout.states), layout.state_field, "total")
 
 
 def value_bounds(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -41,7 +43,7 @@ def value_bounds(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
 def label_extremes(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Add ``band``, which marks the lowest and highest values of each table, ties included."""
-    bounded = rows.join(value_bounds(rows, value, by), list(by))
+    bounded = join_groups(rows, value_bounds(rows, value, by), by)
     return bounded.select(*rows.columns, label_band(value, "lowest", "highest").alias("band"))
 
 

@@ -11,7 +11,7 @@ _MONTH_OR_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}(?:-[0-9]{2})?\z"
 
 
 def with_theme(rows: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add each source's ``url`` and ``theme``, which is ``unknown`` if it has none or is unlisted."""
+    """Add each source's ``url`` and ``theme``; an absent or unlisted theme is ``unknown``."""
     listed = rows.join(sites.select(SOURCE, "url", "theme"), SOURCE, "left")
     return listed.fillna({"theme": "unknown"})
 
@@ -64,7 +64,7 @@ def top_sources(
 
 
 def subannual_to_yearly(stored: DataFrame, layout: Layout = AMAZON) -> DataFrame:
-    """Monthly and daily rows summed by year, the two grains apart, and whether the year is whole."""
+    """Monthly and daily rows summed by year, each grain apart, and whether the year is whole."""
     period = F.col(layout.period)
     day = F.when(period.rlike(_MONTH_OR_DAY), period.try_cast("date"))
     grain = F.when(F.length(period) == len("YYYY-MM"), "month").otherwise("day")

@@ -168,21 +168,25 @@ def outliers(
     years: DataFrame, min_years: int = 8, threshold: float = 10.0, layout: Layout = AMAZON
 ) -> DataFrame:
     """The figures more than ``threshold`` median absolute deviations from their series' median."""
-    lists = [
-        F.collect_list(F.when(F.isnotnull(m), F.struct(F.col(m).alias("amount"), "year_no"))).alias(m)
-        for m in layout.measures
-    ]
-    wide = years.repartition(SOURCE).groupBy(SOURCE).agg(*lists)
+
+    def points(name: str) -> Column:
+        point = F.struct(F.col(name).alias("amount"), "year_no")
+        return F.collect_list(F.when(F.isnotnull(name), point)).alias(name)
+
+    def distance(amount: Column) -> Column:
+        return F.abs(amount - F.col("median"))
+
+    wide = years.repartition(SOURCE).groupBy(SOURCE).agg(*map(points, layout.measures))
     series = (
         wide.unpivot(SOURCE, list(layout.measures), "measure", "points")
         .where(F.size("points") >= min_years)
         .withColumn("sorted", F.sort_array("points.amount"))
         .withColumn("median", median_of("sorted"))
-        .withColumn("gaps", F.sort_array(F.transform("sorted", lambda x: F.abs(x - F.col("median")))))
+        .withColumn("gaps", F.sort_array(F.transform("sorted", distance)))
         .withColumn("mad", median_of("gaps"))
     )
     unit = F.greatest("mad", F.lit(1.0))
-    far = F.filter("points", lambda point: F.abs(point["amount"] - F.col("median")) > threshold * unit)
+    far = F.filter("points", lambda point: distance(point["amount"]) > threshold * unit)
     flagged = series.select(SOURCE, "measure", "median", "mad", F.inline(far))
     score = (F.col("amount") - F.col("median")) / unit
     return flagged.select(*YEAR, "measure", "amount", "median", "mad", score.alias("score"))

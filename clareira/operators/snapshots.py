@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clareira.functions.cells import clean
 from clareira.layout import AMAZON, SNAPSHOT, SOURCE, STAGED_ROW, Layout
-from clareira.operators.keyed import latest
+from clareira.operators.keyed import join_groups, latest
 from clareira.operators.reshape import cast_measures
 
 
@@ -72,7 +72,10 @@ def period_figures(staged: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     return latest(keyed, [*SNAPSHOT, layout.period], ["row_no"]).drop("row_no")
 
 
+def latest_times(staged: DataFrame) -> DataFrame:
+    return staged.groupBy(SOURCE).agg(F.max("scraped_at").alias("scraped_at"))
+
+
 def latest_snapshots(staged: DataFrame) -> DataFrame:
     """The rows of each source's most recent snapshot, repeats included."""
-    newest = staged.groupBy(SOURCE).agg(F.max("scraped_at").alias("scraped_at"))
-    return staged.join(newest, list(SNAPSHOT), "left_semi")
+    return join_groups(staged, latest_times(staged), SNAPSHOT, "left_semi")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clareira.functions.cells import clean, count_true, is_missing, is_year, names_where, number
 from clareira.layout import AMAZON, SOURCE, Layout
-from clareira.operators.keyed import latest
+from clareira.operators.keyed import join_groups, latest
 from clareira.operators.reports import count_rows
 from clareira.operators.reshape import clean_for_store, to_long
 
@@ -119,7 +119,7 @@ def classify_upserts(rows: DataFrame, stored: DataFrame, layout: Layout = AMAZON
 def withdrawn_keys(stored: DataFrame, current: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     """The stored keys that ``current`` lacks, for the sources that it has any row of."""
     absent = stored.select(*layout.key).join(current, list(layout.key), "left_anti")
-    return absent.join(current.select(SOURCE).distinct(), SOURCE, "left_semi")
+    return join_groups(absent, current.select(SOURCE).distinct(), [SOURCE], "left_semi")
 
 
 def replay(
@@ -213,7 +213,8 @@ def stratified_sample(
     """
     stratum = [SOURCE, "is_invalid"]
     rows = stored.withColumn("is_invalid", is_invalid(layout))
-    at_random = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), *layout.key), layout.period)
+    lot = F.xxhash64(F.lit(seed), *layout.key)
+    at_random = Window.partitionBy(*stratum).orderBy(lot, layout.period)
     drawn = rows.withColumn("draw", F.row_number().over(at_random)).where(F.col("draw") <= size)
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
     counted = drawn.join(count_rows(rows, stratum, "stratum_rows"), stratum)

@@ -1,14 +1,14 @@
 """Jobs that read, check and write CSV files, and copy the staging table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clareira.execution import materialize, spread
 from clareira.layout import AMAZON, SNAPSHOT, SOURCE
 from clareira.operators import csv_files
-from clareira.operators.reports import count_rows
-from clareira.operators.snapshots import distinct_rows, latest_snapshots
-from clareira.sources.csv_folders import read_source_files, write_source_files
+from clareira.operators.snapshots import distinct_rows, latest_snapshots, latest_times
 from clareira.sources.datasets import read_dataset
+from clareira.sources.source_files import read_source_files, write_source_files
 from clareira.sources.staging import Staging, StagingFiles
 from clareira.workspace import Output, Workspace
 
@@ -30,8 +30,8 @@ def read_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_csv_files(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Check files against the layout, setting aside those that a load by position would misread."""
     files = read_dataset(spark, data_dir, "csv_files")
-    misfits = files.withColumn("header_status", csv_files.header_status()).where("header_status != 'ok'")
-    Workspace.of(spark, out).save(misfits, "files_set_aside")
+    checked = files.withColumn("header_status", csv_files.header_status())
+    Workspace.of(spark, out).save(checked.where(F.col("header_status") != "ok"), "files_set_aside")
     return csv_files.check_layout(spread(files))
 
 
@@ -43,11 +43,12 @@ def skip_unchanged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_snapshot_csv(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Write each source's latest staged table as one ordered CSV file, and read the files back."""
-    rows = distinct_rows(latest_snapshots(read_dataset(spark, data_dir, "staged_rows")))
+    staged = read_dataset(spark, data_dir, "staged_rows")
     folder = Workspace.of(spark, out).path("exported_csv")
-    write_source_files(rows, folder, AMAZON.columns, "row_no")
-    written = read_source_files(spark, folder).select(SOURCE, "csv_text")
-    return count_rows(rows, SNAPSHOT, "records").join(written, SOURCE)
+    rows = distinct_rows(latest_snapshots(staged))
+    written = write_source_files(rows, folder, AMAZON.columns, "row_no")
+    dated = latest_times(staged).join(written, SOURCE)
+    return read_source_files(dated.select(*SNAPSHOT, "records"), folder)
 
 
 def copy_staging(staging: Staging, workspace: Workspace) -> DataFrame:
@@ -62,6 +63,6 @@ def copy_staging(staging: Staging, workspace: Workspace) -> DataFrame:
 def read_staging_table(
     spark: SparkSession, data_dir: str, out: Output = None, staging: Staging | None = None
 ) -> DataFrame:
-    """Copy the staging table to cluster files; ``staged_rows`` stands in if no database is given."""
+    """Copy the staging table to cluster files; without a database, ``staged_rows`` stands in."""
     staging = staging or StagingFiles(f"{data_dir}/staged_rows.parquet")
     return copy_staging(staging, Workspace.of(spark, out))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from clareira.execution import cached, spread
 from clareira.layout import AMAZON, SOURCE, Layout
 from clareira.operators import csv_files, reports, store
-from clareira.operators.keyed import latest
-from clareira.operators.snapshots import latest_snapshots, typed
-from clareira.sources.datasets import read_dataset
+from clareira.operators.keyed import join_groups, latest
+from clareira.operators.snapshots import join_groups, latest_snapshots, typed
+from clareira.sources.datasets import has_dataset, read_dataset
 from clareira.sources.tables import DELETED, KeyedTable
 from clareira.workspace import Output, Workspace
 
@@ -16,8 +16,10 @@ _RECORD_ORDER = (*csv_files.ARRIVAL, "row_no")
 
 
 def open_store(spark: SparkSession, data_dir: str, out: Output) -> tuple[Workspace, KeyedTable]:
-    """The workspace and its keyed table, which starts as ``stored_rows`` the first time."""
+    """The workspace and its keyed table, which starts as ``stored_rows`` if there are any."""
     workspace = Workspace.of(spark, out)
+    if not has_dataset(spark, data_dir, "stored_rows"):
+        return workspace, workspace.store()
     return workspace, workspace.store(read_dataset(spark, data_dir, "stored_rows"))
 
 
@@ -39,24 +41,31 @@ def load_csv_to_store(spark: SparkSession, data_dir: str, out: Output = None) ->
 
 
 def purge(
-    table: KeyedTable, answers: DataFrame, workspace: Workspace, layout: Layout = AMAZON
+    table: KeyedTable, answers: DataFrame | None, workspace: Workspace, layout: Layout = AMAZON
 ) -> DataFrame:
-    """List the table's invalid rows, delete those of the sources that confirm, and account for it."""
+    """List the table's invalid rows, delete those of the sources that confirm, and count both."""
     before = table.read()
     invalid = workspace.save(store.invalid_rows(before, layout), "invalid_rows")
-    table.delete(invalid.join(answers.where(store.is_confirmed()), SOURCE, "left_semi"))
+    if answers is not None:
+        confirmed = answers.where(store.is_confirmed())
+        table.delete(join_groups(invalid, confirmed, [SOURCE], "left_semi"))
     return store.purge_outcomes(before, invalid, table.read())
 
 
+def _answers(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    answered = has_dataset(spark, data_dir, "purge_answers")
+    return read_dataset(spark, data_dir, "purge_answers") if answered else None
+
+
 def audit_and_purge(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
-    """Delete rows with missing cells where the operator confirms, and give each source's outcome."""
+    """Delete rows with missing cells where the operator confirms, and report on each source."""
     workspace, table = open_store(spark, data_dir, out)
-    return purge(table, read_dataset(spark, data_dir, "purge_answers"), workspace)
+    return purge(table, _answers(spark, data_dir), workspace)
 
 
 def run_load_and_report(
     files: DataFrame,
-    answers: DataFrame,
+    answers: DataFrame | None,
     table: KeyedTable,
     workspace: Workspace,
     layout: Layout = AMAZON,
@@ -76,8 +85,8 @@ def run_load_and_report(
 def load_and_report(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """The whole batch run: load, clean, upsert, audit, purge if confirmed, and report."""
     workspace, table = open_store(spark, data_dir, out)
-    files, answers = (read_dataset(spark, data_dir, name) for name in ("csv_files", "purge_answers"))
-    return run_load_and_report(files, answers, table, workspace)
+    files = read_dataset(spark, data_dir, "csv_files")
+    return run_load_and_report(files, _answers(spark, data_dir), table, workspace)
 
 
 def delete_by_keys(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
@@ -136,7 +145,8 @@ def catch_up_totals(totals: KeyedTable, table: KeyedTable, layout: Layout = AMAZ
         return
     changes = table.changes_since(counted)
     replaced = table.read(counted).join(changes, table.key, "left_semi")
-    deltas = store.state_total_changes(changes.where(f"NOT {DELETED}").drop(DELETED), replaced, layout)
+    written = changes.where(~F.col(DELETED)).drop(DELETED)
+    deltas = store.state_total_changes(written, replaced, layout)
     total = F.coalesce("total", F.lit(0)) + F.col("delta")
     updated = deltas.join(totals.read(), totals.key, "left").withColumn("total", total)
     totals.upsert(updated, tag=str(table.version))
@@ -150,7 +160,8 @@ def refresh_state_totals(spark: SparkSession, data_dir: str, out: Output = None)
     totals = workspace.keyed_table("stored_state_totals", schema, key)
     catch_up_totals(totals, table)
     old = totals.read().withColumnRenamed("total", "old_total")
-    table.upsert(store.newest_rows(read_dataset(spark, data_dir, "staged_rows"), store.STAGED_ORDER))
+    staged = read_dataset(spark, data_dir, "staged_rows")
+    table.upsert(store.newest_rows(staged, store.STAGED_ORDER))
     catch_up_totals(totals, table)
     both = totals.read().join(old, key, "left").fillna({"old_total": 0})
     delta = F.col("total") - F.col("old_total")

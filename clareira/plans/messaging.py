@@ -56,7 +56,7 @@ def publish_json_messages(spark: SparkSession, data_dir: str, out: Output = None
 
 
 def recover_corrupt_messages(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
-    """Rescue the corrupt messages that still hold a whole record, and keep the rest as they came."""
+    """Rescue the corrupt messages that still hold a whole record; keep the rest as they came."""
     workspace, log = Workspace.of(spark, out), _log(spark, data_dir)
     columns = ["msg_offset", SOURCE, "recovered"]
     with cached(messages.recover(log)) as read:
@@ -68,7 +68,7 @@ def recover_corrupt_messages(spark: SparkSession, data_dir: str, out: Output = N
 
 
 def compact_topic(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
-    """Shrink the log to the newest message of each cell, so that a new consumer can start from it."""
+    """Shrink the log to each cell's newest message, so that a new consumer can start from it."""
     log = Workspace.of(spark, out).save(messages.compact(_log(spark, data_dir)), "compacted_log")
     period, state, value, total = AMAZON.record_fields
     return messages.plain_records(log).select(

@@ -10,8 +10,8 @@ from clareira.operators.csv_files import read_by_position
 from clareira.operators.keyed import not_in
 from clareira.operators.reshape import unpivot_states
 from clareira.sources import web
-from clareira.sources.csv_folders import read_source_files, write_source_files
-from clareira.sources.datasets import read_dataset
+from clareira.sources.datasets import LANDING, read_dataset
+from clareira.sources.source_files import read_source_files, write_source_files
 from clareira.workspace import Output, Workspace
 
 
@@ -38,22 +38,24 @@ def extract_html_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.html_rows(parsed).select("fetch_id", SOURCE, "row_no", "cells")
 
 
-def keep_csv_current(parsed: DataFrame, workspace: Workspace, layout: Layout = AMAZON) -> str:
-    """Write each source's newest table as its CSV file, list the failed fetches, give the folder.
+def keep_csv_current(parsed: DataFrame, workspace: Workspace, layout: Layout = AMAZON) -> DataFrame:
+    """Write each source's newest table as its CSV file, and return the sources written.
 
-    A source without a good fetch keeps the file it has.
+    Failed fetches are listed, and a source without a good one keeps the file it has. The files
+    form a landing folder, so the workspace can be the data folder of a job that loads them.
     """
     workspace.save(pages.failed_fetches(parsed), "failed_fetches")
     rows = pages.data_rows(pages.latest_tables(parsed), layout, keep_empty=True)
-    write_source_files(rows, workspace.path("scraped_csv"), layout.columns, "row_no")
-    return workspace.path("scraped_csv")
+    return write_source_files(rows, workspace.path(LANDING), layout.columns, "row_no")
 
 
-def run_scrape_to_csv(fetches: DataFrame, workspace: Workspace, layout: Layout = AMAZON) -> DataFrame:
-    """Turn ``fetches`` into one CSV file per source, and return the files' records."""
+def run_scrape_to_csv(
+    fetches: DataFrame, workspace: Workspace, layout: Layout = AMAZON
+) -> DataFrame:
+    """Turn ``fetches`` into one CSV file per source, and return the written files' records."""
     with cached(pages.parse_pages(fetches, layout)) as parsed:
-        folder = keep_csv_current(parsed, workspace, layout)
-    files = read_source_files(workspace.spark, folder).select(SOURCE, "csv_text")
+        written = keep_csv_current(parsed, workspace, layout)
+    files = read_source_files(written.select(SOURCE), workspace.path(LANDING))
     return read_by_position(files, layout.schema).drop("is_footer")
 
 
@@ -86,9 +88,8 @@ def run_scrape_and_publish(
     topic.publish_new(messages.to_messages(records, layout=layout))
 
     sent = messages.from_messages(topic.read(), layout=layout).groupBy(*run)
-    counts = sent.agg(
-        F.count("*").alias("messages"), F.count_if(F.col(layout.value_field) == "").alias("empty_values")
-    )
+    empty = F.count_if(F.col(layout.value_field) == "")
+    counts = sent.agg(F.count("*").alias("messages"), empty.alias("empty_values"))
     report = runs.join(counts, run, "left").select(*runs.columns, "messages", "empty_values")
     return report.fillna(0, ["messages", "empty_values"])
 
@@ -105,7 +106,7 @@ def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fresh each listed source's page, file and messages are, and how far its series reaches."""
+    """How fresh each listed source's page, file and messages are, and its last stored year."""
     names = ("sites", "page_fetches", "csv_files", "topic_messages", "stored_rows")
     sites, fetches, files, log, stored = (read_dataset(spark, data_dir, name) for name in names)
     return fetch_log.freshness(sites, fetches, files, messages.on_topic(log), stored)

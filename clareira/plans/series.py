@@ -76,7 +76,7 @@ def subannual_to_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mirror_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sources that republish one another, directly or in a chain, so sums can count them once."""
+    """The sources that republish one another, directly or in a chain, to be counted once."""
     sources = read_dataset(spark, data_dir, "stored_rows").select(SOURCE).distinct()
     return mirrors.mirror_groups(sources, _years(spark, data_dir))
 
@@ -90,7 +90,7 @@ def forecast_next_total(spark: SparkSession, data_dir: str, out: Output = None)
 
 
 def impute_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates for missing state figures, an alternative to purging, tested on hidden known ones."""
+    """Estimates for missing state figures instead of a purge, tested on hidden known ones."""
     return models.impute_cells(_years(spark, data_dir))
 
 

@@ -33,7 +33,8 @@ def state_report(spark: SparkSession, data_dir: str, out: Output = None) -> Data
 
 def clean_and_type(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """The staged body rows as a typed table: periods cleaned and measures as integers."""
-    return Workspace.of(spark, out).save(snapshots.typed_body(_staged(spark, data_dir)), "typed_rows")
+    rows = snapshots.typed_body(_staged(spark, data_dir))
+    return Workspace.of(spark, out).save(rows, "typed_rows")
 
 
 def unpivot_states(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:

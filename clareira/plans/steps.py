@@ -47,7 +47,7 @@ def name_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_csv(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Export the keyed table as a folder of CSV files, and scan it back by its header."""
     stored, path = _stored(spark, data_dir), Workspace.of(spark, out).path("stored_csv")
-    csv_folders.write_csv(stored, path)
+    csv_folders.write_csv(stored, path, "overwrite")
     scanned = csv_folders.scan_csv(spark, path)
     return scanned.select(F.col(SOURCE).cast("bigint"), *AMAZON.columns)
 
@@ -178,5 +178,6 @@ def scan_table(spark: SparkSession, data_dir: str, out: Output = None) -> DataFr
 def upsert_by_key(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """The keyed table after upserting, uncleaned, the staged rows that have a period."""
     _, table = open_store(spark, data_dir, out)
-    table.upsert_by_key(_staged(spark, data_dir).where(F.col(AMAZON.period) != ""), store.STAGED_ORDER)
+    with_period = _staged(spark, data_dir).where(F.col(AMAZON.period) != "")
+    table.upsert_by_key(with_period, store.STAGED_ORDER)
     return table.read()

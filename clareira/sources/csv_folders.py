@@ -1,67 +1,43 @@
-"""CSV files on disk."""
+"""Folders of CSV files: a landing folder of small published tables, or one large table in parts."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clareira.execution import task_count
-from clareira.functions.csv_text import LINE_END, render_record
 from clareira.layout import SOURCE
-from clareira.session import temporary_settings
-
-_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
-
-
-def write_source_files(rows: DataFrame, path: str, columns: Sequence[str], order: str) -> None:
-    """Write one UTF-8 CSV per source into ``path/source_id=N``, records sorted by ``order``.
 
-    Only the sources in ``rows`` are replaced. A row whose ``order`` is null holds no record, and
-    stands for a table that has nothing but its header.
-    """
-    is_first = F.row_number().over(Window.partitionBy(SOURCE).orderBy(order)) == 1
-    header = F.when(is_first, render_record([F.lit(name) for name in columns]))
-    record = F.when(F.col(order).isNotNull(), render_record(columns))
-    (
-        rows.select(SOURCE, order, record.alias("record"))
-        .repartition(task_count(rows.sparkSession), SOURCE)
-        .select(SOURCE, F.concat_ws(LINE_END, header, "record").alias("line"))
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
-        .partitionBy(SOURCE)
-        .text(path, lineSep=LINE_END)
-    )
+_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 
 
 def _as_csv_files(files: DataFrame) -> DataFrame:
     path, changed = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    leading_number = F.regexp_substr("_metadata.file_name", F.lit(r"\A-?[0-9]+"))
     return files.select(
         F.xxhash64(path, changed).alias("file_id"),
-        F.regexp_extract(path, rf"/{SOURCE}=(-?[0-9]+)/[^/]+\z", 1).try_cast("bigint").alias(SOURCE),
+        F.coalesce(leading_number.try_cast("bigint"), F.lit(0)).alias(SOURCE),
         F.convert_timezone(None, F.lit("UTC"), changed).alias("landed_at"),
         F.col("value").alias("csv_text"),
     )
 
 
-def read_source_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files under ``path/source_id=N``, one row each, shaped like the ``csv_files`` dataset."""
-    # Spark's default is one listing task per folder, which is slow with a folder per source.
-    tasks = str(spark.sparkContext.defaultParallelism)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-    with temporary_settings(spark, listing):
-        return _as_csv_files(spark.read.text(path, **_WHOLE_FILES))
+def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV files below ``path``, one row each, shaped like the ``csv_files`` dataset.
+
+    A file belongs to the source whose number its name starts with, or else to source 0.
+    """
+    return _as_csv_files(spark.read.text(path, **_WHOLE_FILES))
 
 
-def watch_source_files(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`read_source_files`, as a stream that delivers each newly landed file once."""
-    return _as_csv_files(spark.readStream.text(path, **_WHOLE_FILES))
+def watch_landing_folder(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """Like :func:`read_landing_folder`, as a stream that delivers each new file name once."""
+    return _as_csv_files(spark.readStream.options(**options).text(path, **_WHOLE_FILES))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a table of any size as a folder of CSV parts, each with a header."""
-    rows.write.mode("overwrite").csv(
+    rows.write.csv(
         path,
+        mode=mode,
         header=True,
         escape='"',
         emptyValue="",
@@ -84,4 +60,4 @@ def scan_csv(
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("record"),
     )
-    return records.select("*", F.col("_metadata.file_path").alias("file_path"), place.alias("place"))
+    return records.withColumns({"file_path": F.col("_metadata.file_path"), "place": place})

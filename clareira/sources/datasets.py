@@ -1,8 +1,15 @@
-"""The input datasets that jobs find in their data folder, as ``<name>.parquet``."""
+"""The input datasets that jobs find in their data folder, as ``<name>.parquet``.
+
+The landed files may also be real ones, in a folder ``csv_files``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clareira.layout import AMAZON
+from clareira.sources.csv_folders import read_landing_folder, watch_landing_folder
+from clareira.sources.folders import exists
+
+LANDING = "csv_files"
 
 SCHEMAS = {
     "sites": "source_id bigint, url string, publisher string, theme string, title string",
@@ -24,12 +31,24 @@ SCHEMAS = {
 }
 
 
+def _is_landing_folder(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return name == LANDING and exists(spark, f"{data_dir}/{LANDING}")
+
+
+def has_dataset(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return exists(spark, f"{data_dir}/{name}.parquet") or _is_landing_folder(spark, data_dir, name)
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if _is_landing_folder(spark, data_dir, name):
+        return read_landing_folder(spark, f"{data_dir}/{LANDING}")
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """A dataset as a stream of its files; ``options`` such as ``maxBytesPerTrigger`` size batches."""
+    """A dataset as a stream of its files. ``options`` like ``maxBytesPerTrigger`` size batches."""
+    if _is_landing_folder(spark, data_dir, name):
+        return watch_landing_folder(spark, f"{data_dir}/{LANDING}", **options)
     # A file stream wants a folder or a glob; the braces let the dataset be a single file too.
     path = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)

@@ -16,6 +16,11 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
     """The paths under ``folder`` that match a glob ``pattern``, each split into its parts."""
     literal_folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", folder)

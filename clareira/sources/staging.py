@@ -42,9 +42,9 @@ class StagingDatabase:
     def read(self, spark: SparkSession) -> DataFrame:
         bounds = f"MIN({self.time_column}) AS earliest, MAX({self.time_column}) AS latest"
         span = self._ask(spark, bounds)
-        earliest, latest = span.select(*[F.col(name).cast("string") for name in span.columns]).first()
-        predicates = time_slices(self.time_column, earliest, latest, self.readers)
-        return spark.read.jdbc(self.url, self.table, predicates=predicates, properties=self._options)
+        as_text = span.select(*[F.col(name).cast("string") for name in span.columns])
+        slices = time_slices(self.time_column, *as_text.first(), self.readers)
+        return spark.read.jdbc(self.url, self.table, predicates=slices, properties=self._options)
 
     def count(self, spark: SparkSession) -> int:
         return int(self._ask(spark, "COUNT(*) AS row_count").first()[0])

@@ -170,7 +170,7 @@ class KeyedTable:
         self.merge(rows, None, tag)
 
     def upsert_by_key(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Upsert the last of each key's ``rows``. A null or empty key fails the write as a whole."""
+        """Upsert the last of each key's ``rows``. A null or empty key fails the whole write."""
         checked = {
             name: F.when(F.col(name).cast("string") != "", F.col(name)).otherwise(
                 F.raise_error(f"{name} is part of the key and cannot be null or empty")

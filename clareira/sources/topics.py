@@ -123,7 +123,7 @@ def to_kafka_records(messages: DataFrame, headers: Sequence[str]) -> DataFrame:
 
 
 def from_kafka_records(
-    records: DataFrame, headers: StructType, max_partitions: int = 65_536
+    records: DataFrame, headers: StructType, max_partitions: int = 4096
 ) -> DataFrame:
     """Records of the Kafka source in the shape of the ``topic_messages`` dataset.
 

@@ -40,7 +40,7 @@ _REQUEST_DDL = (
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str | None, bytes]:
-    """The status, ``Location`` header and body of one request. Only HTTP(S) addresses are opened."""
+    """The status, ``Location`` header and body of one request. Only HTTP(S) is allowed."""
     if not url.lower().startswith(("http://", "https://")):
         raise ValueError("not an HTTP address")
     opener = urllib.request.OpenerDirector()

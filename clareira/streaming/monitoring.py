@@ -12,6 +12,7 @@ from clareira.execution import cached
 from clareira.functions.times import DAY, HOUR, MINUTE, floor_time, seconds
 from clareira.layout import AMAZON, SOURCE, Layout
 from clareira.operators import fetch_log, messages, traffic
+from clareira.operators.keyed import join_groups
 from clareira.operators.pages import FETCH_ORDER
 from clareira.sources.datasets import stream_dataset
 from clareira.streaming.runner import drain, each_batch, message_stream
@@ -23,12 +24,14 @@ def _spans(rows: DataFrame, start: str, end: str) -> DataFrame:
     return rows.groupBy(SOURCE).agg(F.min(start).alias("earliest"), F.max(end).alias("latest"))
 
 
-def _near(rows: DataFrame, start: str, end: str, spans: DataFrame, before: int, after: int):
+def _near(
+    rows: DataFrame, start: str, end: str, spans: DataFrame, before: int, after: int
+) -> DataFrame:
     """The rows that reach into their source's span, widened by ``before`` and ``after`` seconds."""
     reaches = (F.col(end) >= F.col("earliest") - seconds(before)) & (
         F.col(start) <= F.col("latest") + seconds(after)
     )
-    return rows.join(spans, SOURCE).where(reaches).select(*rows.columns)
+    return join_groups(rows, spans, [SOURCE]).where(reaches).select(*rows.columns)
 
 
 def track_traffic(stream: DataFrame, workspace: Workspace, layout: Layout = AMAZON) -> DataFrame:
@@ -59,8 +62,9 @@ def track_traffic(stream: DataFrame, workspace: Workspace, layout: Layout = AMAZ
 
 
 def stream_topic_traffic(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
-    """Monitor the whole log by the hour: messages, bytes and malformed payloads per topic and key."""
-    return track_traffic(stream_dataset(spark, data_dir, "topic_messages"), Workspace.of(spark, out))
+    """Monitor the log by the hour: messages, bytes and malformed payloads per topic and key."""
+    log = stream_dataset(spark, data_dir, "topic_messages")
+    return track_traffic(log, Workspace.of(spark, out))
 
 
 def track_runs(stream: DataFrame, workspace: Workspace) -> DataFrame:
@@ -91,7 +95,8 @@ def track_publish_lag(files: DataFrame, stream: DataFrame, workspace: Workspace)
 
     Each batch of either stream recounts only the files within a day of its rows.
     """
-    files, sends = files.select("file_id", SOURCE, "landed_at"), stream.select("msg_offset", SOURCE, "sent_at")
+    files = files.select("file_id", SOURCE, "landed_at")
+    sends = stream.select("msg_offset", SOURCE, "sent_at")
     landed = workspace.append_table("lag_files", files.schema)
     sent = workspace.append_table("lag_messages", sends.schema)
     schema = traffic.publish_lag(landed.read(), sent.read()).schema
@@ -125,21 +130,22 @@ def track_outages(fetches: DataFrame, workspace: Workspace) -> DataFrame:
     A late fetch can lengthen, split or cancel an outage. Each batch therefore works out its
     sources' outages again, from the last success before its own earliest fetch.
     """
-    attempts = fetches.where(~fetch_log.is_redirect()).select("fetch_id", SOURCE, "fetched_at", "status")
+    attempts = fetches.where(~fetch_log.is_redirect()).select(SOURCE, *FETCH_ORDER, "status")
     seen = workspace.append_table("fetch_attempts", attempts.schema)
     key = ["first_fetch_id"]
     alerts = workspace.keyed_table("outage_alerts", fetch_log.outages(seen.read()).schema, key)
 
     def handle(batch: DataFrame, tag: str) -> None:
         fresh = seen.append_new(batch, ["fetch_id"], tag)
-        history = seen.read().join(_spans(fresh, "fetched_at", "fetched_at"), SOURCE)
+        history = join_groups(seen.read(), _spans(fresh, "fetched_at", "fetched_at"), [SOURCE])
         settled = fetch_log.is_success() & (F.col("fetched_at") < F.col("earliest"))
-        since = history.groupBy(SOURCE).agg(F.max(F.when(settled, F.struct(*FETCH_ORDER))).alias("since"))
+        last_settled = F.max(F.when(settled, F.struct(*FETCH_ORDER)))
+        since = history.groupBy(SOURCE).agg(last_settled.alias("since"))
 
         def reopened(rows: DataFrame, moment: str, fetch: str) -> DataFrame:
             place = F.struct(F.col(moment).alias("fetched_at"), F.col(fetch).alias("fetch_id"))
             is_open = F.coalesce(place > F.col("since"), F.lit(True))
-            return rows.join(since, SOURCE).where(is_open).select(*rows.columns)
+            return join_groups(rows, since, [SOURCE]).where(is_open).select(*rows.columns)
 
         with cached(reopened(seen.read(), *FETCH_ORDER)) as recent:
             found = fetch_log.outages(recent)

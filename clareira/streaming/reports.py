@@ -23,7 +23,9 @@ def _of_known_states(records: DataFrame, layout: Layout) -> DataFrame:
     return records.where(F.col(layout.state_field).isin(*layout.states))
 
 
-def track_state_totals(stream: DataFrame, workspace: Workspace, layout: Layout = AMAZON) -> DataFrame:
+def track_state_totals(
+    stream: DataFrame, workspace: Workspace, layout: Layout = AMAZON
+) -> DataFrame:
     """Keep each year's newest figure in one table, and recount the series that a batch touches."""
     series = [SOURCE, layout.state_field]
     cell = [*series, layout.period]
@@ -55,7 +57,9 @@ def stream_state_totals(spark: SparkSession, data_dir: str, out: Output = None)
     return track_state_totals(message_stream(spark, data_dir), Workspace.of(spark, out))
 
 
-def track_period_report(stream: DataFrame, workspace: Workspace, layout: Layout = AMAZON) -> DataFrame:
+def track_period_report(
+    stream: DataFrame, workspace: Workspace, layout: Layout = AMAZON
+) -> DataFrame:
     """Hold each year's newest total in Spark's state, and mark anew the sources that change."""
     total = F.max_by(number(layout.total), "msg_offset").alias("total")
     totals = _yearly_records(stream, layout).groupBy(*layout.key).agg(total)
@@ -65,9 +69,11 @@ def track_period_report(stream: DataFrame, workspace: Workspace, layout: Layout
     def handle(batch: DataFrame, _: str) -> None:
         with cached(batch) as changed:
             others = report.matching(changed.select(SOURCE)).join(changed, report.key, "left_anti")
-            report.upsert(label_extremes(changed.unionByName(others.drop("band")), "total", [SOURCE]))
+            years = changed.unionByName(others.drop("band"))
+            report.upsert(label_extremes(years, "total", [SOURCE]))
 
-    drain(workspace.spark, each_batch(totals, workspace.checkpoint("period_report"), handle, "update"))
+    checkpoint = workspace.checkpoint("period_report")
+    drain(workspace.spark, each_batch(totals, checkpoint, handle, "update"))
     return report.read()
 
 
@@ -76,7 +82,9 @@ def stream_period_report(spark: SparkSession, data_dir: str, out: Output = None)
     return track_period_report(message_stream(spark, data_dir), Workspace.of(spark, out))
 
 
-def track_faulty_rows(stream: DataFrame, workspace: Workspace, layout: Layout = AMAZON) -> DataFrame:
+def track_faulty_rows(
+    stream: DataFrame, workspace: Workspace, layout: Layout = AMAZON
+) -> DataFrame:
     """List the periods that lack a state or disagree on their total within a day's messages.
 
     The states seen are kept as a bit mask per day, period and total. Merging masks is idempotent,

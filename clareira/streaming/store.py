@@ -28,10 +28,8 @@ def newest_cells(order: Sequence[str], layout: Layout) -> list[Column]:
     def versioned(text: str) -> Column:
         return F.struct(F.struct(*order).alias("version"), F.col(text).alias("text"))
 
-    states = [
-        F.max(F.when(F.col(layout.state_field) == state, versioned(layout.value_field))).alias(state)
-        for state in layout.states
-    ]
+    named, value = F.col(layout.state_field), versioned(layout.value_field)
+    states = [F.max(F.when(named == state, value)).alias(state) for state in layout.states]
     return [*states, F.max(versioned(layout.total)).alias(layout.total)]
 
 
@@ -119,7 +117,7 @@ def merge_rows(
 def staging_to_store(
     spark: SparkSession, data_dir: str, out: Output = None, staging: Staging | None = None
 ) -> DataFrame:
-    """Send the staging table through the topic and into the keyed table, losing nothing on the way."""
+    """Send the staging table through the topic into the keyed table, losing nothing."""
     workspace = Workspace.of(spark, out)
     staging = staging or StagingFiles(f"{data_dir}/staged_rows.parquet")
     topic, table = workspace.topic("staging_to_store", STAGED_HEADERS), workspace.store()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clareira.execution import cached, spread
+from clareira.execution import spread
 from clareira.layout import AMAZON, SOURCE, Layout
 from clareira.operators import history, messages
 from clareira.operators.keyed import latest
@@ -22,7 +22,7 @@ def publish_landed(files: DataFrame, workspace: Workspace, layout: Layout = AMAZ
 
 
 def stream_publish(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
-    """Publish each newly landed CSV file as keyed messages, and decode what the topic then holds."""
+    """Publish each newly landed CSV file as keyed messages, and decode what the topic holds."""
     files = stream_dataset(spark, data_dir, "csv_files")
     files = spread(files, read_dataset(spark, data_dir, "csv_files"))
     sent = messages.from_messages(publish_landed(files, Workspace.of(spark, out)).read())
@@ -65,15 +65,17 @@ def follow_changes(stream: DataFrame, workspace: Workspace, layout: Layout = AMA
     """
     cell = [*layout.key, layout.state_field]
     records = messages.plain_records(stream, layout).select(*cell, "msg_offset", layout.value_field)
-    last_values = workspace.keyed_table("last_values", records.schema, cell)
-    nothing = last_values.read(0)
-    changes = workspace.append_table("changed_cells", history.changed_cells(nothing, nothing, layout).schema)
+    schema = (
+        f"msg_offset bigint, {SOURCE} bigint, {layout.period} string, "
+        f"{layout.state_field} string, old_value string, new_value string"
+    )
+    changes = workspace.append_table("changed_cells", schema)
+    last_changes = workspace.keyed_table("last_changes", schema, cell)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        with cached(batch.distinct()) as sent:
-            known = last_values.matching(sent.select(*cell))
-            changes.append(history.changed_cells(sent, known, layout), tag)
-            last_values.upsert_newer(latest(sent, cell, ["msg_offset"]), ["msg_offset"])
+        known = last_changes.matching(batch.select(*cell))
+        found = changes.append(history.changed_cells(batch, known, layout), tag)
+        last_changes.upsert(latest(found, cell, ["msg_offset"]), tag)
 
     drain(workspace.spark, each_batch(records, workspace.checkpoint("changed_cells"), handle))
     return changes.read()
