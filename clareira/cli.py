@@ -12,7 +12,7 @@ from clareira.session import build_session
 from clareira.workspace import Workspace
 
 
-def _parser() -> argparse.ArgumentParser:
+def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="clareira", description="Jobs over published tables.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show the jobs and what each does")
@@ -26,7 +26,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--kafka", metavar="SERVERS", help="publish to Kafka instead of a folder")
     run.add_argument("--master", help="Spark master, unless spark-submit sets it")
     run.add_argument("--show", type=int, default=20, help="rows to print")
-    return parser
+    return parser.parse_args(arguments)
 
 
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -45,7 +45,7 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    options = parse_arguments(arguments)
     if options.command == "list":
         for name, job in all_jobs().items():
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")

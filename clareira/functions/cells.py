@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 
 Cell = Column | str
 
+# The Unicode minus and the full-width digits, and the ASCII characters that they stand for.
+_LOOKALIKES = ("\N{MINUS SIGN}０１２３４５６７８９", "-0123456789")
+_FIGURE = (
+    r"\A[^0-9-]*+"
+    r"(-?(?>[1-9][0-9]{0,2}(?:[.,\xA0 ][0-9]{3}(?![0-9]))+|[0-9]+))"
+    r"(?:[.,]([0-9]++))?+"
+    r"(?!-[0-9])"
+)
+
 
 def column(cell: Cell) -> Column:
     return F.col(cell) if isinstance(cell, str) else cell
@@ -27,6 +36,17 @@ def number(cell: Cell, dtype: str = "int") -> Column:
     return F.nullif(clean(cell), F.lit("")).try_cast(dtype)
 
 
+def intended_number(cell: Cell) -> Column:
+    """The first figure in a cell as a reader takes it; null if there is none, or it is a range.
+
+    Marks between groups of three digits are thousands marks, and any other comma or point starts
+    a fraction. A unit or note after the figure is ignored: ``12,5 km2`` is 12.5.
+    """
+    text = F.translate(cell, *_LOOKALIKES)
+    whole, fraction = (F.regexp_extract(text, _FIGURE, group) for group in (1, 2))
+    return F.when(whole != "", F.concat(clean(whole), F.lit("."), fraction).cast("double"))
+
+
 def empty_to_null(cell: Cell) -> Column:
     return F.when(column(cell) != "", column(cell))
 

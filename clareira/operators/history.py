@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clareira.functions.times import HOUR, floor_time, month_of
+from clareira.functions.cells import is_year, ratio
+from clareira.functions.times import month_of
 from clareira.layout import AMAZON, SNAPSHOT, SOURCE, Layout
 from clareira.operators.keyed import join_groups
-from clareira.operators.ordered import Running, changes, hour_blocks, with_running
+from clareira.operators.ordered import Running, changes, hour_block, offset_block, with_running
 from clareira.operators.reports import total_by_state
 from clareira.operators.reshape import to_long
 from clareira.operators.snapshots import marked_rows, period_figures, typed
 
-# Offsets are compared in blocks of 2**22, so that no task gets all of a busy cell's messages.
-_OFFSET_BITS = 22
-
 
 def revisions(staged: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     """The figures added, removed or revised between each snapshot and its source's previous one."""
@@ -21,7 +19,7 @@ def revisions(staged: DataFrame, layout: Layout = AMAZON) -> DataFrame:
         staged.select(*SNAPSHOT).distinct(),
         [SOURCE],
         ["scraped_at"],
-        hour_blocks("scraped_at"),
+        hour_block("scraped_at"),
         previous_at=Running(F.max, "scraped_at"),
         next_at=Running(F.min, "scraped_at", "after"),
     )
@@ -60,9 +58,22 @@ def revisions(staged: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     return changed.select(*pair, "measure", "old_value", "new_value", "change_type")
 
 
+def revisions_by_age(revised: DataFrame, layout: Layout = AMAZON) -> DataFrame:
+    """How many yearly figures of :func:`revisions` moved, and how far, by their age in years."""
+    age = F.year("scraped_at") - F.col(layout.period).try_cast("int")
+    step = F.col("new_value").cast("bigint") - F.col("old_value")
+    moved = revised.where(is_year(layout.period) & step.isNotNull())
+    return moved.groupBy(age.alias("age_years")).agg(
+        F.count("*").alias("revised"),
+        F.count_if(step > 0).alias("raised"),
+        F.sum(step).alias("net_change"),
+        ratio(F.sum(F.abs(step)), F.sum(F.abs(F.col("old_value").cast("bigint")))).alias("size"),
+    )
+
+
 def changed_figures(figures: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     """Of each period's rows over time, the first and those that differ from the one before."""
-    numbers, hour = F.struct(*layout.measures), floor_time("scraped_at", HOUR)
+    numbers, hour = F.struct(*layout.measures), hour_block("scraped_at")
     return changes(figures, layout.key, ["scraped_at"], hour, numbers).drop("previous")
 
 
@@ -72,7 +83,7 @@ def versions(changed: DataFrame, layout: Layout = AMAZON) -> DataFrame:
         changed,
         layout.key,
         ["scraped_at"],
-        hour_blocks("scraped_at"),
+        hour_block("scraped_at"),
         older=Running(F.sum, F.lit(1)),
         valid_to=Running(F.min, "scraped_at", "after"),
     )
@@ -117,7 +128,7 @@ def changed_cells(sent: DataFrame, known: DataFrame, layout: Layout = AMAZON) ->
     )
     is_new = F.coalesce(F.col("msg_offset") > F.col("known_offset"), F.lit(True))
     fresh = join_groups(sent.distinct(), last, cell, "left").where(is_new)
-    block = F.shiftright("msg_offset", _OFFSET_BITS)
+    block = offset_block("msg_offset")
     found = changes(fresh, cell, ["msg_offset"], block, layout.value_field).select(
         "msg_offset",
         *cell,

@@ -60,6 +60,11 @@ def on_topic(messages: DataFrame, topic: str = TOPIC) -> DataFrame:
     return messages.where(F.col("topic") == topic)
 
 
+def key_text() -> Column:
+    """The message key as text; bad bytes become U+FFFD."""
+    return F.make_valid_utf8(F.col("msg_key").cast("string"))
+
+
 def is_corrupt(layout: Layout = AMAZON) -> Column:
     return ~is_plain("msg_value", layout.record_fields)
 
@@ -127,3 +132,16 @@ def reconcile(messages: DataFrame, stored: DataFrame, layout: Layout = AMAZON) -
     )
     problems = both.select(*cell, "sent_value", "stored_value", problem.alias("problem"))
     return problems.where(F.isnotnull("problem"))
+
+
+def misrouted(messages: DataFrame, layout: Layout = AMAZON) -> DataFrame:
+    """Per source, state and key: the plain messages whose key is not their payload's state."""
+    records = plain_records(messages, layout)
+    wrong = records.where(~F.col("msg_key").eqNullSafe(F.col(layout.state_field).cast("binary")))
+    group = [SOURCE, layout.state_field, "key_text"]
+    once = wrong.withColumn("key_text", key_text()).select(*group, "msg_offset").distinct()
+    return once.groupBy(*group).agg(
+        F.count("*").alias("messages"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+    )

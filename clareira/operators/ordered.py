@@ -1,8 +1,10 @@
 """Running values over ordered groups that may be too large for one task.
 
 A window function sends a whole group to one task. Here each group is first cut into blocks of
-neighbouring rows. A window runs inside each block, the same is done to the blocks' subtotals, and
-a join adds the two. No task sees more than one block, or one group's list of blocks.
+neighbouring rows. A window runs inside each block, and a second one over a row or two per block.
+No task sees more than one block, or one group's list of blocks.
+
+A ``block`` is an expression that never falls as the order rises. It and the key are never null.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -26,14 +28,14 @@ class Running(NamedTuple):
     over: Literal["before", "after", "all"] = "before"
 
 
-def hour_blocks(moment: Cell) -> list[Column]:
+def hour_block(moment: Cell) -> Column:
     """Blocks for rows in time order: one per hour, so a group has at most 8,784 a year."""
-    return [floor_time(moment, HOUR)]
+    return floor_time(moment, HOUR)
 
 
-def offset_blocks(offset: Cell) -> list[Column]:
-    """Two levels of blocks for distinct offsets: below 2**60, no window exceeds 2**21 rows."""
-    return [F.shiftright(offset, 39), F.shiftright(offset, 18)]
+def offset_block(offset: Cell) -> Column:
+    """Blocks of a million offsets, so a log of a trillion messages has a million of them."""
+    return F.shiftright(offset, 20)
 
 
 def changes(
@@ -41,8 +43,7 @@ def changes(
 ) -> DataFrame:
     """Each group's first row, and those whose ``value`` differs from the ``previous`` row's.
 
-    ``block`` never falls as the order rises, and ``value`` is never null. Neighbours are compared
-    inside each block; only the blocks' first and last rows then meet in a window over the group.
+    Only the first and last rows of the blocks meet in the second window. ``value`` is never null.
     """
     inside = Window.partitionBy(*key, "_block").orderBy(*order)
     compared = rows.withColumn("_block", block).withColumns(
@@ -58,57 +59,42 @@ def changes(
 
 
 def with_running(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    blocks: Sequence[Column],
-    **columns: Running,
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], block: Column, **columns: Running
 ) -> DataFrame:
     """Add running ``columns`` within each group of ``key``, taken in ascending ``order``.
 
-    ``blocks`` lists expressions, coarsest first, that never fall as the order rises. Neither they
-    nor the key may be null.
+    The second window runs over the blocks' subtotals, and a join adds its result to each row's.
     """
-    named = {f"_block_{level}": block for level, block in enumerate(blocks)}
     values = {name: column(running.value) for name, running in columns.items()}
-    prepared = rows.withColumns({**named, **values})
-    folded = _fold(prepared, list(key), list(named), list(order), columns)
-    return folded.select(*[name for name in rows.columns if name not in columns], *columns)
-
-
-def _fold(
-    rows: DataFrame,
-    key: list[str],
-    blocks: list[str],
-    order: list[str],
-    columns: Mapping[str, Running],
-) -> DataFrame:
-    group = key + blocks
-    inside = rows.withColumns(
-        {
-            name: running.fold(name).over(_frame(group, order, running.over))
-            for name, running in columns.items()
-        }
+    prepared, group = rows.withColumns({"_block": block, **values}), [*key, "_block"]
+    subtotals = prepared.groupBy(*group).agg(
+        *[running.fold(name).alias(name) for name, running in columns.items()]
+    )
+    inside = _fold(prepared, group, order, columns)
+    outside = _fold(subtotals, key, ["_block"], columns).withColumnsRenamed(
+        {name: f"_outside_{name}" for name in columns}
     )
-    if not blocks:
-        return inside
-    subtotals = rows.groupBy(*group).agg(*[r.fold(name).alias(name) for name, r in columns.items()])
-    outside = _fold(subtotals, key, blocks[:-1], blocks[-1:], columns)
-    outside = outside.withColumnsRenamed({name: f"_outside_{name}" for name in columns})
-    combined = {
-        name: _combine(running, F.col(name), F.col(f"_outside_{name}"))
+    combined = [
+        _combine(running, F.col(name), F.col(f"_outside_{name}")).alias(name)
         for name, running in columns.items()
-    }
-    return inside.join(outside, group).withColumns(combined).select(*rows.columns)
+    ]
+    return inside.join(outside, group).select(*rows.columns, *combined)
 
 
-def _frame(group: list[str], order: list[str], over: str):
-    window = Window.partitionBy(*group)
-    if over == "all":
-        return window
+def _fold(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    whole = Window.partitionBy(*group)
+    earlier = (Window.unboundedPreceding, -1)
     # Spark folds a growing frame in one pass but a shrinking one in quadratic time.
-    direction = F.asc if over == "before" else F.desc
-    return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+    frames = {
+        "all": whole,
+        "before": whole.orderBy(*order).rowsBetween(*earlier),
+        "after": whole.orderBy(*map(F.desc, order)).rowsBetween(*earlier),
+    }
+    return rows.withColumns(
+        {name: running.fold(name).over(frames[running.over]) for name, running in columns.items()}
+    )
 
 
 def _combine(running: Running, inside: Column, outside: Column) -> Column:

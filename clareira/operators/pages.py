@@ -7,6 +7,7 @@ from clareira.functions.html import table_rows
 from clareira.functions.times import day_of
 from clareira.layout import AMAZON, SOURCE, Layout
 from clareira.operators.keyed import latest
+from clareira.operators.ordered import changes, hour_block
 from clareira.operators.reshape import name_cells
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -69,3 +70,22 @@ def daily_runs(parsed: DataFrame) -> DataFrame:
         used["fetch_id"].alias("used_fetch_id"),
         (day_of(used["fetched_at"]) < F.col("run_day")).alias("is_stale"),
     )
+
+
+def header_changes(parsed: DataFrame) -> DataFrame:
+    """The good fetches whose table has another first row than their source's good fetch before."""
+    header = F.coalesce(F.get("rows", 0), F.array()).alias("header")
+    good = parsed.where(F.col("outcome") == "ok").select(SOURCE, *FETCH_ORDER, header)
+    changed = changes(good, [SOURCE], FETCH_ORDER, hour_block("fetched_at"), "header")
+    kind = (
+        F.when(F.size("previous") != F.size("header"), "resized")
+        .when(F.sort_array("previous") == F.sort_array("header"), "reordered")
+        .otherwise("renamed")
+    )
+    return changed.where(F.isnotnull("previous")).select(
+        SOURCE,
+        *FETCH_ORDER,
+        kind.alias("change_type"),
+        F.col("previous").alias("old_header"),
+        F.col("header").alias("new_header"),
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clareira.functions.cells import (
     clean,
+    intended_number,
     is_footer_label,
     is_missing,
     number,
@@ -17,6 +18,7 @@ from clareira.operators.reshape import cast_measures, to_long
 from clareira.operators.snapshots import body_rows, distinct_rows, mark_last_row
 
 _THOUSANDS = r"\A[0-9]{1,3}(?:[.,\xA0][0-9]{3})++\z"
+_SHORT_DIGITS = r"\A[0-9]{0,9}\z"
 _UNICODE_MINUS = "\N{MINUS SIGN}"
 
 
@@ -156,3 +158,12 @@ def cleaning_audit(staged: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     return texts.groupBy(SOURCE, cell_class(F.col("text")).alias("cell_class")).agg(
         F.sum("cells").alias("cells"), F.count("text").alias("distinct_texts")
     )
+
+
+def misread_cells(staged: DataFrame, layout: Layout = AMAZON) -> DataFrame:
+    """The body cells that are ``loaded`` as no number, or another than the one ``intended``."""
+    cells = body_rows(staged).unpivot(list(STAGED_ROW), list(layout.measures), "measure", "cell")
+    read = cells.where(~F.col("cell").rlike(_SHORT_DIGITS)).withColumns(
+        {"loaded": number("cell"), "intended": intended_number("cell")}
+    )
+    return read.where(F.isnotnull("intended") & ~F.col("intended").eqNullSafe(F.col("loaded")))

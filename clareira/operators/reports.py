@@ -54,9 +54,9 @@ def sort_by_period(
 
     A table is cut into decades for this. ``also`` adds further running columns in the same pass.
     """
-    decades = [F.substring(layout.period, 1, 3)]
+    decade = F.substring(layout.period, 1, 3)
     earlier = Running(F.sum, F.lit(1))
-    placed = with_running(periods, by, [layout.period], decades, sort_no=earlier, **also)
+    placed = with_running(periods, by, [layout.period], decade, sort_no=earlier, **also)
     return placed.withColumn("sort_no", (F.coalesce("sort_no", F.lit(0)) + 1).cast("int"))
 
 

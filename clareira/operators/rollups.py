@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from clareira.functions.cells import is_year, number
 from clareira.layout import AMAZON, SOURCE, Layout
+from clareira.operators.reports import count_rows
+from clareira.operators.reshape import to_long
 from clareira.operators.series import YEAR
 
 _MONTH_OR_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}(?:-[0-9]{2})?\z"
@@ -49,6 +51,26 @@ def theme_rollup(years: DataFrame, sites: DataFrame, layout: Layout = AMAZON) ->
     return summary.select(depth.alias("depth"), "*")
 
 
+def totals_without_copies(
+    years: DataFrame, groups: DataFrame, layout: Layout = AMAZON
+) -> DataFrame:
+    """Each year's state totals over all sources, and with each group's equal rows counted once.
+
+    ``groups`` gives every source a ``group_id``.
+    """
+    grouped = years.join(groups.select(SOURCE, "group_id"), SOURCE)
+    rows = count_rows(grouped, ["group_id", "year_no", *layout.states], "copies")
+    wide = rows.groupBy("year_no").agg(
+        *[F.sum(F.col(state) * F.col("copies")).alias(f"all_{state}") for state in layout.states],
+        *[F.sum(state).alias(state) for state in layout.states],
+    )
+    entries = {
+        state: {"total": F.col(f"all_{state}"), "total_once": F.col(state)}
+        for state in layout.states
+    }
+    return to_long(wide, ["year_no"], layout.state_field, entries).where(F.isnotnull("total"))
+
+
 def top_sources(
     years: DataFrame, sites: DataFrame, count: int = 10, layout: Layout = AMAZON
 ) -> DataFrame:

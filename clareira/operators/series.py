@@ -8,7 +8,7 @@ shuffled once for all ten measures and turned long afterwards.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clareira.functions.cells import is_year, label_sign, number, percent_change, ratio
+from clareira.functions.cells import is_year, label_sign, names_where, number, percent_change, ratio
 from clareira.layout import AMAZON, SOURCE, Layout
 from clareira.operators.reshape import to_long
 
@@ -209,3 +209,20 @@ def trends(years: DataFrame, min_years: int = 3, layout: Layout = AMAZON) -> Dat
         )
     )
     return lines.where(F.col("years") >= min_years)
+
+
+def repairs(years: DataFrame, layout: Layout = AMAZON) -> DataFrame:
+    """For each row that lacks one state's figure, what its published total leaves for that state.
+
+    ``reliability`` is the share of the source's complete rows that add up to their total exactly.
+    """
+    absent = {state: F.isnull(state) for state in layout.states}
+    known = sum(F.coalesce(state, F.lit(0)).cast("bigint") for state in layout.states)
+    rows = years.select(
+        *YEAR,
+        names_where(absent).alias(layout.state_field),
+        (F.col(layout.total) - known).alias("repaired"),
+    )
+    adds_up = F.when(F.col(layout.state_field) == "", F.col("repaired") == 0).cast("int")
+    rated = rows.withColumn("reliability", F.avg(adds_up).over(Window.partitionBy(SOURCE)))
+    return rated.where(F.col(layout.state_field).isin(*layout.states) & (F.col("repaired") >= 0))

@@ -16,6 +16,10 @@ STAGED_ORDER = ("scraped_at", "row_no")
 # The only answers that confirm a deletion.
 YES = ("s", "S")
 
+# Cleaning turns a footer's label into two years, months or days joined by a hyphen.
+_PERIOD = "[0-9]{4}(?:-[0-9]{2}){0,2}"
+_FOOTER_KEY = rf"\A{_PERIOD}-{_PERIOD}\z"
+
 
 def has_key(layout: Layout = AMAZON) -> Column:
     return F.coalesce(clean(layout.period) != "", F.lit(False))
@@ -203,6 +207,14 @@ def purge_impact(stored: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     return long.select(SOURCE, layout.state_field, "impact.*")
 
 
+def old_footers(stored: DataFrame, layout: Layout = AMAZON) -> DataFrame:
+    """The keys of stored footers that are older than their source's ``current_footer``."""
+    period = F.col(layout.period)
+    footers = stored.select(*layout.key).where(period.rlike(_FOOTER_KEY))
+    newest = footers.groupBy(SOURCE).agg(F.max(period).alias("current_footer"))
+    return join_groups(footers, newest, [SOURCE]).where(period < F.col("current_footer"))
+
+
 def stratified_sample(
     stored: DataFrame, size: int = 5, seed: int = 0, layout: Layout = AMAZON
 ) -> DataFrame:

@@ -23,6 +23,11 @@ def purge_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.purge_impact(read_dataset(spark, data_dir, "stored_rows"))
 
 
+def find_old_footers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The footers that earlier loads left in the keyed table, as keys that can be deleted."""
+    return store.old_footers(read_dataset(spark, data_dir, "stored_rows"))
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of five valid and five invalid rows per source, to check by hand."""
     return store.stratified_sample(read_dataset(spark, data_dir, "stored_rows"))

@@ -86,6 +86,11 @@ def reconcile_topic_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.reconcile(_log(spark, data_dir), read_dataset(spark, data_dir, "stored_rows"))
 
 
+def misrouted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages sent under another key than their state, which can overtake that state's others."""
+    return messages.misrouted(_log(spark, data_dir))
+
+
 def approx_distinct_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sources and payloads per day, month and overall, to see how much is sent again."""
     return traffic.distinct_estimates(_log(spark, data_dir))

@@ -38,6 +38,12 @@ def extract_html_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.html_rows(parsed).select("fetch_id", SOURCE, "row_no", "cells")
 
 
+def page_header_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a source's table got another header, after which binding by position may be wrong."""
+    fetches = _fetches(spark, data_dir).where(fetch_log.is_success())
+    return pages.header_changes(pages.parse_pages(fetches))
+
+
 def keep_csv_current(parsed: DataFrame, workspace: Workspace, layout: Layout = AMAZON) -> DataFrame:
     """Write each source's newest table as its CSV file, and return the sources written.
 
@@ -105,6 +111,11 @@ def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_log.daily_health(fetches, sites)
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a prompt retry rescues each kind of failed fetch, to see which are worth one."""
+    return fetch_log.retry_outcomes(read_dataset(spark, data_dir, "page_fetches"))
+
+
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fresh each listed source's page, file and messages are, and its last stored year."""
     names = ("sites", "page_fetches", "csv_files", "topic_messages", "stored_rows")

@@ -81,6 +81,16 @@ def mirror_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirrors.mirror_groups(sources, _years(spark, data_dir))
 
 
+def mirror_free_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's state totals over all sources, with and without the rows that mirrors repeat."""
+    return rollups.totals_without_copies(_years(spark, data_dir), mirror_groups(spark, data_dir))
+
+
+def repair_from_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figure of a row's one missing state, worked out from its total instead of purged."""
+    return series.repairs(_years(spark, data_dir))
+
+
 def forecast_next_total(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Train and save one forecaster of yearly totals, and test it on each source's latest year."""
     examples = materialize(models.forecast_examples(_years(spark, data_dir)))

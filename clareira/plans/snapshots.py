@@ -77,11 +77,21 @@ def lossy_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cleaning_audit(_staged(spark, data_dir))
 
 
+def misread_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that the digits-only cleaning gets wrong, each with the figure that was meant."""
+    return quality.misread_cells(_staged(spark, data_dir))
+
+
 def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that a source added, withdrew or revised from one scrape to the next."""
     return history.revisions(_staged(spark, data_dir))
 
 
+def revisions_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much yearly figures are revised at each age, to tell when a figure can be trusted."""
+    return history.revisions_by_age(snapshot_revisions(spark, data_dir))
+
+
 def row_history(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Every version of each period's figures, with the time span in which it was current."""
     figures = snapshots.period_figures(_staged(spark, data_dir))

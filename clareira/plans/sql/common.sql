@@ -23,6 +23,24 @@ last_of_period AS (
     SELECT * FROM body WHERE ano <> ''
     QUALIFY row_no = max(row_no) OVER (PARTITION BY source_id, scraped_at, ano)
 ),
+snapshot_pairs AS (
+    SELECT *, lag(scraped_at) OVER (PARTITION BY source_id ORDER BY scraped_at) AS previous_at
+    FROM (SELECT DISTINCT source_id, scraped_at FROM staged) QUALIFY previous_at IS NOT NULL
+),
+period_cells AS (
+    SELECT source_id, scraped_at AS seen_at, ano, measure, amount
+    FROM last_of_period UNPIVOT INCLUDE NULLS (amount FOR measure IN ($measures))
+),
+revised_cells AS (
+    SELECT source_id, scraped_at, previous_at, ano, measure,
+           older.amount AS old_value, newer.amount AS new_value,
+           CASE WHEN older.seen_at IS NULL THEN 'added' WHEN newer.seen_at IS NULL THEN 'removed'
+                ELSE 'revised' END AS change_type
+    FROM (FROM snapshot_pairs JOIN period_cells USING (source_id) WHERE seen_at = scraped_at) newer
+    FULL JOIN (FROM snapshot_pairs JOIN period_cells USING (source_id) WHERE seen_at = previous_at) older
+        USING (source_id, scraped_at, previous_at, ano, measure)
+    WHERE change_type <> 'revised' OR older.amount IS DISTINCT FROM newer.amount
+),
 period_totals AS (
     SELECT source_id, scraped_at, ano, CAST(coalesce(sum(area_total), 0) AS BIGINT) AS total
     FROM body WHERE ano IS NOT NULL GROUP BY ALL
@@ -71,6 +89,21 @@ themed_cells AS (
     SELECT year_cells.*, url, coalesce(theme, 'unknown') AS theme
     FROM year_cells LEFT JOIN sites USING (source_id) WHERE amount IS NOT NULL
 ),
+prints AS (
+    SELECT source_id, year_no, list(amount ORDER BY measure) AS figures,
+           count(amount) = 9 AND bool_or(amount <> 0) AS is_telling
+    FROM year_cells WHERE measure <> 'area_total' GROUP BY source_id, year_no
+),
+linked AS (
+    SELECT one.source_id, other.source_id AS partner
+    FROM prints one JOIN prints other USING (year_no, figures)
+    WHERE one.source_id <> other.source_id AND one.is_telling GROUP BY ALL HAVING count(*) >= 3
+),
+reach (source_id, member) AS (
+    SELECT DISTINCT source_id, source_id FROM stored_rows
+    UNION
+    SELECT reach.source_id, partner FROM reach JOIN linked ON linked.source_id = member
+),
 decoded_log AS (
     SELECT *, payload IS NULL OR NOT regexp_full_match(payload, replace(
                '\{"ano": "[^"\\]*", "estado": "[^"\\]*", "valor_estado": "[^"\\]*", "area_total": "[^"\\]*"\}',

@@ -1,18 +1,3 @@
-WITH RECURSIVE prints AS (
-    SELECT source_id, year_no, list(amount ORDER BY measure) AS figures
-    FROM year_cells WHERE measure <> 'area_total'
-    GROUP BY source_id, year_no HAVING count(amount) = 9 AND bool_or(amount <> 0)
-),
-linked AS (
-    SELECT one.source_id, other.source_id AS partner
-    FROM prints one JOIN prints other USING (year_no, figures)
-    WHERE one.source_id <> other.source_id GROUP BY ALL HAVING count(*) >= 3
-),
-reach (source_id, member) AS (
-    SELECT DISTINCT source_id, source_id FROM stored_rows
-    UNION
-    SELECT reach.source_id, partner FROM reach JOIN linked ON linked.source_id = member
-)
 SELECT source_id, min(member) AS group_id, count(*) AS group_size,
        (SELECT count(*) FROM linked WHERE linked.source_id = reach.source_id) AS links
 FROM reach GROUP BY source_id

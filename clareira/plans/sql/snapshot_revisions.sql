@@ -1,15 +1 @@
-WITH pairs AS (
-    SELECT *, lag(scraped_at) OVER (PARTITION BY source_id ORDER BY scraped_at) AS previous_at
-    FROM (SELECT DISTINCT source_id, scraped_at FROM staged) QUALIFY previous_at IS NOT NULL
-),
-cells AS (
-    SELECT source_id, scraped_at AS seen_at, ano, measure, amount
-    FROM last_of_period UNPIVOT INCLUDE NULLS (amount FOR measure IN ($measures))
-),
-newer AS (SELECT * FROM pairs JOIN cells USING (source_id) WHERE seen_at = scraped_at),
-older AS (SELECT * FROM pairs JOIN cells USING (source_id) WHERE seen_at = previous_at)
-SELECT source_id, scraped_at, previous_at, ano, measure, older.amount AS old_value, newer.amount AS new_value,
-       CASE WHEN older.seen_at IS NULL THEN 'added' WHEN newer.seen_at IS NULL THEN 'removed'
-            ELSE 'revised' END AS change_type
-FROM newer FULL JOIN older USING (source_id, scraped_at, previous_at, ano, measure)
-WHERE change_type <> 'revised' OR older.amount IS DISTINCT FROM newer.amount
+SELECT * FROM revised_cells

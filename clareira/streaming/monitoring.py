@@ -40,7 +40,7 @@ def track_traffic(stream: DataFrame, workspace: Workspace, layout: Layout = AMAZ
         "msg_offset",
         "topic",
         floor_time("sent_at", HOUR).alias("hour_start"),
-        F.make_valid_utf8(F.col("msg_key").cast("string")).alias("key_text"),
+        messages.key_text().alias("key_text"),
         F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("payload_bytes"),
         messages.is_corrupt(layout).cast("int").alias("corrupt"),
     )

@@ -22,9 +22,17 @@ ODD_PERIODS = [
     *(None, "", " ", "None", "Média", "2003*", " 2004 ", "2005\n", "0000", "9999", "20011"),
     *("2024-02", "2024-13", "0000-01", "2024-02-29", "2023-02-29", "2001-2002", "-"),
 ]
-PERCENTS = ["-12%", "13%", "12%", "0%", "-0%", "+9%", "3,5%", "12.5%", "%%-50.49%", "100%", "5 %", ""]
+PERCENTS = [
+    *("-12%", "13%", "12%", "0%", "-0%", "+9%"),
+    *("3,5%", "12.5%", "%%-50.49%", "100%", "5 %", ""),
+]
 STEPS = [timedelta(seconds=count) for count in (0, 1, 60, 120, 3600, 86_400, 2_678_400)]
-STARTS = [datetime(2026, 3, 8, 1, 59), datetime(2026, 10, 31, 23, 59), datetime(1969, 12, 31, 23, 59)]
+STARTS = [
+    datetime(2026, 3, 8, 1, 59),
+    datetime(2026, 10, 31, 23, 59),
+    datetime(1969, 12, 31, 23, 59),
+]
+ANSWERS = {1: "s", 2: "S", 3: "s ", 4: None, 0: "sim", -7: "s", 99: "s"}
 
 
 def datasets() -> dict[str, list[tuple]]:
@@ -37,7 +45,7 @@ def datasets() -> dict[str, list[tuple]]:
         "staged_rows": _staged_rows(dice),
         "stored_rows": _stored_rows(dice),
         "topic_messages": _messages(dice),
-        "purge_answers": list(zip([1, 2, 3, 4, 0, -7, 99], ["s", "S", "s ", None, "sim", "s", "s"])),
+        "purge_answers": list(ANSWERS.items()),
         "delete_requests": _delete_requests(dice),
     }
 
@@ -95,7 +103,11 @@ def _stored_rows(dice):
     rows.update({(30, str(year)): ["5"] * 9 + [None] for year in range(2000, 2012)})
     rows.update({(31, str(year)): [None] * 10 for year in range(2000, 2003)})
     rows.update({(32, f"2024-{month:02d}"): ["1"] * 10 for month in range(1, 13)})
-    rows.update({(source, str(year)): ["0"] * 10 for source in (33, 34) for year in range(1990, 1995)})
+    for source in (33, 34):
+        rows.update({(source, str(year)): ["0"] * 10 for year in range(1990, 1995)})
+    footers = ["2001-2002", "2002-2003", "2002-11-2002-12", "2002-12-30-2002-12-31", "2002-20"]
+    rows.update({(35, key): ["-5"] * 10 for key in footers})
+    rows.update({(36, "2000"): ["1"] * 9 + ["9"], (36, "2001"): ["n/d"] + ["1"] * 8 + ["12"]})
     # A chain of mirrors whose ids zigzag, and two sources that share one year too few.
     for link, source in enumerate([47, 41, 46, 42, 45, 43, 44]):
         rows.update({(source, str(1900 + 3 * link + i)): ["7"] * 10 for i in range(6)})
@@ -104,7 +116,8 @@ def _stored_rows(dice):
 
 
 def _payload(dice, state):
-    texts = [_period(dice), state, _cell(dice, 0.08), _cell(dice, 0.08) if dice.random() < 0.2 else "1"]
+    texts = [_period(dice), state, _cell(dice, 0.08)]
+    texts.append(_cell(dice, 0.08) if dice.random() < 0.2 else "1")
     record = dict(zip(AMAZON.record_fields, texts))
     plain = str(record).encode()
     if dice.random() < 0.93:
@@ -170,7 +183,7 @@ def _csv_files(dice):
     texts = [_csv_text(dice, dice.choice(contents[:2] * 15 + contents)) for _ in range(70)]
     header = ",".join(names)
     texts += ["", "\r\n\n", header, f'{header}\n""\n ,\n20"01,"1"2,"3""', f'{header}\n2002,"4\n5,6']
-    return [(9 - number, dice.choice(SOURCES), _moment(dice), text) for number, text in enumerate(texts)]
+    return [(9 - i, dice.choice(SOURCES), _moment(dice), text) for i, text in enumerate(texts)]
 
 
 def _page(dice):
@@ -189,7 +202,8 @@ def _page(dice):
 
     rows = [["Período"], *[row[: dice.choice([11] * 6 + [0, 3])] for row in _table(dice)]]
     rows = rows[: dice.choice([0, 1] + [99] * 8)]
-    body = "".join(f"<tr>{''.join(map(cell, row))}{dice.choice(['</tr>'] * 20 + [''])}" for row in rows)
+    row_ends = ["</tr>"] * 20 + [""]
+    body = "".join(f"<tr>{''.join(map(cell, row))}{dice.choice(row_ends)}" for row in rows)
     opening = dice.choice(
         ['<table class="plain mceItemTable">'] * 5
         + ["<TABLE id=t CLASS=' plain\n mceItemTable '>", '<table class="mceItemTable plain">']
@@ -223,7 +237,8 @@ def _sites_and_fetches(dice):
         page = _page(dice) if dice.random() < 0.9 else dice.choice([None, b""])
         fetches.append((source, url(source), _moment(dice), status, target, page, None))
     # Chains of exactly 30 and of 31 redirects, a loop, and a dead end.
-    hops = [(f"hop{left}", f"hop{left - 1}") for left in range(1, 32)] + [("loop", "loop"), ("dead", "end")]
+    hops = [(f"hop{left}", f"hop{left - 1}") for left in range(1, 32)]
+    hops += [("loop", "loop"), ("dead", "end")]
     fetches += [(60, url(start), STARTS[0], 302, url(end), b"", None) for start, end in hops]
     fetches.append((60, url("hop0"), STARTS[0], None, None, None, "timed out"))
     dice.shuffle(fetches)

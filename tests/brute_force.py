@@ -1,12 +1,14 @@
-"""What the jobs over pages, CSV texts and payloads should return, in plain single-machine Python."""
+"""What the jobs over pages, CSV texts and payloads should return, in plain Python."""
 
 import ast
 import csv
 import io
 import json
 import re
+import unicodedata
 from collections import defaultdict
 from html.parser import HTMLParser
+from operator import itemgetter
 
 from clareira import AMAZON
 from tests.helpers import read_records
@@ -20,7 +22,8 @@ def clean(cell):
 
 def number(cell):
     digits = clean(cell) or ""
-    return int(digits) if re.fullmatch("-?[0-9]+", digits) and -(2**31) <= int(digits) < 2**31 else None
+    fits = re.fullmatch("-?[0-9]+", digits) and -(2**31) <= int(digits) < 2**31
+    return int(digits) if fits else None
 
 
 def by_position(fields):
@@ -71,12 +74,13 @@ def descendants(element, *names):
 
 
 def text_of(element):
-    return "".join(child.strip() if isinstance(child, str) else text_of(child) for child in element[2])
+    return "".join(one.strip() if isinstance(one, str) else text_of(one) for one in element[2])
 
 
 def page_tree(content):
-    metas = " ".join(str(meta[1]) for meta in descendants(Tree(content.decode("latin-1")).root, "meta"))
-    return Tree(content.decode("latin-1" if "iso-8859-1" in metas.lower() else "utf-8", "replace")).root
+    metas = descendants(Tree(content.decode("latin-1")).root, "meta")
+    is_latin = any("iso-8859-1" in str(meta[1]).lower() for meta in metas)
+    return Tree(content.decode("latin-1" if is_latin else "utf-8", "replace")).root
 
 
 def target_table(content):
@@ -89,13 +93,15 @@ def target_table(content):
 
 def fetches(folder):
     """The fetches in time order, each with its ``table``."""
-    found = sorted(read_records(folder, "page_fetches"), key=lambda f: (f["fetched_at"], f["fetch_id"]))
-    return [{**f, "table": target_table(f["page_bytes"]) if f["status"] == 200 else None} for f in found]
+    found = sorted(read_records(folder, "page_fetches"), key=itemgetter("fetched_at", "fetch_id"))
+    for fetch in found:
+        fetch["table"] = target_table(fetch["page_bytes"]) if fetch["status"] == 200 else None
+    return found
 
 
 def files(folder):
     """The files in landing order, each with its ``header`` and other ``records``."""
-    found = sorted(read_records(folder, "csv_files"), key=lambda f: (f["landed_at"], f["file_id"]))
+    found = sorted(read_records(folder, "csv_files"), key=itemgetter("landed_at", "file_id"))
     parsed = [(file, parse_csv(file["csv_text"])) for file in found]
     return [{**f, "header": next(iter(all_), None), "records": all_[1:]} for f, all_ in parsed]
 
@@ -119,11 +125,12 @@ def extract_html_table(folder):
 
 
 def skip_header_rows(folder):
-    return [(fetch, row_no, cells) for fetch, _, row_no, cells in extract_html_table(folder) if row_no]
+    rows = extract_html_table(folder)
+    return [(fetch, row_no, cells) for fetch, _, row_no, cells in rows if row_no > 0]
 
 
 def name_cells(folder):
-    return [(fetch, row_no, *by_position(cells)) for fetch, row_no, cells in skip_header_rows(folder)]
+    return [(*place, *by_position(cells)) for *place, cells in skip_header_rows(folder)]
 
 
 def cell_text(folder):
@@ -133,6 +140,17 @@ def cell_text(folder):
             yield fetch["fetch_id"], None if page is None else text_of(page_tree(page))
 
 
+def page_header_changes(folder):
+    headers = {}
+    for fetch in (fetch for fetch in fetches(folder) if fetch["table"] is not None):
+        new = fetch["table"][0] if fetch["table"] else []
+        old, headers[fetch["source_id"]] = headers.get(fetch["source_id"], new), new
+        if old != new:
+            same_size = "reordered" if sorted(old) == sorted(new) else "renamed"
+            kind = same_size if len(old) == len(new) else "resized"
+            yield fetch["source_id"], fetch["fetched_at"], fetch["fetch_id"], kind, old, new
+
+
 def scrape_to_csv(folder):
     newest = {f["source_id"]: f["table"] for f in fetches(folder) if f["table"] is not None}
     for source, table in newest.items():
@@ -222,7 +240,8 @@ def skip_unchanged_files(folder):
 
 
 def loaded(folder, chosen):
-    table = {(r["source_id"], r["ano"]): tuple(r.values()) for r in read_records(folder, "stored_rows")}
+    stored = [tuple(row.values()) for row in read_records(folder, "stored_rows")]
+    table = {row[:2]: row for row in stored}
     for file in chosen:
         for cells in (list(map(clean, by_position(record))) for record in file["records"]):
             if cells[0]:
@@ -256,6 +275,56 @@ def load_and_report(folder):
             yield source, "variation", measure, change, tag
 
 
+def intended_number(cell):
+    text = "".join(str(unicodedata.decimal(one, one)) for one in cell).replace("\u2212", "-")
+    first = re.match(r"[^0-9-]*(-?)([0-9].*)", text, re.DOTALL)
+    if not first:
+        return None
+    whole, *rest = re.findall(r"[0-9]+|[^0-9]+", first[2])
+    may_be_grouped = len(whole) <= 3 and not whole.startswith("0")
+    while may_be_grouped and rest[1:] and rest[0] in tuple(".,\xa0 ") and len(rest[1]) == 3:
+        whole, rest = whole + rest[1], rest[2:]
+    if rest[1:] and rest[0] in (".", ","):
+        whole, rest = f"{whole}.{rest[1]}", rest[2:]
+    return None if rest[1:] and rest[0] == "-" else float(first[1] + whole)
+
+
+def misread_cells(folder):
+    snapshots = defaultdict(dict)
+    for row in read_records(folder, "staged_rows"):
+        snapshots[row["source_id"], row["scraped_at"]][row["row_no"]] = row
+    for snapshot, rows in snapshots.items():
+        for row_no in sorted(rows)[:-1]:
+            for measure in COLUMNS[1:]:
+                cell = rows[row_no][measure] or ""
+                if intended_number(cell) not in (None, number(cell)):
+                    yield *snapshot, row_no, measure, cell, number(cell), intended_number(cell)
+
+
+def topic_log(folder):
+    log = read_records(folder, "topic_messages")
+    return {message["msg_offset"]: message for message in log if message["topic"] == "dados"}
+
+
+def plain_texts(payload):
+    pattern = r"\{" + ", ".join(rf"'{name}': '([^'\\]*)'" for name in FIELDS) + r"\}"
+    try:
+        match = re.fullmatch(pattern, (payload or b"").decode())
+    except UnicodeDecodeError:
+        return None
+    return match and match.groups()
+
+
+def misrouted_messages(folder):
+    offsets = defaultdict(list)
+    for offset, message in topic_log(folder).items():
+        texts, key = plain_texts(message["msg_value"]), message["msg_key"]
+        if texts and key != texts[1].encode():
+            text = None if key is None else key.decode(errors="replace")
+            offsets[message["source_id"], texts[1], text].append(offset)
+    return [(*group, len(found), min(found), max(found)) for group, found in offsets.items()]
+
+
 def format_record(folder):
     for row in read_records(folder, "stored_rows"):
         for state in STATES:
@@ -271,20 +340,21 @@ def publish_messages(folder):
     return [(*row[:2], "dados", *row[2:]) for row in format_record(folder)]
 
 
+def lenient_texts(payload):
+    for parse in (json.loads, ast.literal_eval):
+        try:
+            record = parse((payload or b"").decode())
+        except (ValueError, SyntaxError):
+            continue
+        if not isinstance(record, dict) or sorted(record) != sorted(FIELDS):
+            return None
+        if all(type(value) in (str, int, type(None)) for value in record.values()):
+            return [None if record[name] is None else str(record[name]) for name in FIELDS]
+    return None
+
+
 def recover_corrupt_messages(folder):
-    plain = re.compile(r"\{" + ", ".join(rf"'{name}': '[^'\\]*'" for name in FIELDS) + r"\}")
-    log = {m["msg_offset"]: m for m in read_records(folder, "topic_messages") if m["topic"] == "dados"}
-    for offset, message in log.items():
-        values = None
-        for parse in (json.loads, ast.literal_eval):
-            try:
-                text = (message["msg_value"] or b"").decode()
-                record = parse(text)
-            except (ValueError, SyntaxError):
-                continue
-            if isinstance(record, dict) and sorted(record) == sorted(FIELDS):
-                if all(type(value) in (str, int, type(None)) for value in record.values()):
-                    values = [None if record[name] is None else str(record[name]) for name in FIELDS]
-            break
-        if not (values and plain.fullmatch(text)):
-            yield offset, message["source_id"], bool(values), *(values or [None] * 4)
+    for offset, message in topic_log(folder).items():
+        if not plain_texts(message["msg_value"]):
+            texts = lenient_texts(message["msg_value"])
+            yield offset, message["source_id"], bool(texts), *(texts or [None] * 4)

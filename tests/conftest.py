@@ -47,13 +47,15 @@ def folders(tmp_path_factory):
 def job_runs(request, spark, folders):
     """Starts every selected ``job`` on its ``data`` at once: small jobs mostly wait on planning."""
     jobs = all_jobs()
-    calls = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
+    tests = [test for test in request.session.items if "result" in test.fixturenames]
+    calls = [test.callspec.params for test in tests]
     wanted = dict.fromkeys((params["job"], params["data"]) for params in calls)
+
+    def run(job, data):
+        return Result.of(jobs[job](spark, folders[data]))
+
     pool = ThreadPoolExecutor(6)
-    yield {
-        (job, data): pool.submit(lambda run, folder: Result.of(run(spark, folder)), jobs[job], folders[data])
-        for job, data in wanted
-    }
+    yield {call: pool.submit(run, *call) for call in wanted}
     pool.shutdown(cancel_futures=True)
 
 

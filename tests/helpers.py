@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clareira.duckdb_sql import job_statements
 from clareira.sources.datasets import SCHEMAS
@@ -42,6 +42,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return in_order(Result.of(frame).rows)
 
 
+def evaluate(spark: SparkSession, function, texts: list[str | None]) -> list:
+    """What a column function gives for each text, in order."""
+    cells = spark.createDataFrame(pa.table({"cell": pa.array(texts, pa.string())}))
+    return [row[0] for row in Result.of(cells.select(function(cells["cell"]))).rows]
+
+
 def in_order(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: repr([cell for cell in row if not isinstance(cell, float)]))
 

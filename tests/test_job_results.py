@@ -57,11 +57,11 @@ def test_result_equals_brute_force(result, job, data, folder):
 @of_job("publish_json_messages")
 def test_json_messages_give_back_every_cell(result, folder):
     staged = {tuple(row.values()): row for row in read_records(folder, "staged_rows")}
-    expected = [
-        (*key[:3], "dados", state, list(zip(FIELDS, [row["ano"], state, row[state], row["area_total"]])))
-        for key, row in staged.items()
-        for state in STATES
-    ]
+    expected = []
+    for key, row in staged.items():
+        for state in STATES:
+            texts = [row["ano"], state, row[state], row["area_total"]]
+            expected.append((*key[:3], "dados", state, list(zip(FIELDS, texts))))
     decoded = [(*row[:-1], list(json.loads(row[-1]).items())) for row in result.rows]
     assert_same_rows(decoded, expected)
 
@@ -73,7 +73,7 @@ def test_quantiles_are_within_one_percent_by_rank(result, folder):
         for state in STATES:
             if len(row["ano"] or "") == 4 and row["ano"].isdigit() and row[state] is not None:
                 figures[int(row["ano"]), state].append(row[state])
-    assert sorted(row[:3] for row in result.rows) == sorted((*k, len(v)) for k, v in figures.items())
+    assert_same_rows([row[:3] for row in result.rows], [(*k, len(v)) for k, v in figures.items()])
     for year, state, count, *quantiles in result.rows:
         ordered = sorted(figures[year, state])
         assert quantiles == sorted(quantiles)
@@ -130,7 +130,8 @@ def log_error(records, prediction):
 def test_forecast_beats_the_last_total_on_held_out_years(result, data, folder):
     expected = []
     for source, years in yearly_numbers(folder).items():
-        kept = sorted((year, row[-1]) for year, row in years.items() if row[-1] is not None and row[-1] >= 0)
+        totals = {year: row[-1] for year, row in years.items() if row[-1] is not None}
+        kept = sorted((year, total) for year, total in totals.items() if total >= 0)
         expected += [(source, *kept[-1], kept[-2][1])] if len(kept) >= 10 else []
     assert_same_rows([row[:4] for row in result.rows], expected)
     assert all(0 <= row[4] < math.inf for row in result.rows)
@@ -148,7 +149,8 @@ def test_estimates_beat_the_median_on_hidden_cells(result, data, folder):
             known = {year: cell for year, cell in usable.items() if (year + place) % 10}
             for year in cells.keys() - known.keys() if len(known) >= 5 else []:
                 kind = "hidden" if year in usable else "missing"
-                expected.append((source, year, state, kind, usable.get(year), float(median(known.values()))))
+                baseline = float(median(known.values()))
+                expected.append((source, year, state, kind, usable.get(year), baseline))
     assert_same_rows([row[:6] for row in result.rows], expected)
     assert all(0 <= row[6] < math.inf for row in result.rows)
     if data == "sample":
@@ -166,7 +168,7 @@ def best_k_means_cost(points, clusters=5, runs=10):
         for _ in range(100):
             gaps = ((points[:, None] - centres) ** 2).sum(axis=2)
             nearest = gaps.argmin(axis=1)
-            centres = np.array([points[nearest == cluster].mean(axis=0) for cluster in set(nearest)])
+            centres = np.array([points[nearest == one].mean(axis=0) for one in set(nearest)])
         costs.append(gaps.min(axis=1).sum())
     return min(costs)
 
@@ -174,7 +176,7 @@ def best_k_means_cost(points, clusters=5, runs=10):
 @of_job("cluster_sources")
 def test_clusters_are_about_as_tight_as_the_best_of_ten_k_means_runs(result, folder):
     sums = {
-        source: np.array([[max(cell or 0, 0) for cell in row[:9]] for row in years.values()]).sum(axis=0)
+        source: np.sum([[max(cell or 0, 0) for cell in row[:9]] for row in years.values()], axis=0)
         for source, years in yearly_numbers(folder).items()
     }
     shares = {source: list(one / one.sum()) for source, one in sums.items() if one.sum()}
