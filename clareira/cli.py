@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from clareira.jobs import all_jobs
 from clareira.layout import TOPIC
 from clareira.session import build_session
+from clareira.sources.staging import StagingDatabase
 from clareira.workspace import Workspace
 
 
@@ -22,8 +23,12 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     run.add_argument("--out", help="folder for the outputs; use it again to resume")
     run.add_argument("--namespace", help="catalog namespace of the job's tables")
     run.add_argument("--table", default="store", help="name of the keyed table")
-    run.add_argument("--topic", default=TOPIC, help="topic to publish to")
-    run.add_argument("--kafka", metavar="SERVERS", help="publish to Kafka instead of a folder")
+    run.add_argument("--topic", default=TOPIC, help="topic to publish to, or stream from")
+    run.add_argument("--kafka", metavar="SERVERS", help="keep the topic in Kafka, not in folders")
+    run.add_argument(
+        "--staging", nargs=2, metavar=("JDBC_URL", "TABLE"), help="database of the staged rows"
+    )
+    run.add_argument("--answer", help="'s' deletes all sources' invalid rows; 'n' keeps them")
     run.add_argument("--master", help="Spark master, unless spark-submit sets it")
     run.add_argument("--show", type=int, default=20, help="rows to print")
     return parser.parse_args(arguments)
@@ -35,8 +40,16 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     workspace = Workspace(
         spark, options.out, options.namespace, options.table, options.topic, options.kafka
     )
-    writes = "out" in inspect.signature(job).parameters
-    result = job(spark, options.data, workspace) if writes else job(spark, options.data)
+    staging = options.staging and StagingDatabase(*options.staging)
+    extras = {"staging": staging, "answer": options.answer}
+    given = {name: value for name, value in extras.items() if value is not None}
+    taken = inspect.signature(job).parameters
+    if unknown := given.keys() - taken.keys():
+        raise SystemExit(f"{options.job} takes no --{min(unknown)}")
+    writes = "out" in taken
+    if writes:
+        given["out"] = workspace
+    result = job(spark, options.data, **given)
     if options.out and not writes:
         result = workspace.save(result, options.job)
     result.show(options.show, truncate=40)

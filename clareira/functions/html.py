@@ -3,7 +3,6 @@
 import codecs
 import re
 import sys
-from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -21,12 +20,20 @@ _WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# One run of text, then the comment, script, tag or declaration that ends it.
+# Most cells hold nothing but text. A run of those is one token, which makes parsing much faster.
+_PLAIN_CELL = "|".join(
+    rf"""<{name}(?:\s++[a-z]++="[^"<>]*+")*+>[^<]*+</{name}>\s*+""" for name in ("td", "th")
+)
+_PLAIN_TEXT = re.compile(">([^<]*+)</")
+
+# One run of text, then the plain cells, comment, script, tag or declaration that ends it.
 _TOKEN = re.compile(
-    r"""((?:[^<]++|<(?![a-z/!?]))*+)
-        (?: <!--.*?(?:-->|\Z)
-          | <(script|style)(?=[\s/>]).*?(?:</\2\s*>|\Z)
-          | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>
+    rf"""(?P<text>(?:[^<]++|<(?![a-z/!?]))*+)
+        (?: (?P<cells>(?:{_PLAIN_CELL})++)
+          | <!--.*?(?:-->|\Z)
+          | <(?P<raw>script|style)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
+          | <(?P<closing>/?)(?P<name>[a-z][^\s/>]*+)
+            (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>
           | <[^>]*+>?
           | \Z)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -35,11 +42,6 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _CHARSET = re.compile(r"""charset\s*=\s*["']?\s*([\w.:-]+)""", re.ASCII | re.IGNORECASE)
 
 
-def _tokens(page: str) -> Iterator[tuple]:
-    """(text before, script name, end slash, tag name, attribute text) for each piece of markup."""
-    return map(re.Match.groups, _TOKEN.finditer(page))
-
-
 def _attributes(text: str) -> dict[str, str]:
     found = _ATTRIBUTE.findall(text)
     return {name.lower(): unescape("".join(value)) for name, *value in reversed(found)}
@@ -49,13 +51,18 @@ def _node_text(text: str) -> str:
     return unescape(text).strip(_WHITE_SPACE)
 
 
+def _plain_texts(cells: str) -> list[str]:
+    texts = _PLAIN_TEXT.findall(cells)
+    return [text if text.isdigit() else _node_text(text) for text in texts]
+
+
 def _declared_charset(content: bytes) -> str | None:
     last_mention = content.lower().rfind(b"charset")
     for token in _TOKEN.finditer(content.decode("latin-1")):
         if token.start() > last_mention:
             break
-        if (token[4] or "").lower() == "meta":
-            meta = _attributes(token[5])
+        if (token["name"] or "").lower() == "meta":
+            meta = _attributes(token["attributes"])
             in_content = _CHARSET.search(meta.get("content", ""))
             if charset := meta.get("charset") or (in_content and in_content[1]):
                 return charset.strip()
@@ -88,11 +95,16 @@ def read_table(page: str, table_class: str) -> list[list[str]] | None:
     wanted = table_class.split()
     stack, open_rows, open_cells = [], [], []
     rows, table_depth = None, -1
-    for text, _, closing, name, attributes in _tokens(page):
+    for token in _TOKEN.finditer(page):
+        text, cells, _, closing, name, attributes = token.groups()
         if text and open_cells:
             text = _node_text(text)
             for cell in open_cells:
                 cell.append(text)
+        if cells and rows is not None:
+            texts = _plain_texts(cells)
+            for holder in open_rows + open_cells:
+                holder.extend(texts)
         if not name:
             continue
         name = name.lower()
@@ -141,8 +153,9 @@ def cell_text(fragment: Column | str) -> Column:
     """The text of HTML, given as text or bytes: its text nodes stripped and joined as in a cell."""
 
     def text_of(html: str | bytes) -> str:
-        tokens = _tokens(html if isinstance(html, str) else decode_page(html))
-        return "".join(_node_text(token[0]) for token in tokens)
+        tokens = _TOKEN.finditer(html if isinstance(html, str) else decode_page(html))
+        pieces = (_node_text(t["text"]) + "".join(_plain_texts(t["cells"] or "")) for t in tokens)
+        return "".join(pieces)
 
     @F.arrow_udf("string")
     def extract(fragments: pa.Array) -> pa.Array:

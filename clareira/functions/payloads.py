@@ -1,7 +1,7 @@
 """Message payloads: Python dict text, the topic's established format, and JSON."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ _UNPRINTABLE = r"[\p{C}\p{Z}&&[^ ]]"
 _PRINTABLE = r"[\P{C}&&[\P{Z} ]]"
 _SHORT_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
 
-_PLAIN_LITERAL = r"'[^'\\]*+'"
+_PLAIN_TEXT = r"[^'\\]*+"
 _ANY_LITERAL = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|None"""
 _LITERAL_PIECE = r"(?s)\\x\w{2}|\\u\w{4}|\\U\w{8}|\\.|[^\\]++"
 
@@ -74,16 +74,22 @@ def json_text(fields: Sequence[str]) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _dict_pattern(fields: Sequence[str], literal: str) -> str:
-    pairs = ", ".join(f"'{re.escape(name)}': ({literal})" for name in fields)
+def _dict_pattern(literals: Mapping[str, str]) -> str:
+    pairs = ", ".join(f"'{re.escape(name)}': {literal}" for name, literal in literals.items())
     return rf"\A\{{{pairs}\}}\z"
 
 
-def is_plain(payload: Cell, fields: Sequence[str]) -> Column:
-    """True if the bytes are UTF-8 dict text of exactly ``fields``, with no escape or ``None``."""
+def is_plain(
+    payload: Cell, fields: Sequence[str], shapes: Mapping[str, str] | None = None
+) -> Column:
+    """True if the bytes are UTF-8 dict text of exactly ``fields``, with no escape or ``None``.
+
+    ``shapes`` holds patterns that some of the texts must match too, checked in the same pass.
+    """
+    texts = dict.fromkeys(fields, _PLAIN_TEXT) | dict(shapes or {})
+    pattern = _dict_pattern({name: f"'{shape}'" for name, shape in texts.items()})
     text = column(payload).cast("string")
-    plain = F.is_valid_utf8(text) & text.rlike(_dict_pattern(fields, _PLAIN_LITERAL))
-    return text.isNotNull() & plain
+    return text.isNotNull() & F.is_valid_utf8(text) & text.rlike(pattern)
 
 
 def plain_fields(payload: Cell, fields: Sequence[str]) -> dict[str, Column]:
@@ -106,7 +112,7 @@ def plain_fields(payload: Cell, fields: Sequence[str]) -> dict[str, Column]:
 def dict_text_fields(payload: Cell, fields: Sequence[str]) -> dict[str, Column]:
     """The texts of any payload made by :func:`dict_text`, by field name."""
     text = column(payload).cast("string")
-    pattern = _dict_pattern(fields, _ANY_LITERAL)
+    pattern = _dict_pattern(dict.fromkeys(fields, f"({_ANY_LITERAL})"))
     unescaped = ~text.contains("\\") & ~text.contains('"') & ~text.contains(": None")
     quick = plain_fields(payload, fields)
     return {

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from clareira.functions.cells import empty_to_null, names_where
 from clareira.functions.csv_text import first_record, last_position, split_fields, split_records
 from clareira.layout import AMAZON, SOURCE, Layout
-from clareira.operators.ordered import Running, hour_block, with_running
+from clareira.operators.ordered import Running, time_block, with_running
 from clareira.operators.reshape import name_cells
 
 ARRIVAL = ("landed_at", "file_id")
@@ -135,7 +135,7 @@ def content_digests(files: DataFrame) -> DataFrame:
 
 def mark_unchanged(digests: DataFrame) -> DataFrame:
     """Each file as ``first``, ``changed`` or ``unchanged``, and the file that began its run."""
-    block = hour_block("landed_at")
+    block = time_block("landed_at")
     previous = Running(F.max, F.struct(*ARRIVAL, "digest"))
     compared = with_running(digests, [SOURCE], ARRIVAL, block, previous=previous)
     status = (

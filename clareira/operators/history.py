@@ -7,7 +7,7 @@ from clareira.functions.cells import is_year, ratio
 from clareira.functions.times import month_of
 from clareira.layout import AMAZON, SNAPSHOT, SOURCE, Layout
 from clareira.operators.keyed import join_groups
-from clareira.operators.ordered import Running, changes, hour_block, offset_block, with_running
+from clareira.operators.ordered import Running, changes, offset_block, time_block, with_running
 from clareira.operators.reports import total_by_state
 from clareira.operators.reshape import to_long
 from clareira.operators.snapshots import marked_rows, period_figures, typed
@@ -19,7 +19,7 @@ def revisions(staged: DataFrame, layout: Layout = AMAZON) -> DataFrame:
         staged.select(*SNAPSHOT).distinct(),
         [SOURCE],
         ["scraped_at"],
-        hour_block("scraped_at"),
+        time_block("scraped_at"),
         previous_at=Running(F.max, "scraped_at"),
         next_at=Running(F.min, "scraped_at", "after"),
     )
@@ -73,7 +73,7 @@ def revisions_by_age(revised: DataFrame, layout: Layout = AMAZON) -> DataFrame:
 
 def changed_figures(figures: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     """Of each period's rows over time, the first and those that differ from the one before."""
-    numbers, hour = F.struct(*layout.measures), hour_block("scraped_at")
+    numbers, hour = F.struct(*layout.measures), time_block("scraped_at")
     return changes(figures, layout.key, ["scraped_at"], hour, numbers).drop("previous")
 
 
@@ -83,7 +83,7 @@ def versions(changed: DataFrame, layout: Layout = AMAZON) -> DataFrame:
         changed,
         layout.key,
         ["scraped_at"],
-        hour_block("scraped_at"),
+        time_block("scraped_at"),
         older=Running(F.sum, F.lit(1)),
         valid_to=Running(F.min, "scraped_at", "after"),
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,17 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return newest.select(*rows.columns)
 
 
+def latest_and_apart(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], apart: Column
+) -> DataFrame:
+    """The :func:`latest` rows, and beside them each row that meets ``apart``, once.
+
+    One pass over a large input then leaves a small result from which both can be written.
+    """
+    alone = rows.withColumn("_alone", F.when(apart, F.struct(*order)))
+    return latest(alone, [*key, "_alone"], order).drop("_alone")
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -34,24 +45,24 @@ def join_groups(
     return left.join(right, [*key, "_route"], how).drop("_route")
 
 
-def within_range_of(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
-    """The rows whose column ``name`` lies in the range that it has in ``others``.
+def range_of(rows: DataFrame, name: str) -> Column:
+    """The condition that column ``name`` lies within the range that it has in ``rows``.
 
-    The two bounds are computed at once and become constants, which lets the scan skip files.
+    The two bounds are computed at once and become constants, which lets a scan skip files.
     """
     # Text carries a value of any type there and back without time zone conversion.
-    bounds = others.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+    bounds = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
     low, high = (F.lit(bound).cast(rows.schema[name].dataType) for bound in bounds)
-    return rows.where(F.col(name).between(low, high))
+    return F.col(name).between(low, high)
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of ``keys`` in all of its columns, none of which may be null."""
-    nearby = within_range_of(rows, keys, keys.columns[0])
+    nearby = rows.where(range_of(keys, keys.columns[0]))
     return nearby.join(keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
 
 
 def not_in(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is absent from ``known``, which is read only near the first key column."""
-    nearby = within_range_of(known, rows, key[0]).select(*key)
+    nearby = known.where(range_of(rows, key[0])).select(*key)
     return rows.join(nearby, list(key), "left_anti").select(*rows.columns)

@@ -1,5 +1,6 @@
 """Long records as keyed messages, and back."""
 
+import re
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,11 @@ Style = Literal["dict", "json"]
 _CONTENT = ("msg_key", "msg_value")
 _RAW = ("topic", *_CONTENT)
 
+# Shapes of a plain payload's period: cleaning leaves something of it, or exactly four digits.
+_CLEANED_AWAY = r"[^'\\0-9-]*+"
+KEYED = rf"{_CLEANED_AWAY}[0-9-][^'\\]*+"
+YEARLY = rf"(?:{_CLEANED_AWAY}[0-9]){{4}}{_CLEANED_AWAY}"
+
 
 def format_record(records: DataFrame, style: Style = "dict", layout: Layout = AMAZON) -> DataFrame:
     """Replace each long record's four fields by ``msg_key``, the state, and ``msg_value``."""
@@ -78,21 +84,27 @@ def decode(messages: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     )
 
 
-def plain_records(messages: DataFrame, layout: Layout = AMAZON) -> DataFrame:
-    """The messages with a plain payload, with its four fields added as they were sent."""
-    plain = messages.where(~is_corrupt(layout))
-    return plain.withColumns(plain_fields("msg_value", layout.record_fields))
-
+def is_usable(
+    layout: Layout = AMAZON, period: str | None = None, known_state: bool = False
+) -> Column:
+    """True for plain payloads; if asked, only with such a ``period`` or with a layout's state."""
+    shapes = {layout.period: period} if period else {}
+    if known_state:
+        shapes[layout.state_field] = f"(?:{'|'.join(map(re.escape, layout.states))})"
+    return is_plain("msg_value", layout.record_fields, shapes)
 
-def is_storable(layout: Layout = AMAZON) -> Column:
-    """True for decoded records with a known state, and a period that survives cleaning."""
-    return F.col(layout.state_field).isin(*layout.states) & (clean(layout.period) != "")
 
-
-def storable_cells(messages: DataFrame, layout: Layout = AMAZON) -> DataFrame:
-    """The plain records that belong in the keyed table, with the period cleaned."""
-    records = plain_records(messages, layout).where(is_storable(layout))
-    return records.withColumn(layout.period, clean(layout.period))
+def plain_records(
+    messages: DataFrame,
+    layout: Layout = AMAZON,
+    period: str | None = None,
+    known_state: bool = False,
+) -> DataFrame:
+    """The usable messages with their four fields, raw but for a ``period`` that was asked for."""
+    fields = plain_fields("msg_value", layout.record_fields)
+    if period:
+        fields[layout.period] = clean(fields[layout.period])
+    return messages.where(is_usable(layout, period, known_state)).withColumns(fields)
 
 
 def recover(messages: DataFrame, layout: Layout = AMAZON) -> DataFrame:
@@ -119,7 +131,7 @@ def compact(messages: DataFrame, layout: Layout = AMAZON) -> DataFrame:
 def reconcile(messages: DataFrame, stored: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     """The cells whose newest message has no stored row, or another number than the stored cell."""
     cell = [*layout.key, layout.state_field]
-    sent = storable_cells(messages, layout).select(
+    sent = plain_records(messages, layout, KEYED, known_state=True).select(
         *cell, "msg_offset", number(layout.value_field).alias("sent_value")
     )
     numbers = cast_measures(stored.select(*layout.key, *layout.states), layout.states)

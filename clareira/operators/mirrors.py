@@ -107,12 +107,14 @@ def _compare_tiles(tiled: DataFrame, min_shared: int) -> DataFrame:
     )
     seats = meetings.withColumn("tile", F.explode(F.array_distinct(F.array("low", "high"))))
     is_low = (F.col("tile") == F.col("low")).alias("is_low")
-    seated = seats.join(tiled, "tile").select("low", "high", is_low, "profile", "weight", "prints")
+    # Under a key of its own the repartition below is kept, not merged away with the one above.
+    meeting = F.concat_ws("|", "low", "high").alias("meeting")
+    seated = seats.join(tiled, "tile").select(meeting, is_low, "profile", "weight", "prints")
 
-    def compare(meeting: pa.Table) -> pa.Table:
-        return compare_profiles(meeting, min_shared)
+    def compare(profiles: pa.Table) -> pa.Table:
+        return compare_profiles(profiles, min_shared)
 
-    apart = seated.repartition(task_count(tiled.sparkSession), "low", "high").groupBy("low", "high")
+    apart = seated.repartition(task_count(tiled.sparkSession), "meeting").groupBy("meeting")
     return apart.applyInArrow(compare, "profile bigint, partners bigint, neighbour bigint")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clareira.functions.cells import Cell, column
-from clareira.functions.times import HOUR, floor_time
+from clareira.functions.times import floor_time
 
 
 class Running(NamedTuple):
@@ -28,9 +28,9 @@ class Running(NamedTuple):
     over: Literal["before", "after", "all"] = "before"
 
 
-def hour_block(moment: Cell) -> Column:
-    """Blocks for rows in time order: one per hour, so a group has at most 8,784 a year."""
-    return floor_time(moment, HOUR)
+def time_block(moment: Cell) -> Column:
+    """Blocks of ten seconds: ten million distinct moments at most, and three million a year."""
+    return floor_time(moment, 10)
 
 
 def offset_block(offset: Cell) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from clareira.functions.html import table_rows
 from clareira.functions.times import day_of
 from clareira.layout import AMAZON, SOURCE, Layout
-from clareira.operators.keyed import latest
-from clareira.operators.ordered import changes, hour_block
+from clareira.operators.keyed import latest_and_apart
+from clareira.operators.ordered import changes, time_block
 from clareira.operators.reshape import name_cells
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -29,10 +29,9 @@ def failed_fetches(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("outcome") != "ok").drop("rows")
 
 
-def latest_tables(parsed: DataFrame) -> DataFrame:
-    """Each source's most recent fetch that gave a table."""
-    good = parsed.where(F.col("outcome") == "ok").select(SOURCE, *FETCH_ORDER, "rows")
-    return latest(good, [SOURCE], FETCH_ORDER)
+def latest_or_failed(parsed: DataFrame) -> DataFrame:
+    """Each source's most recent fetch that gave a table, and every fetch that gave none."""
+    return latest_and_apart(parsed, [SOURCE], FETCH_ORDER, F.col("outcome") != "ok")
 
 
 def html_rows(parsed: DataFrame) -> DataFrame:
@@ -76,7 +75,7 @@ def header_changes(parsed: DataFrame) -> DataFrame:
     """The good fetches whose table has another first row than their source's good fetch before."""
     header = F.coalesce(F.get("rows", 0), F.array()).alias("header")
     good = parsed.where(F.col("outcome") == "ok").select(SOURCE, *FETCH_ORDER, header)
-    changed = changes(good, [SOURCE], FETCH_ORDER, hour_block("fetched_at"), "header")
+    changed = changes(good, [SOURCE], FETCH_ORDER, time_block("fetched_at"), "header")
     kind = (
         F.when(F.size("previous") != F.size("header"), "resized")
         .when(F.sort_array("previous") == F.sort_array("header"), "reordered")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clareira.functions.cells import clean, count_true, is_missing, is_year, names_where, number
 from clareira.layout import AMAZON, SOURCE, Layout
-from clareira.operators.keyed import join_groups, latest
+from clareira.operators.keyed import join_groups, latest, latest_and_apart
 from clareira.operators.reports import count_rows
 from clareira.operators.reshape import clean_for_store, to_long
 
@@ -37,6 +37,19 @@ def newest_rows(rows: DataFrame, order: Sequence[str], layout: Layout = AMAZON)
     return clean_for_store(latest(wanted, layout.key, order), layout.measures)
 
 
+def newest_and_keyless(
+    rows: DataFrame, order: Sequence[str], layout: Layout = AMAZON
+) -> DataFrame:
+    """The raw rows that :func:`newest_rows` would pick, and those without a key."""
+    keyed = rows.withColumn("_key", clean(layout.period))
+    return latest_and_apart(keyed, [SOURCE, "_key"], order, ~has_key(layout)).drop("_key")
+
+
+def storable(rows: DataFrame, layout: Layout = AMAZON) -> DataFrame:
+    """The raw rows that have a key, cleaned for the store."""
+    return clean_for_store(rows.where(has_key(layout)), layout.columns)
+
+
 def is_confirmed() -> Column:
     return F.coalesce(F.col("answer").isin(*YES), F.lit(False))
 

@@ -15,7 +15,7 @@ from clareira.functions.times import (
     seconds,
 )
 from clareira.layout import SOURCE
-from clareira.operators.ordered import Running, hour_block, offset_block, with_running
+from clareira.operators.ordered import Running, offset_block, time_block, with_running
 
 _SKETCH_BITS = 14
 
@@ -141,7 +141,7 @@ def publish_lag(files: DataFrame, messages: DataFrame, horizon: int = DAY) -> Da
         timeline,
         [SOURCE],
         ["at", "is_message"],
-        hour_block("at"),
+        time_block("at"),
         sent_before=Running(F.sum, "sent"),
         next_sent_at=Running(F.min, F.when(F.col("is_message"), F.col("at")), "after"),
     )

@@ -14,6 +14,9 @@ from clareira.workspace import Output, Workspace
 
 _RECORD_ORDER = (*csv_files.ARRIVAL, "row_no")
 
+# Whether invalid rows may be deleted: a table of each source's ``answer``, or one answer for all.
+Answers = DataFrame | str
+
 
 def open_store(spark: SparkSession, data_dir: str, out: Output) -> tuple[Workspace, KeyedTable]:
     """The workspace and its keyed table, which starts as ``stored_rows`` if there are any."""
@@ -27,45 +30,50 @@ def load_records(
     records: DataFrame, table: KeyedTable, workspace: Workspace, layout: Layout = AMAZON
 ) -> None:
     """Clean raw CSV records and upsert them, setting aside those without a key."""
-    workspace.save(store.keyless(records, layout), "rejected_records")
-    table.upsert(store.newest_rows(records, _RECORD_ORDER, layout))
+    with cached(store.newest_and_keyless(records, _RECORD_ORDER, layout)) as rows:
+        workspace.save(store.keyless(rows, layout), "rejected_records")
+        table.upsert(store.storable(rows, layout))
 
 
 def load_csv_to_store(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Load every landed file into the keyed table; the last record of a key replaces its row."""
     workspace, table = open_store(spark, data_dir, out)
     files = spread(read_dataset(spark, data_dir, "csv_files"))
-    with cached(csv_files.read_by_position(files, AMAZON.schema)) as records:
-        load_records(records, table, workspace)
+    load_records(csv_files.read_by_position(files, AMAZON.schema), table, workspace)
     return table.read()
 
 
 def purge(
-    table: KeyedTable, answers: DataFrame | None, workspace: Workspace, layout: Layout = AMAZON
+    table: KeyedTable, answers: Answers, workspace: Workspace, layout: Layout = AMAZON
 ) -> DataFrame:
     """List the table's invalid rows, delete those of the sources that confirm, and count both."""
     before = table.read()
     invalid = workspace.save(store.invalid_rows(before, layout), "invalid_rows")
-    if answers is not None:
+    if not isinstance(answers, str):
         confirmed = answers.where(store.is_confirmed())
         table.delete(join_groups(invalid, confirmed, [SOURCE], "left_semi"))
+    elif answers in store.YES:
+        table.delete(invalid)
     return store.purge_outcomes(before, invalid, table.read())
 
 
-def _answers(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    answered = has_dataset(spark, data_dir, "purge_answers")
-    return read_dataset(spark, data_dir, "purge_answers") if answered else None
+def _answers(spark: SparkSession, data_dir: str, answer: str | None) -> Answers:
+    if answer is None and has_dataset(spark, data_dir, "purge_answers"):
+        return read_dataset(spark, data_dir, "purge_answers")
+    return answer or ""
 
 
-def audit_and_purge(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
+def audit_and_purge(
+    spark: SparkSession, data_dir: str, out: Output = None, answer: str | None = None
+) -> DataFrame:
     """Delete rows with missing cells where the operator confirms, and report on each source."""
     workspace, table = open_store(spark, data_dir, out)
-    return purge(table, _answers(spark, data_dir), workspace)
+    return purge(table, _answers(spark, data_dir, answer), workspace)
 
 
 def run_load_and_report(
     files: DataFrame,
-    answers: DataFrame | None,
+    answers: Answers,
     table: KeyedTable,
     workspace: Workspace,
     layout: Layout = AMAZON,
@@ -82,11 +90,13 @@ def run_load_and_report(
         return workspace.save(report, "reports", partition_by=["report"])
 
 
-def load_and_report(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
+def load_and_report(
+    spark: SparkSession, data_dir: str, out: Output = None, answer: str | None = None
+) -> DataFrame:
     """The whole batch run: load, clean, upsert, audit, purge if confirmed, and report."""
     workspace, table = open_store(spark, data_dir, out)
     files = read_dataset(spark, data_dir, "csv_files")
-    return run_load_and_report(files, _answers(spark, data_dir), table, workspace)
+    return run_load_and_report(files, _answers(spark, data_dir, answer), table, workspace)
 
 
 def delete_by_keys(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
@@ -100,15 +110,12 @@ def delete_by_keys(spark: SparkSession, data_dir: str, out: Output = None) -> Da
     return outcomes
 
 
-def _newest_staged(staged: DataFrame, workspace: Workspace) -> DataFrame:
-    workspace.save(store.keyless(staged).distinct(), "rejected_rows")
-    return store.newest_rows(staged, store.STAGED_ORDER).drop(*store.STAGED_ORDER)
-
-
 def upsert_change_feed(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Upsert the staged rows, and record for each key whether it was new, changed or the same."""
     workspace, table = open_store(spark, data_dir, out)
-    rows = _newest_staged(read_dataset(spark, data_dir, "staged_rows"), workspace)
+    staged = read_dataset(spark, data_dir, "staged_rows")
+    workspace.save(store.keyless(staged).distinct(), "rejected_rows")
+    rows = store.newest_rows(staged, store.STAGED_ORDER).drop(*store.STAGED_ORDER)
     actions = store.classify_upserts(rows, table.read())
     # The feed is written first, once per state of the table, so a stopped run loses no entry.
     feed = workspace.append_table("change_feed", actions.schema)

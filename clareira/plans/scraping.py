@@ -50,17 +50,17 @@ def keep_csv_current(parsed: DataFrame, workspace: Workspace, layout: Layout = A
     Failed fetches are listed, and a source without a good one keeps the file it has. The files
     form a landing folder, so the workspace can be the data folder of a job that loads them.
     """
-    workspace.save(pages.failed_fetches(parsed), "failed_fetches")
-    rows = pages.data_rows(pages.latest_tables(parsed), layout, keep_empty=True)
-    return write_source_files(rows, workspace.path(LANDING), layout.columns, "row_no")
+    with cached(pages.latest_or_failed(parsed)) as fetches:
+        workspace.save(pages.failed_fetches(fetches), "failed_fetches")
+        rows = pages.data_rows(fetches.where(F.col("outcome") == "ok"), layout, keep_empty=True)
+        return write_source_files(rows, workspace.path(LANDING), layout.columns, "row_no")
 
 
 def run_scrape_to_csv(
     fetches: DataFrame, workspace: Workspace, layout: Layout = AMAZON
 ) -> DataFrame:
     """Turn ``fetches`` into one CSV file per source, and return the written files' records."""
-    with cached(pages.parse_pages(fetches, layout)) as parsed:
-        written = keep_csv_current(parsed, workspace, layout)
+    written = keep_csv_current(pages.parse_pages(fetches, layout), workspace, layout)
     files = read_source_files(written.select(SOURCE), workspace.path(LANDING))
     return read_by_position(files, layout.schema).drop("is_footer")
 

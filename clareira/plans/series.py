@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from clareira.execution import materialize
-from clareira.layout import SOURCE
+from clareira.layout import AMAZON, SOURCE
 from clareira.operators import mirrors, models, rollups, series
 from clareira.sources.datasets import read_dataset
 from clareira.workspace import Output, Workspace
@@ -75,15 +75,22 @@ def subannual_to_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.subannual_to_yearly(read_dataset(spark, data_dir, "stored_rows"))
 
 
+def _years_and_mirrors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    sources = read_dataset(spark, data_dir, "stored_rows").select(SOURCE).distinct()
+    # The figures are read several times, so their texts are turned into numbers only once.
+    years = materialize(_years(spark, data_dir).drop(AMAZON.total))
+    return years, mirrors.mirror_groups(sources, years)
+
+
 def mirror_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sources that republish one another, directly or in a chain, to be counted once."""
-    sources = read_dataset(spark, data_dir, "stored_rows").select(SOURCE).distinct()
-    return mirrors.mirror_groups(sources, _years(spark, data_dir))
+    _, groups = _years_and_mirrors(spark, data_dir)
+    return groups
 
 
 def mirror_free_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's state totals over all sources, with and without the rows that mirrors repeat."""
-    return rollups.totals_without_copies(_years(spark, data_dir), mirror_groups(spark, data_dir))
+    return rollups.totals_without_copies(*_years_and_mirrors(spark, data_dir))
 
 
 def repair_from_totals(spark: SparkSession, data_dir: str) -> DataFrame:

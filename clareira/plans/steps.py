@@ -40,7 +40,7 @@ def skip_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those rows with their cells under the table's column names, by position."""
+    """The rows of every fetched table under the table's column names, by position."""
     return reshape.name_cells(skip_header_rows(spark, data_dir), AMAZON.columns)
 
 
@@ -99,12 +99,12 @@ def footer_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_percent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those cells read strictly, as a decimal number between percent signs."""
+    """Every footer cell read strictly, as a decimal number between percent signs."""
     return footer_to_long(spark, data_dir).withColumn("pct", cells.parse_percent("cell"))
 
 
 def label_sign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those percentages marked as a decrease or not."""
+    """Every footer percentage marked as a decrease or not."""
     return parse_percent(spark, data_dir).withColumn("direction", cells.label_sign("pct"))
 
 
@@ -114,17 +114,17 @@ def total_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lowest and highest of those totals in every snapshot."""
+    """The lowest and highest period total of every snapshot."""
     return reports.value_bounds(total_by_period(spark, data_dir), "total", SNAPSHOT)
 
 
 def label_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those totals marked as their snapshot's lowest, highest or neither."""
+    """The period totals marked as their snapshot's lowest, highest or neither."""
     return reports.label_extremes(total_by_period(spark, data_dir), "total", SNAPSHOT)
 
 
 def sort_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those totals numbered within their snapshot by period, as text."""
+    """The period totals numbered within their snapshot by period, as text."""
     return reports.sort_by_period(total_by_period(spark, data_dir), SNAPSHOT)
 
 
@@ -135,7 +135,7 @@ def total_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those sums numbered by the state's name."""
+    """The state sums of every snapshot, numbered by the state's name."""
     return reports.sort_by_state(total_by_state(spark, data_dir))
 
 
@@ -152,12 +152,12 @@ def format_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_message(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those keys and texts as UTF-8 bytes."""
+    """The stored long records as a message key and dict text in UTF-8 bytes."""
     return messages.encode_message(format_record(spark, data_dir))
 
 
 def publish_messages(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
-    """Append those messages to the topic, and read it back."""
+    """Publish the stored rows as one message per period and state, and read the topic back."""
     topic = Workspace.of(spark, out).topic("publish_messages", f"{SOURCE} bigint, period string")
     topic.publish_new(encode_message(spark, data_dir))
     return messages.as_text(topic.read())

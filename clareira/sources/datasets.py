@@ -10,6 +10,7 @@ from clareira.sources.csv_folders import read_landing_folder, watch_landing_fold
 from clareira.sources.folders import exists
 
 LANDING = "csv_files"
+_BATCH_BYTES_PER_CORE = 2**30
 
 SCHEMAS = {
     "sites": "source_id bigint, url string, publisher string, theme string, title string",
@@ -45,8 +46,15 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """A dataset as a stream of its files. ``options`` like ``maxBytesPerTrigger`` size batches."""
+def stream_dataset(
+    spark: SparkSession, data_dir: str, name: str, in_one_batch: bool = False
+) -> DataFrame:
+    """A dataset as a stream of its files.
+
+    A backlog is taken in batches that fit the cluster, so that a failure repeats only one of them.
+    """
+    limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    options = {} if in_one_batch else {"maxBytesPerTrigger": str(limit)}
     if _is_landing_folder(spark, data_dir, name):
         return watch_landing_folder(spark, f"{data_dir}/{LANDING}", **options)
     # A file stream wants a folder or a glob; the braces let the dataset be a single file too.

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clareira.execution import cached
-from clareira.functions.times import DAY, HOUR, MINUTE, floor_time, seconds
+from clareira.functions.times import DAY, HOUR, MINUTE, day_of, floor_time, seconds
 from clareira.layout import AMAZON, SOURCE, Layout
 from clareira.operators import fetch_log, messages, traffic
-from clareira.operators.keyed import join_groups
+from clareira.operators.keyed import join_groups, range_of
 from clareira.operators.pages import FETCH_ORDER
 from clareira.sources.datasets import stream_dataset
-from clareira.streaming.runner import drain, each_batch, message_stream
+from clareira.streaming.runner import drain, each_batch, log_stream, message_stream
 from clareira.workspace import Output, Workspace
 
 
@@ -63,8 +63,8 @@ def track_traffic(stream: DataFrame, workspace: Workspace, layout: Layout = AMAZ
 
 def stream_topic_traffic(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Monitor the log by the hour: messages, bytes and malformed payloads per topic and key."""
-    log = stream_dataset(spark, data_dir, "topic_messages")
-    return track_traffic(log, Workspace.of(spark, out))
+    workspace = Workspace.of(spark, out)
+    return track_traffic(log_stream(workspace, data_dir), workspace)
 
 
 def track_runs(stream: DataFrame, workspace: Workspace) -> DataFrame:
@@ -87,16 +87,18 @@ def track_runs(stream: DataFrame, workspace: Workspace) -> DataFrame:
 
 def stream_publish_runs(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Recover each source's publish runs from the topic, to see retries and double sends."""
-    return track_runs(message_stream(spark, data_dir), Workspace.of(spark, out))
+    workspace = Workspace.of(spark, out)
+    return track_runs(message_stream(workspace, data_dir), workspace)
 
 
 def track_publish_lag(files: DataFrame, stream: DataFrame, workspace: Workspace) -> DataFrame:
     """Keep a table of how soon, and with how many messages, each landed file was followed.
 
-    Each batch of either stream recounts only the files within a day of its rows.
+    Each batch of either stream recounts only the files within a day of its rows. The two logs
+    carry a date, so that the parts of them from other days are not even read.
     """
-    files = files.select("file_id", SOURCE, "landed_at")
-    sends = stream.select("msg_offset", SOURCE, "sent_at")
+    files = files.select("file_id", SOURCE, "landed_at", day_of("landed_at").alias("day"))
+    sends = stream.select("msg_offset", SOURCE, "sent_at", day_of("sent_at").alias("day"))
     landed = workspace.append_table("lag_files", files.schema)
     sent = workspace.append_table("lag_messages", sends.schema)
     schema = traffic.publish_lag(landed.read(), sent.read()).schema
@@ -109,8 +111,10 @@ def track_publish_lag(files: DataFrame, stream: DataFrame, workspace: Workspace)
             new_sends.select(SOURCE, "sent_at")
         )
         with cached(_spans(moments, "at", "at")) as spans:
-            affected = _near(landed.read(), "landed_at", "landed_at", spans, DAY, 0)
-            candidates = _near(sent.read(), "sent_at", "sent_at", spans, DAY, DAY)
+            ends = F.array(F.date_sub(day_of("earliest"), 1), F.date_add(day_of("latest"), 1))
+            in_reach = range_of(spans.select(F.explode(ends).alias("day")), "day")
+            affected = _near(landed.read().where(in_reach), "landed_at", "landed_at", spans, DAY, 0)
+            candidates = _near(sent.read().where(in_reach), "sent_at", "sent_at", spans, DAY, DAY)
             lags.upsert(traffic.publish_lag(affected, candidates))
 
     both = files.unionByName(sends, allowMissingColumns=True)
@@ -121,7 +125,8 @@ def track_publish_lag(files: DataFrame, stream: DataFrame, workspace: Workspace)
 def stream_publish_lag(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """How soon each source published after a new file landed, or whether it failed to."""
     files = stream_dataset(spark, data_dir, "csv_files")
-    return track_publish_lag(files, message_stream(spark, data_dir), Workspace.of(spark, out))
+    workspace = Workspace.of(spark, out)
+    return track_publish_lag(files, message_stream(workspace, data_dir), workspace)
 
 
 def track_outages(fetches: DataFrame, workspace: Workspace) -> DataFrame:

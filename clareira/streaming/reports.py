@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clareira.execution import cached
-from clareira.functions.cells import clean, is_year, names_where, number
+from clareira.functions.cells import names_where, number
 from clareira.functions.times import day_of
 from clareira.layout import AMAZON, SOURCE, Layout
 from clareira.operators import messages
@@ -14,22 +14,13 @@ from clareira.streaming.runner import drain, each_batch, message_stream
 from clareira.workspace import Output, Workspace
 
 
-def _yearly_records(stream: DataFrame, layout: Layout) -> DataFrame:
-    records = messages.plain_records(stream, layout).withColumn(layout.period, clean(layout.period))
-    return records.where(is_year(layout.period))
-
-
-def _of_known_states(records: DataFrame, layout: Layout) -> DataFrame:
-    return records.where(F.col(layout.state_field).isin(*layout.states))
-
-
 def track_state_totals(
     stream: DataFrame, workspace: Workspace, layout: Layout = AMAZON
 ) -> DataFrame:
     """Keep each year's newest figure in one table, and recount the series that a batch touches."""
     series = [SOURCE, layout.state_field]
     cell = [*series, layout.period]
-    sent = _of_known_states(_yearly_records(stream, layout), layout).select(
+    sent = messages.plain_records(stream, layout, messages.YEARLY, known_state=True).select(
         *cell, "msg_offset", number(layout.value_field).alias("amount")
     )
 
@@ -54,7 +45,8 @@ def track_state_totals(
 
 def stream_state_totals(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Keep each state's all-time total live from the topic."""
-    return track_state_totals(message_stream(spark, data_dir), Workspace.of(spark, out))
+    workspace = Workspace.of(spark, out)
+    return track_state_totals(message_stream(workspace, data_dir), workspace)
 
 
 def track_period_report(
@@ -62,7 +54,7 @@ def track_period_report(
 ) -> DataFrame:
     """Hold each year's newest total in Spark's state, and mark anew the sources that change."""
     total = F.max_by(number(layout.total), "msg_offset").alias("total")
-    totals = _yearly_records(stream, layout).groupBy(*layout.key).agg(total)
+    totals = messages.plain_records(stream, layout, messages.YEARLY).groupBy(*layout.key).agg(total)
     schema = f"{totals.schema.toDDL()}, band string"
     report = workspace.keyed_table("live_period_report", schema, layout.key)
 
@@ -79,7 +71,8 @@ def track_period_report(
 
 def stream_period_report(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Keep the yearly totals, and their lowest and highest marks, live from the topic."""
-    return track_period_report(message_stream(spark, data_dir), Workspace.of(spark, out))
+    workspace = Workspace.of(spark, out)
+    return track_period_report(message_stream(workspace, data_dir), workspace)
 
 
 def track_faulty_rows(
@@ -93,7 +86,7 @@ def track_faulty_rows(
     row = ["sent_day", SOURCE, layout.period]
     bits = {state: 1 << place for place, state in enumerate(layout.states)}
     place = F.array_position(F.lit(list(layout.states)), F.col(layout.state_field)) - 1
-    sent = _of_known_states(messages.plain_records(stream, layout), layout).select(
+    sent = messages.plain_records(stream, layout, known_state=True).select(
         day_of("sent_at").alias("sent_day"),
         *layout.key,
         layout.total,
@@ -130,4 +123,5 @@ def track_faulty_rows(
 
 def stream_row_completeness(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Check that all messages of each period arrive each day, and carry the same total."""
-    return track_faulty_rows(message_stream(spark, data_dir), Workspace.of(spark, out))
+    workspace = Workspace.of(spark, out)
+    return track_faulty_rows(message_stream(workspace, data_dir), workspace)

@@ -1,13 +1,17 @@
-"""Running streams until their input is used up."""
+"""Opening streams, and running them until their input is used up."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from clareira.execution import is_local
+from clareira.layout import SOURCE
 from clareira.operators.messages import on_topic
 from clareira.session import temporary_settings
 from clareira.sources.datasets import stream_dataset
+from clareira.sources.topics import KafkaTopic
+from clareira.workspace import Workspace
 
 # State has a row per key of a table, which is more than an executor's heap should hold.
 _STATE_ON_DISK = {
@@ -18,9 +22,17 @@ _STATE_ON_DISK = {
 }
 
 
-def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main topic's messages in a data folder, as a stream."""
-    return on_topic(stream_dataset(spark, data_dir, "topic_messages"))
+def log_stream(workspace: Workspace, data_dir: str, in_one_batch: bool = False) -> DataFrame:
+    """The message log as a stream: from the workspace's Kafka servers, or else the data folder."""
+    spark, servers = workspace.spark, workspace.kafka_servers
+    if servers:
+        return KafkaTopic(spark, f"{SOURCE} bigint", servers, workspace.topic_name).read_stream()
+    return stream_dataset(spark, data_dir, "topic_messages", in_one_batch)
+
+
+def message_stream(workspace: Workspace, data_dir: str, in_one_batch: bool = False) -> DataFrame:
+    """The part of :func:`log_stream` that is on the workspace's topic."""
+    return on_topic(log_stream(workspace, data_dir, in_one_batch), workspace.topic_name)
 
 
 def each_batch(
@@ -41,9 +53,12 @@ def each_batch(
 
 def drain(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Run the writers side by side over everything available now. A failure stops all of them."""
-    queries = []
+    queries, settings = [], dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Each partition of the state is a database of its own, and Spark's default is 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     try:
-        with temporary_settings(spark, _STATE_ON_DISK):
+        with temporary_settings(spark, settings):
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
         for query in queries:

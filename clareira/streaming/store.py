@@ -42,7 +42,7 @@ def merge_cells(
     Messages that cannot be stored go to a quarantine table.
     """
     sent = (
-        messages.storable_cells(stream, layout)
+        messages.plain_records(stream, layout, messages.KEYED, known_state=True)
         .groupBy(*layout.key)
         .agg(*newest_cells(["msg_offset"], layout))
     )
@@ -60,9 +60,8 @@ def merge_cells(
             old = stored.select(*layout.key, F.struct(*layout.measures).alias("old"))
             table.upsert(changed.join(old, list(layout.key), "left").withColumns(cells))
 
-    decoded = messages.decode(stream, layout)
-    skipped = decoded.where(F.col("is_corrupt") | ~messages.is_storable(layout))
-    skipped = skipped.select(*stream.columns, "is_corrupt")
+    is_storable = messages.is_usable(layout, messages.KEYED, known_state=True)
+    skipped = stream.where(~is_storable).withColumn("is_corrupt", messages.is_corrupt(layout))
     quarantine = workspace.append_table("skipped_messages", skipped.schema)
 
     def set_aside(batch: DataFrame, tag: str) -> None:
@@ -78,7 +77,7 @@ def merge_cells(
 def stream_upsert(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Keep the keyed table current from the topic, merging each period's messages cell by cell."""
     workspace, table = open_store(spark, data_dir, out)
-    merge_cells(message_stream(spark, data_dir), table, workspace)
+    merge_cells(message_stream(workspace, data_dir), table, workspace)
     return table.read()
 
 

@@ -54,7 +54,8 @@ def consume(stream: DataFrame, workspace: Workspace, layout: Layout = AMAZON) ->
 
 def consume_messages(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Decode the topic into long records, keeping corrupt messages apart instead of losing them."""
-    return consume(message_stream(spark, data_dir), Workspace.of(spark, out))
+    workspace = Workspace.of(spark, out)
+    return consume(message_stream(workspace, data_dir), workspace)
 
 
 def follow_changes(stream: DataFrame, workspace: Workspace, layout: Layout = AMAZON) -> DataFrame:
@@ -83,4 +84,6 @@ def follow_changes(stream: DataFrame, workspace: Workspace, layout: Layout = AMA
 
 def stream_changed_cells(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Reduce the daily re-sends to real changes: only new cells and changed values pass."""
-    return follow_changes(message_stream(spark, data_dir), Workspace.of(spark, out))
+    workspace = Workspace.of(spark, out)
+    # The files of a backlog need not be listed in the order of their offsets.
+    return follow_changes(message_stream(workspace, data_dir, in_one_batch=True), workspace)

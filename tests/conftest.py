@@ -1,5 +1,6 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -18,7 +19,9 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         # The inputs are tiny, so the quick compiler is enough.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         # A zone with daylight saving shows that no result depends on the session's.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -43,16 +46,18 @@ def folders(tmp_path_factory):
     }
 
 
-@pytest.fixture(scope="session")
-def job_runs(request, spark, folders):
+@pytest.fixture(scope="session", autouse=True)
+def job_runs(request):
     """Starts every selected ``job`` on its ``data`` at once: small jobs mostly wait on planning."""
-    jobs = all_jobs()
     tests = [test for test in request.session.items if "result" in test.fixturenames]
-    calls = [test.callspec.params for test in tests]
-    wanted = dict.fromkeys((params["job"], params["data"]) for params in calls)
+    wanted = dict.fromkeys(itemgetter("job", "data")(test.callspec.params) for test in tests)
+    if not wanted:
+        yield {}
+        return
+    spark, folders = map(request.getfixturevalue, ["spark", "folders"])
 
     def run(job, data):
-        return Result.of(jobs[job](spark, folders[data]))
+        return Result.of(all_jobs()[job](spark, folders[data]))
 
     pool = ThreadPoolExecutor(6)
     yield {call: pool.submit(run, *call) for call in wanted}

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from clareira import AMAZON, Workspace
+from clareira.operators import csv_files
 from clareira.plans import files, loading, messaging, scraping, snapshots
+from clareira.sources.datasets import read_dataset
 from clareira.sources.source_files import file_name
-from clareira.sources.tables import KeyedTable
 from tests import awkward, brute_force
 from tests.helpers import assert_same_rows, expected_by_sql, read_records, rows_of, write_datasets
 
@@ -85,18 +86,12 @@ def test_files_with_another_header_are_set_aside(spark, workspace, data):
     assert rows_of(set_aside.select("file_id")) == rows_of(checked.select("file_id"))
 
 
-def test_a_load_that_stops_leaves_the_table_readable_and_can_be_run_again(
-    spark, workspace, data, monkeypatch
-):
-    loading.open_store(spark, data, workspace)
-    upsert = KeyedTable.upsert
-
-    def lose_some_tasks(table, rows):
-        upsert(table, rows.where(F.assert_true(F.col("source_id") != 2, "lost").isNull()))
-
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
-        patch.setattr(KeyedTable, "upsert", lose_some_tasks)
-        loading.load_csv_to_store(spark, data, workspace)
+def test_a_load_that_stops_leaves_the_table_readable_and_can_be_run_again(spark, workspace, data):
+    _, table = loading.open_store(spark, data, workspace)
+    records = csv_files.read_by_position(read_dataset(spark, data, "csv_files"))
+    fails_on_one_source = F.when(F.col("source_id") == 2, F.raise_error("lost")).otherwise("1")
+    with pytest.raises(Exception, match="lost"):
+        loading.load_records(records.withColumn("para", fails_on_one_source), table, workspace)
     assert_same_rows(stored(workspace), first_rows(data))
 
     for _ in range(2):

@@ -75,13 +75,18 @@ def test_a_watched_folder_has_each_new_file_published_once(spark, workspace, lan
     assert rows_of(sent.groupBy("source_id", "ano").count()) == [(1, "2020", 18), (1, "2021", 9)]
 
 
-def test_a_first_load_from_the_command_line_needs_only_a_csv_file(spark, land, tmp_path, capsys):
-    data, out = land("table.csv", "2020", "2021", "Var. 2020-2021"), str(tmp_path / "out")
-    arguments = ["run", "load_and_report", "--data", data, "--out", out, "--table", "areas"]
-    cli.run_job(spark, cli.parse_arguments([*arguments, "--namespace", "first_load"]))
+def test_a_first_load_needs_only_a_csv_file_and_purges_when_told(spark, land, tmp_path, capsys):
+    def run(*arguments):
+        places = ["--data", data, "--out", out, "--namespace", "first_load", "--table", "areas"]
+        cli.run_job(spark, cli.parse_arguments(["run", *arguments, *places]))
+        return rows_of(spark.table("first_load.areas").select("source_id", "ano"))
+
+    data, out = land("table.csv", "2020", "2021,n/d", "Var. 2020-2021"), str(tmp_path / "out")
+    assert run("load_and_report") == [(0, "2020"), (0, "2020-2021"), (0, "2021")]
     assert f"Outputs are in file:{out}" in capsys.readouterr().out
-    stored = spark.table("first_load.areas").select("source_id", "ano")
-    assert rows_of(stored) == [(0, "2020"), (0, "2020-2021"), (0, "2021")]
+    assert run("audit_and_purge", "--answer", "s") == [(0, "2020"), (0, "2020-2021")]
+    with pytest.raises(SystemExit, match="takes no --answer"):
+        run("read_csv_fixed", "--answer", "s")
 
 
 def test_the_list_of_jobs_says_what_each_does(capsys):

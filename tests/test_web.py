@@ -1,12 +1,15 @@
 """Fetching pages and reading their table. All pages and addresses are made up for the tests."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from clareira.execution import materialize
 from clareira.functions.html import decode_page, read_table
 from clareira.operators import fetch_log, pages
 from clareira.plans import scraping
 from clareira.sources import web
+from tests import brute_force
 from tests.helpers import rows_of, write_datasets
 
 CLASS = "plain mceItemTable"
@@ -21,6 +24,7 @@ TABLE = f'<table class="{CLASS}">'
         (f"{TABLE}<tr><td>1<table><tr><td>2</td></tr></table></td></tr>", [["12", "2"], ["2"]]),
         (f"<div>{TABLE}<tr><td>1</div><tr><td>outside</td></tr>", [["1"]]),
         (f"{TABLE}<tr></tr><tr><td>1<br>2<!-- 3 --><script>4</script>", [[], ["12"]]),
+        (f'{TABLE}<tr><td a="b"> 1&lt;</td>\n<th>2</td>3</th><td></td>', [["1<", "23", ""]]),
         (f"{TABLE}</table>", []),
         ("<TABLE CLASS=' plain\n mceItemTable'><TR><TD>1", [["1"]]),
         ('<table class="mceItemTable plain"><tr><td>1', None),
@@ -32,6 +36,20 @@ def test_first_table_of_the_class_is_read(page, rows):
     assert read_table(page, CLASS) == rows
 
 
+MARKUP = [
+    *("<tr>", "</tr>", "<td>", "</td>", "<th>", "</th>", '<TD class="n">', "<td/>", "<td>5</td>"),
+    *("<table>", "</table>", "<div>", "</div>", "<b>", "</b>", "<br>", "<!-- c -->"),
+    *(" 1 ", "x", "\n", "&nbsp;"),
+]
+
+
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(MARKUP), max_size=25))
+def test_any_tangle_of_tags_is_read_as_a_tree_of_it_would_be(pieces):
+    page = f"<div>{TABLE}{''.join(pieces)}"
+    assert read_table(page, CLASS) == brute_force.target_table(page.encode())
+
+
 def test_a_one_word_class_matches_any_of_the_words():
     assert read_table(f"{TABLE}<tr><td>1", "plain") == [["1"]]
 
