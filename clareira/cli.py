@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -10,7 +11,7 @@ from clareira.jobs import all_jobs
 from clareira.layout import TOPIC
 from clareira.session import build_session
 from clareira.sources.staging import StagingDatabase
-from clareira.workspace import Workspace
+from clareira.workspace import STORE, Workspace
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
@@ -22,7 +23,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     run.add_argument("--data", required=True, help="folder of the input datasets")
     run.add_argument("--out", help="folder for the outputs; use it again to resume")
     run.add_argument("--namespace", help="catalog namespace of the job's tables")
-    run.add_argument("--table", default="store", help="name of the keyed table")
+    run.add_argument("--table", default=STORE, help="name of the keyed table")
     run.add_argument("--topic", default=TOPIC, help="topic to publish to, or stream from")
     run.add_argument("--kafka", metavar="SERVERS", help="keep the topic in Kafka, not in folders")
     run.add_argument(
@@ -63,4 +64,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in all_jobs().items():
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
     else:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("clareira").setLevel(logging.INFO)
         run_job(build_session(options.master), options)

@@ -7,8 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clareira.session import temporary_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Lets Spark merge the small partitions of a cached result, each of which would become a file.
+_MERGE_WHEN_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -48,7 +53,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     The cache is filled at once so that Spark picks join strategies from the measured size. The
     lineage stays, so lost partitions are recomputed.
     """
-    rows = rows.persist()
+    with temporary_settings(rows.sparkSession, _MERGE_WHEN_CACHING):
+        rows = rows.persist()
     try:
         rows.count()
         yield rows
@@ -57,17 +63,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Repartition a scan that has fewer splits than the cluster has cores, ahead of heavy parsing.
+    """Repartition a small scan over all cores, ahead of heavy parsing.
 
-    Large inputs are returned as they are and pay for no shuffle. A stream has no splits to count,
-    so pass a batch ``scan`` of the same files along with it.
+    Spark cuts a small input into about one split per core, but all of a Parquet row group falls
+    to one of them. Larger inputs are returned as they are and pay for no shuffle. A stream has no
+    splits to count, so pass a batch ``scan`` of the same files along with it.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows if splits >= cores else rows.repartition(cores)
+    return rows if splits > 2 * cores else rows.repartition(cores)
 
 
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose work is out of proportion to its bytes, and must not be merged."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(chosen or 0))

@@ -92,7 +92,7 @@ def is_plain(
     return text.isNotNull() & F.is_valid_utf8(text) & text.rlike(pattern)
 
 
-def plain_fields(payload: Cell, fields: Sequence[str]) -> dict[str, Column]:
+def plain_fields(payload: Cell, fields: Sequence[str], quote: str = "'") -> dict[str, Column]:
     """The texts of a payload that is known to be plain, by field name.
 
     A plain payload has exactly four quotes per field, so they are counted from the nearer end and
@@ -103,8 +103,8 @@ def plain_fields(payload: Cell, fields: Sequence[str]) -> dict[str, Column]:
     def field(place: int) -> Column:
         later = len(fields) - place
         if later < place:
-            return F.substring_index(F.substring_index(text, "'", -4 * later - 2), "'", 1)
-        return F.substring_index(F.substring_index(text, "'", 4 * place), "'", -1)
+            return F.substring_index(F.substring_index(text, quote, -4 * later - 2), quote, 1)
+        return F.substring_index(F.substring_index(text, quote, 4 * place), quote, -1)
 
     return {name: field(place) for place, name in enumerate(fields, start=1)}
 
@@ -124,6 +124,12 @@ def dict_text_fields(payload: Cell, fields: Sequence[str]) -> dict[str, Column]:
 
 
 def json_fields(payload: Cell, fields: Sequence[str]) -> Column:
-    """A struct of the texts in a payload made by :func:`json_text`."""
+    """A struct of the texts in a payload made by :func:`json_text`.
+
+    Only payloads with an escape or a null go through the JSON parser, which is three times slower.
+    """
+    text = column(payload).cast("string")
+    quick = [value.alias(name) for name, value in plain_fields(payload, fields, '"').items()]
     schema = ", ".join(f"`{name}` string" for name in fields)
-    return F.from_json(column(payload).cast("string"), schema, {"mode": "FAILFAST"})
+    parsed = F.from_json(text, schema, {"mode": "FAILFAST"})
+    return F.when(text.contains("\\") | text.contains(":null"), parsed).otherwise(F.struct(*quick))

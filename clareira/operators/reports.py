@@ -66,10 +66,10 @@ def sort_by_state(states: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     return states.withColumn("sort_no", place.cast("int"))
 
 
-def period_report(body: DataFrame, by: Sequence[str], layout: Layout = AMAZON) -> DataFrame:
-    """The total of each period of a typed body, with its ``band`` and ``sort_no``."""
+def period_report(totals: DataFrame, by: Sequence[str], layout: Layout = AMAZON) -> DataFrame:
+    """Add ``band`` and ``sort_no`` to the rows of :func:`total_by_period`; it reads them twice."""
     placed = sort_by_period(
-        total_by_period(body, by, layout),
+        totals,
         by,
         layout,
         lowest=Running(F.min, "total", "all"),

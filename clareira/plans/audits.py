@@ -4,30 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clareira.layout import AMAZON
 from clareira.operators import store
-from clareira.sources.datasets import read_dataset
+from clareira.workspace import read_store
 
 
 def find_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that have missing cells, and which cells those are."""
-    invalid = store.invalid_rows(read_dataset(spark, data_dir, "stored_rows"))
+    invalid = store.invalid_rows(read_store(spark, data_dir))
     return invalid.select(*AMAZON.key, "missing_count", "missing_columns")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, unreadable and distinct cells, and the range, of each stored column."""
-    return store.column_profile(read_dataset(spark, data_dir, "stored_rows"))
+    return store.column_profile(read_store(spark, data_dir))
 
 
 def purge_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each state's all-time total a purge of the invalid rows would take."""
-    return store.purge_impact(read_dataset(spark, data_dir, "stored_rows"))
+    return store.purge_impact(read_store(spark, data_dir))
 
 
 def find_old_footers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The footers that earlier loads left in the keyed table, as keys that can be deleted."""
-    return store.old_footers(read_dataset(spark, data_dir, "stored_rows"))
+    return store.old_footers(read_store(spark, data_dir))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of five valid and five invalid rows per source, to check by hand."""
-    return store.stratified_sample(read_dataset(spark, data_dir, "stored_rows"))
+    return store.stratified_sample(read_store(spark, data_dir))

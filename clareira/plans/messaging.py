@@ -10,7 +10,7 @@ from clareira.operators.reshape import unpivot_states
 from clareira.operators.snapshots import distinct_rows
 from clareira.sources.datasets import read_dataset
 from clareira.sources.topics import Topic
-from clareira.workspace import Output, Workspace
+from clareira.workspace import Output, Workspace, read_store
 
 FILE_HEADERS = f"file_id bigint, {SOURCE} bigint, row_no int"
 STAGED_HEADERS = f"scraped_at timestamp_ntz, {SOURCE} bigint, row_no int"
@@ -83,7 +83,7 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_topic_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells in which the keyed table disagrees with the newest messages."""
-    return messages.reconcile(_log(spark, data_dir), read_dataset(spark, data_dir, "stored_rows"))
+    return messages.reconcile(_log(spark, data_dir), read_store(spark, data_dir))
 
 
 def misrouted_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clareira.execution import cached, spread
+from clareira.execution import cached, materialize, spread
 from clareira.layout import AMAZON, SOURCE, Layout
 from clareira.operators import fetch_log, messages, pages
 from clareira.operators.csv_files import read_by_position
@@ -12,17 +12,23 @@ from clareira.operators.reshape import unpivot_states
 from clareira.sources import web
 from clareira.sources.datasets import LANDING, read_dataset
 from clareira.sources.source_files import read_source_files, write_source_files
-from clareira.workspace import Output, Workspace
+from clareira.workspace import Output, Workspace, read_store
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_dataset(spark, data_dir, "page_fetches"))
 
 
-def fetch_pages(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
-    """Download every listed source's page; each request is a row, and so is each failure."""
-    fetches = web.fetch_pages(read_dataset(spark, data_dir, "sites"))
-    return Workspace.of(spark, out).append_table("page_fetches", fetches.schema).append(fetches)
+def fetch_pages(
+    spark: SparkSession, data_dir: str, out: Output = None, transport: web.Transport = web.http_get
+) -> DataFrame:
+    """Download every listed source's page; each request is a row, and so is each failure.
+
+    The rows are added to the workspace's ``page_fetches`` dataset, where later jobs can read them.
+    """
+    fetches = materialize(web.fetch_pages(read_dataset(spark, data_dir, "sites"), transport))
+    fetches.write.mode("append").parquet(Workspace.of(spark, out).path("page_fetches.parquet"))
+    return fetches
 
 
 def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +124,9 @@ def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fresh each listed source's page, file and messages are, and its last stored year."""
-    names = ("sites", "page_fetches", "csv_files", "topic_messages", "stored_rows")
-    sites, fetches, files, log, stored = (read_dataset(spark, data_dir, name) for name in names)
+    names = ("sites", "page_fetches", "csv_files", "topic_messages")
+    sites, fetches, files, log = (read_dataset(spark, data_dir, name) for name in names)
+    stored = read_store(spark, data_dir)
     return fetch_log.freshness(sites, fetches, files, messages.on_topic(log), stored)
 
 

@@ -7,11 +7,11 @@ from clareira.execution import materialize
 from clareira.layout import AMAZON, SOURCE
 from clareira.operators import mirrors, models, rollups, series
 from clareira.sources.datasets import read_dataset
-from clareira.workspace import Output, Workspace
+from clareira.workspace import Output, Workspace, read_store
 
 
 def _years(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.yearly_rows(read_dataset(spark, data_dir, "stored_rows"))
+    return series.yearly_rows(read_store(spark, data_dir))
 
 
 def state_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +72,11 @@ def top_sources_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subannual_to_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and daily tables rolled up to years, to be compared with the yearly ones."""
-    return rollups.subannual_to_yearly(read_dataset(spark, data_dir, "stored_rows"))
+    return rollups.subannual_to_yearly(read_store(spark, data_dir))
 
 
 def _years_and_mirrors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    sources = read_dataset(spark, data_dir, "stored_rows").select(SOURCE).distinct()
+    sources = read_store(spark, data_dir).select(SOURCE).distinct()
     # The figures are read several times, so their texts are turned into numbers only once.
     years = materialize(_years(spark, data_dir).drop(AMAZON.total))
     return years, mirrors.mirror_groups(sources, years)

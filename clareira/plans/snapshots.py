@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clareira.execution import materialize
+from clareira.execution import cached, materialize
 from clareira.layout import AMAZON, SNAPSHOT, STAGED_ROW
 from clareira.operators import history, quality, reports, reshape, rollups, snapshots, store
 from clareira.sources.datasets import read_dataset
@@ -15,8 +15,10 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_report(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """The published total of each period of each snapshot, the lowest and highest marked."""
-    report = reports.period_report(snapshots.typed_body(_staged(spark, data_dir)), SNAPSHOT)
-    return Workspace.of(spark, out).save(report, "period_report")
+    body = snapshots.typed_body(_staged(spark, data_dir))
+    with cached(reports.total_by_period(body, SNAPSHOT)) as totals:
+        report = reports.period_report(totals, SNAPSHOT)
+        return Workspace.of(spark, out).save(report, "period_report")
 
 
 def variation_report(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:

@@ -13,17 +13,13 @@ from clareira.operators import fetch_log, messages, pages, reports, reshape, sna
 from clareira.plans.loading import open_store
 from clareira.sources import csv_folders
 from clareira.sources.datasets import read_dataset
-from clareira.workspace import Output, Workspace
+from clareira.workspace import Output, Workspace, read_store
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "staged_rows")
 
 
-def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "stored_rows")
-
-
 def _fetched(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_dataset(spark, data_dir, "page_fetches")).where(fetch_log.is_success())
 
@@ -46,8 +42,8 @@ def name_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_csv(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Export the keyed table as a folder of CSV files, and scan it back by its header."""
-    stored, path = _stored(spark, data_dir), Workspace.of(spark, out).path("stored_csv")
-    csv_folders.write_csv(stored, path, "overwrite")
+    path = Workspace.of(spark, out).path("stored_csv")
+    csv_folders.write_csv(read_store(spark, data_dir), path, "overwrite")
     scanned = csv_folders.scan_csv(spark, path)
     return scanned.select(F.col(SOURCE).cast("bigint"), *AMAZON.columns)
 
@@ -74,23 +70,24 @@ def strip_non_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows with their measures as 64-bit numbers."""
-    return reshape.cast_measures(_stored(spark, data_dir), AMAZON.measures, "bigint")
+    return reshape.cast_measures(read_store(spark, data_dir), AMAZON.measures, "bigint")
 
 
 def is_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stored row, which of its measures are missing."""
     flags = {name: cells.is_missing(name) for name in AMAZON.measures}
-    return _stored(spark, data_dir).withColumns(flags)
+    return read_store(spark, data_dir).withColumns(flags)
 
 
 def exclude_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows without the published total."""
-    return reshape.exclude_columns(_stored(spark, data_dir), [AMAZON.total])
+    return reshape.exclude_columns(read_store(spark, data_dir), [AMAZON.total])
 
 
 def stored_long_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows as long records, one per period and state."""
-    return reshape.unpivot_states(_stored(spark, data_dir)).select(SOURCE, *AMAZON.record_fields)
+    records = reshape.unpivot_states(read_store(spark, data_dir))
+    return records.select(SOURCE, *AMAZON.record_fields)
 
 
 def footer_to_long(spark: SparkSession, data_dir: str) -> DataFrame:

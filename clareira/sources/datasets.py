@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clareira.layout import AMAZON
 from clareira.sources.csv_folders import read_landing_folder, watch_landing_folder
-from clareira.sources.folders import exists
+from clareira.sources.folders import exists, is_folder
 
 LANDING = "csv_files"
 _BATCH_BYTES_PER_CORE = 2**30
@@ -33,7 +33,7 @@ SCHEMAS = {
 
 
 def _is_landing_folder(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return name == LANDING and exists(spark, f"{data_dir}/{LANDING}")
+    return name == LANDING and is_folder(spark, f"{data_dir}/{LANDING}")
 
 
 def has_dataset(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -57,6 +57,8 @@ def stream_dataset(
     options = {} if in_one_batch else {"maxBytesPerTrigger": str(limit)}
     if _is_landing_folder(spark, data_dir, name):
         return watch_landing_folder(spark, f"{data_dir}/{LANDING}", **options)
-    # A file stream wants a folder or a glob; the braces let the dataset be a single file too.
-    path = f"{data_dir}/{{{name}.parquet}}"
+    path = f"{data_dir}/{name}.parquet"
+    if not is_folder(spark, path):
+        # A file stream wants a folder or a glob; the braces make one of a single file's name.
+        path = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)

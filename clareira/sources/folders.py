@@ -21,6 +21,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, located = _locate(spark, path)
+    return file_system.isDirectory(located)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+
+
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
     """The paths under ``folder`` that match a glob ``pattern``, each split into its parts."""
     literal_folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", folder)

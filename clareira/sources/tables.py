@@ -6,6 +6,7 @@ stopped job leaves the table as it was, and a DataFrame read earlier stays valid
 have one writer at a time.
 """
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -14,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clareira.operators.keyed import latest, matching, not_in
-from clareira.sources.folders import find_paths
+from clareira.sources.folders import find_paths, make_folder
 
 COMMIT = "commit_no"
 DELETED = "is_deleted"
 
+log = logging.getLogger(__name__)
+
 
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -42,7 +45,7 @@ class Commit(NamedTuple):
 
     @property
     def folder_name(self) -> str:
-        return f"{self.number:08d}-{self.tag}"
+        return f"{self.number:08d}-{self.tag}" if self.tag else f"{self.number:08d}"
 
     @classmethod
     def from_folder_name(cls, name: str) -> "Commit":
@@ -58,13 +61,14 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, name: str, folder: str, schema: StructType | str):
         self.spark, self.name, self.folder, self.schema = spark, name, folder, _struct(schema)
+        make_folder(spark, folder)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {_sql_name(name)} ({self.schema.toDDL()}, {COMMIT} int) "
             f"USING parquet PARTITIONED BY ({COMMIT}) LOCATION {_sql_text(folder)}"
         )
         # The folders are the record: the catalog may be new, or have missed the last write.
-        started = [Commit.from_folder_name(p[-1]) for p in find_paths(spark, folder, "[0-9]*-*")]
-        complete = find_paths(spark, folder, "[0-9]*-*/_SUCCESS")
+        started = [Commit.from_folder_name(p[-1]) for p in find_paths(spark, folder, "[0-9]*")]
+        complete = find_paths(spark, folder, "[0-9]*/_SUCCESS")
         self.commits = sorted(Commit.from_folder_name(path[-2]) for path in complete)
         self._last_number = max((commit.number for commit in started), default=0)
         if self.commits:
@@ -94,6 +98,7 @@ class AppendTable:
             writer.parquet(f"{self.folder}/{commit.folder_name}")
             self._register([commit])
             self.commits.append(commit)
+            log.info("added write %s to %s", commit.folder_name, self.name)
         return self.read(commit.number, commit.number)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], tag: str = "") -> DataFrame:

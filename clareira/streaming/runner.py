@@ -1,5 +1,6 @@
 """Opening streams, and running them until their input is used up."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from clareira.sources.datasets import stream_dataset
 from clareira.sources.topics import KafkaTopic
 from clareira.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 # State has a row per key of a table, which is more than an executor's heap should hold.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -63,6 +66,7 @@ def drain(spark: SparkSession, *writers: DataStreamWriter) -> None:
                 queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
+            log.info("stream %s has taken all that had arrived", query.id)
     finally:
         for query in queries:
             query.stop()

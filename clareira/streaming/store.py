@@ -20,13 +20,13 @@ from clareira.workspace import Output, Workspace
 
 
 def newest_cells(order: Sequence[str], layout: Layout) -> list[Column]:
-    """Aggregates that gather long records into a wide row, as a (version, text) struct per measure.
+    """Aggregates that gather long records into a wide row of (``order``, ``text``) structs.
 
     A measure that was never sent is null, unlike one that was sent empty.
     """
 
     def versioned(text: str) -> Column:
-        return F.struct(F.struct(*order).alias("version"), F.col(text).alias("text"))
+        return F.struct(*order, F.col(text).alias("text"))
 
     named, value = F.col(layout.state_field), versioned(layout.value_field)
     states = [F.max(F.when(named == state, value)).alias(state) for state in layout.states]
@@ -95,8 +95,10 @@ def merge_rows(
         F.when(has_key, clean(layout.period)).otherwise(F.col(layout.period)).alias(layout.period),
         F.when(~has_key, F.struct(*store.STAGED_ORDER)).alias("keyless_row"),
     ).agg(*newest_cells(store.STAGED_ORDER, layout))
-    version = F.col(layout.total)["version"]
-    is_whole = F.forall(F.array(*layout.states), lambda cell: cell["version"].eqNullSafe(version))
+    version = F.col(layout.total).dropFields("text")
+    is_whole = F.forall(
+        F.array(*layout.states), lambda cell: cell.dropFields("text").eqNullSafe(version)
+    )
     rows = gathered.withColumn("is_whole", is_whole).where("is_whole").select(
         SOURCE,
         *[version[name].alias(name) for name in store.STAGED_ORDER],

@@ -1,6 +1,7 @@
 """Where a job keeps what it writes."""
 
 import hashlib
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,15 @@ from pyspark.sql.types import StructType
 
 from clareira.execution import fresh_folder
 from clareira.layout import AMAZON, SOURCE, TOPIC, Layout
-from clareira.sources.folders import absolute_path
+from clareira.sources.datasets import read_dataset
+from clareira.sources.folders import absolute_path, exists
 from clareira.sources.tables import AppendTable, KeyedTable, ensure_namespace
 from clareira.sources.topics import FolderTopic, KafkaTopic, Topic
 
+STORE = "store"
+
+log = logging.getLogger(__name__)
+
 
 class Workspace:
     """A folder for a job's outputs, a catalog namespace for its tables, and the topic it sends to.
@@ -27,7 +33,7 @@ class Workspace:
         spark: SparkSession,
         folder: str | None = None,
         namespace: str | None = None,
-        store_name: str = "store",
+        store_name: str = STORE,
         topic_name: str = TOPIC,
         kafka_servers: str | None = None,
     ):
@@ -51,6 +57,7 @@ class Workspace:
         """Write ``rows`` as the Parquet output ``name``, replacing it, and read them back."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
+        log.info("wrote %s", self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
     def store(self, initial: DataFrame | None = None, layout: Layout = AMAZON) -> KeyedTable:
@@ -88,3 +95,10 @@ class Workspace:
 
 
 Output = Workspace | str | None
+
+
+def read_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed table of the loads that wrote to ``data_dir``, or else its ``stored_rows``."""
+    if exists(spark, f"{data_dir}/tables/{STORE}"):
+        return Workspace(spark, data_dir).store().read()
+    return read_dataset(spark, data_dir, "stored_rows")

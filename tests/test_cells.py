@@ -9,10 +9,12 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from clareira import AMAZON
 from clareira.functions import cells, csv_text, payloads
 from clareira.functions.lenient import read_record
+from clareira.operators import messages
 from tests import awkward, brute_force
-from tests.helpers import evaluate
+from tests.helpers import assert_same_rows, evaluate, rows_of
 
 # One example is a whole list of texts, because each costs a Spark job.
 a_few_lists = settings(
@@ -80,6 +82,17 @@ def test_literals_are_printed_as_python_does_and_read_back(spark, values):
     assert evaluate(spark, payloads.literal_text, literals) == values
 
 
+@pytest.mark.parametrize("style", ["dict", "json"])
+@a_few_lists
+@given(values=many_texts)
+def test_records_come_back_from_their_messages_unchanged(spark, style, values):
+    values = [*values, ":null", '","', "', '"]
+    rows = [(one, "acre", "1", "2") for one in values] + [("1", "acre", "2", one) for one in values]
+    records = spark.createDataFrame(rows, ", ".join(f"{f} string" for f in AMAZON.record_fields))
+    sent = messages.to_messages(records, style)
+    assert_same_rows(rows_of(messages.from_messages(sent, style)), rows)
+
+
 @a_few_lists
 @given(many_texts)
 def test_csv_is_split_as_the_standard_library_does(spark, values):

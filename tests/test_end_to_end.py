@@ -1,15 +1,16 @@
-"""One small made-up table through the command line, and through a layout of its own."""
+"""Small made-up tables from page to report, in Python and through the command line."""
 
 import pytest
 
 from clareira import AMAZON, Layout, cli
 from clareira.jobs import all_jobs
-from clareira.plans.loading import run_load_and_report
+from clareira.plans.loading import load_and_report, run_load_and_report
 from clareira.plans.messaging import publish_files
-from clareira.plans.scraping import run_scrape_to_csv
+from clareira.plans.scraping import fetch_pages, run_scrape_to_csv, scrape_to_csv
+from clareira.plans.series import year_over_year
 from clareira.sources.datasets import read_dataset
 from clareira.streaming.topic import stream_publish
-from tests.helpers import rows_of
+from tests.helpers import rows_of, write_datasets
 
 COASTS = Layout("period", ("west", "east"), "total", "coast", "value", "figures")
 TABLE = [
@@ -58,6 +59,20 @@ def test_a_page_of_another_layout_becomes_messages_stored_rows_and_reports(spark
     ]
 
 
+def test_each_job_takes_up_what_the_one_before_left_in_the_folder(spark, workspace, tmp_path):
+    rows = [AMAZON.columns, ["2020", *["10"] * 10], ["2021", *["5"] * 10], ["Var.", "-50%"]]
+    body = "".join(f"<tr><td>{'</td><td>'.join(row)}</td></tr>" for row in rows)
+    page = f'<table class="{AMAZON.table_class}">{body}</table>'.encode()
+    sites = write_datasets(tmp_path, {"sites": [(7, "http://tables.invalid/", None, None, None)]})
+
+    folder = workspace.folder
+    fetch_pages(spark, sites, folder, lambda url, timeout: (200, None, page))
+    scrape_to_csv(spark, folder, folder)
+    load_and_report(spark, folder, folder)
+    changes = year_over_year(spark, folder).where("measure = 'para'")
+    assert rows_of(changes.select("year_no", "pct")) == [(2020, None), (2021, -50.0)]
+
+
 @pytest.fixture
 def land(tmp_path):
     def write(name, *periods):

@@ -12,6 +12,7 @@ from clareira.operators.components import connected_components
 from clareira.operators.keyed import join_groups
 from clareira.operators.mirrors import mirror_groups
 from clareira.operators.ordered import Running, changes, with_running
+from clareira.streaming.runner import drain, each_batch
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -65,16 +66,24 @@ def test_changes_do_not_depend_on_the_blocks(rows, groups, shift):
     assert_same_rows(rows_of(found), expected)
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, how):
+@pytest.fixture
+def tight(spark):
+    """A session in which a few kilobytes count as a large partition."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.shuffle.partitions", 32)
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    return session
+
+
+def skewed_rows(session):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 997)
-    rows = session.range(0, 60_000, 1, 8).select(key.alias("key"), F.xxhash64("id").alias("value"))
+    return session.range(0, 60_000, 1, 8).select(key.alias("key"), F.xxhash64("id").alias("value"))
+
+
+def assert_hot_key_is_split(rows, how):
     summary = rows.groupBy("key").agg(F.max("value").alias("highest"))
     joined = join_groups(rows, summary, ["key"], how)
     counts = joined.groupBy("key").agg(F.count("*"), *map(F.min, joined.columns))
@@ -82,6 +91,24 @@ def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, how):
     assert "skew=true" in counts._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_hot_key_is_split_when_joined_to_its_own_summary(tight, how):
+    assert_hot_key_is_split(skewed_rows(tight), how)
+
+
+def test_a_hot_key_is_split_inside_a_micro_batch_too(tight, tmp_path):
+    rows, checked = skewed_rows(tight), []
+    rows.write.parquet(str(tmp_path / "rows"))
+    stream = tight.readStream.schema(rows.schema).parquet(str(tmp_path / "rows"))
+
+    def handle(batch, tag):
+        assert_hot_key_is_split(batch, "inner")
+        checked.append(tag)
+
+    drain(tight, each_batch(stream, str(tmp_path / "checkpoint"), handle))
+    assert len(checked) == 1
+
+
 def lowest_reachable(nodes, edges):
     lowest = {node: node for node in nodes}
     while any(lowest[a] != lowest[b] for a, b in edges):

@@ -2,8 +2,12 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from clareira.execution import spread
 from clareira.jobs import all_jobs
 from clareira.operators import reports, snapshots
 from clareira.sources.datasets import read_dataset
@@ -58,9 +62,21 @@ def test_pages_are_parsed_once_and_failed_fetches_are_dropped_in_the_scan(cluste
     assert "PushedFilters: [EqualNullSafe(status,200)]" in plan
 
 
-def test_the_period_report_reads_no_state_column(cluster, folders):
+def test_one_row_group_is_spread_over_the_cores_but_a_large_scan_is_left_alone(spark, tmp_path):
+    path, cores = str(tmp_path / "rows.parquet"), spark.sparkContext.defaultParallelism
+    pq.write_table(pa.table({"id": range(50_000)}), path)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    rows = session.read.parquet(path)
+    assert rows.rdd.getNumPartitions() >= cores
+    assert spread(rows).select(F.spark_partition_id()).distinct().count() == cores
+    large = session.range(0, 1000, 1, 3 * cores)
+    assert spread(large) is large
+
+
+def test_period_totals_read_no_state_column(cluster, folders):
     body = snapshots.typed_body(read_dataset(cluster, folders["sample"], "staged_rows"))
-    scans = re.findall("ReadSchema: .*", plan_of(reports.period_report(body, ["source_id"])))
+    scans = re.findall("ReadSchema: .*", plan_of(reports.total_by_period(body, ["source_id"])))
     assert scans and not any("acre" in scan for scan in scans)
 
 

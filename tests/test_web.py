@@ -9,6 +9,7 @@ from clareira.functions.html import decode_page, read_table
 from clareira.operators import fetch_log, pages
 from clareira.plans import scraping
 from clareira.sources import web
+from clareira.sources.datasets import read_dataset
 from tests import brute_force
 from tests.helpers import rows_of, write_datasets
 
@@ -106,4 +107,4 @@ def test_addresses_that_are_not_http_are_refused_and_each_run_adds_its_rows(
         fetched = scraping.fetch_pages(spark, data, workspace)
         refusal = (None, None, "ValueError: not an HTTP address")
         assert rows_of(fetched.select("status", "page_bytes", "error_text")) == [refusal]
-    assert spark.table(f"{workspace.namespace}.page_fetches").count() == 2
+    assert read_dataset(spark, workspace.folder, "page_fetches").count() == 2
