@@ -11,6 +11,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, so such stages are better compiled in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording where each column expression was written triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

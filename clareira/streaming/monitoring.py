@@ -1,8 +1,8 @@
 """Live monitoring of the topic and of the scraping.
 
 These jobs count, so each message must count once. Every batch first appends its unseen rows to a
-narrow log, and the results are updated from there; both steps are tagged with the batch, so a
-replay repeats neither.
+narrow log, and the results are updated from there. A step that must not be done twice is tagged
+with its batch, so that a replay skips it.
 """
 
 from pyspark.sql import DataFrame, SparkSession

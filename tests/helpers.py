@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from clareira import Workspace
 from clareira.duckdb_sql import job_statements
 from clareira.sources.datasets import SCHEMAS
 
@@ -38,6 +39,30 @@ class Result(NamedTuple):
         return [dict(zip(self.columns, row)) for row in self.rows]
 
 
+class Crashing(Workspace):
+    """A workspace in which one of the table writes fails, which stops a job half way."""
+
+    writes, failing_write = 0, 2
+
+    def keyed_table(self, *arguments):
+        return self._watch(super().keyed_table(*arguments), "merge")
+
+    def append_table(self, *arguments):
+        return self._watch(super().append_table(*arguments), "append")
+
+    def _watch(self, table, method):
+        write = getattr(table, method)
+
+        def write_or_crash(*arguments, **options):
+            self.writes += 1
+            if self.writes == self.failing_write:
+                raise RuntimeError("a crash made up for the test")
+            return write(*arguments, **options)
+
+        setattr(table, method, write_or_crash)
+        return table
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return in_order(Result.of(frame).rows)
 

@@ -5,13 +5,20 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from clareira import AMAZON, Workspace
+from clareira import AMAZON
 from clareira.operators import csv_files
 from clareira.plans import files, loading, messaging, scraping, snapshots
 from clareira.sources.datasets import read_dataset
 from clareira.sources.source_files import file_name
 from tests import awkward, brute_force
-from tests.helpers import assert_same_rows, expected_by_sql, read_records, rows_of, write_datasets
+from tests.helpers import (
+    Crashing,
+    assert_same_rows,
+    expected_by_sql,
+    read_records,
+    rows_of,
+    write_datasets,
+)
 
 
 @pytest.fixture
@@ -127,8 +134,11 @@ def test_exactly_the_keys_reported_as_deleted_leave_the_table(spark, workspace,
     assert rows_of(output(workspace, "rows_removed")) == [(len(deleted),)] != [(0,)]
 
 
-def test_a_second_upsert_of_the_same_rows_changes_nothing(spark, workspace, data):
+def test_a_stopped_upsert_loses_no_feed_entry_and_a_second_changes_nothing(spark, workspace, data):
+    with pytest.raises(RuntimeError, match="made up"):
+        loading.upsert_change_feed(spark, data, Crashing(spark, workspace.folder))
     feed = rows_of(loading.upsert_change_feed(spark, data, workspace))
+    assert_same_rows(feed, expected_by_sql("upsert_change_feed", data).rows)
     again = rows_of(loading.upsert_change_feed(spark, data, workspace))
     assert Counter(row[2] for row in again) == {"unchanged": len(feed)}
     upserted = expected_by_sql("staging_to_store", data).rows
@@ -144,16 +154,19 @@ def test_a_sync_reports_the_keys_that_it_deletes(spark, workspace, data):
     assert rows_of(loading.sync_store_to_latest(spark, data, workspace)) == synced
 
 
-def test_totals_take_a_batch_once_and_follow_other_jobs_deletes(spark, workspace, data):
-    def totals(frame, column="new_total"):
-        return {row[:2]: row[2] for row in rows_of(frame.select("source_id", "estado", column))}
-
-    first = totals(loading.refresh_state_totals(spark, data, workspace))
-    table = Workspace(spark, workspace.folder).store()
+def test_totals_catch_up_after_a_crash_and_after_other_jobs_deletes(spark, workspace, data):
+    before_the_new_totals = Crashing(spark, workspace.folder)
+    before_the_new_totals.failing_write = 3
+    with pytest.raises(RuntimeError, match="made up"):
+        loading.refresh_state_totals(spark, data, before_the_new_totals)
+    table = workspace.store()
     table.delete(table.read().where("source_id = 10"))
-    again = loading.refresh_state_totals(spark, data, workspace)
-    assert set(totals(again, "delta").values()) == {0}
-    assert totals(again) == {key: 0 if key[0] == 10 else total for key, total in first.items()}
+
+    expected = [
+        (source, state, *([0, 0, 0] if source == 10 else [total, 0, total]))
+        for source, state, _, _, total in expected_by_sql("refresh_state_totals", data).rows
+    ]
+    assert_same_rows(rows_of(loading.refresh_state_totals(spark, data, workspace)), expected)
 
 
 def test_valid_and_quarantined_rows_together_are_the_input(spark, workspace, data):

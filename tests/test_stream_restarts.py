@@ -1,17 +1,20 @@
-"""Streams give the same result when their input comes late, in drops, and a batch is replayed."""
+"""Streams give the same result when input comes late and in drops, and when a run crashes."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from clareira import Workspace
 from clareira.duckdb_sql import job_statements
 from clareira.jobs import all_jobs
 from tests import awkward, brute_force
-from tests.helpers import assert_same_rows, expected_by_sql, rows_of, write_datasets
+from tests.helpers import Crashing, assert_same_rows, expected_by_sql, rows_of, write_datasets
 
 STREAMS = [name for name, job in all_jobs().items() if ".streaming." in job.__module__]
 NEEDS_OFFSET_ORDER = ["stream_changed_cells"]
+WRITES_ONCE = ["stream_publish", "stream_period_report"]
 
 
 def drops(in_offset_order):
@@ -39,16 +42,25 @@ def forget_last_batch(out):
 
 @pytest.fixture(scope="module")
 def resumed(spark, tmp_path_factory):
-    """Each stream's last result and its workspace, after three runs and a replay."""
+    """Each stream's last result and workspace, after three drops, a crash and a replay."""
 
     def run(job, folder):
-        for number, drop in enumerate(drops(job in NEEDS_OFFSET_ORDER)):
-            data = write_datasets(folder / "data", drop, number)
+        def start(kind, attempt):
             # A new namespace stands for a new process, whose catalog knows none of the tables.
-            workspace = Workspace(spark, str(folder / "out"), f"{job}_{number}")
-            result = all_jobs()[job](spark, data, workspace)
-            if number == 1:
-                forget_last_batch(folder / "out")
+            workspace = kind(spark, str(folder / "out"), f"{job}_{attempt}")
+            return all_jobs()[job](spark, str(folder / "data"), workspace), workspace
+
+        first, second, third = drops(job in NEEDS_OFFSET_ORDER)
+        write_datasets(folder / "data", first, 0)
+        start(Workspace, "first")
+        write_datasets(folder / "data", second, 1)
+        crash = pytest.raises(StreamingQueryException, match="made up")
+        with nullcontext() if job in WRITES_ONCE else crash:
+            start(Crashing, "crash")
+        write_datasets(folder / "data", third, 2)
+        start(Workspace, "recovery")
+        forget_last_batch(folder / "out")
+        result, workspace = start(Workspace, "replay")
         return rows_of(result), workspace
 
     pool = ThreadPoolExecutor(6)
