@@ -211,6 +211,38 @@ def trends(years: DataFrame, min_years: int = 3, layout: Layout = AMAZON) -> Dat
     return lines.where(F.col("years") >= min_years)
 
 
+def level_shifts(years: DataFrame, min_years: int = 3, layout: Layout = AMAZON) -> DataFrame:
+    """The year that best splits each varying series into two levels of ``min_years`` or more.
+
+    Levels are means of logarithms, since figures vary by factors. ``explained`` is the share of
+    the variance that the step accounts for; of equally good years, the latest is taken.
+    """
+    figures = _figures(years.repartition(SOURCE), layout).where(F.col("amount") >= 0)
+    series, log = Window.partitionBy(SOURCE, "measure"), F.log1p("amount")
+    earlier = series.orderBy("year_no").rowsBetween(Window.unboundedPreceding, -1)
+    splits = figures.withColumns(
+        {
+            "years_before": F.count("amount").over(earlier),
+            "years_after": F.count("amount").over(series) - F.count("amount").over(earlier),
+            "sum_before": F.sum(log).over(earlier),
+            "sum_after": F.sum(log).over(series) - F.sum(log).over(earlier),
+            "variance": F.var_pop(log).over(series),
+        }
+    )
+    before, after = (F.col(f"sum_{side}") / F.col(f"years_{side}") for side in ("before", "after"))
+    share = F.col("years_before") / (F.col("years_before") + F.col("years_after"))
+    explained = share * (1 - share) * (after - before) ** 2 / F.col("variance")
+    step = F.struct(
+        F.round(explained, 9).alias("explained"),
+        F.col("year_no").alias("shift_year"),
+        F.expm1(before).alias("level_before"),
+        F.expm1(after).alias("level_after"),
+    )
+    possible = (F.least("years_before", "years_after") >= min_years) & (F.col("variance") > 0)
+    best = splits.where(possible).groupBy(SOURCE, "measure").agg(F.max(step).alias("step"))
+    return best.select(SOURCE, "measure", "step.*")
+
+
 def repairs(years: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     """For each row that lacks one state's figure, what its published total leaves for that state.
 

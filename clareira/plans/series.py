@@ -59,6 +59,11 @@ def area_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.trends(_years(spark, data_dir))
 
 
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year in which each series stepped to another level, as after a change of policy."""
+    return series.level_shifts(_years(spark, data_dir))
+
+
 def theme_rollup(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """The area over all sources by theme, year and state, with subtotals and a grand total."""
     summary = rollups.theme_rollup(_years(spark, data_dir), read_dataset(spark, data_dir, "sites"))

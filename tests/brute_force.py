@@ -4,11 +4,13 @@ import ast
 import csv
 import io
 import json
+import math
 import re
 import unicodedata
 from collections import defaultdict
 from html.parser import HTMLParser
 from operator import itemgetter
+from statistics import fmean
 
 from clareira import AMAZON
 from tests.helpers import read_records
@@ -275,6 +277,32 @@ def load_and_report(folder):
             yield source, "variation", measure, change, tag
 
 
+def yearly_numbers(folder):
+    series = defaultdict(dict)
+    for row in read_records(folder, "stored_rows"):
+        if len(row["ano"]) == 4 and row["ano"].isdigit():
+            series[row["source_id"]][int(row["ano"])] = [number(row[m]) for m in AMAZON.measures]
+    return series
+
+
+def level_shifts(folder):
+    def squares(values):
+        mean = fmean(values)
+        return sum((value - mean) ** 2 for value in values)
+
+    for source, rows in yearly_numbers(folder).items():
+        for place, measure in enumerate(AMAZON.measures):
+            cells = {year: rows[year][place] for year in sorted(rows)}
+            years = [year for year, cell in cells.items() if cell is not None and cell >= 0]
+            logs, steps = [math.log1p(cells[year]) for year in years], []
+            for cut in range(3, len(logs) - 2) if len(set(logs)) > 1 else []:
+                sides = logs[:cut], logs[cut:]
+                explained = round(1 - sum(map(squares, sides)) / squares(logs), 9)
+                steps.append((explained, years[cut], *[math.expm1(fmean(one)) for one in sides]))
+            if steps:
+                yield source, measure, *max(steps)
+
+
 def intended_number(cell):
     text = "".join(str(unicodedata.decimal(one, one)) for one in cell).replace("\u2212", "-")
     first = re.match(r"[^0-9-]*(-?)([0-9].*)", text, re.DOTALL)

@@ -9,11 +9,10 @@ from statistics import fmean, median
 import numpy as np
 import pytest
 
-from clareira import AMAZON
 from clareira.duckdb_sql import job_statements
 from clareira.jobs import all_jobs
 from tests import brute_force
-from tests.brute_force import FIELDS, STATES, number
+from tests.brute_force import FIELDS, STATES, yearly_numbers
 from tests.helpers import assert_same_rows, expected_by_sql, on_all_data, read_records
 
 BY_SQL = list(job_statements())
@@ -114,14 +113,6 @@ def test_sample_takes_five_rows_of_each_stratum_evenly(result, data, folder):
     assert data != "sample" or 0.4 < fmean(in_lower_half) < 0.6
 
 
-def yearly_numbers(folder):
-    series = defaultdict(dict)
-    for row in read_records(folder, "stored_rows"):
-        if len(row["ano"]) == 4 and row["ano"].isdigit():
-            series[row["source_id"]][int(row["ano"])] = [number(row[m]) for m in AMAZON.measures]
-    return series
-
-
 def log_error(records, prediction):
     return fmean(abs(math.log1p(row[prediction]) - math.log1p(row["actual"])) for row in records)
 

@@ -25,6 +25,7 @@ SHUFFLES = {
     "flag_outlier_cells": 1,
     "carried_forward_years": 1,
     "area_trend": 1,
+    "level_shifts": 1,
     "impute_missing_cells": 1,
     "repair_from_totals": 1,
     "purge_impact": 1,
