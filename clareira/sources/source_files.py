@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from clareira.execution import materialize, task_count
 from clareira.functions.csv_text import LINE_END, render_record
 from clareira.layout import SOURCE
-from clareira.sources.folders import absolute_path
+from clareira.sources.folders import absolute_path, make_folder
 
 # Executors receive these helpers with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -68,6 +68,7 @@ def write_source_files(
     folder, names = absolute_path(spark, folder), io.StringIO()
     csv.writer(names, lineterminator=LINE_END).writerow(columns)
     header = names.getvalue().encode()
+    make_folder(spark, folder)
 
     def write_each(lines: Iterator[tuple]) -> Iterator[dict]:
         files, root = _connect(folder)

@@ -5,7 +5,7 @@ import pytest
 from clareira import AMAZON, Layout, cli
 from clareira.jobs import all_jobs
 from clareira.plans.loading import load_and_report, run_load_and_report
-from clareira.plans.messaging import publish_files
+from clareira.plans.messaging import csv_to_messages, publish_files
 from clareira.plans.scraping import fetch_pages, run_scrape_to_csv, scrape_to_csv
 from clareira.plans.series import year_over_year
 from clareira.sources.datasets import read_dataset
@@ -73,6 +73,15 @@ def test_each_job_takes_up_what_the_one_before_left_in_the_folder(spark, workspa
     assert rows_of(changes.select("year_no", "pct")) == [(2020, None), (2021, -50.0)]
 
 
+def test_a_first_run_in_which_every_fetch_fails_loads_nothing(spark, workspace, tmp_path):
+    sites = write_datasets(tmp_path, {"sites": [(7, "http://tables.invalid/", None, None, None)]})
+    folder = workspace.folder
+    fetch_pages(spark, sites, folder, lambda url, timeout: (503, None, b""))
+    for job in (scrape_to_csv, csv_to_messages, load_and_report):
+        assert job(spark, folder, folder).isEmpty()
+    assert year_over_year(spark, folder).isEmpty()
+
+
 @pytest.fixture
 def land(tmp_path):
     def write(name, *periods):
