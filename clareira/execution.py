@@ -2,18 +2,24 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clareira.session import temporary_settings
+from clareira.sources.folders import temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Lets Spark merge the small partitions of a cached result, each of which would become a file.
 _MERGE_WHEN_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# Once a result is written, nothing reads the shuffle files behind it again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -40,10 +46,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result survives the loss of any executor, and its size is known when joins are planned.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "scratch")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, fresh_folder(rows.sparkSession, "scratch"))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Keep]:
+    """A version of :func:`materialize` whose results last only until the block ends.
+
+    A job of many steps then holds the disk of one step's shuffles, and leaves nothing behind but
+    what it writes elsewhere.
+    """
+    with (
+        temporary_folder(spark, f"{shared_folder(spark)}/clareira/steps") as folder,
+        temporary_settings(spark, _FREE_SHUFFLE_FILES),
+    ):
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

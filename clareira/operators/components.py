@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clareira.execution import materialize
+from clareira.execution import Keep, materialize
 from clareira.operators.keyed import join_groups
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, keep: Keep = materialize) -> DataFrame:
     """From edges (``a``, ``b``), each ``node`` with the ``root``, or lowest node, of its component.
 
     Roots themselves get no row. This alternates the large-star and small-star steps of Kiveris et
     al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows with
     the logarithm of the longest chain, no pass adds edges, and each step is an aggregate and a
-    join that Spark can split, so hubs do no harm.
+    join that Spark can split, so hubs do no harm. Each pass is stored by ``keep``.
     """
     downward = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    links = materialize(downward.where(F.col("node") != F.col("root")).distinct())
+    links = keep(downward.where(F.col("node") != F.col("root")).distinct())
     while not _is_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = keep(_small_star(_large_star(links)))
     return links
 
 

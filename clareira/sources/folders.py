@@ -1,6 +1,9 @@
 """Looking into folders on any file system that Spark can reach."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,11 +29,28 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(located)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, located = _locate(spark, path)
     file_system.mkdirs(located)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a random name under ``parent``, and remove it when the block ends."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+    try:
+        yield path
+    finally:
+        file_system.delete(located, True)
+
+
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
     """The paths under ``folder`` that match a glob ``pattern``, each split into its parts."""
     literal_folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", folder)

@@ -37,13 +37,13 @@ def file_name(source: int) -> str:
     return f"{source // _FILES_PER_FOLDER}/{source}.csv"
 
 
-def _connect(folder: str) -> tuple[FileSystem, str]:
+def connect(folder: str) -> tuple[FileSystem, str]:
     """Arrow's client for an absolute Hadoop address, and the folder's path there."""
     scheme, host, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", folder).groups("")
     return FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{host}{quote(path)}")
 
 
-def _replace_file(files: FileSystem, path: str, header: bytes, lines: Iterable[bytes]) -> int:
+def replace_file(files: FileSystem, path: str, header: bytes, lines: Iterable[bytes]) -> int:
     """Write a file under a hidden name, then rename it, so nobody sees half. Count its lines."""
     parent, _, name = path.rpartition("/")
     draft, count = f"{parent}/.{name}.{uuid.uuid4().hex}", 0
@@ -71,10 +71,10 @@ def write_source_files(
     make_folder(spark, folder)
 
     def write_each(lines: Iterator[tuple]) -> Iterator[dict]:
-        files, root = _connect(folder)
+        files, root = connect(folder)
         for source, group in groupby(lines, itemgetter(0)):
             texts = (text for _, text in group if text is not None)
-            count = _replace_file(files, f"{root}/{file_name(source)}", header, texts)
+            count = replace_file(files, f"{root}/{file_name(source)}", header, texts)
             yield {SOURCE: source, "records": count}
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +98,7 @@ def read_source_files(sources: DataFrame, folder: str) -> DataFrame:
     folder = absolute_path(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _connect(folder)
+        files, root = connect(folder)
 
         def content(source: int) -> bytes:
             with files.open_input_stream(f"{root}/{file_name(source)}") as file:
