@@ -40,15 +40,23 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _CHARSET = re.compile(r"""charset\s*=\s*["']?\s*([\w.:-]+)""", re.ASCII | re.IGNORECASE)
+_LONG_NUMBER = re.compile("(?<=&#)[0-9]{9,}")
+
+
+def _unescape(text: str) -> str:
+    """Python refuses to read thousands of digits; eight are enough to be out of range."""
+    if "&#" in text:
+        text = _LONG_NUMBER.sub(lambda digits: digits[0].lstrip("0")[:8] or "0", text)
+    return unescape(text)
 
 
 def _attributes(text: str) -> dict[str, str]:
     found = _ATTRIBUTE.findall(text)
-    return {name.lower(): unescape("".join(value)) for name, *value in reversed(found)}
+    return {name.lower(): _unescape("".join(value)) for name, *value in reversed(found)}
 
 
 def _node_text(text: str) -> str:
-    return unescape(text).strip(_WHITE_SPACE)
+    return _unescape(text).strip(_WHITE_SPACE)
 
 
 def _plain_texts(cells: str) -> list[str]:
@@ -147,19 +155,3 @@ def table_rows(content: Column | str, table_class: str) -> Column:
 
     # Otherwise a filter on the result would be pushed below it, and parse every page again.
     return parse.asNondeterministic()(content)
-
-
-def cell_text(fragment: Column | str) -> Column:
-    """The text of HTML, given as text or bytes: its text nodes stripped and joined as in a cell."""
-
-    def text_of(html: str | bytes) -> str:
-        tokens = _TOKEN.finditer(html if isinstance(html, str) else decode_page(html))
-        pieces = (_node_text(t["text"]) + "".join(_plain_texts(t["cells"] or "")) for t in tokens)
-        return "".join(pieces)
-
-    @F.arrow_udf("string")
-    def extract(fragments: pa.Array) -> pa.Array:
-        texts = [None if html is None else text_of(html) for html in fragments.to_pylist()]
-        return pa.array(texts, pa.string())
-
-    return extract(fragment)

@@ -1,15 +1,17 @@
 """Message payloads: Python dict text, the topic's established format, and JSON."""
 
 import re
+import sys
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clareira.functions.cells import Cell, column
 
-_UNPRINTABLE = r"[\p{C}\p{Z}&&[^ ]]"
-_PRINTABLE = r"[\P{C}&&[\P{Z} ]]"
+# The printable characters of ASCII and Latin-1, which are all that most texts hold.
+_COMMON = r" -~\xA1-\xAC\xAE-\xFF"
 _SHORT_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
 
 _PLAIN_TEXT = r"[^'\\]*+"
@@ -23,18 +25,26 @@ def python_literal(text: Cell) -> Column:
     quote = F.when(text.contains("'") & ~text.contains('"'), '"').otherwise("'")
     escaped = F.replace(text, F.lit("\\"), F.lit("\\\\"))
     escaped = F.replace(escaped, quote, F.concat(F.lit("\\"), quote))
-    pieces = F.regexp_extract_all(escaped, F.lit(f"{_PRINTABLE}++|{_UNPRINTABLE}"), 0)
+    pieces = F.regexp_extract_all(escaped, F.lit(f"(?s)[{_COMMON}]++|."), 0)
     spelled_out = F.array_join(F.transform(pieces, _escape_piece), "")
     return (
         F.when(text.isNull(), "None")
-        .when(text.rlike(rf"['\\{_UNPRINTABLE}]"), F.concat(quote, spelled_out, quote))
+        .when(text.rlike(rf"['\\[^{_COMMON}]]"), F.concat(quote, spelled_out, quote))
         .otherwise(F.concat(F.lit("'"), text, F.lit("'")))
     )
 
 
+@cache
+def _printable() -> str:
+    """The class of characters that Python prints as they are. The JVM knows an older Unicode."""
+    flags = bytes(map(str.isprintable, map(chr, range(sys.maxunicode + 1))))
+    runs = (f"{chr(run.start())}-{chr(run.end() - 1)}" for run in re.finditer(b"\1+", flags))
+    return f"[{''.join(runs)}]"
+
+
 def _escape_piece(piece: Column) -> Column:
     code = F.ascii(piece)
-    escaped = F.when(~piece.rlike(_UNPRINTABLE), piece)
+    escaped = F.when(piece.rlike(_printable()), piece)
     for character, escape in _SHORT_ESCAPES.items():
         escaped = escaped.when(piece == character, escape)
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clareira.execution import spread
-from clareira.functions import cells, html
+from clareira.functions import cells
 from clareira.layout import AMAZON, SNAPSHOT, SOURCE
 from clareira.operators import fetch_log, messages, pages, reports, reshape, snapshots, store
 from clareira.plans.loading import open_store
@@ -25,8 +25,9 @@ def _fetched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fetched page reduced to text by the rule that is used for a table cell."""
-    return _fetched(spark, data_dir).select("fetch_id", html.cell_text("page_bytes").alias("text"))
+    """The text of every cell of every fetched table, with its row from 0 and its column from 0."""
+    rows = pages.html_rows(pages.parse_pages(_fetched(spark, data_dir)))
+    return rows.select("fetch_id", "row_no", F.posexplode("cells").alias("cell_no", "text"))
 
 
 def skip_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:

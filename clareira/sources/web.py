@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from http.client import HTTPException
-from urllib.parse import urljoin
+from urllib.parse import quote, urljoin, urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,6 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 MAX_REDIRECTS = 30
+_URL_SIGNS = "!$%&'()*+,/:;=?@[]"
 
 Transport = Callable[[str, float], tuple[int, str | None, bytes]]
 
@@ -39,6 +40,14 @@ _REQUEST_DDL = (
 )
 
 
+def request_address(url: str) -> str:
+    """An address as it goes over the wire: in ASCII, and with what is already escaped kept so."""
+    parts = urlsplit(url.strip())
+    path, query = (quote(part, _URL_SIGNS) for part in (parts.path, parts.query))
+    host = parts.netloc if parts.netloc.isascii() else parts.netloc.encode("idna").decode()
+    return parts._replace(netloc=host, path=path, query=query, fragment="").geturl()
+
+
 def http_get(url: str, timeout: float) -> tuple[int, str | None, bytes]:
     """The status, ``Location`` header and body of one request. Only HTTP(S) is allowed."""
     if not url.lower().startswith(("http://", "https://")):
@@ -47,8 +56,10 @@ def http_get(url: str, timeout: float) -> tuple[int, str | None, bytes]:
     opener.add_handler(urllib.request.ProxyHandler())
     secure = url.lower().startswith("https")
     opener.add_handler(urllib.request.HTTPSHandler() if secure else urllib.request.HTTPHandler())
-    with opener.open(url, timeout=timeout) as response:
-        return response.status, response.headers.get("Location"), response.read()
+    with opener.open(request_address(url), timeout=timeout) as response:
+        # Headers are read as Latin-1, so this escapes the very bytes that the server sent.
+        location = quote(response.headers.get("Location", ""), f"{_URL_SIGNS}#", "latin-1")
+        return response.status, location or None, response.read()
 
 
 def _visit(site: dict, transport: Transport, timeout: float) -> list[dict]:
@@ -85,8 +96,8 @@ def fetch_pages(
         with ThreadPoolExecutor(threads) as pool:
             for batch in batches:
                 # Only a few bodies are held in memory at a time.
-                for start in range(0, len(batch), 8 * threads):
-                    group = batch.slice(start, 8 * threads).to_pylist()
+                for start in range(0, len(batch), 2 * threads):
+                    group = batch.slice(start, 2 * threads).to_pylist()
                     visits = pool.map(lambda site: _visit(site, transport, timeout), group)
                     requests = [request for visit in visits for request in visit]
                     yield pa.RecordBatch.from_pylist(requests, _REQUEST)

@@ -24,8 +24,9 @@ a_few_lists = settings(
     derandomize=True,
     suppress_health_check=HealthCheck,
 )
-# Only long-assigned characters are used: Java and Python may disagree about recent ones.
 ALPHABET = "'\"\\,\r\n\t 07-\x00\x85\xa0\xadé\u2028\ufeff\U0001f333\U000e0001"
+# Characters newer than the JVM's Unicode, and one that is not assigned at all.
+ALPHABET += "\u20c0\U0001fae0\u0378"
 texts = st.text(st.sampled_from(ALPHABET))
 many_texts = st.lists(texts, min_size=150, max_size=150).map(lambda some: some + awkward.ODD_CELLS)
 

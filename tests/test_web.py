@@ -1,5 +1,8 @@
 """Fetching pages and reading their table. All pages and addresses are made up for the tests."""
 
+import io
+import urllib.request
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -27,6 +30,11 @@ TABLE = f'<table class="{CLASS}">'
         (f"{TABLE}<tr></tr><tr><td>1<br>2<!-- 3 --><script>4</script>", [[], ["12"]]),
         (f'{TABLE}<tr><td a="b"> 1&lt;</td>\n<th>2</td>3</th><td></td>', [["1<", "23", ""]]),
         (f"{TABLE}</table>", []),
+        pytest.param(
+            f'<table a="&#{"9" * 5000};">{TABLE}<tr><td>&#{"9" * 5000};<b>&#{"0" * 5000}65;',
+            [["\N{REPLACEMENT CHARACTER}A"]],
+            id="overlong-entities",
+        ),
         ("<TABLE CLASS=' plain\n mceItemTable'><TR><TD>1", [["1"]]),
         ('<table class="mceItemTable plain"><tr><td>1', None),
         (f'<table class="{CLASS} wide"><tr><td>1', None),
@@ -108,3 +116,18 @@ def test_addresses_that_are_not_http_are_refused_and_each_run_adds_its_rows(
         refusal = (None, None, "ValueError: not an HTTP address")
         assert rows_of(fetched.select("status", "page_bytes", "error_text")) == [refusal]
     assert read_dataset(spark, workspace.folder, "page_fetches").count() == 2
+
+
+def test_addresses_with_accents_and_spaces_are_escaped_for_the_request(monkeypatch):
+    asked = []
+
+    def answer(opener, url, timeout):
+        asked.append(url)
+        response = io.BytesIO(b"moved")
+        response.status, response.headers = 301, {"Location": "/pará 2".encode().decode("latin-1")}
+        return response
+
+    monkeypatch.setattr(urllib.request.OpenerDirector, "open", answer)
+    found = web.http_get("http://amazônia.invalid/amazônia legal/%41?ano=até 2020#topo", 1)
+    assert asked == ["http://xn--amaznia-w0a.invalid/amaz%C3%B4nia%20legal/%41?ano=at%C3%A9%202020"]
+    assert found == (301, "/par%C3%A1%202", b"moved")
