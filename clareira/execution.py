@@ -69,16 +69,18 @@ def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, fill: bool = True) -> Iterator[DataFrame]:
     """Compute ``rows`` once for several actions, and release them afterwards.
 
-    The cache is filled at once so that Spark picks join strategies from the measured size. The
-    lineage stays, so lost partitions are recomputed.
+    The cache is filled at once so that Spark picks join strategies from the measured size; turn
+    ``fill`` off if the first action reads all rows anyway. The lineage stays, so lost partitions
+    are recomputed.
     """
     with temporary_settings(rows.sparkSession, _MERGE_WHEN_CACHING):
         rows = rows.persist()
     try:
-        rows.count()
+        if fill:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -48,20 +49,18 @@ def join_groups(
 def range_of(rows: DataFrame, name: str) -> Column:
     """The condition that column ``name`` lies within the range that it has in ``rows``.
 
-    The two bounds are computed at once and become constants, which lets a scan skip files.
+    The two bounds are computed at once and become constants, which lets a scan skip files. Of a
+    struct, only the first field is bounded.
     """
+    kind = rows.schema[name].dataType
+    if isinstance(kind, StructType):
+        name, kind = f"{name}.{kind[0].name}", kind[0].dataType
     # Text carries a value of any type there and back without time zone conversion.
     bounds = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
-    low, high = (F.lit(bound).cast(rows.schema[name].dataType) for bound in bounds)
+    low, high = (F.lit(bound).cast(kind) for bound in bounds)
     return F.col(name).between(low, high)
 
 
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``keys`` in all of its columns, none of which may be null."""
-    nearby = rows.where(range_of(keys, keys.columns[0]))
-    return nearby.join(keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
-
-
 def not_in(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is absent from ``known``, which is read only near the first key column."""
     nearby = known.where(range_of(rows, key[0])).select(*key)

@@ -7,9 +7,9 @@ from clareira.execution import cached, spread
 from clareira.layout import AMAZON, SOURCE, Layout
 from clareira.operators import csv_files, reports, store
 from clareira.operators.keyed import join_groups, latest
-from clareira.operators.snapshots import join_groups, latest_snapshots, typed
+from clareira.operators.snapshots import latest_snapshots, typed
 from clareira.sources.datasets import has_dataset, read_dataset
-from clareira.sources.tables import DELETED, KeyedTable
+from clareira.sources.tables import KeyedTable
 from clareira.workspace import Output, Workspace
 
 _RECORD_ORDER = (*csv_files.ARRIVAL, "row_no")
@@ -38,7 +38,7 @@ def load_records(
 def load_csv_to_store(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Load every landed file into the keyed table; the last record of a key replaces its row."""
     workspace, table = open_store(spark, data_dir, out)
-    files = spread(read_dataset(spark, data_dir, "csv_files"))
+    files = spread(workspace.landed_files(data_dir))
     load_records(csv_files.read_by_position(files, AMAZON.schema), table, workspace)
     return table.read()
 
@@ -95,7 +95,7 @@ def load_and_report(
 ) -> DataFrame:
     """The whole batch run: load, clean, upsert, audit, purge if confirmed, and report."""
     workspace, table = open_store(spark, data_dir, out)
-    files = read_dataset(spark, data_dir, "csv_files")
+    files = workspace.landed_files(data_dir)
     return run_load_and_report(files, _answers(spark, data_dir, answer), table, workspace)
 
 
@@ -116,11 +116,20 @@ def upsert_change_feed(spark: SparkSession, data_dir: str, out: Output = None) -
     staged = read_dataset(spark, data_dir, "staged_rows")
     workspace.save(store.keyless(staged).distinct(), "rejected_rows")
     rows = store.newest_rows(staged, store.STAGED_ORDER).drop(*store.STAGED_ORDER)
-    actions = store.classify_upserts(rows, table.read())
-    # The feed is written first, once per state of the table, so a stopped run loses no entry.
-    feed = workspace.append_table("change_feed", actions.schema)
-    entries = feed.append(actions, tag=f"from_{table.version}")
-    table.upsert(entries.where(F.col("action") != "unchanged"))
+    feed = workspace.append_table("change_feed", store.classify_upserts(rows, table.read()).schema)
+
+    def apply_feed() -> DataFrame:
+        # The feed is written first, once per state of the table, so a stopped run loses no entry.
+        entries = feed.append(store.classify_upserts(rows, table.read()), f"from_{table.version}")
+        table.upsert(entries.where(F.col("action") != "unchanged"))
+        return entries.withColumn("pass_no", F.lit(table.version))
+
+    was_stopped = feed.find(f"from_{table.version}")
+    entries = apply_feed()
+    if was_stopped:
+        # Those were the stopped run's entries. More rows may have been staged since.
+        both = entries.union(apply_feed()).withColumn("is_change", F.col("action") != "unchanged")
+        entries = latest(both, table.key, ["is_change", "pass_no"])
     new_total = F.col(AMAZON.total).alias("new_total")
     return entries.select(*AMAZON.key, "action", "changed_cells", "old_total", new_total)
 
@@ -143,16 +152,14 @@ def replay_upserts_and_deletes(spark: SparkSession, data_dir: str, out: Output =
 
 
 def catch_up_totals(totals: KeyedTable, table: KeyedTable, layout: Layout = AMAZON) -> None:
-    """Bring per-state ``totals`` up to the table's version, from the rows changed since last time.
+    """Bring per-state ``totals`` up to the table's version, from the buckets rewritten since.
 
     Each update is tagged with the version that it reflects, so none is applied twice or skipped.
     """
-    counted = int(totals.tags[-1]) if totals.tags else 0
+    counted = int(totals.commits[-1].tag) if totals.commits else 0
     if counted == table.version:
         return
-    changes = table.changes_since(counted)
-    replaced = table.read(counted).join(changes, table.key, "left_semi")
-    written = changes.where(~F.col(DELETED)).drop(DELETED)
+    replaced, written = table.rewritten_since(counted)
     deltas = store.state_total_changes(written, replaced, layout)
     total = F.coalesce("total", F.lit(0)) + F.col("delta")
     updated = deltas.join(totals.read(), totals.key, "left").withColumn("total", total)

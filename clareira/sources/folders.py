@@ -51,8 +51,12 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(located, True)
 
 
+def as_glob(path: str) -> str:
+    """The pattern that matches ``path`` alone; Spark's readers take every path for a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
     """The paths under ``folder`` that match a glob ``pattern``, each split into its parts."""
-    literal_folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", folder)
-    file_system, glob = _locate(spark, f"{literal_folder}/{pattern}")
+    file_system, glob = _locate(spark, f"{as_glob(folder)}/{pattern}")
     return [found.getPath().toString().split("/") for found in file_system.globStatus(glob) or []]

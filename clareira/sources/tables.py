@@ -1,24 +1,30 @@
 """Catalog tables on plain Parquet that can be appended to, upserted into and deleted from.
 
-Parquet has no ``MERGE`` or ``DELETE``. Each write therefore goes to a new folder, which becomes a
-partition of a catalog table once it is complete. Nothing is ever overwritten or removed, so a
-stopped job leaves the table as it was, and a DataFrame read earlier stays valid. Each table must
-have one writer at a time.
+Parquet has no ``MERGE`` or ``DELETE``. Each write therefore goes to a new folder, which counts once
+it is complete. Nothing is ever overwritten or removed, so a stopped job leaves the table as it was,
+and a DataFrame read earlier stays valid. Each table must have one writer at a time.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clareira.operators.keyed import latest, matching, not_in
-from clareira.sources.folders import find_paths, make_folder
+from clareira.execution import cached
+from clareira.operators.keyed import latest, not_in
+from clareira.sources.folders import as_glob, find_paths, make_folder
 
 COMMIT = "commit_no"
-DELETED = "is_deleted"
+BUCKET = "bucket_no"
+BUCKETS_SETTING = "spark.clareira.table.buckets"
+
+_DEFAULT_BUCKETS = 8
+_DELETED = "_is_deleted"
+_PARTITIONS_PER_STATEMENT = 500
 
 log = logging.getLogger(__name__)
 
@@ -53,26 +59,32 @@ class Commit(NamedTuple):
         return cls(int(number), tag)
 
 
-class AppendTable:
-    """An append-only table with one partition per write, created if it is absent.
+class _Table:
+    """A catalog table whose partitions lie in one folder per write, created if it is absent.
 
     A write may carry a tag, such as the id of a micro-batch; a tag is only ever written once.
     """
 
-    def __init__(self, spark: SparkSession, name: str, folder: str, schema: StructType | str):
-        self.spark, self.name, self.folder, self.schema = spark, name, folder, _struct(schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        folder: str,
+        schema: StructType | str,
+        partition_by: Sequence[str],
+    ):
+        self.spark, self.folder, self.schema = spark, folder, _struct(schema)
+        self._table = _sql_name(name)
         make_folder(spark, folder)
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {_sql_name(name)} ({self.schema.toDDL()}, {COMMIT} int) "
-            f"USING parquet PARTITIONED BY ({COMMIT}) LOCATION {_sql_text(folder)}"
+            f"CREATE TABLE IF NOT EXISTS {self._table} ({self.schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({' int, '.join(partition_by)} int) LOCATION {_sql_text(folder)}"
         )
         # The folders are the record: the catalog may be new, or have missed the last write.
         started = [Commit.from_folder_name(p[-1]) for p in find_paths(spark, folder, "[0-9]*")]
         complete = find_paths(spark, folder, "[0-9]*/_SUCCESS")
         self.commits = sorted(Commit.from_folder_name(path[-2]) for path in complete)
         self._last_number = max((commit.number for commit in started), default=0)
-        if self.commits:
-            self._register(self.commits)
 
     @property
     def version(self) -> int:
@@ -80,25 +92,52 @@ class AppendTable:
         return self.commits[-1].number if self.commits else 0
 
     def find(self, tag: str) -> Commit | None:
-        return next((commit for commit in reversed(self.commits) if commit.tag == tag), None)
+        return next((one for one in reversed(self.commits) if tag and one.tag == tag), None)
+
+    def _folder_of(self, commit: Commit) -> str:
+        return f"{self.folder}/{commit.folder_name}"
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+
+    def _write(self, rows: DataFrame, tag: str, buckets: Iterable[int] | None = None) -> Commit:
+        self._last_number += 1
+        commit = Commit(self._last_number, tag)
+        path = self._folder_of(commit)
+        # A bucket that has lost all its rows still needs a folder, to supersede the one before.
+        for bucket in buckets or ():
+            make_folder(self.spark, f"{path}/{BUCKET}={bucket}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(path, mode="append", partitionBy=None if buckets is None else BUCKET)
+        self.commits.append(commit)
+        log.info("added write %s to %s", commit.folder_name, self._table)
+        return commit
+
+    def _register(self, places: Mapping[str, str]) -> None:
+        for some in batched(places.items(), _PARTITIONS_PER_STATEMENT):
+            parts = (f"PARTITION ({values}) LOCATION {_sql_text(path)}" for values, path in some)
+            self.spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {' '.join(parts)}")
+
+
+class AppendTable(_Table):
+    """An append-only table with one partition per write."""
+
+    def __init__(self, spark: SparkSession, name: str, folder: str, schema: StructType | str):
+        super().__init__(spark, name, folder, schema, [COMMIT])
+        self.name = name
+        self._show(self.commits)
 
     def read(self, first: int = 1, last: int | None = None) -> DataFrame:
         """The rows of the writes ``first`` to ``last``, by default of all that exist now."""
         wanted = F.col(COMMIT).between(first, self.version if last is None else last)
-        return self.spark.table(_sql_name(self.name)).where(wanted).drop(COMMIT)
+        return self.spark.table(self._table).where(wanted).drop(COMMIT)
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add ``rows`` unless ``tag`` was written before, and return that write's rows."""
-        commit = self.find(tag) if tag else None
+        commit = self.find(tag)
         if commit is None:
-            self._last_number += 1
-            commit = Commit(self._last_number, tag)
-            typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
-            writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(f"{self.folder}/{commit.folder_name}")
-            self._register([commit])
-            self.commits.append(commit)
-            log.info("added write %s to %s", commit.folder_name, self.name)
+            commit = self._write(self._typed(rows), tag)
+            self._show([commit])
         return self.read(commit.number, commit.number)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], tag: str = "") -> DataFrame:
@@ -108,28 +147,23 @@ class AppendTable:
         offset does: only the files that overlap its range are read.
         """
         fresh = rows.distinct()
-        if self.commits and not (tag and self.find(tag)):
-            fresh = not_in(fresh, self.read(), key)
-        return self.append(fresh, tag)
-
-    def _register(self, commits: Sequence[Commit]) -> None:
-        partitions = " ".join(
-            f"PARTITION ({COMMIT} = {commit.number}) "
-            f"LOCATION {_sql_text(f'{self.folder}/{commit.folder_name}')}"
-            for commit in commits
-        )
-        self.spark.sql(f"ALTER TABLE {_sql_name(self.name)} ADD IF NOT EXISTS {partitions}")
+        return self.append(fresh if self.find(tag) else self.lacking(fresh, key), tag)
 
+    def lacking(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The ``rows`` whose key the table does not hold."""
+        return not_in(rows, self.read(), key) if self.commits else rows
 
-class KeyedTable:
-    """A table with one row per key, created if it is absent.
+    def _show(self, commits: Sequence[Commit]) -> None:
+        self._register({f"{COMMIT} = {one.number}": self._folder_of(one) for one in commits})
 
-    A change appends only the changed rows to ``<name>_changes``, so its cost follows the batch
-    and not the table. The view ``<name>`` lays the changes over the last full copy, and a new
-    full copy is written after every ``compact_after`` changes.
-    """
 
-    _FULL_COPY = "full_copy_of_"
+class KeyedTable(_Table):
+    """A table with one row per key, in hash buckets of the key's first column.
+
+    A change reads and rewrites only the buckets that it touches. The view ``<name>`` shows the
+    newest copy of each. The first write fixes their number, from the session's setting
+    ``spark.clareira.table.buckets``. A large bucket is written by many tasks, into many files.
+    """
 
     def __init__(
         self,
@@ -138,37 +172,29 @@ class KeyedTable:
         folder: str,
         schema: StructType | str,
         key: Sequence[str],
-        compact_after: int = 32,
     ):
-        self.spark, self.name, self.key = spark, name, list(key)
-        self.columns, self.compact_after = _struct(schema).names, compact_after
-        with_flag = StructType(list(_struct(schema))).add(DELETED, "boolean")
-        self._changes = AppendTable(spark, f"{name}_changes", folder, with_flag)
-        self._publish_view()
-
-    @property
-    def version(self) -> int:
-        return self._changes.version
-
-    @property
-    def tags(self) -> list[str]:
-        """The tags of the changes made so far, oldest first."""
-        tags = [commit.tag for commit in self._changes.commits]
-        return [tag for tag in tags if tag and not tag.startswith(self._FULL_COPY)]
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as they are now, or as they were at ``version``."""
-        return self.spark.sql(self._rows_sql(self.version if version is None else version))
+        super().__init__(spark, f"{name}_buckets", folder, schema, [COMMIT, BUCKET])
+        self.name, self.key, self.columns = name, list(key), self.schema.names
+        chosen = int(spark.conf.get(BUCKETS_SETTING, None) or _DEFAULT_BUCKETS)
+        self.buckets = len(self._buckets_in(self.commits[0])) if self.commits else chosen
+        self._newest = self._holders(self.version)
+        self._show(self._newest)
+
+    def read(self) -> DataFrame:
+        return self._scan(self._newest)
+
+    def rewritten_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the buckets that changed after ``version``: as they were, and as they are."""
+        now = {bucket: one for bucket, one in self._newest.items() if one.number > version}
+        then = {bucket: one for bucket, one in self._holders(version).items() if bucket in now}
+        return self._scan(then), self._scan(now)
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with some row of ``keys`` in all of its columns."""
-        return matching(self.read(), keys) if self.version else self.read().limit(0)
-
-    def changes_since(self, version: int) -> DataFrame:
-        """The last change to each key written or deleted after ``version``, with ``is_deleted``."""
-        copies = self._full_copies()[1:]
-        later = [c.number for c in self._changes.commits if c.number > version]
-        return self.spark.sql(self._newest_sql([n for n in later if n not in copies] or [0]))
+        """The rows that agree with some row of ``keys``, which must hold the key's first column."""
+        if not self.version:
+            return self.read()
+        nearby = self._scan({bucket: self._newest[bucket] for bucket in self._touched(keys)})
+        return nearby.join(keys.distinct(), keys.columns, "left_semi").select(*self.columns)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Insert ``rows``, whose keys must be distinct, each replacing the whole stored row."""
@@ -200,64 +226,65 @@ class KeyedTable:
         self.merge(None, keys, tag)
 
     def merge(self, upserts: DataFrame | None, deletes: DataFrame | None, tag: str = "") -> None:
-        """Upsert some keys and delete others in one step; a known ``tag`` makes it do nothing."""
-        changes = self._changes.read().limit(0)
-        if upserts is not None:
-            changes = upserts.select(*self.columns, F.lit(False).alias(DELETED))
-        if deletes is not None and self.version:
-            marks = deletes.select(*self.key).distinct().withColumn(DELETED, F.lit(True))
+        """Delete some keys and then upsert some, in one step. A known ``tag`` does nothing."""
+        if self.find(tag):
+            return
+        changes = self._scan({}) if upserts is None else self._typed(upserts)
+        if not self.version:
+            self._rewrite(changes, range(self.buckets), tag)
+            return
+        changes = changes.withColumn(_DELETED, F.lit(False))
+        if deletes is not None:
+            marks = deletes.select(*self.key).withColumn(_DELETED, F.lit(True))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        self._changes.append(changes, tag)
-        if len(self._layers(self.version)) > self.compact_after:
-            self.compact()
-        else:
-            self._publish_view()
-
-    def compact(self) -> None:
-        """Write the current rows as a new full copy, which readers then scan directly."""
-        if len(self._layers(self.version)) > 1:
-            rows = self.read().withColumn(DELETED, F.lit(False))
-            self._changes.append(rows, f"{self._FULL_COPY}{self.version}")
-        self._publish_view()
-
-    def _full_copies(self) -> list[int]:
-        commits = self._changes.commits
-        return [c.number for c in commits if c == commits[0] or c.tag.startswith(self._FULL_COPY)]
-
-    def _layers(self, version: int) -> list[int]:
-        """The last full copy up to ``version``, then the changes that follow it."""
-        base = max((number for number in self._full_copies() if number <= version), default=0)
-        return [c.number for c in self._changes.commits if base <= c.number <= version]
-
-    def _commits_sql(self, numbers: Sequence[int]) -> str:
-        columns = ", ".join(map(_sql_name, (*self.columns, DELETED, COMMIT)))
-        wanted = ", ".join(map(str, numbers))
-        return f"SELECT {columns} FROM {_sql_name(self._changes.name)} WHERE {COMMIT} IN ({wanted})"
-
-    def _newest_sql(self, numbers: Sequence[int]) -> str:
-        """The last change to each key among the given commits."""
-        merged = len(numbers) > 1
-        columns = ", ".join(
-            f"max_by({_sql_name(name)}, {COMMIT}) AS {_sql_name(name)}"
-            if merged and name not in self.key
-            else _sql_name(name)
-            for name in (*self.columns, DELETED)
-        )
-        grouping = f" GROUP BY {', '.join(map(_sql_name, self.key))}" if merged else ""
-        return f"SELECT {columns} FROM ({self._commits_sql(numbers)}){grouping}"
-
-    def _rows_sql(self, version: int) -> str:
-        base, *later = self._layers(version) or [0]
-        columns = ", ".join(map(_sql_name, self.columns))
-        stored = f"SELECT {columns} FROM ({self._commits_sql([base])}) stored"
-        if not later:
-            return stored
-        same_key = " AND ".join(f"stored.{k} <=> changed.{k}" for k in map(_sql_name, self.key))
-        return (
-            f"{stored} LEFT ANTI JOIN ({self._commits_sql(later)}) changed ON {same_key} "
-            f"UNION ALL SELECT {columns} FROM ({self._newest_sql(later)}) WHERE NOT {DELETED}"
+        with cached(changes, fill=False) as changes:
+            touched = self._touched(changes)
+            stored = self._scan({bucket: self._newest[bucket] for bucket in touched})
+            keys = changes.select(F.struct(*self.key).alias("_key"))
+            kept = stored.join(keys, F.struct(*self.key) == F.col("_key"), "left_anti")
+            self._rewrite(kept.union(changes.where(~F.col(_DELETED)).drop(_DELETED)), touched, tag)
+
+    def _bucket(self) -> Column:
+        first = self.schema[self.key[0]]
+        return F.pmod(F.hash(F.col(first.name).cast(first.dataType)), self.buckets).alias(BUCKET)
+
+    def _touched(self, rows: DataFrame) -> list[int]:
+        return rows.agg(F.collect_set(self._bucket())).first()[0]
+
+    def _rewrite(self, rows: DataFrame, buckets: Sequence[int], tag: str) -> None:
+        placed = rows.select("*", self._bucket()).hint("rebalance", F.col(BUCKET))
+        written = dict.fromkeys(buckets, self._write(placed, tag, buckets))
+        self._newest |= written
+        self._show(written)
+
+    def _buckets_in(self, commit: Commit) -> list[int]:
+        found = find_paths(self.spark, self._folder_of(commit), f"{BUCKET}=*")
+        return [int(path[-1].partition("=")[2]) for path in found]
+
+    def _holders(self, version: int) -> dict[int, Commit]:
+        """The write that held each bucket at ``version``."""
+        holders: dict[int, Commit] = {}
+        for commit in reversed(self.commits):
+            if commit.number <= version and len(holders) < self.buckets:
+                holders = dict.fromkeys(self._buckets_in(commit), commit) | holders
+        return holders
+
+    def _path(self, bucket: int, commit: Commit) -> str:
+        return f"{self._folder_of(commit)}/{BUCKET}={bucket}"
+
+    def _scan(self, holders: Mapping[int, Commit]) -> DataFrame:
+        paths = [as_glob(self._path(*holder)) for holder in holders.items()]
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return rows if paths else rows.limit(0)
+
+    def _show(self, holders: Mapping[int, Commit]) -> None:
+        self._register({
+            f"{COMMIT} = {commit.number}, {BUCKET} = {bucket}": self._path(bucket, commit)
+            for bucket, commit in holders.items()
+        })
+        current = [str(one.number * self.buckets + bucket) for bucket, one in self._newest.items()]
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {_sql_name(self.name)} AS "
+            f"SELECT {', '.join(map(_sql_name, self.columns))} FROM {self._table} "
+            f"WHERE {COMMIT} * {self.buckets}L + {BUCKET} IN ({', '.join(current) or 0})"
         )
-
-    def _publish_view(self) -> None:
-        rows = self._rows_sql(self.version)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {_sql_name(self.name)} AS {rows}")

@@ -77,9 +77,10 @@ def track_runs(stream: DataFrame, workspace: Workspace) -> DataFrame:
     def handle(batch: DataFrame, tag: str) -> None:
         fresh = seen.append_new(batch, ["msg_offset"], tag)
         spans = _spans(fresh, "sent_at", "sent_at")
-        nearby = _near(runs.read(), "started_at", "ended_at", spans, MINUTE, MINUTE)
+        known = runs.matching(spans.select(SOURCE))
+        nearby = _near(known, "started_at", "ended_at", spans, MINUTE, MINUTE)
         merged = traffic.merge_bursts(traffic.minute_bursts(fresh).unionByName(nearby))
-        runs.merge(merged, nearby.join(merged, key, "left_anti"), tag)
+        runs.merge(merged, nearby, tag)
 
     drain(workspace.spark, each_batch(sends, workspace.checkpoint("publish_runs"), handle))
     return runs.read()
@@ -132,30 +133,47 @@ def stream_publish_lag(spark: SparkSession, data_dir: str, out: Output = None) -
 def track_outages(fetches: DataFrame, workspace: Workspace) -> DataFrame:
     """Keep a table of alerts: runs of four or more failed fetches, and when each ended.
 
-    A late fetch can lengthen, split or cancel an outage. Each batch therefore works out its
-    sources' outages again, from the last success before its own earliest fetch.
+    Each batch works out its sources' outages from their last success on, and reads no earlier day
+    of the log. A fetch from before that success can lengthen, split or cancel an old outage, so it
+    reopens its source's whole history.
     """
-    attempts = fetches.where(~fetch_log.is_redirect()).select(SOURCE, *FETCH_ORDER, "status")
+    attempts = fetches.where(~fetch_log.is_redirect()).select(
+        SOURCE, *FETCH_ORDER, "status", day_of("fetched_at").alias("day")
+    )
+
+    def progress_of(rows: DataFrame) -> DataFrame:
+        success = F.when(fetch_log.is_success(), F.struct(*FETCH_ORDER))
+        return rows.groupBy(SOURCE).agg(
+            F.min("fetched_at").alias("earliest"), F.max(success).alias("success")
+        )
+
     seen = workspace.append_table("fetch_attempts", attempts.schema)
-    key = ["first_fetch_id"]
+    key = [SOURCE, "first_fetch_id"]
     alerts = workspace.keyed_table("outage_alerts", fetch_log.outages(seen.read()).schema, key)
+    progress = workspace.keyed_table("fetch_progress", progress_of(attempts).schema, [SOURCE])
+
+    def reopened(rows: DataFrame, moment: str, fetch: str, sources: DataFrame) -> DataFrame:
+        place = F.struct(F.col(moment).alias("fetched_at"), F.col(fetch).alias("fetch_id"))
+        is_open = F.coalesce(place > F.col("since"), F.lit(True))
+        return join_groups(rows, sources, [SOURCE]).where(is_open).select(*rows.columns)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        fresh = seen.append_new(batch, ["fetch_id"], tag)
-        history = join_groups(seen.read(), _spans(fresh, "fetched_at", "fetched_at"), [SOURCE])
-        settled = fetch_log.is_success() & (F.col("fetched_at") < F.col("earliest"))
-        last_settled = F.max(F.when(settled, F.struct(*FETCH_ORDER)))
-        since = history.groupBy(SOURCE).agg(last_settled.alias("since"))
-
-        def reopened(rows: DataFrame, moment: str, fetch: str) -> DataFrame:
-            place = F.struct(F.col(moment).alias("fetched_at"), F.col(fetch).alias("fetch_id"))
-            is_open = F.coalesce(place > F.col("since"), F.lit(True))
-            return join_groups(rows, since, [SOURCE]).where(is_open).select(*rows.columns)
-
-        with cached(reopened(seen.read(), *FETCH_ORDER)) as recent:
-            found = fetch_log.outages(recent)
-            raised = reopened(alerts.read(), "started_at", "first_fetch_id")
-            alerts.merge(found, raised.join(found, key, "left_anti"), tag)
+        fresh = progress_of(seen.append_new(batch, ["fetch_id"], tag))
+        known = progress.matching(fresh.select(SOURCE)).toDF(SOURCE, "began", "settled")
+        since = F.when(F.col("settled.fetched_at") < F.col("earliest"), F.col("settled"))
+        both = fresh.join(known, SOURCE, "left").select(
+            SOURCE,
+            since.alias("since"),
+            F.least("earliest", "began").alias("earliest"),
+            F.greatest("success", "settled").alias("success"),
+        )
+        with cached(both, fill=False) as sources:
+            first_day = sources.agg(F.min(day_of(F.nvl("since.fetched_at", "earliest")))).first()[0]
+            recent = seen.read().where(F.col("day") >= F.lit(first_day).cast("date"))
+            found = fetch_log.outages(reopened(recent, *FETCH_ORDER, sources))
+            raised = alerts.matching(sources.select(SOURCE))
+            alerts.merge(found, reopened(raised, "started_at", "first_fetch_id", sources), tag)
+            progress.upsert(sources, tag)
 
     drain(workspace.spark, each_batch(attempts, workspace.checkpoint("outages"), handle))
     return alerts.read()

@@ -111,11 +111,10 @@ def track_faulty_rows(
 
     def handle(batch: DataFrame, _: str) -> None:
         with cached(merge_masks(batch)) as arrived:
-            touched, before = arrived.select(*row), masks.version
+            touched = arrived.select(*row)
             masks.upsert(merge_masks(arrived.unionByName(masks.matching(touched))))
-            checked = verdicts(masks.changes_since(before))
-            cleared = checked.where(~is_faulty).join(faulty.read(), row, "left_semi")
-            faulty.merge(checked.where(is_faulty), cleared)
+            checked = verdicts(masks.matching(touched))
+            faulty.merge(checked.where(is_faulty), checked.where(~is_faulty))
 
     drain(workspace.spark, each_batch(sent, workspace.checkpoint("faulty_rows"), handle))
     return faulty.read().select(SOURCE, *[name for name in faulty.columns if name != SOURCE])

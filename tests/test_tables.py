@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clareira import Workspace
-from clareira.execution import materialize, shared_folder
+from clareira.execution import materialize, scratch, shared_folder
+from clareira.sources.folders import exists
+from clareira.sources.tables import BUCKETS_SETTING
 from tests.helpers import rows_of
 
 SCHEMA = "id string, cell string, seq int"
@@ -55,14 +57,25 @@ def test_a_table_is_found_again_from_its_folder_and_keeps_its_rows(spark, worksp
     assert rows_of(spark.table(reopened.name)) == [("b", "2", 0)]
 
 
-def test_compaction_keeps_the_rows_and_the_record_of_changes(table, frame):
-    table.compact_after = 2
-    table.upsert(frame(("c", "3", 1)), tag="one")
-    table.merge(frame(("c", "4", 2)), frame(("a", None, 0)), tag="two")
-    assert "Join" not in table.read()._jdf.queryExecution().optimizedPlan().toString()
-    assert rows_of(table.read()) == [("b", "2", 0), ("c", "4", 2)]
-    assert rows_of(table.changes_since(1)) == [("a", None, None, True), ("c", "4", 2, False)]
-    assert table.tags == ["one", "two"]
+def test_a_change_of_one_key_reads_and_writes_one_bucket(workspace, frame):
+    rows = [(str(number), "old", 0) for number in range(100)]
+    table = workspace.keyed_table("wide", SCHEMA, ["id"], frame(*rows))
+    before, change = set(table.read().inputFiles()), frame(("7", "new", 1))
+    assert len(before) == table.buckets
+    assert len(table.matching(change.select("id")).inputFiles()) == 1
+    table.upsert(change)
+    assert len(set(table.read().inputFiles()) - before) == 1
+    old, new = map(set, map(rows_of, table.rewritten_since(1)))
+    assert old ^ new == {("7", "old", 0), ("7", "new", 1)} and len(old) < 30
+
+
+def test_a_table_keeps_the_buckets_of_its_first_write(spark, workspace, frame):
+    session = spark.newSession()
+    session.conf.set(BUCKETS_SETTING, 3)
+    Workspace(session, workspace.folder).keyed_table("few", SCHEMA, ["id"], frame((None, "1", 0)))
+    reopened = workspace.keyed_table("few", SCHEMA, ["id"])
+    reopened.upsert(frame((None, "2", 1)))
+    assert reopened.buckets == 3 and rows_of(reopened.read()) == [(None, "2", 1)]
 
 
 def test_only_unseen_keys_are_appended_and_a_replay_gets_the_same_rows(workspace, frame):
@@ -78,6 +91,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in written
 
 
+def test_scratch_steps_are_removed_when_their_block_ends(spark):
+    with scratch(spark) as keep:
+        step = keep(spark.range(3).coalesce(1))
+        result = materialize(step)
+    assert not exists(spark, step.inputFiles()[0]) and result.count() == 3
+
+
 def test_a_cluster_that_names_no_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
