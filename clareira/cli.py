@@ -5,14 +5,19 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clareira.jobs import all_jobs
 from clareira.layout import TOPIC
-from clareira.session import build_session
+from clareira.session import build_session, temporary_settings
+from clareira.sources import web
+from clareira.sources.csv_folders import SOURCE_SETTING
 from clareira.sources.staging import StagingDatabase
 from clareira.workspace import STORE, Workspace
 
+# Reports are printed by these columns, as far as they have them.
+_READING_ORDER = ("source_id", "scraped_at", "file_id", "line_no", "sort_no", "report", "label")
+
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="clareira", description="Jobs over published tables.")
@@ -30,11 +35,24 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         "--staging", nargs=2, metavar=("JDBC_URL", "TABLE"), help="database of the staged rows"
     )
     run.add_argument("--answer", help="'s' deletes all sources' invalid rows; 'n' keeps them")
+    run.add_argument("--source", type=int, help="source of landed files not named <source>.csv")
+    run.add_argument("--periods", nargs="+", metavar="NAME", help="what files call their period")
+    run.add_argument("--totals", nargs="+", metavar="NAME", help="what files call their total")
+    run.add_argument("--live", action="store_true", help="request the listed sites first")
+    run.add_argument("--where", metavar="CONDITION", help="print every row that meets this SQL")
     run.add_argument("--master", help="Spark master, unless spark-submit sets it")
     run.add_argument("--show", type=int, default=20, help="rows to print")
     return parser.parse_args(arguments)
 
 
+def _print(result: DataFrame, condition: str | None, rows: int) -> None:
+    if condition:
+        result = result.where(condition)
+        rows = result.count()
+    order = [name for name in _READING_ORDER if name in result.columns]
+    (result.orderBy(*order) if order else result).show(rows, truncate=40)
+
+
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job. The result of one that writes nothing itself is saved if there is an ``--out``."""
     job = all_jobs()[options.job]
@@ -42,18 +60,21 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         spark, options.out, options.namespace, options.table, options.topic, options.kafka
     )
     staging = options.staging and StagingDatabase(*options.staging)
-    extras = {"staging": staging, "answer": options.answer}
+    extras = {name: getattr(options, name) for name in ("answer", "periods", "totals")}
+    extras |= {"staging": staging, "transport": web.http_get if options.live else None}
     given = {name: value for name, value in extras.items() if value is not None}
     taken = inspect.signature(job).parameters
     if unknown := given.keys() - taken.keys():
-        raise SystemExit(f"{options.job} takes no --{min(unknown)}")
+        raise SystemExit(f"{options.job} takes no --{min(unknown).replace('transport', 'live')}")
     writes = "out" in taken
     if writes:
         given["out"] = workspace
-    result = job(spark, options.data, **given)
+    source = {} if options.source is None else {SOURCE_SETTING: str(options.source)}
+    with temporary_settings(spark, source):
+        result = job(spark, options.data, **given)
     if options.out and not writes:
         result = workspace.save(result, options.job)
-    result.show(options.show, truncate=40)
+    _print(result, options.where, options.show)
     if options.out or writes:
         print(f"Outputs are in {workspace.folder}")
 
@@ -62,7 +83,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parse_arguments(arguments)
     if options.command == "list":
         for name, job in all_jobs().items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name:31}{inspect.getdoc(job).splitlines()[0]}")
     else:
         logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
         logging.getLogger("clareira").setLevel(logging.INFO)

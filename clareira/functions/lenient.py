@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _DECIMAL = re.compile(r"[+-]?\s*[0-9][0-9_]*")
+_TYPE_NAMES = {str: "string", int: "integer", type(None): "null"}
 _UNREADABLE = (ValueError, SyntaxError, RecursionError, MemoryError)
 
 
 def _json_pairs(text: str) -> tuple:
-    pairs = json.loads(text, object_pairs_hook=tuple, parse_int=lambda digits: str(int(digits)))
+    pairs = json.loads(text, object_pairs_hook=tuple)
     if not isinstance(pairs, tuple):
         raise ValueError("not an object")
     return pairs
@@ -38,32 +39,55 @@ def _python_pairs(text: str) -> tuple:
             return node.value
         if not _DECIMAL.fullmatch(ast.get_source_segment(text, node)):
             raise ValueError("not a text, a decimal integer or None")
-        return str(ast.literal_eval(node))
+        return ast.literal_eval(node)
 
     return tuple((key.value, value_of(node)) for key, node in zip(tree.keys, tree.values))
 
 
-def read_record(payload: bytes | None, fields: Sequence[str]) -> list[str | None] | None:
-    """The values of ``fields`` in a JSON object or dict literal with exactly those keys, else None.
-
-    The payload is only parsed, never evaluated.
-    """
+def _read_object(payload: bytes | None) -> dict[str, str | int | None] | None:
+    """A flat JSON object or dict literal with distinct keys. It is only parsed, never evaluated."""
     for read_pairs in (_json_pairs, _python_pairs):
         try:
             pairs = read_pairs((payload or b"").decode("utf-8").strip(" \t\r\n"))
-            record = dict(pairs)
-            if len(pairs) != len(fields) or record.keys() != set(fields):
-                return None
-            values = [record[name] for name in fields]
-            if not all(value is None or isinstance(value, str) for value in values):
-                return None
-            # An escape may spell half a surrogate pair, which no UTF-8 column can hold.
-            return [value and value.encode("utf-8").decode("utf-8") for value in values]
         except _UNREADABLE:
             continue
+        is_flat = all(type(name) is str and type(value) in _TYPE_NAMES for name, value in pairs)
+        return dict(pairs) if is_flat and len(dict(pairs)) == len(pairs) else None
     return None
 
 
+def _fits_a_column(text: str) -> bool:
+    """An escape may spell half a surrogate pair, which UTF-8 cannot hold."""
+    return not re.search("[\ud800-\udfff]", text)
+
+
+def read_record(payload: bytes | None, fields: Sequence[str]) -> list[str | None] | None:
+    """The values of ``fields`` as texts, if the payload has exactly those keys; else None."""
+    record = _read_object(payload)
+    if record is None or record.keys() != set(fields):
+        return None
+    values = [None if record[name] is None else str(record[name]) for name in fields]
+    return values if all(_fits_a_column(value or "") for value in values) else None
+
+
+def read_schema(payload: bytes | None) -> list[str] | None:
+    """The payload's fields as ``name:type``, ordered by name; None if it cannot be read."""
+    record = _read_object(payload)
+    if record is None or not all(map(_fits_a_column, record)):
+        return None
+    return [f"{name}:{_TYPE_NAMES[type(record[name])]}" for name in sorted(record)]
+
+
+def payload_schema(payload: Column | str) -> Column:
+    """:func:`read_schema` over a column of payloads."""
+
+    @F.arrow_udf("array<string>")
+    def describe(payloads: pa.Array) -> pa.Array:
+        return pa.array(map(read_schema, payloads.to_pylist()), pa.list_(pa.string()))
+
+    return describe(payload)
+
+
 def lenient_values(payload: Column | str, fields: Sequence[str]) -> Column:
     """:func:`read_record` over a column of payloads, as an array of texts."""
 

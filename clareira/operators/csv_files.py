@@ -1,5 +1,8 @@
 """Landed CSV files, one row each with the content in ``csv_text``, turned into records."""
 
+from collections.abc import Sequence
+from typing import NamedTuple, Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -49,42 +52,75 @@ def read_by_header(files: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     return records(located).withColumns(cells).drop("fields", "is_footer", *places)
 
 
-def can_publish(layout: Layout = AMAZON) -> Column:
+class HeaderNames(NamedTuple):
+    """What a file may call its period and its total. Every other name is taken for a state."""
+
+    periods: Sequence[str]
+    totals: Sequence[str]
+
+    @classmethod
+    def of(cls, layout: Layout, periods: Sequence[str] = (), totals: Sequence[str] = ()) -> Self:
+        """The given names, or else the layout's own."""
+        return cls(periods or [layout.period], totals or [layout.total])
+
+
+def _count_in_header(names: Sequence[str]) -> Column:
+    return F.coalesce(F.size(F.filter(_header(), lambda name: name.isin(*names))), F.lit(0))
+
+
+def can_publish(names: HeaderNames) -> Column:
     """True for the files whose header names both the period and the total."""
-    needed = F.array(F.lit(layout.period), F.lit(layout.total))
-    return F.coalesce(F.size(F.array_intersect(_header(), needed)) == 2, F.lit(False))
+    return (_count_in_header(names.periods) > 0) & (_count_in_header(names.totals) > 0)
+
+
+def reason_not_to_report(names: HeaderNames) -> Column:
+    """Why a file cannot be reported on; null if it has records, one period and one total."""
+    return (
+        F.when(_header().isNull(), "empty")
+        .when(_count_in_header(names.periods) == 0, "no_period")
+        .when(_count_in_header(names.periods) > 1, "several_periods")
+        .when(_count_in_header(names.totals) == 0, "no_total")
+        .when(_count_in_header(names.totals) > 1, "several_totals")
+        .when(F.size(split_records("csv_text")) < 2, "no_records")
+    )
 
 
-def long_records(files: DataFrame, layout: Layout = AMAZON) -> DataFrame:
-    """One raw long record per CSV record and state, for the files that can be published.
+def located_records(files: DataFrame, names: HeaderNames) -> DataFrame:
+    """The :func:`records`, with the ``_period``, ``_total`` and ``_states`` of their header.
 
-    Every header name but the period and the total is taken for a state. An empty field stays '',
-    and one that a short record lacks is null.
+    Each is a ``name`` and its ``place``. Of repeated names the last counts.
     """
-    keep = [name for name in files.columns if name != "csv_text"]
-    others = F.array_except("_header", F.array(F.lit(layout.period), F.lit(layout.total)))
 
     def locate(name: Column) -> Column:
-        return F.struct(name.alias("_state"), last_position("_header", name).alias("_place"))
-
-    located = (
-        files.where(can_publish(layout))
-        .withColumn("_header", _header())
-        .select(
-            *files.columns,
-            last_position("_header", F.lit(layout.period)).alias("_period"),
-            last_position("_header", F.lit(layout.total)).alias("_total"),
-            F.transform(others, locate).alias("_states"),
-        )
+        return F.struct(last_position("_header", name).alias("place"), name.alias("name"))
+
+    def last_of(wanted: Sequence[str]) -> Column:
+        return F.array_max(F.transform(F.array_intersect("_header", F.lit(list(wanted))), locate))
+
+    others = F.array_except("_header", F.lit([*names.periods, *names.totals]))
+    located = files.withColumn("_header", _header()).select(
+        *files.columns,
+        last_of(names.periods).alias("_period"),
+        last_of(names.totals).alias("_total"),
+        F.transform(others, locate).alias("_states"),
     )
+    return records(located)
+
+
+def long_records(files: DataFrame, names: HeaderNames, layout: Layout = AMAZON) -> DataFrame:
+    """One raw long record per CSV record and state, of files that :func:`can_publish`.
+
+    The fields are named by ``layout``. An empty field stays '', and one that a short record lacks
+    is null.
+    """
+    keep = [name for name in files.columns if name != "csv_text"]
 
     def pick(state: Column) -> Column:
-        value = F.get("fields", state["_place"])
-        return F.struct(state["_state"].alias(layout.state_field), value.alias(layout.value_field))
+        value = F.get("fields", state["place"])
+        return F.struct(state["name"].alias(layout.state_field), value.alias(layout.value_field))
 
-    rows = records(located).withColumns(
-        {layout.period: F.get("fields", "_period"), layout.total: F.get("fields", "_total")}
-    )
+    period, total = (F.get("fields", f"{name}.place") for name in ("_period", "_total"))
+    rows = located_records(files, names).withColumns({layout.period: period, layout.total: total})
     cells = rows.select(
         *keep, "row_no", layout.period, layout.total, F.inline(F.transform("_states", pick))
     )

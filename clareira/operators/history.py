@@ -117,6 +117,14 @@ def state_totals_by_month(staged: DataFrame, layout: Layout = AMAZON) -> DataFra
     )
 
 
+def overtaken(sent: DataFrame, known: DataFrame, layout: Layout = AMAZON) -> DataFrame:
+    """The ``sent`` records from before their cell's ``known`` last change: late, or read again."""
+    cell = [*layout.key, layout.state_field]
+    last = known.select(*cell, F.col("msg_offset").alias("known_offset"))
+    earlier = join_groups(sent, last, cell).where(F.col("msg_offset") < F.col("known_offset"))
+    return earlier.select(*sent.columns).distinct()
+
+
 def changed_cells(sent: DataFrame, known: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     """The ``sent`` records that bring a new cell, or another text than the cell's record before.
 
@@ -128,7 +136,9 @@ def changed_cells(sent: DataFrame, known: DataFrame, layout: Layout = AMAZON) ->
     )
     is_new = F.coalesce(F.col("msg_offset") > F.col("known_offset"), F.lit(True))
     fresh = join_groups(sent.distinct(), last, cell, "left").where(is_new)
-    block = offset_block("msg_offset")
+    # Kafka's offsets come as a struct that starts with the time.
+    is_plain = dict(sent.dtypes)["msg_offset"] == "bigint"
+    block = offset_block("msg_offset") if is_plain else F.col("msg_offset.millis")
     found = changes(fresh, cell, ["msg_offset"], block, layout.value_field).select(
         "msg_offset",
         *cell,

@@ -3,11 +3,11 @@
 import re
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clareira.functions.cells import clean, number
-from clareira.functions.lenient import lenient_values
+from clareira.functions.lenient import lenient_values, payload_schema
 from clareira.functions.payloads import (
     dict_text,
     dict_text_fields,
@@ -115,6 +115,36 @@ def recover(messages: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     return read.withColumns({"recovered": F.isnotnull("_values"), **fields}).drop("_values")
 
 
+def schema_register(log: DataFrame, layout: Layout = AMAZON) -> DataFrame:
+    """Per topic and payload schema: its version, its traffic and whether consumers can use it.
+
+    Versions are numbered by first offset, so later messages never change one. Unreadable payloads
+    share the null schema, which has no version. Only payloads that are not plain go to Python.
+    """
+    expected = [f"{name}:string" for name in sorted(layout.record_fields)]
+    # No Python literal spans lines or holds a null byte.
+    one_line = dict.fromkeys(layout.record_fields, r"[^'\\\r\n\x00]*+")
+    is_usual = is_plain("msg_value", layout.record_fields, one_line)
+    message = ["topic", "msg_offset", SOURCE]
+    usual = log.where(is_usual).select(*message, F.lit(expected).alias("fields"))
+    unusual = log.where(~is_usual).select(*message, payload_schema("msg_value").alias("fields"))
+    is_compatible = F.size(F.array_except(F.lit(expected), "fields")).eqNullSafe(0)
+    described = usual.union(unusual).select(
+        *message, F.array_join("fields", ",").alias("schema_text"), is_compatible.alias("fits")
+    )
+    schemas = described.distinct().groupBy("topic", "schema_text").agg(
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.count("*").alias("messages"),
+        F.count_distinct(SOURCE).alias("sources"),
+        F.bool_and("fits").alias("is_compatible"),
+    )
+    is_readable = F.isnotnull("schema_text")
+    by_age = Window.partitionBy("topic", is_readable).orderBy("first_offset")
+    version = F.when(is_readable, F.row_number().over(by_age)).alias("version_no")
+    return schemas.select(*schemas.columns[:2], version, *schemas.columns[2:])
+
+
 def compact(messages: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     """The newest plain message of each cell as it was sent, and how many it ``superseded``."""
     cell = [SOURCE, layout.period, layout.state_field]

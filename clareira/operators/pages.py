@@ -1,12 +1,14 @@
 """From fetched pages to the rows of their published tables."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clareira.functions.html import table_rows
 from clareira.functions.times import day_of
 from clareira.layout import AMAZON, SOURCE, Layout
-from clareira.operators.keyed import latest_and_apart
+from clareira.operators.keyed import latest
 from clareira.operators.ordered import changes, time_block
 from clareira.operators.reshape import name_cells
 
@@ -29,9 +31,21 @@ def failed_fetches(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("outcome") != "ok").drop("rows")
 
 
-def latest_or_failed(parsed: DataFrame) -> DataFrame:
-    """Each source's most recent fetch that gave a table, and every fetch that gave none."""
-    return latest_and_apart(parsed, [SOURCE], FETCH_ORDER, F.col("outcome") != "ok")
+def latest_tables(parsed: DataFrame, by: Sequence[str] = (SOURCE,)) -> DataFrame:
+    """The most recent fetch that gave a table, of each source or other group."""
+    return latest(parsed.where(F.col("outcome") == "ok"), by, FETCH_ORDER)
+
+
+def newer_tables(parsed: DataFrame, known: DataFrame) -> DataFrame:
+    """The :func:`latest_tables` that are later than every table of their source in ``known``."""
+    last = latest_tables(known).select(SOURCE, F.struct(*FETCH_ORDER).alias("_known"))
+    is_newer = F.coalesce(F.struct(*FETCH_ORDER) > F.col("_known"), F.lit(True))
+    return latest_tables(parsed).join(last, SOURCE, "left").where(is_newer).drop("_known")
+
+
+def filled_rows() -> Column:
+    """Of a parsed page, the rows after the header that have cells."""
+    return F.filter("rows", lambda cells, place: (place > 0) & (F.size(cells) > 0))
 
 
 def html_rows(parsed: DataFrame) -> DataFrame:
@@ -44,15 +58,10 @@ def skip_header_rows(rows: DataFrame, count: int = 1) -> DataFrame:
     return rows.where(F.col("row_no") >= count)
 
 
-def data_rows(parsed: DataFrame, layout: Layout = AMAZON, keep_empty: bool = False) -> DataFrame:
-    """The rows after the header that have cells, numbered from 1, under the table's column names.
-
-    With ``keep_empty``, a table without such rows gives one row whose ``row_no`` is null.
-    """
+def data_rows(parsed: DataFrame, layout: Layout = AMAZON) -> DataFrame:
+    """The :func:`filled_rows`, numbered from 1, under the table's column names."""
     keep = [name for name in parsed.columns if name != "rows"]
-    filled = F.filter("rows", lambda cells, place: (place > 0) & (F.size(cells) > 0))
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    rows = parsed.select(*keep, explode(filled).alias("row_no", "cells"))
+    rows = parsed.select(*keep, F.posexplode(filled_rows()).alias("row_no", "cells"))
     return name_cells(rows.withColumn("row_no", F.col("row_no") + 1), layout.columns)
 
 

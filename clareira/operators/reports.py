@@ -5,11 +5,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clareira.functions.cells import label_band, label_sign, number
-from clareira.layout import AMAZON, Layout
+from clareira.functions.cells import clean, empty_to_null, label_band, label_sign, number
+from clareira.layout import AMAZON, SOURCE, Layout
 from clareira.operators.keyed import join_groups
 from clareira.operators.ordered import Running, with_running
 from clareira.operators.reshape import footer_to_long
@@ -112,3 +112,49 @@ def combined_report(rows: DataFrame, by: Sequence[str], layout: Layout = AMAZON)
         .unionByName(section("state", states, layout.state_field, "total", F.lit(None)))
         .unionByName(section("variation", changes, "measure", "cell", label_sign("cell")))
     )
+
+
+def file_reports(located: DataFrame) -> DataFrame:
+    """The three reports on each file of ``csv_files.located_records``, in numbered lines.
+
+    Every record hands its figures to the lines that they belong to, so one aggregate makes all
+    three reports. The window sees one file's lines, which are fewer than its fields.
+    """
+    sections, is_footer = ("period", "variation", "state"), F.col("is_footer")
+
+    def figure(column: Column) -> Column:
+        return number(F.get("fields", column["place"])).cast("bigint")
+
+    def line(section: str, label: Column, amount: Column, place: Column | None = None) -> Column:
+        order = F.lit(sections.index(section)).alias("section")
+        place = F.lit(0) if place is None else place
+        return F.struct(order, place.alias("place"), label.alias("label"), amount.alias("amount"))
+
+    period = clean(empty_to_null(F.get("fields", "_period.place")))
+    of_body = F.array(line("period", period, F.coalesce(figure(F.col("_total")), F.lit(0))))
+    of_footer = F.transform(
+        F.array_append("_states", F.col("_total")),
+        lambda one: line("variation", one["name"], figure(one), one["place"]),
+    )
+    of_states = F.transform(
+        "_states", lambda one: line("state", one["name"], F.when(~is_footer, figure(one)))
+    )
+    entries = F.inline(F.concat(F.when(is_footer, of_footer).otherwise(of_body), of_states))
+    lines = (
+        located.select("file_id", SOURCE, entries)
+        .where(F.isnotnull("label"))
+        .groupBy("file_id", SOURCE, "section", "place", "label")
+        .agg(F.sum("amount").alias("amount"))
+    )
+    in_file, report = Window.partitionBy("file_id"), F.get(F.lit(list(sections)), "section")
+    total = F.when(report == "period", F.col("amount"))
+    band = label_band(total, F.min(total).over(in_file), F.max(total).over(in_file))
+    return lines.select(
+        "file_id",
+        SOURCE,
+        F.row_number().over(in_file.orderBy("section", "place", "label")).alias("line_no"),
+        report.alias("report"),
+        "label",
+        "amount",
+        F.when(report == "variation", label_sign("amount")).otherwise(band).alias("tag"),
+    )

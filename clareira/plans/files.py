@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clareira.execution import materialize, spread
+from clareira.execution import materialize, spread, task_count
 from clareira.layout import AMAZON, SNAPSHOT, SOURCE
 from clareira.operators import csv_files
 from clareira.operators.snapshots import distinct_rows, latest_snapshots, latest_times
@@ -29,9 +29,10 @@ def read_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_csv_files(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Check files against the layout, setting aside those that a load by position would misread."""
-    files = read_dataset(spark, data_dir, "csv_files")
+    workspace = Workspace.of(spark, out)
+    files = workspace.landed_files(data_dir)
     checked = files.withColumn("header_status", csv_files.header_status())
-    Workspace.of(spark, out).save(checked.where(F.col("header_status") != "ok"), "files_set_aside")
+    workspace.save(checked.where(F.col("header_status") != "ok"), "files_set_aside")
     return csv_files.check_layout(spread(files))
 
 
@@ -47,7 +48,7 @@ def export_snapshot_csv(spark: SparkSession, data_dir: str, out: Output = None)
     folder = Workspace.of(spark, out).path("exported_csv")
     rows = distinct_rows(latest_snapshots(staged))
     written = write_source_files(rows, folder, AMAZON.columns, "row_no")
-    dated = latest_times(staged).join(written, SOURCE)
+    dated = latest_times(staged).join(written, SOURCE).repartition(task_count(spark))
     return read_source_files(dated.select(*SNAPSHOT, "records"), folder)
 
 

@@ -1,14 +1,18 @@
 """Batch jobs that publish to the topic, repair it and measure it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clareira.execution import cached, spread
 from clareira.layout import AMAZON, SOURCE, STAGED_ROW, Layout
-from clareira.operators import csv_files, messages, traffic
+from clareira.operators import csv_files, messages, reports, traffic
+from clareira.operators.csv_files import HeaderNames
 from clareira.operators.reshape import unpivot_states
 from clareira.operators.snapshots import distinct_rows
 from clareira.sources.datasets import read_dataset
+from clareira.sources.outbox import Outbox
 from clareira.sources.topics import Topic
 from clareira.workspace import Output, Workspace, read_store
 
@@ -20,24 +24,71 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.on_topic(read_dataset(spark, data_dir, "topic_messages"))
 
 
-def file_messages(files: DataFrame, layout: Layout = AMAZON) -> DataFrame:
-    """One dict-text message per record and state of each file, keyed by state."""
-    records = csv_files.long_records(files.select("file_id", SOURCE, "csv_text"), layout)
-    return messages.to_messages(records, "dict", layout)
+def send_files(
+    files: DataFrame, outbox: Outbox, names: HeaderNames, layout: Layout = AMAZON
+) -> None:
+    """Send one dict-text message per record and state of each unsent file, in landing order."""
+
+    def render(unsent: DataFrame) -> DataFrame:
+        sendable = unsent.where(csv_files.can_publish(names))
+        return messages.to_messages(csv_files.long_records(sendable, names, layout), "dict", layout)
 
+    outbox.send(files, render, csv_files.ARRIVAL, ["file_id"])
 
-def publish_files(files: DataFrame, workspace: Workspace, layout: Layout = AMAZON) -> Topic:
-    """Publish ``files``, and list those whose header lacks the period or the total."""
-    workspace.save(files.where(~csv_files.can_publish(layout)).drop("csv_text"), "unsent_files")
-    topic = workspace.topic("csv_to_messages", FILE_HEADERS)
-    topic.publish_new(file_messages(files, layout))
-    return topic
 
+def file_outbox(workspace: Workspace, job: str) -> Outbox:
+    return workspace.outbox(job, FILE_HEADERS, "file_id bigint")
 
-def csv_to_messages(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
-    """Publish landed CSV files as one message per period and state, and read the topic back."""
-    files = spread(read_dataset(spark, data_dir, "csv_files"))
-    return messages.as_text(publish_files(files, Workspace.of(spark, out)).read())
+
+def publish_files(
+    files: DataFrame,
+    workspace: Workspace,
+    layout: Layout = AMAZON,
+    names: HeaderNames | None = None,
+) -> Topic:
+    """Publish ``files``, and list those whose header lacks the period or the total."""
+    names, outbox = names or HeaderNames.of(layout), file_outbox(workspace, "csv_to_messages")
+    workspace.save(files.where(~csv_files.can_publish(names)).drop("csv_text"), "unsent_files")
+    send_files(files, outbox, names, layout)
+    return outbox.topic
+
+
+def csv_to_messages(
+    spark: SparkSession,
+    data_dir: str,
+    out: Output = None,
+    periods: Sequence[str] = (),
+    totals: Sequence[str] = (),
+) -> DataFrame:
+    """Publish landed CSV files as one message per period and state, and read the topic back.
+
+    ``periods`` and ``totals`` list what the files may call those columns.
+    """
+    workspace, names = Workspace.of(spark, out), HeaderNames.of(AMAZON, periods, totals)
+    topic = publish_files(workspace.landed_files(data_dir), workspace, names=names)
+    return messages.as_text(topic.read())
+
+
+def publish_and_report_any_layout(
+    spark: SparkSession,
+    data_dir: str,
+    out: Output = None,
+    periods: Sequence[str] = ("ano", "ANO"),
+    totals: Sequence[str] = ("area_total", "AREA_TOTAL", "soma"),
+) -> DataFrame:
+    """Publish CSV tables with any states, and give each file's three reports in numbered lines.
+
+    A file is used if it has records, and its header holds exactly one of ``periods`` and one of
+    ``totals``. The others are listed with the reason.
+    """
+    workspace, names = Workspace.of(spark, out), HeaderNames(periods, totals)
+    reason = csv_files.reason_not_to_report(names)
+    files = workspace.landed_files(data_dir).withColumn("reason", reason)
+    workspace.save(files.where(F.isnotnull("reason")).drop("csv_text"), "unused_files")
+    used = files.where(F.isnull("reason")).drop("reason")
+    send_files(used, file_outbox(workspace, "publish_any_layout"), names)
+    lines = reports.file_reports(csv_files.located_records(spread(used), names))
+    return workspace.save(lines, "file_reports")
 
 
 def publish_staged(
@@ -76,6 +127,12 @@ def compact_topic(spark: SparkSession, data_dir: str, out: Output = None) -> Dat
     )
 
 
+def register_payload_schemas(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
+    """Number the record schemas that producers really send, and mark those unfit for consumers."""
+    register = messages.schema_register(read_dataset(spark, data_dir, "topic_messages"))
+    return Workspace.of(spark, out).save(register, "payload_schemas")
+
+
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of time order each source's messages arrive, to choose how long to wait."""
     return traffic.lateness(_log(spark, data_dir))

@@ -1,19 +1,30 @@
 """Jobs from web page to CSV file and topic, and reports on how the scraping goes."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clareira.execution import cached, materialize, spread
+from clareira.execution import cached, materialize, spread, task_count
+from clareira.functions.times import day_of
 from clareira.layout import AMAZON, SOURCE, Layout
-from clareira.operators import fetch_log, messages, pages
-from clareira.operators.csv_files import read_by_position
-from clareira.operators.keyed import not_in
+from clareira.operators import fetch_log, messages, pages, tracing
+from clareira.operators.csv_files import ARRIVAL, read_by_position
+from clareira.operators.keyed import latest, range_of
 from clareira.operators.reshape import unpivot_states
 from clareira.sources import web
-from clareira.sources.datasets import LANDING, read_dataset
-from clareira.sources.source_files import read_source_files, write_source_files
+from clareira.sources.datasets import ARRIVALS, LANDING, read_dataset
+from clareira.sources.outbox import Outbox
+from clareira.sources.source_files import read_source_files, write_tables
+from clareira.sources.tables import AppendTable
 from clareira.workspace import Output, Workspace, read_store
 
+_PAGE_LOG = (
+    f"fetch_id bigint, {SOURCE} bigint, fetched_at timestamp_ntz, status int, outcome string"
+)
+_RUN = f"run_day date, {SOURCE} bigint, used_fetch_id bigint"
+
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_dataset(spark, data_dir, "page_fetches"))
@@ -50,24 +61,40 @@ def page_header_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.header_changes(pages.parse_pages(fetches))
 
 
-def keep_csv_current(parsed: DataFrame, workspace: Workspace, layout: Layout = AMAZON) -> DataFrame:
-    """Write each source's newest table as its CSV file, and return the sources written.
-
-    Failed fetches are listed, and a source without a good one keeps the file it has. The files
-    form a landing folder, so the workspace can be the data folder of a job that loads them.
-    """
-    with cached(pages.latest_or_failed(parsed)) as fetches:
-        workspace.save(pages.failed_fetches(fetches), "failed_fetches")
-        rows = pages.data_rows(fetches.where(F.col("outcome") == "ok"), layout, keep_empty=True)
-        return write_source_files(rows, workspace.path(LANDING), layout.columns, "row_no")
+@contextmanager
+def _new_pages(
+    fetches: DataFrame, log: AppendTable, workspace: Workspace, layout: Layout
+) -> Iterator[DataFrame]:
+    """Parse the fetches that ``log`` lacks. They enter it once the block has dealt with them."""
+    if log.version:
+        unseen = log.lacking(fetches.select(*pages.FETCH_ORDER), ["fetch_id"])
+        recent = fetches.where(range_of(unseen, "fetched_at"))
+        fetches = recent.join(unseen.select("fetch_id"), "fetch_id", "left_semi")
+    with cached(pages.parse_pages(fetches, layout), fill=False) as parsed:
+        yield parsed
+        log.append(parsed)
+    workspace.save(pages.failed_fetches(log.read()), "failed_fetches")
 
 
 def run_scrape_to_csv(
     fetches: DataFrame, workspace: Workspace, layout: Layout = AMAZON
 ) -> DataFrame:
-    """Turn ``fetches`` into one CSV file per source, and return the written files' records."""
-    written = keep_csv_current(pages.parse_pages(fetches, layout), workspace, layout)
-    files = read_source_files(written.select(SOURCE), workspace.path(LANDING))
+    """Keep one CSV file per source current, and return the records of the sources in ``fetches``.
+
+    Only unseen fetches are parsed, and only sources with a newer table are written. Failed fetches
+    are listed. The files form a landing folder, so the workspace can be the data folder of a job
+    that loads, publishes or watches them.
+    """
+    log = workspace.append_table("scraped_pages", _PAGE_LOG)
+    is_first = not log.version
+    folders = {workspace.path(LANDING): None, workspace.path(ARRIVALS): "fetch_id"}
+    with _new_pages(fetches, log, workspace, layout) as parsed:
+        tables = pages.newer_tables(parsed, log.read())
+        write_tables(tables, pages.filled_rows(), layout.columns, folders)
+    good = log.read().where(F.col("outcome") == "ok")
+    asked = good if is_first else good.join(fetches.select("fetch_id"), "fetch_id", "left_semi")
+    sources = asked.select(SOURCE).repartition(task_count(workspace.spark), SOURCE).distinct()
+    files = read_source_files(sources, workspace.path(LANDING))
     return read_by_position(files, layout.schema).drop("is_footer")
 
 
@@ -76,33 +103,44 @@ def scrape_to_csv(spark: SparkSession, data_dir: str, out: Output = None) -> Dat
     return run_scrape_to_csv(_fetches(spark, data_dir), Workspace.of(spark, out))
 
 
+def daily_outbox(workspace: Workspace) -> Outbox:
+    return workspace.outbox("scrape_and_publish", f"{_RUN}, row_no int", _RUN)
+
+
 def run_scrape_and_publish(
     fetches: DataFrame, workspace: Workspace, layout: Layout = AMAZON
 ) -> DataFrame:
     """Scrape ``fetches`` and publish one table per source and day; return what each run sent.
 
-    Parsed pages are kept, so a later call parses only new fetches and can fall back on old tables.
+    Each day's table is landed as a CSV file and published from there, so a later call parses only
+    new fetches, sends only new runs and can fall back on old tables. If a day gets a later table
+    after it was sent, only the messages that differ follow.
     """
-    log = workspace.append_table("parsed_pages", pages.parse_pages(fetches, layout).schema)
-    unseen = not_in(fetches, log.read(), ["fetch_id"]) if log.version else fetches
-    log.append(pages.parse_pages(unseen, layout))
-    parsed = log.read()
-    keep_csv_current(parsed, workspace, layout)
-
-    runs = workspace.save(pages.daily_runs(parsed), "daily_runs")
-    tables = parsed.select(F.col("fetch_id").alias("used_fetch_id"), "rows")
-    rows = pages.data_rows(spread(runs).drop("is_stale").join(tables, "used_fetch_id"), layout)
-    # As in a CSV file, a cell that is not there is sent as an empty text.
-    records = unpivot_states(rows.fillna("", layout.columns), layout)
-    run = ["run_day", SOURCE, "used_fetch_id"]
-    headers = f"run_day date, {SOURCE} bigint, used_fetch_id bigint, row_no int"
-    topic = workspace.topic("scrape_and_publish", headers)
-    topic.publish_new(messages.to_messages(records, layout=layout))
-
-    sent = messages.from_messages(topic.read(), layout=layout).groupBy(*run)
-    empty = F.count_if(F.col(layout.value_field) == "")
-    counts = sent.agg(F.count("*").alias("messages"), empty.alias("empty_values"))
-    report = runs.join(counts, run, "left").select(*runs.columns, "messages", "empty_values")
+    log, folder = workspace.append_table("parsed_pages", _PAGE_LOG), workspace.path("daily_tables")
+    with _new_pages(fetches, log, workspace, layout) as parsed:
+        daily = pages.latest_tables(parsed.withColumn("day", day_of("fetched_at")), [SOURCE, "day"])
+        write_tables(daily, pages.filled_rows(), layout.columns, {folder: "fetch_id"})
+        current = pages.newer_tables(parsed, log.read())
+        write_tables(current, pages.filled_rows(), layout.columns, {workspace.path(LANDING): None})
+
+    runs, day = workspace.save(pages.daily_runs(log.read()), "daily_runs"), ["run_day", SOURCE]
+    schema = f"run_day date, {SOURCE} bigint, messages bigint, empty_values bigint"
+    outbox, counts = daily_outbox(workspace), workspace.keyed_table("sent_counts", schema, day)
+
+    def render(unsent: DataFrame) -> DataFrame:
+        rows = read_by_position(read_source_files(unsent, folder, "used_fetch_id"), layout.schema)
+        # As in a CSV file, a cell that is not there is sent as an empty text.
+        records = unpivot_states(rows.fillna("", layout.columns), layout)
+        return messages.to_messages(records, layout=layout)
+
+    def count(sent: DataFrame) -> None:
+        written = outbox.topic.read().where(range_of(sent, "run_day"))
+        empty = F.count_if(F.col(layout.value_field) == "").alias("empty_values")
+        records = messages.from_messages(written, layout=layout)
+        counts.upsert(records.groupBy(*day).agg(F.count("*").alias("messages"), empty))
+
+    outbox.send(runs.where(F.isnotnull("used_fetch_id")).drop("is_stale"), render, day, day, count)
+    report = runs.join(counts.read(), day, "left").select(*runs.columns, "messages", "empty_values")
     return report.fillna(0, ["messages", "empty_values"])
 
 
@@ -111,6 +149,14 @@ def scrape_and_publish(spark: SparkSession, data_dir: str, out: Output = None) -
     return run_scrape_and_publish(_fetches(spark, data_dir), Workspace.of(spark, out))
 
 
+def trace_page_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each current page's figures through file, topic and table, to where they go wrong."""
+    files, log = (read_dataset(spark, data_dir, name) for name in ("csv_files", "topic_messages"))
+    page_rows = pages.data_rows(pages.latest_tables(pages.parse_pages(_fetches(spark, data_dir))))
+    file_rows = read_by_position(latest(files, [SOURCE], ARRIVAL))
+    return tracing.trace(page_rows, file_rows, messages.on_topic(log), read_store(spark, data_dir))
+
+
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily success, failure and volume of the scraping, per publisher."""
     fetches, sites = (read_dataset(spark, data_dir, name) for name in ("page_fetches", "sites"))

@@ -1,20 +1,30 @@
 """Folders of CSV files: a landing folder of small published tables, or one large table in parts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clareira.layout import SOURCE
 
-_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+SOURCE_SETTING = "spark.clareira.landing.source"
+
+_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
+
+
+def _source_of_file(spark: SparkSession) -> Column:
+    """The number in ``<source>.csv`` or ``<source>_<anything>.csv``, else the session's source."""
+    name = F.col("_metadata.file_name")
+    named = F.regexp_substr(name, F.lit(r"(?i)\A-?[0-9]+(?=_|\.csv\z)")).try_cast("bigint")
+    given = F.lit(spark.conf.get(SOURCE_SETTING, None)).cast("bigint")
+    return F.when(F.lower(name).endswith(".csv"), F.coalesce(named, given))
 
 
 def _as_csv_files(files: DataFrame) -> DataFrame:
     path, changed = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    leading_number = F.regexp_substr("_metadata.file_name", F.lit(r"\A-?[0-9]+"))
-    return files.select(
+    source = _source_of_file(files.sparkSession)
+    return files.where(source.isNotNull()).select(
         F.xxhash64(path, changed).alias("file_id"),
-        F.coalesce(leading_number.try_cast("bigint"), F.lit(0)).alias(SOURCE),
+        source.alias(SOURCE),
         F.convert_timezone(None, F.lit("UTC"), changed).alias("landed_at"),
         F.col("value").alias("csv_text"),
     )
@@ -23,7 +33,9 @@ def _as_csv_files(files: DataFrame) -> DataFrame:
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """The CSV files below ``path``, one row each, shaped like the ``csv_files`` dataset.
 
-    A file belongs to the source whose number its name starts with, or else to source 0.
+    A file's name says whose it is: ``7.csv`` or ``7_monday.csv``. Other CSV files belong to the
+    source that ``spark.clareira.landing.source`` names; without one they are not read, and
+    :func:`unidentified_files` lists them.
     """
     return _as_csv_files(spark.read.text(path, **_WHOLE_FILES))
 
@@ -33,6 +45,12 @@ def watch_landing_folder(spark: SparkSession, path: str, **options: str) -> Data
     return _as_csv_files(spark.readStream.options(**options).text(path, **_WHOLE_FILES))
 
 
+def unidentified_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` of each file in a landing folder that is no source's CSV file."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return files.where(_source_of_file(spark).isNull()).select("path")
+
+
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a table of any size as a folder of CSV parts, each with a header."""
     rows.write.csv(

@@ -1,6 +1,7 @@
 """The input datasets that jobs find in their data folder, as ``<name>.parquet``.
 
-The landed files may also be real ones, in a folder ``csv_files``.
+The landed files may also be real ones, in a folder ``csv_files``. Where there is no message log,
+the ``topics`` that jobs have published to in that folder stand in for it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,12 @@ from clareira.sources.csv_folders import read_landing_folder, watch_landing_fold
 from clareira.sources.folders import exists, is_folder
 
 LANDING = "csv_files"
+# A stream knows a file by its path, so the scraper also lands each new table here, under a new one.
+ARRIVALS = "csv_arrivals"
+TOPICS = "topics"
+
+# By default a file stream skips for good a file that is dated a week before the newest it has seen.
+ANY_AGE = {"maxFileAge": "100000d"}
 _BATCH_BYTES_PER_CORE = 2**30
 
 SCHEMAS = {
@@ -32,33 +39,46 @@ SCHEMAS = {
 }
 
 
-def _is_landing_folder(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return name == LANDING and is_folder(spark, f"{data_dir}/{LANDING}")
+def has_landing_folder(spark: SparkSession, data_dir: str) -> bool:
+    return is_folder(spark, f"{data_dir}/{LANDING}")
+
+
+def _is_published(spark: SparkSession, data_dir: str, name: str) -> bool:
+    is_missing = name == "topic_messages" and not has_dataset(spark, data_dir, name)
+    return is_missing and is_folder(spark, f"{data_dir}/{TOPICS}")
 
 
 def has_dataset(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return exists(spark, f"{data_dir}/{name}.parquet") or _is_landing_folder(spark, data_dir, name)
+    return exists(spark, f"{data_dir}/{name}.parquet")
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    if _is_landing_folder(spark, data_dir, name):
+    if name == LANDING and has_landing_folder(spark, data_dir):
         return read_landing_folder(spark, f"{data_dir}/{LANDING}")
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    reader = spark.read.schema(SCHEMAS[name])
+    if _is_published(spark, data_dir, name):
+        return reader.parquet(f"{data_dir}/{TOPICS}", recursiveFileLookup=True)
+    return reader.parquet(f"{data_dir}/{name}.parquet")
+
+
+def stream_options(spark: SparkSession, in_one_batch: bool = False) -> dict[str, str]:
+    """A backlog is taken in batches that fit the cluster, so a failure repeats only one of them."""
+    limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return ANY_AGE if in_one_batch else {**ANY_AGE, "maxBytesPerTrigger": str(limit)}
 
 
 def stream_dataset(
     spark: SparkSession, data_dir: str, name: str, in_one_batch: bool = False
 ) -> DataFrame:
-    """A dataset as a stream of its files.
-
-    A backlog is taken in batches that fit the cluster, so that a failure repeats only one of them.
-    """
-    limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    options = {} if in_one_batch else {"maxBytesPerTrigger": str(limit)}
-    if _is_landing_folder(spark, data_dir, name):
-        return watch_landing_folder(spark, f"{data_dir}/{LANDING}", **options)
-    path = f"{data_dir}/{name}.parquet"
+    """A dataset as a stream of its files, however old they are when they appear."""
+    options = stream_options(spark, in_one_batch)
+    if name == LANDING and has_landing_folder(spark, data_dir):
+        folder = ARRIVALS if is_folder(spark, f"{data_dir}/{ARRIVALS}") else LANDING
+        return watch_landing_folder(spark, f"{data_dir}/{folder}", **options)
+    reader, path = spark.readStream.schema(SCHEMAS[name]), f"{data_dir}/{name}.parquet"
+    if _is_published(spark, data_dir, name):
+        return reader.options(**options).parquet(f"{data_dir}/{TOPICS}", recursiveFileLookup=True)
     if not is_folder(spark, path):
         # A file stream wants a folder or a glob; the braces make one of a single file's name.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
+    return reader.options(**options).parquet(path)

@@ -9,15 +9,16 @@ import io
 import re
 import sys
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import batched, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clareira.execution import materialize, task_count
@@ -32,9 +33,9 @@ _FILES_PER_FOLDER = 10_000
 _FILES_PER_BATCH = 256
 
 
-def file_name(source: int) -> str:
+def file_name(source: int, version: int | None = None) -> str:
     """Where a source's file lies below the folder; sub-folders keep listings short."""
-    return f"{source // _FILES_PER_FOLDER}/{source}.csv"
+    return f"{source // _FILES_PER_FOLDER}/{source}{'' if version is None else f'_{version}'}.csv"
 
 
 def connect(folder: str) -> tuple[FileSystem, str]:
@@ -43,17 +44,63 @@ def connect(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{host}{quote(path)}")
 
 
-def replace_file(files: FileSystem, path: str, header: bytes, lines: Iterable[bytes]) -> int:
-    """Write a file under a hidden name, then rename it, so nobody sees half. Count its lines."""
+def replace_file(files: FileSystem, path: str, parts: Iterable[bytes]) -> None:
+    """Write a file under a hidden name, then rename it, so nobody sees half."""
     parent, _, name = path.rpartition("/")
-    draft, count = f"{parent}/.{name}.{uuid.uuid4().hex}", 0
+    draft = f"{parent}/.{name}.{uuid.uuid4().hex}"
     files.create_dir(parent)
     with files.open_output_stream(draft, compression=None, buffer_size=2**16) as file:
-        file.write(header)
-        for count, line in enumerate(lines, start=1):
-            file.write(line)
+        for part in parts:
+            file.write(part)
     files.move(draft, path)
-    return count
+
+
+def _header_line(columns: Sequence[str]) -> str:
+    names = io.StringIO()
+    csv.writer(names, lineterminator=LINE_END).writerow(columns)
+    return names.getvalue()
+
+
+def write_tables(
+    tables: DataFrame, rows: Column, columns: Sequence[str], folders: Mapping[str, str | None]
+) -> None:
+    """Write each table, whose ``rows`` are arrays of cells, as a CSV file in each of ``folders``.
+
+    A folder maps to the column that tells a source's files apart there, or to None if each source
+    has one file, which is then replaced.
+    """
+    spark = tables.sparkSession
+    folders = {absolute_path(spark, folder): version for folder, version in folders.items()}
+    for folder in folders:
+        make_folder(spark, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        targets = [(*connect(folder), version) for folder, version in folders.items()]
+        for batch in batches:
+            for table in batch.to_pylist():
+                for files, root, version in targets:
+                    name = file_name(table[SOURCE], table.get(version))
+                    replace_file(files, f"{root}/{name}", [table["content"]])
+            yield batch.select([SOURCE])
+
+    def line(cells: Column) -> Column:
+        record = render_record([F.get(cells, place) for place in range(len(columns))])
+        return F.concat(record, F.lit(LINE_END))
+
+    text = F.concat(F.lit(_header_line(columns)), F.array_join(F.transform(rows, line), ""))
+    versions = [name for name in folders.values() if name]
+    dealt = tables.repartition(task_count(spark), SOURCE, *versions)
+    contents = dealt.select(SOURCE, *versions, text.cast("binary").alias("content"))
+    contents.mapInArrow(write, f"{SOURCE} bigint").write.format("noop").mode("append").save()
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+    """The lines of batches sorted by source, in one array per source and batch."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch[SOURCE])
+        ends = runs.run_ends.to_pylist()
+        for source, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield source, batch["line"][start:end].drop_null()
 
 
 def write_source_files(
@@ -65,21 +112,26 @@ def write_source_files(
     A row whose ``order`` is null stands for a table that has nothing but its header.
     """
     spark = rows.sparkSession
-    folder, names = absolute_path(spark, folder), io.StringIO()
-    csv.writer(names, lineterminator=LINE_END).writerow(columns)
-    header = names.getvalue().encode()
+    folder, header = absolute_path(spark, folder), _header_line(columns).encode()
     make_folder(spark, folder)
 
-    def write_each(lines: Iterator[tuple]) -> Iterator[dict]:
+    def write_each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         files, root = connect(folder)
-        for source, group in groupby(lines, itemgetter(0)):
-            texts = (text for _, text in group if text is not None)
-            count = replace_file(files, f"{root}/{file_name(source)}", header, texts)
-            yield {SOURCE: source, "records": count}
+        for source, stretches in groupby(_stretches(batches), itemgetter(0)):
+            written = {SOURCE: source, "records": 0}
+
+            def parts() -> Iterator[bytes]:
+                yield header
+                for _, lines in stretches:
+                    written["records"] += len(lines)
+                    as_list = pa.ListArray.from_arrays([0, len(lines)], lines)
+                    yield pc.binary_join(as_list, b"")[0].as_py()
+
+            replace_file(files, f"{root}/{file_name(source)}", parts())
+            yield written
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
-        for written in batched(write_each(lines), _FILES_PER_BATCH):
+        for written in batched(write_each(batches), _FILES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(written))
 
     line = F.when(F.isnotnull(order), F.concat(render_record(columns), F.lit(LINE_END)))
@@ -92,23 +144,27 @@ def write_source_files(
     return materialize(in_order.mapInArrow(write, f"{SOURCE} bigint, records bigint"))
 
 
-def read_source_files(sources: DataFrame, folder: str) -> DataFrame:
-    """Add ``csv_text``, the content of each row's source's file."""
+def read_source_files(sources: DataFrame, folder: str, version: str | None = None) -> DataFrame:
+    """Add ``csv_text``, the content of each row's source's file, or of the ``version`` it names.
+
+    The files are read by the tasks that hold the rows, so deal the rows out first.
+    """
     spark = sources.sparkSession
     folder = absolute_path(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = connect(folder)
 
-        def content(source: int) -> bytes:
-            with files.open_input_stream(f"{root}/{file_name(source)}") as file:
+        def content(row: dict) -> bytes:
+            name = file_name(row[SOURCE], row.get(version))
+            with files.open_input_stream(f"{root}/{name}") as file:
                 return file.readall()
 
         for batch in batches:
             for start in range(0, len(batch), _FILES_PER_BATCH):
                 some = batch.slice(start, _FILES_PER_BATCH)
-                texts = pa.array(map(content, some[SOURCE].to_pylist()), pa.string())
+                texts = pa.array(map(content, some.to_pylist()), pa.string())
                 yield some.append_column("csv_text", texts)
 
     schema = f"{sources.schema.toNullable().toDDL()}, csv_text string"
-    return sources.repartition(task_count(spark), SOURCE).mapInArrow(read, schema)
+    return sources.mapInArrow(read, schema)

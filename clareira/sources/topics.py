@@ -1,6 +1,7 @@
 """Topics that jobs publish to and consume from.
 
 A message is a row of ``topic``, ``msg_key`` and ``msg_value``; its other columns travel as headers.
+The topic adds ``sent_at`` and a ``msg_offset``, which is unique and rises with each message.
 """
 
 from abc import ABC, abstractmethod
@@ -8,14 +9,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from clareira.layout import TOPIC
-from clareira.operators.keyed import not_in
-from clareira.sources.folders import find_paths
+from clareira.operators.keyed import latest, not_in, range_of
+from clareira.sources.datasets import stream_options
+from clareira.sources.folders import as_glob, find_paths, make_folder
 
 _MESSAGE = "topic string, msg_key binary, msg_value binary"
+_MESSAGES_PER_CORE_AND_BATCH = 5_000_000
 
 
 class Topic(ABC):
@@ -31,19 +33,19 @@ class Topic(ABC):
         """Append ``messages``, and return only when all of them are written."""
 
     @abstractmethod
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream of ``messages``."""
-
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The messages published so far."""
+    def log(self) -> DataFrame:
+        """The messages published so far, with their offsets and times."""
 
     @abstractmethod
     def read_stream(self) -> DataFrame:
-        """The messages as a stream, from the oldest."""
+        """The log as a stream, from the oldest message."""
+
+    def read(self) -> DataFrame:
+        """The messages as they were given to the topic."""
+        return self.log().select(*self.schema.names)
 
     def is_empty(self) -> bool:
-        return self.read().isEmpty()
+        return self.log().isEmpty()
 
     def publish_new(self, messages: DataFrame) -> None:
         """Append the messages that the topic does not hold yet, so that a retry sends none twice.
@@ -53,31 +55,57 @@ class Topic(ABC):
         identity = [*self.headers.names, "msg_key"]
         self.publish(messages if self.is_empty() else not_in(messages, self.read(), identity))
 
+    def unsent(self, messages: DataFrame, headers: Sequence[str]) -> DataFrame:
+        """The ``messages`` that differ from the last one sent with the same key and ``headers``."""
+        place = [*headers, "msg_key"]
+        sent = self.log().where(range_of(messages, headers[0]))
+        last = latest(sent.select(*place, "msg_offset", "msg_value"), place, ["msg_offset"])
+        return messages.join(last, [*place, "msg_value"], "left_anti")
+
     def _addressed(self, messages: DataFrame) -> DataFrame:
         return messages.withColumn("topic", F.lit(self.name)).select(*self.schema.names)
 
 
 class FolderTopic(Topic):
-    """A topic kept as a Parquet folder. Write to it in batches or as a stream, but not both."""
+    """One producer's part of a topic that is kept as Parquet files below ``folder``.
+
+    Each write goes to ``<producer>/first_offset=<n>``, and takes offsets above all earlier ones of
+    the topic, in the order of its partitions and rows. Producers must take turns.
+    """
 
-    def __init__(self, spark: SparkSession, headers: str, path: str, name: str = TOPIC):
+    def __init__(self, spark: SparkSession, headers: str, folder: str, producer: str, name: str):
         super().__init__(spark, headers, name)
-        self.path = path
+        self.folder, self.path = folder, f"{folder}/{producer}"
+        self._logged = f"{self.schema.toDDL()}, msg_offset bigint, sent_at timestamp_ntz"
+        make_folder(spark, self.path)
 
     def publish(self, messages: DataFrame) -> None:
-        self._addressed(messages).write.mode("append").parquet(self.path)
-
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        return self._addressed(messages).writeStream.format("parquet").option("path", self.path)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        first = self._next_offset()
+        stamps = {
+            "msg_offset": first + F.monotonically_increasing_id(),
+            "sent_at": F.convert_timezone(None, F.lit("UTC"), F.current_timestamp()),
+        }
+        stamped = self._addressed(messages).withColumns(stamps)
+        stamped.write.parquet(f"{self.path}/first_offset={first}")
+
+    def log(self) -> DataFrame:
+        reader = self.spark.read.schema(self._logged)
+        return reader.parquet(as_glob(self.path), recursiveFileLookup=True)
 
     def read_stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
+        reader = self.spark.readStream.schema(self._logged).options(**stream_options(self.spark))
+        return reader.parquet(as_glob(self.path), recursiveFileLookup=True)
 
     def is_empty(self) -> bool:
-        return not find_paths(self.spark, self.path, "*.parquet")
+        return not find_paths(self.spark, self.path, "*/*.parquet")
+
+    def _next_offset(self) -> int:
+        writes = find_paths(self.spark, self.folder, "*/first_offset=*")
+        if not writes:
+            return 0
+        first, path = max((int(parts[-1].partition("=")[2]), "/".join(parts)) for parts in writes)
+        offsets = self.spark.read.schema("msg_offset bigint").parquet(as_glob(path))
+        return (offsets.agg(F.max("msg_offset")).first()[0] or first) + 1
 
 
 class KafkaTopic(Topic):
@@ -86,26 +114,24 @@ class KafkaTopic(Topic):
     def __init__(self, spark: SparkSession, headers: str, servers: str, name: str = TOPIC):
         super().__init__(spark, headers, name)
         self.options = {"kafka.bootstrap.servers": servers, "includeHeaders": "true"}
+        cores = spark.sparkContext.defaultParallelism
+        # A few keys fill only a few Kafka partitions, so each is read by several tasks.
+        self.read_options = {"startingOffsets": "earliest", "minPartitions": cores}
+        self.stream_options = {"maxOffsetsPerTrigger": _MESSAGES_PER_CORE_AND_BATCH * cores}
 
     def publish(self, messages: DataFrame) -> None:
-        self._records(messages).write.format("kafka").options(**self.options).save()
+        records = to_kafka_records(self._addressed(messages), self.headers.names)
+        records.write.format("kafka").options(**self.options).save()
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        return self._records(messages).writeStream.format("kafka").options(**self.options)
-
-    def read(self) -> DataFrame:
+    def log(self) -> DataFrame:
         return self._load(self.spark.read)
 
     def read_stream(self) -> DataFrame:
-        return self._load(self.spark.readStream)
-
-    def _records(self, messages: DataFrame) -> DataFrame:
-        return to_kafka_records(self._addressed(messages), self.headers.names)
+        return self._load(self.spark.readStream.options(**self.stream_options))
 
     def _load(self, reader) -> DataFrame:
-        reader = reader.format("kafka").options(**self.options)
-        records = reader.load(subscribe=self.name, startingOffsets="earliest")
-        return from_kafka_records(records, self.headers)
+        reader = reader.format("kafka").options(**self.options, **self.read_options)
+        return from_kafka_records(reader.load(subscribe=self.name), self.headers)
 
 
 def to_kafka_records(messages: DataFrame, headers: Sequence[str]) -> DataFrame:
@@ -122,20 +148,21 @@ def to_kafka_records(messages: DataFrame, headers: Sequence[str]) -> DataFrame:
     )
 
 
-def from_kafka_records(
-    records: DataFrame, headers: StructType, max_partitions: int = 4096
-) -> DataFrame:
+def from_kafka_records(records: DataFrame, headers: StructType) -> DataFrame:
     """Records of the Kafka source in the shape of the ``topic_messages`` dataset.
 
-    ``msg_offset`` folds in the partition, so it is unique in the topic and rises for each key.
+    Kafka's offsets count within a partition only. ``msg_offset`` is therefore a struct of time,
+    partition and offset: the last two identify a message, and the time orders it among those of
+    other partitions. Let the broker set the times (``LogAppendTime``), so that they never fall.
     """
 
     def header(name: str):
         entries = F.filter("headers", lambda entry: entry["key"] == name)
         return F.try_element_at(entries, F.lit(-1))["value"].cast("string")
 
+    place = F.struct(F.unix_millis("timestamp").alias("millis"), "partition", "offset")
     return records.select(
-        (F.col("offset") * max_partitions + F.col("partition")).alias("msg_offset"),
+        place.alias("msg_offset"),
         "topic",
         *[header(field.name).try_cast(field.dataType).alias(field.name) for field in headers],
         F.convert_timezone(None, F.lit("UTC"), "timestamp").alias("sent_at"),

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clareira.execution import cached, spread
-from clareira.functions.cells import clean, empty_to_null
+from clareira.functions.cells import clean, count_true, empty_to_null
 from clareira.layout import AMAZON, SOURCE, Layout
 from clareira.operators import messages, pages, store
 from clareira.operators.reshape import clean_for_store
+from clareira.plans import scraping
 from clareira.plans.loading import open_store
 from clareira.plans.messaging import STAGED_HEADERS, publish_staged
+from clareira.sources import web
 from clareira.sources.datasets import stream_dataset
 from clareira.sources.staging import Staging, StagingFiles
 from clareira.sources.tables import KeyedTable
@@ -33,45 +35,70 @@ def newest_cells(order: Sequence[str], layout: Layout) -> list[Column]:
     return [*states, F.max(versioned(layout.total)).alias(layout.total)]
 
 
+def _versions_of(cells: DataFrame, layout: Layout) -> DataFrame:
+    """Of rows of :func:`newest_cells`, what places each cell in order, and their ``messages``."""
+    return cells.withColumns({name: F.col(name).dropFields("text") for name in layout.measures})
+
+
+def _store_newer_cells(
+    cells: DataFrame, versions: KeyedTable, table: KeyedTable, tag: str, layout: Layout
+) -> None:
+    """Write those of a batch's ``cells`` that are newer than the ``versions`` stored before.
+
+    Every other cell keeps what the table holds, whoever wrote it.
+    """
+    key, known = list(layout.key), F.col("known")
+    seen = versions.matching(cells.select(*key))
+    both = cells.join(seen.select(*key, F.struct("*").alias("known")), key, "left")
+    version = {name: F.col(name).dropFields("text") for name in layout.measures}
+    is_newer = {
+        name: F.isnotnull(name) & F.coalesce(version[name] > known[name], F.lit(True))
+        for name in layout.measures
+    }
+    changed = both.where(count_true(is_newer) > 0)
+    old = table.matching(cells.select(*key)).select(*key, F.struct(*layout.measures).alias("old"))
+    texts = {
+        name: F.when(newer, clean(empty_to_null(f"{name}.text"))).otherwise(F.col("old")[name])
+        for name, newer in is_newer.items()
+    }
+    table.upsert(changed.join(old, key, "left").withColumns(texts), tag)
+    newest = {name: F.greatest(version[name], known[name]) for name in layout.measures}
+    count = F.col("messages") + F.coalesce(known["messages"], F.lit(0))
+    versions.upsert(both.withColumns({**newest, "messages": count}), tag)
+
+
+def _gather(records: DataFrame, order: Sequence[str], layout: Layout) -> DataFrame:
+    cells = newest_cells(order, layout)
+    return records.groupBy(*layout.key).agg(*cells, F.count("*").alias("messages"))
+
+
 def merge_cells(
     stream: DataFrame, table: KeyedTable, workspace: Workspace, layout: Layout = AMAZON
 ) -> None:
     """Merge a topic into ``table`` cell by cell: the highest offset of each cell wins.
 
-    Spark's state holds the newest cells of each key, so late and repeated messages change nothing.
+    A second table holds each cell's offset, so late and repeated messages change nothing.
     Messages that cannot be stored go to a quarantine table.
     """
-    sent = (
-        messages.plain_records(stream, layout, messages.KEYED, known_state=True)
-        .groupBy(*layout.key)
-        .agg(*newest_cells(["msg_offset"], layout))
-    )
 
-    texts = {name: clean(empty_to_null(f"{name}.text")) for name in layout.measures}
-    was_sent = {f"sent_{name}": F.isnotnull(name) for name in layout.measures}
-    cells = {
-        name: F.when(F.col(f"sent_{name}"), F.col(name)).otherwise(F.col(f"old.{name}"))
-        for name in layout.measures
-    }
+    def cells_of(batch: DataFrame) -> DataFrame:
+        records = messages.plain_records(batch, layout, messages.KEYED, known_state=True)
+        return _gather(records, ["msg_offset"], layout)
 
-    def merge(batch: DataFrame, _: str) -> None:
-        with cached(batch.withColumns(texts | was_sent)) as changed:
-            stored = table.matching(changed.select(*layout.key))
-            old = stored.select(*layout.key, F.struct(*layout.measures).alias("old"))
-            table.upsert(changed.join(old, list(layout.key), "left").withColumns(cells))
+    def skipped(batch: DataFrame) -> DataFrame:
+        is_storable = messages.is_usable(layout, messages.KEYED, known_state=True)
+        return batch.where(~is_storable).withColumn("is_corrupt", messages.is_corrupt(layout))
 
-    is_storable = messages.is_usable(layout, messages.KEYED, known_state=True)
-    skipped = stream.where(~is_storable).withColumn("is_corrupt", messages.is_corrupt(layout))
-    quarantine = workspace.append_table("skipped_messages", skipped.schema)
+    schema = _versions_of(cells_of(stream), layout).schema
+    offsets = workspace.keyed_table(f"{workspace.store_name}_offsets", schema, layout.key)
+    quarantine = workspace.append_table("skipped_messages", skipped(stream).schema)
 
-    def set_aside(batch: DataFrame, tag: str) -> None:
-        quarantine.append_new(batch, ["msg_offset"], tag)
+    def handle(batch: DataFrame, tag: str) -> None:
+        quarantine.append_new(skipped(batch), ["msg_offset"], tag)
+        with cached(cells_of(batch), fill=False) as cells:
+            _store_newer_cells(cells, offsets, table, tag, layout)
 
-    drain(
-        workspace.spark,
-        each_batch(sent, workspace.checkpoint("merge_cells"), merge, "update"),
-        each_batch(skipped, workspace.checkpoint("skipped_messages"), set_aside),
-    )
+    drain(workspace.spark, each_batch(stream, workspace.checkpoint("merge_cells"), handle))
 
 
 def stream_upsert(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
@@ -81,6 +108,51 @@ def stream_upsert(spark: SparkSession, data_dir: str, out: Output = None) -> Dat
     return table.read()
 
 
+def merge_runs(
+    stream: DataFrame, table: KeyedTable, workspace: Workspace, layout: Layout = AMAZON
+) -> KeyedTable:
+    """Merge the messages of daily runs into ``table``: the latest run's last row of a key wins.
+
+    Returns the table of each cell's run and each key's count of messages. Records without a key go
+    to a table of their own.
+    """
+    records = messages.from_messages(stream.where(F.isnotnull("run_day")), layout=layout)
+
+    def cells_of(batch: DataFrame) -> DataFrame:
+        keyed = batch.where(store.has_key(layout)).withColumn(layout.period, clean(layout.period))
+        return _gather(keyed, ["run_day", "row_no", "msg_offset"], layout)
+
+    schema = _versions_of(cells_of(records), layout).schema
+    runs = workspace.keyed_table(f"{workspace.store_name}_runs", schema, layout.key)
+    rejected = workspace.append_table("rejected_run_records", records.schema)
+
+    def handle(batch: DataFrame, tag: str) -> None:
+        rejected.append(store.keyless(batch, layout), tag)
+        with cached(cells_of(batch), fill=False) as cells:
+            _store_newer_cells(cells, runs, table, tag, layout)
+
+    drain(workspace.spark, each_batch(records, workspace.checkpoint("merge_runs"), handle))
+    return runs
+
+
+def daily_chain_to_store(
+    spark: SparkSession, data_dir: str, out: Output = None, transport: web.Transport | None = None
+) -> DataFrame:
+    """The whole daily chain: scrape pages, land and publish their tables, and store the topic.
+
+    Recorded fetches stand in for the web, unless a ``transport`` is given to request the listed
+    sites. Each row comes with the day on which it was last sent and its count of messages.
+    """
+    workspace, table = open_store(spark, data_dir, out)
+    if transport:
+        scraping.fetch_pages(spark, data_dir, workspace, transport)
+    scraping.scrape_and_publish(spark, workspace.folder if transport else data_dir, workspace)
+    runs = merge_runs(scraping.daily_outbox(workspace).topic.read_stream(), table, workspace)
+    day = F.col(AMAZON.total)["run_day"].alias("sent_day")
+    sent = runs.read().select(*table.key, day, "messages")
+    return table.read().join(sent, table.key, "left").fillna(0, ["messages"])
+
+
 def merge_rows(
     records: DataFrame, table: KeyedTable, workspace: Workspace, layout: Layout = AMAZON
 ) -> None:
@@ -130,8 +202,8 @@ def staging_to_store(
 def store_scraped(fetches: DataFrame, workspace: Workspace, layout: Layout = AMAZON) -> KeyedTable:
     """Upsert the rows of a stream of fetched pages; a late fetch never overwrites a newer one.
 
-    Each row keeps the fetch and place that it came from. Failed pages and rows without a key go
-    to tables of their own.
+    The table returned keeps the fetch and place that each row came from, and the workspace's keyed
+    table gets the newer rows too. Failed pages and rows without a key go to tables of their own.
     """
     order = [*pages.FETCH_ORDER, "row_no"]
     shape = pages.parse_pages(fetches, layout)
@@ -139,7 +211,8 @@ def store_scraped(fetches: DataFrame, workspace: Workspace, layout: Layout = AMA
     def table_rows(parsed: DataFrame) -> DataFrame:
         return pages.data_rows(parsed, layout).select(SOURCE, *layout.columns, *order)
 
-    table = workspace.keyed_table("scraped_store", table_rows(shape).schema, layout.key)
+    name, stored = f"{workspace.store_name}_scraped", workspace.store(layout=layout)
+    table = workspace.keyed_table(name, table_rows(shape).schema, layout.key)
     rejected = workspace.append_table("rejected_page_rows", table_rows(shape).schema)
     failed = workspace.append_table("failed_pages", pages.failed_fetches(shape).schema)
 
@@ -147,7 +220,9 @@ def store_scraped(fetches: DataFrame, workspace: Workspace, layout: Layout = AMA
         with cached(pages.parse_pages(spread(batch), layout)) as parsed:
             failed.append(pages.failed_fetches(parsed), tag)
             rejected.append(store.keyless(table_rows(parsed), layout), tag)
-            table.upsert_newer(store.newest_rows(table_rows(parsed), order, layout), order)
+            rows = store.newest_rows(table_rows(parsed), order, layout)
+            table.upsert_newer(rows, order)
+            stored.upsert(table.matching(rows.select(*layout.key, *order)), tag)
 
     drain(workspace.spark, each_batch(fetches, workspace.checkpoint("store_scraped"), handle))
     return table

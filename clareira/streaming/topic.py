@@ -1,31 +1,54 @@
 """Streams into and out of the topic."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clareira.execution import spread
+from clareira.execution import cached
 from clareira.layout import AMAZON, SOURCE, Layout
 from clareira.operators import history, messages
+from clareira.operators.csv_files import HeaderNames, can_publish
 from clareira.operators.keyed import latest
-from clareira.plans.messaging import FILE_HEADERS, file_messages
-from clareira.sources.datasets import read_dataset, stream_dataset
+from clareira.plans.messaging import file_outbox, send_files
+from clareira.sources.datasets import stream_dataset
 from clareira.sources.topics import Topic
 from clareira.streaming.runner import drain, each_batch, message_stream
 from clareira.workspace import Output, Workspace
 
+_OLD_AND_NEW = "old_value string, new_value string"
+
+
+def publish_landed(
+    files: DataFrame, workspace: Workspace, names: HeaderNames, layout: Layout = AMAZON
+) -> Topic:
+    """Publish each file of a stream once, and list those without a period or a total."""
+    outbox = file_outbox(workspace, "stream_publish")
+    unsendable = workspace.append_table("unsendable_files", files.drop("csv_text").schema)
+
+    def handle(batch: DataFrame, tag: str) -> None:
+        unsendable.append(batch.where(~can_publish(names)), tag)
+        send_files(batch, outbox, names, layout)
 
-def publish_landed(files: DataFrame, workspace: Workspace, layout: Layout = AMAZON) -> Topic:
-    """Publish each file of a stream once; the checkpoint remembers which have been sent."""
-    topic = workspace.topic("stream_publish", FILE_HEADERS)
-    writer = topic.stream_writer(file_messages(files, layout))
-    drain(workspace.spark, writer.option("checkpointLocation", workspace.checkpoint("publish")))
-    return topic
+    drain(workspace.spark, each_batch(files, workspace.checkpoint("publish"), handle))
+    return outbox.topic
 
 
-def stream_publish(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
-    """Publish each newly landed CSV file as keyed messages, and decode what the topic holds."""
-    files = stream_dataset(spark, data_dir, "csv_files")
-    files = spread(files, read_dataset(spark, data_dir, "csv_files"))
-    sent = messages.from_messages(publish_landed(files, Workspace.of(spark, out)).read())
+def stream_publish(
+    spark: SparkSession,
+    data_dir: str,
+    out: Output = None,
+    periods: Sequence[str] = (),
+    totals: Sequence[str] = (),
+) -> DataFrame:
+    """Publish each newly landed CSV file as keyed messages, and decode what the topic holds.
+
+    ``periods`` and ``totals`` list what the files may call those columns.
+    """
+    workspace, names = Workspace.of(spark, out), HeaderNames.of(AMAZON, periods, totals)
+    workspace.list_unidentified_files(data_dir)
+    topic = publish_landed(stream_dataset(spark, data_dir, "csv_files"), workspace, names)
+    sent = messages.from_messages(topic.read())
     period, state, value, total = AMAZON.record_fields
     return sent.select("file_id", SOURCE, "row_no", state, period, value, total)
 
@@ -37,18 +60,21 @@ def consume(stream: DataFrame, workspace: Workspace, layout: Layout = AMAZON) ->
     Repeats are recognised from the tables themselves, so the stream holds no growing state.
     """
     columns = ["msg_offset", SOURCE, "sent_at", *layout.record_fields, "is_corrupt"]
-
-    def decoded(rows: DataFrame) -> DataFrame:
-        return messages.decode(rows, layout).select(*columns)
-
-    records = workspace.append_table("decoded_records", decoded(stream).schema)
+    is_corrupt = F.col("is_corrupt")
+    # Only corrupt messages keep their bytes, so that the decoded batch is small enough to hold.
+    raw = {name: F.when(is_corrupt, F.col(name)) for name in ("msg_key", "msg_value")}
+    decoded = messages.decode(stream, layout).withColumns(raw)
+    records = workspace.append_table("decoded_records", decoded.select(*columns).schema)
     quarantine = workspace.append_table("corrupt_messages", stream.schema)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        quarantine.append_new(batch.where(messages.is_corrupt(layout)), ["msg_offset"], tag)
-        records.append_new(decoded(batch), ["msg_offset"], tag)
+        # The records are written last, so they alone tell which messages are new.
+        with cached(batch.distinct(), fill=False) as once:
+            fresh = records.lacking(once, ["msg_offset"])
+            quarantine.append(fresh.where(is_corrupt), tag)
+            records.append(fresh, tag)
 
-    drain(workspace.spark, each_batch(stream, workspace.checkpoint("consume"), handle))
+    drain(workspace.spark, each_batch(decoded, workspace.checkpoint("consume"), handle))
     return records.read()
 
 
@@ -62,19 +88,19 @@ def follow_changes(stream: DataFrame, workspace: Workspace, layout: Layout = AMA
     """Append the messages that bring a new cell or a new value to a table, and return that table.
 
     Batches must come in offset order for each cell, as they do from Kafka; within a batch any
-    order will do.
+    order will do. A message from before its cell's last change goes to ``overtaken_messages``.
     """
     cell = [*layout.key, layout.state_field]
     records = messages.plain_records(stream, layout).select(*cell, "msg_offset", layout.value_field)
-    schema = (
-        f"msg_offset bigint, {SOURCE} bigint, {layout.period} string, "
-        f"{layout.state_field} string, old_value string, new_value string"
-    )
+    schema = f"{records.select('msg_offset', *cell).schema.toDDL()}, {_OLD_AND_NEW}"
     changes = workspace.append_table("changed_cells", schema)
+    overtaken = workspace.append_table("overtaken_messages", records.schema)
     last_changes = workspace.keyed_table("last_changes", schema, cell)
 
     def handle(batch: DataFrame, tag: str) -> None:
         known = last_changes.matching(batch.select(*cell))
+        if last_changes.version and not last_changes.find(tag):
+            overtaken.append(history.overtaken(batch, known, layout), tag)
         found = changes.append(history.changed_cells(batch, known, layout), tag)
         last_changes.upsert(latest(found, cell, ["msg_offset"]), tag)
 
@@ -85,5 +111,5 @@ def follow_changes(stream: DataFrame, workspace: Workspace, layout: Layout = AMA
 def stream_changed_cells(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Reduce the daily re-sends to real changes: only new cells and changed values pass."""
     workspace = Workspace.of(spark, out)
-    # The files of a backlog need not be listed in the order of their offsets.
+    # The files of a backlog need not be listed in offset order; Kafka's batches are always bounded.
     return follow_changes(message_stream(workspace, data_dir, in_one_batch=True), workspace)

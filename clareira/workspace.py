@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,10 @@ from pyspark.sql.types import StructType
 
 from clareira.execution import fresh_folder
 from clareira.layout import AMAZON, SOURCE, TOPIC, Layout
-from clareira.sources.datasets import read_dataset
+from clareira.sources.csv_folders import unidentified_files
+from clareira.sources.datasets import LANDING, TOPICS, has_landing_folder, read_dataset
 from clareira.sources.folders import absolute_path, exists
+from clareira.sources.outbox import Outbox
 from clareira.sources.tables import AppendTable, KeyedTable, ensure_namespace
 from clareira.sources.topics import FolderTopic, KafkaTopic, Topic
 
@@ -86,8 +89,25 @@ class Workspace:
         """The topic that ``job`` publishes to, with the given header columns."""
         if self.kafka_servers:
             return KafkaTopic(self.spark, headers, self.kafka_servers, self.topic_name)
-        path = self.path(f"topics/{self.topic_name}/{job}")
-        return FolderTopic(self.spark, headers, path, self.topic_name)
+        folder = self.path(f"{TOPICS}/{self.topic_name}")
+        return FolderTopic(self.spark, headers, folder, job, self.topic_name)
+
+    def outbox(self, job: str, headers: str, unit: str) -> Outbox:
+        """The topic of ``job`` and its record of sent units, whose key has the DDL ``unit``."""
+        topic_name = re.sub(r"\W", "_", self.topic_name)
+        names = (f"{job}_{topic_name}_{state}" for state in ("begun", "finished"))
+        return Outbox(self.topic(job, headers), *(self.append_table(name, unit) for name in names))
+
+    def landed_files(self, data_dir: str) -> DataFrame:
+        """The ``csv_files`` of a data folder, after listing those that cannot be read."""
+        self.list_unidentified_files(data_dir)
+        return read_dataset(self.spark, data_dir, LANDING)
+
+    def list_unidentified_files(self, data_dir: str) -> None:
+        if has_landing_folder(self.spark, data_dir):
+            strays = unidentified_files(self.spark, f"{data_dir}/{LANDING}")
+            if count := self.save(strays, "unidentified_files").count():
+                log.warning("%d landed files are not named <source>.csv and were not read", count)
 
     def _place(self, name: str) -> tuple[str, str]:
         ensure_namespace(self.spark, self.namespace, self.path("tables"))

@@ -136,10 +136,8 @@ def name_cells(folder):
 
 
 def cell_text(folder):
-    for fetch in read_records(folder, "page_fetches"):
-        if fetch["status"] == 200:
-            page = fetch["page_bytes"]
-            yield fetch["fetch_id"], None if page is None else text_of(page_tree(page))
+    rows = extract_html_table(folder)
+    return [(fetch, row_no, *cell) for fetch, _, row_no, cells in rows for cell in enumerate(cells)]
 
 
 def page_header_changes(folder):
@@ -172,6 +170,71 @@ def scrape_and_publish(folder):
         yield source, day, used and used["fetch_id"], stale, len(values), values.count(None)
 
 
+def daily_chain_to_store(folder):
+    stored = (list(row.values()) for row in read_records(folder, "stored_rows"))
+    table = {(row[0], row[1]): (*row[2:], None, 0) for row in stored}
+    tables = {fetch["fetch_id"]: fetch["table"] for fetch in fetches(folder)}
+    for source, day, used, *_ in scrape_and_publish(folder):
+        for period, *cells in (map(clean, row) for row in data_rows(tables.get(used, []))):
+            if period:
+                count = table.get((source, period), [0])[-1]
+                table[source, period] = (*cells, day, count + 9)
+    return [(*key, *row) for key, row in table.items()]
+
+
+def trace_page_to_store(folder):
+    def yearly(source, rows):
+        for period, *cells in rows:
+            if re.fullmatch("[0-9]{4}", clean(period) or ""):
+                for state, cell in zip(STATES, cells):
+                    yield (source, int(clean(period)), state), number(cell)
+
+    pages, landed, sent, stored = {}, {}, {}, {}
+    for source, _, *cells in scrape_to_csv(folder):
+        pages.update(yearly(source, [cells]))
+    for file in latest_files(folder):
+        landed.update(yearly(file["source_id"], map(by_position, file["records"])))
+    for _, message in sorted(topic_log(folder).items()):
+        period, state, value, _ = plain_texts(message["msg_value"]) or [""] * 4
+        if re.fullmatch("[0-9]{4}", clean(period)):
+            sent[message["source_id"], int(clean(period)), state] = number(value)
+    for source, *cells in (row.values() for row in read_records(folder, "stored_rows")):
+        if clean(cells[0]) == cells[0]:
+            stored.update(yearly(source, [cells]))
+    for cell, value in pages.items():
+        later = {"file": landed.get(cell), "topic": sent.get(cell), "store": stored.get(cell)}
+        broken = next((stage for stage, other in later.items() if other != value), None)
+        yield *cell, value, *later.values(), broken
+
+
+def publish_and_report_any_layout(folder):
+    for file in files(folder):
+        header, records = file["header"] or [], file["records"]
+        periods = [name for name in header if name in ("ano", "ANO")]
+        totals = [name for name in header if name in ("area_total", "AREA_TOTAL", "soma")]
+        if not records or len(periods) != 1 or len(totals) != 1:
+            continue
+        places = {name: place for place, name in enumerate(header)}
+        *body, footer = [
+            {name: (record[place:] or [""])[0] or None for name, place in places.items()}
+            for record in records
+        ]
+        sums = defaultdict(int)
+        for row in (row for row in body if row[periods[0]] is not None):
+            sums[clean(row[periods[0]])] += number(row[totals[0]]) or 0
+        bands = {max(sums.values(), default=0): "max", min(sums.values(), default=0): "min"}
+        lines = [("period", key, sums[key], bands.get(sums[key], "within")) for key in sorted(sums)]
+        for name in sorted(places.keys() - periods, key=places.get):
+            change = number(footer[name])
+            tag = None if change is None else "decrease" if change < 0 else "no_decrease"
+            lines.append(("variation", name, change, tag))
+        for name in sorted(places.keys() - {*periods, *totals}):
+            figures = [number(row[name]) for row in body if number(row[name]) is not None]
+            lines.append(("state", name, sum(figures) if figures else None, None))
+        for line_no, line in enumerate(lines, start=1):
+            yield file["file_id"], file["source_id"], line_no, *line
+
+
 def stream_scrape_to_store(folder):
     table = {}
     for fetch in fetches(folder):
@@ -381,6 +444,36 @@ def lenient_texts(payload):
     return None
 
 
+def payload_schema(payload):
+    names = {str: "string", int: "integer", type(None): "null"}
+    try:
+        text = (payload or b"").decode().strip()
+        try:
+            pairs = json.loads(text, object_pairs_hook=tuple)
+        except ValueError:
+            tree = ast.parse(text, mode="eval").body
+            pairs = tuple(zip(*(map(ast.literal_eval, side) for side in (tree.keys, tree.values))))
+        if isinstance(pairs, tuple) and len(dict(pairs)) == len(pairs):
+            return ",".join(f"{name}:{names[type(value)]}" for name, value in sorted(pairs))
+    except (ValueError, SyntaxError, AttributeError, KeyError):
+        pass
+    return None
+
+
+def register_payload_schemas(folder):
+    log = {(one["msg_offset"], one["topic"]): one for one in read_records(folder, "topic_messages")}
+    groups, versions = defaultdict(list), defaultdict(int)
+    for (_, topic), message in sorted(log.items()):
+        groups[topic, payload_schema(message["msg_value"])].append(message)
+    for (topic, schema), found in groups.items():
+        versions[topic] += schema is not None
+        fits = {f"{name}:string" for name in FIELDS} <= set((schema or "").split(","))
+        offsets = found[0]["msg_offset"], found[-1]["msg_offset"]
+        sources = len({message["source_id"] for message in found})
+        version = None if schema is None else versions[topic]
+        yield topic, schema, version, *offsets, len(found), sources, fits
+
+
 def recover_corrupt_messages(folder):
     for offset, message in topic_log(folder).items():
         if not plain_texts(message["msg_value"]):

@@ -1,6 +1,7 @@
 """What the batch jobs leave in their workspace, and that running them again is safe."""
 
 from collections import Counter
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,8 +48,11 @@ def without_purged(rows):
 
 
 def test_a_failed_scrape_is_reported_and_leaves_the_older_file(spark, workspace, tmp_path):
+    ids = count()
+
     def scrape(part, *answers):
-        fetches = [(source, source, "url", awkward.STARTS[0], *rest) for source, *rest in answers]
+        moment = awkward.STARTS[0]
+        fetches = [(next(ids), source, "url", moment, *rest) for source, *rest in answers]
         data = write_datasets(tmp_path / part, {"page_fetches": fetches})
         return scraping.scrape_to_csv(spark, data, workspace).select("source_id", "ano")
 
@@ -147,6 +151,19 @@ def test_a_stopped_upsert_loses_no_feed_entry_and_a_second_changes_nothing(spark
     assert output(workspace, "rejected_rows").count() > 0
 
 
+def test_rows_staged_after_a_crash_reach_the_feed_and_the_table(spark, workspace, tmp_path):
+    def stage(part, period):
+        row = (1, awkward.STARTS[0], part + 1, period, *["5"] * 10)
+        return write_datasets(tmp_path / "data", {"staged_rows": [row]}, part)
+
+    with pytest.raises(RuntimeError, match="made up"):
+        loading.upsert_change_feed(spark, stage(0, "2020"), Crashing(spark, workspace.folder))
+    assert stored(workspace) == []
+    feed = loading.upsert_change_feed(spark, stage(1, "2021"), workspace)
+    assert rows_of(feed.select("ano", "action")) == [("2020", "insert"), ("2021", "insert")]
+    assert [row[1] for row in stored(workspace)] == ["2020", "2021"]
+
+
 def test_a_sync_reports_the_keys_that_it_deletes(spark, workspace, data):
     synced = rows_of(loading.sync_store_to_latest(spark, data, workspace))
     gone = {row[:2] for row in first_rows(data)} - {row[:2] for row in synced}

@@ -106,13 +106,43 @@ def test_a_first_load_needs_only_a_csv_file_and_purges_when_told(spark, land, tm
         return rows_of(spark.table("first_load.areas").select("source_id", "ano"))
 
     data, out = land("table.csv", "2020", "2021,n/d", "Var. 2020-2021"), str(tmp_path / "out")
-    assert run("load_and_report") == [(0, "2020"), (0, "2020-2021"), (0, "2021")]
+    assert run("load_and_report") == []
+    assert spark.read.parquet(f"{out}/unidentified_files").first().path.endswith("/table.csv")
+    assert run("load_and_report", "--source", "0") == [(0, "2020"), (0, "2020-2021"), (0, "2021")]
     assert f"Outputs are in file:{out}" in capsys.readouterr().out
     assert run("audit_and_purge", "--answer", "s") == [(0, "2020"), (0, "2020-2021")]
     with pytest.raises(SystemExit, match="takes no --answer"):
         run("read_csv_fixed", "--answer", "s")
 
 
+def test_a_file_with_other_names_is_published_and_printed_in_order(spark, tmp_path, capsys):
+    (tmp_path / "csv_files").mkdir()
+    newest_first = [TABLE[0], *TABLE[4:0:-1], TABLE[5]]
+    (tmp_path / "csv_files" / "7.csv").write_text("\n".join(map(",".join, newest_first)))
+    places = ["--data", str(tmp_path), "--out", str(tmp_path / "out")]
+    names = ["--periods", "Year", "--totals", "Sum", "Total", "--where", "source_id = 7"]
+    options = cli.parse_arguments(["run", "publish_and_report_any_layout", *places, *names])
+    for _ in range(2):
+        cli.run_job(spark, options)
+    lines = capsys.readouterr().out.splitlines()
+    printed = [line.replace(" ", "").split("|")[4:8] for line in lines]
+    assert printed[3:12] == [
+        ["period", "2019", "1500", "max"],
+        ["period", "2020", "800", "within"],
+        ["period", "2021", "500", "within"],
+        ["period", "2022", "400", "min"],
+        ["variation", "West", "-25", "decrease"],
+        ["variation", "East", "0", "no_decrease"],
+        ["variation", "Sum", "-20", "decrease"],
+        ["state", "East", "500", "NULL"],
+        ["state", "West", "2700", "NULL"],
+    ]
+    sent = rows_of(read_dataset(spark, str(tmp_path / "out"), "topic_messages").select("msg_value"))
+    assert len(sent) == 10
+    first = b"{'ano': '2019', 'estado': 'East', 'valor_estado': '300', 'area_total': '1.500'}"
+    assert (first,) in sent
+
+
 def test_the_list_of_jobs_says_what_each_does(capsys):
     cli.main(["list"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from clareira.operators.snapshots import drop_last_row, take_last_row
 from clareira.plans.files import copy_staging
 from clareira.sources import csv_folders, topics
+from clareira.sources.datasets import read_dataset
 from clareira.sources.source_files import file_name, read_source_files, write_source_files
 from clareira.sources.staging import StagingFiles, time_slices
 from tests import awkward
@@ -43,15 +44,18 @@ def test_a_failed_write_leaves_the_older_file_whole(spark, tmp_path):
     assert (tmp_path / file_name(1)).read_bytes() == b"a,b\r\nold,\r\n"
 
 
-def test_landed_files_belong_to_the_source_that_their_name_starts_with(spark, tmp_path):
+def test_landed_files_belong_to_the_source_in_their_name_and_others_are_listed(spark, tmp_path):
     (tmp_path / "later").mkdir()
-    contents = {"12.csv": "a\r\n", "later/12_b.csv": "b\n\n", "table.csv": "c", "notes.txt": "d"}
-    for name, text in contents.items():
+    contents = {"12.csv": "a\r\n", "later/12_b.csv": "b\n\n", "7.CSV": "c"}
+    strays = ["2024-05-01_east.csv", "9_notes.txt", "north.csv"]
+    for name, text in (contents | dict.fromkeys(strays, "d")).items():
         (tmp_path / name).write_bytes(text.encode())
     files = csv_folders.read_landing_folder(spark, str(tmp_path))
-    expected = [(0, "c"), (12, "a\r\n"), (12, "b\n\n")]
+    expected = [(12, "a\r\n"), (12, "b\n\n"), (7, "c")]
     assert rows_of(files.select("source_id", "csv_text")) == expected
     assert files.select("file_id").distinct().count() == 3
+    listed = rows_of(csv_folders.unidentified_files(spark, str(tmp_path)))
+    assert [path.rpartition("/")[2] for path, in listed] == strays
 
 
 def test_the_footer_is_found_in_a_file_that_is_read_in_many_splits(spark, tmp_path):
@@ -113,6 +117,22 @@ def test_headers_survive_the_shape_of_kafka_records(spark):
     as_consumed = topics.to_kafka_records(messages, headers.names).withColumns(
         {"offset": F.lit(5), "partition": F.lit(2), "timestamp": F.timestamp_seconds(F.lit(60))}
     )
-    received = topics.from_kafka_records(as_consumed, headers, max_partitions=10)
+    received = topics.from_kafka_records(as_consumed, headers)
     assert rows_of(received.select(*messages.columns)) == sent
-    assert rows_of(received.select("msg_offset", "sent_at")) == [(52, datetime(1970, 1, 1, 0, 1))]
+    place = received.select("msg_offset.partition", "msg_offset.offset", "sent_at")
+    assert rows_of(place) == [(2, 5, datetime(1970, 1, 1, 0, 1))]
+
+
+def test_producers_share_a_folder_topic_with_rising_offsets(spark, workspace):
+    for job, value in (("one", b"1"), ("two", b"2"), ("one", b"3")):
+        rows = spark.createDataFrame([(7, b"k", value)] * 2, ["source_id", "msg_key", "msg_value"])
+        workspace.topic(job, "source_id bigint").publish(rows)
+    log = read_dataset(spark, workspace.folder, "topic_messages").orderBy("msg_offset").collect()
+    assert b"".join(message.msg_value for message in log) == b"112233"
+    assert len({message.msg_offset for message in log if message.sent_at}) == 6
+
+
+def test_kafka_reads_are_split_and_bounded(spark):
+    topic = topics.KafkaTopic(spark, "source_id bigint", "broker.invalid:9092")
+    assert topic.read_options["minPartitions"] == spark.sparkContext.defaultParallelism
+    assert topic.stream_options["maxOffsetsPerTrigger"] > 0

@@ -1,5 +1,7 @@
 """Streams give the same result when input comes late and in drops, and when a run crashes."""
 
+import os
+import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 
@@ -12,9 +14,14 @@ from clareira.jobs import all_jobs
 from tests import awkward, brute_force
 from tests.helpers import Crashing, assert_same_rows, expected_by_sql, rows_of, write_datasets
 
-STREAMS = [name for name, job in all_jobs().items() if ".streaming." in job.__module__]
+# The daily chain takes its fetches day by day, which the shuffled drops below do not do.
+STREAMS = [
+    name
+    for name, job in all_jobs().items()
+    if ".streaming." in job.__module__ and name != "daily_chain_to_store"
+]
 NEEDS_OFFSET_ORDER = ["stream_changed_cells"]
-WRITES_ONCE = ["stream_publish", "stream_period_report"]
+WRITES_ONCE = ["stream_period_report"]
 
 
 def drops(in_offset_order):
@@ -42,7 +49,10 @@ def forget_last_batch(out):
 
 @pytest.fixture(scope="module")
 def resumed(spark, tmp_path_factory):
-    """Each stream's last result and workspace, after three drops, a crash and a replay."""
+    """Each stream's last result and workspace, after three drops, a crash and a replay.
+
+    The files of the last drop are dated a month back, as those of a backfill may be.
+    """
 
     def run(job, folder):
         def start(kind, attempt):
@@ -58,6 +68,9 @@ def resumed(spark, tmp_path_factory):
         with nullcontext() if job in WRITES_ONCE else crash:
             start(Crashing, "crash")
         write_datasets(folder / "data", third, 2)
+        a_month_ago = time.time() - 30 * 24 * 3600
+        for late_file in folder.glob("data/*/part-2.parquet"):
+            os.utime(late_file, (a_month_ago, a_month_ago))
         start(Workspace, "recovery")
         forget_last_batch(folder / "out")
         result, workspace = start(Workspace, "replay")
