@@ -167,7 +167,7 @@ def _disguised_spans(text: str) -> Iterator[Span]:
             yield Span(kind, start, end, disguised=True)
 
 
-def _spans(text: str) -> list[Span]:
+def spans_in(text: str) -> list[Span]:
     found = {span[:3]: span for span in (*_disguised_spans(text), *_plain_spans(text))}
     return sorted(found.values(), key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
@@ -183,12 +183,12 @@ def identifier_spans(text: Column) -> Column:
     """
     fields = zip(Span._fields, (pa.string(), pa.int32(), pa.int32(), pa.bool_()))
     result = pa.list_(pa.struct(fields))
-    return map_texts(text, lambda texts: pa.array(map(_spans, texts.to_pylist()), result), SPANS)
+    return map_texts(text, lambda texts: pa.array(map(spans_in, texts.to_pylist()), result), SPANS)
 
 
 def _redacted(text: str) -> str:
     parts, done = [], 0
-    for span in _spans(text):
+    for span in spans_in(text):
         if span.start >= done:
             parts += [text[done : span.start], f"<{span.kind}>"]
         done = max(done, span.end)

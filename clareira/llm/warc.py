@@ -132,7 +132,7 @@ def _write_bundle(frames: list[_Frame], folder: str) -> pa.RecordBatch:
     table = seek_table([(len(frame.compressed), frame.size) for frame in frames])
     content = b"".join([*(frame.compressed for frame in frames), table])
     name, (files, root) = f"{hashlib.sha256(content).hexdigest()[:32]}.warc.zst", connect(folder)
-    replace_file(files, f"{root}/bundles/{name}", content, [])
+    replace_file(files, f"{root}/bundles/{name}", [content])
     rows = [
         (record_id, name, number, offset, length)
         for number, frame in enumerate(frames)
