@@ -76,13 +76,9 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_and_check(docs: DataFrame) -> DataFrame:
-    ids = sentence_pieces.encode(F.col("text"))
-    return docs.select("doc_id", "text", ids.alias("token_ids")).select(
-        "doc_id",
-        "token_ids",
-        _count(F.col("token_ids")).alias("n_tokens"),
-        sentence_pieces.decode(F.col("token_ids")).eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    """Per row: ``doc_id``, ``token_ids``, ``round_trip`` and ``n_tokens``. Null has no tokens."""
+    encoded = docs.select("doc_id", sentence_pieces.encode_verified(F.col("text")).alias("encoded"))
+    return encoded.select("doc_id", "encoded.*", _count(F.col("encoded.token_ids")).alias("n_tokens"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

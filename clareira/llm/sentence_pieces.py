@@ -11,8 +11,10 @@ letters, so the same pass runs with transitions that are either allowed or not.
 """
 
 import os
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import batched, pairwise
+from math import inf
 from pathlib import Path
 
 import numpy as np
@@ -29,9 +31,10 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # SentencePiece scores an unknown character this far below the worst piece.
 _UNKNOWN_PENALTY = 10.0
-_ENCODING_BLOCK_BYTES = 8 * 2**20
 _DECODING_BLOCK_IDS = 2**21
-_REMEMBERED_PAIRS = 500_000
+_TRIE_DEPTH = 24
+_REMEMBERED_PAIRS = 250_000
+_REMEMBERED_BYTES = 32 * 2**20
 
 
 def _parse_model(content: bytes):
@@ -50,76 +53,84 @@ def read_model(path: str | None = None) -> bytes:
     return content
 
 
+def _shared_lengths(sorted_words: list[str]) -> list[int]:
+    """The depth at which each word leaves the trie path of the one before, up to a fixed depth."""
+    letters = np.array(["", *sorted_words], f"U{_TRIE_DEPTH}").view(np.uint32)
+    letters = letters.reshape(-1, _TRIE_DEPTH)
+    agree = (letters[1:] == letters[:-1]) & (letters[1:] > 0)
+    agree[:, -1] = False
+    return agree.argmin(axis=1).tolist()
+
+
 class WordSegmenter:
-    """Segments marked words by one model."""
+    """Segments marked words by one model.
+
+    The stack has an entry per letter of the current word: the last piece of the best segmentation
+    up to there, its score, and the earliest start of a piece that may still be growing.
+    """
 
     def __init__(self, content: bytes):
         model = _parse_model(content)
         self.ids = {piece.piece: number for number, piece in enumerate(model.pieces)}
         self.scores = {one.piece: one.score for one in model.pieces if one.type == one.NORMAL}
         self.prefixes = {piece[:end] for piece in self.scores for end in range(1, len(piece) + 1)}
-        self.unknown_id = next(n for n, one in enumerate(model.pieces) if one.type == one.UNKNOWN)
+        self.unknown_id = [one.type == one.UNKNOWN for one in model.pieces].index(True)
         self.unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
         self.byte_fallback = model.trainer_spec.byte_fallback
         self.is_bpe = model.trainer_spec.model_type == model.trainer_spec.BPE
-        self.allowed: dict[tuple[str, str], bool] = {}
+        self.may_follow = lru_cache(_REMEMBERED_PAIRS)(self._merges_into)
 
-    def segment(self, sorted_words: Iterable[str]) -> Iterator[list[int]]:
+    def segment(self, sorted_words: list[str]) -> Iterator[list[int]]:
         """The ids of each word."""
-        # Per trie depth: the last piece, the forward score, and the earliest start of an open piece.
-        path, previous = [("", 0.0, 0)], ""
-        step, prefixes = self._bpe_step if self.is_bpe else self._unigram_step, self.prefixes
-        for word in sorted_words:
-            shared = min(len(previous), len(word))
-            if not word.startswith(previous[:shared]):
-                shared = next(depth for depth in range(shared) if word[depth] != previous[depth])
-            del path[shared + 1 :]
-            start = path[-1][2]
-            for end in range(shared + 1, len(word) + 1):
-                while start < end - 1 and word[start:end] not in prefixes:
-                    start += 1
-                path.append(step(word, start, end, path))
-            yield self._trace_back(path)
-            previous = word
-
-    def _unigram_step(self, word: str, first: int, end: int, path: list) -> tuple[str, float, int]:
-        last, best = "", -np.inf
-        for start in range(first, end):
-            piece = word[start:end]
-            score = self.scores.get(piece, self.unknown_score if start == end - 1 else -np.inf)
-            if path[start][1] + score > best:
-                last, best = piece, path[start][1] + score
-        return last, best, first
-
-    def _bpe_step(self, word: str, first: int, end: int, path: list) -> tuple[str, float, int]:
-        # Exactly one transition is allowed, so the last one left needs no test.
-        for start in range(first, end - 1):
-            piece = word[start:end]
-            if piece in self.scores:
-                pair = path[start][0], piece
-                allowed = self.allowed.get(pair)
-                if allowed or allowed is None and self._allow(pair):
-                    return piece, 0.0, first
-        return word[end - 1], 0.0, first
-
-    def _allow(self, pair: tuple[str, str]) -> bool:
+        stack, descend = [("", 0.0, 0)], self._descend_bpe if self.is_bpe else self._descend_unigram
+        for word, shared in zip(sorted_words, _shared_lengths(sorted_words)):
+            del stack[shared + 1 :]
+            descend(word, stack)
+            yield self._trace_back(stack)
+
+    def _descend_unigram(self, word: str, stack: list) -> None:
+        first = stack[-1][2]
+        for end in range(len(stack), len(word) + 1):
+            while first < end - 1 and word[first:end] not in self.prefixes:
+                first += 1
+            last, best = "", -inf
+            for start in range(first, end):
+                piece = word[start:end]
+                score = self.scores.get(piece, self.unknown_score if start == end - 1 else -inf)
+                if stack[start][1] + score > best:
+                    last, best = piece, stack[start][1] + score
+            stack.append((last, best, first))
+
+    def _descend_bpe(self, word: str, stack: list) -> None:
+        first, prefixes, scores, may_follow = stack[-1][2], self.prefixes, self.scores, self.may_follow
+        for end in range(len(stack), len(word) + 1):
+            while (piece := word[first:end]) not in prefixes and first < end - 1:
+                first += 1
+            start = first
+            # Exactly one transition is allowed, so the last one left needs no test.
+            while start < end - 1 and not (piece in scores and may_follow(stack[start][0], piece)):
+                start += 1
+                piece = piece[1:]
+            stack.append((piece, 0.0, first))
+
+    def _merges_into(self, left: str, right: str) -> bool:
         """Whether merging the letters of two pieces, best and leftmost first, gives them back."""
-        parts = list("".join(pair))
-        while len(parts) > 1:
-            gains = [self.scores.get(left + right, -np.inf) for left, right in zip(parts, parts[1:])]
-            if (gain := max(gains)) == -np.inf:
-                break
+        parts, score = list(left + right), self.scores.get
+        gains = [score(one + other, -inf) for one, other in pairwise(parts)]
+        while gains and (gain := max(gains)) > -inf:
             best = gains.index(gain)
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
-        if len(self.allowed) >= _REMEMBERED_PAIRS:
-            self.allowed.clear()
-        self.allowed[pair] = parts == [piece for piece in pair if piece]
-        return self.allowed[pair]
-
-    def _trace_back(self, path: list) -> list[int]:
-        ids, end = [], len(path) - 1
+            parts[best] += parts.pop(best + 1)
+            del gains[best]
+            if best:
+                gains[best - 1] = score(parts[best - 1] + parts[best], -inf)
+            if best < len(gains):
+                gains[best] = score(parts[best] + parts[best + 1], -inf)
+        return parts == ([left, right] if left else [right])
+
+    def _trace_back(self, stack: list) -> list[int]:
+        ids, end = [], len(stack) - 1
         while end:
-            piece = path[end][0]
+            piece = stack[end][0]
             end -= len(piece)
             if piece in self.scores:
                 ids.append(self.ids[piece])
@@ -143,10 +154,14 @@ def _marked_words(marked_texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class _Encoder:
-    """Travels as the model's bytes, and sets up its tables in the task."""
+    """Travels as the model's bytes, and sets up its tables in the task.
+
+    It remembers the ids of the words of earlier blocks, up to a bound.
+    """
 
     def __init__(self, model: bytes):
         self.model, self.segmenter, self.normalizer = model, None, None
+        self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self.segmenter is None:
@@ -155,14 +170,21 @@ class _Encoder:
         marked = pa.array(map(self.normalizer.normalize, texts.to_pylist()), pa.string())
         words, first_words = _marked_words(marked)
         distinct, codes = encode_distinct(words)
-        order = pc.sort_indices(distinct).to_numpy()
-        segmented = list(self.segmenter.segment(distinct.take(order).to_pylist()))
-        by_word = pa.ListArray.from_arrays(
-            starts_of([len(ids) for ids in segmented]),
-            np.fromiter(chain.from_iterable(segmented), np.int32),
-        ).take(np.argsort(order)[codes])
+        by_word = self._ids_of(distinct).take(codes)
         return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        if self.words.nbytes + self.ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        new = words.filter(pc.invert(pc.is_in(words, self.words))).sort()
+        segmented = self.segmenter.segment(new.to_pylist())
+        parts = (pa.array(some, self.ids.type) for some in batched(segmented, 500))
+        self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, *parts])
+        return self.ids.take(pc.index_in(words, self.words))
+
+    def _forget(self) -> None:
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
 
 def encode(text: Column, model_path: str | None = None) -> Column:
     """The piece ids of a whole text, the same as the SentencePiece library's, without end marks.
@@ -170,15 +192,32 @@ def encode(text: Column, model_path: str | None = None) -> Column:
     Null gives null and an empty text no ids. The time is linear even in one very long word. No
     other row or column matters, and nothing is shuffled.
     """
-    ids = map_texts(text, _Encoder(read_model(model_path)), "array<int>", _ENCODING_BLOCK_BYTES)
+    ids = map_texts(text, _Encoder(read_model(model_path)), "array<int>")
     return F.when(text.isNotNull(), ids)
 
 
-def _surface(piece, unknown: str) -> bytes:
-    if piece.type == piece.BYTE:
-        return bytes.fromhex(piece.piece[3:5])
-    text = {piece.CONTROL: "", piece.UNKNOWN: unknown}.get(piece.type, piece.piece)
-    return text.replace(MARK, " ").encode()
+class _Decoder:
+    def __init__(self, content: bytes):
+        model = _parse_model(content)
+        unknown = model.trainer_spec.unk_surface
+        self.surfaces = pa.array(self._surface(piece, unknown) for piece in model.pieces)
+        self.adds_space = model.normalizer_spec.add_dummy_prefix
+
+    @staticmethod
+    def _surface(piece, unknown: str) -> bytes:
+        if piece.type == piece.BYTE:
+            return bytes.fromhex(piece.piece[3:5])
+        text = {piece.CONTROL: "", piece.UNKNOWN: unknown}.get(piece.type, piece.piece)
+        return text.replace(MARK, " ").encode()
+
+    def __call__(self, ids: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        flat = ids.flatten()
+        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.surfaces)))
+        pieces = self.surfaces.take(pc.if_else(known, flat, None))
+        offsets = starts_of(pc.list_value_length(ids).fill_null(0).to_numpy())
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=ids.is_null()), b"")
+        return pc.replace_substring_regex(texts, "^ ", "") if self.adds_space else texts
 
 
 def decode(ids: Column, model_path: str | None = None) -> Column:
@@ -187,21 +226,28 @@ def decode(ids: Column, model_path: str | None = None) -> Column:
     Decoding undoes :func:`encode` up to the model's own normalisation, in which a literal U+2581
     becomes a space. Byte pieces that form no character give U+FFFD.
     """
-    model = _parse_model(read_model(model_path))
-    surfaces = pa.array(_surface(piece, model.trainer_spec.unk_surface) for piece in model.pieces)
+    decoder = _Decoder(read_model(model_path))
 
     def join_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             counts = pc.list_value_length(batch).fill_null(0).to_numpy()
-            for block in slices(batch, counts, _DECODING_BLOCK_IDS):
-                flat = block.flatten()
-                known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(surfaces)))
-                pieces = surfaces.take(pc.if_else(known, flat, None))
-                offsets = starts_of(pc.list_value_length(block).fill_null(0).to_numpy())
-                lists = pa.ListArray.from_arrays(offsets, pieces, mask=block.is_null())
-                yield pc.binary_join(lists, b"")
-
-    text = F.make_valid_utf8(F.arrow_udf(join_pieces, "binary")(ids).cast("string"))
-    if not model.normalizer_spec.add_dummy_prefix:
-        return text
-    return F.substr(text, F.when(text.startswith(" "), 2).otherwise(1))
+            yield from map(decoder, slices(batch, counts, _DECODING_BLOCK_IDS))
+
+    return F.make_valid_utf8(F.arrow_udf(join_pieces, "binary")(ids).cast("string"))
+
+
+def encode_verified(text: Column, model_path: str | None = None) -> Column:
+    """A struct of :func:`encode`'s ``token_ids`` and ``round_trip``: whether they decode to the text.
+
+    Both run in one Python worker, where the two functions would each take their own. A null text
+    counts as empty.
+    """
+    model = read_model(model_path)
+    encoder, decoder = _Encoder(model), _Decoder(model)
+
+    def convert(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        is_same = pc.equal(decoder(ids), texts.cast(pa.binary()))
+        return pa.StructArray.from_arrays([ids, is_same], ["token_ids", "round_trip"])
+
+    return map_texts(text, convert, "struct<token_ids: array<int>, round_trip: boolean>")
