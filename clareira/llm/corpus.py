@@ -40,6 +40,14 @@ def row_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
+def by_hash(findings: DataFrame) -> DataFrame:
+    """Mark narrow ``findings`` about a corpus for a shuffled hash join with its texts.
+
+    They grow with the corpus, so they are never broadcast, and the texts need not be sorted.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def broadcast_if_few(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
     """Mark stored ``rows`` of fixed width for broadcast if they are few; else a join shuffles."""
     return F.broadcast(rows) if rows.count() <= most else rows

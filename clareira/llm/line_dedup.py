@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clareira.execution import materialize, scratch
-from clareira.llm.corpus import let, row_key
+from clareira.llm.corpus import by_hash, let, row_key
 from clareira.operators.keyed import join_groups
 
 
@@ -63,7 +63,13 @@ def line_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
         lambda lines: let(chunk_bounds(lines, window), lambda bounds: chunks(lines, bounds)),
     )
     texts = docs.where(F.col("text").isNotNull())
-    return texts.select("doc_id", row_key(texts).alias("key"), F.inline(found))
+    # Beside the explode, the key would be computed again for every chunk.
+    keyed = texts.select("doc_id", row_key(texts).alias("key"), "text")
+    return keyed.select("doc_id", "key", F.inline(found))
+
+
+def _fingerprint(chunk: Column) -> Column:
+    return F.xxhash64(chunk)
 
 
 def _repeats(docs: DataFrame, window: int, min_bytes: int) -> DataFrame:
@@ -71,12 +77,12 @@ def _repeats(docs: DataFrame, window: int, min_bytes: int) -> DataFrame:
     chunks = (
         line_chunks(docs, window)
         .where((F.col("end") - F.col("start") > 1) & (F.octet_length("chunk") >= min_bytes))
-        .withColumn("hash", F.xxhash64("chunk"))
+        .withColumn("hash", _fingerprint(F.col("chunk")))
     )
     place = F.struct("doc_id", "key", "start")
     with scratch(docs.sparkSession) as keep:
         common = keep(chunks.groupBy("hash").count().where("count > 1").select("hash"))
-        suspects = keep(chunks.join(common, "hash", "left_semi").drop("hash"))
+        suspects = keep(chunks.join(by_hash(common), "hash", "left_semi").drop("hash"))
         firsts = suspects.groupBy("chunk").agg(F.min(place).alias("first"))
         later = join_groups(suspects, firsts, ["chunk"]).where(place != F.col("first"))
         ranges = F.sort_array(F.collect_set(F.struct("start", "end")))
@@ -109,7 +115,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_bytes: int = 32
     shortened = let(F.split(rows["text"], "\n"), lambda lines: _without(lines, ranges))
     text = F.when(ranges.isNull(), rows["text"]).otherwise(shortened).alias("text")
     removed = F.aggregate(ranges, F.lit(0), lambda total, one: total + one["end"] - one["start"])
-    return rows.join(repeats, same, "left").select(
+    return rows.join(by_hash(repeats), same, "left").select(
         *[text if name == "text" else rows[f"`{name}`"] for name in rows.columns],
         F.coalesce(removed, F.lit(0)).alias("n_lines_removed"),
     )
