@@ -4,6 +4,7 @@ After Muja and Lowe, "Scalable Nearest Neighbor Algorithms for High Dimensional
 """
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -52,7 +53,8 @@ class KMeansTree:
 
         def grow(points: np.ndarray) -> Node:
             nonlocal leaves
-            centres = _kmeans(points, min(branching, -(-2 * len(points) // leaf_rows), len(points)), random)
+            half_full_leaves = math.ceil(2 * len(points) / leaf_rows)
+            centres = _kmeans(points, min(branching, half_full_leaves, len(points)), random)
             nearest, reaches, children = _nearest_centre(points, centres), [], []
             for number, centre in enumerate(centres):
                 members = points[nearest == number]

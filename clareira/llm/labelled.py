@@ -46,8 +46,9 @@ def labelled_sample(
     with scratch(docs.sparkSession) as keep:
         found = texts.join(F.broadcast(chosen), "doc_id")
         rows = keep(found.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
-        rows = rows.withColumn("draw", F.xxhash64("doc_id")).where(F.octet_length("text") <= max_bytes)
-        sizes = rows.select("draw", F.octet_length("text").alias("size")).toArrow().sort_by("draw")
+        rows = rows.withColumns({"draw": F.xxhash64("doc_id"), "size": F.octet_length("text")})
+        rows = rows.where(F.col("size") <= max_bytes)
+        sizes = rows.select("draw", "size").toArrow().sort_by("draw")
         fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_bytes, side="right")
         if fitting < len(sizes):
             rows = rows.where(F.col("draw") < sizes["draw"][fitting].as_py())

@@ -5,7 +5,7 @@ sentences that it holds, and ordered rules turn runs of identifiers into licence
 German, Manabe and Inoue, "A Sentence-Matching Method for Automatic License Identification" (2010).
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -17,8 +17,9 @@ ORDINARY, UNKNOWN = "-", "?"
 
 # Every known sentence holds one of these, so other sentences need not be normalised.
 _CUE = (
-    "(?i)(?=[acdlmprsuw])(?:licen[cs]|copyright|reserved|permi[st]|redistribut|warrant|public\\W+domain"
-    "|as\\W+is\\W+(?:basis|and\\W+any)|under\\W+(?:the\\W+)?(?:terms|cc|creative|[al]?gpl|mit|apache))"
+    r"(?i)(?=[acdlmprsuw])(?:licen[cs]|copyright|reserved|permi[st]|redistribut|warrant"
+    r"|public\W+domain|as\W+is\W+(?:basis|and\W+any)"
+    r"|under\W+(?:(?:the|a)\W+)?(?:terms|cc|creative|gnu|[al]?gpl|mit|apache|bsd|[23]\W+clause))"
 )
 # What is worth a human's look when no known sentence explains it.
 _LEGAL_TALK = r"\b(?:licensed?|licensing|redistribut\w+)\b"
@@ -31,11 +32,11 @@ _NORMAL_FORMS = (
     (r"[^a-z0-9]+", " "),
 )
 
-_UNDER = r"(?:(?<!not )(?<!not be )\w+ under (?:the )?(?:terms of (?:the )?)?|license identifier )"
+_UNDER = r"(?:\w+ under (?:the )?(?:terms of (?:the )?)?|license identifier )"
 
 
 def _grant(name: str) -> str:
-    return rf"\b(?<!not ){_UNDER}(?:a )?(?:{name})\b"
+    return rf"\b(?<!not )(?<!not be ){_UNDER}(?:a )?(?:{name})\b"
 
 
 def _gnu(name: str, short: str, version: str) -> str:
@@ -54,11 +55,11 @@ SENTENCES = {
     "MitName": _grant("mit"),
     "MitGrant": r"\bpermission is hereby granted free of charge to any person obtaining a copy\b",
     "MitNotice": r"\bcopyright notice and this permission notice shall be included in all copies\b",
-    "IscGrant": r"\bpermission to use copy modify and (?:or )?distribute this software for any purpose\b",
-    "BsdGrant": r"\bredistribution and use in source and binary forms with or without modification\b",
+    "IscGrant": r"\bpermission to use copy modify and (?:or )?distribute this software\b",
+    "BsdGrant": r"\bredistribution and use in source and binary forms with or without\b",
     "BsdSource": r"\bredistributions of source code must retain the above copyright notice\b",
     "BsdBinary": r"\bredistributions in binary form must reproduce the above copyright notice\b",
-    "BsdEndorse": r"\bendorse or promote products derived from this software without specific prior\b",
+    "BsdEndorse": r"\bendorse or promote products derived from this software without\b",
     "Bsd2Name": _grant("bsd 2 clause|2 clause bsd"),
     "Bsd3Name": _grant("bsd 3 clause|3 clause bsd"),
     "Apache2": _grant("apache(?: license)?(?: version)? 2"),
@@ -81,8 +82,13 @@ SENTENCES = {
     "NoWarranty": r"\bwithout (?:any )?warrant(?:y|ies)\b|\bas is and any express or implied\b",
 }
 
-_GNU = {"GPL-2.0": "Gpl2", "GPL-3.0": "Gpl3", "LGPL-2.1": "Lgpl21", "LGPL-3.0": "Lgpl3"}
-_GNU["AGPL-3.0"] = "Agpl3"
+_GNU = {
+    "GPL-2.0": "Gpl2",
+    "GPL-3.0": "Gpl3",
+    "LGPL-2.1": "Lgpl21",
+    "LGPL-3.0": "Lgpl3",
+    "AGPL-3.0": "Agpl3",
+}
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # SPDX names and the identifiers that must follow one another. A rule uses up the identifiers it
@@ -112,18 +118,18 @@ RULES = (
 )
 
 
-def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
+def _identify(sentence: Column) -> Column:
     def look_up(normal: Column) -> Column:
-        known = F.concat_ws(" ", *[F.when(normal.rlike(one), name) for name, one in sentences.items()])
+        held = [F.when(normal.rlike(wording), name) for name, wording in SENTENCES.items()]
         other = F.when(normal.rlike(_LEGAL_TALK), UNKNOWN).otherwise(ORDINARY)
-        return F.coalesce(F.nullif(known, F.lit("")), other)
+        return F.coalesce(F.nullif(F.concat_ws(" ", *held), F.lit("")), other)
 
     padded = F.concat(F.lower(sentence), F.lit(" "))
     normal = reduce(lambda text, form: F.regexp_replace(text, *form), _NORMAL_FORMS, padded)
     return F.when(sentence.rlike(_CUE), let(normal, look_up)).otherwise(ORDINARY)
 
 
-def sentence_ids(text: Column, sentences: Mapping[str, str] = SENTENCES) -> Column:
+def sentence_ids(text: Column) -> Column:
     """The identifiers of a text's licence sentences, in order and joined by spaces.
 
     ``-`` stands for a run of ordinary sentences between them, and ``?`` for a sentence that speaks
@@ -131,7 +137,7 @@ def sentence_ids(text: Column, sentences: Mapping[str, str] = SENTENCES) -> Colu
     """
     # Numbers of list items and lone initials end no sentence worth the name.
     parts = F.filter(F.split(text, _SENTENCE_END), lambda part: part.rlike(r"\p{L}{2}"))
-    joined = F.array_join(F.transform(parts, lambda part: _identify(part, sentences)), " ")
+    joined = F.array_join(F.transform(parts, _identify), " ")
     compact = F.btrim(F.regexp_replace(joined, "-[ -]*", "- "), F.lit(" -"))
     return F.when(or_empty(text).rlike(_CUE), compact).otherwise("")
 

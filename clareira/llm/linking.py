@@ -73,8 +73,8 @@ def _up_to(count: Column) -> Column:
 
 
 def _anchored_blocks(members: DataFrame) -> DataFrame:
-    is_anchor = _draw(F.col("size"), 0) < _ANCHORS
-    blocks = F.when(is_anchor, _up_to(F.col("blocks"))).otherwise(F.array(_draw(F.col("blocks"), 1)))
+    is_anchor, count = _draw(F.col("size"), 0) < _ANCHORS, F.col("blocks")
+    blocks = F.when(is_anchor, _up_to(count)).otherwise(F.array(_draw(count, 1)))
     placed = members.select("group", "id", F.explode(blocks).alias("low"))
     return placed.withColumns({"high": F.col("low"), "label": F.col("id")})
 
@@ -89,7 +89,8 @@ def _open_tiles(members: DataFrame, components: DataFrame, keep: Keep) -> DataFr
         _blocks(F.max("weight")).alias("main_blocks"),
         _blocks(F.sum("weight") - F.max("weight")).alias("loose_blocks"),
     )
-    loose, main, is_main = F.col("loose_blocks"), F.col("main_blocks"), F.col("label") == F.col("main")
+    loose, main = F.col("loose_blocks"), F.col("main_blocks")
+    is_main = F.col("label") == F.col("main")
     placed = join_groups(large, plans.where(loose > 0), ["group"]).select(
         "group",
         "id",

@@ -30,9 +30,9 @@ class Similarity:
     """When two documents are near duplicates, and how hard they are sought.
 
     They are if their sets of ``shingle_words``-word shingles have a Jaccard similarity of at least
-    ``percent``. At 80, a pair right on the threshold shares none of 32 ``bands`` of 5 ``rows`` three
-    times in a million. An estimate dismisses a pair only if its log-likelihood ratio against the
-    threshold exceeds ``doubt``, which at 11 happens about as rarely.
+    ``percent``. At 80, a pair right on the threshold shares none of 32 ``bands`` of 5 ``rows``
+    three times in a million. An estimate dismisses a pair only if its log-likelihood ratio against
+    the threshold exceeds ``doubt``, which at 11 happens about as rarely.
     """
 
     shingle_words: int = 5
@@ -131,7 +131,7 @@ def _components(
     buckets = _buckets(distinct, similarity, keep)
     likely = similar_components(buckets, sketches, similarity.by_estimate, keep, None, block_rows)
 
-    clusters = likely.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("id"))
+    clusters = likely.select("root", F.explode(F.array("node", "root"))).toDF("group", "id")
     clusters = keep(clusters.distinct().join(distinct.select("id", "bytes"), "id"))
     worded = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     contents = worded.select("id", F.col("text").cast("binary").alias("payload"))

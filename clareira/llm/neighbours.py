@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from clareira.execution import materialize, task_count
 from clareira.llm.kmeans_tree import KMeansTree
 
+_FILED = "vec_id bigint, embedding array<double>, leaf int"
 _FOUND = "query_id bigint, vec_id bigint, score double, leaf int"
 _VISITS = "vec_id bigint, embedding array<double>, cell bigint, leaves array<int>"
 _CELL_ROWS = (256, 32_768)
@@ -47,13 +48,16 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def _top_rows(queries: pa.Table, rows: pa.Table, k: int, visited: bool) -> pa.Table:
-    """Each query's ``k`` best rows: among those of its ``leaves`` if ``visited``, else among all."""
+    """Each query's ``k`` best rows: of those in its ``leaves`` if ``visited``, else of all."""
     rows = rows.sort_by("leaf")
     points, ids, leaves = _matrix(rows), rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
     longest, found = np.linalg.norm(points, axis=1).max(), []
     for some in queries.to_batches(max(1, _SCORES_AT_ONCE // len(rows))):
         asked, own = _matrix(some), some["vec_id"].to_numpy()
-        rough = _visited_scores(asked, some["leaves"], points, leaves) if visited else asked @ points.T
+        if visited:
+            rough = _visited_scores(asked, some["leaves"], points, leaves)
+        else:
+            rough = asked @ points.T
         rough[own[:, None] == ids] = -np.inf
         # A matrix product rounds equal rows differently, so near ties are scored again, in order.
         floor = np.partition(rough, -min(k, len(rows)), axis=1)[:, -min(k, len(rows))]
@@ -89,7 +93,7 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 
 @dataclass
 class VectorIndex:
-    """The stored ``rows`` (``vec_id``, ``embedding``, ``leaf``), their tree and each leaf's size."""
+    """Stored ``rows`` (``vec_id``, ``embedding``, ``leaf``), their tree and each leaf's size."""
 
     rows: DataFrame
     tree: KMeansTree | None
@@ -119,7 +123,7 @@ def build_index(
         for batch in batches:
             yield batch.append_column("leaf", pa.array(tree.leaves_of(_matrix(batch))))
 
-    rows = materialize(usable.mapInArrow(file_rows, "vec_id bigint, embedding array<double>, leaf int"))
+    rows = materialize(usable.mapInArrow(file_rows, _FILED))
     counts, sizes = rows.groupBy("leaf").count().toArrow(), np.zeros(tree.n_leaves, np.int64)
     sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
     return VectorIndex(rows, tree, sizes)
@@ -183,7 +187,8 @@ def _route(
                 copies = batch.take([row] * len(stops))
                 yield copies.append_column("cell", pa.array(stops)).append_column("leaves", leaves)
 
-    return queries.repartition(task_count(queries.sparkSession), "vec_id").mapInArrow(route, _VISITS)
+    dealt = queries.repartition(task_count(queries.sparkSession), "vec_id")
+    return dealt.mapInArrow(route, _VISITS)
 
 
 def _draw(count: Column, seed: int) -> Column:
@@ -197,7 +202,7 @@ def search(
     target_recall: float = 0.96,
     calibration_queries: int = 256,
 ) -> DataFrame:
-    """The ``k`` rows with the largest inner product found for each query (``vec_id``, ``embedding``).
+    """For each query (``vec_id``, ``embedding``), the ``k`` largest inner products found.
 
     Gives ``query_id``, ``rank`` from 1, ``vec_id``, ``score`` in double precision, and the
     ``calibrated_recall`` that was measured against brute force on ``calibration_queries`` of the
@@ -213,7 +218,8 @@ def search(
         visits, recall = calibrate(index, probes, k, min(target_recall, 1.0))
         cell_rows = int(np.clip(index.leaf_sizes.sum() // task_count(spark), *_CELL_ROWS))
         cells = _plan_cells(index.leaf_sizes, cell_rows)
-        found = _search_cells(index, _route(index, asked, visits, k, cells), cells, asked.count(), k)
+        routed = _route(index, asked, visits, k, cells)
+        found = _search_cells(index, routed, cells, asked.count(), k)
     columns = "query_id", "rank", "vec_id", "score", F.lit(recall).alias("calibrated_recall")
     return _ranked(found, k).select(*columns)
 

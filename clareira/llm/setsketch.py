@@ -72,7 +72,7 @@ class SetSketch:
     def estimate(
         self, one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray, threshold: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """One set's likeliest similarity to each of the others, estimated jointly from both sketches.
+        """One set's likeliest similarity to each of the others, from both sketches jointly.
 
         Also gives the log of how much likelier that is than the best similarity of ``threshold`` or
         more: zero if the estimate reaches it, and infinite if the sizes alone rule it out.

@@ -40,6 +40,7 @@ _STEM_LETTERS = 5
 # A word tells if its log-likelihood ratio passes this, and its rate is so many times the other's.
 _EVIDENCE, _LIFT = 8.0, 20.0
 _FOLDS = 3
+_PENALTY = 0.05
 
 
 def _plain_words(texts: pa.Array) -> Words:
@@ -114,24 +115,25 @@ class Dictionaries(NamedTuple):
         columns = [np.ones(len(texts)), np.log1p(n_windows)]
         for least in _SAVINGS:
             hit = saving[codes] >= least
-            distinct = _sorted_distinct(owner[hit] * len(windows) + codes[hit]) // max(len(windows), 1)
+            distinct = _sorted_distinct(codes[hit] * len(texts) + owner[hit]) % len(texts)
             share = np.bincount(owner[hit], minlength=len(texts)) / np.maximum(n_windows, 1)
             columns += [np.log1p(np.bincount(distinct, minlength=len(texts))), np.sqrt(share)]
         return np.column_stack(columns)
 
 
-def _logistic_weights(features: np.ndarray, labels: np.ndarray, penalty: float = 0.05) -> np.ndarray:
+def _logistic_weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Ridge logistic regression, by Newton steps that are halved until the loss falls."""
 
     def loss(weights: np.ndarray) -> float:
         margins = (1 - 2 * labels) * (features @ weights)
-        return np.logaddexp(0, margins).sum() + penalty / 2 * weights @ weights
+        return np.logaddexp(0, margins).sum() + _PENALTY / 2 * weights @ weights
 
     weights = np.zeros(features.shape[1])
     for _ in range(30):
         scores = sigmoid(features @ weights)
-        curvature = (features.T * scores * (1 - scores)) @ features + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curvature, features.T @ (scores - labels) + penalty * weights)
+        slope = features.T @ (scores - labels) + _PENALTY * weights
+        curvature = (features.T * scores * (1 - scores)) @ features
+        step = np.linalg.solve(curvature + _PENALTY * np.eye(len(weights)), slope)
         weights = min((weights - step / 2**halvings for halvings in range(8)), key=loss)
     return weights
 
@@ -156,7 +158,8 @@ class ToxicityModel:
         for fold in np.unique(folds):
             unseen, dictionaries = folds == fold, train(folds != fold)
             blocks = text_blocks(texts.filter(unseen), _BLOCK_BYTES)
-            features[unseen] = np.vstack([dictionaries.features(one, window_words) for one in blocks])
+            parts = [dictionaries.features(block, window_words) for block in blocks]
+            features[unseen] = np.vstack(parts)
         return cls(train(folds >= 0), _logistic_weights(features, labels), window_words)
 
     def score(self, texts: pa.Array) -> pa.Array:

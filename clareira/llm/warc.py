@@ -7,7 +7,7 @@ read. Spark commits the index last, so a bundle that a lost executor left behind
 
 import base64
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import groupby
 from operator import itemgetter
@@ -78,7 +78,8 @@ def _parse(record: bytes) -> dict:
     head, _, rest = record.partition(_BREAK)
     warc = _fields(head)
     http, _, payload = rest[: int(warc["Content-Length"])].partition(_BREAK)
-    digest, is_response = warc["WARC-Payload-Digest"].removeprefix("sha1:"), warc["WARC-Type"] == "response"
+    digest = warc["WARC-Payload-Digest"].removeprefix("sha1:")
+    is_response = warc["WARC-Type"] == "response"
     if is_response and _sha1(payload) != digest:
         raise ValueError(f"the payload of {warc['WARC-Record-ID']} does not match its digest")
     return {
@@ -104,7 +105,7 @@ class _Frame(NamedTuple):
     places: list[tuple[str, int, int]]
 
 
-def _pack(items: Iterable, weigh, size: int) -> Iterator[list]:
+def _pack(items: Iterable, weigh: Callable[..., int], size: int) -> Iterator[list]:
     """Consecutive items in lists, each closed as soon as it weighs ``size``."""
     packed, weight = [], 0
     for item in items:
@@ -151,7 +152,7 @@ def write_archive(
     frame_bytes: int = 2**18,
     bundle_bytes: int = 2**26,
 ) -> DataFrame:
-    """Write a record for each row (``page_id``, ``url``, ``html``) into a new archive; give its index.
+    """Write each row (``page_id``, ``url``, ``html``) into a new archive, and give its index.
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest
     ``page_id`` is a response and the others are revisits that refer to it. A frame holds about
