@@ -20,8 +20,9 @@ from clareira.llm.toxicity import toxicity_score, train_toxicity_model
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are likelier toxic than not. With no labels to learn from, none go."""
-    model = train_toxicity_model(docs, training_labels(read_table(spark, sf_dir, "labels"), "toxic"))
+    """Drop the documents that are likelier toxic than not. Without any labels, none go."""
+    labels = training_labels(read_table(spark, sf_dir, "labels"), "toxic")
+    model = train_toxicity_model(docs, labels)
     return docs.where(toxicity_score(F.col("text"), model) <= TOXICITY_THRESHOLD)
 
 
