@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clareira.execution import Keep, materialize, scratch
-from clareira.llm.corpus import broadcast_if_few, let, or_empty, row_key
+from clareira.llm.corpus import broadcast_if_few, by_hash, let, or_empty, row_key
 
-# A word is a run of ASCII letters and digits, and of characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters and digits, and of characters beyond ASCII. The others are listed
+# one by one: Java tests such a class by a table, in under half the time that ranges take.
+_WORD = "[^{}]+".format("".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 # Positions are joined in cells of 2**5 words, so that a word repeated all through a document does
 # not meet each of its other occurrences.
 _CELL_BITS = 5
@@ -28,17 +29,20 @@ def fold_case(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _term(word: Column) -> Column:
-    """A word's list. A few words share one, which the final comparison with the text sorts out."""
-    return F.xxhash64(F.lower(word))
+def _index_form(text: Column) -> Column:
+    """Folds more than :func:`fold_case`, but much faster, and to the same words in any context.
+
+    So a few words share a list, which the final comparison with the text sorts out.
+    """
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
 
 
 def build_postings(docs: DataFrame) -> DataFrame:
     """A row (``term``, ``doc``, ``position``) for every word of the corpus, ready to be stored."""
-    tokens = docs.select(
-        row_key(docs).alias("doc"), F.posexplode(words_of(docs["text"])).alias("position", "word")
-    )
-    postings = tokens.select(_term(F.col("word")).alias("term"), "doc", "position")
+    # Beside the explode, the key would be computed again for every word.
+    keyed = docs.select(row_key(docs).alias("doc"), "text")
+    words = F.posexplode(words_of(_index_form(F.col("text")))).alias("position", "word")
+    postings = keyed.select("doc", words).select(F.xxhash64("word").alias("term"), "doc", "position")
     return postings.sortWithinPartitions("term")
 
 
@@ -52,7 +56,7 @@ def _plan_probes(postings: DataFrame, phrases: DataFrame, lists: int, keep: Keep
     Overlapping phrases often agree in these, and then share a ``probe``.
     """
     terms = phrases.select("tag", "words", F.posexplode("words").alias("offset", "word"))
-    terms = terms.withColumn("term", _term(F.col("word")))
+    terms = terms.withColumn("term", F.xxhash64(_index_form(F.col("word"))))
     counts = _lists_of(postings, terms.select("term"), keep).groupBy("term").count()
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "term", "offset")))
     ranked = terms.join(counts, "term").groupBy("tag", "words").agg(by_rarity.alias("ranked"))
@@ -155,5 +159,5 @@ def find_phrases(
     rows = docs.drop("matches")
     confirmed = let(words_of(rows["text"]), lambda words: _confirm(words, found["candidates"], slop))
     matches = F.when(found["candidates"].isNull(), F.array()).otherwise(confirmed)
-    joined = rows.join(found, row_key(rows) == found["doc"], "left")
+    joined = rows.join(by_hash(found), row_key(rows) == found["doc"], "left")
     return joined.select(rows["*"], matches.alias("matches"))
