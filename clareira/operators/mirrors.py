@@ -2,9 +2,10 @@
 
 A *print* is one year's complete state figures, and two sources are linked if they hold
 ``min_shared`` equal prints. Listing the pairs that share a print would be quadratic in a
-much-copied table, so no pair of sources is ever emitted:
+much-copied table, so sources are paired only on prints that a handful hold. For the others:
 
-1. Sources that share exactly the same prints are folded into one weighted *profile*.
+1. Sources with exactly the same much-copied prints are folded into one weighted *profile*,
+   whatever rare prints they have besides.
 2. Profiles are packed into *tiles* of bounded size, likely partners together.
 3. Two tiles that may hold a link are compared by one matrix product, which gives each profile's
    number of partners and just enough edges to keep the linked profiles connected.
@@ -18,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clareira.execution import materialize, task_count
+from clareira.execution import materialize, scratch, task_count
 from clareira.layout import AMAZON, SOURCE, Layout
 from clareira.operators.components import connected_components
 from clareira.operators.keyed import join_groups
@@ -35,37 +36,57 @@ def mirror_groups(
     years: DataFrame,
     min_shared: int = 3,
     tile_size: int = 512,
+    rare_holders: int = 16,
     layout: Layout = AMAZON,
 ) -> DataFrame:
     """For each of ``sources``: its group's lowest source and size, and its own direct ``links``."""
-    members = materialize(_shared_prints(years, min_shared, layout))
-    profiles = members.groupBy("prints").agg(
-        F.min(SOURCE).alias("profile"), F.count("*").alias("weight")
-    )
-    tiled = materialize(_assign_tiles(profiles, min_shared, tile_size))
-    found = materialize(_compare_tiles(tiled, min_shared))
-
-    edges = found.select(F.col("profile").alias("a"), F.col("neighbour").alias("b"))
-    roots = connected_components(edges).withColumnRenamed("node", "profile")
-    # Every profile is linked to itself, which counts its copies and the source in question.
-    links = found.groupBy("profile").agg((F.sum("partners") - 1).alias("links"))
-    grouped = (
-        tiled.join(links, "profile")
-        .join(roots, "profile", "left")
-        .select("prints", "weight", "links", F.coalesce("root", "profile").alias("group_id"))
-    )
-    sizes = grouped.groupBy("group_id").agg(F.sum("weight").alias("group_size"))
-    placed = join_groups(members, join_groups(grouped, sizes, ["group_id"]), ["prints"])
-    return sources.join(placed, SOURCE, "left").select(
-        SOURCE,
-        F.coalesce("group_id", SOURCE).alias("group_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        F.coalesce("links", F.lit(0)).alias("links"),
+    with scratch(years.sparkSession) as keep:
+        members = keep(_shared_prints(years, min_shared, rare_holders, layout))
+        tiled = keep(_assign_tiles(_profiles(members, min_shared), min_shared, tile_size))
+        found = keep(_compare_tiles(tiled, min_shared))
+        folded = keep(join_groups(members, tiled, ["prints"]).select(SOURCE, "profile"))
+        paired = keep(_rare_links(members, min_shared))
+
+        # Every profile is linked to itself, which counts its copies and the source in question.
+        by_profile = found.groupBy("profile").agg((F.sum("partners") - 1).alias("links"))
+        counted = join_groups(folded, by_profile, ["profile"]).select(SOURCE, "links")
+        counted = counted.union(paired.select(SOURCE, F.lit(1)))
+        links = counted.groupBy(SOURCE).agg(F.sum("links").alias("links"))
+        edges = folded.union(paired).union(found.select("profile", "neighbour")).toDF("a", "b")
+        roots = connected_components(edges, keep).withColumnRenamed("node", SOURCE)
+        grouped = sources.join(roots, SOURCE, "left").join(links, SOURCE, "left")
+        grouped = grouped.withColumn("group_id", F.coalesce("root", SOURCE)).fillna(0, ["links"])
+        others = roots.groupBy(F.col("root").alias("group_id")).count()
+        size = (F.coalesce("count", F.lit(0)) + 1).alias("group_size")
+        sized = join_groups(grouped, others, ["group_id"], "left")
+        return materialize(sized.select(SOURCE, "group_id", size, "links"))
+
+
+def _profiles(members: DataFrame, min_shared: int) -> DataFrame:
+    """The distinct lists of much-copied ``prints`` that are long enough for a link on their own."""
+    enough = members.where(F.size("prints") >= min_shared).groupBy("prints")
+    return enough.agg(F.min(SOURCE).alias("profile"), F.count("*").alias("weight"))
+
+
+def _rare_links(members: DataFrame, min_shared: int) -> DataFrame:
+    """Both ways round, the pairs of sources that need their rare prints to be linked."""
+    held = members.select(SOURCE, F.explode("rare_prints").alias("print"))
+    pairs = held.join(held.toDF("partner", "print"), "print").where(f"{SOURCE} != partner")
+    copied = members.select(SOURCE, "prints")
+    both = (
+        pairs.groupBy(SOURCE, "partner")
+        .count()
+        .join(copied, SOURCE)
+        .join(copied.toDF("partner", "partner_prints"), "partner")
     )
+    lacking = min_shared - F.size(F.array_intersect("prints", "partner_prints"))
+    return both.where(lacking.between(1, F.col("count"))).select(SOURCE, "partner")
 
 
-def _shared_prints(years: DataFrame, min_shared: int, layout: Layout) -> DataFrame:
-    """Each source's ``prints`` that others hold too, rarest first, if it has enough for a link."""
+def _shared_prints(
+    years: DataFrame, min_shared: int, rare_holders: int, layout: Layout
+) -> DataFrame:
+    """Each source's much-copied ``prints``, rarest first, and its shared ``rare_prints``."""
     figures = ["year_no", *layout.states]
     any_cleared = sum(F.abs(F.col(state).cast("bigint")) for state in layout.states) > 0
     complete = years.where(any_cleared).select(SOURCE, *figures)
@@ -76,9 +97,11 @@ def _shared_prints(years: DataFrame, min_shared: int, layout: Layout) -> DataFra
     # A source has one row per year, so a holder and a year name a print exactly, and a source's
     # list has at most 10,000 entries.
     name = F.concat_ws("/", "first_holder", "year_no").alias("name")
-    prints = F.sort_array(F.collect_list(F.struct("holders", name)))["name"]
-    listed = shared.groupBy(SOURCE).agg(prints.alias("prints"))
-    return listed.where(F.size("prints") >= min_shared)
+    is_rare = F.col("holders") <= rare_holders
+    prints = F.sort_array(F.collect_list(F.when(~is_rare, F.struct("holders", name))))["name"]
+    rare = F.collect_list(F.when(is_rare, name))
+    listed = shared.groupBy(SOURCE).agg(prints.alias("prints"), rare.alias("rare_prints"))
+    return listed.where(F.size("prints") + F.size("rare_prints") >= min_shared)
 
 
 def _assign_tiles(profiles: DataFrame, min_shared: int, tile_size: int) -> DataFrame:
