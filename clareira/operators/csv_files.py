@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from clareira.functions.cells import empty_to_null, names_where
 from clareira.functions.csv_text import first_record, last_position, split_fields, split_records
 from clareira.layout import AMAZON, SOURCE, Layout
-from clareira.operators.ordered import Running, time_block, with_running
+from clareira.operators.ordered import Running, with_running
 from clareira.operators.reshape import name_cells
 
 ARRIVAL = ("landed_at", "file_id")
@@ -171,9 +171,8 @@ def content_digests(files: DataFrame) -> DataFrame:
 
 def mark_unchanged(digests: DataFrame) -> DataFrame:
     """Each file as ``first``, ``changed`` or ``unchanged``, and the file that began its run."""
-    block = time_block("landed_at")
     previous = Running(F.max, F.struct(*ARRIVAL, "digest"))
-    compared = with_running(digests, [SOURCE], ARRIVAL, block, previous=previous)
+    compared = with_running(digests, [SOURCE], ARRIVAL, previous=previous)
     status = (
         F.when(F.col("previous").isNull(), "first")
         .when(F.col("previous.digest") == F.col("digest"), "unchanged")
@@ -182,6 +181,6 @@ def mark_unchanged(digests: DataFrame) -> DataFrame:
     marked = compared.select(SOURCE, *ARRIVAL, status.alias("status"))
     starts_run = F.col("status") != "unchanged"
     run_start = Running(F.max, F.when(starts_run, F.struct(*ARRIVAL)))
-    runs = with_running(marked, [SOURCE], ARRIVAL, block, run_start=run_start)
+    runs = with_running(marked, [SOURCE], ARRIVAL, digests, run_start=run_start)
     since = F.when(starts_run, F.col("file_id")).otherwise(F.col("run_start.file_id"))
     return runs.select("file_id", SOURCE, "status", since.alias("since_file_id"))

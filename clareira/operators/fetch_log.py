@@ -8,7 +8,7 @@ from clareira.functions.cells import is_year, ratio
 from clareira.functions.times import DAY, MINUTE, day_of, seconds
 from clareira.layout import AMAZON, SOURCE, Layout
 from clareira.operators.keyed import join_groups, latest
-from clareira.operators.ordered import Running, time_block, with_running
+from clareira.operators.ordered import Running, with_running
 from clareira.operators.pages import FETCH_ORDER
 from clareira.sources.web import MAX_REDIRECTS, REDIRECT_STATUSES
 
@@ -79,8 +79,7 @@ def outages(fetches: DataFrame) -> DataFrame:
     """The runs in which a fetch and its three retries all failed. Pass no redirects."""
     place = F.struct(*FETCH_ORDER)
     recovery = Running(F.min, F.when(is_success(), place), "after")
-    block = time_block("fetched_at")
-    followed = with_running(fetches, [SOURCE], FETCH_ORDER, block, recovery=recovery)
+    followed = with_running(fetches, [SOURCE], FETCH_ORDER, recovery=recovery)
     # The success that ends a run identifies it; it is null for the run still going on.
     failures = followed.where(~is_success())
     runs = failures.groupBy(SOURCE, "recovery").agg(
@@ -108,8 +107,7 @@ def retry_outcomes(fetches: DataFrame, wait: int = 10 * MINUTE) -> DataFrame:
     """Per failing status: how often the same address was tried again in time, and with success."""
     attempts = fetches.where(~is_redirect()).select(SOURCE, "url", *FETCH_ORDER, "status")
     retry = Running(F.min, F.struct(*FETCH_ORDER, "status"), "after")
-    block = time_block("fetched_at")
-    followed = with_running(attempts, [SOURCE, "url"], FETCH_ORDER, block, retry=retry)
+    followed = with_running(attempts, [SOURCE, "url"], FETCH_ORDER, retry=retry)
     in_time = F.col("retry.fetched_at") <= F.col("fetched_at") + seconds(wait)
     counts = followed.where(~is_success()).groupBy("status").agg(
         F.count("*").alias("failures"),

@@ -7,7 +7,7 @@ from clareira.functions.cells import is_year, ratio
 from clareira.functions.times import month_of
 from clareira.layout import AMAZON, SNAPSHOT, SOURCE, Layout
 from clareira.operators.keyed import join_groups
-from clareira.operators.ordered import Running, changes, offset_block, time_block, with_running
+from clareira.operators.ordered import Running, changes, with_running
 from clareira.operators.reports import total_by_state
 from clareira.operators.reshape import to_long
 from clareira.operators.snapshots import marked_rows, period_figures, typed
@@ -19,7 +19,6 @@ def revisions(staged: DataFrame, layout: Layout = AMAZON) -> DataFrame:
         staged.select(*SNAPSHOT).distinct(),
         [SOURCE],
         ["scraped_at"],
-        time_block("scraped_at"),
         previous_at=Running(F.max, "scraped_at"),
         next_at=Running(F.min, "scraped_at", "after"),
     )
@@ -71,19 +70,15 @@ def revisions_by_age(revised: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     )
 
 
-def changed_figures(figures: DataFrame, layout: Layout = AMAZON) -> DataFrame:
-    """Of each period's rows over time, the first and those that differ from the one before."""
-    numbers, hour = F.struct(*layout.measures), time_block("scraped_at")
-    return changes(figures, layout.key, ["scraped_at"], hour, numbers).drop("previous")
-
-
-def versions(changed: DataFrame, layout: Layout = AMAZON) -> DataFrame:
+def versions(staged: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     """Number each period's changes, and give each the time span in which it was current."""
+    figures, places = period_figures(staged, layout), typed(staged, layout)
+    changed = changes(figures, layout.key, ["scraped_at"], F.struct(*layout.measures), places)
     spans = with_running(
-        changed,
+        changed.drop("previous"),
         layout.key,
         ["scraped_at"],
-        time_block("scraped_at"),
+        places,
         older=Running(F.sum, F.lit(1)),
         valid_to=Running(F.min, "scraped_at", "after"),
     )
@@ -136,10 +131,7 @@ def changed_cells(sent: DataFrame, known: DataFrame, layout: Layout = AMAZON) ->
     )
     is_new = F.coalesce(F.col("msg_offset") > F.col("known_offset"), F.lit(True))
     fresh = join_groups(sent.distinct(), last, cell, "left").where(is_new)
-    # Kafka's offsets come as a struct that starts with the time.
-    is_plain = dict(sent.dtypes)["msg_offset"] == "bigint"
-    block = offset_block("msg_offset") if is_plain else F.col("msg_offset.millis")
-    found = changes(fresh, cell, ["msg_offset"], block, layout.value_field).select(
+    found = changes(fresh, cell, ["msg_offset"], layout.value_field, sent).select(
         "msg_offset",
         *cell,
         F.coalesce("previous", "known_value").alias("old_value"),

@@ -1,10 +1,12 @@
 """Running values over ordered groups that may be too large for one task.
 
-A window function sends a whole group to one task. Here each group is first cut into blocks of
-neighbouring rows. A window runs inside each block, and a second one over a row or two per block.
-No task sees more than one block, or one group's list of blocks.
+A window function sends a whole group to one task. Here about one row in a million, chosen by a hash
+of its place, cuts its group into blocks, whatever its times or offsets are. A window runs inside
+each block, and a second one over a row or two per block of the groups that were cut. No task sees
+more than one block, or one group's list of blocks. Where nothing is cut, one window does it all.
 
-A ``block`` is an expression that never falls as the order rises. It and the key are never null.
+Finding the cuts is a pass of its own over the key and order columns, which are never null. Any rows
+with those columns will do for it, so pass as ``like`` an input that is cheaper to compute.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,7 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clareira.functions.cells import Cell, column
-from clareira.functions.times import floor_time
+from clareira.operators.keyed import join_groups
+
+BLOCK_ROWS_SETTING = "spark.clareira.ordered.blockRows"
+
+_DEFAULT_BLOCK_ROWS = 1_000_000
 
 
 class Running(NamedTuple):
@@ -28,29 +34,48 @@ class Running(NamedTuple):
     over: Literal["before", "after", "all"] = "before"
 
 
-def time_block(moment: Cell) -> Column:
-    """Blocks of ten seconds: ten million distinct moments at most, and three million a year."""
-    return floor_time(moment, 10)
-
-
-def offset_block(offset: Cell) -> Column:
-    """Blocks of a million offsets, so a log of a trillion messages has a million of them."""
-    return F.shiftright(offset, 20)
+def in_blocks(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+) -> DataFrame | None:
+    """Add ``_block``, which rises with ``order``, and ``_is_cut``; None if no group is cut."""
+    block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, None) or _DEFAULT_BLOCK_ROWS)
+    chosen = (like or rows).where(F.pmod(F.xxhash64(*key, *order), block_rows) == 0)
+    place = F.struct(*order)
+    cuts = chosen.groupBy(*key).agg(F.sort_array(F.collect_set(place)).alias("_cuts"))
+    most = cuts.agg(F.max(F.size("_cuts"))).first()[0]
+    if not most:
+        return None
+    block = F.col("_block")
+    placed = join_groups(rows, cuts, key, "left").withColumn("_block", F.lit(0))
+    # A binary search for the number of cuts up to the row, unrolled so that it is compiled. Never
+    # filter on its result: the optimizer would inline the steps, each of them three times.
+    for step in (2**bit for bit in reversed(range(most.bit_length()))):
+        is_past = F.get("_cuts", block + step - 1) <= place
+        placed = placed.withColumn("_block", F.when(is_past, block + step).otherwise(block))
+    return placed.select(*rows.columns, "_block", F.isnotnull("_cuts").alias("_is_cut"))
 
 
 def changes(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], block: Column, value: Cell
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    value: Cell,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Each group's first row, and those whose ``value`` differs from the ``previous`` row's.
 
     Only the first and last rows of the blocks meet in the second window. ``value`` is never null.
     """
+    differs = ~F.col("previous").eqNullSafe(column(value))
+    blocks = in_blocks(rows, key, order, like)
+    if blocks is None:
+        whole = Window.partitionBy(*key).orderBy(*order)
+        return rows.withColumn("previous", F.lag(value).over(whole)).where(differs)
     inside = Window.partitionBy(*key, "_block").orderBy(*order)
-    compared = rows.withColumn("_block", block).withColumns(
+    compared = blocks.withColumns(
         {"previous": F.lag(value).over(inside), "_is_last": F.lead(value).over(inside).isNull()}
     )
     is_edge = F.isnull("previous") | F.col("_is_last")
-    differs = ~F.col("previous").eqNullSafe(column(value))
     across = Window.partitionBy(*key, F.when(~is_edge, F.col("_block"))).orderBy(*order)
     joined = compared.where(is_edge | differs).withColumn(
         "previous", F.coalesce("previous", F.lag(value).over(across))
@@ -59,15 +84,22 @@ def changes(
 
 
 def with_running(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], block: Column, **columns: Running
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    like: DataFrame | None = None,
+    **columns: Running,
 ) -> DataFrame:
     """Add running ``columns`` within each group of ``key``, taken in ascending ``order``.
 
     The second window runs over the blocks' subtotals, and a join adds its result to each row's.
     """
     values = {name: column(running.value) for name, running in columns.items()}
-    prepared, group = rows.withColumns({"_block": block, **values}), [*key, "_block"]
-    subtotals = prepared.groupBy(*group).agg(
+    blocks = in_blocks(rows, key, order, like)
+    if blocks is None:
+        return _fold(rows.withColumns(values), key, order, columns)
+    prepared, group = blocks.withColumns(values), [*key, "_block"]
+    subtotals = prepared.where("_is_cut").groupBy(*group).agg(
         *[running.fold(name).alias(name) for name, running in columns.items()]
     )
     inside = _fold(prepared, group, order, columns)
@@ -78,7 +110,7 @@ def with_running(
         _combine(running, F.col(name), F.col(f"_outside_{name}")).alias(name)
         for name, running in columns.items()
     ]
-    return inside.join(outside, group).select(*rows.columns, *combined)
+    return inside.join(outside, group, "left").select(*rows.columns, *combined)
 
 
 def _fold(
@@ -99,7 +131,7 @@ def _fold(
 
 def _combine(running: Running, inside: Column, outside: Column) -> Column:
     if running.over == "all":
-        return outside
+        return F.coalesce(outside, inside)
     if running.fold is F.sum:
         return F.coalesce(inside + outside, inside, outside)
     return (F.least if running.fold is F.min else F.greatest)(inside, outside)

@@ -9,7 +9,7 @@ from clareira.functions.html import table_rows
 from clareira.functions.times import day_of
 from clareira.layout import AMAZON, SOURCE, Layout
 from clareira.operators.keyed import latest
-from clareira.operators.ordered import changes, time_block
+from clareira.operators.ordered import changes
 from clareira.operators.reshape import name_cells
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -80,11 +80,11 @@ def daily_runs(parsed: DataFrame) -> DataFrame:
     )
 
 
-def header_changes(parsed: DataFrame) -> DataFrame:
+def header_changes(fetches: DataFrame) -> DataFrame:
     """The good fetches whose table has another first row than their source's good fetch before."""
     header = F.coalesce(F.get("rows", 0), F.array()).alias("header")
-    good = parsed.where(F.col("outcome") == "ok").select(SOURCE, *FETCH_ORDER, header)
-    changed = changes(good, [SOURCE], FETCH_ORDER, time_block("fetched_at"), "header")
+    good = parse_pages(fetches).where(F.col("outcome") == "ok").select(SOURCE, *FETCH_ORDER, header)
+    changed = changes(good, [SOURCE], FETCH_ORDER, "header", fetches)
     kind = (
         F.when(F.size("previous") != F.size("header"), "resized")
         .when(F.sort_array("previous") == F.sort_array("header"), "reordered")

@@ -48,15 +48,18 @@ def label_extremes(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
 
 def sort_by_period(
-    periods: DataFrame, by: Sequence[str], layout: Layout = AMAZON, **also: Running
+    periods: DataFrame,
+    by: Sequence[str],
+    layout: Layout = AMAZON,
+    like: DataFrame | None = None,
+    **also: Running,
 ) -> DataFrame:
     """Add ``sort_no``, the place of each period in its table when periods are sorted as text.
 
-    A table is cut into decades for this. ``also`` adds further running columns in the same pass.
+    ``also`` adds further running columns in the same pass; for ``like`` see ``with_running``.
     """
-    decade = F.substring(layout.period, 1, 3)
     earlier = Running(F.sum, F.lit(1))
-    placed = with_running(periods, by, [layout.period], decade, sort_no=earlier, **also)
+    placed = with_running(periods, by, [layout.period], like, sort_no=earlier, **also)
     return placed.withColumn("sort_no", (F.coalesce("sort_no", F.lit(0)) + 1).cast("int"))
 
 
@@ -66,12 +69,15 @@ def sort_by_state(states: DataFrame, layout: Layout = AMAZON) -> DataFrame:
     return states.withColumn("sort_no", place.cast("int"))
 
 
-def period_report(totals: DataFrame, by: Sequence[str], layout: Layout = AMAZON) -> DataFrame:
-    """Add ``band`` and ``sort_no`` to the rows of :func:`total_by_period`; it reads them twice."""
+def period_report(
+    totals: DataFrame, by: Sequence[str], layout: Layout = AMAZON, like: DataFrame | None = None
+) -> DataFrame:
+    """Add ``band`` and ``sort_no`` to the rows of :func:`total_by_period`."""
     placed = sort_by_period(
         totals,
         by,
         layout,
+        like,
         lowest=Running(F.min, "total", "all"),
         highest=Running(F.max, "total", "all"),
     )

@@ -15,7 +15,7 @@ from clareira.functions.times import (
     seconds,
 )
 from clareira.layout import SOURCE
-from clareira.operators.ordered import Running, offset_block, time_block, with_running
+from clareira.operators.ordered import Running, with_running
 
 _SKETCH_BITS = 14
 
@@ -23,8 +23,7 @@ _SKETCH_BITS = 14
 def lateness(messages: DataFrame) -> DataFrame:
     """Per source, how far its messages fall behind the latest time seen at any lower offset."""
     once = messages.select("topic", "msg_offset", SOURCE, "sent_at").distinct()
-    block = offset_block("msg_offset")
-    seen = with_running(once, ["topic"], ["msg_offset"], block, newest=Running(F.max, "sent_at"))
+    seen = with_running(once, ["topic"], ["msg_offset"], newest=Running(F.max, "sent_at"))
     delay = F.greatest(micros_between("sent_at", "newest"), F.lit(0))
     return seen.groupBy(SOURCE).agg(
         F.count("*").alias("messages"),
@@ -141,7 +140,6 @@ def publish_lag(files: DataFrame, messages: DataFrame, horizon: int = DAY) -> Da
         timeline,
         [SOURCE],
         ["at", "is_message"],
-        time_block("at"),
         sent_before=Running(F.sum, "sent"),
         next_sent_at=Running(F.min, F.when(F.col("is_message"), F.col("at")), "after"),
     )

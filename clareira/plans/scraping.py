@@ -58,7 +58,7 @@ def extract_html_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_header_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When a source's table got another header, after which binding by position may be wrong."""
     fetches = _fetches(spark, data_dir).where(fetch_log.is_success())
-    return pages.header_changes(pages.parse_pages(fetches))
+    return pages.header_changes(fetches)
 
 
 @contextmanager

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clareira.execution import cached, materialize
 from clareira.layout import AMAZON, SNAPSHOT, STAGED_ROW
 from clareira.operators import history, quality, reports, reshape, rollups, snapshots, store
 from clareira.sources.datasets import read_dataset
@@ -15,10 +14,10 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_report(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """The published total of each period of each snapshot, the lowest and highest marked."""
-    body = snapshots.typed_body(_staged(spark, data_dir))
-    with cached(reports.total_by_period(body, SNAPSHOT)) as totals:
-        report = reports.period_report(totals, SNAPSHOT)
-        return Workspace.of(spark, out).save(report, "period_report")
+    staged = _staged(spark, data_dir)
+    totals = reports.total_by_period(snapshots.typed_body(staged), SNAPSHOT)
+    report = reports.period_report(totals, SNAPSHOT, like=snapshots.typed(staged))
+    return Workspace.of(spark, out).save(report, "period_report")
 
 
 def variation_report(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
@@ -96,9 +95,7 @@ def revisions_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_history(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Every version of each period's figures, with the time span in which it was current."""
-    figures = snapshots.period_figures(_staged(spark, data_dir))
-    changes = materialize(history.changed_figures(figures))
-    return Workspace.of(spark, out).save(history.versions(changes), "row_history")
+    return Workspace.of(spark, out).save(history.versions(_staged(spark, data_dir)), "row_history")
 
 
 def state_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,7 +123,8 @@ def label_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period totals numbered within their snapshot by period, as text."""
-    return reports.sort_by_period(total_by_period(spark, data_dir), SNAPSHOT)
+    periods = snapshots.typed(_staged(spark, data_dir))
+    return reports.sort_by_period(total_by_period(spark, data_dir), SNAPSHOT, like=periods)
 
 
 def total_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def track_publish_lag(files: DataFrame, stream: DataFrame, workspace: Workspace)
     sends = stream.select("msg_offset", SOURCE, "sent_at", day_of("sent_at").alias("day"))
     landed = workspace.append_table("lag_files", files.schema)
     sent = workspace.append_table("lag_messages", sends.schema)
-    schema = traffic.publish_lag(landed.read(), sent.read()).schema
+    schema = traffic.publish_lag(landed.read(last=0), sent.read(last=0)).schema
     lags = workspace.keyed_table("publish_lag", schema, ["file_id"])
 
     def handle(batch: DataFrame, tag: str) -> None:
@@ -149,7 +149,8 @@ def track_outages(fetches: DataFrame, workspace: Workspace) -> DataFrame:
 
     seen = workspace.append_table("fetch_attempts", attempts.schema)
     key = [SOURCE, "first_fetch_id"]
-    alerts = workspace.keyed_table("outage_alerts", fetch_log.outages(seen.read()).schema, key)
+    schema = fetch_log.outages(seen.read(last=0)).schema
+    alerts = workspace.keyed_table("outage_alerts", schema, key)
     progress = workspace.keyed_table("fetch_progress", progress_of(attempts).schema, [SOURCE])
 
     def reopened(rows: DataFrame, moment: str, fetch: str, sources: DataFrame) -> DataFrame:

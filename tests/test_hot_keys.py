@@ -2,18 +2,22 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from clareira import AMAZON
+from clareira.jobs import all_jobs
+from clareira.operators import mirrors
 from clareira.operators.components import connected_components
 from clareira.operators.keyed import join_groups
 from clareira.operators.mirrors import mirror_groups
-from clareira.operators.ordered import Running, changes, with_running
+from clareira.operators.ordered import BLOCK_ROWS_SETTING, Running, changes, in_blocks, with_running
+from clareira.session import temporary_settings
 from clareira.streaming.runner import drain, each_batch
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, expected_by_sql, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -32,8 +36,13 @@ def rows(spark, groups):
     return spark.createDataFrame(flat, "key int, place int, value int")
 
 
-@pytest.mark.parametrize("shift", [0, 4, 20])
-def test_running_values_do_not_depend_on_the_blocks(rows, groups, shift):
+@pytest.fixture(params=[1, 40, 10**6])
+def block_rows(request, spark):
+    with temporary_settings(spark, {BLOCK_ROWS_SETTING: str(request.param)}):
+        yield
+
+
+def test_running_values_do_not_depend_on_the_blocks(rows, groups, block_rows):
     def fold(function, part):
         values = [value for _, value in part if value is not None]
         return function(values) if values else None
@@ -42,7 +51,6 @@ def test_running_values_do_not_depend_on_the_blocks(rows, groups, shift):
         rows,
         ["key"],
         ["place"],
-        F.shiftright("place", shift),
         before=Running(F.sum, "value"),
         after=Running(F.min, "value", "after"),
         whole=Running(F.max, "value", "all"),
@@ -55,9 +63,8 @@ def test_running_values_do_not_depend_on_the_blocks(rows, groups, shift):
     assert_same_rows(rows_of(found), expected)
 
 
-@pytest.mark.parametrize("shift", [0, 4, 20])
-def test_changes_do_not_depend_on_the_blocks(rows, groups, shift):
-    found = changes(rows.fillna(0), ["key"], ["place"], F.shiftright("place", shift), "value")
+def test_changes_do_not_depend_on_the_blocks(rows, groups, block_rows):
+    found = changes(rows.fillna(0), ["key"], ["place"], "value")
     expected = []
     for key, group in groups.items():
         values = [value or 0 for _, value in group]
@@ -66,6 +73,24 @@ def test_changes_do_not_depend_on_the_blocks(rows, groups, shift):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_a_source_whose_rows_share_one_moment_is_cut_into_many_blocks(spark):
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS_SETTING, 100)
+    rows = session.range(10_000).withColumns({"source": F.lit(1), "at": F.lit(date(2026, 9, 1))})
+    sizes = rows_of(in_blocks(rows, ["source"], ["at", "id"]).groupBy("_block").count())
+    assert len(sizes) > 50 and max(size for _, size in sizes) < 1000
+
+
+@pytest.mark.parametrize(
+    "job", ["period_report", "row_history", "late_messages", "retry_outcomes", "snapshot_revisions"]
+)
+def test_jobs_give_the_same_result_when_their_groups_are_cut(spark, folders, job):
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS_SETTING, 3)
+    found = rows_of(all_jobs()[job](session, folders["awkward"]))
+    assert_same_rows(found, expected_by_sql(job, folders["awkward"]).rows)
+
+
 @pytest.fixture
 def tight(spark):
     """A session in which a few kilobytes count as a large partition."""
@@ -127,7 +152,8 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
     assert_same_rows(rows_of(found), [pair for pair in lowest.items() if pair[0] != pair[1]])
 
 
-def test_mirrors_are_exact_when_their_profiles_fill_many_tiles(spark):
+@pytest.mark.parametrize("rare_holders", [0, 16, 100])
+def test_mirrors_are_exact_when_their_profiles_fill_many_tiles(spark, rare_holders):
     dice, prints = random.Random(3), {}
     for source in range(150):
         is_copy = source % 3 == 0
@@ -139,6 +165,26 @@ def test_mirrors_are_exact_when_their_profiles_fill_many_tiles(spark):
 
     rows = [(source, year, *[cell] * 9) for source, held in prints.items() for year, cell in held]
     years = spark.createDataFrame(rows, ["source_id", "year_no", *AMAZON.states])
-    found = mirror_groups(years.select("source_id").distinct(), years, tile_size=2)
+    sources = years.select("source_id").distinct()
+    found = mirror_groups(sources, years, tile_size=2, rare_holders=rare_holders)
     expected = [(source, low, sizes[low], degrees[source]) for source, low in lowest.items()]
     assert_same_rows(rows_of(found), expected)
+
+
+def test_more_partial_mirrors_of_one_table_add_no_tile_work(spark, monkeypatch):
+    compare, compared = mirrors._compare_tiles, []
+
+    def counting(tiled, min_shared):
+        compared.append(tiled.count())
+        return compare(tiled, min_shared)
+
+    monkeypatch.setattr(mirrors, "_compare_tiles", counting)
+    for size in (200, 400):
+        # Each source copies a stretch of one table, and shares a year with one other source.
+        held = [(source, 2000 + source % 5 + n, 1) for source in range(size) for n in range(4)]
+        held += [(source, 1990, 2 + source // 2) for source in range(size)]
+        rows = [(source, year, *[cell] * 9) for source, year, cell in held]
+        years = spark.createDataFrame(rows, ["source_id", "year_no", *AMAZON.states])
+        groups = mirror_groups(years.select("source_id").distinct(), years)
+        assert rows_of(groups.select("group_size").distinct()) == [(size,)]
+    assert compared == [5, 5]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from clareira.execution import spread
 from clareira.jobs import all_jobs
-from clareira.operators import reports, snapshots
+from clareira.layout import SNAPSHOT
+from clareira.operators import history, reports, snapshots
 from clareira.sources.datasets import read_dataset
 
 # The number of shuffles that each job may take when nothing is small enough to broadcast.
@@ -34,7 +35,10 @@ SHUFFLES = {
     "reconcile_topic_with_store": 2,
     "check_published_totals": 3,
     "top_sources_per_year": 3,
-    "late_messages": 6,
+    "late_messages": 3,
+    "skip_unchanged_files": 1,
+    "snapshot_revisions": 9,
+    "label_extremes": 11,
 }
 
 
@@ -57,6 +61,21 @@ def test_job_stays_in_the_jvm_with_few_shuffles_and_no_single_task(cluster, fold
     assert plan.count("Exchange ") <= SHUFFLES[job]
 
 
+def test_only_the_list_of_months_is_gathered_for_totals_as_of(cluster, folders):
+    plan = plan_of(all_jobs()["state_totals_as_of"](cluster, folders["sample"]))
+    assert plan.count("SinglePartition") == 1 and plan.count("Exchange ") <= 14
+
+
+def test_the_ordered_reports_take_one_window_shuffle_after_their_sums(cluster, folders):
+    staged = read_dataset(cluster, folders["sample"], "staged_rows")
+    totals = reports.total_by_period(snapshots.typed_body(staged), SNAPSHOT)
+    for before, after in [
+        (totals, reports.period_report(totals, SNAPSHOT)),
+        (snapshots.period_figures(staged), history.versions(staged)),
+    ]:
+        assert plan_of(after).count("Exchange ") == plan_of(before).count("Exchange ") + 1 <= 5
+
+
 def test_pages_are_parsed_once_and_failed_fetches_are_dropped_in_the_scan(cluster, folders):
     plan = plan_of(all_jobs()["extract_html_table"](cluster, folders["sample"]))
     assert plan.count("ArrowEvalPython") == 1
