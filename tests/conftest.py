@@ -36,14 +36,20 @@ def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "out"))
 
 
+class Folders(dict):
+    """Looks for the sample tables only when a test asks for them."""
+
+    def __missing__(self, name):
+        return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
-    """Data folders by name: the sample tables, made-up awkward ones, and empty ones."""
-    return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
-        "awkward": write_datasets(tmp_path_factory.mktemp("awkward"), awkward.datasets()),
-        "empty": write_datasets(tmp_path_factory.mktemp("empty"), {}),
-    }
+    """Data folders by name: the ``sample`` tables, made-up awkward ones, and empty ones."""
+    return Folders(
+        awkward=write_datasets(tmp_path_factory.mktemp("awkward"), awkward.datasets()),
+        empty=write_datasets(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture(scope="session", autouse=True)
