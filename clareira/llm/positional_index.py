@@ -42,8 +42,8 @@ def build_postings(docs: DataFrame) -> DataFrame:
     # Beside the explode, the key would be computed again for every word.
     keyed = docs.select(row_key(docs).alias("doc"), "text")
     words = F.posexplode(words_of(_index_form(F.col("text")))).alias("position", "word")
-    postings = keyed.select("doc", words).select(F.xxhash64("word").alias("term"), "doc", "position")
-    return postings.sortWithinPartitions("term")
+    tokens = keyed.select("doc", words).withColumn("term", F.xxhash64("word"))
+    return tokens.select("term", "doc", "position").sortWithinPartitions("term")
 
 
 def _lists_of(postings: DataFrame, terms: DataFrame, keep: Keep) -> DataFrame:
@@ -62,7 +62,8 @@ def _plan_probes(postings: DataFrame, phrases: DataFrame, lists: int, keep: Keep
     ranked = terms.join(counts, "term").groupBy("tag", "words").agg(by_rarity.alias("ranked"))
     possible = ranked.where(F.size("ranked") == F.size("words"))
     rarest, offset = F.col("ranked")[0]["term"], F.col("ranked")[0]["offset"]
-    others = [F.element_at("ranked", F.least(F.lit(n + 1), F.size("ranked"))) for n in range(1, lists)]
+    last = F.size("ranked") - 1
+    others = [F.get("ranked", F.least(F.lit(rank), last)) for rank in range(1, lists)]
     planned = possible.select(
         F.struct(
             "tag",
@@ -90,7 +91,8 @@ def _intersect(candidates: DataFrame, postings: DataFrame, rank: int, slop: int)
         F.col("cell") == F.shiftright("found_position", _CELL_BITS),
         F.col("found_position").between(low, high),
     ]
-    return candidates.withColumn("cell", F.explode(cells)).join(found, near, "left_semi").drop("cell")
+    by_cell = candidates.withColumn("cell", F.explode(cells))
+    return by_cell.join(found, near, "left_semi").drop("cell")
 
 
 def _candidates(postings: DataFrame, phrases: DataFrame, lists: int, slop: int) -> DataFrame:
@@ -156,8 +158,8 @@ def find_phrases(
     found, and the tightest proximity match around each occurrence of the phrase's rarest word.
     """
     found = _candidates(postings, phrases.select("tag", "words").distinct(), lists, slop)
-    rows = docs.drop("matches")
-    confirmed = let(words_of(rows["text"]), lambda words: _confirm(words, found["candidates"], slop))
-    matches = F.when(found["candidates"].isNull(), F.array()).otherwise(confirmed)
+    rows, candidates = docs.drop("matches"), found["candidates"]
+    confirmed = let(words_of(rows["text"]), lambda words: _confirm(words, candidates, slop))
+    matches = F.when(candidates.isNull(), F.array()).otherwise(confirmed)
     joined = rows.join(by_hash(found), row_key(rows) == found["doc"], "left")
     return joined.select(rows["*"], matches.alias("matches"))

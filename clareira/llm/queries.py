@@ -50,7 +50,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in ten-word windows of benchmark items, and of which."""
+    """How many of each document's words lie in ten-word windows of which benchmark items."""
 
     def items(matches: Column) -> Column:
         return F.array_sort(F.array_distinct(F.array_compact(matches["tag"].cast("array<string>"))))
@@ -78,7 +78,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_check(docs: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, ``token_ids``, ``round_trip`` and ``n_tokens``. Null has no tokens."""
     encoded = docs.select("doc_id", sentence_pieces.encode_verified(F.col("text")).alias("encoded"))
-    return encoded.select("doc_id", "encoded.*", _count(F.col("encoded.token_ids")).alias("n_tokens"))
+    return encoded.select("doc_id", "encoded.*").withColumn("n_tokens", _count(F.col("token_ids")))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +104,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, by four-word shingles, and whether it is the one kept."""
+    """Each document's group of near copies by four-word shingles, and whether it is kept."""
     groups = near_duplicate_components(read_corpus(spark, data_dir), Similarity(shingle_words=4))
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
-    scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    held_out = is_held_out(F.col("doc_id")).alias("held_out")
+    scored = docs.select("doc_id", held_out, score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -132,5 +133,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document declares, with the sentences that they were read from."""
-    docs = read_corpus(spark, data_dir)
-    return docs.select("doc_id", scan_licenses(F.col("text")).alias("scan")).select("doc_id", "scan.*")
+    scan = scan_licenses(F.col("text")).alias("scan")
+    return read_corpus(spark, data_dir).select("doc_id", scan).select("doc_id", "scan.*")

@@ -102,7 +102,8 @@ class WordSegmenter:
             stack.append((last, best, first))
 
     def _descend_bpe(self, word: str, stack: list) -> None:
-        first, prefixes, scores, may_follow = stack[-1][2], self.prefixes, self.scores, self.may_follow
+        prefixes, scores, may_follow = self.prefixes, self.scores, self.may_follow
+        first = stack[-1][2]
         for end in range(len(stack), len(word) + 1):
             while (piece := word[first:end]) not in prefixes and first < end - 1:
                 first += 1
@@ -179,7 +180,8 @@ class _Encoder:
         new = words.filter(pc.invert(pc.is_in(words, self.words))).sort()
         segmented = self.segmenter.segment(new.to_pylist())
         parts = (pa.array(some, self.ids.type) for some in batched(segmented, 500))
-        self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, *parts])
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = pa.concat_arrays([self.ids, *parts])
         return self.ids.take(pc.index_in(words, self.words))
 
     def _forget(self) -> None:
@@ -237,10 +239,10 @@ def decode(ids: Column, model_path: str | None = None) -> Column:
 
 
 def encode_verified(text: Column, model_path: str | None = None) -> Column:
-    """A struct of :func:`encode`'s ``token_ids`` and ``round_trip``: whether they decode to the text.
+    """A struct of the ``token_ids`` and of ``round_trip``: whether they decode to the text.
 
-    Both run in one Python worker, where the two functions would each take their own. A null text
-    counts as empty.
+    This takes one Python worker, where :func:`encode` and :func:`decode` would take two. A null
+    text counts as empty.
     """
     model = read_model(model_path)
     encoder, decoder = _Encoder(model), _Decoder(model)
