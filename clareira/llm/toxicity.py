@@ -4,12 +4,13 @@ Most of a toxic document is ordinary prose, and Zstandard's own trainer, which p
 frequent, would fill both dictionaries with that. So each dictionary is trained to hold the words
 that are telling for its class, before a background of common words that both share. A window of
 ordinary words then has the same length under both, and any saving is evidence. Documents are scored
-by how many of their windows pass each of several savings, with weights calibrated on documents that
-the dictionaries had not seen.
+by how many of their windows pass each of several thresholds on the two lengths, with weights
+calibrated on documents that the dictionaries had not seen.
 """
 
 import string
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +33,9 @@ from clareira.llm.labelled import labelled_sample
 _SPACE_FOR_SIGNS = np.frombuffer(bytes.maketrans(string.punctuation.encode(), b" " * 32), np.uint8)
 # Zstandard looks for no match in the last bytes of its input, and stores tiny inputs as they are.
 _WINDOW_END = b" " + bytes(16)
-_SAVINGS = np.arange(1, 9)
+# The least saving in bytes, and the most that may be left. A window that the toxic dictionary holds
+# whole leaves about two bytes, and one that only resembles an entry leaves more.
+_THRESHOLDS = tuple(product((1, 3, 5), (2, 3, 4, 6, np.inf)))
 _BLOCK_BYTES = 8 * 2**20
 _BACKGROUND_WORDS = 1_000
 _TELLING_WORDS = 8_000
@@ -90,31 +93,34 @@ class Dictionaries(NamedTuple):
 
         return cls(content(*counts), content(*counts[::-1]))
 
-    def savings(self, windows: pa.Array) -> np.ndarray:
-        """By how many bytes the toxic dictionary compresses each window shorter."""
+    def lengths(self, windows: pa.Array) -> list[np.ndarray]:
+        """Under each dictionary, how many bytes more than an empty one each window takes."""
         framed = pc.binary_join_element_wise(b" ", windows.cast(pa.binary()), _WINDOW_END, b"")
-        inputs, lengths = framed.to_pylist(), []
+        inputs, lengths = [_WINDOW_END, *framed.to_pylist()], []
         settings = zstandard.ZstdCompressionParameters.from_level(
-            5, source_size=64, dict_size=max(map(len, self)), min_match=5, write_content_size=False
+            5, source_size=64, dict_size=max(map(len, self)), min_match=5, search_log=6
         )
         for content in self:
             dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
             dictionary.precompute_compress(compression_params=settings)
             compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
-            lengths.append(np.fromiter(map(len, map(compressor.compress, inputs)), np.int64))
-        return lengths[0] - lengths[1]
+            sizes = np.fromiter(map(len, map(compressor.compress, inputs)), np.int64)
+            lengths.append(sizes[1:] - sizes[0])
+        return lengths
 
     def features(self, texts: pa.Array, window_words: int) -> np.ndarray:
-        """Per text and saving: its distinct windows that reach it, and their share of all."""
+        """Per text and threshold: its distinct windows that pass, and their share of all."""
         words = _plain_words(texts)
         starts = np.flatnonzero(words.place % window_words == 0)
         runs = pa.ListArray.from_arrays(np.append(starts, len(words.owner)), words.words)
         windows, codes = encode_distinct(pc.binary_join(runs, " "))
-        owner, saving = words.owner[starts], self.savings(windows)
-        n_windows = np.bincount(owner, minlength=len(texts))
+        ordinary, toxic = self.lengths(windows)
+        n_windows = np.bincount(words.owner[starts], minlength=len(texts))
+        is_shorter = (toxic < ordinary)[codes]
+        owner, codes = words.owner[starts][is_shorter], codes[is_shorter]
         columns = [np.ones(len(texts)), np.log1p(n_windows)]
-        for least in _SAVINGS:
-            hit = saving[codes] >= least
+        for saving, length in _THRESHOLDS:
+            hit = (ordinary[codes] - toxic[codes] >= saving) & (toxic[codes] <= length)
             distinct = _sorted_distinct(codes[hit] * len(texts) + owner[hit]) % len(texts)
             share = np.bincount(owner[hit], minlength=len(texts)) / np.maximum(n_windows, 1)
             columns += [np.log1p(np.bincount(distinct, minlength=len(texts))), np.sqrt(share)]
@@ -154,7 +160,7 @@ class ToxicityModel:
             return Dictionaries.train(vocabulary, *classes)
 
         folds = np.arange(len(labels)) % _FOLDS
-        features = np.zeros((len(labels), 2 + 2 * len(_SAVINGS)))
+        features = np.zeros((len(labels), 2 + 2 * len(_THRESHOLDS)))
         for fold in np.unique(folds):
             unseen, dictionaries = folds == fold, train(folds != fold)
             blocks = text_blocks(texts.filter(unseen), _BLOCK_BYTES)
