@@ -175,8 +175,9 @@ def scan_table(spark: SparkSession, data_dir: str, out: Output = None) -> DataFr
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
-    """The keyed table after upserting, uncleaned, the staged rows that have a period."""
-    _, table = open_store(spark, data_dir, out)
-    with_period = _staged(spark, data_dir).where(F.col(AMAZON.period) != "")
-    table.upsert_by_key(with_period, store.STAGED_ORDER)
+    """The keyed table after upserting the staged rows uncleaned, but for those without a period."""
+    workspace, table = open_store(spark, data_dir, out)
+    staged, has_period = _staged(spark, data_dir), F.nvl(F.col(AMAZON.period), F.lit("")) != ""
+    workspace.save(staged.where(~has_period).distinct(), "rejected_rows")
+    table.upsert_by_key(staged.where(has_period), store.STAGED_ORDER)
     return table.read()

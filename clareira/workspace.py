@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clareira.execution import fresh_folder
+from clareira.execution import fresh_folder, is_local
 from clareira.layout import AMAZON, SOURCE, TOPIC, Layout
 from clareira.sources.csv_folders import unidentified_files
 from clareira.sources.datasets import LANDING, TOPICS, has_landing_folder, read_dataset
@@ -42,6 +42,8 @@ class Workspace:
     ):
         self.spark = spark
         self.folder = absolute_path(spark, str(folder) if folder else fresh_folder(spark, "run"))
+        if folder and self.folder.startswith("file:") and not is_local(spark):
+            log.warning("%s must be mounted on every machine of the cluster", self.folder)
         digest = hashlib.sha256(self.folder.encode()).hexdigest()
         self.namespace = namespace or f"clareira_{digest[:12]}"
         self.store_name, self.topic_name, self.kafka_servers = store_name, topic_name, kafka_servers

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clareira import AMAZON
-from clareira.operators import csv_files, pages
+from clareira.operators import csv_files, fetch_log, pages, traffic
 from clareira.plans.messaging import csv_to_messages
 from clareira.plans.scraping import scrape_and_publish, scrape_to_csv
 from clareira.sources.datasets import read_dataset
 from clareira.sources.topics import from_kafka_records
+from clareira.streaming.monitoring import stream_fetch_outages, stream_publish_runs
 from clareira.streaming.store import (
     daily_chain_to_store,
     merge_cells,
@@ -148,6 +149,27 @@ def test_a_message_leaves_the_cells_that_others_wrote_alone(spark, workspace, ar
     assert rows_of(stream_upsert(spark, later, workspace).select("acre", "para")) == [("5", "2")]
 
 
+def test_outages_are_worked_out_from_the_last_success_on(spark, workspace, arrive, monkeypatch):
+    history = [fetch(day, 24 * day, {"2020": "1"}) for day in range(1, 6)]
+    stream_fetch_outages(spark, arrive("page_fetches", *history, fetch(6, 121, None)), workspace)
+    considered = spy_on(monkeypatch, fetch_log, "outages", "fetch_id")
+    failures = [fetch(fetch_id, 140 + fetch_id, None) for fetch_id in (7, 8, 9)]
+    alerts = stream_fetch_outages(spark, arrive("page_fetches", *failures), workspace)
+    assert considered[-1] == [6, 7, 8, 9]
+    assert rows_of(alerts.select("first_fetch_id", "failures")) == [(6, 4)]
+
+
+def test_publish_runs_reopen_only_the_runs_near_a_batch(spark, workspace, arrive, monkeypatch):
+    def at(offset, minutes):
+        return offset, "dados", 7, MONDAY + timedelta(minutes=minutes), b"", b""
+
+    stream_publish_runs(spark, arrive("topic_messages", at(1, 0), at(2, 100)), workspace)
+    considered = spy_on(monkeypatch, traffic, "merge_bursts", "first_offset")
+    runs = stream_publish_runs(spark, arrive("topic_messages", at(3, 101)), workspace)
+    assert considered == [[2, 3]]
+    assert rows_of(runs.select("first_offset", "messages")) == [(1, 1), (2, 2)]
+
+
 def test_a_message_that_was_overtaken_is_recorded(spark, workspace, arrive):
     first = message(1, "acre", "a"), message(3, "acre", "c")
     stream_changed_cells(spark, arrive("topic_messages", *first), workspace)
