@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clareira.execution import Keep, task_count
+from clareira.llm.corpus import by_hash
 from clareira.operators.components import connected_components
 from clareira.operators.keyed import join_groups
 
@@ -124,7 +125,7 @@ def similar_components(
         F.count("*").alias("size"), _blocks(F.sum("weight")).alias("blocks")
     )
     members = keep(join_groups(groups, sizes, ["group"]))
-    payloads = keep(payloads.join(members.select("id"), "id", "left_semi"))
+    payloads = keep(payloads.join(by_hash(members.select("id").distinct()), "id", "left_semi"))
     links = _link_tiles(_anchored_blocks(members), payloads, compare)
     components = connected_components(links.union(known_links) if known_links else links, keep)
     tiles = _open_tiles(members, components, keep)

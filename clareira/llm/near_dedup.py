@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clareira.execution import Keep, materialize, scratch
 from clareira.llm.blocks import Words, encode_distinct, map_texts, scramble, starts_of
-from clareira.llm.corpus import or_empty
+from clareira.llm.corpus import by_hash, or_empty
 from clareira.llm.linking import BLOCK_ROWS, similar_components
 from clareira.llm.setsketch import REGISTER, SetSketch
 
@@ -109,12 +109,12 @@ def _buckets(distinct: DataFrame, similarity: Similarity, keep: Keep) -> DataFra
         F.xxhash64(F.lit(band), F.substring("registers", band * width + 1, width))
         for band in range(similarity.bands)
     ]
-    entries = distinct.select("id", F.explode(F.array(*bands)).alias("bucket"))
+    entries = distinct.select("id", "digest", F.explode(F.array(*bands)).alias("bucket"))
     shared = entries.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members")
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("digest")).alias("members")
     )
     named = shared.where(F.col("size") > 1).groupBy("members").agg(F.min("bucket").alias("bucket"))
-    members = entries.join(keep(named.select("bucket")), "bucket", "left_semi")
+    members = entries.join(by_hash(keep(named.select("bucket"))), "bucket", "left_semi")
     return keep(members.select(F.col("bucket").alias("group"), "id", F.lit(0).alias("bytes")))
 
 
@@ -126,6 +126,7 @@ def _components(
     distinct = keep(linkable.groupBy("digest").agg(F.min("id").alias("id"), *facts))
     firsts = distinct.select("digest", F.col("id").alias("first"))
     copies = linkable.select("digest", "id").join(firsts, "digest").select("id", "first")
+    copies = keep(copies.where(F.col("id") != F.col("first")))
 
     sketches = distinct.select("id", F.struct("size", "registers").alias("payload"))
     buckets = _buckets(distinct, similarity, keep)
