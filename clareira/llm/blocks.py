@@ -26,6 +26,8 @@ def map_texts(
     def convert_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(convert, text_blocks(texts, size))
+        # The worker now idles beside later stages, which need the memory that Arrow would keep.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(convert_blocks, result_type)(F.make_valid_utf8(or_empty(text)))
 
