@@ -1,6 +1,6 @@
 """The relational table in which scraped rows are staged before Spark takes them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -27,10 +27,11 @@ class StagingFiles:
 
 @dataclass(frozen=True)
 class StagingDatabase:
-    """The staging table itself, read over JDBC by ``readers`` connections at once.
+    """The staging table itself, read over JDBC by about ``readers`` connections at once.
 
-    The readers split the table by time, because one source may hold a large part of the rows.
-    ``properties`` takes the JDBC options, such as the user and the password.
+    The readers split the table by time, because one source may hold a large part of the rows. A
+    crowded stretch, such as a bulk load at one moment, is shared out further by the SQL integer
+    expression ``spread_by``. ``properties`` takes the JDBC options, such as the user and password.
     """
 
     url: str
@@ -38,13 +39,16 @@ class StagingDatabase:
     readers: int = 16
     time_column: str = "scraped_at"
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    spread_by: str = "source_id + row_no"
 
     def read(self, spark: SparkSession) -> DataFrame:
         bounds = f"MIN({self.time_column}) AS earliest, MAX({self.time_column}) AS latest"
         span = self._ask(spark, bounds)
         as_text = span.select(*[F.col(name).cast("string") for name in span.columns])
         slices = time_slices(self.time_column, *as_text.first(), self.readers)
-        return spark.read.jdbc(self.url, self.table, predicates=slices, properties=self._options)
+        sizes = self._ask(spark, slice_sizes(slices)).first()
+        shares = even_shares(slices, list(map(int, sizes)), self.spread_by, self.readers)
+        return spark.read.jdbc(self.url, self.table, predicates=shares, properties=self._options)
 
     def count(self, spark: SparkSession) -> int:
         return int(self._ask(spark, "COUNT(*) AS row_count").first()[0])
@@ -77,3 +81,26 @@ def time_slices(column: str, earliest: str | None, latest: str | None, count: in
         *[f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])],
         f"{column} >= {cuts[-1]}",
     ]
+
+
+def slice_sizes(slices: Sequence[str]) -> str:
+    """The SQL aggregates that count the rows of all slices in one pass."""
+    counts = (f"COUNT(CASE WHEN {one} THEN 1 END) AS size_{n}" for n, one in enumerate(slices))
+    return ", ".join(counts)
+
+
+def even_shares(
+    slices: Sequence[str], sizes: Sequence[int], spread_by: str, readers: int
+) -> list[str]:
+    """Split each slice that holds several readers' worth of rows, by remainders of ``spread_by``.
+
+    Every row still meets exactly one condition, even if ``spread_by`` is null or negative, or the
+    table has grown since it was counted.
+    """
+    total, shares = max(sum(sizes), 1), []
+    for condition, size in zip(slices, sizes):
+        lanes = round(size * readers / total)
+        lane = f"ABS(MOD(COALESCE({spread_by}, 0), {lanes}))"
+        parts = [f"({condition}) AND {lane} = {number}" for number in range(lanes)]
+        shares += parts if lanes > 1 else [condition]
+    return shares

@@ -12,7 +12,7 @@ from clareira.plans.files import copy_staging
 from clareira.sources import csv_folders, topics
 from clareira.sources.datasets import read_dataset
 from clareira.sources.source_files import file_name, read_source_files, write_source_files
-from clareira.sources.staging import StagingFiles, time_slices
+from clareira.sources.staging import StagingFiles, even_shares, slice_sizes, time_slices
 from tests import awkward
 from tests.helpers import rows_of, write_datasets
 
@@ -85,6 +85,30 @@ def test_database_readers_get_every_row_exactly_once(readers, step):
     assert len(slices) <= readers
 
 
+@pytest.mark.parametrize("bulk_rows", [0, 1000, 3000])
+def test_a_bulk_load_at_one_moment_is_shared_among_database_readers(bulk_rows):
+    # Made up: one source's table staged at once, then a trickle with negative and null numbers.
+    table = f"""
+        SELECT TIMESTAMP '2026-09-01' + INTERVAL (greatest(n - {bulk_rows}, 0)) MINUTE AS seen,
+            CASE WHEN n < {bulk_rows} THEN n WHEN n % 50 > 0 THEN -n END AS row_no
+        FROM range(3000) numbers(n)
+    """
+    with duckdb.connect() as database:
+
+        def ask(columns):
+            return database.execute(f"SELECT {columns} FROM ({table})").fetchall()
+
+        slices = time_slices("seen", *ask("min(seen)::text, max(seen)::text")[0], 8)
+        shares = even_shares(slices, ask(slice_sizes(slices))[0], "row_no", 8)
+        hits = " + ".join(f"coalesce(CAST(({one}) AS INTEGER), 0)" for one in shares)
+        assert ask(f"DISTINCT {hits}") == [(1,)]
+        assert max(ask(slice_sizes(shares))[0]) <= 1.5 * 3000 / 8
+
+
+def test_an_empty_staging_table_has_one_reader():
+    assert even_shares(time_slices("seen", None, None, 8), [0], "row_no", 8) == ["1 = 1"]
+
+
 def test_a_copy_of_the_staging_table_is_replaced_on_a_rerun_and_counted(workspace, tmp_path):
     staged = awkward.datasets()["staged_rows"]
     path = f"{write_datasets(tmp_path / 'data', {'staged_rows': staged})}/staged_rows.parquet"
