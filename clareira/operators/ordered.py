@@ -40,11 +40,11 @@ def in_blocks(
     """Add ``_block``, which rises with ``order``, and ``_is_cut``; None if no group is cut."""
     block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, None) or _DEFAULT_BLOCK_ROWS)
     chosen = (like or rows).where(F.pmod(F.xxhash64(*key, *order), block_rows) == 0)
+    if chosen.isEmpty():
+        return None
     place = F.struct(*order)
     cuts = chosen.groupBy(*key).agg(F.sort_array(F.collect_set(place)).alias("_cuts"))
     most = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-    if not most:
-        return None
     block = F.col("_block")
     placed = join_groups(rows, cuts, key, "left").withColumn("_block", F.lit(0))
     # A binary search for the number of cuts up to the row, unrolled so that it is compiled. Never
