@@ -15,8 +15,16 @@ DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording where each column expression was written triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many steps and micro-batches meet the same generated code again. Spark keeps only 100
+    # classes, and shares none between isolated sessions, of which each stream has its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Every sort and aggregate of every task starts by clearing a page, of up to 64 MB by default. That
+# is more than the whole input of most jobs that run on one machine.
+LOCAL_DEFAULTS = {"spark.buffer.pageSize": "2m"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -25,7 +33,8 @@ def build_session(
     builder = SparkSession.builder.appName("clareira")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    local = LOCAL_DEFAULTS if master and master.startswith("local") else {}
+    return builder.config(map={**DEFAULTS, **local, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

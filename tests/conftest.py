@@ -18,9 +18,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # The inputs are tiny, so the quick compiler is enough.
+        # The inputs are tiny, so the quick compiler and a small young generation are enough.
         "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
         ),
         # A zone with daylight saving shows that no result depends on the session's.
         "spark.sql.session.timeZone": "America/New_York",
