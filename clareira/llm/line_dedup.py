@@ -1,9 +1,12 @@
-"""Removing runs of lines that the corpus repeats, found as content-defined chunks.
+"""Removing runs of lines that the corpus repeats, found as content-defined chunks and as windows.
 
 A chunk starts where a rolling hash over the line hashes has a local minimum. That depends on the
-neighbouring lines alone, so a passage is cut at the same places wherever it stands.
+neighbouring lines alone, so a passage is cut at the same places wherever it stands. Its ends, and
+all of a short passage, share their chunks with other lines. They are found by windows: the shortest
+runs that may be removed, from each line on and up to each line. These cover any longer run.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -68,54 +71,143 @@ def line_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     return keyed.select("doc_id", "key", F.inline(found))
 
 
-def _fingerprint(chunk: Column) -> Column:
-    return F.xxhash64(chunk)
+def _run(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
 
 
-def _repeats(docs: DataFrame, window: int, min_bytes: int) -> DataFrame:
-    """Per document, the sorted line ``ranges`` whose bytes occur at an earlier place."""
-    chunks = (
-        line_chunks(docs, window)
-        .where((F.col("end") - F.col("start") > 1) & (F.octet_length("chunk") >= min_bytes))
-        .withColumn("hash", _fingerprint(F.col("chunk")))
+def _window_lengths(sizes: Column, min_bytes: int) -> Column:
+    """For each line, the fewest lines from it on, two at least, that hold ``min_bytes`` bytes.
+
+    ``sizes`` count each line's break as well. The length is null where the text ends too soon.
+    """
+
+    def tally(count: Column, total: Column) -> Column:
+        return F.struct(count.alias("count"), total.alias("total"))
+
+    def extend(run: Column, size: Column) -> Column:
+        longer = tally(run["count"] + 1, run["total"] + size)
+        return F.when(run["total"] > min_bytes, run).otherwise(longer)
+
+    def length(size: Column, line: Column) -> Column:
+        pair = size + F.get(sizes, line + 1)
+        counted = F.aggregate(
+            F.slice(sizes, line + 3, max(min_bytes, 0)),
+            tally(F.lit(2), pair),
+            extend,
+            lambda run: F.when(run["total"] > min_bytes, run["count"]),
+        )
+        return F.when(pair > min_bytes, 2).otherwise(counted)
+
+    return F.transform(sizes, length)
+
+
+def _runs(lines: Column, window: int, min_bytes: int, max_words: int) -> Column:
+    """The chunks of several lines, the windows and the long lines of a text, each once."""
+
+    def chunks(bounds: Column) -> Column:
+        count = F.size(bounds) - 1
+        runs = F.zip_with(F.slice(bounds, 1, count), F.slice(bounds, 2, count), _run)
+        return F.filter(runs, lambda run: run["end"] - run["start"] > 1)
+
+    def lengths(ordered: Column) -> Column:
+        sizes = F.transform(ordered, lambda line: F.octet_length(line) + 1)
+        return let(sizes, lambda bound: _window_lengths(bound, min_bytes))
+
+    def alone(line: Column, at: Column) -> Column:
+        return _run(at, F.when(line.rlike(rf"^\s*+(?:\S++\s++){{{max_words}}}\S"), at + 1))
+
+    onward, backward = lengths(lines), F.reverse(lengths(F.reverse(lines)))
+    runs = F.concat(
+        let(chunk_bounds(lines, window), chunks),
+        F.transform(onward, lambda count, at: _run(at, at + count)),
+        F.transform(backward, lambda count, at: _run(at + 1 - count, at + 1)),
+        F.transform(lines, alone),
+    )
+    # Unlike structs, numbers are made distinct by hashing, in linear time.
+    packed = F.transform(runs, lambda run: F.shiftleft(run["start"].cast("long"), 32) + run["end"])
+    return F.transform(
+        F.array_distinct(F.array_compact(packed)),
+        lambda run: _run(F.shiftright(run, 32).cast("int"), (run % 2**32).cast("int")),
     )
+
+
+def _fingerprint(line_hashes: Column) -> Column:
+    return F.xxhash64(line_hashes)
+
+
+def _each_run(values: Column, runs: Column, name: str, of: Callable[[Column], Column]) -> Column:
+    """The ``runs``, each with a field ``name`` made of its stretch of the lines' ``values``."""
+
+    def extended(bound: Column, run: Column) -> Column:
+        return run.withField(name, of(F.slice(bound, run["start"] + 1, run["end"] - run["start"])))
+
+    return let(values, lambda bound: F.transform(runs, lambda run: extended(bound, run)))
+
+
+def _same_document(rows: DataFrame, findings: DataFrame) -> Column:
+    return (row_key(rows) == findings["key"]) & rows["doc_id"].eqNullSafe(findings["doc_id"])
+
+
+def _repeats(docs: DataFrame, window: int, min_bytes: int, max_words: int) -> DataFrame:
+    """Per document, the numbers of the ``lines`` in runs whose bytes occur at an earlier place."""
+
+    def hashed(lines: Column) -> Column:
+        hashes = F.transform(lines, lambda line: F.xxhash64(line))
+        return _each_run(hashes, _runs(lines, window, min_bytes, max_words), "hash", _fingerprint)
+
+    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
+    lines = F.split("text", "\n")
+    keyed = texts.select("doc_id", row_key(texts).alias("key"), "text")
     place = F.struct("doc_id", "key", "start")
     with scratch(docs.sparkSession) as keep:
-        common = keep(chunks.groupBy("hash").count().where("count > 1").select("hash"))
-        suspects = keep(chunks.join(by_hash(common), "hash", "left_semi").drop("hash"))
+        # Runs overlap, so they travel without their text until a hash has nominated them.
+        runs = keep(keyed.select("doc_id", "key", F.inline(let(lines, hashed))))
+        common = keep(runs.groupBy("hash").count().where("count > 1").select("hash"))
+        nominated = keep(
+            runs.join(by_hash(common), "hash", "left_semi")
+            .groupBy("doc_id", "key")
+            .agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+        )
+        quoted = _each_run(lines, F.col("runs"), "chunk", lambda some: F.array_join(some, "\n"))
+        suspects = keep(
+            texts.join(by_hash(nominated), _same_document(texts, nominated))
+            .select(nominated["doc_id"], nominated["key"], nominated["runs"], texts["text"])
+            .select("doc_id", "key", F.inline(quoted))
+            .where(F.octet_length("chunk") >= min_bytes)
+        )
         firsts = suspects.groupBy("chunk").agg(F.min(place).alias("first"))
         later = join_groups(suspects, firsts, ["chunk"]).where(place != F.col("first"))
-        ranges = F.sort_array(F.collect_set(F.struct("start", "end")))
-        return materialize(later.groupBy("doc_id", "key").agg(ranges.alias("ranges")))
+        line = F.explode(F.sequence("start", F.col("end") - 1)).alias("line")
+        by_document = later.select("doc_id", "key", line).groupBy("doc_id", "key")
+        return materialize(by_document.agg(F.collect_set("line").alias("lines")))
 
 
-def _without(lines: Column, ranges: Column) -> Column:
-    starts = F.concat(F.array(F.lit(0)), ranges["end"])
-    ends = F.concat(ranges["start"], F.array(F.size(lines)))
-    parts = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
-    return F.array_join(F.flatten(parts), "\n")
+def _without(lines: Column, gone: Column) -> Column:
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+    return F.array_join(F.transform(left, lambda line: F.get(lines, line)), "\n")
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_bytes: int = 32) -> DataFrame:
-    """Delete from ``text`` each chunk of several lines that occurs earlier in the corpus.
+def remove_repeated_chunks(
+    docs: DataFrame, window: int = 2, min_bytes: int = 32, max_words: int = 50
+) -> DataFrame:
+    """Delete from ``text`` each run of whole lines that occurs earlier in the corpus.
 
-    Earlier means in a document with a smaller ``doc_id`` (null is smallest), or further up in the
-    same one. Hashes only nominate chunks; they go if their bytes are equal. Chunks of one line or
-    of under ``min_bytes`` bytes stay, and so may the few lines at either end of a repeated passage.
+    Earlier means in a document with a smaller ``doc_id`` (null is smallest), or starting further up
+    in the same one. Hashes only nominate runs; they go, from first line to last, if their bytes are
+    equal. Runs of under ``min_bytes`` bytes stay, and so do single lines of up to ``max_words``
+    words, unless a longer repeated run holds them. A line's first occurrence always stays.
 
     Every row comes back with its other columns and ``n_lines_removed``, which replaces a column of
     that name. Null and empty texts stay as they are, and a text that loses all its lines is empty.
     Rows equal in id and text are one document and get one result; different texts under one id are
-    separate documents. Frequent chunks are counted by partial aggregates and looked up by joins
+    separate documents. Frequent runs are counted by partial aggregates and looked up by joins
     that Spark can split.
     """
-    repeats = _repeats(docs, window, min_bytes)
-    rows, ranges = docs.drop("n_lines_removed"), repeats["ranges"]
-    same = (row_key(rows) == repeats["key"]) & rows["doc_id"].eqNullSafe(repeats["doc_id"])
-    shortened = let(F.split(rows["text"], "\n"), lambda lines: _without(lines, ranges))
-    text = F.when(ranges.isNull(), rows["text"]).otherwise(shortened).alias("text")
-    removed = F.aggregate(ranges, F.lit(0), lambda total, one: total + one["end"] - one["start"])
-    return rows.join(by_hash(repeats), same, "left").select(
+    repeats = _repeats(docs, window, min_bytes, max_words)
+    rows, gone = docs.drop("n_lines_removed"), repeats["lines"]
+    shortened = let(F.split(rows["text"], "\n"), lambda lines: _without(lines, gone))
+    text = F.when(gone.isNull(), rows["text"]).otherwise(shortened).alias("text")
+    return rows.join(by_hash(repeats), _same_document(rows, repeats), "left").select(
         *[text if name == "text" else rows[f"`{name}`"] for name in rows.columns],
-        F.coalesce(removed, F.lit(0)).alias("n_lines_removed"),
+        F.coalesce(F.array_size(gone), F.lit(0)).alias("n_lines_removed"),
     )

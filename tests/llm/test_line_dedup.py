@@ -1,4 +1,5 @@
 from collections import Counter
+from os.path import commonprefix
 
 from clareira.llm.line_dedup import line_chunks, remove_repeated_chunks
 from tests.llm.helpers import ODD_ROWS, documents, prose, records
@@ -15,6 +16,26 @@ def chunks_by_document(spark, rows):
     return found
 
 
+def cleaned_by_definition(rows):
+    """Each text without the lines of any run that is long enough and starts at an earlier place."""
+    places, expected = {}, {}
+    for doc_id, text in sorted(rows):
+        own, gone = text.split("\n"), set()
+        for start, line in enumerate(own):
+            for other, there in places.get(line, []):
+                run = commonprefix([own[start:], other[there:]])
+                if len("\n".join(run).encode()) >= 32 and (len(run) > 1 or len(line.split()) > 50):
+                    gone.update(range(start, start + len(run)))
+            places.setdefault(line, []).append((own, start))
+        expected[doc_id] = ("\n".join(x for n, x in enumerate(own) if n not in gone), len(gone))
+    return expected
+
+
+def cleaned(spark, rows):
+    result = records(remove_repeated_chunks(documents(spark, rows)))
+    return {row["doc_id"]: (row["text"], row["n_lines_removed"]) for row in result}
+
+
 def test_chunks_tile_the_text_and_resist_shifts(spark, draw):
     passage = lines(draw, 60)
     rows = [(shift, "\n".join(lines(draw, shift) + passage)) for shift in range(6)]
@@ -25,23 +46,40 @@ def test_chunks_tile_the_text_and_resist_shifts(spark, draw):
         assert chunks[doc_id][-12:] == chunks[0][-12:]
 
 
-def test_removal_equals_one_pass_over_the_chunks_in_order(spark, draw):
+def test_removal_equals_one_pass_over_the_runs_in_order(spark, draw):
     passages = [lines(draw, size) for size in (1, 2, 5, 12, 30)]
     rows = [
         (doc_id, "\n".join(sum((draw.choice([*passages, lines(draw, 3)]) for _ in range(3)), [])))
         for doc_id in range(120)
     ]
     rows.append((120, "\n".join(lines(draw, 20_000) + passages[-1])))
-    seen, expected = set(), {}
-    for doc_id, chunks in sorted(chunks_by_document(spark, rows).items()):
-        kept = [one for one in chunks if "\n" not in one or not (one in seen or seen.add(one))]
-        expected[doc_id] = "\n".join(kept)
+    expected = {doc_id: text for doc_id, (text, _) in cleaned_by_definition(rows).items()}
     result = records(remove_repeated_chunks(documents(spark, rows)))
     assert {row["doc_id"]: row["text"] for row in result} == expected
     removed = {row["doc_id"]: row["n_lines_removed"] for row in result}
     for doc_id, text in rows:
         assert removed[doc_id] == len(text.splitlines()) - len(expected[doc_id].splitlines())
-    assert removed[120] >= 20
+    assert removed[120] == 30
+
+
+def test_passages_between_different_lines_go_whole(spark, draw):
+    passages = [[prose(draw, 50 // size + 1) for _ in range(size)] for size in [*range(1, 7)] * 10]
+    passages += [[prose(draw, 1) for _ in range(60)], ["{", "", prose(draw, 60), "", "}", "}"]]
+    rows, expected = [], {}
+    for copy in range(2):
+        for passage in passages:
+            doc_id, before, after = len(rows), lines(draw, draw.randint(1, 4)), lines(draw, 2)
+            rows.append((doc_id, "\n".join(before + passage + after)))
+            shortened = ("\n".join(before + after), len(passage))
+            expected[doc_id] = shortened if copy else (rows[-1][1], 0)
+    assert cleaned(spark, rows) == expected
+
+
+def test_short_blank_and_overlapping_runs_follow_the_definition(spark, draw):
+    pool = ["", "}", "é" * 7, "a" * 15, "b" * 16, *(prose(draw, size) for size in (3, 9, 50, 51))]
+    rows = [(n, "\n".join(draw.choices(pool, k=draw.randint(1, 12)))) for n in range(150)]
+    rows += [(150, "\n" * 80), (151, "\n".join(["the same line, over and over"] * 9))]
+    assert cleaned(spark, rows) == cleaned_by_definition(rows)
 
 
 def test_equal_hashes_alone_remove_nothing(spark, draw, monkeypatch):
