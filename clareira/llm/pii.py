@@ -36,6 +36,32 @@ _LOOK_ALIKES = str.maketrans(
 )
 _DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 
+# The country domains, and the generic ones that mail commonly uses.
+_TOP_LEVEL_DOMAINS = frozenset(
+    """
+    ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt
+    bw by bz ca cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er
+    es et eu fi fj fk fm fo fr ga gb gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr
+    ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk
+    lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf
+    ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc
+    sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv
+    tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw
+    com org net edu gov mil int info biz name pro aero asia cat coop jobs mobi museum post tel
+    travel academy agency app art blog cloud club company consulting design dev digital email
+    example global group health law life link live mail media network news one online page
+    services shop site solutions space store studio systems team tech top website work world xyz
+    """.split()
+)
+# Words after which "at example.com" names a site, and which are hardly anyone's mailbox.
+_BEFORE_A_SITE = frozenset(
+    """
+    look looks looked looking glance point points pointed pointing available found hosted located
+    published posted archived listed online offline live lives work works worked working is are was
+    were be been it them us him her you here there more out up and or but
+    """.split()
+)
+
 
 class Span(NamedTuple):
     kind: str
@@ -101,8 +127,18 @@ def _transducer(pattern: str, rewrite: Callable[[re.Match], str]) -> Transducer:
     return Transducer(re.compile(pattern, re.IGNORECASE | re.ASCII), rewrite)
 
 
+def _at_before_plain_domain(match: re.Match) -> str:
+    before = match.string[max(match.start() - 64, 0) : match.start()]
+    mailbox = before[len(before.rstrip(_MAILBOX_CHARACTERS)) :].lower()
+    ending = match["domain"].rpartition(".")[2].lower()
+    return "@" if ending in _TOP_LEVEL_DOMAINS and mailbox not in _BEFORE_A_SITE else match[0]
+
+
 _DIGIT = "|".join(_DIGIT_WORDS)
 _DOT = rf"{_bracketed(r'(?:dot|\.)')}| dot (?=\w)"
+_AT = rf"{_bracketed('(?:at|@)')}| @ "
+# In "me at jane dot doe at example.com", the first "at" only introduces the address.
+_ADDRESS = rf"(?:[\w.%+-]|{_DOT}){{1,64}}+(?:@|{_AT}| at )[\w-]{{1,63}}+(?:\.[a-z]|{_DOT})"
 _TRANSDUCERS = (
     # Accented Latin letters disguise nothing, and are too common to visit.
     Transducer(re.compile(r"[^\x00-\x7f\xc0-\xff]"), _plain_character),
@@ -110,12 +146,17 @@ _TRANSDUCERS = (
         rf"\b(?:({_DIGIT})\b(?:[ ,-]{{1,2}}(?=(?:{_DIGIT})\b))?|plus (?=\d|(?:{_DIGIT})\b))",
         lambda match: str(_DIGIT_WORDS.index(match[1].lower())) if match[1] else "+",
     ),
-    # A bare "at" is an everyday word, so it counts only before a domain with a disguised dot.
+    # A bare "at" is an everyday word. A disguised dot in the domain is proof enough of an address.
     _transducer(
-        rf"(?=[ \[({{<])(?:{_bracketed('(?:at|@)')}| @ | at (?=[\w.-]{{1,253}}+(?:{_DOT})))",
+        rf"(?=[ \[({{<])(?:{_AT}| at (?=[\w.-]{{1,253}}+(?:{_DOT}))(?!{_ADDRESS}))",
         lambda _: "@",
     ),
     _transducer(rf"(?=[ \[({{<])(?:{_DOT})", lambda _: "."),
+    _transducer(
+        r" at (?!www\.)(?=(?P<domain>[a-z0-9-]{1,63}+(?:\.[a-z0-9-]{1,63}+){1,126}+)(?!\w|/\w))"
+        rf"(?!{_ADDRESS})",
+        _at_before_plain_domain,
+    ),
 )
 
 
@@ -180,6 +221,10 @@ def identifier_spans(text: Column) -> Column:
     and may overlap. Addresses need parts up to 255, cards 12 to 19 digits that pass the Luhn test,
     and phones a plus sign and 9 to 15 digits. A null or empty text has no spans. The time is linear
     in the text's length, and no other row or column matters.
+
+    A bare "at" stands for "@" before a domain with a disguised dot, and before a plain one that ends
+    in a country's or a common generic top-level domain. A plain domain is taken for a site instead
+    if it has "www." or a path, or follows a word as in "look at" or "available at".
     """
     fields = zip(Span._fields, (pa.string(), pa.int32(), pa.int32(), pa.bool_()))
     result = pa.list_(pa.struct(fields))

@@ -66,6 +66,22 @@ def test_disguised_identifiers_map_back_to_their_source_characters(spark):
         ]
 
 
+def test_a_bare_at_before_a_plain_domain_is_an_address():
+    addresses = ["jane at example.com", "jane dot doe at example.com", "j.li AT mail.example.co.uk"]
+    addresses += ["jane dot look at example.org", "jane.li at example.de", "jane.li [at] example.de"]
+    for address in addresses:
+        for before, after in [("", ""), ("Write to me at ", "."), ("(", " at noon)")]:
+            span = pii.Span("email", len(before), len(before + address), disguised=True)
+            assert pii.spans_in(before + address + after) == [span]
+
+
+def test_a_bare_at_before_a_site_or_a_file_is_no_address():
+    texts = ["Available at example.com.", "manuals at www.example.com", "code at example.com/app"]
+    texts += ["crash at main.cpp", "tea at 4.30", "Look at example.com", " at example.com"]
+    assert [pii.spans_in(text) for text in texts] == [[]] * len(texts)
+    assert pii.spans_in("Jane at jane.li@example.com") == [pii.Span("email", 8, 27)]
+
+
 def test_ordinary_odd_and_very_long_texts(spark):
     quiet = [None, "", "look at example.com, one or two dots", "1" * 300_000, "a" * 300_000 + "@"]
     *nothing, late = per_text(spark, pii.identifier_spans, [*quiet, "x " * 200_000 + "a@b.co"])
