@@ -63,6 +63,13 @@ def starts_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one range after another."""
+    numbers = np.repeat(starts - starts_of(lengths)[:-1], lengths)
+    numbers += np.arange(len(numbers))
+    return numbers
+
+
 class Words(NamedTuple):
     """The words of a block of texts, in order, each with the number of its text."""
 

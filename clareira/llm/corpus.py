@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clareira.execution import task_count
 from clareira.sources.folders import is_folder, size_in_bytes
 
 _SMALL_FILE_BYTES = 64 * 2**20
@@ -48,6 +49,23 @@ def by_hash(findings: DataFrame) -> DataFrame:
     return findings.hint("shuffle_hash")
 
 
+def with_salt(rows: DataFrame, *varied: str) -> DataFrame:
+    """Add a ``salt`` that deals the rows of any one key over all tasks, by ``varied`` columns."""
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*varied), task_count(rows.sparkSession)))
+
+
+def join_salted(
+    rows: DataFrame, groups: DataFrame, key: str, *varied: str, how: str = "inner"
+) -> DataFrame:
+    """Join stored ``rows`` to ``groups``, which has one row per ``key``, however hot a key is.
+
+    A group is repeated only for the salts that its rows have, so a rare key costs nothing more.
+    """
+    salted = with_salt(rows, *varied)
+    repeated = salted.select(key, "salt").distinct().join(groups, key)
+    return salted.join(by_hash(repeated), [key, "salt"], how).drop("salt")
+
+
 def broadcast_if_few(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
     """Mark stored ``rows`` of fixed width for broadcast if they are few; else a join shuffles."""
     return F.broadcast(rows) if rows.count() <= most else rows
