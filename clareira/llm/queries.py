@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from clareira.execution import fresh_folder
 from clareira.llm import neighbours, pii, sentence_pieces, warc
+from clareira.llm.alignment import align_tokenizers
 from clareira.llm.corpus import read_corpus, read_table
 from clareira.llm.decontamination import covered_words, exact_matches, find_benchmark_passages
+from clareira.llm.filter_audit import audit_filters
 from clareira.llm.labelled import is_held_out, training_labels
 from clareira.llm.licenses import scan_licenses
 from clareira.llm.line_dedup import remove_repeated_chunks
 from clareira.llm.near_dedup import Similarity, near_duplicate_components
 from clareira.llm.positional_index import words_of
 from clareira.llm.quality import judge_quality, train_quality_model
+from clareira.llm.simhash import simhash_components
 from clareira.llm.toxicity import toxicity_score, train_toxicity_model
+from clareira.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary
 
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
@@ -135,3 +139,25 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document declares, with the sentences that they were read from."""
     scan = scan_licenses(F.col("text")).alias("scan")
     return read_corpus(spark, data_dir).select("doc_id", scan).select("doc_id", "scan.*")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the lowest id that it reaches in steps of up to two bits."""
+    groups = simhash_components(read_corpus(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens."""
+    docs, vocabularies = read_corpus(spark, data_dir), (ByteLevelVocabulary(), PieceVocabulary())
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    aligned = align_tokenizers(docs, *vocabularies, condense=digest).documents
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of five filters removes at each step of each of their 120 orders."""
+    return audit_filters(read_corpus(spark, data_dir), read_table(spark, data_dir, "labels"))
