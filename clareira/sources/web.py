@@ -1,109 +1,204 @@
-"""Downloading pages on the executors."""
+"""Downloading pages on the executors, politely.
 
+Spark deals the addresses into a few queues per host. A queue has one connection and its share of
+the host's rate, so the limits hold for the whole cluster without any talk between tasks. A redirect
+to another host is not followed on the spot, but is dealt into that host's queues in the next pass.
+"""
+
+import heapq
+import re
+import socket
 import sys
-import urllib.request
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+import time
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from contextlib import nullcontext
+from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import reduce
 from http.client import HTTPException
-from urllib.parse import quote, urljoin, urlsplit
+from itertools import batched, groupby
+from operator import itemgetter
+from typing import NamedTuple
+from urllib.parse import urljoin
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from clareira.execution import materialize
+from clareira.sources.http_client import HttpClient
 
 # Executors receive these helpers with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
+PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
 MAX_REDIRECTS = 30
-_URL_SIGNS = "!$%&'()*+,/:;=?@[]"
 
+_HOST = r"\A\s*[A-Za-z]+://(?:[^/?#]*@)?([^/?#:]*)"
+_ADDRESSES_AT_ONCE = 4_096
+
+# Gives the status, ``Location`` header and body for an address and a timeout. If it has a method
+# ``session``, each queue uses the transport that this opens as a context manager.
 Transport = Callable[[str, float], tuple[int, str | None, bytes]]
 
 _REQUEST = pa.schema(
-    [
-        ("source_id", pa.int64()),
-        ("hop", pa.int32()),
-        ("url", pa.string()),
-        ("fetched_at", pa.timestamp("us")),
-        ("status", pa.int32()),
-        ("redirect_url", pa.string()),
-        ("page_bytes", pa.binary()),
-        ("error_text", pa.string()),
-    ]
-)
-_REQUEST_DDL = (
-    "source_id bigint, hop int, url string, fetched_at timestamp_ntz, status int, "
-    "redirect_url string, page_bytes binary, error_text string"
+    {
+        "source_id": pa.int64(),
+        "url": pa.string(),
+        "fetched_at": pa.timestamp("us"),
+        "status": pa.int32(),
+        "redirect_url": pa.string(),
+        "page_bytes": pa.binary(),
+        "error_text": pa.string(),
+        "hop": pa.int32(),
+        "attempt": pa.int32(),
+        "leaves_host": pa.bool_(),
+    }
 )
 
 
-def request_address(url: str) -> str:
-    """An address as it goes over the wire: in ASCII, and with what is already escaped kept so."""
-    parts = urlsplit(url.strip())
-    path, query = (quote(part, _URL_SIGNS) for part in (parts.path, parts.query))
-    host = parts.netloc if parts.netloc.isascii() else parts.netloc.encode("idna").decode()
-    return parts._replace(netloc=host, path=path, query=query, fragment="").geturl()
-
-
-def http_get(url: str, timeout: float) -> tuple[int, str | None, bytes]:
-    """The status, ``Location`` header and body of one request. Only HTTP(S) is allowed."""
-    if not url.lower().startswith(("http://", "https://")):
-        raise ValueError("not an HTTP address")
-    opener = urllib.request.OpenerDirector()
-    opener.add_handler(urllib.request.ProxyHandler())
-    secure = url.lower().startswith("https")
-    opener.add_handler(urllib.request.HTTPSHandler() if secure else urllib.request.HTTPHandler())
-    with opener.open(request_address(url), timeout=timeout) as response:
-        # Headers are read as Latin-1, so this escapes the very bytes that the server sent.
-        location = quote(response.headers.get("Location", ""), f"{_URL_SIGNS}#", "latin-1")
-        return response.status, location or None, response.read()
-
-
-def _visit(site: dict, transport: Transport, timeout: float) -> list[dict]:
-    requests, url = [], site["url"]
-    while url is not None and len(requests) <= MAX_REDIRECTS:
-        now = datetime.now(UTC).replace(tzinfo=None)
-        request = {**site, "hop": len(requests), "url": url, "fetched_at": now}
-        try:
-            request["status"], location, request["page_bytes"] = transport(url, timeout)
-            if location and request["status"] in REDIRECT_STATUSES:
-                request["redirect_url"] = urljoin(url, location)
-        except (OSError, HTTPException, ValueError) as error:
-            request["error_text"] = f"{type(error).__name__}: {error}"
-        requests.append(request)
-        url = request.get("redirect_url")
-    return requests
+@dataclass(frozen=True)
+class FetchPolicy:
+    """How hard a host is pressed, and when an address is given up.
+
+    A host gets at most ``requests_per_second``, over at most ``connections``. A request that gets
+    no answer, or one of the ``PASSING_STATUSES``, is made again up to ``retries`` times: after
+    ``backoff`` seconds, and then after twice as long each time.
+    """
+
+    timeout: float = 10.0
+    requests_per_second: float = 4.0
+    connections: int = 2
+    retries: int = 3
+    backoff: float = 0.5
+    max_redirects: int = MAX_REDIRECTS
+
+
+class _Visit(NamedTuple):
+    due: float
+    source_id: int
+    url: str
+    hop: int
+    attempt: int = 0
+
+
+def _host_of(url: str) -> str:
+    return match[1].lower() if (match := re.match(_HOST, url)) else ""
+
+
+def _request(visit: _Visit, get: Transport, timeout: float) -> tuple[dict, Exception | None]:
+    row = {**visit._asdict(), "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+    try:
+        row["status"], location, row["page_bytes"] = get(visit.url, timeout)
+        if location and row["status"] in REDIRECT_STATUSES:
+            row["redirect_url"] = urljoin(visit.url, location)
+    except (OSError, HTTPException, ValueError) as error:
+        return {**row, "error_text": f"{type(error).__name__}: {error}"}, error
+    return row, None
+
+
+def visit_queue(addresses: Iterable[dict], transport: Transport, policy: FetchPolicy) -> Iterator:
+    """Request one host's addresses in turn, giving a row per request.
+
+    While an address backs off, the others go on. The queue ends only when its next request would be
+    allowed, so whatever takes its place keeps the rate too.
+    """
+    waiting = sorted(_Visit(0.0, one["source_id"], one["url"], one["hop"]) for one in addresses)
+    allowed = time.monotonic()
+    with transport.session() if hasattr(transport, "session") else nullcontext(transport) as get:
+        while waiting:
+            visit = heapq.heappop(waiting)
+            time.sleep(max(0.0, max(allowed, visit.due) - time.monotonic()))
+            started = time.monotonic()
+            row, error = _request(visit, get, policy.timeout)
+            # A bad address or an unknown name never reaches a host, and will not mend by itself.
+            if not isinstance(error, (ValueError, socket.gaierror)):
+                allowed = started + policy.connections / policy.requests_per_second
+                if sequel := _sequel(visit, row, policy):
+                    heapq.heappush(waiting, sequel)
+            yield row
+    time.sleep(max(0.0, allowed - time.monotonic()))
+
+
+def _sequel(visit: _Visit, row: dict, policy: FetchPolicy) -> _Visit | None:
+    """What the queue requests after this. A redirect that it may not follow is noted in ``row``."""
+    if "error_text" in row or row["status"] in PASSING_STATUSES:
+        due = time.monotonic() + policy.backoff * 2**visit.attempt
+        retry = visit._replace(due=due, attempt=visit.attempt + 1)
+        return retry if visit.attempt < policy.retries else None
+    if target := row.get("redirect_url"):
+        if visit.hop >= policy.max_redirects:
+            row["error_text"] = f"TooManyRedirects: gave up after {visit.hop}"
+        elif _host_of(target) == _host_of(visit.url):
+            return _Visit(0.0, visit.source_id, target, visit.hop + 1)
+        else:
+            row["leaves_host"] = True
+    return None
+
+
+def _side_by_side(queues: Iterator[tuple[object, Iterator]], threads: int) -> Iterator[dict]:
+    """The rows of up to ``threads`` queues at a time. Queues with the same key take turns."""
+    running: dict[Future, tuple[object, Iterator]] = {}
+
+    def advance() -> Iterator[dict]:
+        for step in wait(running, return_when=FIRST_COMPLETED).done:
+            key, queue = running.pop(step)
+            if row := step.result():
+                running[pool.submit(next, queue, None)] = key, queue
+                yield row
+
+    with ThreadPoolExecutor(threads) as pool:
+        for key, queue in queues:
+            while len(running) == threads or any(key == other for other, _ in running.values()):
+                yield from advance()
+            running[pool.submit(next, queue, None)] = key, queue
+        while running:
+            yield from advance()
+
+
+def _fetch_pass(
+    addresses: DataFrame, transport: Transport, policy: FetchPolicy, threads: int, tasks: int
+) -> DataFrame:
+    def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        queues = (
+            (queue, visit_queue(some, transport, policy))
+            for queue, members in groupby(rows, itemgetter("host", "lane"))
+            for some in batched(members, _ADDRESSES_AT_ONCE)
+        )
+        # Only a few bodies are held in memory at a time.
+        for requests in batched(_side_by_side(queues, threads), threads):
+            yield pa.RecordBatch.from_pylist(list(requests), _REQUEST)
+
+    host = F.lower(F.regexp_extract("url", _HOST, 1))
+    lane = F.pmod(F.xxhash64("source_id"), policy.connections)
+    dealt = addresses.withColumns({"host": host, "lane": lane}).repartition(tasks, "host", "lane")
+    schema = from_arrow_schema(_REQUEST, prefer_timestamp_ntz=True)
+    return materialize(dealt.sortWithinPartitions("host", "lane").mapInArrow(download, schema))
 
 
 def fetch_pages(
     sites: DataFrame,
-    transport: Transport = http_get,
-    timeout: float = 10.0,
+    transport: Transport | None = None,
+    policy: FetchPolicy = FetchPolicy(),
     threads: int = 16,
     tasks: int | None = None,
 ) -> DataFrame:
     """Request each site's ``url`` and follow redirects, giving rows like those of ``page_fetches``.
 
-    Every request is a row, and one that got no response has ``error_text`` set. At most ``tasks``
-    times ``threads`` requests are open at once. Each action fetches again, so write the result
-    before using it.
+    Every request is a row, retries too. ``error_text`` is set if no response came, or if a redirect
+    was one too many. Each of ``tasks`` serves ``threads`` queues at once. The pages are fetched at
+    once and kept in the shared folder; only a task that is lost makes its requests again.
     """
-
-    def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(threads) as pool:
-            for batch in batches:
-                # Only a few bodies are held in memory at a time.
-                for start in range(0, len(batch), 2 * threads):
-                    group = batch.slice(start, 2 * threads).to_pylist()
-                    visits = pool.map(lambda site: _visit(site, transport, timeout), group)
-                    requests = [request for visit in visits for request in visit]
-                    yield pa.RecordBatch.from_pylist(requests, _REQUEST)
-
     tasks = tasks or sites.sparkSession.sparkContext.defaultParallelism
-    addresses = sites.select("source_id", "url").repartition(tasks, "source_id")
-    requests = addresses.mapInArrow(download, _REQUEST_DDL)
-    fetch_id = F.xxhash64("source_id", "fetched_at", "hop")
-    return requests.select(fetch_id.alias("fetch_id"), "*").drop("hop")
+    pending, passes = sites.select("source_id", "url", F.lit(0).alias("hop")), []
+    while not passes or not pending.isEmpty():
+        passes.append(_fetch_pass(pending, transport or HttpClient(), policy, threads, tasks))
+        onward = "source_id", F.col("redirect_url").alias("url"), (F.col("hop") + 1).alias("hop")
+        pending = passes[-1].where("leaves_host").select(*onward)
+    fetch_id = F.xxhash64("source_id", "fetched_at", "hop", "attempt").alias("fetch_id")
+    return reduce(DataFrame.union, passes).select(fetch_id, *_REQUEST.names[:-3])

@@ -1,20 +1,11 @@
-"""Fetching pages and reading their table. All pages and addresses are made up for the tests."""
-
-import io
-import urllib.request
+"""Reading a page's table. All pages are made up for the tests."""
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clareira.execution import materialize
 from clareira.functions.html import decode_page, read_table
-from clareira.operators import fetch_log, pages
-from clareira.plans import scraping
-from clareira.sources import web
-from clareira.sources.datasets import read_dataset
 from tests import brute_force
-from tests.helpers import rows_of, write_datasets
 
 CLASS = "plain mceItemTable"
 TABLE = f'<table class="{CLASS}">'
@@ -75,59 +66,3 @@ def test_a_one_word_class_matches_any_of_the_words():
 )
 def test_pages_are_decoded_by_their_meta_charset(meta, encoding, text):
     assert decode_page(f"{meta}Pará".encode(encoding)) == meta + text
-
-
-def test_every_request_is_a_row_and_redirects_are_followed(spark):
-    page = f"{TABLE}<tr><th>ano</th></tr></table>".encode()
-
-    def transport(url, timeout):
-        name = url.rpartition("/")[2]
-        if name == "down":
-            raise TimeoutError("no answer")
-        redirects = {"moved": (301, "page", b""), "loop": (302, "/loop", b"")}
-        return {**redirects, "page": (200, None, page)}.get(name, (404, None, page))
-
-    names = ["page", "moved", "loop", "down", "gone"]
-    listed = [(number, f"http://tables.invalid/{name}") for number, name in enumerate(names)]
-    sites = spark.createDataFrame(listed, "source_id bigint, url string")
-    fetches = materialize(web.fetch_pages(sites, transport, tasks=2))
-
-    outcomes = pages.parse_pages(fetches).groupBy("source_id", "status", "outcome").count()
-    assert rows_of(outcomes) == [
-        (0, 200, "ok", 1),
-        (1, 200, "ok", 1),
-        (1, 301, "http_error", 1),
-        (2, 302, "http_error", web.MAX_REDIRECTS + 1),
-        (3, None, "http_error", 1),
-        (4, 404, "http_error", 1),
-    ]
-    assert rows_of(fetches.select("error_text").dropna()) == [("TimeoutError: no answer",)]
-    assert fetches.select("fetch_id").distinct().count() == fetches.count()
-    ends = fetch_log.resolve_redirects(sites, fetches).select("source_id", "hops", "final_status")
-    assert rows_of(ends) == [(0, 0, 200), (1, 1, 200), (2, None, None), (3, 0, None), (4, 0, 404)]
-
-
-def test_addresses_that_are_not_http_are_refused_and_each_run_adds_its_rows(
-    spark, workspace, tmp_path
-):
-    data = write_datasets(tmp_path / "data", {"sites": [(1, f"file://{__file__}", *[None] * 3)]})
-    for _ in range(2):
-        fetched = scraping.fetch_pages(spark, data, workspace)
-        refusal = (None, None, "ValueError: not an HTTP address")
-        assert rows_of(fetched.select("status", "page_bytes", "error_text")) == [refusal]
-    assert read_dataset(spark, workspace.folder, "page_fetches").count() == 2
-
-
-def test_addresses_with_accents_and_spaces_are_escaped_for_the_request(monkeypatch):
-    asked = []
-
-    def answer(opener, url, timeout):
-        asked.append(url)
-        response = io.BytesIO(b"moved")
-        response.status, response.headers = 301, {"Location": "/pará 2".encode().decode("latin-1")}
-        return response
-
-    monkeypatch.setattr(urllib.request.OpenerDirector, "open", answer)
-    found = web.http_get("http://amazônia.invalid/amazônia legal/%41?ano=até 2020#topo", 1)
-    assert asked == ["http://xn--amaznia-w0a.invalid/amaz%C3%B4nia%20legal/%41?ano=at%C3%A9%202020"]
-    assert found == (301, "/par%C3%A1%202", b"moved")
