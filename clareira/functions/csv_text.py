@@ -5,6 +5,8 @@ writer rewrites line breaks inside quoted fields. These expressions cover what i
 per file, short and long records, and output that is exact to the byte.
 """
 
+import csv
+import io
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -19,6 +21,7 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
+_LEFT_OPEN = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 
 
 def split_records(text: Cell) -> Column:
@@ -31,6 +34,13 @@ def first_record(text: Cell) -> Column:
     return F.regexp_substr(text, F.lit(_RECORD))
 
 
+def ends_in_quotes(line: Cell, begins_in_quotes: bool) -> Column:
+    """Whether a line ends within a quoted field, so that its record goes on."""
+    line = column(line)
+    whole = F.concat(F.lit('"'), line) if begins_in_quotes else line
+    return F.when(line.contains('"'), whole.rlike(_LEFT_OPEN)).otherwise(begins_in_quotes)
+
+
 def split_fields(record: Cell) -> Column:
     """The unquoted fields of one record."""
     record = column(record)
@@ -52,6 +62,12 @@ def last_position(header: Cell, name: Column) -> Column:
     return (F.size(header) - from_end).cast("int")
 
 
+def header_line(columns: Sequence[str]) -> str:
+    names = io.StringIO()
+    csv.writer(names, lineterminator=LINE_END).writerow(columns)
+    return names.getvalue()
+
+
 def render_record(cells: Sequence[Cell]) -> Column:
     """One record, quoting only the fields that need it. Null and empty are both left blank."""
     return F.concat_ws(",", *[_quote(F.coalesce(cell, F.lit(""))) for cell in cells])

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clareira.functions.cells import empty_to_null, names_where
+from clareira.functions.cells import names_where
 from clareira.functions.csv_text import first_record, last_position, split_fields, split_records
 from clareira.layout import AMAZON, SOURCE, Layout
-from clareira.operators.ordered import Running, with_running
+from clareira.operators.ordered import Running, changes, with_running
 from clareira.operators.reshape import name_cells
 
 ARRIVAL = ("landed_at", "file_id")
@@ -44,12 +44,26 @@ def read_by_position(files: DataFrame, schema: StructType = AMAZON.schema) -> Da
     return name_cells(records(files), schema.names, "fields")
 
 
+def column_places(header: Column, layout: Layout = AMAZON) -> Column:
+    """Where a header record puts each of the table's columns; of equal names the last counts."""
+
+    def places(names: Column) -> Column:
+        return F.array(*[last_position(names, F.lit(name)) for name in layout.columns])
+
+    return F.transform(F.array(split_fields(header)), places)[0]
+
+
+def bind_by_header(rows: DataFrame, layout: Layout = AMAZON) -> DataFrame:
+    """Name the ``fields`` of :func:`records` whose ``header`` holds :func:`column_places`."""
+    in_order = F.transform("header", lambda place: F.get("fields", place))
+    bound = rows.withColumn("fields", in_order).drop("header", "is_footer")
+    return name_cells(bound, layout.columns, "fields")
+
+
 def read_by_header(files: DataFrame, layout: Layout = AMAZON) -> DataFrame:
-    """Records bound to the columns by each file's own header; of equal names the last counts."""
-    places = {f"_place_{name}": last_position("_header", F.lit(name)) for name in layout.columns}
-    located = files.withColumn("_header", _header()).withColumns(places).drop("_header")
-    cells = {name: empty_to_null(F.get("fields", f"_place_{name}")) for name in layout.columns}
-    return records(located).withColumns(cells).drop("fields", "is_footer", *places)
+    """Records bound to the table's columns by each file's own header."""
+    places = column_places(first_record("csv_text"), layout)
+    return bind_by_header(records(files.withColumn("header", places)), layout)
 
 
 class HeaderNames(NamedTuple):
@@ -184,3 +198,16 @@ def mark_unchanged(digests: DataFrame) -> DataFrame:
     runs = with_running(marked, [SOURCE], ARRIVAL, digests, run_start=run_start)
     since = F.when(starts_run, F.col("file_id")).otherwise(F.col("run_start.file_id"))
     return runs.select("file_id", SOURCE, "status", since.alias("since_file_id"))
+
+
+def new_versions(overwrites: DataFrame, current: DataFrame) -> DataFrame:
+    """The ``overwrites`` whose ``digest`` differs from the one they replace, with a ``version_no``.
+
+    ``current`` holds each source's last overwrite so far, and the number of its version.
+    """
+    both = overwrites.unionByName(current, allowMissingColumns=True)
+    differing = changes(both, [SOURCE], ARRIVAL, "digest")
+    earlier = Running(F.sum, F.coalesce("version_no", F.lit(1)))
+    counted = with_running(differing, [SOURCE], ARRIVAL, both, earlier=earlier)
+    number = (F.coalesce("earlier", F.lit(0)) + 1).cast("int").alias("version_no")
+    return counted.where(F.isnull("version_no")).select(*overwrites.columns, number)

@@ -9,12 +9,15 @@ Finding the cuts is a pass of its own over the key and order columns, which are
 with those columns will do for it, so pass as ``like`` an input that is cheaper to compute.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import accumulate
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clareira.execution import cached
 from clareira.functions.cells import Cell, column
 from clareira.operators.keyed import join_groups
 
@@ -135,3 +138,26 @@ def _combine(running: Running, inside: Column, outside: Column) -> Column:
     if running.fold is F.sum:
         return F.coalesce(inside + outside, inside, outside)
     return (F.least if running.fold is F.min else F.greatest)(inside, outside)
+
+
+def place_in_partition() -> Column:
+    """A row's place among those of its task, from 0. Spark keeps it in the lower 33 bits."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+
+
+@contextmanager
+def numbered(rows: DataFrame, name: str, first: int = 0) -> Iterator[tuple[DataFrame, int]]:
+    """Add consecutive numbers in the order of the partitions and their rows; also gives the count.
+
+    Nothing is shuffled: each partition starts at the sum of the sizes of those before it. The rows
+    are cached for the length of the block, so that they are numbered as they were counted.
+    """
+    with cached(rows, fill=False) as held:
+        sizes = dict(held.groupBy(F.spark_partition_id()).count().collect())
+        in_turn = (sizes.get(task, 0) for task in range(max(sizes, default=0) + 1))
+        starts = F.from_json(F.lit(str(list(accumulate(in_turn, initial=first)))), "array<bigint>")
+        start, end = (F.get(starts, F.spark_partition_id() + step) for step in (0, 1))
+        changed = F.raise_error("the rows changed after they were counted")
+        checked = F.when(F.col(name) < end, F.col(name)).otherwise(changed)
+        placed = held.withColumn(name, start + place_in_partition())
+        yield placed.withColumn(name, checked), sum(sizes.values())

@@ -1,30 +1,64 @@
 """Jobs that read, check and write CSV files, and copy the staging table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clareira.execution import materialize, spread, task_count
-from clareira.layout import AMAZON, SNAPSHOT, SOURCE
+from clareira.functions.csv_text import first_record, split_fields
+from clareira.layout import AMAZON, SNAPSHOT, SOURCE, STAGED_ROW
 from clareira.operators import csv_files
+from clareira.operators.reshape import name_cells
 from clareira.operators.snapshots import distinct_rows, latest_snapshots, latest_times
-from clareira.sources.datasets import read_dataset
+from clareira.sources.csv_exports import export_csv, read_parts
+from clareira.sources.csv_folders import large_file_records
+from clareira.sources.datasets import LANDING, has_landing_folder, read_dataset, read_landed
 from clareira.sources.source_files import read_source_files, write_source_files
 from clareira.sources.staging import Staging, StagingFiles
 from clareira.workspace import Output, Workspace
 
-
-def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_dataset(spark, data_dir, "csv_files"))
+SPLIT_BYTES = 32 * 2**20
 
 
-def read_csv_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_records(
+    spark: SparkSession,
+    folder: str,
+    split_bytes: int = SPLIT_BYTES,
+    of_header: Callable[[Column], Column] | None = None,
+) -> DataFrame:
+    """The ``fields`` of each record landed in a data ``folder``, with its file and place there.
+
+    A file of over ``split_bytes`` is read by several tasks, with the same result. If ``of_header``
+    is given, ``header`` is what it makes of the file's first record.
+    """
+    files = spread(read_landed(spark, folder, split_bytes))
+    if of_header:
+        files = files.withColumn("header", of_header(first_record("csv_text")))
+    small = csv_files.records(files)
+    if not has_landing_folder(spark, folder):
+        return small
+    large = large_file_records(spark, f"{folder}/{LANDING}", split_bytes, of_header)
+    parsed = {
+        "row_no": F.col("row_no").cast("int"),
+        "is_footer": F.col("row_no") == F.col("last_row_no"),
+        "fields": split_fields("record"),
+    }
+    return small if large is None else small.union(large.withColumns(parsed).select(*small.columns))
+
+
+def read_csv_fixed(spark: SparkSession, data_dir: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The records of every landed file, bound by position to the fixed all-text schema."""
-    return csv_files.read_by_position(_landed(spark, data_dir).drop("landed_at"), AMAZON.schema)
+    records = landed_records(spark, data_dir, split_bytes).drop("landed_at")
+    return name_cells(records, AMAZON.columns, "fields")
 
 
-def read_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_csv_by_header(
+    spark: SparkSession, data_dir: str, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """The records of every landed file, bound to the table's columns by the file's own header."""
-    return csv_files.read_by_header(_landed(spark, data_dir).drop("landed_at"))
+    records = landed_records(spark, data_dir, split_bytes, csv_files.column_places)
+    return csv_files.bind_by_header(records.drop("landed_at"))
 
 
 def check_csv_files(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
@@ -38,7 +72,7 @@ def check_csv_files(spark: SparkSession, data_dir: str, out: Output = None) -> D
 
 def skip_unchanged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landed files differ from their source's file before, and so are worth loading."""
-    digests = materialize(csv_files.content_digests(_landed(spark, data_dir)))
+    digests = materialize(csv_files.content_digests(spread(read_landed(spark, data_dir))))
     return csv_files.mark_unchanged(digests)
 
 
@@ -52,6 +86,17 @@ def export_snapshot_csv(spark: SparkSession, data_dir: str, out: Output = None)
     return read_source_files(dated.select(*SNAPSHOT, "records"), folder)
 
 
+def export_ordered_csv(
+    spark: SparkSession, data_dir: str, out: Output = None, order: Sequence[str] = STAGED_ROW
+) -> DataFrame:
+    """Export the whole staging table as CSV parts in one overall order, and read them back.
+
+    Repeated rows count once. Each record comes back exactly as written, numbered across the parts.
+    """
+    rows = read_dataset(spark, data_dir, "staged_rows").distinct()
+    return read_parts(spark, export_csv(rows, Workspace.of(spark, out).path("staged_csv"), order))
+
+
 def copy_staging(staging: Staging, workspace: Workspace) -> DataFrame:
     """Copy the staging table into the workspace, and fail if the row counts disagree."""
     copy = workspace.save(staging.read(workspace.spark), "staging_copy")

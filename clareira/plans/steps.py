@@ -11,7 +11,8 @@ from clareira.functions import cells
 from clareira.layout import AMAZON, SNAPSHOT, SOURCE
 from clareira.operators import fetch_log, messages, pages, reports, reshape, snapshots, store
 from clareira.plans.loading import open_store
-from clareira.sources import csv_folders
+from clareira.sources.csv_exports import export_csv
+from clareira.sources.csv_folders import scan_csv
 from clareira.sources.datasets import read_dataset
 from clareira.workspace import Output, Workspace, read_store
 
@@ -42,10 +43,9 @@ def name_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_csv(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
-    """Export the keyed table as a folder of CSV files, and scan it back by its header."""
-    path = Workspace.of(spark, out).path("stored_csv")
-    csv_folders.write_csv(read_store(spark, data_dir), path, "overwrite")
-    scanned = csv_folders.scan_csv(spark, path)
+    """Export the keyed table as CSV parts in the order of its key, and scan them back."""
+    folder = Workspace.of(spark, out).path("stored_csv")
+    scanned = scan_csv(spark, export_csv(read_store(spark, data_dir), folder, AMAZON.key))
     return scanned.select(F.col(SOURCE).cast("bigint"), *AMAZON.columns)
 
 

@@ -1,48 +1,76 @@
-"""Folders of CSV files: a landing folder of small published tables, or one large table in parts."""
+"""Folders of CSV files: a landing folder of published tables, or one large table in parts."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clareira.layout import SOURCE
+from clareira.session import temporary_settings
+from clareira.sources.csv_splits import scan_lines, split_records
 
 SOURCE_SETTING = "spark.clareira.landing.source"
 
-_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
+_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
 
 
 def _source_of_file(spark: SparkSession) -> Column:
-    """The number in ``<source>.csv`` or ``<source>_<anything>.csv``, else the session's source."""
+    """The session's source, or else the number in ``<source>.csv`` or ``<source>_<any>.csv``."""
     name = F.col("_metadata.file_name")
     named = F.regexp_substr(name, F.lit(r"(?i)\A-?[0-9]+(?=_|\.csv\z)")).try_cast("bigint")
     given = F.lit(spark.conf.get(SOURCE_SETTING, None)).cast("bigint")
-    return F.when(F.lower(name).endswith(".csv"), F.coalesce(named, given))
+    return F.when(F.lower(name).endswith(".csv"), F.coalesce(given, named))
 
 
-def _as_csv_files(files: DataFrame) -> DataFrame:
+def _identity(spark: SparkSession) -> list[Column]:
     path, changed = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    source = _source_of_file(files.sparkSession)
-    return files.where(source.isNotNull()).select(
+    return [
         F.xxhash64(path, changed).alias("file_id"),
-        source.alias(SOURCE),
+        _source_of_file(spark).alias(SOURCE),
         F.convert_timezone(None, F.lit("UTC"), changed).alias("landed_at"),
-        F.col("value").alias("csv_text"),
-    )
+    ]
 
 
-def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files below ``path``, one row each, shaped like the ``csv_files`` dataset.
+def _as_csv_files(files: DataFrame, *more: Column) -> DataFrame:
+    spark, text = files.sparkSession, F.col("value").alias("csv_text")
+    return files.where(_source_of_file(spark).isNotNull()).select(*_identity(spark), text, *more)
 
-    A file's name says whose it is: ``7.csv`` or ``7_monday.csv``. Other CSV files belong to the
-    source that ``spark.clareira.landing.source`` names; without one they are not read, and
-    :func:`unidentified_files` lists them.
-    """
-    return _as_csv_files(spark.read.text(path, **_WHOLE_FILES))
 
+def read_landing_folder(
+    spark: SparkSession, path: str, *more: Column, max_bytes: int | None = None
+) -> DataFrame:
+    """The CSV files below ``path``, one row each, shaped like the ``csv_files`` dataset.
 
-def watch_landing_folder(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    They all belong to the source that ``spark.clareira.landing.source`` names. Without one, a
+    file's name says whose it is: ``7.csv`` or ``7_monday.csv``. Other files are then not read, and
+    :func:`unidentified_files` lists them. ``more`` columns may be made of Spark's ``_metadata``.
+    Files of over ``max_bytes`` are left to :func:`large_file_records`.
+    """
+    files = spark.read.text(path, wholetext=True, **_CSV_FILES)
+    if max_bytes is not None:
+        files = files.where(F.col("_metadata.file_size") <= max_bytes)
+    return _as_csv_files(files, *more)
+
+
+def large_file_records(
+    spark: SparkSession, path: str, split_bytes: int, of_header: Callable[[Column], Column] | None
+) -> DataFrame | None:
+    """The :func:`split_records` of the landed files of over ``split_bytes``; None without any."""
+    is_large = (F.col("_metadata.file_size") > split_bytes) & _source_of_file(spark).isNotNull()
+    scan = scan_lines(spark, path, **_CSV_FILES).where(is_large)
+    if scan.isEmpty():
+        return None
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        return split_records(scan, _identity(spark), of_header)
+
+
+def watch_landing_folder(
+    spark: SparkSession, path: str, *more: Column, **options: str
+) -> DataFrame:
     """Like :func:`read_landing_folder`, as a stream that delivers each new file name once."""
-    return _as_csv_files(spark.readStream.options(**options).text(path, **_WHOLE_FILES))
+    reader = spark.readStream.options(**options)
+    return _as_csv_files(reader.text(path, wholetext=True, **_CSV_FILES), *more)
 
 
 def unidentified_files(spark: SparkSession, path: str) -> DataFrame:
@@ -51,19 +79,6 @@ def unidentified_files(spark: SparkSession, path: str) -> DataFrame:
     return files.where(_source_of_file(spark).isNull()).select("path")
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a table of any size as a folder of CSV parts, each with a header."""
-    rows.write.csv(
-        path,
-        mode=mode,
-        header=True,
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-
-
 def scan_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True
 ) -> DataFrame:

@@ -1,17 +1,17 @@
 """The input datasets that jobs find in their data folder, as ``<name>.parquet``.
 
-The landed files may also be real ones, in a folder ``csv_files``. Where there is no message log,
-the ``topics`` that jobs have published to in that folder stand in for it.
+Landed files may also be real ones, in a folder ``csv_files``; where both exist, both are read. The
+``topics`` that jobs have published to in a folder stand in for its message log.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clareira.layout import AMAZON
-from clareira.sources.csv_folders import read_landing_folder, watch_landing_folder
-from clareira.sources.folders import exists, is_folder
+from clareira.sources.csv_folders import read_landing_folder
+from clareira.sources.folders import exists, find_paths, is_folder
 
 LANDING = "csv_files"
-# A stream knows a file by its path, so the scraper also lands each new table here, under a new one.
+# The scraper also keeps each new table here, so that none is replaced before it is published.
 ARRIVALS = "csv_arrivals"
 TOPICS = "topics"
 
@@ -44,21 +44,40 @@ def has_landing_folder(spark: SparkSession, data_dir: str) -> bool:
 
 
 def _is_published(spark: SparkSession, data_dir: str, name: str) -> bool:
-    is_missing = name == "topic_messages" and not has_dataset(spark, data_dir, name)
-    return is_missing and is_folder(spark, f"{data_dir}/{TOPICS}")
+    """Whether the log is in ``topics``. Two logs are refused, as their offsets would clash."""
+    if name != "topic_messages" or not is_folder(spark, f"{data_dir}/{TOPICS}"):
+        return False
+    if not has_dataset(spark, data_dir, name) or _read_parquet(spark, data_dir, name).isEmpty():
+        return True
+    if find_paths(spark, f"{data_dir}/{TOPICS}", "*/*/*/_SUCCESS"):
+        raise ValueError(f"{data_dir} has two message logs, {name}.parquet and {TOPICS}")
+    return False
 
 
 def has_dataset(spark: SparkSession, data_dir: str, name: str) -> bool:
     return exists(spark, f"{data_dir}/{name}.parquet")
 
 
+def _read_parquet(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_landed(spark: SparkSession, data_dir: str, max_bytes: int | None = None) -> DataFrame:
+    """The landed files of the dataset, and those of the folder that have up to ``max_bytes``."""
+    if not has_landing_folder(spark, data_dir):
+        return _read_parquet(spark, data_dir, LANDING)
+    files = read_landing_folder(spark, f"{data_dir}/{LANDING}", max_bytes=max_bytes)
+    has_both = has_dataset(spark, data_dir, LANDING)
+    return files.union(_read_parquet(spark, data_dir, LANDING)) if has_both else files
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    if name == LANDING and has_landing_folder(spark, data_dir):
-        return read_landing_folder(spark, f"{data_dir}/{LANDING}")
-    reader = spark.read.schema(SCHEMAS[name])
+    if name == LANDING:
+        return read_landed(spark, data_dir)
     if _is_published(spark, data_dir, name):
+        reader = spark.read.schema(SCHEMAS[name])
         return reader.parquet(f"{data_dir}/{TOPICS}", recursiveFileLookup=True)
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return _read_parquet(spark, data_dir, name)
 
 
 def stream_options(spark: SparkSession, in_one_batch: bool = False) -> dict[str, str]:
@@ -70,11 +89,8 @@ def stream_options(spark: SparkSession, in_one_batch: bool = False) -> dict[str,
 def stream_dataset(
     spark: SparkSession, data_dir: str, name: str, in_one_batch: bool = False
 ) -> DataFrame:
-    """A dataset as a stream of its files, however old they are when they appear."""
+    """A dataset as a stream of its Parquet files, however old they are when they appear."""
     options = stream_options(spark, in_one_batch)
-    if name == LANDING and has_landing_folder(spark, data_dir):
-        folder = ARRIVALS if is_folder(spark, f"{data_dir}/{ARRIVALS}") else LANDING
-        return watch_landing_folder(spark, f"{data_dir}/{folder}", **options)
     reader, path = spark.readStream.schema(SCHEMAS[name]), f"{data_dir}/{name}.parquet"
     if _is_published(spark, data_dir, name):
         return reader.options(**options).parquet(f"{data_dir}/{TOPICS}", recursiveFileLookup=True)

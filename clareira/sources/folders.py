@@ -34,9 +34,23 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getLength()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
+def make_folder(spark: SparkSession, path: str, *subfolders: str) -> None:
     file_system, located = _locate(spark, path)
     file_system.mkdirs(located)
+    for name in subfolders:
+        file_system.mkdirs(located.suffix(f"/{name}"))
+
+
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless it exists."""
+    file_system, located = _locate(spark, path)
+    file_system.createNewFile(located)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, located = _locate(spark, path)
+    if not file_system.rename(located, spark._jvm.org.apache.hadoop.fs.Path(new_path)):
+        raise OSError(f"could not rename {path} to {new_path}")
 
 
 @contextmanager

@@ -4,8 +4,6 @@ Spark's file writer commits and lists its output folders from one machine, one a
 which is too slow for a folder per source. Here each task puts its own files in place.
 """
 
-import csv
-import io
 import re
 import sys
 import uuid
@@ -22,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clareira.execution import materialize, task_count
-from clareira.functions.csv_text import LINE_END, render_record
+from clareira.functions.csv_text import LINE_END, header_line, render_record
 from clareira.layout import SOURCE
 from clareira.sources.folders import absolute_path, make_folder
 
@@ -55,12 +53,6 @@ def replace_file(files: FileSystem, path: str, parts: Iterable[bytes]) -> None:
     files.move(draft, path)
 
 
-def _header_line(columns: Sequence[str]) -> str:
-    names = io.StringIO()
-    csv.writer(names, lineterminator=LINE_END).writerow(columns)
-    return names.getvalue()
-
-
 def write_tables(
     tables: DataFrame, rows: Column, columns: Sequence[str], folders: Mapping[str, str | None]
 ) -> None:
@@ -87,7 +79,7 @@ def write_tables(
         record = render_record([F.get(cells, place) for place in range(len(columns))])
         return F.concat(record, F.lit(LINE_END))
 
-    text = F.concat(F.lit(_header_line(columns)), F.array_join(F.transform(rows, line), ""))
+    text = F.concat(F.lit(header_line(columns)), F.array_join(F.transform(rows, line), ""))
     versions = [name for name in folders.values() if name]
     dealt = tables.repartition(task_count(spark), SOURCE, *versions)
     contents = dealt.select(SOURCE, *versions, text.cast("binary").alias("content"))
@@ -112,7 +104,7 @@ def write_source_files(
     A row whose ``order`` is null stands for a table that has nothing but its header.
     """
     spark = rows.sparkSession
-    folder, header = absolute_path(spark, folder), _header_line(columns).encode()
+    folder, header = absolute_path(spark, folder), header_line(columns).encode()
     make_folder(spark, folder)
 
     def write_each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
