@@ -1,11 +1,16 @@
 """Picking and looking up rows by key."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+IS_UPSERT = "_is_upsert"
+ACTION = "_action"
+
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that sorts last by ``order``.
@@ -65,3 +70,28 @@ def not_in(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is absent from ``known``, which is read only near the first key column."""
     nearby = known.where(range_of(rows, key[0])).select(*key)
     return rows.join(nearby, list(key), "left_anti").select(*rows.columns)
+
+
+def same_key(left: str, right: str, key: Sequence[str]) -> Column:
+    """Whether the rows of two named sides agree in ``key``, where null equals null."""
+    pairs = (F.col(f"{left}.`{name}`").eqNullSafe(F.col(f"{right}.`{name}`")) for name in key)
+    return reduce(and_, pairs)
+
+
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key, which may hold nulls, is not that of any of the ``others``."""
+    keys = others.select(*key).alias("_others")
+    return rows.alias("_rows").join(keys, same_key("_rows", "_others", key), "left_anti")
+
+
+def real_changes(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of upserts and deletes, one per key, those that alter ``stored``, with their ``ACTION``."""
+    old = stored.select(*key, F.struct("*").alias("_stored")).alias("_old")
+    both = changes.alias("_new").join(old, same_key("_new", "_old", key), "left")
+    action = (
+        F.when(~F.col(IS_UPSERT), F.when(F.isnotnull("_stored"), "deleted"))
+        .when(F.isnull("_stored"), "inserted")
+        .when(~F.struct(*stored.columns).eqNullSafe(F.col("_stored")), "updated")
+    )
+    judged = both.select("_new.*", "_stored").select(*stored.columns, action.alias(ACTION))
+    return judged.where(F.isnotnull(ACTION))

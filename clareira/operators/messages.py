@@ -1,10 +1,12 @@
 """Long records as keyed messages, and back."""
 
 import re
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clareira.functions.cells import clean, number
 from clareira.functions.lenient import lenient_values, payload_schema
@@ -66,6 +68,35 @@ def on_topic(messages: DataFrame, topic: str = TOPIC) -> DataFrame:
     return messages.where(F.col("topic") == topic)
 
 
+def offset_parts(messages: DataFrame) -> list[Column]:
+    """The numbers that make up ``msg_offset``, weightiest first: one, or three from Kafka."""
+    kind, offset = messages.schema["msg_offset"].dataType, F.col("msg_offset")
+    parts = [offset[name] for name in kind.names] if isinstance(kind, StructType) else [offset]
+    return [part.cast("bigint") for part in parts]
+
+
+def revised_periods(
+    messages: DataFrame,
+    sent: DataFrame,
+    run: Sequence[str],
+    attempt: Sequence[str],
+    layout: Layout = AMAZON,
+) -> DataFrame:
+    """Of a new ``attempt`` at each ``run``, all messages of the periods that it sends differently.
+
+    A cleaned period is compared with the last attempt that ``sent`` it. It goes again whole, with
+    every row that has it, so that its last row still wins. Merely moving a row is no difference.
+    """
+    period = clean(dict_text_fields("msg_value", layout.record_fields)[layout.period])
+    new, old = (side.withColumn("_period", F.nvl(period, F.lit(""))) for side in (messages, sent))
+    cell = [*run, "_period", "msg_key"]
+    parts = F.count("*"), F.bit_xor(F.xxhash64("msg_value")), F.max_by("msg_value", "row_no")
+    content = F.struct(*parts).alias("content")
+    last_sent = latest(old.groupBy(*cell, *attempt).agg(content), cell, attempt)
+    differing = new.groupBy(*cell).agg(content).join(last_sent, [*cell, "content"], "left_anti")
+    return new.join(differing, [*run, "_period"], "left_semi").select(*messages.columns)
+
+
 def key_text() -> Column:
     """The message key as text; bad bytes become U+FFFD."""
     return F.make_valid_utf8(F.col("msg_key").cast("string"))

@@ -1,6 +1,7 @@
 """Preparing rows for the keyed table, auditing it, and working out what a change does to it."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,28 +80,19 @@ def split_incomplete(rows: DataFrame, layout: Layout = AMAZON) -> tuple[DataFram
     return complete, rows.where(faults != "").withColumn("faulty_columns", faults)
 
 
-def purge_outcomes(before: DataFrame, invalid: DataFrame, after: DataFrame) -> DataFrame:
+def purge_outcomes(invalid: DataFrame, purged: DataFrame, after: DataFrame) -> DataFrame:
     """Per source, the rows before and after a purge, and whether its invalid rows went."""
-    counts = (
-        count_rows(before, [SOURCE], "rows_before")
-        .join(count_rows(invalid, [SOURCE], "invalid_rows"), SOURCE, "left")
-        .join(count_rows(after, [SOURCE], "rows_after"), SOURCE, "left")
-        .fillna(0)
-    )
-    deleted = F.col("rows_before") - F.col("rows_after")
+    sides = {"invalid_rows": invalid, "deleted_rows": purged, "rows_after": after}
+    marked = (rows.select(SOURCE, F.lit(name).alias("side")) for name, rows in sides.items())
+    counts = [F.count_if(F.col("side") == name).alias(name) for name in sides]
     outcome = (
         F.when(F.col("invalid_rows") == 0, "nothing_found")
-        .when(deleted > 0, "deleted")
+        .when(F.col("deleted_rows") > 0, "deleted")
         .otherwise("cancelled")
     )
-    return counts.select(
-        SOURCE,
-        "rows_before",
-        "invalid_rows",
-        deleted.alias("deleted_rows"),
-        "rows_after",
-        outcome.alias("outcome"),
-    )
+    before = (F.col("rows_after") + F.col("deleted_rows")).alias("rows_before")
+    counted = reduce(DataFrame.union, marked).groupBy(SOURCE).agg(*counts)
+    return counted.select(SOURCE, before, *sides, outcome.alias("outcome"))
 
 
 def delete_outcomes(requests: DataFrame, stored: DataFrame, layout: Layout = AMAZON) -> DataFrame:

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clareira.execution import cached, spread
+from clareira.execution import cached
 from clareira.layout import AMAZON, SOURCE, Layout
 from clareira.operators import csv_files, reports, store
-from clareira.operators.keyed import join_groups, latest
+from clareira.operators.keyed import join_groups, latest, without_keys
+from clareira.operators.reshape import name_cells
 from clareira.operators.snapshots import latest_snapshots, typed
+from clareira.plans.files import landed_records
 from clareira.sources.datasets import has_dataset, read_dataset
-from clareira.sources.tables import KeyedTable
+from clareira.sources.keyed_tables import KeyedTable
+from clareira.sources.tables import BucketedTable
 from clareira.workspace import Output, Workspace
 
 _RECORD_ORDER = (*csv_files.ARRIVAL, "row_no")
@@ -27,34 +30,53 @@ def open_store(spark: SparkSession, data_dir: str, out: Output) -> tuple[Workspa
 
 
 def load_records(
-    records: DataFrame, table: KeyedTable, workspace: Workspace, layout: Layout = AMAZON
+    records: DataFrame,
+    table: KeyedTable,
+    workspace: Workspace,
+    layout: Layout = AMAZON,
+    answers: Answers | None = None,
 ) -> None:
-    """Clean raw CSV records and upsert them, setting aside those without a key."""
+    """Clean raw CSV records and upsert them, setting aside those without a key.
+
+    With ``answers``, the table is audited as the upsert would leave it, and the confirmed purge is
+    part of the same merge. A row that is loaded only to be purged is then never written.
+    """
     with cached(store.newest_and_keyless(records, _RECORD_ORDER, layout)) as rows:
         workspace.save(store.keyless(rows, layout), "rejected_records")
-        table.upsert(store.storable(rows, layout))
+        upserts, purged = store.storable(rows, layout).select(*table.columns), None
+        if answers is not None:
+            untouched = without_keys(table.read(), upserts, table.key)
+            _, purged = _audit(untouched.union(upserts), answers, workspace, layout)
+            upserts = without_keys(upserts, purged, table.key)
+        table.merge(upserts, purged)
 
 
 def load_csv_to_store(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Load every landed file into the keyed table; the last record of a key replaces its row."""
     workspace, table = open_store(spark, data_dir, out)
-    files = spread(workspace.landed_files(data_dir))
-    load_records(csv_files.read_by_position(files, AMAZON.schema), table, workspace)
+    workspace.list_unidentified_files(data_dir)
+    records = name_cells(landed_records(spark, data_dir), AMAZON.columns, "fields")
+    load_records(records, table, workspace)
     return table.read()
 
 
+def _audit(
+    rows: DataFrame, answers: Answers, workspace: Workspace, layout: Layout
+) -> tuple[DataFrame, DataFrame]:
+    """List the invalid ``rows``; gives them, and those of them that may be deleted."""
+    invalid = workspace.save(store.invalid_rows(rows, layout), "invalid_rows")
+    if isinstance(answers, str):
+        return invalid, invalid.where(F.lit(answers in store.YES))
+    return invalid, join_groups(invalid, answers.where(store.is_confirmed()), [SOURCE], "left_semi")
+
+
 def purge(
     table: KeyedTable, answers: Answers, workspace: Workspace, layout: Layout = AMAZON
 ) -> DataFrame:
     """List the table's invalid rows, delete those of the sources that confirm, and count both."""
-    before = table.read()
-    invalid = workspace.save(store.invalid_rows(before, layout), "invalid_rows")
-    if not isinstance(answers, str):
-        confirmed = answers.where(store.is_confirmed())
-        table.delete(join_groups(invalid, confirmed, [SOURCE], "left_semi"))
-    elif answers in store.YES:
-        table.delete(invalid)
-    return store.purge_outcomes(before, invalid, table.read())
+    invalid, purged = _audit(table.read(), answers, workspace, layout)
+    table.delete(purged)
+    return store.purge_outcomes(invalid, purged, table.read())
 
 
 def _answers(spark: SparkSession, data_dir: str, answer: str | None) -> Answers:
@@ -84,8 +106,7 @@ def run_load_and_report(
     """
     newest = latest(files, [SOURCE], csv_files.ARRIVAL)
     with cached(csv_files.read_by_position(newest, layout.schema)) as records:
-        load_records(records, table, workspace, layout)
-        purge(table, answers, workspace, layout)
+        load_records(records, table, workspace, layout, answers)
         report = reports.combined_report(typed(records, layout), [SOURCE], layout)
         return workspace.save(report, "reports", partition_by=["report"])
 
@@ -102,11 +123,11 @@ def load_and_report(
 def delete_by_keys(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Delete the keys with a confirmed request, and account for every key that was asked for."""
     workspace, table = open_store(spark, data_dir, out)
-    requests, before = read_dataset(spark, data_dir, "delete_requests"), table.read()
-    outcomes = workspace.save(store.delete_outcomes(requests, before), "delete_outcomes")
-    table.delete(outcomes.where(F.col("outcome") == "deleted"))
-    removed = before.agg(F.count("*")).scalar() - table.read().agg(F.count("*")).scalar()
-    workspace.save(spark.range(1).select(removed.alias("rows_removed")), "rows_removed")
+    requests = read_dataset(spark, data_dir, "delete_requests")
+    stored = table.matching(requests.select(*table.key))
+    outcomes = workspace.save(store.delete_outcomes(requests, stored), "delete_outcomes")
+    removed = table.delete(outcomes.where(F.col("outcome") == "deleted")).deleted
+    workspace.save(spark.range(removed, removed + 1, 1, 1).toDF("rows_removed"), "rows_removed")
     return outcomes
 
 
@@ -151,16 +172,20 @@ def replay_upserts_and_deletes(spark: SparkSession, data_dir: str, out: Output =
     return Workspace.of(spark, out).save(rebuilt, "rebuilt_store")
 
 
-def catch_up_totals(totals: KeyedTable, table: KeyedTable, layout: Layout = AMAZON) -> None:
+def catch_up_totals(totals: BucketedTable, table: KeyedTable, layout: Layout = AMAZON) -> None:
     """Bring per-state ``totals`` up to the table's version, from the buckets rewritten since.
 
     Each update is tagged with the version that it reflects, so none is applied twice or skipped.
+    A table that cannot tell what was rewritten is counted anew.
     """
     counted = int(totals.commits[-1].tag) if totals.commits else 0
     if counted == table.version:
         return
     replaced, written = table.rewritten_since(counted)
-    deltas = store.state_total_changes(written, replaced, layout)
+    deltas = store.state_total_changes(written, replaced or written.limit(0), layout)
+    if replaced is None:
+        taken_back = totals.read().select(*totals.key, -F.col("total"))
+        deltas = deltas.union(taken_back).groupBy(*totals.key).agg(F.sum("delta").alias("delta"))
     total = F.coalesce("total", F.lit(0)) + F.col("delta")
     updated = deltas.join(totals.read(), totals.key, "left").withColumn("total", total)
     totals.upsert(updated, tag=str(table.version))

@@ -6,45 +6,32 @@ and a DataFrame read earlier stays valid. Each table must have one writer at a t
 """
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clareira.execution import cached
-from clareira.operators.keyed import latest, not_in
-from clareira.sources.folders import as_glob, find_paths, make_folder
+from clareira.operators.keyed import ACTION, IS_UPSERT, not_in, real_changes, without_keys
+from clareira.sources.catalog import as_struct, conform, sql_name, sql_text
+from clareira.sources.folders import as_glob, find_paths, make_folder, make_marker
+from clareira.sources.keyed_tables import Changed, KeyedTable
 
 COMMIT = "commit_no"
 BUCKET = "bucket_no"
 BUCKETS_SETTING = "spark.clareira.table.buckets"
 
-_DEFAULT_BUCKETS = 8
-_DELETED = "_is_deleted"
+_FEWEST_BUCKETS = 8
+_FEWEST_BUCKET_ROWS = 4_096
 _PARTITIONS_PER_STATEMENT = 500
 
 log = logging.getLogger(__name__)
 
 
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _sql_name(name: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
-
-
-def _struct(schema: StructType | str) -> StructType:
-    return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
-
-
-def ensure_namespace(spark: SparkSession, name: str, folder: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_sql_name(name)} LOCATION {_sql_text(folder)}")
-
-
 class Commit(NamedTuple):
     number: int
     tag: str
@@ -66,19 +53,14 @@ class _Table:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        folder: str,
-        schema: StructType | str,
-        partition_by: Sequence[str],
+        self, spark: SparkSession, name: str, folder: str, schema: StructType | str, *parts: str
     ):
-        self.spark, self.folder, self.schema = spark, folder, _struct(schema)
-        self._table = _sql_name(name)
+        self.spark, self.folder, self.schema = spark, folder, as_struct(schema)
+        self._table, self._parts = sql_name(name), parts
         make_folder(spark, folder)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._table} ({self.schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({' int, '.join(partition_by)} int) LOCATION {_sql_text(folder)}"
+            f"PARTITIONED BY ({' int, '.join([COMMIT, *parts])} int) LOCATION {sql_text(folder)}"
         )
         # The folders are the record: the catalog may be new, or have missed the last write.
         started = [Commit.from_folder_name(p[-1]) for p in find_paths(spark, folder, "[0-9]*")]
@@ -97,33 +79,37 @@ class _Table:
     def _folder_of(self, commit: Commit) -> str:
         return f"{self.folder}/{commit.folder_name}"
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-
-    def _write(self, rows: DataFrame, tag: str, buckets: Iterable[int] | None = None) -> Commit:
+    def _write(self, rows: DataFrame | None, tag: str, *subfolders: str) -> Commit:
         self._last_number += 1
         commit = Commit(self._last_number, tag)
         path = self._folder_of(commit)
-        # A bucket that has lost all its rows still needs a folder, to supersede the one before.
-        for bucket in buckets or ():
-            make_folder(self.spark, f"{path}/{BUCKET}={bucket}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(path, mode="append", partitionBy=None if buckets is None else BUCKET)
+        make_folder(self.spark, path, *subfolders)
+        if rows is None:
+            make_marker(self.spark, f"{path}/_SUCCESS")
+        else:
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.parquet(path, mode="append", partitionBy=list(self._parts) or None)
         self.commits.append(commit)
         log.info("added write %s to %s", commit.folder_name, self._table)
         return commit
 
-    def _register(self, places: Mapping[str, str]) -> None:
-        for some in batched(places.items(), _PARTITIONS_PER_STATEMENT):
-            parts = (f"PARTITION ({values}) LOCATION {_sql_text(path)}" for values, path in some)
-            self.spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {' '.join(parts)}")
+    def _register(self, partitions: Sequence[tuple[Commit, Sequence[str]]]) -> None:
+        for some in batched(partitions, _PARTITIONS_PER_STATEMENT):
+            clauses = (
+                f"PARTITION ({', '.join([f'{COMMIT}={commit.number}', *values])}) "
+                f"LOCATION {sql_text('/'.join([self._folder_of(commit), *values]))}"
+                for commit, values in some
+            )
+            self.spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {' '.join(clauses)}")
 
 
 class AppendTable(_Table):
-    """An append-only table with one partition per write."""
+    """An append-only table, partitioned by write and then by the integer columns ``parts``."""
 
-    def __init__(self, spark: SparkSession, name: str, folder: str, schema: StructType | str):
-        super().__init__(spark, name, folder, schema, [COMMIT])
+    def __init__(
+        self, spark: SparkSession, name: str, folder: str, schema: StructType | str, *parts: str
+    ):
+        super().__init__(spark, name, folder, schema, *parts)
         self.name = name
         self._show(self.commits)
 
@@ -136,15 +122,15 @@ class AppendTable(_Table):
         """Add ``rows`` unless ``tag`` was written before, and return that write's rows."""
         commit = self.find(tag)
         if commit is None:
-            commit = self._write(self._typed(rows), tag)
+            commit = self._write(conform(rows, self.schema, *self._parts), tag)
             self._show([commit])
         return self.read(commit.number, commit.number)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], tag: str = "") -> DataFrame:
         """Add one copy of each row whose key the table does not hold yet, and return those.
 
-        Rows with equal keys must be copies. The first key column should rise over time, as an
-        offset does: only the files that overlap its range are read.
+        Rows with equal keys must be copies. The first key column should rise over time: only the
+        files that overlap its range are read.
         """
         fresh = rows.distinct()
         return self.append(fresh if self.find(tag) else self.lacking(fresh, key), tag)
@@ -154,15 +140,25 @@ class AppendTable(_Table):
         return not_in(rows, self.read(), key) if self.commits else rows
 
     def _show(self, commits: Sequence[Commit]) -> None:
-        self._register({f"{COMMIT} = {one.number}": self._folder_of(one) for one in commits})
+        def partitions_of(commit: Commit) -> list[list[str]]:
+            pattern, depth = "/".join(f"{name}=*" for name in self._parts), len(self._parts)
+            found = find_paths(self.spark, self._folder_of(commit), pattern) if depth else [[]]
+            return [path[-depth:] for path in found]
+
+        self._register([(one, values) for one in commits for values in partitions_of(one)])
+
 
+def buckets_for(rows: int) -> int:
+    """The size and the number of buckets both grow as the root of a large table's size."""
+    return rows // max(_FEWEST_BUCKET_ROWS, 4 * math.isqrt(rows))
 
-class KeyedTable(_Table):
-    """A table with one row per key, in hash buckets of the key's first column.
 
-    A change reads and rewrites only the buckets that it touches. The view ``<name>`` shows the
-    newest copy of each. The first write fixes their number, from the session's setting
-    ``spark.clareira.table.buckets``. A large bucket is written by many tasks, into many files.
+class BucketedTable(_Table, KeyedTable):
+    """A keyed table in hash buckets of the key columns ``bucket_by``, seen as the view ``name``.
+
+    A write reads the buckets of its keys, and rewrites those in which a row changes. Their number
+    follows the table's size: once it is due to double, all rows are dealt anew. The setting
+    ``spark.clareira.table.buckets`` gives the fewest that a new table starts with.
     """
 
     def __init__(
@@ -172,119 +168,93 @@ class KeyedTable(_Table):
         folder: str,
         schema: StructType | str,
         key: Sequence[str],
+        bucket_by: Sequence[str],
     ):
-        super().__init__(spark, f"{name}_buckets", folder, schema, [COMMIT, BUCKET])
-        self.name, self.key, self.columns = name, list(key), self.schema.names
-        chosen = int(spark.conf.get(BUCKETS_SETTING, None) or _DEFAULT_BUCKETS)
-        self.buckets = len(self._buckets_in(self.commits[0])) if self.commits else chosen
+        super().__init__(spark, f"{name}_buckets", folder, schema, BUCKET)
+        self.name, self.key, self._bucket_by = name, list(key), bucket_by
         self._newest = self._holders(self.version)
         self._show(self._newest)
 
+    @property
+    def buckets(self) -> int:
+        return len(self._newest)
+
     def read(self) -> DataFrame:
         return self._scan(self._newest)
 
     def rewritten_since(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of the buckets that changed after ``version``: as they were, and as they are."""
-        now = {bucket: one for bucket, one in self._newest.items() if one.number > version}
-        then = {bucket: one for bucket, one in self._holders(version).items() if bucket in now}
-        return self._scan(then), self._scan(now)
-
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with some row of ``keys``, which must hold the key's first column."""
-        if not self.version:
-            return self.read()
-        nearby = self._scan({bucket: self._newest[bucket] for bucket in self._touched(keys)})
-        return nearby.join(keys.distinct(), keys.columns, "left_semi").select(*self.columns)
-
-    def upsert(self, rows: DataFrame, tag: str = "") -> None:
-        """Insert ``rows``, whose keys must be distinct, each replacing the whole stored row."""
-        self.merge(rows, None, tag)
-
-    def upsert_by_key(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Upsert the last of each key's ``rows``. A null or empty key fails the whole write."""
-        checked = {
-            name: F.when(F.col(name).cast("string") != "", F.col(name)).otherwise(
-                F.raise_error(f"{name} is part of the key and cannot be null or empty")
-            )
-            for name in self.key
-        }
-        self.upsert(latest(rows.withColumns(checked), self.key, order))
-
-    def upsert_newer(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Like :meth:`upsert`, but a stored row that sorts at least as late by ``order`` stays.
+        then, now = self._holders(version).items(), self._newest.items()
+        return self._scan(dict(then - now)), self._scan(dict(now - then))
 
-        Late and repeated rows then change nothing. ``rows`` is read more than once, so cache it.
-        """
-        if self.version:
-            stored = self.matching(rows.select(*self.key))
-            kept = stored.select(*self.key, F.struct(*order).alias("_kept"))
-            is_newer = F.coalesce(F.struct(*order) > F.col("_kept"), F.lit(True))
-            rows = rows.join(kept, self.key, "left").where(is_newer)
-        self.upsert(rows)
-
-    def delete(self, keys: DataFrame, tag: str = "") -> None:
-        self.merge(None, keys, tag)
-
-    def merge(self, upserts: DataFrame | None, deletes: DataFrame | None, tag: str = "") -> None:
-        """Delete some keys and then upsert some, in one step. A known ``tag`` does nothing."""
-        if self.find(tag):
-            return
-        changes = self._scan({}) if upserts is None else self._typed(upserts)
-        if not self.version:
-            self._rewrite(changes, range(self.buckets), tag)
-            return
-        changes = changes.withColumn(_DELETED, F.lit(False))
-        if deletes is not None:
-            marks = deletes.select(*self.key).withColumn(_DELETED, F.lit(True))
-            changes = changes.unionByName(marks, allowMissingColumns=True)
-        with cached(changes, fill=False) as changes:
-            touched = self._touched(changes)
-            stored = self._scan({bucket: self._newest[bucket] for bucket in touched})
-            keys = changes.select(F.struct(*self.key).alias("_key"))
-            kept = stored.join(keys, F.struct(*self.key) == F.col("_key"), "left_anti")
-            self._rewrite(kept.union(changes.where(~F.col(_DELETED)).drop(_DELETED)), touched, tag)
-
-    def _bucket(self) -> Column:
-        first = self.schema[self.key[0]]
-        return F.pmod(F.hash(F.col(first.name).cast(first.dataType)), self.buckets).alias(BUCKET)
-
-    def _touched(self, rows: DataFrame) -> list[int]:
-        return rows.agg(F.collect_set(self._bucket())).first()[0]
-
-    def _rewrite(self, rows: DataFrame, buckets: Sequence[int], tag: str) -> None:
-        placed = rows.select("*", self._bucket()).hint("rebalance", F.col(BUCKET))
-        written = dict.fromkeys(buckets, self._write(placed, tag, buckets))
+    def _near(self, keys: DataFrame) -> DataFrame:
+        if not self.buckets or not set(self._bucket_by) <= set(keys.columns):
+            return self.read()
+        return self._scan(self._holding(keys))
+
+    def _apply(self, changes: DataFrame, tag: str) -> Changed:
+        if not self.buckets:
+            rows = changes.where(IS_UPSERT).drop(IS_UPSERT)
+            size, fewest = rows.count(), self.spark.conf.get(BUCKETS_SETTING, None)
+            self._fill(rows, max(buckets_for(size), int(fewest or _FEWEST_BUCKETS)), tag)
+            return Changed(inserted=size)
+        with cached(real_changes(changes, self._near(changes), self.key), fill=False) as real:
+            if not (touched := self._holding(real)):
+                self._write(None, tag)
+                return Changed()
+            rows = without_keys(self._scan(touched), real, self.key).unionByName(real, True)
+            # Counted after the shuffle, by the tasks that write, so that a retry adds nothing.
+            seen, counts = Observation(), [F.count_if(F.col(ACTION) == n) for n in Changed._fields]
+            rows = self._deal(rows, self.buckets).observe(seen, F.count("*"), *counts)
+            left = rows.where(~F.col(ACTION).eqNullSafe("deleted")).drop(ACTION)
+            self._replace(left, list(touched), self.buckets, tag)
+        handled, *changed = seen.get.values()
+        if buckets_for(handled * self.buckets // len(touched)) >= 2 * self.buckets:
+            if (due := buckets_for(self.read().count())) >= 2 * self.buckets:
+                self._fill(self.read(), due, tag)
+        return Changed(*changed)
+
+    def _bucket(self, count: int) -> Column:
+        typed = [F.col(name).cast(self.schema[name].dataType) for name in self._bucket_by]
+        return F.pmod(F.hash(*typed), count).alias(BUCKET)
+
+    def _holding(self, keys: DataFrame) -> dict[int, Commit]:
+        touched = keys.agg(F.collect_set(self._bucket(self.buckets))).first()[0]
+        return {bucket: self._newest[bucket] for bucket in touched}
+
+    def _deal(self, rows: DataFrame, count: int) -> DataFrame:
+        return rows.select("*", self._bucket(count)).hint("rebalance", F.col(BUCKET))
+
+    def _fill(self, rows: DataFrame, count: int, tag: str) -> None:
+        self._replace(self._deal(rows, count), range(count), count, tag)
+
+    def _replace(self, dealt: DataFrame, buckets: Sequence[int], count: int, tag: str) -> None:
+        # A bucket that has lost all its rows still needs a folder, to supersede the one before.
+        folders = [f"_of_{count}", *(f"{BUCKET}={bucket}" for bucket in buckets)]
+        written = dict.fromkeys(buckets, self._write(dealt, tag, *folders))
         self._newest |= written
         self._show(written)
 
-    def _buckets_in(self, commit: Commit) -> list[int]:
-        found = find_paths(self.spark, self._folder_of(commit), f"{BUCKET}=*")
-        return [int(path[-1].partition("=")[2]) for path in found]
-
     def _holders(self, version: int) -> dict[int, Commit]:
         """The write that held each bucket at ``version``."""
         holders: dict[int, Commit] = {}
-        for commit in reversed(self.commits):
-            if commit.number <= version and len(holders) < self.buckets:
-                holders = dict.fromkeys(self._buckets_in(commit), commit) | holders
+        for commit in (one for one in reversed(self.commits) if one.number <= version):
+            names = [path[-1] for path in find_paths(self.spark, self._folder_of(commit), "*")]
+            buckets = (int(name.partition("=")[2]) for name in names if name.startswith(BUCKET))
+            holders = dict.fromkeys(buckets, commit) | holders
+            if f"_of_{len(holders)}" in names:
+                break
         return holders
 
-    def _path(self, bucket: int, commit: Commit) -> str:
-        return f"{self._folder_of(commit)}/{BUCKET}={bucket}"
-
     def _scan(self, holders: Mapping[int, Commit]) -> DataFrame:
-        paths = [as_glob(self._path(*holder)) for holder in holders.items()]
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        paths = [f"{self._folder_of(one)}/{BUCKET}={bucket}" for bucket, one in holders.items()]
+        rows = self.spark.read.schema(self.schema).parquet(*map(as_glob, paths))
         return rows if paths else rows.limit(0)
 
     def _show(self, holders: Mapping[int, Commit]) -> None:
-        self._register({
-            f"{COMMIT} = {commit.number}, {BUCKET} = {bucket}": self._path(bucket, commit)
-            for bucket, commit in holders.items()
-        })
-        current = [str(one.number * self.buckets + bucket) for bucket, one in self._newest.items()]
+        self._register([(commit, [f"{BUCKET}={bucket}"]) for bucket, commit in holders.items()])
+        current = [str(one.number << 32 | bucket) for bucket, one in self._newest.items()]
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {_sql_name(self.name)} AS "
-            f"SELECT {', '.join(map(_sql_name, self.columns))} FROM {self._table} "
-            f"WHERE {COMMIT} * {self.buckets}L + {BUCKET} IN ({', '.join(current) or 0})"
+            f"CREATE OR REPLACE VIEW {sql_name(self.name)} AS "
+            f"SELECT {', '.join(map(sql_name, self.columns))} FROM {self._table} "
+            f"WHERE {COMMIT} * {2**32} + {BUCKET} IN ({', '.join(current) or 0})"
         )

@@ -10,14 +10,21 @@ from pyspark.sql.types import StructType
 
 from clareira.execution import fresh_folder, is_local
 from clareira.layout import AMAZON, SOURCE, TOPIC, Layout
+from clareira.sources.catalog import ensure_namespace
 from clareira.sources.csv_folders import unidentified_files
 from clareira.sources.datasets import LANDING, TOPICS, has_landing_folder, read_dataset
-from clareira.sources.folders import absolute_path, exists
+from clareira.sources.folders import absolute_path, find_paths, make_marker
+from clareira.sources.keyed_tables import CatalogTable, KeyedTable
+from clareira.sources.offset_log import OffsetLog
 from clareira.sources.outbox import Outbox
-from clareira.sources.tables import AppendTable, KeyedTable, ensure_namespace
+from clareira.sources.tables import AppendTable, BucketedTable
 from clareira.sources.topics import FolderTopic, KafkaTopic, Topic
 
 STORE = "store"
+STORE_SETTING = "spark.clareira.table.name"
+
+# Holds an empty file for each name under which jobs have kept the published rows.
+_STORE_NAMES = "store_names"
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +35,8 @@ class Workspace:
     Running a job again in the same folder resumes it: streams go on where they stopped, tables
     keep their rows and reports are replaced. Without ``folder`` the job starts afresh in a new
     folder under ``spark.checkpoint.dir``. Without ``namespace`` one is derived from the folder.
-    Without ``kafka_servers`` the topic is a folder too.
+    Without ``kafka_servers`` the topic is a folder too. A ``store_name`` like
+    ``catalog.namespace.table`` puts the keyed table of published rows in a catalog that can merge.
     """
 
     def __init__(
@@ -36,7 +44,7 @@ class Workspace:
         spark: SparkSession,
         folder: str | None = None,
         namespace: str | None = None,
-        store_name: str = STORE,
+        store_name: str | None = None,
         topic_name: str = TOPIC,
         kafka_servers: str | None = None,
     ):
@@ -46,7 +54,8 @@ class Workspace:
             log.warning("%s must be mounted on every machine of the cluster", self.folder)
         digest = hashlib.sha256(self.folder.encode()).hexdigest()
         self.namespace = namespace or f"clareira_{digest[:12]}"
-        self.store_name, self.topic_name, self.kafka_servers = store_name, topic_name, kafka_servers
+        self.store_name = store_name or spark.conf.get(STORE_SETTING, STORE)
+        self.topic_name, self.kafka_servers = topic_name, kafka_servers
 
     @classmethod
     def of(cls, spark: SparkSession, out: "Output") -> "Workspace":
@@ -66,9 +75,14 @@ class Workspace:
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
     def store(self, initial: DataFrame | None = None, layout: Layout = AMAZON) -> KeyedTable:
-        """The keyed table of published rows."""
+        """The keyed table of published rows. A busy source's keys are spread over all buckets."""
+        make_marker(self.spark, self.path(f"{_STORE_NAMES}/{self.store_name}"))
         schema = f"{SOURCE} bigint, {layout.ddl}"
-        return self.keyed_table(self.store_name, schema, layout.key, initial)
+        return self.keyed_table(self.store_name, schema, layout.key, initial, layout.key)
+
+    def beside_store(self, name: str) -> str:
+        """The name of a workspace table that belongs to the keyed table."""
+        return f"{self.store_name.replace('.', '_')}_{name}"
 
     def keyed_table(
         self,
@@ -76,17 +90,31 @@ class Workspace:
         schema: StructType | str,
         key: Sequence[str],
         initial: DataFrame | None = None,
+        bucket_by: Sequence[str] = (),
     ) -> KeyedTable:
-        """Open the keyed table ``name``; if it is new, it starts with the ``initial`` rows."""
-        table = KeyedTable(self.spark, *self._place(name), schema, key)
-        if initial is not None and table.version == 0:
-            table.upsert(initial)
+        """Open the keyed table ``name``, and add the ``initial`` rows unless it has had some.
+
+        It is looked up fastest by ``bucket_by``, which defaults to the key's first column.
+        """
+        if "." in name:
+            table = CatalogTable(self.spark, name, schema, key)
+        else:
+            table = BucketedTable(self.spark, *self._place(name), schema, key, bucket_by or key[:1])
+        if initial is not None:
+            table.seed(initial)
         return table
 
     def append_table(self, name: str, schema: StructType | str) -> AppendTable:
         """Open the append-only table ``name``, creating it if it is absent."""
         return AppendTable(self.spark, *self._place(name), schema)
 
+    def offset_log(self, name: str, schema: StructType | str, *partition_by: str) -> OffsetLog:
+        """Like :meth:`append_table`, for rows that are looked up by their ``msg_offset``."""
+        return OffsetLog(self.spark, *self._place(name), schema, *partition_by)
+
+    def table_folder(self, name: str) -> str:
+        return self.path(f"tables/{name}")
+
     def topic(self, job: str, headers: str) -> Topic:
         """The topic that ``job`` publishes to, with the given header columns."""
         if self.kafka_servers:
@@ -113,14 +141,21 @@ class Workspace:
 
     def _place(self, name: str) -> tuple[str, str]:
         ensure_namespace(self.spark, self.namespace, self.path("tables"))
-        return f"{self.namespace}.{name}", self.path(f"tables/{name}")
+        return f"{self.namespace}.{name}", self.table_folder(name)
 
 
 Output = Workspace | str | None
 
 
 def read_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed table of the loads that wrote to ``data_dir``, or else its ``stored_rows``."""
-    if exists(spark, f"{data_dir}/tables/{STORE}"):
-        return Workspace(spark, data_dir).store().read()
-    return read_dataset(spark, data_dir, "stored_rows")
+    """The keyed table of the loads that wrote to ``data_dir``, or else its ``stored_rows``.
+
+    If they wrote several, the setting ``spark.clareira.table.name`` must choose one.
+    """
+    names = [path[-1] for path in find_paths(spark, f"{data_dir}/{_STORE_NAMES}", "*")]
+    if not names:
+        return read_dataset(spark, data_dir, "stored_rows")
+    chosen = spark.conf.get(STORE_SETTING, names[0] if len(names) == 1 else None)
+    if chosen not in names:
+        raise ValueError(f"set {STORE_SETTING} to a table of {data_dir}: {', '.join(names)}")
+    return Workspace(spark, data_dir, store_name=chosen).store().read()

@@ -50,6 +50,9 @@ class Crashing(Workspace):
     def append_table(self, *arguments):
         return self._watch(super().append_table(*arguments), "append")
 
+    def offset_log(self, *arguments):
+        return self._watch(super().offset_log(*arguments), "append")
+
     def _watch(self, table, method):
         write = getattr(table, method)
 

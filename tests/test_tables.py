@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from clareira import Workspace
 from clareira.execution import materialize, scratch, shared_folder
+from clareira.sources.datasets import read_dataset
 from clareira.sources.folders import exists
+from clareira.sources.keyed_tables import Changed
+from clareira.sources.offset_log import RANGE_BITS
 from clareira.sources.tables import BUCKETS_SETTING
+from clareira.workspace import read_store
 from tests.helpers import rows_of
 
 SCHEMA = "id string, cell string, seq int"
@@ -78,6 +82,80 @@ def test_a_table_keeps_the_buckets_of_its_first_write(spark, workspace, frame):
     assert reopened.buckets == 3 and rows_of(reopened.read()) == [(None, "2", 1)]
 
 
+def files_of(table):
+    return set(table.read().inputFiles())
+
+
+def test_a_write_counts_what_it_changes_and_rewrites_nothing_for_the_rest(table, frame):
+    before = files_of(table)
+    assert table.merge(frame(("a", "1", 0)), frame(("a", "", 0), ("x", "", 0))) == (0, 0, 0)
+    assert files_of(table) == before
+    upserts = frame(("a", None, 0), ("c", "3", 0))
+    deletes = frame(*[("b", "", 0), ("x", "", 0)] * 2)
+    assert table.merge(upserts, deletes) == Changed(inserted=1, updated=1, deleted=1)
+    assert table.delete(table.read()).deleted == 2 and table.read().isEmpty()
+
+
+def test_thirty_keys_of_a_busy_source_rewrite_a_small_share_of_a_large_table(spark, workspace):
+    source = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 5_000).alias("source_id")
+    rows = spark.range(1_000_000).select(source, F.col("id").alias("period"), F.lit(0).alias("n"))
+    key = ["source_id", "period"]
+    table = workspace.keyed_table("large", rows.schema, key, rows, key)
+    before, thirty = files_of(table), rows.where("source_id = 1 AND period < 86")
+    assert table.buckets == 244
+    assert table.upsert(thirty) == (0, 0, 0) and files_of(table) == before
+    assert table.upsert(thirty.withColumn("n", F.lit(1))).updated == 30
+    assert spark.read.parquet(*files_of(table) - before).count() < 0.125 * 1_000_000
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, workspace):
+    def rows(count):
+        return spark.range(count).withColumn("n", F.lit(0))
+
+    table = workspace.keyed_table("growing", rows(0).schema, ["id"], rows(10))
+    table.upsert(rows(70_000), "grown")
+    reopened = workspace.keyed_table("growing", rows(0).schema, ["id"])
+    assert (table.buckets, reopened.buckets) == (17, 17) and reopened.find("grown")
+    assert reopened.delete(rows(1)).deleted == 1 and spark.table(table.name).count() == 69_999
+    assert [part.count() for part in reopened.rewritten_since(1)] == [10, 69_999]
+
+
+def test_first_rows_are_added_even_if_another_job_wrote_before(workspace, frame):
+    workspace.keyed_table("late", SCHEMA, ["id"]).upsert(frame(("a", "newer", 1)))
+    table = workspace.keyed_table("late", SCHEMA, ["id"], frame(("a", "1", 0), ("b", "2", 0)))
+    assert rows_of(table.read()) == [("a", "newer", 1), ("b", "2", 0)]
+
+
+def test_audits_read_the_table_that_the_loads_named(spark, workspace, folders):
+    stored = read_dataset(spark, folders["awkward"], "stored_rows")
+    Workspace(spark, workspace.folder, store_name="areas").store(stored)
+    assert read_store(spark, workspace.folder).count() == stored.count()
+    workspace.store()
+    with pytest.raises(ValueError, match="areas, store"):
+        read_store(spark, workspace.folder)
+
+
+def scans_of(plan):
+    """The file scans of a physical plan that has run."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return scans_of(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return scans_of(plan.plan())
+    children = [plan.children().apply(place) for place in range(plan.children().size())]
+    return [plan] if "Scan parquet" in plan.nodeName() else sum(map(scans_of, children), [])
+
+
+def test_a_batch_with_one_old_repeat_reads_two_partitions_of_the_log(spark, workspace):
+    step, log = 2**RANGE_BITS, workspace.offset_log("log", "msg_offset bigint")
+    for start in (-5 * step, 5 * step):
+        log.append(spark.range(start, start + 10 * step, step // 4, 1).toDF("msg_offset"))
+    batch = [(-3 * step,), (14 * step + 1,), (15 * step,)]
+    fresh = log.lacking(spark.createDataFrame(batch, "msg_offset bigint"), ["msg_offset"])
+    assert sorted(fresh.collect()) == batch[1:]
+    (scan,) = scans_of(fresh._jdf.queryExecution().executedPlan())
+    assert scan.metrics().apply("numPartitions").value() == 2 < len(log.read().inputFiles()) == 20
+
+
 def test_only_unseen_keys_are_appended_and_a_replay_gets_the_same_rows(workspace, frame):
     log = workspace.append_table("log", SCHEMA)
     log.append_new(frame(("a", "", 1), ("a", "", 1), ("c", "", 3)), ["seq"], "one")
