@@ -77,6 +77,7 @@ def daily_runs(parsed: DataFrame) -> DataFrame:
         "run_day",
         used["fetch_id"].alias("used_fetch_id"),
         (day_of(used["fetched_at"]) < F.col("run_day")).alias("is_stale"),
+        used["fetched_at"].alias("fetched_at"),
     )
 
 

@@ -1,17 +1,16 @@
 """Jobs from web page to CSV file and topic, and reports on how the scraping goes."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clareira.execution import cached, materialize, spread, task_count
+from clareira.execution import cached, spread, task_count
 from clareira.functions.times import day_of
 from clareira.layout import AMAZON, SOURCE, Layout
 from clareira.operators import fetch_log, messages, pages, tracing
 from clareira.operators.csv_files import ARRIVAL, read_by_position
-from clareira.operators.keyed import latest, range_of
+from clareira.operators.keyed import join_groups, latest, range_of
 from clareira.operators.reshape import unpivot_states
 from clareira.sources import web
 from clareira.sources.datasets import ARRIVALS, LANDING, read_dataset
@@ -25,19 +24,27 @@ _PAGE_LOG = (
 )
 _RUN = f"run_day date, {SOURCE} bigint, used_fetch_id bigint"
 
+# The headers that put the tables sent on one day in order.
+ATTEMPT = ("fetched_at", "used_fetch_id")
+
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_dataset(spark, data_dir, "page_fetches"))
 
 
 def fetch_pages(
-    spark: SparkSession, data_dir: str, out: Output = None, transport: web.Transport = web.http_get
+    spark: SparkSession,
+    data_dir: str,
+    out: Output = None,
+    transport: web.Transport | None = None,
+    policy: web.FetchPolicy = web.FetchPolicy(),
 ) -> DataFrame:
     """Download every listed source's page; each request is a row, and so is each failure.
 
-    The rows are added to the workspace's ``page_fetches`` dataset, where later jobs can read them.
+    The ``policy`` limits the load on each host, and says how failures are retried. The rows are
+    added to the workspace's ``page_fetches`` dataset, where later jobs can read them.
     """
-    fetches = materialize(web.fetch_pages(read_dataset(spark, data_dir, "sites"), transport))
+    fetches = web.fetch_pages(read_dataset(spark, data_dir, "sites"), transport, policy)
     fetches.write.mode("append").parquet(Workspace.of(spark, out).path("page_fetches.parquet"))
     return fetches
 
@@ -61,19 +68,24 @@ def page_header_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.header_changes(fetches)
 
 
-@contextmanager
-def _new_pages(
-    fetches: DataFrame, log: AppendTable, workspace: Workspace, layout: Layout
-) -> Iterator[DataFrame]:
-    """Parse the fetches that ``log`` lacks. They enter it once the block has dealt with them."""
+def _take_new_pages(
+    fetches: DataFrame,
+    log: AppendTable,
+    handle: Callable[[DataFrame], None],
+    workspace: Workspace,
+    layout: Layout,
+) -> None:
+    """Parse the fetches that ``log`` lacks, if any. They enter it once they are handled."""
     if log.version:
         unseen = log.lacking(fetches.select(*pages.FETCH_ORDER), ["fetch_id"])
+        if unseen.isEmpty():
+            return
         recent = fetches.where(range_of(unseen, "fetched_at"))
         fetches = recent.join(unseen.select("fetch_id"), "fetch_id", "left_semi")
     with cached(pages.parse_pages(fetches, layout), fill=False) as parsed:
-        yield parsed
+        handle(parsed)
+        workspace.save(pages.failed_fetches(log.read().unionByName(parsed, True)), "failed_fetches")
         log.append(parsed)
-    workspace.save(pages.failed_fetches(log.read()), "failed_fetches")
 
 
 def run_scrape_to_csv(
@@ -87,10 +99,14 @@ def run_scrape_to_csv(
     """
     log = workspace.append_table("scraped_pages", _PAGE_LOG)
     is_first = not log.version
-    folders = {workspace.path(LANDING): None, workspace.path(ARRIVALS): "fetch_id"}
-    with _new_pages(fetches, log, workspace, layout) as parsed:
+    # A table arrives before it replaces its source's file, so a watcher knows that file's content.
+    folders = {workspace.path(ARRIVALS): "fetch_id", workspace.path(LANDING): None}
+
+    def land(parsed: DataFrame) -> None:
         tables = pages.newer_tables(parsed, log.read())
         write_tables(tables, pages.filled_rows(), layout.columns, folders)
+
+    _take_new_pages(fetches, log, land, workspace, layout)
     good = log.read().where(F.col("outcome") == "ok")
     asked = good if is_first else good.join(fetches.select("fetch_id"), "fetch_id", "left_semi")
     sources = asked.select(SOURCE).repartition(task_count(workspace.spark), SOURCE).distinct()
@@ -104,7 +120,8 @@ def scrape_to_csv(spark: SparkSession, data_dir: str, out: Output = None) -> Dat
 
 
 def daily_outbox(workspace: Workspace) -> Outbox:
-    return workspace.outbox("scrape_and_publish", f"{_RUN}, row_no int", _RUN)
+    headers = f"{_RUN}, fetched_at timestamp_ntz, row_no int"
+    return workspace.outbox("scrape_and_publish", headers, _RUN)
 
 
 def run_scrape_and_publish(
@@ -114,16 +131,21 @@ def run_scrape_and_publish(
 
     Each day's table is landed as a CSV file and published from there, so a later call parses only
     new fetches, sends only new runs and can fall back on old tables. If a day gets a later table
-    after it was sent, only the messages that differ follow.
+    after it was sent, only the periods that differ follow, each whole.
     """
     log, folder = workspace.append_table("parsed_pages", _PAGE_LOG), workspace.path("daily_tables")
-    with _new_pages(fetches, log, workspace, layout) as parsed:
+    day, run = ["run_day", SOURCE], f"{_RUN}, fetched_at timestamp_ntz, is_stale boolean"
+    runs = workspace.keyed_table("daily_runs", run, day)
+
+    def land(parsed: DataFrame) -> None:
         daily = pages.latest_tables(parsed.withColumn("day", day_of("fetched_at")), [SOURCE, "day"])
         write_tables(daily, pages.filled_rows(), layout.columns, {folder: "fetch_id"})
         current = pages.newer_tables(parsed, log.read())
         write_tables(current, pages.filled_rows(), layout.columns, {workspace.path(LANDING): None})
+        earlier = join_groups(log.read(), parsed.select(SOURCE).distinct(), [SOURCE], "left_semi")
+        runs.upsert(pages.daily_runs(earlier.unionByName(parsed, True)))
 
-    runs, day = workspace.save(pages.daily_runs(log.read()), "daily_runs"), ["run_day", SOURCE]
+    _take_new_pages(fetches, log, land, workspace, layout)
     schema = f"run_day date, {SOURCE} bigint, messages bigint, empty_values bigint"
     outbox, counts = daily_outbox(workspace), workspace.keyed_table("sent_counts", schema, day)
 
@@ -139,9 +161,13 @@ def run_scrape_and_publish(
         records = messages.from_messages(written, layout=layout)
         counts.upsert(records.groupBy(*day).agg(F.count("*").alias("messages"), empty))
 
-    outbox.send(runs.where(F.isnotnull("used_fetch_id")).drop("is_stale"), render, day, day, count)
-    report = runs.join(counts.read(), day, "left").select(*runs.columns, "messages", "empty_values")
-    return report.fillna(0, ["messages", "empty_values"])
+    def revised(new: DataFrame, sent: DataFrame) -> DataFrame:
+        return messages.revised_periods(new, sent, day, ATTEMPT, layout)
+
+    units = runs.read().where(F.isnotnull("used_fetch_id")).drop("is_stale")
+    outbox.send(units, render, day, day, count, revised)
+    report = runs.read().join(counts.read(), day, "left").fillna(0, ["messages", "empty_values"])
+    return report.select(SOURCE, "run_day", "used_fetch_id", "is_stale", "messages", "empty_values")
 
 
 def scrape_and_publish(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:

@@ -4,7 +4,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from clareira.execution import task_count
+from clareira.execution import cached, task_count
+from clareira.operators.keyed import range_of
 from clareira.sources.tables import AppendTable
 from clareira.sources.topics import Topic
 
@@ -32,22 +33,27 @@ class Outbox:
         order: Sequence[str],
         scope: Sequence[str],
         when_sent: Callable[[DataFrame], None] | None = None,
+        revised: Callable[[DataFrame, DataFrame], DataFrame] = lambda messages, _: messages,
     ) -> None:
         """Publish the messages that ``render`` makes of the unfinished ``units``, in ``order``.
 
         Messages keep their unit's ``order`` columns and have a ``row_no``. Units that agree in
-        ``scope`` are attempts at the same thing: a later one sends only the messages that differ.
-        ``when_sent`` gets the units' keys before they count as finished.
+        ``scope`` are attempts at the same thing: a later one sends only the messages that
+        ``revised`` picks, given those sent before. ``when_sent`` gets the units' keys before they
+        count as finished. If no unit is unfinished, nothing is written.
         """
         key, earlier = self.finished.schema.names, self.begun.read()
-        is_first = not self.begun.version
-        pending = self.begun.append(self.finished.lacking(units.select(*key), key))
+        is_first, pending = not self.begun.version, self.finished.lacking(units.select(*key), key)
+        if not is_first and pending.isEmpty():
+            return
+        pending = self.begun.append(pending)
         unsent = units if is_first else units.join(pending, key, "left_semi")
-        messages = render(_in_order(unsent, order))
-        if not is_first and not pending.join(earlier, list(scope), "left_semi").isEmpty():
-            different = self.topic.unsent(messages, [*scope, "row_no"])
-            messages = _in_order(different, [*order, "row_no"])
-        self.topic.publish(messages)
+        if is_first or pending.join(earlier, list(scope), "left_semi").isEmpty():
+            self.topic.publish(render(_in_order(unsent, order)))
+        else:
+            sent = self.topic.read().where(range_of(pending, scope[0]))
+            with cached(revised(render(unsent), sent), fill=False) as messages:
+                self.topic.publish(_in_order(self.topic.unsent(messages), [*order, "row_no"]))
         if when_sent:
             when_sent(pending)
         self.finished.append(pending)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clareira.layout import TOPIC
-from clareira.operators.keyed import latest, not_in, range_of
+from clareira.operators.keyed import not_in
+from clareira.operators.ordered import numbered
 from clareira.sources.datasets import stream_options
 from clareira.sources.folders import as_glob, find_paths, make_folder
 
@@ -48,29 +49,25 @@ class Topic(ABC):
         return self.log().isEmpty()
 
     def publish_new(self, messages: DataFrame) -> None:
-        """Append the messages that the topic does not hold yet, so that a retry sends none twice.
+        """Append the messages that are :meth:`unsent`, so that a retry sends none twice."""
+        self.publish(messages if self.is_empty() else self.unsent(messages))
+
+    def unsent(self, messages: DataFrame) -> DataFrame:
+        """The ``messages`` that the topic does not hold yet.
 
         A message is identified by its headers and key. The first header should rise over time.
         """
-        identity = [*self.headers.names, "msg_key"]
-        self.publish(messages if self.is_empty() else not_in(messages, self.read(), identity))
-
-    def unsent(self, messages: DataFrame, headers: Sequence[str]) -> DataFrame:
-        """The ``messages`` that differ from the last one sent with the same key and ``headers``."""
-        place = [*headers, "msg_key"]
-        sent = self.log().where(range_of(messages, headers[0]))
-        last = latest(sent.select(*place, "msg_offset", "msg_value"), place, ["msg_offset"])
-        return messages.join(last, [*place, "msg_value"], "left_anti")
+        return not_in(messages, self.read(), [*self.headers.names, "msg_key"])
 
-    def _addressed(self, messages: DataFrame) -> DataFrame:
-        return messages.withColumn("topic", F.lit(self.name)).select(*self.schema.names)
+    def _addressed(self, messages: DataFrame, *more: str) -> DataFrame:
+        return messages.withColumn("topic", F.lit(self.name)).select(*self.schema.names, *more)
 
 
 class FolderTopic(Topic):
     """One producer's part of a topic that is kept as Parquet files below ``folder``.
 
-    Each write goes to ``<producer>/first_offset=<n>``, and takes offsets above all earlier ones of
-    the topic, in the order of its partitions and rows. Producers must take turns.
+    Each write goes to ``<producer>/first_offset=<n>``, and takes the topic's next offsets, without
+    gaps, in the order of its partitions and rows. Producers must take turns.
     """
 
     def __init__(self, spark: SparkSession, headers: str, folder: str, producer: str, name: str):
@@ -80,13 +77,11 @@ class FolderTopic(Topic):
         make_folder(spark, self.path)
 
     def publish(self, messages: DataFrame) -> None:
-        first = self._next_offset()
-        stamps = {
-            "msg_offset": first + F.monotonically_increasing_id(),
-            "sent_at": F.convert_timezone(None, F.lit("UTC"), F.current_timestamp()),
-        }
-        stamped = self._addressed(messages).withColumns(stamps)
-        stamped.write.parquet(f"{self.path}/first_offset={first}")
+        first, now = self._next_offset(), F.convert_timezone(None, F.lit("UTC"), F.now())
+        with numbered(messages, "msg_offset", first) as (offered, count):
+            if count:
+                stamped = self._addressed(offered, "msg_offset").withColumn("sent_at", now)
+                stamped.write.parquet(f"{self.path}/first_offset={first}")
 
     def log(self) -> DataFrame:
         reader = self.spark.read.schema(self._logged)

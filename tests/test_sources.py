@@ -58,6 +58,26 @@ def test_landed_files_belong_to_the_source_in_their_name_and_others_are_listed(s
     assert [path.rpartition("/")[2] for path, in listed] == strays
 
 
+def test_a_given_source_wins_over_the_number_in_a_name(spark, tmp_path):
+    (tmp_path / "2024_05_01.csv").write_text("a")
+    session = spark.newSession()
+    session.conf.set(csv_folders.SOURCE_SETTING, 9)
+    assert csv_folders.read_landing_folder(session, str(tmp_path)).first().source_id == 9
+
+
+def test_both_kinds_of_landed_files_are_read_and_two_logs_are_refused(spark, workspace, tmp_path):
+    moment, out = awkward.STARTS[0], tmp_path / "out"
+    log = [(0, "dados", 1, moment, b"", b"")]
+    data = write_datasets(out, {"csv_files": [(1, 1, moment, "a")], "topic_messages": log})
+    (out / "csv_files").mkdir()
+    (out / "csv_files" / "2.csv").write_text("b")
+    assert rows_of(read_dataset(spark, data, "csv_files").select("csv_text")) == [("a",), ("b",)]
+    messages = read_dataset(spark, data, "topic_messages").drop("msg_offset")
+    workspace.topic("job", "source_id bigint").publish(messages)
+    with pytest.raises(ValueError, match="two message logs"):
+        read_dataset(spark, data, "topic_messages")
+
+
 def test_the_footer_is_found_in_a_file_that_is_read_in_many_splits(spark, tmp_path):
     path = tmp_path / "large.csv"
     body = "".join(f"{number},1\n" for number in range(5000))
@@ -156,6 +176,16 @@ def test_producers_share_a_folder_topic_with_rising_offsets(spark, workspace):
     assert len({message.msg_offset for message in log if message.sent_at}) == 6
 
 
+def test_offsets_are_consecutive_and_in_order_at_any_task_count(spark, workspace):
+    topic, sent = workspace.topic("job", "id bigint"), []
+    for start, tasks in ((0, 1), (100, 7), (200, 40), (300, 3)):
+        # Some tasks have no message, and the last write has none at all.
+        rows = spark.range(start, start + 100, 1, tasks).where("id % 50 > 30 AND id < 300")
+        topic.publish(rows.withColumns({"msg_key": F.lit(b""), "msg_value": F.lit(b"")}))
+        sent += [number for number in range(start, min(start + 100, 300)) if number % 50 > 30]
+    assert sorted(rows_of(topic.log().select("msg_offset", "id"))) == list(enumerate(sent))
+
+
 def test_kafka_reads_are_split_and_bounded(spark):
     topic = topics.KafkaTopic(spark, "source_id bigint", "broker.invalid:9092")
     assert topic.read_options["minPartitions"] == spark.sparkContext.defaultParallelism
