@@ -15,8 +15,9 @@ from clareira.plans.loading import open_store
 from clareira.plans.messaging import STAGED_HEADERS, publish_staged
 from clareira.sources import web
 from clareira.sources.datasets import stream_dataset
+from clareira.sources.keyed_tables import KeyedTable
 from clareira.sources.staging import Staging, StagingFiles
-from clareira.sources.tables import KeyedTable
+from clareira.streaming.cell_offsets import newer_cells
 from clareira.streaming.runner import drain, each_batch, message_stream
 from clareira.workspace import Output, Workspace
 
@@ -40,13 +41,24 @@ def _versions_of(cells: DataFrame, layout: Layout) -> DataFrame:
     return cells.withColumns({name: F.col(name).dropFields("text") for name in layout.measures})
 
 
-def _store_newer_cells(
-    cells: DataFrame, versions: KeyedTable, table: KeyedTable, tag: str, layout: Layout
-) -> None:
-    """Write those of a batch's ``cells`` that are newer than the ``versions`` stored before.
+def _store_cells(cells: DataFrame, table: KeyedTable, tag: str, layout: Layout) -> None:
+    """Clean and write the raw ``cells`` that are not null.
 
     Every other cell keeps what the table holds, whoever wrote it.
     """
+    stored = table.matching(cells.select(*table.key))
+    old = stored.select(*table.key, F.struct(*layout.measures).alias("old"))
+    texts = {
+        name: F.when(F.isnull(name), F.col("old")[name]).otherwise(clean(empty_to_null(name)))
+        for name in layout.measures
+    }
+    table.upsert(cells.join(old, table.key, "left").withColumns(texts), tag)
+
+
+def _store_newer_cells(
+    cells: DataFrame, versions: KeyedTable, table: KeyedTable, tag: str, layout: Layout
+) -> None:
+    """Write those of a batch's ``cells`` that are newer than the ``versions`` stored before."""
     key, known = list(layout.key), F.col("known")
     seen = versions.matching(cells.select(*key))
     both = cells.join(seen.select(*key, F.struct("*").alias("known")), key, "left")
@@ -55,50 +67,44 @@ def _store_newer_cells(
         name: F.isnotnull(name) & F.coalesce(version[name] > known[name], F.lit(True))
         for name in layout.measures
     }
-    changed = both.where(count_true(is_newer) > 0)
-    old = table.matching(cells.select(*key)).select(*key, F.struct(*layout.measures).alias("old"))
-    texts = {
-        name: F.when(newer, clean(empty_to_null(f"{name}.text"))).otherwise(F.col("old")[name])
+    texts = [
+        F.when(newer, F.coalesce(f"{name}.text", F.lit(""))).alias(name)
         for name, newer in is_newer.items()
-    }
-    table.upsert(changed.join(old, key, "left").withColumns(texts), tag)
+    ]
+    _store_cells(both.where(count_true(is_newer) > 0).select(*key, *texts), table, tag, layout)
     newest = {name: F.greatest(version[name], known[name]) for name in layout.measures}
     count = F.col("messages") + F.coalesce(known["messages"], F.lit(0))
     versions.upsert(both.withColumns({**newest, "messages": count}), tag)
 
 
-def _gather(records: DataFrame, order: Sequence[str], layout: Layout) -> DataFrame:
-    cells = newest_cells(order, layout)
-    return records.groupBy(*layout.key).agg(*cells, F.count("*").alias("messages"))
-
-
 def merge_cells(
     stream: DataFrame, table: KeyedTable, workspace: Workspace, layout: Layout = AMAZON
 ) -> None:
     """Merge a topic into ``table`` cell by cell: the highest offset of each cell wins.
 
-    A second table holds each cell's offset, so late and repeated messages change nothing.
-    Messages that cannot be stored go to a quarantine table.
+    The stream's state holds each cell's offset, so late and repeated messages change nothing, and a
+    figure that is merely sent again causes no write to the table. A second stream puts the messages
+    that cannot be stored in a quarantine table.
     """
+    records = messages.plain_records(stream, layout, messages.KEYED, known_state=True)
+    is_storable = messages.is_usable(layout, messages.KEYED, known_state=True)
+    skipped = stream.where(~is_storable).withColumn("is_corrupt", messages.is_corrupt(layout))
+    quarantine = workspace.offset_log("skipped_messages", skipped.schema)
 
-    def cells_of(batch: DataFrame) -> DataFrame:
-        records = messages.plain_records(batch, layout, messages.KEYED, known_state=True)
-        return _gather(records, ["msg_offset"], layout)
-
-    def skipped(batch: DataFrame) -> DataFrame:
-        is_storable = messages.is_usable(layout, messages.KEYED, known_state=True)
-        return batch.where(~is_storable).withColumn("is_corrupt", messages.is_corrupt(layout))
-
-    schema = _versions_of(cells_of(stream), layout).schema
-    offsets = workspace.keyed_table(f"{workspace.store_name}_offsets", schema, layout.key)
-    quarantine = workspace.append_table("skipped_messages", skipped(stream).schema)
-
-    def handle(batch: DataFrame, tag: str) -> None:
-        quarantine.append_new(skipped(batch), ["msg_offset"], tag)
-        with cached(cells_of(batch), fill=False) as cells:
-            _store_newer_cells(cells, offsets, table, tag, layout)
-
-    drain(workspace.spark, each_batch(stream, workspace.checkpoint("merge_cells"), handle))
+    def merge(batch: DataFrame, tag: str) -> None:
+        # The batch is taken in full even if the table has it already, since that saves the state.
+        with cached(batch) as cells:
+            _store_cells(cells, table, tag, layout)
+
+    def set_aside(batch: DataFrame, tag: str) -> None:
+        quarantine.append_new(batch, ["msg_offset"], tag)
+
+    offsets = workspace.checkpoint(workspace.beside_store("offsets"))
+    drain(
+        workspace.spark,
+        each_batch(newer_cells(records, layout), offsets, merge),
+        each_batch(skipped, workspace.checkpoint("skipped_messages"), set_aside),
+    )
 
 
 def stream_upsert(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
@@ -113,17 +119,18 @@ def merge_runs(
 ) -> KeyedTable:
     """Merge the messages of daily runs into ``table``: the latest run's last row of a key wins.
 
-    Returns the table of each cell's run and each key's count of messages. Records without a key go
-    to a table of their own.
+    Of two tables sent on one day, the one fetched later counts as the later run. Returns the table
+    of each cell's run and each key's count of messages. Records without a key are set aside.
     """
     records = messages.from_messages(stream.where(F.isnotnull("run_day")), layout=layout)
 
     def cells_of(batch: DataFrame) -> DataFrame:
         keyed = batch.where(store.has_key(layout)).withColumn(layout.period, clean(layout.period))
-        return _gather(keyed, ["run_day", "row_no", "msg_offset"], layout)
+        cells = newest_cells(["run_day", *scraping.ATTEMPT, "row_no"], layout)
+        return keyed.groupBy(*layout.key).agg(*cells, F.count("*").alias("messages"))
 
     schema = _versions_of(cells_of(records), layout).schema
-    runs = workspace.keyed_table(f"{workspace.store_name}_runs", schema, layout.key)
+    runs = workspace.keyed_table(workspace.beside_store("runs"), schema, layout.key)
     rejected = workspace.append_table("rejected_run_records", records.schema)
 
     def handle(batch: DataFrame, tag: str) -> None:
@@ -211,7 +218,7 @@ def store_scraped(fetches: DataFrame, workspace: Workspace, layout: Layout = AMA
     def table_rows(parsed: DataFrame) -> DataFrame:
         return pages.data_rows(parsed, layout).select(SOURCE, *layout.columns, *order)
 
-    name, stored = f"{workspace.store_name}_scraped", workspace.store(layout=layout)
+    name, stored = workspace.beside_store("scraped"), workspace.store(layout=layout)
     table = workspace.keyed_table(name, table_rows(shape).schema, layout.key)
     rejected = workspace.append_table("rejected_page_rows", table_rows(shape).schema)
     failed = workspace.append_table("failed_pages", pages.failed_fetches(shape).schema)

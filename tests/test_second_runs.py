@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,6 +14,7 @@ from clareira.plans.messaging import csv_to_messages
 from clareira.plans.scraping import scrape_and_publish, scrape_to_csv
 from clareira.sources.datasets import read_dataset
 from clareira.sources.topics import from_kafka_records
+from clareira.streaming.cell_offsets import STATE, _combine
 from clareira.streaming.monitoring import stream_fetch_outages, stream_publish_runs
 from clareira.streaming.store import (
     daily_chain_to_store,
@@ -79,6 +81,24 @@ def test_a_retry_on_the_same_day_sends_only_what_differs(spark, workspace, arriv
     assert run(fetch(4, 26, {"2020": "10", "2021": "5"})) == [(1, False, 9), (4, False, 18)]
 
 
+def test_the_later_table_of_a_day_wins_however_its_rows_moved(spark, workspace, arrive):
+    tables = {
+        "removed": [{"2019": "1", "2020": "2"}, {"2020": "777"}],
+        "inserted": [{"2020": "2"}, {"2018": "5", "2020": "2", "2021": "6"}],
+        "reordered": [{"2019": "1", "2020": "2"}, {"2020": "3", "2019": "1"}],
+        "repeat removed": [{"2020": "1", "2020*": "2"}, {"2020": "1"}],
+        "loser revised": [{"2020": "1", "2020*": "2"}, {"2020": "5", "2020*": "2"}],
+    }
+    for turn in (0, 1):
+        # Later fetches need not have higher ids.
+        shown = enumerate(both[turn] for both in tables.values())
+        data = arrive("page_fetches", *[fetch(n - 10 * turn, turn, rows, n) for n, rows in shown])
+        table = daily_chain_to_store(spark, data, workspace)
+    stored = {row[:2]: row[:-1] for row in rows_of(table)}
+    after_one_start = {row[:2]: row[:-1] for row in brute_force.daily_chain_to_store(data)}
+    assert stored.pop((0, "2019")) and stored == after_one_start
+
+
 def test_the_daily_chain_goes_on_after_a_day_and_a_crash(spark, workspace, folders, tmp_path):
     datasets = awkward.datasets()
     is_early = {True: [], False: []}
@@ -88,7 +108,7 @@ def test_the_daily_chain_goes_on_after_a_day_and_a_crash(spark, workspace, folde
     daily_chain_to_store(spark, data, workspace)
     write_datasets(tmp_path / "data", {"page_fetches": is_early[False]}, 1)
     after_publishing = Crashing(spark, workspace.folder)
-    after_publishing.failing_write = 3
+    after_publishing.failing_write = 4
     with pytest.raises(RuntimeError, match="made up"):
         daily_chain_to_store(spark, data, after_publishing)
     table = rows_of(daily_chain_to_store(spark, data, workspace))
@@ -149,6 +169,30 @@ def test_a_message_leaves_the_cells_that_others_wrote_alone(spark, workspace, ar
     assert rows_of(stream_upsert(spark, later, workspace).select("acre", "para")) == [("5", "2")]
 
 
+def test_equal_resends_rewrite_no_bucket_and_only_their_own_state(spark, workspace, arrive):
+    def day(first_offset, sources):
+        sent = MONDAY, b"para", payload("para", "1.234")
+        return arrive("topic_messages", *[(first_offset + n, "dados", n, *sent) for n in sources])
+
+    files = stream_upsert(spark, day(0, range(40)), workspace).inputFiles()
+    assert sorted(stream_upsert(spark, day(100, [3, 4]), workspace).inputFiles()) == sorted(files)
+    second_batch = {"readChangeFeed": True, "changeStartBatchId": 1, "stateVarName": STATE}
+    written = spark.read.load(workspace.checkpoint("store_offsets"), "statestore", **second_batch)
+    assert rows_of(written.select("key.source_id")) == [(3,), (4,)]
+    # The offsets of the re-sent figures count, though the figures were not written.
+    late = [(50 + source, "dados", source, MONDAY, b"", payload("para", "5")) for source in (4, 5)]
+    table = stream_upsert(spark, arrive("topic_messages", *late), workspace)
+    assert rows_of(table.where("para = '5'").select("source_id")) == [(5,)]
+    assert len(set(table.inputFiles()) - set(files)) == 1
+
+
+def test_a_flood_of_messages_for_one_key_reaches_its_state_as_one_row_per_batch():
+    flood = [(7, "202", "2020", n % 9, f"{n:016X}", str(n), "9") for n in reversed(range(9_000))]
+    names = ["source_id", "stem", "period", "place", "offset", "text", "total"]
+    (combined,) = _combine(iter([pa.record_batch(list(zip(*flood)), names=names)]))
+    assert combined["text"].to_pylist() == [[str(n) for n in range(8_991, 9_000)]]
+
+
 def test_outages_are_worked_out_from_the_last_success_on(spark, workspace, arrive, monkeypatch):
     history = [fetch(day, 24 * day, {"2020": "1"}) for day in range(1, 6)]
     stream_fetch_outages(spark, arrive("page_fetches", *history, fetch(6, 121, None)), workspace)
