@@ -15,6 +15,7 @@ from clareira.operators import fetch_log, messages, traffic
 from clareira.operators.keyed import join_groups, range_of
 from clareira.operators.pages import FETCH_ORDER
 from clareira.sources.datasets import stream_dataset
+from clareira.streaming.landing import landed_stream
 from clareira.streaming.runner import drain, each_batch, log_stream, message_stream
 from clareira.workspace import Output, Workspace
 
@@ -48,7 +49,7 @@ def track_traffic(stream: DataFrame, workspace: Workspace, layout: Layout = AMAZ
     def counts(rows: DataFrame) -> DataFrame:
         return traffic.hourly_counts(rows.withColumn("messages", F.lit(1)))
 
-    seen = workspace.append_table("traffic_log", sizes.schema)
+    seen = workspace.offset_log("traffic_log", sizes.schema)
     key = ["hour_start", "topic", "key_text"]
     hourly = workspace.keyed_table("hourly_traffic", counts(sizes).schema, key)
 
@@ -70,7 +71,7 @@ def stream_topic_traffic(spark: SparkSession, data_dir: str, out: Output = None)
 def track_runs(stream: DataFrame, workspace: Workspace) -> DataFrame:
     """Keep a table of each source's bursts of messages; a late message may join two into one."""
     sends = stream.select("msg_offset", SOURCE, "sent_at")
-    seen = workspace.append_table("runs_log", sends.schema)
+    seen = workspace.offset_log("runs_log", sends.schema)
     key = [SOURCE, "started_at"]
     runs = workspace.keyed_table("publish_runs", traffic.minute_bursts(sends).schema, key)
 
@@ -101,7 +102,7 @@ def track_publish_lag(files: DataFrame, stream: DataFrame, workspace: Workspace)
     files = files.select("file_id", SOURCE, "landed_at", day_of("landed_at").alias("day"))
     sends = stream.select("msg_offset", SOURCE, "sent_at", day_of("sent_at").alias("day"))
     landed = workspace.append_table("lag_files", files.schema)
-    sent = workspace.append_table("lag_messages", sends.schema)
+    sent = workspace.offset_log("lag_messages", sends.schema)
     schema = traffic.publish_lag(landed.read(last=0), sent.read(last=0)).schema
     lags = workspace.keyed_table("publish_lag", schema, ["file_id"])
 
@@ -125,8 +126,8 @@ def track_publish_lag(files: DataFrame, stream: DataFrame, workspace: Workspace)
 
 def stream_publish_lag(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """How soon each source published after a new file landed, or whether it failed to."""
-    files = stream_dataset(spark, data_dir, "csv_files")
     workspace = Workspace.of(spark, out)
+    files = landed_stream(workspace, data_dir)
     return track_publish_lag(files, message_stream(workspace, data_dir), workspace)
 
 

@@ -11,8 +11,8 @@ from clareira.operators import history, messages
 from clareira.operators.csv_files import HeaderNames, can_publish
 from clareira.operators.keyed import latest
 from clareira.plans.messaging import file_outbox, send_files
-from clareira.sources.datasets import stream_dataset
 from clareira.sources.topics import Topic
+from clareira.streaming.landing import landed_stream
 from clareira.streaming.runner import drain, each_batch, message_stream
 from clareira.workspace import Output, Workspace
 
@@ -43,11 +43,11 @@ def stream_publish(
 ) -> DataFrame:
     """Publish each newly landed CSV file as keyed messages, and decode what the topic holds.
 
-    ``periods`` and ``totals`` list what the files may call those columns.
+    A file that is replaced under its name by another text counts as newly landed. ``periods`` and
+    ``totals`` list what the files may call those columns.
     """
     workspace, names = Workspace.of(spark, out), HeaderNames.of(AMAZON, periods, totals)
-    workspace.list_unidentified_files(data_dir)
-    topic = publish_landed(stream_dataset(spark, data_dir, "csv_files"), workspace, names)
+    topic = publish_landed(landed_stream(workspace, data_dir), workspace, names)
     sent = messages.from_messages(topic.read())
     period, state, value, total = AMAZON.record_fields
     return sent.select("file_id", SOURCE, "row_no", state, period, value, total)
@@ -57,14 +57,15 @@ def consume(stream: DataFrame, workspace: Workspace, layout: Layout = AMAZON) ->
     """Append each offset of a topic once to a table of decoded records, and return that table.
 
     Corrupt messages get a row too, and are kept with their raw bytes in a quarantine table.
-    Repeats are recognised from the tables themselves, so the stream holds no growing state.
+    Repeats are recognised from the table's partitions of their offset ranges, so the stream holds
+    no growing state.
     """
     columns = ["msg_offset", SOURCE, "sent_at", *layout.record_fields, "is_corrupt"]
     is_corrupt = F.col("is_corrupt")
     # Only corrupt messages keep their bytes, so that the decoded batch is small enough to hold.
     raw = {name: F.when(is_corrupt, F.col(name)) for name in ("msg_key", "msg_value")}
     decoded = messages.decode(stream, layout).withColumns(raw)
-    records = workspace.append_table("decoded_records", decoded.select(*columns).schema)
+    records = workspace.offset_log("decoded_records", decoded.select(*columns).schema)
     quarantine = workspace.append_table("corrupt_messages", stream.schema)
 
     def handle(batch: DataFrame, tag: str) -> None:

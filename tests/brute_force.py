@@ -263,12 +263,26 @@ def read_csv_by_header(folder):
             yield *place, *[record.get(name) or None for name in COLUMNS]
 
 
+def file_messages(file):
+    for place, record in named_records(file):
+        if {"ano", "area_total"} <= record.keys():
+            for state in record.keys() - {"ano", "area_total"}:
+                yield *place, state, record["ano"], record[state], record["area_total"]
+
+
 def stream_publish(folder):
+    return [message for file in files(folder) for message in file_messages(file)]
+
+
+def version_messages(folder):
+    """What is published of files that replace one another, but for the messages' offsets."""
+    current = {}
     for file in files(folder):
-        for place, record in named_records(file):
-            if {"ano", "area_total"} <= record.keys():
-                for state in record.keys() - {"ano", "area_total"}:
-                    yield *place, state, record["ano"], record[state], record["area_total"]
+        text, version = current.get(file["source_id"], (None, 0))
+        if file["csv_text"] != text:
+            current[file["source_id"]] = file["csv_text"], version + 1
+            for file_id, source, *rest in file_messages(file):
+                yield source, version + 1, file_id, *rest
 
 
 def csv_to_messages(folder):
