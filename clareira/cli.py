@@ -4,19 +4,24 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clareira.jobs import all_jobs
 from clareira.layout import TOPIC
 from clareira.session import build_session, temporary_settings
-from clareira.sources import web
 from clareira.sources.csv_folders import SOURCE_SETTING
+from clareira.sources.http_client import HttpClient
 from clareira.sources.staging import StagingDatabase
-from clareira.workspace import STORE, Workspace
+from clareira.sources.web import FetchPolicy
+from clareira.workspace import STORE_SETTING, Workspace
 
 # Reports are printed by these columns, as far as they have them.
 _READING_ORDER = ("source_id", "scraped_at", "file_id", "line_no", "sort_no", "report", "label")
+# The options that are passed to a job as they are, and the names of those that are converted first.
+_JOB_OPTIONS = ("answer", "periods", "totals", "last_day", "order", "target", "partitions")
+_OPTION_OF = {"transport": "live", "policy": "rate", "last_day": "last-day"}
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
@@ -28,17 +33,22 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     run.add_argument("--data", required=True, help="folder of the input datasets")
     run.add_argument("--out", help="folder for the outputs; use it again to resume")
     run.add_argument("--namespace", help="catalog namespace of the job's tables")
-    run.add_argument("--table", default=STORE, help="name of the keyed table")
+    run.add_argument("--table", help="the keyed table: a name, or CATALOG.NAMESPACE.NAME")
     run.add_argument("--topic", default=TOPIC, help="topic to publish to, or stream from")
     run.add_argument("--kafka", metavar="SERVERS", help="keep the topic in Kafka, not in folders")
     run.add_argument(
         "--staging", nargs=2, metavar=("JDBC_URL", "TABLE"), help="database of the staged rows"
     )
     run.add_argument("--answer", help="'s' deletes all sources' invalid rows; 'n' keeps them")
-    run.add_argument("--source", type=int, help="source of landed files not named <source>.csv")
+    run.add_argument("--source", type=int, help="source of all landed files, whatever their names")
     run.add_argument("--periods", nargs="+", metavar="NAME", help="what files call their period")
     run.add_argument("--totals", nargs="+", metavar="NAME", help="what files call their total")
     run.add_argument("--live", action="store_true", help="request the listed sites first")
+    run.add_argument("--rate", type=float, help="most requests per second to one host")
+    run.add_argument("--last-day", type=date.fromisoformat, help="last day of changes to apply")
+    run.add_argument("--order", nargs="+", metavar="COLUMN", help="columns to sort an export by")
+    run.add_argument("--target", metavar="TOPIC", help="partitioned topic to copy messages into")
+    run.add_argument("--partitions", type=int, help="number of that topic's partitions")
     run.add_argument("--where", metavar="CONDITION", help="print every row that meets this SQL")
     run.add_argument("--master", help="Spark master, unless spark-submit sets it")
     run.add_argument("--show", type=int, default=20, help="rows to print")
@@ -60,17 +70,18 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         spark, options.out, options.namespace, options.table, options.topic, options.kafka
     )
     staging = options.staging and StagingDatabase(*options.staging)
-    extras = {name: getattr(options, name) for name in ("answer", "periods", "totals")}
-    extras |= {"staging": staging, "transport": web.http_get if options.live else None}
+    extras = {name: getattr(options, name) for name in _JOB_OPTIONS}
+    extras |= {"staging": staging, "transport": HttpClient() if options.live else None}
+    extras["policy"] = FetchPolicy(requests_per_second=options.rate) if options.rate else None
     given = {name: value for name, value in extras.items() if value is not None}
     taken = inspect.signature(job).parameters
     if unknown := given.keys() - taken.keys():
-        raise SystemExit(f"{options.job} takes no --{min(unknown).replace('transport', 'live')}")
+        raise SystemExit(f"{options.job} takes no --{_OPTION_OF.get(min(unknown), min(unknown))}")
     writes = "out" in taken
     if writes:
         given["out"] = workspace
-    source = {} if options.source is None else {SOURCE_SETTING: str(options.source)}
-    with temporary_settings(spark, source):
+    settings = {SOURCE_SETTING: options.source, STORE_SETTING: options.table}
+    with temporary_settings(spark, {n: str(v) for n, v in settings.items() if v is not None}):
         result = job(spark, options.data, **given)
     if options.out and not writes:
         result = workspace.save(result, options.job)

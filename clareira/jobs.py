@@ -5,14 +5,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from clareira.plans import audits, files, loading, messaging, scraping, series, snapshots, steps
-from clareira.streaming import monitoring, reports, store, topic
+from clareira.plans import (
+    audits,
+    daily,
+    files,
+    loading,
+    messaging,
+    scraping,
+    series,
+    snapshots,
+    steps,
+)
+from clareira.streaming import monitoring, partitions, reports, store, topic, versions
 
 Job = Callable[..., DataFrame]
 
 MODULES = (
-    *(scraping, files, messaging, loading, audits, snapshots, series),
-    *(topic, store, reports, monitoring),
+    *(scraping, files, messaging, loading, daily, audits, snapshots, series),
+    *(topic, versions, partitions, store, reports, monitoring),
     steps,
 )
 

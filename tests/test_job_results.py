@@ -19,6 +19,7 @@ BY_SQL = list(job_statements())
 BY_BRUTE_FORCE = [name for name in all_jobs() if hasattr(brute_force, name)]
 BY_PROPERTIES = [
     "publish_json_messages",
+    "publish_replaced_csv",
     "approx_area_quantiles",
     "approx_distinct_payloads",
     "audit_sample",
@@ -65,6 +66,16 @@ def test_json_messages_give_back_every_cell(result, folder):
     assert_same_rows(decoded, expected)
 
 
+@of_job("publish_replaced_csv")
+def test_versions_are_published_once_and_in_order_under_consecutive_offsets(result, folder):
+    assert_same_rows([row[:-1] for row in result.rows], brute_force.version_messages(folder))
+    assert sorted(row[-1] for row in result.rows) == list(range(len(result.rows)))
+    places = defaultdict(list)
+    for source, version, _, row_no, state, *_ in sorted(result.rows, key=lambda row: row[-1]):
+        places[source, state].append((version, row_no))
+    assert all(sent == sorted(sent) for sent in places.values())
+
+
 @of_job("approx_area_quantiles")
 def test_quantiles_are_within_one_percent_by_rank(result, folder):
     figures = defaultdict(list)

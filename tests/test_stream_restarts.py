@@ -20,19 +20,21 @@ STREAMS = [
     for name, job in all_jobs().items()
     if ".streaming." in job.__module__ and name != "daily_chain_to_store"
 ]
-NEEDS_OFFSET_ORDER = ["stream_changed_cells"]
+NEEDS_ORDER = ["stream_changed_cells", "repartition_topic", "publish_replaced_csv"]
 WRITES_ONCE = ["stream_period_report"]
 
 
-def drops(in_offset_order):
+def drops(in_order):
     """The shuffled datasets in three parts. Each repeats some messages of the one before."""
     parts = [{}, {}, {}]
     for name, rows in awkward.datasets().items():
         if name == "stored_rows":
             parts[0][name] = rows
             continue
-        if name == "topic_messages" and in_offset_order:
+        if name == "topic_messages" and in_order:
             rows = sorted(rows, key=lambda message: message[0])
+        if name == "csv_files" and in_order:
+            rows = sorted(rows, key=lambda file: (file[2], file[0]))
         for number, part in enumerate(parts):
             start, end = (len(rows) * third // 3 for third in (number, number + 1))
             part[name] = rows[max(start - 40 * (name == "topic_messages"), 0) : end]
@@ -60,7 +62,7 @@ def resumed(spark, tmp_path_factory):
             workspace = kind(spark, str(folder / "out"), f"{job}_{attempt}")
             return all_jobs()[job](spark, str(folder / "data"), workspace), workspace
 
-        first, second, third = drops(job in NEEDS_OFFSET_ORDER)
+        first, second, third = drops(job in NEEDS_ORDER)
         write_datasets(folder / "data", first, 0)
         start(Workspace, "first")
         write_datasets(folder / "data", second, 1)
@@ -94,8 +96,12 @@ def table_of(resumed, job, name):
 @pytest.mark.parametrize("job", STREAMS)
 def test_result_is_that_of_a_single_run(resumed, data, job):
     rows, _ = resumed[job].result()
-    has_sql = job in job_statements()
-    expected = expected_by_sql(job, data).rows if has_sql else getattr(brute_force, job)(data)
+    if job == "publish_replaced_csv":
+        rows, expected = [row[:-1] for row in rows], brute_force.version_messages(data)
+    elif job in job_statements():
+        expected = expected_by_sql(job, data).rows
+    else:
+        expected = getattr(brute_force, job)(data)
     assert_same_rows(rows, expected)
 
 
