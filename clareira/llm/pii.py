@@ -58,9 +58,14 @@ _BEFORE_A_SITE = frozenset(
     """
     look looks looked looking glance point points pointed pointing available found hosted located
     published posted archived listed online offline live lives work works worked working is are was
-    were be been it them us him her you here there more out up and or but
+    were be been it them us him her you here there more out up and or but now today tonight
+    yesterday tomorrow only
     """.split()
 )
+# Country domains that more often end the name of a file.
+_FILE_ENDINGS = frozenset("ac am cc in md mk ml pl pm ps py rs sh so tf".split())
+_CONTACT_WORDS = re.compile(r"\b(?:contact|e-?mail|mail|write|reach|reply|message)\b", re.I)
+_APART = re.compile(r"(?:\A|[\n:;(\[<\"])[ \t]*\Z")
 
 
 class Span(NamedTuple):
@@ -128,10 +133,14 @@ def _transducer(pattern: str, rewrite: Callable[[re.Match], str]) -> Transducer:
 
 
 def _at_before_plain_domain(match: re.Match) -> str:
-    before = match.string[max(match.start() - 64, 0) : match.start()]
-    mailbox = before[len(before.rstrip(_MAILBOX_CHARACTERS)) :].lower()
-    ending = match["domain"].rpartition(".")[2].lower()
-    return "@" if ending in _TOP_LEVEL_DOMAINS and mailbox not in _BEFORE_A_SITE else match[0]
+    before = match.string[max(match.start() - 96, 0) : match.start()]
+    lead = before.rstrip(_MAILBOX_CHARACTERS)
+    mailbox, ending = before[len(lead) :].lower(), match["domain"].rpartition(".")[2].lower()
+    if ending not in _TOP_LEVEL_DOMAINS or mailbox in _BEFORE_A_SITE:
+        return match[0]
+    looks_like_one = not mailbox.replace("-", "").isalpha() or _APART.search(lead)
+    is_announced = _CONTACT_WORDS.search(" ".join(lead.split()[-4:]))
+    return "@" if is_announced or looks_like_one and ending not in _FILE_ENDINGS else match[0]
 
 
 _DIGIT = "|".join(_DIGIT_WORDS)
@@ -222,9 +231,11 @@ def identifier_spans(text: Column) -> Column:
     and phones a plus sign and 9 to 15 digits. A null or empty text has no spans. The time is linear
     in the text's length, and no other row or column matters.
 
-    A bare "at" stands for "@" before a domain with a disguised dot, and before a plain one that ends
-    in a country's or a common generic top-level domain. A plain domain is taken for a site instead
-    if it has "www." or a path, or follows a word as in "look at" or "available at".
+    A bare "at" stands for "@" before a domain with a disguised dot. Before a plain one it needs a
+    known top-level domain and a cue: a word like "write" or "contact" shortly before, or else a
+    name that has dots or digits or starts a line or bracket, with a domain that is not like a
+    file's name. A plain domain is taken for a site if it has "www." or a path, or follows as in
+    "look at".
     """
     fields = zip(Span._fields, (pa.string(), pa.int32(), pa.int32(), pa.bool_()))
     result = pa.list_(pa.struct(fields))

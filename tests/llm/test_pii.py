@@ -68,7 +68,8 @@ def test_disguised_identifiers_map_back_to_their_source_characters(spark):
 
 def test_a_bare_at_before_a_plain_domain_is_an_address():
     addresses = ["jane at example.com", "jane dot doe at example.com", "j.li AT mail.example.co.uk"]
-    addresses += ["jane dot look at example.org", "jane.li at example.de", "jane.li [at] example.de"]
+    addresses += ["jane dot look at example.org", "jane.li at example.de"]
+    addresses.append("jane.li [at] example.de")
     for address in addresses:
         for before, after in [("", ""), ("Write to me at ", "."), ("(", " at noon)")]:
             span = pii.Span("email", len(before), len(before + address), disguised=True)
@@ -78,7 +79,10 @@ def test_a_bare_at_before_a_plain_domain_is_an_address():
 def test_a_bare_at_before_a_site_or_a_file_is_no_address():
     texts = ["Available at example.com.", "manuals at www.example.com", "code at example.com/app"]
     texts += ["crash at main.cpp", "tea at 4.30", "Look at example.com", " at example.com"]
+    everyday = ["the bug at setup.py", "notes at README.md", "yesterday at amazon.com"]
+    texts += [*everyday, *(f"We saw {one}." for one in everyday), "a sale at example.com"]
     assert [pii.spans_in(text) for text in texts] == [[]] * len(texts)
+    assert pii.spans_in("Contact ola at example.pl") == [pii.Span("email", 8, 25, disguised=True)]
     assert pii.spans_in("Jane at jane.li@example.com") == [pii.Span("email", 8, 27)]
 
 
