@@ -5,7 +5,7 @@ sentences that it holds, and ordered rules turn runs of identifiers into licence
 German, Manabe and Inoue, "A Sentence-Matching Method for Automatic License Identification" (2010).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -32,11 +32,31 @@ _NORMAL_FORMS = (
     (r"[^a-z0-9]+", " "),
 )
 
-_UNDER = r"(?:\w+ under (?:the )?(?:terms of (?:the )?)?|license identifier )"
+_GRANTING = (
+    "(?:(?:re)?licensed?|released?|(?:re)?distributed?|published|provided|offered|available|shared"
+    "|covered|modify|used?)"
+)
+_DENIAL = r"\b(?:not|never|cannot|no longer|neither|nor|\w+n t)"
+# These mark with GRANT the places in a normalised sentence where a licence may be named: after a
+# granting verb and "under", unless they are denied, and again after an "or" or "and" that follows.
+_GRANT_MARKS = (
+    (rf"{_DENIAL}(?: \w+){{0,3}}? (?:{_GRANTING}(?: \w+){{0,5}}? )?under\b", "denied"),
+    (rf"\b({_GRANTING}(?: \w+){{0,5}}?) under\b", "$1 GRANT"),
+    (
+        r" (or|and|but)(?: under)?"
+        r"(?= (?:the |a )?(?:terms|cc|creative|gnu|[al]?gpl|mit|apache|bsd))(?<=GRANT.{0,200})",
+        " $1 GRANT",
+    ),
+)
+_GRANTED = "GRANT (?:either )?(?:the )?(?:terms of (?:the )?)?(?:a )?"
+
+_TAG = r"(?i)SPDX-Licen[cs]e-Identifier:"
+_TAG_NAME = r"[A-Z0-9](?:[\w.-]*\w)?\+?"
+_TAG_EXPRESSION = rf"[ \t(]*{_TAG_NAME}(?:[ \t()]+(?:AND|OR|WITH)[ \t(]+{_TAG_NAME})*+"
 
 
 def _grant(name: str) -> str:
-    return rf"\b(?<!not )(?<!not be ){_UNDER}(?:a )?(?:{name})\b"
+    return rf"{_GRANTED}(?:{name})\b"
 
 
 def _gnu(name: str, short: str, version: str) -> str:
@@ -48,11 +68,12 @@ def _commons(short: str, name: str) -> str:
     return _grant(f"(?:cc by{short}|creative commons attribution{name}) 4 0")
 
 
-# The identifier of each known sentence, and the pattern of its normalised wording.
+# The identifier of each known sentence, and the pattern of its normalised wording. Each match is
+# replaced by its identifier in angle brackets, to which a later pattern can refer.
 SENTENCES = {
     "Copyright": r"\bcopyright (?:c )?\d{4}\b",
     "AllRights": r"\ball rights reserved\b",
-    "MitName": _grant("mit"),
+    "MitName": _grant(r"mit(?= (?:license|terms|or|and|but|denied)\b| $)"),
     "MitGrant": r"\bpermission is hereby granted free of charge to any person obtaining a copy\b",
     "MitNotice": r"\bcopyright notice and this permission notice shall be included in all copies\b",
     "IscGrant": r"\bpermission to use copy modify and (?:or )?distribute this software\b",
@@ -64,13 +85,13 @@ SENTENCES = {
     "Bsd3Name": _grant("bsd 3 clause|3 clause bsd"),
     "Apache2": _grant("apache(?: license)?(?: version)? 2"),
     "ApacheCopy": r"\byou may obtain a copy of the license at\b",
-    "Mpl2": r"\b(?:terms of|under) the mozilla public license(?: version| v)?(?: 2 0\b| $)",
+    "Mpl2": rf"(?:to the terms of the |{_GRANTED})mozilla public license(?: v\w*)?(?: 2 0\b| $)",
     "Gpl2": _gnu("general public", "gpl", "2"),
     "Gpl3": _gnu("general public", "gpl", "3"),
     "Lgpl21": _gnu("lesser general public", "lgpl", "2 1"),
     "Lgpl3": _gnu("lesser general public", "lgpl", "3"),
     "Agpl3": _gnu("affero general public", "agpl", "3"),
-    "OrLater": r"\b(?:or (?:at your option )?any later version|\d or later)\b",
+    "OrLater": r"(?<=\d>)(?: 0)?(?: of the license)? or (?:at your option )?(?:any )?later\b",
     "CcBy": _commons("", ""),
     "CcBySa": _commons(" sa", " share ?alike"),
     "CcByNd": _commons(" nd", " no ?derivatives"),
@@ -117,16 +138,41 @@ RULES = (
     (RESERVED, "AllRights"),
 )
 
+# The names that an SPDX tag may give: those of the rules, and some whose wording has no rule.
+TAG_NAMES = (
+    *dict.fromkeys(name for name, _ in RULES if name != RESERVED),
+    *"0BSD Artistic-2.0 BSL-1.0 CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 MPL-1.1 OFL-1.1 Zlib".split(),
+)
+
+
+def _rewritten(text: Column, forms: Iterable[tuple[str, str]]) -> Column:
+    return reduce(lambda done, form: F.regexp_replace(done, *form), forms, text)
+
+
+def _identify_tag(tag: Column) -> Column:
+    """``Tag:`` and the name of each licence in an SPDX expression, or ``?`` for an unknown name."""
+    spellings = {name.lower(): name for name in TAG_NAMES}
+    for name in _GNU:
+        spellings |= {name.lower(): f"{name}-only", f"{name.lower()}+": f"{name}-or-later"}
+    known = F.str_to_map(F.lit(",".join(f"{one}:Tag:{name}" for one, name in spellings.items())))
+    words = F.regexp_extract_all(F.lower(F.substring_index(tag, ":", -1)), F.lit(r"[^\s()]+"), 0)
+    names = F.filter(words, lambda word: ~word.isin("and", "or", "with"))
+    return F.array_join(F.transform(names, lambda name: known[name]), " ", UNKNOWN)
+
 
 def _identify(sentence: Column) -> Column:
     def look_up(normal: Column) -> Column:
-        held = [F.when(normal.rlike(wording), name) for name, wording in SENTENCES.items()]
+        forms = [*_GRANT_MARKS, *((wording, f"<{name}>") for name, wording in SENTENCES.items())]
+        held = F.array_join(F.regexp_extract_all(_rewritten(normal, forms), F.lit("<(.+?)>")), " ")
         other = F.when(normal.rlike(_LEGAL_TALK), UNKNOWN).otherwise(ORDINARY)
-        return F.coalesce(F.nullif(F.concat_ws(" ", *held), F.lit("")), other)
+        return let(held, lambda ids: F.when(ids != "", ids).otherwise(other))
 
-    padded = F.concat(F.lower(sentence), F.lit(" "))
-    normal = reduce(lambda text, form: F.regexp_replace(text, *form), _NORMAL_FORMS, padded)
-    return F.when(sentence.rlike(_CUE), let(normal, look_up)).otherwise(ORDINARY)
+    normal = _rewritten(F.concat(F.lower(sentence), F.lit(" ")), _NORMAL_FORMS)
+    return (
+        F.when(~sentence.rlike(_CUE), ORDINARY)
+        .when(sentence.rlike(rf"\A{_TAG}{_TAG_EXPRESSION}"), _identify_tag(sentence))
+        .otherwise(let(normal, look_up))
+    )
 
 
 def sentence_ids(text: Column) -> Column:
@@ -134,11 +180,13 @@ def sentence_ids(text: Column) -> Column:
 
     ``-`` stands for a run of ordinary sentences between them, and ``?`` for a sentence that speaks
     of licensing in unknown words. A sentence may be wrapped over lines and carry comment marks.
+    An SPDX tag is a sentence of its own.
     """
+    spaced = F.regexp_replace(text, _TAG + _TAG_EXPRESSION, ". $0. ")
     # Numbers of list items and lone initials end no sentence worth the name.
-    parts = F.filter(F.split(text, _SENTENCE_END), lambda part: part.rlike(r"\p{L}{2}"))
+    parts = F.filter(F.split(spaced, _SENTENCE_END), lambda part: part.rlike(r"\p{L}{2}"))
     joined = F.array_join(F.transform(parts, _identify), " ")
-    compact = F.btrim(F.regexp_replace(joined, "-[ -]*", "- "), F.lit(" -"))
+    compact = F.btrim(F.regexp_replace(joined, r"(?<!\S)-[ -]*", "- "), F.lit(" -"))
     return F.when(or_empty(text).rlike(_CUE), compact).otherwise("")
 
 
@@ -154,7 +202,8 @@ def match_rules(ids: Column, rules: Sequence[tuple[str, str]] = RULES) -> Column
     def settle(names: Column) -> Column:
         return F.when(F.size(names) > 1, F.array_remove(names, RESERVED)).otherwise(names)
 
-    marked = F.regexp_extract_all(reduce(apply, rules, ids), F.lit("<([^>]+)>"), 1)
+    tagged = F.regexp_replace(ids, r"Tag:(\S+)", "<$1>")
+    marked = F.regexp_extract_all(reduce(apply, rules, tagged), F.lit("<([^>]+)>"), 1)
     return let(F.array_distinct(marked), settle)
 
 

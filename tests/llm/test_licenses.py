@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from clareira.llm.licenses import RESERVED, RULES, SENTENCES, scan_licenses
-from tests.llm.helpers import documents, per_text, plan_of, prose
+from clareira.llm.queries import license_notices
+from tests.llm.helpers import documents, per_text, plan_of, prose, records
 
 BSD = """/* Copyright (c) 2020 Example Ltd. All rights reserved.
  *
@@ -41,6 +42,19 @@ NOTICES = {
     "All rights reserved.": [RESERVED],
     "This is not licensed under the MIT License.": [],
     "She studied at MIT and has a driving permit.": [],
+    "Licensed under the GPL v2 or later, or under the LGPL v3.": [
+        "GPL-2.0-or-later",
+        "LGPL-3.0-only",
+    ],
+    "Released under GPL v2 only, and needs Python 3 or later.": ["GPL-2.0-only"],
+    "Dual-licensed under Apache 2.0 or MIT.": ["Apache-2.0", "MIT"],
+    "Released under MIT, not under the GPL v3.": ["MIT"],
+    "SPDX-License-Identifier: MIT AND GPL-3.0-only": ["MIT", "GPL-3.0-only"],
+    "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+    "/* SPDX-License-Identifier: (ISC OR MPL-2.0) AND Made-Up-1.0 */": ["ISC", "MPL-2.0"],
+    "She worked under MIT professors for years.": [],
+    "The data was published under MIT supervision.": [],
+    "This code was never released under the GPL v3.": [],
 }
 
 
@@ -49,6 +63,17 @@ def test_notices_give_their_licences_in_order(spark):
     assert dict(zip(NOTICES, (one["licenses"] for one in found))) == NOTICES
 
 
+def test_the_report_gives_the_licences_of_whatever_notices_a_text_joins(spark, draw, tmp_path):
+    whole = [notice for notice in NOTICES if MIT_GRANT not in notice]
+    chosen = [draw.choices(whole, k=draw.randint(0, 4)) for _ in range(200)]
+    texts = ["".join(f"{prose(draw, 9)}.\n\n{one}\n\n" for one in some) for some in chosen]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    for row in records(license_notices(spark, str(tmp_path))):
+        names = dict.fromkeys(name for one in chosen[row["doc_id"]] for name in NOTICES[one])
+        assert row["licenses"] == [name for name in names if name != RESERVED or len(names) == 1]
+        assert row["n_unknown"] >= texts[row["doc_id"]].count("Made-Up")
+
+
 def test_sequences_unknown_sentences_and_odd_texts(spark, draw):
     long = ". ".join(prose(draw, 10) for _ in range(20_000))
     texts = [None, "", "...", f"{long}. All rights reserved. {long}. Licensed on terms of our own."]
