@@ -1,9 +1,10 @@
-"""Removing runs of lines that the corpus repeats, found as content-defined chunks and as windows.
+"""Removing runs of lines that the corpus repeats, found as content-defined chunks.
 
 A chunk starts where a rolling hash over the line hashes has a local minimum. That depends on the
-neighbouring lines alone, so a passage is cut at the same places wherever it stands. Its ends, and
-all of a short passage, share their chunks with other lines. They are found by windows: the shortest
-runs that may be removed, from each line on and up to each line. These cover any longer run.
+neighbouring lines alone, so a passage is cut at the same places wherever it stands, and its
+repeated chunks are removed first. Its ends, and all of a short passage, share their chunks with
+other lines. What the chunks leave is then searched by windows: the shortest runs that may be
+removed, from each line on and up to each line.
 """
 
 from collections.abc import Callable
@@ -12,9 +13,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clareira.execution import materialize, scratch
+from clareira.execution import Keep, materialize, scratch
 from clareira.llm.corpus import by_hash, let, row_key
-from clareira.operators.keyed import join_groups
+from clareira.operators.keyed import join_groups, same_key, without_keys
+
+_DOCUMENT = ("doc_id", "key")
 
 
 def _rolling_hashes(lines: Column, window: int) -> Column:
@@ -102,12 +105,17 @@ def _window_lengths(sizes: Column, min_bytes: int) -> Column:
 
 
 def _runs(lines: Column, window: int, min_bytes: int, max_words: int) -> Column:
-    """The chunks of several lines, the windows and the long lines of a text, each once."""
+    """The chunks of several lines, the windows and the long lines of a text, each once.
+
+    A run ``is_chunk`` or not, and its ``home`` is the start of the chunk that holds all of it.
+    """
 
     def chunks(bounds: Column) -> Column:
         count = F.size(bounds) - 1
-        runs = F.zip_with(F.slice(bounds, 1, count), F.slice(bounds, 2, count), _run)
-        return F.filter(runs, lambda run: run["end"] - run["start"] > 1)
+        return F.zip_with(F.slice(bounds, 1, count), F.slice(bounds, 2, count), _run)
+
+    def for_each_line(chunk: Column) -> Column:
+        return F.array_repeat(chunk, chunk["end"] - chunk["start"])
 
     def lengths(ordered: Column) -> Column:
         sizes = F.transform(ordered, lambda line: F.octet_length(line) + 1)
@@ -116,19 +124,29 @@ def _runs(lines: Column, window: int, min_bytes: int, max_words: int) -> Column:
     def alone(line: Column, at: Column) -> Column:
         return _run(at, F.when(line.rlike(rf"^\s*+(?:\S++\s++){{{max_words}}}\S"), at + 1))
 
-    onward, backward = lengths(lines), F.reverse(lengths(F.reverse(lines)))
-    runs = F.concat(
-        let(chunk_bounds(lines, window), chunks),
-        F.transform(onward, lambda count, at: _run(at, at + count)),
-        F.transform(backward, lambda count, at: _run(at + 1 - count, at + 1)),
-        F.transform(lines, alone),
-    )
-    # Unlike structs, numbers are made distinct by hashing, in linear time.
-    packed = F.transform(runs, lambda run: F.shiftleft(run["start"].cast("long"), 32) + run["end"])
-    return F.transform(
-        F.array_distinct(F.array_compact(packed)),
-        lambda run: _run(F.shiftright(run, 32).cast("int"), (run % 2**32).cast("int")),
-    )
+    def runs(chunk_of_line: Column) -> Column:
+        def described(packed: Column) -> Column:
+            start = F.shiftright(packed, 32).cast("int")
+            run, chunk = _run(start, start + (packed % 2**32).cast("int")), chunk_of_line[start]
+            home = F.when(run["end"] <= chunk["end"], chunk["start"])
+            return run.withField("home", home).withField("is_chunk", run == chunk)
+
+        def packed(run: Column) -> Column:
+            return F.shiftleft(run["start"].cast("long"), 32) + run["end"] - run["start"]
+
+        onward, backward = lengths(lines), F.reverse(lengths(F.reverse(lines)))
+        every_run = F.concat(
+            F.filter(chunk_of_line, lambda chunk: chunk["end"] - chunk["start"] > 1),
+            F.transform(onward, lambda count, at: _run(at, at + count)),
+            F.transform(backward, lambda count, at: _run(at + 1 - count, at + 1)),
+            F.transform(lines, alone),
+        )
+        # Unlike structs, numbers are made distinct by hashing, in linear time.
+        distinct = F.array_distinct(F.array_compact(F.transform(every_run, packed)))
+        return F.transform(distinct, described)
+
+    all_chunks = let(chunk_bounds(lines, window), chunks)
+    return let(F.flatten(F.transform(all_chunks, for_each_line)), runs)
 
 
 def _fingerprint(line_hashes: Column) -> Column:
@@ -148,38 +166,50 @@ def _same_document(rows: DataFrame, findings: DataFrame) -> Column:
     return (row_key(rows) == findings["key"]) & rows["doc_id"].eqNullSafe(findings["doc_id"])
 
 
-def _repeats(docs: DataFrame, window: int, min_bytes: int, max_words: int) -> DataFrame:
-    """Per document, the numbers of the ``lines`` in runs whose bytes occur at an earlier place."""
+def _later_copies(runs: DataFrame, texts: DataFrame, min_bytes: int, keep: Keep) -> DataFrame:
+    """Those of the ``runs`` whose bytes another of them has at an earlier place."""
+    run, place = F.struct("start", "end"), F.struct("doc_id", "key", "start")
+    listed = runs.groupBy(*_DOCUMENT).agg(F.collect_set(run).alias("runs")).alias("listed")
+    lines = F.split("text", "\n")
+    quoted = _each_run(lines, F.col("runs"), "bytes", lambda some: F.array_join(some, "\n"))
+    suspects = keep(
+        texts.alias("texts")
+        .join(by_hash(listed), same_key("texts", "listed", _DOCUMENT))
+        .select("texts.doc_id", "texts.key", F.inline(quoted))
+        .where(F.octet_length("bytes") >= min_bytes)
+    )
+    firsts = suspects.groupBy("bytes").agg(F.min(place).alias("first"))
+    later = join_groups(suspects, firsts, ["bytes"]).where(place != F.col("first"))
+    return keep(later.select(*_DOCUMENT, "start", "end"))
+
+
+def repeated_runs(
+    docs: DataFrame, window: int = 2, min_bytes: int = 32, max_words: int = 50
+) -> DataFrame:
+    """The runs that :func:`remove_repeated_chunks` removes, which may overlap.
+
+    Each has a ``doc_id``, its row's ``key``, its lines ``start`` to ``end``, and ``is_chunk``: true
+    for a content-defined chunk, and false for a window over what the chunks left.
+    """
 
     def hashed(lines: Column) -> Column:
         hashes = F.transform(lines, lambda line: F.xxhash64(line))
         return _each_run(hashes, _runs(lines, window, min_bytes, max_words), "hash", _fingerprint)
 
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
-    lines = F.split("text", "\n")
     keyed = texts.select("doc_id", row_key(texts).alias("key"), "text")
-    place = F.struct("doc_id", "key", "start")
     with scratch(docs.sparkSession) as keep:
         # Runs overlap, so they travel without their text until a hash has nominated them.
-        runs = keep(keyed.select("doc_id", "key", F.inline(let(lines, hashed))))
+        runs = keep(keyed.select(*_DOCUMENT, F.inline(let(F.split("text", "\n"), hashed))))
         common = keep(runs.groupBy("hash").count().where("count > 1").select("hash"))
-        nominated = keep(
-            runs.join(by_hash(common), "hash", "left_semi")
-            .groupBy("doc_id", "key")
-            .agg(F.collect_set(F.struct("start", "end")).alias("runs"))
-        )
-        quoted = _each_run(lines, F.col("runs"), "chunk", lambda some: F.array_join(some, "\n"))
-        suspects = keep(
-            texts.join(by_hash(nominated), _same_document(texts, nominated))
-            .select(nominated["doc_id"], nominated["key"], nominated["runs"], texts["text"])
-            .select("doc_id", "key", F.inline(quoted))
-            .where(F.octet_length("chunk") >= min_bytes)
-        )
-        firsts = suspects.groupBy("chunk").agg(F.min(place).alias("first"))
-        later = join_groups(suspects, firsts, ["chunk"]).where(place != F.col("first"))
-        line = F.explode(F.sequence("start", F.col("end") - 1)).alias("line")
-        by_document = later.select("doc_id", "key", line).groupBy("doc_id", "key")
-        return materialize(by_document.agg(F.collect_set("line").alias("lines")))
+        runs = keep(runs.join(by_hash(common), "hash", "left_semi"))
+        texts = keep(keyed.join(by_hash(runs.select("key").distinct()), "key", "left_semi"))
+        chunks = _later_copies(runs.where("is_chunk"), texts, min_bytes, keep)
+        # A run within a removed chunk is gone, and cannot be the first of its kind either.
+        gone = chunks.withColumnRenamed("start", "home")
+        rest = _later_copies(without_keys(runs, gone, [*_DOCUMENT, "home"]), texts, min_bytes, keep)
+        both = chunks.withColumn("is_chunk", F.lit(True)).union(rest.select("*", F.lit(False)))
+        return materialize(both)
 
 
 def _without(lines: Column, gone: Column) -> Column:
@@ -203,11 +233,13 @@ def remove_repeated_chunks(
     separate documents. Frequent runs are counted by partial aggregates and looked up by joins
     that Spark can split.
     """
-    repeats = _repeats(docs, window, min_bytes, max_words)
+    line = F.explode(F.sequence("start", F.col("end") - 1)).alias("line")
+    lines = repeated_runs(docs, window, min_bytes, max_words).select(*_DOCUMENT, line)
+    repeats = lines.groupBy(*_DOCUMENT).agg(F.collect_set("line").alias("lines"))
     rows, gone = docs.drop("n_lines_removed"), repeats["lines"]
     shortened = let(F.split(rows["text"], "\n"), lambda lines: _without(lines, gone))
     text = F.when(gone.isNull(), rows["text"]).otherwise(shortened).alias("text")
     return rows.join(by_hash(repeats), _same_document(rows, repeats), "left").select(
-        *[text if name == "text" else rows[f"`{name}`"] for name in rows.columns],
+        *[text if n == "text" else rows[f"`{n.replace('`', '``')}`"] for n in rows.columns],
         F.coalesce(F.array_size(gone), F.lit(0)).alias("n_lines_removed"),
     )

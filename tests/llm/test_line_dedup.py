@@ -1,7 +1,7 @@
 from collections import Counter
 from os.path import commonprefix
 
-from clareira.llm.line_dedup import line_chunks, remove_repeated_chunks
+from clareira.llm.line_dedup import line_chunks, remove_repeated_chunks, repeated_runs
 from tests.llm.helpers import ODD_ROWS, documents, prose, records
 
 
@@ -75,6 +75,17 @@ def test_passages_between_different_lines_go_whole(spark, draw):
     assert cleaned(spark, rows) == expected
 
 
+def test_chunks_remove_the_inside_of_a_long_passage_and_windows_only_its_ends(spark, draw):
+    passage = lines(draw, 200)
+    rows = [(n, "\n".join(lines(draw, 3 + n) + passage + lines(draw, 3))) for n in range(2)]
+    removed = {True: set(), False: set()}
+    for run in records(repeated_runs(documents(spark, rows))):
+        removed[run["is_chunk"]].add(frozenset(range(run["start"] - 4, run["end"] - 4)))
+    by_chunks, by_windows = (frozenset().union(*runs) for runs in removed.values())
+    assert by_chunks >= set(range(8, 192)) and by_chunks | by_windows == set(range(200))
+    assert not any(window <= chunk for window in removed[False] for chunk in removed[True])
+
+
 def test_short_blank_and_overlapping_runs_follow_the_definition(spark, draw):
     pool = ["", "}", "é" * 7, "a" * 15, "b" * 16, *(prose(draw, size) for size in (3, 9, 50, 51))]
     rows = [(n, "\n".join(draw.choices(pool, k=draw.randint(1, 12)))) for n in range(150)]
@@ -91,7 +102,7 @@ def test_equal_hashes_alone_remove_nothing(spark, draw, monkeypatch):
 def test_odd_rows_and_clashing_columns(spark, draw):
     text, short = "\n".join(lines(draw, 7)), "}\n}"
     rows = [(1, text), (1, text), (2, text), (3, short), (4, short), *ODD_ROWS]
-    docs = documents(spark, rows, "key", "ranges", "a.b", "n_lines_removed")
+    docs = documents(spark, rows, "key", "ranges", "a.b", "a`b", "n_lines_removed")
     result = records(remove_repeated_chunks(docs))
     expected = [(doc_id, "" if doc_id == 2 else content) for doc_id, content in rows]
     assert Counter((row["doc_id"], row["text"]) for row in result) == Counter(expected)
