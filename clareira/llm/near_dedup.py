@@ -1,12 +1,14 @@
 """Groups of near-duplicate documents, by SetSketch.
 
-Documents with the same shingle set are folded into one. The others are bucketed by bands of their
-registers. Within the buckets, a likelihood estimate joins those that may reach the threshold into
-clusters; within the clusters, the full shingle sets decide.
+Documents whose shingles hash alike are folded into one sketch. The sketches are bucketed by bands
+of their registers. Within the buckets, a likelihood estimate joins those that may reach the
+threshold into clusters; within the clusters, the full shingle sets decide, for the folded documents
+too.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clareira.execution import Keep, materialize, scratch
 from clareira.llm.blocks import Words, encode_distinct, map_texts, scramble, starts_of
-from clareira.llm.corpus import by_hash, or_empty
+from clareira.llm.corpus import by_hash, join_salted, or_empty
 from clareira.llm.linking import BLOCK_ROWS, similar_components
 from clareira.llm.setsketch import REGISTER, SetSketch
 
@@ -85,11 +87,14 @@ class Similarity:
     def by_full_sets(self, texts: list[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
         """Compares the shingles themselves, not their hashes."""
         numbers: dict[tuple, int] = {}
-        sets = []
-        for text in texts:
+
+        @cache
+        def numbered(text: bytes) -> np.ndarray:
             words = text.lower().split()
             shingles = set(zip(*(words[n:] for n in range(self.shingle_words)))) or {tuple(words)}
-            sets.append(np.array([numbers.setdefault(one, len(numbers)) for one in shingles]))
+            return np.array([numbers.setdefault(one, len(numbers)) for one in shingles])
+
+        sets = list(map(numbered, texts))
         sizes = np.array([len(one) for one in sets])
 
         def is_similar(one: int, others: np.ndarray) -> np.ndarray:
@@ -122,21 +127,22 @@ def _components(
     texts: DataFrame, summaries: DataFrame, similarity: Similarity, block_rows: int, keep: Keep
 ) -> DataFrame:
     linkable = summaries.where((F.col("size") > 0) & F.col("id").isNotNull())
-    facts = [F.max(name).alias(name) for name in ("size", "registers", "bytes")]
+    facts = [F.max(name).alias(name) for name in ("size", "registers")]
     distinct = keep(linkable.groupBy("digest").agg(F.min("id").alias("id"), *facts))
     firsts = distinct.select("digest", F.col("id").alias("first"))
-    copies = linkable.select("digest", "id").join(firsts, "digest").select("id", "first")
-    copies = keep(copies.where(F.col("id") != F.col("first")))
+    copies = join_salted(linkable.select("digest", "id"), firsts, "digest", "id")
+    copies = keep(copies.select("id", "first").where(F.col("id") != F.col("first")))
 
     sketches = distinct.select("id", F.struct("size", "registers").alias("payload"))
     buckets = _buckets(distinct, similarity, keep)
-    likely = similar_components(buckets, sketches, similarity.by_estimate, keep, None, block_rows)
+    likely = similar_components(buckets, sketches, similarity.by_estimate, keep, copies, block_rows)
 
     clusters = likely.select("root", F.explode(F.array("node", "root"))).toDF("group", "id")
-    clusters = keep(clusters.distinct().join(distinct.select("id", "bytes"), "id"))
+    sized = clusters.distinct().join(linkable.select("id", "bytes"), "id")
+    clusters = keep(sized.groupBy("group", "id").agg(F.sum("bytes").alias("bytes")))
     worded = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     contents = worded.select("id", F.col("text").cast("binary").alias("payload"))
-    return similar_components(clusters, contents, similarity.by_full_sets, keep, copies, block_rows)
+    return similar_components(clusters, contents, similarity.by_full_sets, keep, None, block_rows)
 
 
 def near_duplicate_components(

@@ -82,6 +82,16 @@ def test_components_equal_brute_force(spark, draw, width, block_rows):
     assert found == components_by_brute_force(rows, width)
 
 
+def test_equal_hashes_alone_link_nothing(spark, draw):
+    class Colliding(Similarity):
+        def _hashed_sets(self, texts):
+            return [np.arange(len(one), dtype=np.uint64) for one in super()._hashed_sets(texts)]
+
+    rows = list(enumerate([prose(draw, 30) for _ in range(3)] * 2))
+    result = near_duplicate_components(documents(spark, rows), Colliding())
+    assert all(row["component_id"] == row["doc_id"] % 3 for row in records(result))
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark, draw):
     text = prose(draw, 200)
     rows = [(3, text), (2, edited(draw, text, 1)), (4, text), (None, text), *ODD_ROWS]
