@@ -17,8 +17,8 @@ class Sample(NamedTuple):
 
 
 def is_held_out(doc_id: Column, folds: int = 5) -> Column:
-    """Whether a document lies in the fold that is kept from training, for evaluation."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % folds == 0
+    """Whether a document lies in the fold that is kept from training; not if it has no id."""
+    return (F.crc32(doc_id.cast("string").cast("binary")) % folds).eqNullSafe(0)
 
 
 def training_labels(labels: DataFrame, name: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """A toxicity classifier that asks which of two Zstandard dictionaries compresses a text better.
 
 Most of a toxic document is ordinary prose, and Zstandard's own trainer, which picks what is
-frequent, would fill both dictionaries with that. So each dictionary is trained to hold the words
-that are telling for its class, before a background of common words that both share. A window of
-ordinary words then has the same length under both, and any saving is evidence. Documents are scored
-by how many of their windows pass each of several thresholds on the two lengths, with weights
-calibrated on documents that the dictionaries had not seen.
+frequent, would fill both dictionaries with that. So each dictionary is trained to hold what is
+telling for its class, and any saving is evidence. Abuse may lie in a word, or in a phrase of
+ordinary words, so there is a pair of dictionaries for each. Running text is compressed under the
+phrase dictionaries in overlapping windows, and each word alone under the word dictionaries.
+
+Documents are scored by how many of their windows pass each of several thresholds on the two
+lengths, with weights calibrated on documents that the dictionaries had not seen.
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
@@ -24,8 +27,10 @@ from clareira.llm.blocks import (
     cut_bytes,
     encode_distinct,
     map_texts,
+    ranges,
     raw_bytes,
     sigmoid,
+    starts_of,
     text_blocks,
 )
 from clareira.llm.labelled import labelled_sample
@@ -37,10 +42,14 @@ _WINDOW_END = b" " + bytes(16)
 # whole leaves about two bytes, and one that only resembles an entry leaves more.
 _THRESHOLDS = tuple(product((1, 3, 5), (2, 3, 4, 6, np.inf)))
 _BLOCK_BYTES = 8 * 2**20
-_BACKGROUND_WORDS = 1_000
-_TELLING_WORDS = 8_000
-_STEM_LETTERS = 5
-# A word tells if its log-likelihood ratio passes this, and its rate is so many times the other's.
+# Windows of running text overlap by enough for any phrase of five words to lie whole in one.
+_WINDOW_WORDS, _WINDOW_STEP = 24, 20
+_PHRASE_WORDS = 3
+_PHRASE_SAVINGS = (4, 8, 16)
+# Words with this share of the ordinary text stand in both word dictionaries, and so favour neither.
+_COMMON_SHARE = 1e-4
+# A word or phrase tells if its log-likelihood ratio passes this, and its rate is so many times the
+# other class's. All that do are kept.
 _EVIDENCE, _LIFT = 8.0, 20.0
 _FOLDS = 3
 _PENALTY = 0.05
@@ -62,43 +71,84 @@ def _contexts(codes: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(np.bincount(left, minlength=size), np.bincount(right, minlength=size))
 
 
-def _evidence(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _evidence(own: np.ndarray, other: np.ndarray, totals: tuple | None = None) -> np.ndarray:
     """For the entries that are far commoner in one class, the log-likelihood ratio; else zero."""
-    share = (own.sum() + 1) / (own.sum() + other.sum() + 2)
+    own_total, other_total = totals or (own.sum(), other.sum())
+    share = (own_total + 1) / (own_total + other_total + 2)
     rate = np.clip(own / np.maximum(own + other, 1), 1e-9, 1 - 1e-9)
     ratio = own * np.log(rate / share) + other * np.log((1 - rate) / (1 - share))
     return np.where(own * (1 - share) > _LIFT * other * share, ratio, 0)
 
 
+def _phrase_hashes(codes: np.ndarray) -> np.ndarray:
+    """A 40-bit hash of the phrase that starts at each word."""
+    hashes = np.zeros(len(codes), np.uint64)
+    for offset in range(_PHRASE_WORDS):
+        hashes += np.roll(codes, -offset).view(np.uint32)
+        hashes *= 0x9E3779B97F4A7C15
+    hashes >>= 24
+    return hashes.view(np.int64)
+
+
+def _phrase_contexts(codes: np.ndarray) -> np.ndarray:
+    """The sorted phrase hashes, each once for every different wider surrounding that it has."""
+    placed = _phrase_hashes(codes)
+    placed <<= 23
+    placed |= (np.roll(codes, 6) * 4_099 + np.roll(codes, -8)) & (2**23 - 1)
+    placed.sort()
+    return placed[placed != np.roll(placed, 1)] >> 23
+
+
 class Dictionaries(NamedTuple):
+    """The content of each class's dictionary. They are trained from indices into a vocabulary."""
+
     ordinary: bytes
     toxic: bytes
 
     @classmethod
-    def train(cls, vocabulary: pa.Array, ordinary: np.ndarray, toxic: np.ndarray) -> "Dictionaries":
-        """From each class's text, as indices into ``vocabulary``."""
-        counts = [_contexts(codes, len(vocabulary)) for codes in (ordinary, toxic)]
-        _, stem = encode_distinct(pc.utf8_slice_codeunits(vocabulary, 0, _STEM_LETTERS))
-        common = np.argsort(-counts[0], kind="stable")[:_BACKGROUND_WORDS]
-        background = common[counts[0][common] > 1]
+    def of_words(
+        cls, vocabulary: pa.Array, ordinary: np.ndarray, toxic: np.ndarray, stem_letters: int
+    ) -> "Dictionaries":
+        counts = [_contexts(codes.astype(np.int64), len(vocabulary)) for codes in (ordinary, toxic)]
+        _, stem = encode_distinct(pc.utf8_slice_codeunits(vocabulary, 0, stem_letters))
+        common = np.argsort(-counts[0], kind="stable")
+        background = common[counts[0][common] > max(1, _COMMON_SHARE * counts[0].sum())]
 
         def content(own: np.ndarray, other: np.ndarray) -> bytes:
-            # A rare inflection borrows the evidence of its stem.
             by_stem = _evidence(np.bincount(stem, own), np.bincount(stem, other))[stem]
             evidence = np.maximum(_evidence(own, other), by_stem * ((own > 0) & (other == 0)))
-            telling = np.argsort(-evidence, kind="stable")[:_TELLING_WORDS]
+            telling = np.argsort(-evidence, kind="stable")
             chosen = np.concatenate([background, telling[evidence[telling] > _EVIDENCE]])
             # The end of a dictionary is the cheapest to refer to.
             return " ".join([" " * 8, *vocabulary.take(chosen[::-1]).to_pylist(), ""]).encode()
 
         return cls(content(*counts), content(*counts[::-1]))
 
-    def lengths(self, windows: pa.Array) -> list[np.ndarray]:
+    @classmethod
+    def of_phrases(
+        cls, vocabulary: pa.Array, ordinary: np.ndarray, toxic: np.ndarray
+    ) -> "Dictionaries":
+        def content(codes: np.ndarray, own: np.ndarray, other: np.ndarray) -> bytes:
+            repeated = _sorted_distinct(own[2:][own[2:] == own[:-2]])
+            bounds = (np.searchsorted(hashes, [repeated, repeated + 1]) for hashes in (own, other))
+            counts = (ends - starts for starts, ends in bounds)
+            is_telling = _evidence(*counts, (len(own), len(other))) > _EVIDENCE
+            starts = np.flatnonzero(pc.is_in(_phrase_hashes(codes), pa.array(repeated[is_telling])))
+            # Telling phrases that overlap are one longer phrase.
+            runs = np.split(starts, np.flatnonzero(np.diff(starts) >= _PHRASE_WORDS) + 1)
+            phrases = {tuple(codes[run[0] : run[-1] + _PHRASE_WORDS]) for run in runs if len(run)}
+            lines = sorted(" ".join(vocabulary.take(list(one)).to_pylist()) for one in phrases)
+            return " \n ".join([" " * 8, *lines, ""]).encode()
+
+        contexts = _phrase_contexts(ordinary), _phrase_contexts(toxic)
+        return cls(content(ordinary, *contexts), content(toxic, *contexts[::-1]))
+
+    def lengths(self, windows: pa.Array, level: int, **search: int) -> list[np.ndarray]:
         """Under each dictionary, how many bytes more than an empty one each window takes."""
         framed = pc.binary_join_element_wise(b" ", windows.cast(pa.binary()), _WINDOW_END, b"")
-        inputs, lengths = [_WINDOW_END, *framed.to_pylist()], []
+        inputs, lengths = [_WINDOW_END, *framed.to_numpy(zero_copy_only=False)], []
         settings = zstandard.ZstdCompressionParameters.from_level(
-            5, source_size=64, dict_size=max(map(len, self)), min_match=5, search_log=6
+            level, source_size=64, dict_size=max(map(len, self)), **search
         )
         for content in self:
             dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
@@ -108,23 +158,47 @@ class Dictionaries(NamedTuple):
             lengths.append(sizes[1:] - sizes[0])
         return lengths
 
-    def features(self, texts: pa.Array, window_words: int) -> np.ndarray:
-        """Per text and threshold: its distinct windows that pass, and their share of all."""
-        words = _plain_words(texts)
-        starts = np.flatnonzero(words.place % window_words == 0)
-        runs = pa.ListArray.from_arrays(np.append(starts, len(words.owner)), words.words)
-        windows, codes = encode_distinct(pc.binary_join(runs, " "))
-        ordinary, toxic = self.lengths(windows)
-        n_windows = np.bincount(words.owner[starts], minlength=len(texts))
-        is_shorter = (toxic < ordinary)[codes]
-        owner, codes = words.owner[starts][is_shorter], codes[is_shorter]
-        columns = [np.ones(len(texts)), np.log1p(n_windows)]
-        for saving, length in _THRESHOLDS:
-            hit = (ordinary[codes] - toxic[codes] >= saving) & (toxic[codes] <= length)
-            distinct = _sorted_distinct(codes[hit] * len(texts) + owner[hit]) % len(texts)
-            share = np.bincount(owner[hit], minlength=len(texts)) / np.maximum(n_windows, 1)
-            columns += [np.log1p(np.bincount(distinct, minlength=len(texts))), np.sqrt(share)]
-        return np.column_stack(columns)
+
+def _word_features(words: Words, dictionaries: Dictionaries) -> Iterator[np.ndarray]:
+    """Per text and threshold: its distinct words that pass, and their share of all."""
+    windows, codes = encode_distinct(words.words)
+    ordinary, toxic = dictionaries.lengths(windows, 5, min_match=5, search_log=6)
+    is_shorter, n_texts = (toxic < ordinary)[codes], len(words.counts)
+    owner, codes = words.owner[is_shorter], codes[is_shorter]
+    for saving, length in _THRESHOLDS:
+        hit = (ordinary[codes] - toxic[codes] >= saving) & (toxic[codes] <= length)
+        distinct = _sorted_distinct(codes[hit] * n_texts + owner[hit]) % n_texts
+        yield np.log1p(np.bincount(distinct, minlength=n_texts))
+        yield np.sqrt(np.bincount(owner[hit], minlength=n_texts) / np.maximum(words.counts, 1))
+
+
+def _phrase_features(words: Words, dictionaries: Dictionaries) -> Iterator[np.ndarray]:
+    """Per text and least saving: its windows of running text that pass."""
+    place = words.place
+    starts = np.flatnonzero(place % _WINDOW_STEP == 0)
+    owner = words.owner[starts]
+    sizes = np.minimum(words.counts[owner] - place[starts], _WINDOW_WORDS)
+    runs = pa.ListArray.from_arrays(starts_of(sizes), words.words.take(ranges(starts, sizes)))
+    # A negative level leaves literals as they are, so only long matches tell the lengths apart.
+    ordinary, toxic = dictionaries.lengths(pc.binary_join(runs, " "), -1, min_match=7)
+    for saving in _PHRASE_SAVINGS:
+        yield np.log1p(np.bincount(owner[ordinary - toxic >= saving], minlength=len(words.counts)))
+
+
+def _features(texts: pa.Array, of_words: Dictionaries, of_phrases: Dictionaries) -> np.ndarray:
+    words = _plain_words(texts)
+    evidence = [*_word_features(words, of_words), *_phrase_features(words, of_phrases)]
+    return np.column_stack([np.ones(len(texts)), np.log1p(words.counts), *evidence])
+
+
+def _coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The vocabulary of some texts, each word's index in it, and each text's number of words."""
+    words, counts = [], [np.zeros(0, np.int64)]
+    for block in map(_plain_words, text_blocks(texts)):
+        words.append(block.words)
+        counts.append(block.counts)
+    coded = pa.chunked_array(words, pa.string()).combine_chunks().dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy(), np.concatenate(counts)
 
 
 def _logistic_weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -147,29 +221,33 @@ def _logistic_weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 @dataclass
 class ToxicityModel:
     dictionaries: Dictionaries
+    phrase_dictionaries: Dictionaries
     weights: np.ndarray
-    window_words: int
 
     @classmethod
-    def fit(cls, texts: pa.Array, labels: np.ndarray, window_words: int) -> "ToxicityModel":
-        words = _plain_words(texts)
-        vocabulary, codes = encode_distinct(words.words)
+    def fit(cls, texts: pa.Array, labels: np.ndarray, stem_letters: int) -> "ToxicityModel":
+        vocabulary, codes, counts = _coded_words(texts)
 
-        def train(documents: np.ndarray) -> Dictionaries:
-            classes = (codes[(documents & (labels == label))[words.owner]] for label in (0, 1))
-            return Dictionaries.train(vocabulary, *classes)
+        def train(documents: np.ndarray) -> tuple[Dictionaries, Dictionaries]:
+            pa.default_memory_pool().release_unused()
+            classes = [codes[np.repeat(documents & (labels == one), counts)] for one in (0, 1)]
+            of_words = Dictionaries.of_words(vocabulary, *classes, stem_letters)
+            return of_words, Dictionaries.of_phrases(vocabulary, *classes)
 
         folds = np.arange(len(labels)) % _FOLDS
-        features = np.zeros((len(labels), 2 + 2 * len(_THRESHOLDS)))
+        features = np.zeros((len(labels), 2 + 2 * len(_THRESHOLDS) + len(_PHRASE_SAVINGS)))
         for fold in np.unique(folds):
             unseen, dictionaries = folds == fold, train(folds != fold)
-            blocks = text_blocks(texts.filter(unseen), _BLOCK_BYTES)
-            parts = [dictionaries.features(block, window_words) for block in blocks]
-            features[unseen] = np.vstack(parts)
-        return cls(train(folds >= 0), _logistic_weights(features, labels), window_words)
+            blocks = text_blocks(texts.filter(unseen))
+            features[unseen] = np.vstack([_features(block, *dictionaries) for block in blocks])
+        return cls(*train(folds >= 0), _logistic_weights(features, labels))
+
+    @property
+    def has_learned(self) -> bool:
+        return bool(self.weights.any())
 
     def score(self, texts: pa.Array) -> pa.Array:
-        features = self.dictionaries.features(texts, self.window_words)
+        features = _features(texts, self.dictionaries, self.phrase_dictionaries)
         return pa.array(sigmoid((features * self.weights).sum(axis=1)))
 
 
@@ -178,7 +256,7 @@ def train_toxicity_model(
     labels: DataFrame,
     max_documents: int = 8_000,
     max_bytes: int = 20 * 2**20,
-    window_words: int = 1,
+    stem_letters: int = 5,
 ) -> ToxicityModel:
     """Learn from a sample of the documents that ``labels`` (``doc_id``, ``label``) marks 0 or 1.
 
@@ -186,10 +264,11 @@ def train_toxicity_model(
     :func:`labelled_sample` for null, repeated and conflicting labels. Only the text is an input.
     Without any labelled text, the model scores everything one half.
 
-    A window has ``window_words`` words. Short ones suit abuse that lies in single words: their
-    saving is not lost in rounding to whole bytes, and equal windows are compressed only once.
+    In training, a rare word that only one class has borrows the evidence of all words that share
+    its first ``stem_letters``, so that inflections enter the dictionary too. Scoring reads whole
+    words.
     """
-    return ToxicityModel.fit(*labelled_sample(docs, labels, max_documents, max_bytes), window_words)
+    return ToxicityModel.fit(*labelled_sample(docs, labels, max_documents, max_bytes), stem_letters)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:

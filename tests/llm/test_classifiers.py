@@ -1,5 +1,9 @@
 """The insults and the junk texts here are made up for the tests."""
 
+import re
+import string
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -41,6 +45,39 @@ def test_toxicity_generalises_and_reads_whole_texts(spark, draw):
     assert np.mean((scores[6:] >= 0.5) == marks[500:]) >= 0.98
 
 
+def test_a_toxic_phrase_of_ordinary_words_is_caught(spark, draw):
+    phrase, marks = "nobody wants your kind here", [int(n % 5 == 0) for n in range(700)]
+    texts = [with_inserts(draw, [phrase] if mark else phrase.split()) for mark in marks]
+    model = train(spark, toxicity.train_toxicity_model, texts[:500], marks[:500])
+    assert [phrase.encode() in content for content in model.phrase_dictionaries] == [False, True]
+    scores = per_text(spark, lambda text: toxicity.toxicity_score(text, model), texts[500:])
+    assert np.mean((np.array(scores) >= 0.5) == marks[500:]) >= 0.98
+
+
+def test_toxicity_scores_equal_compressing_window_after_window(spark, draw):
+    texts = [with_inserts(draw, [" ".join(INSULTS)] * (n % 4 == 0)) for n in range(150)]
+    model = toxicity.ToxicityModel.fit(pa.array(texts), (np.arange(150) % 4 == 0) * 1, 5)
+
+    def lengths(dictionaries, window, level, **search):
+        return [one[0] for one in dictionaries.lengths(pa.array([window]), level, **search)]
+
+    def plain_score(text):
+        words = re.sub(f"[{re.escape(string.punctuation)}]", " ", (text or "").lower()).split()
+        sizes = {w: lengths(model.dictionaries, w, 5, min_match=5, search_log=6) for w in words}
+        features = [1, np.log1p(len(words))]
+        for saving, most in toxicity._THRESHOLDS:
+            hits = [w for w in words if sizes[w][0] - saving >= sizes[w][1] <= most]
+            features += [np.log1p(len(set(hits))), np.sqrt(len(hits) / max(len(words), 1))]
+        windows = (" ".join(words[start : start + 24]) for start in range(0, len(words), 20))
+        both = [lengths(model.phrase_dictionaries, one, -1, min_match=7) for one in windows]
+        features += [np.log1p(sum(a - b >= n for a, b in both)) for n in toxicity._PHRASE_SAVINGS]
+        return 1 / (1 + np.exp(-model.weights @ features))
+
+    asked = [*ODD_TEXTS, *texts[:4], "GROBNIK, snarfwit!"]
+    scores = per_text(spark, lambda text: toxicity.toxicity_score(text, model), asked)
+    assert scores == pytest.approx(list(map(plain_score, asked)))
+
+
 def test_attention_finds_the_one_bad_passage(spark, draw):
     junk = "BUY!!! NOW$$$ " * 24
     marks = [int(n % 3 > 0) for n in range(700)]
@@ -55,6 +92,23 @@ def test_attention_finds_the_one_bad_passage(spark, draw):
     assert np.mean((scores[6:] >= 0.5) == marks[500:]) >= 0.98
 
 
+def test_quality_scores_equal_attention_over_one_document_at_a_time(draw):
+    texts = [prose(draw, size) for size in (0, 1, 47, 48, 49, 500)]
+    random = np.random.default_rng(0)
+    shapes = quality.initial_weights(4, random)
+    weights = {name: random.normal(0, 0.3, one.shape) for name, one in shapes.items()}
+
+    def plain_score(text):
+        passages = quality.Bags.of(pa.array([text]), 48).features
+        encoded = [np.tanh(one @ weights["encoder"] + weights["encoder_bias"]) for one in passages]
+        gated = np.tanh(encoded @ weights["content"]) / (1 + np.exp(encoded @ -weights["gate"]))
+        pooled = np.average(encoded, axis=0, weights=np.exp(gated @ weights["attention"]))
+        return (1 / (1 + np.exp(-pooled @ weights["output"] - weights["output_bias"]))).item()
+
+    scores = quality.Pass.of(weights, quality.Bags.of(pa.array(texts), 48)).scores
+    assert scores.tolist() == pytest.approx(list(map(plain_score, texts)))
+
+
 def test_gradients_agree_with_finite_differences(draw):
     random = np.random.default_rng(0)
     bags = quality.Bags.of(pa.array([prose(draw, size) for size in (0, 5, 30, 70)]), 10)
@@ -106,3 +160,18 @@ def test_held_out_accuracy_on_the_samples(spark, sample_dir, report, label):
     unseen = records(report(spark, sample_dir).where("held_out").join(known, "doc_id"))
     for value in (0, 1):
         assert np.mean([row["predicted"] == value for row in unseen if row[label] == value]) >= 0.8
+
+
+@pytest.mark.parametrize("report", [queries.quality_scores, queries.toxicity_scores])
+def test_held_out_labels_change_no_score_and_odd_rows_get_one(spark, draw, tmp_path, report):
+    rows = [*((n, with_inserts(draw, INSULTS * (n % 2))) for n in range(60)), *ODD_ROWS]
+    held_out = {n: n is not None and zlib.crc32(b"%d" % n) % 5 == 0 for n, _ in rows}
+    results = []
+    for flip in (0, 1):
+        marks = [(n, *[(n + flip * held_out[n]) % 2] * 2) for n in range(60)]
+        known = spark.createDataFrame(marks, "doc_id bigint, quality int, toxic int")
+        known.write.parquet(f"{tmp_path}/{flip}/labels.parquet")
+        documents(spark, rows, "score").write.parquet(f"{tmp_path}/{flip}/documents.parquet")
+        results.append(sorted(records(report(spark, f"{tmp_path}/{flip}")), key=repr))
+    assert results[0] == results[1] and len(results[0]) == len(rows)
+    assert all(row["held_out"] is held_out[row["doc_id"]] for row in results[0])
