@@ -1,6 +1,8 @@
 """The corpus tables, and the expressions and joins that several operators share."""
 
+import os
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,13 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return rows.repartition(spark.sparkContext.defaultParallelism)
 
 
+def read_tokenizer(path: str | None, default_name: str) -> bytes:
+    """A tokenizer file's content; by default, that of one in the folder ``TOKENIZER_DIR``."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"give a tokenizer's path, or set TOKENIZER_DIR to find {default_name}")
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], default_name)).read_bytes()
+
+
 def or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 

@@ -10,12 +10,10 @@ one that merging gives exactly if each two neighbouring pieces would come out of
 letters, so the same pass runs with transitions that are either allowed or not.
 """
 
-import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import batched, pairwise
 from math import inf
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from clareira.llm.blocks import cut_bytes, encode_distinct, map_texts, raw_bytes, slices, starts_of
+from clareira.llm.corpus import read_tokenizer
 
 MARK = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -43,7 +42,7 @@ def _parse_model(content: bytes):
 
 def read_model(path: str | None = None) -> bytes:
     """A model file's content; by default, that of the one in the folder ``TOKENIZER_DIR``."""
-    content = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+    content = read_tokenizer(path, DEFAULT_MODEL)
     model = _parse_model(content)
     if model.trainer_spec.model_type not in (model.trainer_spec.UNIGRAM, model.trainer_spec.BPE):
         raise ValueError("only unigram and BPE models are supported")

@@ -11,7 +11,6 @@ import re
 from abc import ABC, abstractmethod
 from functools import cached_property
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from clareira.llm.blocks import cut_bytes, raw_bytes, starts_of
+from clareira.llm.corpus import read_tokenizer
 
 _SEGMENTS_PER_CALL = 512
 _SPACE = ord(" ")
@@ -68,12 +68,6 @@ class Vocabulary(ABC):
         return pc.binary_join(tokens, b"")
 
 
-def _read(path: str | None, default_name: str) -> bytes:
-    if not path and "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"give a tokenizer's path, or set TOKENIZER_DIR to find {default_name}")
-    return Path(path or Path(os.environ["TOKENIZER_DIR"], default_name)).read_bytes()
-
-
 def _byte_alphabet() -> dict[str, int]:
     """The byte that each letter stands for: itself if it is visible, else one from U+0100 on."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != _SPACE]
@@ -85,7 +79,7 @@ class ByteLevelVocabulary(Vocabulary):
     """A byte-level BPE file, by default ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``."""
 
     def __init__(self, path: str | None = None):
-        self._content = _read(path, "byte_bpe_50k.json")
+        self._content = read_tokenizer(path, "byte_bpe_50k.json")
         described = json.loads(self._content)
         splitter = described.get("pre_tokenizer") or {}
         is_usual = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
@@ -122,7 +116,7 @@ class PieceVocabulary(Vocabulary):
     """A SentencePiece model, by default ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR``."""
 
     def __init__(self, path: str | None = None):
-        self._content = _read(path, "piece_bpe_32k.model")
+        self._content = read_tokenizer(path, "piece_bpe_32k.model")
         model = SentencePieceProcessor(model_proto=self._content)
 
         def spell(number: int) -> bytes:
