@@ -8,6 +8,7 @@ travels once to each cell in which it visits leaves, and is compared with those
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +28,19 @@ _SCORES_AT_ONCE = 2**21
 _WIDENING = 1.1
 
 
-def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
+def _usable(vectors: DataFrame) -> DataFrame:
     """One finite, non-zero vector of doubles per id."""
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda part: F.nvl(F.abs(part) < math.inf, F.lit(False)))
     rows = vectors.select(F.col("vec_id").cast("bigint"), vector.cast("array<double>"))
     rows = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0))
-    if dimension is None:
-        dimension = rows.agg(F.mode(F.size(vector), deterministic=True)).first()[0] or 0
-    rows = rows.where(F.size(vector) == dimension)
     return rows.groupBy("vec_id").agg(F.min(vector).alias("embedding"))
 
 
+def _lengths(vectors: DataFrame) -> list[int]:
+    return vectors.agg(F.collect_set(F.size("embedding"))).first()[0]
+
+
 def _sample(vectors: DataFrame, rows: int) -> pa.Table:
     return vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(rows).toArrow()
 
@@ -110,10 +112,13 @@ def build_index(
     """Index every row (``vec_id``, ``embedding``), under a tree fitted on ``sample_rows`` of them.
 
     A leaf holds up to ``leaf_rows`` of the sample. Rows take no part if their id or vector is null,
-    or the vector is zero, has a null or non-finite component or is not of the commonest length. Of
-    rows that share an id the smallest vector counts. Other columns are ignored.
+    or the vector is zero or has a null or non-finite component. Of rows that share an id the
+    smallest vector counts. Other columns are ignored. Vectors of several lengths are refused: see
+    :func:`nearest_neighbours`.
     """
     usable = materialize(_usable(vectors))
+    if len(lengths := _lengths(usable)) > 1:
+        raise ValueError(f"an index holds vectors of one length, not of {sorted(lengths)}")
     sample = _sample(usable, sample_rows)
     if not len(sample):
         return VectorIndex(usable.withColumn("leaf", F.lit(0)), None, np.zeros(0, np.int64))
@@ -208,10 +213,11 @@ def search(
     ``calibrated_recall`` that was measured against brute force on ``calibration_queries`` of the
     queries. Ties go to the smaller id, and a query never finds the row with its own id. It gets all
     other rows if there are fewer than ``k``. Queries are screened as :func:`build_index` screens
-    rows; without any, or with an empty index, the result is empty.
+    rows, and one of another length than the index has no candidates. Without any query, or with an
+    empty index, the result is empty.
     """
     spark = queries.sparkSession
-    asked = materialize(_usable(queries, index.dimension))
+    asked = materialize(_usable(queries).where(F.size("embedding") == index.dimension))
     probes = _sample(asked, calibration_queries)
     found, recall = spark.createDataFrame([], _FOUND), 1.0
     if len(probes):
@@ -224,6 +230,18 @@ def search(
     return _ranked(found, k).select(*columns)
 
 
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+    """:func:`search` a table whose vectors may differ in length, with an index for each length.
+
+    Vectors of two lengths have no inner product, so a query's candidates are the rows of its own.
+    """
+    found = (
+        search(build_index(vectors.where(F.size("embedding") == length)), queries, k)
+        for length in _lengths(queries) or [0]
+    )
+    return reduce(DataFrame.union, found)
+
+
 def _search_cells(
     index: VectorIndex, visits: DataFrame, cells: tuple[np.ndarray, ...], n_queries: int, k: int
 ) -> DataFrame:

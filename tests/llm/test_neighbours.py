@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from clareira.llm.kmeans_tree import KMeansTree
-from clareira.llm.neighbours import build_index, search
+from clareira.llm.neighbours import build_index, nearest_neighbours, search
+from clareira.llm.queries import nearest_vectors
 from tests.llm.helpers import records
 
 SCHEMA = "vec_id bigint, embedding array<double>, leaf string"
@@ -65,7 +66,7 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     usable = [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (1, [2.0, 1.0]), (2, [-1.0, 5.0])]
     broken = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
     table = vectors(spark, [*usable, *enumerate(broken, start=10), (None, [9.0, 9.0])])
-    assert found_by_query(search(build_index(table), table)) == {
+    assert found_by_query(nearest_neighbours(table, table)) == {
         0: [(1, 2.0), (2, -1.0)],
         1: [(2, 3.0), (0, 2.0)],
         2: [(1, 3.0), (0, -1.0)],
@@ -75,3 +76,12 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
 def test_a_lone_vector_finds_nothing(spark):
     table = vectors(spark, [(0, [1.0])])
     assert search(build_index(table), table).isEmpty()
+
+
+def test_the_report_asks_for_every_twentieth_id_among_the_vectors_of_its_length(spark, tmp_path):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [3.0, 1.0]), (20, [2.0]), (21, [-4.0])]
+    vectors(spark, rows).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = found_by_query(nearest_vectors(spark, str(tmp_path)))
+    assert found == {0: [(2, 3.0), (1, 2.0)], 20: [(21, -8.0)]}
+    with pytest.raises(ValueError, match="one length"):
+        build_index(vectors(spark, rows))
