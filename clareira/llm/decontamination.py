@@ -26,7 +26,7 @@ def find_benchmark_passages(
     """Add the ``matches`` of the benchmark's windows, as :func:`find_phrases` describes them.
 
     The corpus is indexed for this one search; to search for several benchmarks, store the result of
-    :func:`build_postings` instead. A match's ``tag`` is the ``item_id``, which may be null.
+    :func:`build_postings` instead. A match's ``tags`` are ``item_id``s, which may be null.
 
     Every row comes back with its other columns; one named ``matches`` is replaced. Null and empty
     texts have no words, and so no windows or matches, and an empty benchmark matches nothing. Texts
@@ -39,20 +39,26 @@ def find_benchmark_passages(
 
 
 def exact_matches(matches: Column) -> Column:
-    return F.filter(matches, lambda match: match["gaps"] == 0)
+    """The ``matches`` with only their spans that have no gaps, as far as any are left."""
+
+    def exact(match: Column) -> Column:
+        return match.withField("spans", F.filter(match["spans"], lambda span: span["gaps"] == 0))
+
+    return F.filter(F.transform(matches, exact), lambda match: F.size(match["spans"]) > 0)
 
 
 def covered_words(matches: Column) -> Column:
-    """The number of words inside at least one of the sorted ``matches``."""
+    """The number of words inside at least one span of the ``matches``."""
 
     def state(count: Column, end: Column) -> Column:
         return F.struct(count.cast("bigint").alias("count"), end.alias("end"))
 
-    def add(now: Column, match: Column) -> Column:
-        end = F.greatest(now["end"], match["end"])
-        return state(now["count"] + end - F.greatest(now["end"], match["start"]), end)
+    def add(now: Column, span: Column) -> Column:
+        end = F.greatest(now["end"], span["end"])
+        return state(now["count"] + end - F.greatest(now["end"], span["start"]), end)
 
-    return F.aggregate(matches, state(F.lit(0), F.lit(0)), add)["count"]
+    spans = F.sort_array(F.flatten(matches["spans"]))
+    return F.aggregate(spans, state(F.lit(0), F.lit(0)), add)["count"]
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

@@ -55,18 +55,19 @@ def _plan_probes(postings: DataFrame, phrases: DataFrame, lists: int, keep: Keep
 
     Overlapping phrases often agree in these, and then share a ``probe``.
     """
-    terms = phrases.select("tag", "words", F.posexplode("words").alias("offset", "word"))
+    terms = phrases.select("tags", "words", F.posexplode("words").alias("offset", "word"))
     terms = terms.withColumn("term", F.xxhash64(_index_form(F.col("word"))))
     counts = _lists_of(postings, terms.select("term"), keep).groupBy("term").count()
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "term", "offset")))
-    ranked = terms.join(counts, "term").groupBy("tag", "words").agg(by_rarity.alias("ranked"))
+    ranked = terms.join(counts, "term").groupBy("tags", "words").agg(by_rarity.alias("ranked"))
     possible = ranked.where(F.size("ranked") == F.size("words"))
     rarest, offset = F.col("ranked")[0]["term"], F.col("ranked")[0]["offset"]
     last = F.size("ranked") - 1
     others = [F.get("ranked", F.least(F.lit(rank), last)) for rank in range(1, lists)]
     planned = possible.select(
         F.struct(
-            "tag",
+            "tags",
+            "words",
             F.reverse(F.slice("words", 1, offset)).alias("before"),
             F.get("words", offset).alias("anchor"),
             F.slice("words", offset + 2, F.size("words")).alias("after"),
@@ -96,18 +97,20 @@ def _intersect(candidates: DataFrame, postings: DataFrame, rank: int, slop: int)
 
 
 def _candidates(postings: DataFrame, phrases: DataFrame, lists: int, slop: int) -> DataFrame:
-    """Per ``doc``, the phrases and anchor positions that survive the intersection."""
+    """Per ``doc``, each phrase that survives the intersection, once, with its anchor positions."""
     with scratch(postings.sparkSession) as keep:
         planned = _plan_probes(postings, phrases, lists, keep)
         probes = keep(planned.drop("phrase").distinct())
-        found = postings.join(broadcast_if_few(probes), "term").drop("term")
+        terms = probes.select(F.explode(F.array_append("terms", F.col("term"))).alias("term"))
+        wanted = keep(_lists_of(postings, terms, keep))
+        found = wanted.join(broadcast_if_few(probes), "term").drop("term")
         for rank in range(lists - 1):
-            terms = probes.select(F.col("terms")[rank].alias("term"))
-            found = _intersect(found, _lists_of(postings, terms, keep), rank, slop)
-        places = keep(found.select("doc", "position", "probe"))
+            found = _intersect(found, wanted, rank, slop)
+        positions = F.collect_set("position").alias("positions")
+        places = keep(found.groupBy("doc", "probe").agg(positions))
         named = places.join(planned.select("probe", "phrase"), "probe")
-        candidate = F.struct("position", "phrase.*")
-        return materialize(named.groupBy("doc").agg(F.collect_set(candidate).alias("candidates")))
+        candidate = F.struct("positions", "phrase.*")
+        return materialize(named.groupBy("doc").agg(F.collect_list(candidate).alias("candidates")))
 
 
 def _reach(words: Column, wanted: Column) -> Column:
@@ -117,7 +120,7 @@ def _reach(words: Column, wanted: Column) -> Column:
         return F.struct(met.alias("met"), used.alias("used"))
 
     def step(now: Column, word: Column) -> Column:
-        hit = (fold_case(word) == F.get(wanted, now["met"])).cast("int")
+        hit = (word == F.get(wanted, now["met"])).cast("int")
         return F.when(hit.isNull(), now).otherwise(state(now["met"] + hit, now["used"] + 1))
 
     def finish(now: Column) -> Column:
@@ -126,40 +129,64 @@ def _reach(words: Column, wanted: Column) -> Column:
     return F.aggregate(words, state(F.lit(0), F.lit(0)), step, finish)
 
 
-def _confirm(words: Column, candidates: Column, slop: int) -> Column:
-    def tightest(candidate: Column) -> Column:
-        position, before, after = (candidate[name] for name in ("position", "before", "after"))
+def _confirm(words: Column, candidate: Column, slop: int) -> Column:
+    """A phrase's ``tags``, and the ``spans`` at which a text's folded ``words`` really hold it."""
+    before, after = candidate["before"], candidate["after"]
+
+    def span(position: Column, left: Column, right: Column) -> Column:
+        return F.shiftleft((position - left).cast("bigint"), 32) + position + right + 1
+
+    def tightest(position: Column) -> Column:
         room = F.least(position, F.size(before) + slop)
         left = _reach(F.reverse(F.slice(words, position - room + 1, room)), before)
         right = _reach(F.slice(words, position + 2, F.size(after) + slop), after)
-        match = F.struct(
-            (position - left).alias("start"),
-            (position + right + 1).alias("end"),
-            (left - F.size(before) + right - F.size(after)).alias("gaps"),
-            candidate["tag"].alias("tag"),
+        there = F.slice(words, position - F.size(before) + 1, F.size(candidate["words"]))
+        return (
+            F.when(position < F.size(before), None)
+            .when(there == candidate["words"], span(position, F.size(before), F.size(after)))
+            .when(F.get(words, position) == candidate["anchor"], span(position, left, right))
         )
-        return F.when(fold_case(F.get(words, position)) == candidate["anchor"], match)
 
-    matches = F.filter(F.transform(candidates, tightest), lambda match: match["gaps"] <= slop)
-    return F.sort_array(F.array_distinct(matches))
+    def unpacked(packed: Column) -> Column:
+        start, end = F.shiftright(packed, 32).cast("int"), (packed % 2**32).cast("int")
+        gaps = end - start - F.size(candidate["words"])
+        return F.struct(start.alias("start"), end.alias("end"), gaps.alias("gaps"))
+
+    packed = F.array_compact(F.transform(candidate["positions"], tightest))
+    spans = F.transform(let(F.sort_array(packed), _without_repeats), unpacked)
+    near = F.filter(spans, lambda one: one["gaps"] <= slop)
+    return F.struct(candidate["tags"].alias("tags"), near.alias("spans"))
+
+
+def _without_repeats(ordered: Column) -> Column:
+    return F.filter(ordered, lambda value, place: ~value.eqNullSafe(F.get(ordered, place - 1)))
 
 
 def find_phrases(
     docs: DataFrame, postings: DataFrame, phrases: DataFrame, slop: int = 0, lists: int = 2
 ) -> DataFrame:
-    """Add to ``docs`` the sorted ``matches`` of ``phrases``, by way of the stored ``postings``.
+    """Add to ``docs`` the ``matches`` of ``phrases``, by way of the stored ``postings``.
 
     A phrase is a ``tag`` and an array of ``words`` with their case folded. The position lists of
     its ``lists`` rarest words are intersected, each shifted by the word's offset. The few places
     left are compared with the text, which spares reading the long lists of common words.
 
-    A match has the ``tag``, its words ``start`` to ``end`` (exclusive), and ``gaps``: the number of
+    A match is a distinct phrase that the text holds: the ``tags`` that share it, and its sorted
+    ``spans``. A span has its words ``start`` to ``end`` (exclusive), and ``gaps``: the number of
     other words in between, 0 for the exact phrase and at most ``slop``. Every exact occurrence is
-    found, and the tightest proximity match around each occurrence of the phrase's rarest word.
+    found, and the tightest proximity match around each occurrence of the phrase's rarest word. The
+    postings are scanned twice, and a text's time and memory are linear in its occurrences.
     """
-    found = _candidates(postings, phrases.select("tag", "words").distinct(), lists, slop)
+    tags = F.sort_array(F.collect_list(F.struct("tag")))["tag"].alias("tags")
+    distinct = phrases.select("tag", "words").distinct().groupBy("words").agg(tags)
+    found = _candidates(postings, distinct, lists, slop)
     rows, candidates = docs.drop("matches"), found["candidates"]
-    confirmed = let(words_of(rows["text"]), lambda words: _confirm(words, candidates, slop))
+
+    def confirm_all(words: Column) -> Column:
+        checked = F.transform(candidates, lambda candidate: _confirm(words, candidate, slop))
+        return F.sort_array(F.filter(checked, lambda match: F.size(match["spans"]) > 0))
+
+    confirmed = let(words_of(fold_case(rows["text"])), confirm_all)
     matches = F.when(candidates.isNull(), F.array()).otherwise(confirmed)
     joined = rows.join(by_hash(found), row_key(rows) == found["doc"], "left")
     return joined.select(rows["*"], matches.alias("matches"))

@@ -57,12 +57,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in ten-word windows of which benchmark items."""
 
     def items(matches: Column) -> Column:
-        return F.array_sort(F.array_distinct(F.array_compact(matches["tag"].cast("array<string>"))))
+        tags = F.flatten(matches["tags"]).cast("array<string>")
+        return F.array_sort(F.array_distinct(F.array_compact(tags)))
 
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
     found = find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
-    exact = exact_matches(F.col("matches"))
-    return found.select(
+    exact = F.col("exact")
+    return found.withColumn("exact", exact_matches(F.col("matches"))).select(
         "doc_id",
         _count(words_of(F.col("text"))).alias("n_words"),
         covered_words(exact).alias("n_hit"),
@@ -104,7 +105,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth id, the twenty other embeddings with the largest inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % 20 == 0)
-    return neighbours.search(neighbours.build_index(vectors), queries, k=20)
+    return neighbours.nearest_neighbours(vectors, queries, k=20)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +115,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    """Every row is scored by its own text, also if it is repeated or has no id."""
     held_out = is_held_out(F.col("doc_id")).alias("held_out")
     scored = docs.select("doc_id", held_out, score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

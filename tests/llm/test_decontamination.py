@@ -69,7 +69,11 @@ def test_proximity_matches_allow_a_few_words_in_between(spark):
     ]
     docs = documents(spark, rows, "candidates", "position")
     found = records(find_benchmark_passages(docs, benchmark(spark, [(8, "a b c d e")]), slop=2))
-    assert {row["doc_id"]: [tuple(one.values()) for one in row["matches"]] for row in found} == {
+
+    def listed(matches):
+        return [(*span.values(), *match["tags"]) for match in matches for span in match["spans"]]
+
+    assert {row["doc_id"]: listed(row["matches"]) for row in found} == {
         1: [(1, 6, 0, 8)],
         2: [(1, 7, 1, 8)],
         3: [(0, 7, 2, 8)],
@@ -79,6 +83,14 @@ def test_proximity_matches_allow_a_few_words_in_between(spark):
     assert {row["candidates"] for row in found} == {"candidates"}
 
 
+def test_a_million_repeated_words_against_a_window_of_a_thousand_items(spark, tmp_path):
+    documents(spark, [(1, "z " * 10**6 + "end")]).write.parquet(f"{tmp_path}/documents.parquet")
+    items = [(item_id, "z " * 10) for item_id in range(1_000)]
+    benchmark(spark, items).write.parquet(f"{tmp_path}/benchmark.parquet")
+    report = queries.benchmark_overlap(spark, str(tmp_path))
+    assert report.select("n_words", "n_hit", "n_items").collect() == [(10**6 + 1, 10**6, 1_000)]
+
+
 def test_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, ODD_ROWS, "matches", "row")
     kept = drop_contaminated(docs, benchmark(spark, []))

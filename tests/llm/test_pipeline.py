@@ -56,8 +56,10 @@ def test_each_stage_removes_its_planted_case_and_nothing_else(spark, draw, tmp_p
     write_table(spark, tmp_path, "benchmark", [(1, item)])
     texts |= {300: passage, 301: passage, 302: f"{lines(3)}\n{passage}", 303: prose(draw, 30_000)}
     texts |= {400: original, 401: f"{original} postscript", 500: f"{prose(draw, 40)} {item}"}
+    texts[304] = f"{passage} changed"
     docs = documents(spark, [*texts.items(), *ODD_ROWS], "row", "matches", "n_lines_removed")
     docs = docs.withColumn("n_chars", F.length("text").cast("bigint"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
 
     gone = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -69,6 +71,9 @@ def test_each_stage_removes_its_planted_case_and_nothing_else(spark, draw, tmp_p
     assert gone == [set(range(0, 200, 4)), {301}, {401}, {500}]
     left = {row["doc_id"]: row for row in records(docs)}
     assert left[302]["n_chars"] == len(left[302]["text"]) < len(texts[302]) / 2
+    assert left[304]["text"] == texts[304].splitlines()[-1]
     assert left[300]["text"] == passage and left[9001]["text"] is None
     encoded = records(corpus_pipeline.tokenize(spark, docs, str(tmp_path)))
     assert len(encoded) == len(left) and all(row["round_trip"] for row in encoded)
+    whole_run = records(corpus_pipeline.run(spark, str(tmp_path)))
+    assert sorted(whole_run, key=repr) == sorted(encoded, key=repr)
