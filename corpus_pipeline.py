@@ -9,21 +9,24 @@ operators' docstrings cover null and repeated ids. An empty table gives an empty
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clareira.execution import materialize
+from clareira.execution import materialize, scratch
 from clareira.llm.corpus import read_corpus, read_table
 from clareira.llm.decontamination import drop_contaminated
 from clareira.llm.labelled import training_labels
 from clareira.llm.line_dedup import remove_repeated_chunks
 from clareira.llm.near_dedup import drop_near_duplicates
 from clareira.llm.queries import TOXICITY_THRESHOLD, encode_and_check
+from clareira.llm.sentence_pieces import read_model
 from clareira.llm.toxicity import toxicity_score, train_toxicity_model
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are likelier toxic than not. Without any labels, none go."""
+    """Drop the documents that the classifier calls toxic. Without any labels, none go."""
     labels = training_labels(read_table(spark, sf_dir, "labels"), "toxic")
     model = train_toxicity_model(docs, labels)
-    return docs.where(toxicity_score(F.col("text"), model) <= TOXICITY_THRESHOLD)
+    if not model.has_learned:
+        return docs
+    return docs.where(toxicity_score(F.col("text"), model) < TOXICITY_THRESHOLD)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +43,11 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near copies: five-word shingles, similarity 0.8."""
+    """Keep the lowest id of each group of near copies: five-word shingles, similarity 0.8.
+
+    Texts are compared as they come. A copy that the stage before cut down to its few changed lines
+    is no longer near its original, and stays as those lines.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -64,8 +71,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder and reread.
+
+    Only the last one is left there. A missing tokenizer fails the run before any stage starts.
+    """
+    read_model()
     docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, encode = (stage for _, stage in STAGES)
+    with scratch(spark) as keep:
+        for stage in filters:
+            docs = keep(stage(spark, docs, sf_dir))
+        return materialize(encode(spark, docs, sf_dir))
