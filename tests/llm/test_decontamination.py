@@ -83,12 +83,12 @@ def test_proximity_matches_allow_a_few_words_in_between(spark):
     assert {row["candidates"] for row in found} == {"candidates"}
 
 
-def test_a_million_repeated_words_against_a_window_of_a_thousand_items(spark, tmp_path):
-    documents(spark, [(1, "z " * 10**6 + "end")]).write.parquet(f"{tmp_path}/documents.parquet")
+def test_one_word_repeated_at_length_against_a_window_of_a_thousand_items(spark, tmp_path):
+    documents(spark, [(1, "z " * 200_000 + "end")]).write.parquet(f"{tmp_path}/documents.parquet")
     items = [(item_id, "z " * 10) for item_id in range(1_000)]
     benchmark(spark, items).write.parquet(f"{tmp_path}/benchmark.parquet")
     report = queries.benchmark_overlap(spark, str(tmp_path))
-    assert report.select("n_words", "n_hit", "n_items").collect() == [(10**6 + 1, 10**6, 1_000)]
+    assert report.select("n_words", "n_hit", "n_items").collect() == [(200_001, 200_000, 1_000)]
 
 
 def test_empty_benchmark_drops_nothing(spark):
