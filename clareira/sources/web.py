@@ -16,7 +16,7 @@ from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
-from http.client import HTTPException
+from http.client import HTTPException, InvalidURL
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -101,6 +101,12 @@ def _request(visit: _Visit, get: Transport, timeout: float) -> tuple[dict, Excep
     return row, None
 
 
+def _never_left(error: Exception | None) -> bool:
+    """A bad address or an unknown name troubles no host, and the resolver has its own retries."""
+    is_bad_address = isinstance(error, (ValueError, InvalidURL)) and not isinstance(error, OSError)
+    return is_bad_address or isinstance(error, socket.gaierror)
+
+
 def visit_queue(addresses: Iterable[dict], transport: Transport, policy: FetchPolicy) -> Iterator:
     """Request one host's addresses in turn, giving a row per request.
 
@@ -115,8 +121,7 @@ def visit_queue(addresses: Iterable[dict], transport: Transport, policy: FetchPo
             time.sleep(max(0.0, max(allowed, visit.due) - time.monotonic()))
             started = time.monotonic()
             row, error = _request(visit, get, policy.timeout)
-            # A bad address or an unknown name never reaches a host, and will not mend by itself.
-            if not isinstance(error, (ValueError, socket.gaierror)):
+            if not _never_left(error):
                 allowed = started + policy.connections / policy.requests_per_second
                 if sequel := _sequel(visit, row, policy):
                     heapq.heappush(waiting, sequel)
@@ -195,7 +200,7 @@ def fetch_pages(
     once and kept in the shared folder; only a task that is lost makes its requests again.
     """
     tasks = tasks or sites.sparkSession.sparkContext.defaultParallelism
-    pending, passes = sites.select("source_id", "url", F.lit(0).alias("hop")), []
+    pending, passes = sites.select("source_id", "url", F.lit(0).alias("hop")).fillna(""), []
     while not passes or not pending.isEmpty():
         passes.append(_fetch_pass(pending, transport or HttpClient(), policy, threads, tasks))
         onward = "source_id", F.col("redirect_url").alias("url"), (F.col("hop") + 1).alias("hop")
