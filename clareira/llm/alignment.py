@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clareira.execution import materialize, scratch
-from clareira.llm import spill_runs
 from clareira.llm.blocks import encode_distinct, ranges, starts_of, text_blocks
 from clareira.llm.corpus import or_empty
+from clareira.llm.spill_runs import contributions, count_pairs, list_pairs, pack_pairs, spill
 from clareira.llm.vocabularies import Vocabulary, segments_of
 
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -86,7 +86,7 @@ def _align_segments(segments: pa.Array, first: Vocabulary, second: Vocabulary) -
         for name, ends in zip(_COUNTS, [*token_ends, group_ends, link_ends])
     }
     groups = _joined(pc.binary_join_element_wise(*sides, "|"), np.cumsum(counts["n_groups"]), ";")
-    return _Aligned(is_exact, counts, groups, spill_runs.pack_pairs(*linked))
+    return _Aligned(is_exact, counts, groups, pack_pairs(*linked))
 
 
 def _spilled_rows(block: int, columns: dict) -> pa.RecordBatch:
@@ -118,7 +118,7 @@ def _spill_block(
     n_links = aligned.counts["n_links"]
     picks = ranges(starts_of(n_links)[codes], n_links[codes])
     holders = np.repeat(slots.astype(np.int32), n_links[codes])
-    for run in spill_runs.spill(aligned.links, picks, holders, radix_bits):
+    for run in spill(aligned.links, picks, holders, radix_bits):
         yield _spilled_rows(block, {name: [value] for name, value in run.items()})
 
 
@@ -161,14 +161,14 @@ def align_tokenizers(
     """
     text = F.make_valid_utf8(or_empty(F.col("text"))).alias("text")
     texts = docs.select(F.col("doc_id").cast("bigint"), text)
-    spill = partial(_spill, (first, second), radix_bits, block_bytes)
-    spilled = texts.mapInArrow(spill, from_arrow_schema(_SPILLED))
+    encode = partial(_spill, (first, second), radix_bits, block_bytes)
+    spilled = texts.mapInArrow(encode, from_arrow_schema(_SPILLED))
     with scratch(docs.sparkSession) as keep:
         spilled = keep(spilled.withColumn("groups", condense(F.col("groups"))))
         runs = spilled.where(F.isnotnull("radix")).select("block", "radix", "head", "body")
-        totals = spill_runs.count_pairs(runs, fan_in, keep)
-        credits = spill_runs.contributions(runs, totals)
+        totals = count_pairs(runs, fan_in, keep)
+        credits = contributions(runs, totals)
         documents = spilled.where(F.isnull("radix")).join(credits, ["block", "slot"], "left")
         sums = [F.coalesce(name, F.lit(0)).alias(name) for name in ("n_best", "count_sum")]
         documents = documents.select("doc_id", *_COUNTS, *sums, "groups")
-        return Alignment(materialize(documents), spill_runs.list_pairs(materialize(totals)))
+        return Alignment(materialize(documents), list_pairs(materialize(totals)))

@@ -2,6 +2,8 @@
 
 import hashlib
 import os
+import subprocess
+import sys
 from base64 import b64decode
 from collections import Counter
 from itertools import accumulate, pairwise
@@ -13,10 +15,11 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from clareira.llm import spill_runs
+from clareira.llm import alignment, spill_runs
 from clareira.llm.alignment import align_tokenizers
 from clareira.llm.queries import token_alignment
 from clareira.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary, segments_of
@@ -131,6 +134,12 @@ def test_a_pair_that_every_document_holds_is_one_entry_of_one_run():
     assert list(merged) == [(pairs[0], 30_000), (pairs[2], 3)]
 
 
+def test_a_task_loads_where_the_package_is_not_installed():
+    task = cloudpickle.dumps((alignment._spill, ByteLevelVocabulary(), PieceVocabulary()))
+    script = "import pickle, sys; sys.modules['clareira'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=task, check=True)
+
+
 def test_a_tokenizer_that_changes_the_text_is_refused(folder, monkeypatch):
     with pytest.raises(ValueError, match="change none"):
         ByteLevelVocabulary(str(folder / "word_bpe_49k.json"))
