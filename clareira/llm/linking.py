@@ -3,7 +3,8 @@
 Tasks compare the members of bounded *tiles* and return only a spanning forest. A large group is
 first cut into blocks that share a few anchor members, which joins a crowd of near copies in linear
 time. Only what then lies outside the group's largest component is set against the rest, block by
-block, so no link is lost. That second step is quadratic in the members that stay apart.
+block, so no link is lost. That second step is quadratic in the members that stay apart, so a group
+with many of them is first split into parts between which there can be no link.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,16 +17,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clareira.execution import Keep, task_count
-from clareira.llm.corpus import by_hash
+from clareira.llm.corpus import by_hash, join_salted
 from clareira.operators.components import connected_components
 from clareira.operators.keyed import join_groups
 
 # From a tile's payloads, the test of which of some members are similar to one member.
 Comparer = Callable[[list], Callable[[int, np.ndarray], np.ndarray]]
 
+# From members (id, label), rows (id, part) that keep similar members of different labels together.
+Splitter = Callable[[DataFrame], DataFrame]
+
 BLOCK_ROWS = 256
 _BLOCK_BYTES = 4 * 2**20
 _ANCHORS = 8
+_FEW_LOOSE_BLOCKS = 4
 _TILE = ("group", "low", "high")
 
 
@@ -80,19 +85,34 @@ def _anchored_blocks(members: DataFrame) -> DataFrame:
     return placed.withColumns({"high": F.col("low"), "label": F.col("id")})
 
 
-def _open_tiles(members: DataFrame, components: DataFrame, keep: Keep) -> DataFrame:
-    """Tiles in which every two members of a large group meet, unless both are in its main part."""
-    large = members.where(F.col("blocks") > 1).join(components.toDF("id", "root"), "id", "left")
-    large = keep(large.select("group", "id", "weight", F.coalesce("root", "id").alias("label")))
+def _plans(large: DataFrame) -> DataFrame:
+    """Each group's heaviest label, and how many blocks lie inside and outside it."""
     parts = large.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
-    plans = parts.groupBy("group").agg(
+    return parts.groupBy("group").agg(
         F.max(F.struct("weight", "label"))["label"].alias("main"),
         _blocks(F.max("weight")).alias("main_blocks"),
         _blocks(F.sum("weight") - F.max("weight")).alias("loose_blocks"),
     )
+
+
+def _split_crowds(large: DataFrame, split: Splitter, keep: Keep) -> DataFrame:
+    """Replace each group in which many members stayed apart by its parts."""
+    is_crowd = (F.col("loose_blocks") > _FEW_LOOSE_BLOCKS).alias("is_crowd")
+    kinds = keep(_plans(large).select("group", is_crowd))
+    if kinds.where("is_crowd").isEmpty():
+        return large
+    marked = join_salted(large, kinds, "group", "id")
+    crowds, others = marked.where("is_crowd"), marked.where(~F.col("is_crowd"))
+    parted = crowds.join(by_hash(split(crowds.select("id", "label").distinct())), "id")
+    parted = parted.withColumn("group", F.xxhash64("group", "part"))
+    return keep(others.select(*large.columns).union(parted.select(*large.columns)))
+
+
+def _open_tiles(large: DataFrame, keep: Keep) -> DataFrame:
+    """Tiles in which every two members of a group meet, unless both have its heaviest label."""
     loose, main = F.col("loose_blocks"), F.col("main_blocks")
     is_main = F.col("label") == F.col("main")
-    placed = join_groups(large, plans.where(loose > 0), ["group"]).select(
+    placed = join_groups(large, _plans(large).where(loose > 0), ["group"]).select(
         "group",
         "id",
         "label",
@@ -108,6 +128,7 @@ def similar_components(
     groups: DataFrame,
     payloads: DataFrame,
     compare: Comparer,
+    split: Splitter,
     keep: Keep,
     known_links: DataFrame | None = None,
     block_rows: int = BLOCK_ROWS,
@@ -117,7 +138,7 @@ def similar_components(
     ``groups`` has rows (``group``, ``id``, ``bytes``) and ``payloads`` (``id``, ``payload``). Two
     ids are linked if they share a group and ``compare`` finds their payloads similar, or if they
     are an edge (``a``, ``b``) of ``known_links``. A block holds about ``block_rows`` members, or
-    fewer if their payloads' ``bytes`` are many.
+    fewer if their payloads' ``bytes`` are many. Members that ``split`` parts are not compared again.
     """
     weight = F.greatest("bytes", F.lit(_BLOCK_BYTES // block_rows))
     groups = groups.select("group", "id", weight.alias("weight"))
@@ -128,7 +149,11 @@ def similar_components(
     payloads = keep(payloads.join(by_hash(members.select("id").distinct()), "id", "left_semi"))
     links = _link_tiles(_anchored_blocks(members), payloads, compare)
     components = connected_components(links.union(known_links) if known_links else links, keep)
-    tiles = _open_tiles(members, components, keep)
+    large = members.where(F.col("blocks") > 1).join(components.toDF("id", "root"), "id", "left")
+    large = keep(large.select("group", "id", "weight", F.coalesce("root", "id").alias("label")))
+    if large.isEmpty():
+        return components
+    tiles = _open_tiles(_split_crowds(large, split, keep), keep)
     if tiles.isEmpty():
         return components
     more = _link_tiles(tiles, payloads, compare)

@@ -3,12 +3,13 @@
 Documents whose shingles hash alike are folded into one sketch. The sketches are bucketed by bands
 of their registers. Within the buckets, a likelihood estimate joins those that may reach the
 threshold into clusters; within the clusters, the full shingle sets decide, for the folded documents
-too.
+too. A large bucket or cluster of documents that stay apart, as when they only share a long passage,
+is split by an exact filter on their sizes and rarest shingles.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 
 from clareira.execution import Keep, materialize, scratch
 from clareira.llm.blocks import Words, encode_distinct, map_texts, scramble, starts_of
-from clareira.llm.corpus import by_hash, join_salted, or_empty
+from clareira.llm.corpus import broadcast_if_few, by_hash, join_salted, or_empty
 from clareira.llm.linking import BLOCK_ROWS, similar_components
+from clareira.llm.prefix_filter import part_sets
 from clareira.llm.setsketch import REGISTER, SetSketch
 
 _SUMMARY = "struct<size: bigint, digest: binary, registers: binary>"
@@ -57,6 +59,11 @@ class Similarity:
         columns = [sizes, digests, [row.tobytes() for row in registers]]
         return pa.StructArray.from_arrays(columns, ["size", "digest", "registers"])
 
+    def shingles(self, texts: pa.Array) -> pa.Array:
+        """The hashes of each text's distinct shingles."""
+        sets = [one.view(np.int64) for one in self._hashed_sets(texts)]
+        return pa.array(sets, pa.list_(pa.int64()))
+
     def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
         words = Words.of(pc.ascii_lower(texts))
         distinct, codes = encode_distinct(words.words)
@@ -133,16 +140,24 @@ def _components(
     copies = join_salted(linkable.select("digest", "id"), firsts, "digest", "id")
     copies = keep(copies.select("id", "first").where(F.col("id") != F.col("first")))
 
+    worded = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    hashes = map_texts(F.col("text"), similarity.shingles, "array<bigint>", _SKETCH_BLOCK_BYTES)
+
+    def split(crowd: DataFrame) -> DataFrame:
+        members = worded.join(broadcast_if_few(keep(crowd)), "id")
+        sets = members.select("id", "label", hashes.alias("elements"))
+        return part_sets(sets, similarity.percent, keep)
+
+    link = partial(similar_components, split=split, keep=keep, block_rows=block_rows)
     sketches = distinct.select("id", F.struct("size", "registers").alias("payload"))
     buckets = _buckets(distinct, similarity, keep)
-    likely = similar_components(buckets, sketches, similarity.by_estimate, keep, copies, block_rows)
+    likely = link(buckets, sketches, similarity.by_estimate, known_links=copies)
 
     clusters = likely.select("root", F.explode(F.array("node", "root"))).toDF("group", "id")
     sized = clusters.distinct().join(linkable.select("id", "bytes"), "id")
     clusters = keep(sized.groupBy("group", "id").agg(F.sum("bytes").alias("bytes")))
-    worded = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     contents = worded.select("id", F.col("text").cast("binary").alias("payload"))
-    return similar_components(clusters, contents, similarity.by_full_sets, keep, None, block_rows)
+    return link(clusters, contents, similarity.by_full_sets)
 
 
 def near_duplicate_components(

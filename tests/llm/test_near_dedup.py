@@ -4,7 +4,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from clareira.execution import materialize
 from clareira.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_components
+from clareira.llm.prefix_filter import part_sets
 from clareira.llm.setsketch import SetSketch
 from tests.llm.helpers import ODD_ROWS, documents, prose, records, word
 
@@ -82,6 +84,51 @@ def test_components_equal_brute_force(spark, draw, width, block_rows):
     assert found == components_by_brute_force(rows, width)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_parts_keep_every_similar_pair_together(spark, draw, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("clareira.llm.prefix_filter._BROADCAST_ROWS", broadcast_rows)
+    sets = [
+        {*range(draw.randint(0, 3)), *draw.sample(range(start, start + 10), draw.randint(6, 10))}
+        for start in range(100, 3100, 10)
+        for _ in range(3)
+    ]
+    rows = [(number, number, sorted(one)) for number, one in enumerate(sets)]
+    table = spark.createDataFrame(rows + rows[:50], "id long, label long, elements array<long>")
+    part = dict(part_sets(table, 80, materialize).collect())
+    surplus = {
+        (left, right): 100 * len(sets[left] & sets[right]) - 80 * len(sets[left] | sets[right])
+        for left, right in combinations(range(len(sets)), 2)
+    }
+    assert 0 in surplus.values()
+    assert all(part[left] == part[right] for (left, right), over in surplus.items() if over >= 0)
+    assert len(part) < len(sets) and max(Counter(part.values()).values()) == 3
+
+
+def test_comparisons_grow_in_step_with_the_documents_that_share_a_passage(spark, draw):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counted(test):
+        return lambda one, others: compared.add(len(others)) or test(one, others)
+
+    class Counting(Similarity):
+        def by_estimate(self, payloads):
+            return counted(super().by_estimate(payloads))
+
+        def by_full_sets(self, texts):
+            return counted(super().by_full_sets(texts))
+
+    passage, work = prose(draw, 120), []
+    for count in (400, 800):
+        texts = [f"{passage} {prose(draw, draw.randint(18, 70))}" for _ in range(count)]
+        rows = list(enumerate(texts + [edited(draw, text, 2) for text in texts[::20]]))
+        compared.value = 0
+        result = near_duplicate_components(documents(spark, rows), Counting(), block_rows=8)
+        found = {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in records(result)}
+        assert found == components_by_brute_force(rows, 5)
+        work.append(compared.value)
+    assert work[1] < 2.5 * work[0]
+
+
 def test_equal_hashes_alone_link_nothing(spark, draw):
     class Colliding(Similarity):
         def _hashed_sets(self, texts):
