@@ -11,6 +11,9 @@ from dataclasses import dataclass
 import numpy as np
 
 _LLOYD_PASSES = 8
+# A tree fitted on all its rows hides fewer surprises than one fitted on a sample, so only this part
+# of a reach counts when the promises of the two compete.
+_KNOWN_ROWS_REACH = 0.85
 
 
 def _nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -80,15 +83,40 @@ class KMeansTree:
                 pending += [(child, rows[nearest == n]) for n, child in enumerate(node.children)]
         return leaves
 
-    def best_bins(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, lazily, always going on at the branch that promises the largest product."""
-        length, queued = np.linalg.norm(query), 1
-        queue: list[tuple[float, int, Node | int]] = [(0.0, 0, self.root)]
+    def best_bins(self, query: np.ndarray) -> Iterator[tuple[int, float]]:
+        """All leaves, lazily, always going on at the branch that promises the largest product.
+
+        Each comes with the lowest promise that was followed so far.
+        """
+        length, queued, lowest = np.linalg.norm(query), 1, math.inf
+        queue: list[tuple[float, int, Node | int]] = [(-math.inf, 0, self.root)]
         while queue:
-            node = heapq.heappop(queue)[2]
+            priority, _, node = heapq.heappop(queue)
+            lowest = min(lowest, -priority)
             if isinstance(node, int):
-                yield node
+                yield node, lowest
                 continue
             promises = (node.centres @ query + length * node.reaches).tolist()
             for queued, (promise, child) in enumerate(zip(promises, node.children), queued + 1):
                 heapq.heappush(queue, (-promise, queued, child))
+
+    def bins_above(
+        self, queries: np.ndarray, floors: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Continue below a leaf the searches of many queries, whose queues stopped at ``floors``.
+
+        Gives each leaf that some of them get to, with those queries' positions and the lowest
+        promise on their way. This tree must have been fitted on all rows of that upper leaf.
+        """
+        lengths = _KNOWN_ROWS_REACH * np.linalg.norm(queries, axis=1)
+        pending = [(self.root, np.arange(len(queries)), np.full(len(queries), np.inf))]
+        while pending:
+            node, arrived, lowest = pending.pop()
+            if isinstance(node, int):
+                yield node, arrived, lowest
+                continue
+            promises = node.centres @ queries[arrived].T + np.outer(node.reaches, lengths[arrived])
+            promises = np.fmin(promises, lowest)
+            for child, promise, goes in zip(node.children, promises, promises >= floors[arrived]):
+                if goes.any():
+                    pending.append((child, arrived[goes], promise[goes]))

@@ -3,28 +3,33 @@
 The tree is fitted on a bounded sample and every row is filed under a leaf. Neighbouring leaves are
 packed into cells of bounded size, and a leaf that is too large is spread over several. A query
 travels once to each cell in which it visits leaves, and is compared with those leaves' rows only.
+Full leaves are split again in their cell, so a larger table has a smaller share of its rows scored.
 """
 
 import math
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from clareira.execution import materialize, task_count
+from clareira.llm.cell_search import FOUND, Cell, matrix
 from clareira.llm.kmeans_tree import KMeansTree
 
 _FILED = "vec_id bigint, embedding array<double>, leaf int"
-_FOUND = "query_id bigint, vec_id bigint, score double, leaf int"
-_VISITS = "vec_id bigint, embedding array<double>, cell bigint, leaves array<int>"
+_FOUND = from_arrow_schema(FOUND)
+_STOP = pa.schema(
+    {"cell": "int64", "leaves": pa.list_(pa.int32()), "n_whole": "int32", "floor": "double"}
+)
 _CELL_ROWS = (256, 32_768)
 _QUERIES_PER_LANE = 32_768
-_SCORES_AT_ONCE = 2**21
 _WIDENING = 1.1
 
 
@@ -45,54 +50,27 @@ def _sample(vectors: DataFrame, rows: int) -> pa.Table:
     return vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(rows).toArrow()
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1)
-
-
-def _top_rows(queries: pa.Table, rows: pa.Table, k: int, visited: bool) -> pa.Table:
-    """Each query's ``k`` best rows: of those in its ``leaves`` if ``visited``, else of all."""
-    rows = rows.sort_by("leaf")
-    points, ids, leaves = _matrix(rows), rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
-    longest, found = np.linalg.norm(points, axis=1).max(), []
-    for some in queries.to_batches(max(1, _SCORES_AT_ONCE // len(rows))):
-        asked, own = _matrix(some), some["vec_id"].to_numpy()
-        if visited:
-            rough = _visited_scores(asked, some["leaves"], points, leaves)
-        else:
-            rough = asked @ points.T
-        rough[own[:, None] == ids] = -np.inf
-        # A matrix product rounds equal rows differently, so near ties are scored again, in order.
-        floor = np.partition(rough, -min(k, len(rows)), axis=1)[:, -min(k, len(rows))]
-        floor -= 1e-12 * longest * np.linalg.norm(asked, axis=1)
-        query, row = np.nonzero((rough >= floor[:, None]) & (rough > -np.inf))
-        score = sum(left[query] * right[row] for left, right in zip(asked.T, points.T))
-        order = np.lexsort((ids[row], -score, query))
-        best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-        columns = [own[query[best]], ids[row[best]], score[best], leaves[row[best]]]
-        found.append(pa.record_batch(columns, names=["query_id", "vec_id", "score", "leaf"]))
-    return pa.Table.from_batches(found)
-
-
-def _visited_scores(
-    asked: np.ndarray, visits: pa.Array, points: np.ndarray, leaves: np.ndarray
-) -> np.ndarray:
-    scores = np.full((len(asked), len(points)), -np.inf)
-    visitor = np.repeat(np.arange(len(asked)), visits.value_lengths().to_numpy())
-    visited = visits.flatten().to_numpy()
-    order = np.argsort(visited, kind="stable")
-    distinct, firsts = np.unique(visited[order], return_index=True)
-    for leaf, visitors in zip(distinct, np.split(visitor[order], firsts[1:])):
-        start, end = np.searchsorted(leaves, [leaf, leaf + 1])
-        scores[visitors, start:end] = asked[visitors] @ points[start:end].T
-    return scores
-
-
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     """Spark applies the limit before the shuffle too, so a task sends ``k`` rows per query."""
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
+def _draw(count: Column, seed: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id", F.lit(seed)), count)
+
+
+def _plan_cells(sizes: np.ndarray, cell_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    spans = np.maximum(1, -(-sizes // cell_rows))
+    firsts, cell, filled = np.zeros(len(sizes), np.int64), 0, 0
+    for leaf, size in enumerate(sizes):
+        if filled and filled + size > cell_rows:
+            cell, filled = cell + 1, 0
+        firsts[leaf] = cell
+        cell, filled = cell + spans[leaf] - 1, filled + size
+    return firsts, spans
+
+
 @dataclass
 class VectorIndex:
     """Stored ``rows`` (``vec_id``, ``embedding``, ``leaf``), their tree and each leaf's size."""
@@ -100,11 +78,30 @@ class VectorIndex:
     rows: DataFrame
     tree: KMeansTree | None
     leaf_sizes: np.ndarray
+    branching: int
+    leaf_rows: int
 
     @property
     def dimension(self) -> int:
         return self.tree.root.centres.shape[1] if self.tree else 0
 
+    @cached_property
+    def cells(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each leaf's first cell, and how many cells it is spread over."""
+        even_share = self.leaf_sizes.sum() // task_count(self.rows.sparkSession)
+        return _plan_cells(self.leaf_sizes, int(np.clip(even_share, *_CELL_ROWS)))
+
+    def rows_with_cells(self) -> DataFrame:
+        """The plan is broadcast: it has a row per leaf, so no more than the sample has."""
+        numbers = np.arange(self.tree.n_leaves, dtype=np.int32)
+        plan = pa.table([numbers, *self.cells], names=["leaf", "first", "span"])
+        filed = self.rows.join(F.broadcast(self.rows.sparkSession.createDataFrame(plan)), "leaf")
+        cell = F.col("first") + _draw(F.col("span"), 0)
+        return filed.select(*self.rows.columns, cell.alias("cell"))
+
+    def cell_opener(self, k: int) -> Callable[[pa.Table], Cell]:
+        return partial(Cell, k=k, branching=self.branching, leaf_rows=self.leaf_rows)
+
 
 def build_index(
     vectors: DataFrame, sample_rows: int = 32_768, branching: int = 16, leaf_rows: int = 32
@@ -121,17 +118,22 @@ def build_index(
         raise ValueError(f"an index holds vectors of one length, not of {sorted(lengths)}")
     sample = _sample(usable, sample_rows)
     if not len(sample):
-        return VectorIndex(usable.withColumn("leaf", F.lit(0)), None, np.zeros(0, np.int64))
-    tree = KMeansTree.fit(_matrix(sample), branching, leaf_rows)
+        rows = usable.withColumn("leaf", F.lit(0))
+        return VectorIndex(rows, None, np.zeros(0, np.int64), branching, leaf_rows)
+    tree = KMeansTree.fit(matrix(sample), branching, leaf_rows)
 
     def file_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("leaf", pa.array(tree.leaves_of(_matrix(batch))))
+            yield batch.append_column("leaf", pa.array(tree.leaves_of(matrix(batch))))
 
     rows = materialize(usable.mapInArrow(file_rows, _FILED))
     counts, sizes = rows.groupBy("leaf").count().toArrow(), np.zeros(tree.n_leaves, np.int64)
     sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
-    return VectorIndex(rows, tree, sizes)
+    return VectorIndex(rows, tree, sizes, branching, leaf_rows)
+
+
+def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
 
 
 def calibrate(index: VectorIndex, probes: pa.Table, k: int, target: float) -> tuple[int, float]:
@@ -139,65 +141,65 @@ def calibrate(index: VectorIndex, probes: pa.Table, k: int, target: float) -> tu
 
     The probes' true neighbours come from comparing them with every row of the index.
     """
+    open_cell = index.cell_opener(k)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _top_rows(probes, pa.table(batch), k, visited=False).to_batches()
-
-    truth = _ranked(index.rows.mapInArrow(scan, _FOUND), k).toArrow()
-    owners, leaves = truth["query_id"].to_numpy(), truth["leaf"].to_numpy()
-    turns = np.concatenate([
-        np.argsort(list(index.tree.best_bins(vector)))[leaves[owners == probe]]
-        for probe, vector in zip(probes["vec_id"].to_pylist(), _matrix(probes))
-    ])
+    def scan(rows: pa.Table) -> pa.Table:
+        return open_cell(rows).scan(probes)
+
+    scanned = _grouped(index.rows_with_cells(), "cell").applyInArrow(scan, _FOUND)
+    truth = _ranked(scanned, k).select("query_id", "leaf", "promise").toArrow()
+    owners, leaves, promises = (column.to_numpy() for column in truth.columns)
+
+    def visits_needed(probe: int, vector: np.ndarray) -> np.ndarray:
+        """For each neighbour: until its leaf has had its turn, and the floor is down to its bin."""
+        order, floors = map(np.array, zip(*index.tree.best_bins(vector)))
+        turns = np.argsort(order)[leaves[owners == probe]]
+        return np.maximum(turns + 1, np.searchsorted(-floors, -promises[owners == probe]))
+
+    needed = np.concatenate(list(map(visits_needed, probes["vec_id"].to_pylist(), matrix(probes))))
     visits = 1
-    while (recall := float((turns < visits).mean()) if len(turns) else 1.0) < target:
+    while (recall := float((needed <= visits).mean()) if len(needed) else 1.0) < min(target, 1):
         visits = math.ceil(visits * _WIDENING)
     return visits, recall
 
 
-def _plan_cells(sizes: np.ndarray, cell_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each leaf's first cell, and how many cells it is spread over."""
-    spans = np.maximum(1, -(-sizes // cell_rows))
-    firsts, cell, filled = np.zeros(len(sizes), np.int64), 0, 0
-    for leaf, size in enumerate(sizes):
-        if filled and filled + size > cell_rows:
-            cell, filled = cell + 1, 0
-        firsts[leaf] = cell
-        cell, filled = cell + spans[leaf] - 1, filled + size
-    return firsts, spans
-
-
-def _route(
-    index: VectorIndex, queries: DataFrame, visits: int, k: int, cells: tuple[np.ndarray, ...]
-) -> DataFrame:
-    """A row for each query and cell, with the leaves that the query visits there."""
-    tree, sizes, firsts, spans = index.tree, *(one.tolist() for one in (index.leaf_sizes, *cells))
+def _route(index: VectorIndex, queries: DataFrame, visits: int, k: int) -> DataFrame:
+    """A row for each query and cell, as :meth:`Cell.search` takes it.
 
-    def itinerary(vector: np.ndarray) -> dict[int, list[int]]:
-        stops, rows = {}, 0
-        for turn, leaf in enumerate(tree.best_bins(vector)):
-            if turn >= visits and rows > k:
+    A query's floor is the promise of the first leaf that it does not visit. Its best leaves are
+    read whole until they hold over ``k`` rows, so it never gets too few.
+    """
+    tree, sizes = index.tree, index.leaf_sizes.tolist()
+    cells_of = [range(first, first + span) for first, span in zip(*index.cells)]
+
+    def itinerary(vector: np.ndarray) -> Iterator[dict]:
+        stops, whole, rows, floor = defaultdict(list), Counter(), 0, -math.inf
+        for turn, (leaf, promise) in enumerate(tree.best_bins(vector)):
+            if rows <= k:
+                rows += sizes[leaf]
+                whole.update(cells_of[leaf])
+            elif turn >= visits:
+                floor = promise
                 break
-            rows += sizes[leaf]
-            for cell in range(firsts[leaf], firsts[leaf] + spans[leaf]):
-                stops.setdefault(cell, []).append(leaf)
-        return stops
+            for cell in cells_of[leaf]:
+                stops[cell].append(leaf)
+        for cell, leaves in stops.items():
+            yield {"cell": cell, "leaves": leaves, "n_whole": whole[cell], "floor": floor}
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, vector in enumerate(_matrix(batch)):
-                stops = itinerary(vector)
-                leaves = pa.array(stops.values(), pa.list_(pa.int32()))
-                copies = batch.take([row] * len(stops))
-                yield copies.append_column("cell", pa.array(stops)).append_column("leaves", leaves)
+            names = batch.schema.names + _STOP.names
+            for row, vector in enumerate(matrix(batch)):
+                stops = pa.RecordBatch.from_pylist(list(itinerary(vector)), _STOP)
+                copies = batch.take(np.full(len(stops), row))
+                yield pa.record_batch(copies.columns + stops.columns, names=names)
 
     dealt = queries.repartition(task_count(queries.sparkSession), "vec_id")
-    return dealt.mapInArrow(route, _VISITS)
+    return dealt.mapInArrow(route, StructType([*queries.schema, *from_arrow_schema(_STOP)]))
 
 
-def _draw(count: Column, seed: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", F.lit(seed)), count)
+def _askable(index: VectorIndex, queries: DataFrame) -> DataFrame:
+    return materialize(_usable(queries).where(F.size("embedding") == index.dimension))
 
 
 def search(
@@ -216,16 +218,12 @@ def search(
     rows, and one of another length than the index has no candidates. Without any query, or with an
     empty index, the result is empty.
     """
-    spark = queries.sparkSession
-    asked = materialize(_usable(queries).where(F.size("embedding") == index.dimension))
+    asked = _askable(index, queries)
     probes = _sample(asked, calibration_queries)
-    found, recall = spark.createDataFrame([], _FOUND), 1.0
+    found, recall = queries.sparkSession.createDataFrame([], _FOUND), 1.0
     if len(probes):
-        visits, recall = calibrate(index, probes, k, min(target_recall, 1.0))
-        cell_rows = int(np.clip(index.leaf_sizes.sum() // task_count(spark), *_CELL_ROWS))
-        cells = _plan_cells(index.leaf_sizes, cell_rows)
-        routed = _route(index, asked, visits, k, cells)
-        found = _search_cells(index, routed, cells, asked.count(), k)
+        visits, recall = calibrate(index, probes, k, target_recall)
+        found = _search_cells(index, asked, visits, k)
     columns = "query_id", "rank", "vec_id", "score", F.lit(recall).alias("calibrated_recall")
     return _ranked(found, k).select(*columns)
 
@@ -242,28 +240,36 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     return reduce(DataFrame.union, found)
 
 
-def _search_cells(
-    index: VectorIndex, visits: DataFrame, cells: tuple[np.ndarray, ...], n_queries: int, k: int
-) -> DataFrame:
+def scored_share(
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int = 20,
+    target_recall: float = 0.96,
+    calibration_queries: int = 256,
+) -> float:
+    """What a recall costs: the share of the rows that :func:`search` scores for a query.
+
+    It is the mean over the calibration's queries, and zero without any.
+    """
+    probes = _sample(_askable(index, queries), calibration_queries)
+    if not len(probes):
+        return 0.0
+    visits, _ = calibrate(index, probes, k, target_recall)
+    found = _search_cells(index, queries.sparkSession.createDataFrame(probes), visits, k)
+    scored = found.agg(F.sum("scored")).first()[0] or 0
+    return scored / (len(probes) * int(index.leaf_sizes.sum()))
+
+
+def _search_cells(index: VectorIndex, queries: DataFrame, visits: int, k: int) -> DataFrame:
     """Bring a cell and a bounded lane of its visitors together in one task."""
-    spark, lanes = visits.sparkSession, -(-n_queries // _QUERIES_PER_LANE)
-    numbers = np.arange(index.tree.n_leaves, dtype=np.int32)
-    plan = spark.createDataFrame(pa.table([numbers, *cells], names=["leaf", "first", "span"]))
-    filed = index.rows.join(F.broadcast(plan), "leaf").select(
-        *index.rows.columns,
-        (F.col("first") + _draw(F.col("span"), 0)).alias("cell"),
-        F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)).cast("array<bigint>")).alias("lane"),
-    )
-    visitors = visits.withColumn("lane", _draw(F.lit(lanes), 1))
+    open_cell, lanes = index.cell_opener(k), -(-queries.count() // _QUERIES_PER_LANE)
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)).cast("array<bigint>"))
+    filed = index.rows_with_cells().withColumn("lane", every_lane)
+    visitors = _route(index, queries, visits, k).withColumn("lane", _draw(F.lit(lanes), 1))
 
-    def search_cell(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        if len(queries) and len(rows):
-            return _top_rows(queries, rows, k, visited=True)
-        types = {"query_id": "int64", "vec_id": "int64", "score": "double", "leaf": "int32"}
-        return pa.schema(types).empty_table()
+    def search_cell(visitors: pa.Table, rows: pa.Table) -> pa.Table:
+        is_met = len(visitors) and len(rows)
+        return open_cell(rows).search(visitors) if is_met else FOUND.empty_table()
 
-    left, right = (
-        side.repartition(task_count(spark), "cell", "lane").groupBy("cell", "lane")
-        for side in (visitors, filed)
-    )
+    left, right = (_grouped(side, "cell", "lane") for side in (visitors, filed))
     return left.cogroup(right).applyInArrow(search_cell, _FOUND)

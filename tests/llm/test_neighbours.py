@@ -1,10 +1,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from clareira.llm.cell_search import Cell
 from clareira.llm.kmeans_tree import KMeansTree
-from clareira.llm.neighbours import build_index, nearest_neighbours, search
+from clareira.llm.neighbours import build_index, nearest_neighbours, scored_share, search
 from clareira.llm.queries import nearest_vectors
 from tests.llm.helpers import records
 
@@ -46,12 +48,41 @@ def test_recall_against_brute_force(spark, monkeypatch, clusters):
 def test_best_bins_reach_every_leaf_and_the_promising_ones_first():
     points = np.random.default_rng(2).normal(size=(3000, 8))
     tree = KMeansTree.fit(points)
-    order = list(tree.best_bins(points[0]))
+    order, promises = zip(*tree.best_bins(points[0]))
+    assert list(promises) == sorted(promises, reverse=True)
     assert sorted(order) == list(range(tree.n_leaves))
     best_leaves = tree.leaves_of(points[np.argsort(-points @ points[0])[:20]])
     assert np.median([order.index(leaf) for leaf in best_leaves]) < tree.n_leaves / 10
 
 
+def test_the_scored_share_falls_as_the_table_outgrows_its_sample(spark):
+    points, shares = np.random.default_rng(4).normal(size=(32_000, 16)), []
+    for count in (2000, 32_000):
+        table = spark.createDataFrame(
+            pa.table({"vec_id": range(count), "embedding": list(points[:count])})
+        )
+        index, queries = build_index(table, sample_rows=1000), table.where("vec_id < 100")
+        shares.append(scored_share(index, queries))
+    assert 0 < shares[1] < shares[0] / 2
+    found = found_by_query(search(index, queries, calibration_queries=50))
+    scores = points[:100] @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    truth = np.argsort(-scores)[:, :20]
+    assert np.mean([np.isin(truth[query], list(dict(found[query]))) for query in range(100)]) >= 0.9
+
+
+def test_a_cell_full_of_ties_and_copies_is_scanned_exactly():
+    random = np.random.default_rng(5)
+    points = (random.random((3000, 14)) < 0.2).astype(float)
+    points[::3] = points[1]
+    rows = pa.table({"vec_id": range(3000), "embedding": list(points)})
+    filed = rows.append_column("leaf", pa.array(points[:, 0].astype(np.int32)))
+    found = Cell(filed.take(random.permutation(3000)), 5, 4, 16).scan(rows.slice(0, 200))
+    scores = points[:200] @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    assert found["vec_id"].to_pylist() == np.argsort(-scores, kind="stable")[:, :5].ravel().tolist()
+
+
 def test_a_crowd_of_equal_vectors_is_split_and_ties_go_to_small_ids(spark):
     others = (0.01 * np.random.default_rng(3).normal(size=(300, 3))).tolist()
     table = vectors(spark, list(enumerate([[0.1, 0.7, 0.3]] * 1500 + others)))
