@@ -1,9 +1,11 @@
 """HTTP requests over connections that stay open."""
 
 import sys
+import time
 from base64 import b64encode
+from collections.abc import Callable
 from contextlib import AbstractContextManager, closing
-from http.client import HTTPConnection, HTTPSConnection
+from http.client import HTTPConnection, HTTPException, HTTPResponse, HTTPSConnection, IncompleteRead
 from typing import NamedTuple
 from urllib.parse import SplitResult, quote, unquote, urlsplit
 from urllib.request import getproxies, proxy_bypass
@@ -15,6 +17,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _URL_SIGNS = "!$%&'()*+,/:;=?@[]"
 _HEADERS = {"User-Agent": "clareira"}
+_PIECE_BYTES = 2**16
+
+# The status, where or when to ask next, and the body. The second is the ``Location`` header of a
+# redirect, and ``Retry-After`` of a failure.
+Answer = tuple[int, str | None, bytes]
+
+
+class PageTooLarge(HTTPException):
+    """A body passed the client's limit, as it would if it were asked for again."""
 
 
 def request_address(url: str) -> SplitResult:
@@ -48,45 +59,64 @@ class _Route(NamedTuple):
         connection.set_tunnel(address.netloc, headers=headers)
         return cls(connection)
 
-    def get(self, address: SplitResult) -> tuple[int, str | None, bytes]:
+    def get(self, address: SplitResult, read: Callable[[HTTPResponse], bytes]) -> Answer:
         target = address._replace(scheme="", netloc="") if self.proxy_headers is None else address
         try:
             headers = _HEADERS | (self.proxy_headers or {})
             self.connection.request("GET", target.geturl(), headers=headers)
-            response = self.connection.getresponse()
-            body = response.read()
+            with self.connection.getresponse() as response:
+                body = read(response)
         except Exception:
             self.connection.close()
             raise
+        if response.status >= 400:
+            return response.status, response.headers.get("Retry-After"), body
         # Headers are read as Latin-1, so this escapes the very bytes that the server sent.
         location = quote(response.headers.get("Location", ""), f"{_URL_SIGNS}#", "latin-1")
         return response.status, location or None, body
 
 
 class HttpClient:
-    """A transport that reuses its connection to each site, and heeds the environment's proxies."""
+    """A transport that reuses its connection to each site, and heeds the environment's proxies.
+
+    A socket's timeout does not end a body that keeps coming. So a request fails once its body has
+    passed ``max_bytes`` or taken ``max_seconds``; a part is never taken for the page.
+    """
 
-    def __init__(self):
+    def __init__(self, max_bytes: int = 32 * 2**20, max_seconds: float = 120.0):
+        self.max_bytes, self.max_seconds = max_bytes, max_seconds
         self._routes: dict[tuple[str, str], _Route] = {}
 
     def session(self) -> AbstractContextManager["HttpClient"]:
         """A client for one thread, whose connections end with the block."""
-        return closing(HttpClient())
+        return closing(HttpClient(self.max_bytes, self.max_seconds))
 
-    def __call__(self, url: str, timeout: float) -> tuple[int, str | None, bytes]:
-        """The status, ``Location`` header and body of one request. Only HTTP(S) is allowed."""
+    def __call__(self, url: str, timeout: float) -> Answer:
+        """The answer to one request. Only HTTP(S) is allowed."""
         address = request_address(url)
         if (site := address[:2]) not in self._routes:
             self._routes[site] = _Route.to(address, timeout)
         route = self._routes[site]
         was_open = route.connection.sock is not None
         try:
-            return route.get(address)
+            return route.get(address, self._read)
         except ConnectionError:
             # A server may close an idle connection at any time, which is no failure of the page.
             if not was_open:
                 raise
-            return route.get(address)
+            return route.get(address, self._read)
+
+    def _read(self, response: HTTPResponse) -> bytes:
+        body, deadline = bytearray(), time.monotonic() + self.max_seconds
+        while piece := response.read1(_PIECE_BYTES):
+            body += piece
+            if len(body) > self.max_bytes:
+                raise PageTooLarge(f"over {self.max_bytes} bytes")
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"the body took over {self.max_seconds:g} s")
+        if response.length:
+            raise IncompleteRead(bytes(body), response.length)
+        return bytes(body)
 
     def close(self) -> None:
         for route in self._routes.values():

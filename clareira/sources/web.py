@@ -15,6 +15,7 @@ from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from email.utils import parsedate_to_datetime
 from functools import reduce
 from http.client import HTTPException, InvalidURL
 from itertools import batched, groupby
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clareira.execution import materialize
-from clareira.sources.http_client import HttpClient
+from clareira.sources.http_client import Answer, HttpClient, PageTooLarge
 
 # Executors receive these helpers with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,9 +42,9 @@ MAX_REDIRECTS = 30
 _HOST = r"\A\s*[A-Za-z]+://(?:[^/?#]*@)?([^/?#:]*)"
 _ADDRESSES_AT_ONCE = 4_096
 
-# Gives the status, ``Location`` header and body for an address and a timeout. If it has a method
-# ``session``, each queue uses the transport that this opens as a context manager.
-Transport = Callable[[str, float], tuple[int, str | None, bytes]]
+# Gives the answer for an address and a timeout. If it has a method ``session``, each queue uses the
+# transport that this opens as a context manager.
+Transport = Callable[[str, float], Answer]
 
 _REQUEST = pa.schema(
     {
@@ -68,6 +69,9 @@ class FetchPolicy:
     A host gets at most ``requests_per_second``, over at most ``connections``. A request that gets
     no answer, or one of the ``PASSING_STATUSES``, is made again up to ``retries`` times: after
     ``backoff`` seconds, and then after twice as long each time.
+
+    A queue stands still for as long as a failure's ``Retry-After`` asks. If the pauses asked for in
+    a row come to over ``max_pause`` seconds, its waiting addresses are recorded as not requested.
     """
 
     timeout: float = 10.0
@@ -76,6 +80,7 @@ class FetchPolicy:
     retries: int = 3
     backoff: float = 0.5
     max_redirects: int = MAX_REDIRECTS
+    max_pause: float = 120.0
 
 
 class _Visit(NamedTuple):
@@ -90,12 +95,30 @@ def _host_of(url: str) -> str:
     return match[1].lower() if (match := re.match(_HOST, url)) else ""
 
 
+def _pause_of(retry_after: str) -> float:
+    """The seconds that a header asks for, as a number or a date; none if it is neither."""
+    if retry_after.strip().isdecimal():
+        return float(retry_after)
+    try:
+        moment = parsedate_to_datetime(retry_after)
+    except (ValueError, OverflowError):
+        return 0.0
+    left = moment.replace(tzinfo=moment.tzinfo or UTC) - datetime.now(UTC)
+    return max(0.0, left.total_seconds())
+
+
+def _row_of(visit: _Visit) -> dict:
+    return {**visit._asdict(), "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+
+
 def _request(visit: _Visit, get: Transport, timeout: float) -> tuple[dict, Exception | None]:
-    row = {**visit._asdict(), "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+    row = _row_of(visit)
     try:
-        row["status"], location, row["page_bytes"] = get(visit.url, timeout)
-        if location and row["status"] in REDIRECT_STATUSES:
-            row["redirect_url"] = urljoin(visit.url, location)
+        row["status"], advice, row["page_bytes"] = get(visit.url, timeout)
+        if advice and row["status"] in REDIRECT_STATUSES:
+            row["redirect_url"] = urljoin(visit.url, advice)
+        elif advice and row["status"] in PASSING_STATUSES:
+            row["pause"] = _pause_of(advice)
     except (OSError, HTTPException, ValueError) as error:
         return {**row, "error_text": f"{type(error).__name__}: {error}"}, error
     return row, None
@@ -114,18 +137,23 @@ def visit_queue(addresses: Iterable[dict], transport: Transport, policy: FetchPo
     allowed, so whatever takes its place keeps the rate too.
     """
     waiting = sorted(_Visit(0.0, one["source_id"], one["url"], one["hop"]) for one in addresses)
-    allowed = time.monotonic()
+    allowed, paused = time.monotonic(), 0.0
     with transport.session() if hasattr(transport, "session") else nullcontext(transport) as get:
-        while waiting:
+        while waiting and paused <= policy.max_pause:
             visit = heapq.heappop(waiting)
             time.sleep(max(0.0, max(allowed, visit.due) - time.monotonic()))
             started = time.monotonic()
             row, error = _request(visit, get, policy.timeout)
             if not _never_left(error):
                 allowed = started + policy.connections / policy.requests_per_second
-                if sequel := _sequel(visit, row, policy):
+                if not isinstance(error, PageTooLarge) and (sequel := _sequel(visit, row, policy)):
                     heapq.heappush(waiting, sequel)
+            paused = paused + row["pause"] if "pause" in row else 0.0
+            if 0 < paused <= policy.max_pause and waiting:
+                allowed = max(allowed, time.monotonic() + row["pause"])
             yield row
+    for visit in sorted(waiting):
+        yield {**_row_of(visit), "error_text": f"NotRequested: the host asked for {paused:.0f} s"}
     time.sleep(max(0.0, allowed - time.monotonic()))
 
 

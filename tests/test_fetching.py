@@ -4,6 +4,8 @@ import io
 import socket
 import uuid
 from contextlib import nullcontext
+from datetime import UTC, datetime, timedelta
+from email.utils import format_datetime
 from itertools import pairwise
 from types import SimpleNamespace
 
@@ -109,6 +111,40 @@ def test_retries_back_off_while_the_queue_goes_on(clock):
     }
 
 
+def visit_three(clock, answers, **limits):
+    """The time and address of each request, and the rows, when a host gives these answers first."""
+    requests = []
+
+    def transport(url, timeout):
+        requests.append((round(clock.now), url))
+        return answers.pop(0) if answers else (200, None, b"")
+
+    queue = [{"source_id": number, "url": name, "hop": 0} for number, name in enumerate("abc")]
+    policy = FetchPolicy(requests_per_second=1, connections=1, **limits)
+    return requests, list(web.visit_queue(queue, transport, policy))
+
+
+@pytest.mark.parametrize(
+    "retry_after, pause", [("30", 30), ("soon", 1), ("-5", 1), ("Sun, 06 Nov 1994 08:49:37 GMT", 1)]
+)
+def test_the_whole_queue_waits_as_long_as_its_host_asks(clock, retry_after, pause):
+    requests, _ = visit_three(clock, [(429, retry_after, b"")])
+    assert requests == [(0, "a"), (pause, "b"), (pause + 1, "c"), (pause + 2, "a")]
+
+
+def test_a_pause_may_be_given_as_a_date(clock):
+    later = format_datetime(datetime.now(UTC) + timedelta(seconds=60), usegmt=True)
+    requests, _ = visit_three(clock, [(503, later, b"")])
+    assert requests[1][0] == pytest.approx(60, abs=5)
+
+
+def test_addresses_behind_too_long_a_pause_are_recorded_and_not_requested(clock):
+    requests, rows = visit_three(clock, [(503, "40", b"")] * 9, max_pause=60)
+    assert requests == [(0, "a"), (40, "b")] and clock.now == 41
+    given_up = {row["url"]: row["error_text"] for row in rows if "status" not in row}
+    assert given_up == dict.fromkeys("abc", "NotRequested: the host asked for 80 s")
+
+
 def test_the_parts_of_a_long_queue_take_turns_and_redirects_have_a_limit(clock):
     times, policy = [], FetchPolicy(requests_per_second=1, max_redirects=2)
 
@@ -175,6 +211,31 @@ def test_a_connection_is_reused_and_opened_again_once_the_server_has_closed_it(w
     assert all(wire.is_closed for wire in wires)
 
 
+def test_the_client_passes_on_when_to_ask_again(wires, monkeypatch):
+    answer = b"HTTP/1.1 429 Slow\r\nRetry-After: 7\r\nContent-Length: 0\r\n\r\n"
+    monkeypatch.setattr(Wire, "ANSWER", answer)
+    get = http_client.HttpClient()
+    assert [get("http://tables.invalid", 1) for _ in range(2)] == [(429, "7", b"")] * 2
+    assert len(wires) == 1
+
+
+@pytest.mark.parametrize(
+    "rest, limits, results",
+    [
+        (b"Transfer-Encoding: chunked\r\n\r\n2\r\npa\r\n2\r\nge\r\n0\r\n\r\n", {}, [b"page"]),
+        (b"Content-Length: 4\r\n\r\npage", {"max_bytes": 4}, [b"page"]),
+        (b"\r\npage", {"max_bytes": 3}, ["PageTooLarge"]),
+        (b"\r\npage", {"max_seconds": -1}, ["TimeoutError"] * 4),
+        (b"Content-Length: 9\r\n\r\npage", {}, ["IncompleteRead"] * 4),
+    ],
+)
+def test_a_body_comes_whole_or_is_a_failure(wires, monkeypatch, rest, limits, results):
+    monkeypatch.setattr(Wire, "ANSWER", b"HTTP/1.1 200 OK\r\n" + rest)
+    queue = [{"source_id": 1, "url": "http://tables.invalid/", "hop": 0}]
+    rows = web.visit_queue(queue, http_client.HttpClient(**limits), AT_ONCE)
+    assert [row.get("page_bytes") or row["error_text"].split(":")[0] for row in rows] == results
+
+
 def test_addresses_with_accents_and_spaces_are_escaped_for_the_request(wires):
     url = "http://amazônia.invalid/amazônia legal/%41?ano=até 2020#topo"
     assert http_client.HttpClient()(url, 1) == (301, "/par%C3%A1%202", b"moved")
