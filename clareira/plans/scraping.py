@@ -75,7 +75,10 @@ def _take_new_pages(
     workspace: Workspace,
     layout: Layout,
 ) -> None:
-    """Parse the fetches that ``log`` lacks, if any. They enter it once they are handled."""
+    """Parse the fetches that ``log`` lacks, if any. They enter it once they are handled.
+
+    Their failures become one more partition of ``failed_fetches``, which a retry writes anew.
+    """
     if log.version:
         unseen = log.lacking(fetches.select(*pages.FETCH_ORDER), ["fetch_id"])
         if unseen.isEmpty():
@@ -84,7 +87,7 @@ def _take_new_pages(
         fetches = recent.join(unseen.select("fetch_id"), "fetch_id", "left_semi")
     with cached(pages.parse_pages(fetches, layout), fill=False) as parsed:
         handle(parsed)
-        workspace.save(pages.failed_fetches(log.read().unionByName(parsed, True)), "failed_fetches")
+        workspace.save(pages.failed_fetches(parsed), f"failed_fetches/scrape_no={log.version + 1}")
         log.append(parsed)
 
 

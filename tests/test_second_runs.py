@@ -249,3 +249,19 @@ def test_kafka_messages_are_told_apart_by_partition_and_ordered_by_time(spark, w
         decoded, changes = consume(stream, workspace), follow_changes(stream, workspace)
     assert rows_of(table.read().select("acre", "para", "area_total")) == [("3", "2", "30")]
     assert decoded.count() == changes.count() == 3
+
+
+def test_a_scrape_lists_only_its_own_failures_and_a_retry_does_so_once(spark, workspace, arrive):
+    def listed():
+        failures = spark.read.parquet(workspace.path("failed_fetches"))
+        return rows_of(failures.select("fetch_id", "scrape_no", "_metadata.file_path"))
+
+    scrape_to_csv(spark, arrive("page_fetches", fetch(1, 0, None)), workspace)
+    earlier, data = listed(), arrive("page_fetches", fetch(2, 24, None))
+    before_logging = Crashing(spark, workspace.folder)
+    before_logging.failing_write = 1
+    with pytest.raises(RuntimeError, match="made up"):
+        scrape_to_csv(spark, data, before_logging)
+    scrape_to_csv(spark, data, workspace)
+    first, second = listed()
+    assert [first] == earlier and second[:2] == (2, 2)
