@@ -49,7 +49,7 @@ def _is_published(spark: SparkSession, data_dir: str, name: str) -> bool:
         return False
     if not has_dataset(spark, data_dir, name) or _read_parquet(spark, data_dir, name).isEmpty():
         return True
-    if find_paths(spark, f"{data_dir}/{TOPICS}", "*/*/*/_SUCCESS"):
+    if find_paths(spark, f"{data_dir}/{TOPICS}", "*/*/first_offset=*"):
         raise ValueError(f"{data_dir} has two message logs, {name}.parquet and {TOPICS}")
     return False
 

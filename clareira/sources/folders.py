@@ -65,6 +65,16 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(located, True)
 
 
+@contextmanager
+def draft_of(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder that Spark's readers skip, and that becomes ``path`` if the block succeeds."""
+    with temporary_folder(spark, f"{path.rpartition('/')[0]}/_drafts") as draft:
+        yield draft
+        if exists(spark, path):
+            raise FileExistsError(f"another writer has made {path} in the meantime")
+        rename(spark, draft, path)
+
+
 def as_glob(path: str) -> str:
     """The pattern that matches ``path`` alone; Spark's readers take every path for a pattern."""
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)

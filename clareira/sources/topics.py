@@ -15,7 +15,7 @@ from clareira.layout import TOPIC
 from clareira.operators.keyed import not_in
 from clareira.operators.ordered import numbered
 from clareira.sources.datasets import stream_options
-from clareira.sources.folders import as_glob, find_paths, make_folder
+from clareira.sources.folders import as_glob, draft_of, find_paths, make_folder
 
 _MESSAGE = "topic string, msg_key binary, msg_value binary"
 _MESSAGES_PER_CORE_AND_BATCH = 5_000_000
@@ -67,7 +67,8 @@ class FolderTopic(Topic):
     """One producer's part of a topic that is kept as Parquet files below ``folder``.
 
     Each write goes to ``<producer>/first_offset=<n>``, and takes the topic's next offsets, without
-    gaps, in the order of its partitions and rows. Producers must take turns.
+    gaps, in the order of its partitions and rows. It gets that name only when it is complete, so
+    consumers never see a part of it. Producers must take turns.
     """
 
     def __init__(self, spark: SparkSession, headers: str, folder: str, producer: str, name: str):
@@ -81,7 +82,8 @@ class FolderTopic(Topic):
         with numbered(messages, "msg_offset", first) as (offered, count):
             if count:
                 stamped = self._addressed(offered, "msg_offset").withColumn("sent_at", now)
-                stamped.write.parquet(f"{self.path}/first_offset={first}")
+                with draft_of(self.spark, f"{self.path}/first_offset={first}") as draft:
+                    stamped.write.parquet(draft, mode="append")
 
     def log(self) -> DataFrame:
         reader = self.spark.read.schema(self._logged)
@@ -92,7 +94,7 @@ class FolderTopic(Topic):
         return reader.parquet(as_glob(self.path), recursiveFileLookup=True)
 
     def is_empty(self) -> bool:
-        return not find_paths(self.spark, self.path, "*/*.parquet")
+        return not find_paths(self.spark, self.path, "first_offset=*/*.parquet")
 
     def _next_offset(self) -> int:
         writes = find_paths(self.spark, self.folder, "*/first_offset=*")
