@@ -15,6 +15,7 @@ from clareira.sources.csv_folders import SOURCE_SETTING
 from clareira.sources.http_client import HttpClient
 from clareira.sources.staging import StagingDatabase
 from clareira.sources.web import FetchPolicy
+from clareira.streaming.landing import TRUST_TIMES_SETTING
 from clareira.workspace import STORE_SETTING, Workspace
 
 # Reports are printed by these columns, as far as they have them.
@@ -41,6 +42,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     )
     run.add_argument("--answer", help="'s' deletes all sources' invalid rows; 'n' keeps them")
     run.add_argument("--source", type=int, help="source of all landed files, whatever their names")
+    run.add_argument(
+        "--trust-times", action="store_const", const=True, help="skip files whose time is unchanged"
+    )
     run.add_argument("--periods", nargs="+", metavar="NAME", help="what files call their period")
     run.add_argument("--totals", nargs="+", metavar="NAME", help="what files call their total")
     run.add_argument("--live", action="store_true", help="request the listed sites first")
@@ -80,7 +84,11 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     writes = "out" in taken
     if writes:
         given["out"] = workspace
-    settings = {SOURCE_SETTING: options.source, STORE_SETTING: options.table}
+    settings = {
+        SOURCE_SETTING: options.source,
+        STORE_SETTING: options.table,
+        TRUST_TIMES_SETTING: options.trust_times,
+    }
     with temporary_settings(spark, {n: str(v) for n, v in settings.items() if v is not None}):
         result = job(spark, options.data, **given)
     if options.out and not writes:

@@ -13,6 +13,7 @@ from clareira.sources.csv_splits import scan_lines, split_records
 SOURCE_SETTING = "spark.clareira.landing.source"
 
 _CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
+_LOTS = 2**16
 
 
 def _source_of_file(spark: SparkSession) -> Column:
@@ -73,6 +74,24 @@ def watch_landing_folder(
     return _as_csv_files(reader.text(path, wholetext=True, **_CSV_FILES), *more)
 
 
+def list_landing_folder(spark: SparkSession, path: str, *more: Column) -> DataFrame:
+    """The rows of :func:`read_landing_folder` without their text. No file is opened."""
+    files = spark.read.format("binaryFile").load(path, **_CSV_FILES)
+    return files.where(_source_of_file(spark).isNotNull()).select(*_identity(spark), *more)
+
+
+def listed_files(files: DataFrame, listed: DataFrame) -> DataFrame:
+    """Those of a landing folder's ``files`` that are ``listed``, reading few of the others.
+
+    Files fall into a fixed number of lots by their id. The lots of the listed ones become a
+    constant, by which Spark skips files before it opens them.
+    """
+    lot = f"pmod(file_id, {_LOTS})"
+    lots = listed.agg(F.collect_set(F.expr(lot))).first()[0]
+    nearby = files.where(f"{lot} IN ({', '.join(map(str, lots)) or 'NULL'})")
+    return nearby.join(listed, "file_id", "left_semi")
+
+
 def unidentified_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path`` of each file in a landing folder that is no source's CSV file."""
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)

@@ -9,7 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clareira.execution import cached
-from clareira.sources.csv_folders import read_landing_folder, watch_landing_folder
+from clareira.sources.csv_folders import (
+    list_landing_folder,
+    listed_files,
+    read_landing_folder,
+    watch_landing_folder,
+)
 from clareira.sources.datasets import (
     ARRIVALS,
     LANDING,
@@ -18,12 +23,13 @@ from clareira.sources.datasets import (
     stream_dataset,
     stream_options,
 )
-from clareira.sources.folders import absolute_path, as_glob, is_folder
+from clareira.sources.folders import absolute_path, as_glob, find_paths, is_folder
 from clareira.sources.tables import AppendTable
 from clareira.streaming.runner import drain, each_batch
 from clareira.workspace import Workspace
 
 JOURNAL = "landed_versions"
+TRUST_TIMES_SETTING = "spark.clareira.landing.trustFileTimes"
 
 # ``name`` is the path below the landing folder. ``modified_at`` is null for the scraper's arrivals,
 # and ``csv_text`` for a file that was written again with the text that it had.
@@ -57,14 +63,21 @@ def _record_replacements(folder: str, journal: AppendTable) -> None:
     """A file that was written since the last look is a new version, unless it equals the last one.
 
     Every file is read, since a size and a time can stay as they were while the content changes.
+    Where every write gives a new time, set ``spark.clareira.landing.trustFileTimes``: files that
+    have the time at which they were last seen are then only listed.
     """
-    name = _name_below(journal.spark, folder).alias("name")
-    files = read_landing_folder(journal.spark, folder, name)
+    spark = journal.spark
+    name = _name_below(spark, folder).alias("name")
+    files = read_landing_folder(spark, folder, name)
     look_at_file = F.when(F.isnotnull("modified_at"), F.col("look_no"))
     known = journal.read().groupBy("name").agg(
         F.max(F.struct("look_no", "landed_at", "file_id", "digest")).alias("last"),
         F.max_by(F.struct("digest", "modified_at"), look_at_file).alias("seen"),
     )
+    if spark.conf.get(TRUST_TIMES_SETTING, "false").lower() == "true":
+        seen = known.select("name", F.col("seen.modified_at").alias("landed_at"))
+        dated_anew = list_landing_folder(spark, folder, name).join(seen, seen.columns, "left_anti")
+        files = listed_files(files, dated_anew)
     both = _as_entries(files, journal, F.col("landed_at")).join(known, "name", "left")
     # A replacement comes after what it replaces, even if it is dated before.
     landed_at = F.greatest("landed_at", F.col("last.landed_at") + F.expr("INTERVAL 1 MICROSECOND"))
@@ -79,6 +92,17 @@ def _record_replacements(folder: str, journal: AppendTable) -> None:
             journal.append(entries)
 
 
+def _journal_stream(workspace: Workspace, in_one_batch: bool) -> DataFrame:
+    """The journal's versions. What a stopped write left is skipped, as a later one has it again."""
+    spark, folder = workspace.spark, workspace.table_folder(JOURNAL)
+    stopped = {path[-1] for path in find_paths(spark, folder, "[0-9]*")}
+    stopped -= {path[-2] for path in find_paths(spark, folder, "[0-9]*/_SUCCESS")}
+    write = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+    reader = spark.readStream.options(**stream_options(spark, in_one_batch))
+    entries = reader.schema(SCHEMAS[LANDING]).parquet(f"{as_glob(folder)}/[0-9]*")
+    return entries.where(F.isnotnull("csv_text") & ~write.isin(stopped))
+
+
 def landed_stream(workspace: Workspace, data_dir: str, in_one_batch: bool = False) -> DataFrame:
     """Every landed file and version once, as a stream shaped like the ``csv_files`` dataset.
 
@@ -96,7 +120,5 @@ def landed_stream(workspace: Workspace, data_dir: str, in_one_batch: bool = Fals
             _record_replacements(landing, journal)
     elif not has_dataset(spark, data_dir, LANDING):
         raise FileNotFoundError(f"{data_dir} has neither {LANDING} nor {LANDING}.parquet")
-    reader = spark.readStream.options(**stream_options(spark, in_one_batch))
-    writes = f"{as_glob(workspace.table_folder(JOURNAL))}/[0-9]*"
-    versions = reader.schema(SCHEMAS[LANDING]).parquet(writes).where(F.isnotnull("csv_text"))
+    versions = _journal_stream(workspace, in_one_batch)
     return stream_dataset(spark, data_dir, LANDING, in_one_batch).union(versions)

@@ -6,7 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clareira.plans.scraping import scrape_to_csv
+from clareira.session import temporary_settings
+from clareira.sources.csv_folders import list_landing_folder, listed_files, read_landing_folder
 from clareira.sources.source_files import file_name
+from clareira.streaming.landing import TRUST_TIMES_SETTING
 from clareira.streaming.topic import stream_publish
 from clareira.streaming.versions import publish_replaced_csv
 from tests.helpers import Crashing, rows_of, write_datasets
@@ -17,11 +20,11 @@ def table(figure):
     return f"ano,para,area_total\r\n2020,{figure},9\r\n"
 
 
-def put(path, text):
-    """Every file gets the same old date, as some copying tools leave it."""
+def put(path, text, later=0):
+    """Files get the same old date, as some copying tools leave it, unless they are ``later``."""
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text(text)
-    os.utime(path, (10**9, 10**9))
+    os.utime(path, (10**9, 10**9 + later))
 
 
 def figures_sent(workspace):
@@ -76,6 +79,36 @@ def test_an_overwrite_that_turns_up_late_is_listed_and_not_sent(spark, workspace
     assert rows_of(overtaken.select("file_id")) == [(4,)]
 
 
+def test_where_times_are_trusted_only_files_with_another_time_count(spark, workspace, tmp_path):
+    def publish(trust):
+        with temporary_settings(spark, {TRUST_TIMES_SETTING: trust}):
+            stream_publish(spark, str(tmp_path), workspace)
+        return sorted(figures_sent(workspace))
+
+    for source, figure in enumerate("abc"):
+        put(tmp_path / "csv_files" / f"{source}.csv", table(figure))
+    assert publish("true") == publish("true") == list("abc")
+    put(tmp_path / "csv_files" / "0.csv", table("a"), later=5)
+    put(tmp_path / "csv_files" / "1.csv", table("d"), later=-5)
+    put(tmp_path / "csv_files" / "new day" / "1.csv", table("e"))
+    put(tmp_path / "csv_files" / "2.csv", table("f"))
+    assert publish("true") == list("abcde")
+    assert publish("false") == list("abcdef")
+
+
+def test_files_that_are_not_listed_are_not_opened(spark, tmp_path):
+    for source in range(20):
+        put(tmp_path / f"{source}.csv", table(source))
+        if source != 7:
+            # A checksum that is wrong on purpose, so that reading the file fails.
+            (tmp_path / f".{source}.csv.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(4))
+    files = read_landing_folder(spark, str(tmp_path))
+    wanted = list_landing_folder(spark, str(tmp_path)).where("source_id = 7")
+    assert rows_of(listed_files(files, wanted).select("csv_text")) == [(table(7),)]
+    with pytest.raises(Exception, match="Checksum"):
+        files.collect()
+
+
 def test_a_folder_without_landed_files_is_refused(spark, workspace, tmp_path):
     with pytest.raises(FileNotFoundError, match="csv_files"):
         stream_publish(spark, str(tmp_path), workspace)
