@@ -11,6 +11,8 @@ from clareira.execution import task_count
 from clareira.sources.folders import is_folder, size_in_bytes
 
 _SMALL_FILE_BYTES = 64 * 2**20
+# Salts are dealt to tasks by a hash, so it takes several per task to fill them evenly.
+_SALTS_PER_TASK = 8
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,6 +77,24 @@ def join_salted(
     return salted.join(by_hash(repeated), [key, "salt"], how).drop("salt")
 
 
+def join_counted(
+    rows: DataFrame, groups: DataFrame, key: str, *varied: str, how: str = "inner"
+) -> DataFrame:
+    """Like :func:`join_salted`, for stored ``groups`` that have the ``count`` of their rows.
+
+    Only keys that would fill over an eighth of a task are salted, and ``rows`` is read just once.
+    The driver gets the hashes of those keys, of which there cannot be more than eight per task.
+    """
+    pieces = _SALTS_PER_TASK * task_count(rows.sparkSession)
+    total = groups.agg(F.sum("count")).first()[0] or 0
+    hot = groups.where(F.col("count") > max(total // pieces, pieces))
+    is_hot = F.xxhash64(key).isin(hot.agg(F.collect_set(F.xxhash64(key))).first()[0])
+    salts = F.when(is_hot, pieces).otherwise(1)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*varied), salts).cast("int"))
+    repeated = groups.drop("count").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, "salt"], how).drop("salt")
+
+
 def broadcast_if_few(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
     """Mark stored ``rows`` of fixed width for broadcast if they are few; else a join shuffles."""
     return F.broadcast(rows) if rows.count() <= most else rows

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clareira.execution import scratch, task_count
-from clareira.llm.corpus import or_empty
+from clareira.llm.corpus import join_counted, or_empty
 from clareira.llm.seekable import frame_bounds, seek_table
 from clareira.sources.folders import absolute_path
 from clareira.sources.source_files import connect, replace_file
@@ -157,7 +157,8 @@ def write_archive(
     Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest
     ``page_id`` is a response and the others are revisits that refer to it. A frame holds about
     ``frame_bytes`` of whole records and a bundle ``bundle_bytes``, which bounds a task's memory.
-    All records carry ``date``, by default the present time.
+    The copies of a common payload are dealt over all tasks. All records carry ``date``, by default
+    the present time.
 
     Null html is an empty payload, and a null address is ``about:blank``. Repeated rows each get a
     record, under one identifier and of one type. A page without an id is never referred to. Other
@@ -179,12 +180,13 @@ def write_archive(
     originals = (
         rows.where(F.octet_length("payload") >= min_revisit_bytes)
         .groupBy("sha256")
-        .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
+        .agg(F.min("page_id").alias("original"), F.count("*").alias("count"))
+        .where(F.col("count") > 1)
     )
     is_revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
     with scratch(spark) as keep:
-        records = rows.join(keep(originals), "sha256", "left").select(
+        linked = join_counted(rows, keep(originals), "sha256", "page_id", "url", how="left")
+        records = linked.select(
             _record_id(F.col("page_id"), F.col("sha256")).alias("record_id"),
             F.when(is_revisit, _record_id(F.col("original"), F.col("sha256"))).alias("refers_to"),
             "url",

@@ -19,6 +19,12 @@ ODD_ROWS = [
     (None, "no id at all"),
 ]
 
+# Settings under which a small input is joined by a shuffle over all tasks, as a large one is.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def word(draw: random.Random) -> str:
     return "".join(draw.choices(_SYLLABLES, k=draw.randint(1, 4)))
