@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clareira.execution import Keep, materialize, scratch
-from clareira.llm.corpus import by_hash, let, row_key
-from clareira.operators.keyed import join_groups, same_key, without_keys
+from clareira.llm.corpus import by_hash, join_counted, let, row_key
+from clareira.operators.keyed import same_key, without_keys
 
 _DOCUMENT = ("doc_id", "key")
 
@@ -178,9 +178,9 @@ def _later_copies(runs: DataFrame, texts: DataFrame, min_bytes: int, keep: Keep)
         .select("texts.doc_id", "texts.key", F.inline(quoted))
         .where(F.octet_length("bytes") >= min_bytes)
     )
-    firsts = suspects.groupBy("bytes").agg(F.min(place).alias("first"))
-    later = join_groups(suspects, firsts, ["bytes"]).where(place != F.col("first"))
-    return keep(later.select(*_DOCUMENT, "start", "end"))
+    firsts = suspects.groupBy("bytes").agg(F.min(place).alias("first"), F.count("*").alias("count"))
+    repeats = join_counted(suspects, keep(firsts.where("count > 1")), "bytes", "key", "start")
+    return keep(repeats.where(place != F.col("first")).select(*_DOCUMENT, "start", "end"))
 
 
 def repeated_runs(
@@ -201,8 +201,8 @@ def repeated_runs(
     with scratch(docs.sparkSession) as keep:
         # Runs overlap, so they travel without their text until a hash has nominated them.
         runs = keep(keyed.select(*_DOCUMENT, F.inline(let(F.split("text", "\n"), hashed))))
-        common = keep(runs.groupBy("hash").count().where("count > 1").select("hash"))
-        runs = keep(runs.join(by_hash(common), "hash", "left_semi"))
+        common = keep(runs.groupBy("hash").count().where("count > 1"))
+        runs = keep(join_counted(runs, by_hash(common), "hash", "key", "start", how="left_semi"))
         texts = keep(keyed.join(by_hash(runs.select("key").distinct()), "key", "left_semi"))
         chunks = _later_copies(runs.where("is_chunk"), texts, min_bytes, keep)
         # A run within a removed chunk is gone, and cannot be the first of its kind either.
@@ -230,8 +230,8 @@ def remove_repeated_chunks(
     Every row comes back with its other columns and ``n_lines_removed``, which replaces a column of
     that name. Null and empty texts stay as they are, and a text that loses all its lines is empty.
     Rows equal in id and text are one document and get one result; different texts under one id are
-    separate documents. Frequent runs are counted by partial aggregates and looked up by joins
-    that Spark can split.
+    separate documents. Frequent runs are counted by partial aggregates and looked up by salted
+    joins.
     """
     line = F.explode(F.sequence("start", F.col("end") - 1)).alias("line")
     lines = repeated_runs(docs, window, min_bytes, max_words).select(*_DOCUMENT, line)
