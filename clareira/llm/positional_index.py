@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clareira.execution import Keep, materialize, scratch
-from clareira.llm.corpus import broadcast_if_few, by_hash, let, or_empty, row_key
+from clareira.llm.corpus import by_hash, join_salted, let, or_empty, row_key
 
 # A word is a run of ASCII letters and digits, and of characters beyond ASCII. The others are listed
 # one by one: Java tests such a class by a table, in under half the time that ranges take.
@@ -18,6 +18,7 @@ _WORD = "[^{}]+".format("".join(f"\\x{code:02X}" for code in range(128) if not c
 # Positions are joined in cells of 2**5 words, so that a word repeated all through a document does
 # not meet each of its other occurrences.
 _CELL_BITS = 5
+_MOST_BROADCAST_ROWS = 1_000_000
 
 
 def words_of(text: Column) -> Column:
@@ -46,8 +47,15 @@ def build_postings(docs: DataFrame) -> DataFrame:
     return tokens.select("term", "doc", "position").sortWithinPartitions("term")
 
 
+def _join_by_term(postings: DataFrame, wanted: DataFrame, how: str = "inner") -> DataFrame:
+    """Few ``wanted`` rows, which are stored and of fixed width, are broadcast; many are salted."""
+    if wanted.count() <= _MOST_BROADCAST_ROWS:
+        return postings.join(F.broadcast(wanted), "term", how)
+    return join_salted(postings, wanted, "term", "doc", how=how)
+
+
 def _lists_of(postings: DataFrame, terms: DataFrame, keep: Keep) -> DataFrame:
-    return postings.join(broadcast_if_few(keep(terms.distinct())), "term", "left_semi")
+    return _join_by_term(postings, keep(terms.distinct()), "left_semi")
 
 
 def _plan_probes(postings: DataFrame, phrases: DataFrame, lists: int, keep: Keep) -> DataFrame:
@@ -103,7 +111,7 @@ def _candidates(postings: DataFrame, phrases: DataFrame, lists: int, slop: int)
         probes = keep(planned.drop("phrase").distinct())
         terms = probes.select(F.explode(F.array_append("terms", F.col("term"))).alias("term"))
         wanted = keep(_lists_of(postings, terms, keep))
-        found = wanted.join(broadcast_if_few(probes), "term").drop("term")
+        found = _join_by_term(wanted, probes).drop("term")
         for rank in range(lists - 1):
             found = _intersect(found, wanted, rank, slop)
         positions = F.collect_set("position").alias("positions")

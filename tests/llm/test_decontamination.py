@@ -34,7 +34,7 @@ def benchmark(spark, items):
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_report_equals_brute_force(spark, draw, tmp_path, monkeypatch, broadcast):
     if not broadcast:
-        monkeypatch.setattr("clareira.llm.positional_index.broadcast_if_few", lambda rows: rows)
+        monkeypatch.setattr("clareira.llm.positional_index._MOST_BROADCAST_ROWS", 0)
     long, other = prose(draw, 30), prose(draw, 14)
     few = [" ".join(draw.choices("abc", k=size)) for size in (6, 11, 12)]
     items = [(10, long), (9, other), (9, other), (100, long), (3, "Élan Vital"), (4, "solitary")]
