@@ -18,6 +18,7 @@ from tests.test_plans import plan_of
 DAY = datetime(2026, 9, 7)
 PAGE_JOBS = [
     "skip_header_rows",
+    "page_header_changes",
 ]
 
 
