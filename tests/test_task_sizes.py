@@ -19,6 +19,7 @@ DAY = datetime(2026, 9, 7)
 PAGE_JOBS = [
     "skip_header_rows",
     "page_header_changes",
+    "classify_pages",
 ]
 
 
