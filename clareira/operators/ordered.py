@@ -146,18 +146,27 @@ def place_in_partition() -> Column:
 
 
 @contextmanager
-def numbered(rows: DataFrame, name: str, first: int = 0) -> Iterator[tuple[DataFrame, int]]:
+def numbered(
+    rows: DataFrame,
+    name: str,
+    first: int = 0,
+    expand: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Iterator[tuple[DataFrame, int]]:
     """Add consecutive numbers in the order of the partitions and their rows; also gives the count.
 
     Nothing is shuffled: each partition starts at the sum of the sizes of those before it. The rows
     are cached for the length of the block, so that they are numbered as they were counted.
+
+    With ``expand``, the rows that it makes of them are numbered instead. Those are never held, and
+    counting them computes few of their columns. It must be repeatable, and must not shuffle.
     """
     with cached(rows, fill=False) as held:
-        sizes = dict(held.groupBy(F.spark_partition_id()).count().collect())
+        made = expand(held)
+        sizes = dict(made.groupBy(F.spark_partition_id()).count().collect())
         in_turn = (sizes.get(task, 0) for task in range(max(sizes, default=0) + 1))
         starts = F.from_json(F.lit(str(list(accumulate(in_turn, initial=first)))), "array<bigint>")
         start, end = (F.get(starts, F.spark_partition_id() + step) for step in (0, 1))
         changed = F.raise_error("the rows changed after they were counted")
         checked = F.when(F.col(name) < end, F.col(name)).otherwise(changed)
-        placed = held.withColumn(name, start + place_in_partition())
+        placed = made.withColumn(name, start + place_in_partition())
         yield placed.withColumn(name, checked), sum(sizes.values())

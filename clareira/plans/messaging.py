@@ -95,8 +95,11 @@ def publish_staged(
     staged: DataFrame, topic: Topic, style: messages.Style, layout: Layout = AMAZON
 ) -> None:
     """Publish one message per distinct staged row and state."""
-    records = unpivot_states(distinct_rows(staged), layout)
-    topic.publish_new(messages.to_messages(records, style, layout))
+
+    def render(rows: DataFrame) -> DataFrame:
+        return messages.to_messages(unpivot_states(rows, layout), style, layout)
+
+    topic.publish_new(distinct_rows(staged), render)
 
 
 def publish_json_messages(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:

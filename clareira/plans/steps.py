@@ -85,10 +85,13 @@ def exclude_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.exclude_columns(read_store(spark, data_dir), [AMAZON.total])
 
 
+def _long_records(stored: DataFrame) -> DataFrame:
+    return reshape.unpivot_states(stored).select(SOURCE, *AMAZON.record_fields)
+
+
 def stored_long_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows as long records, one per period and state."""
-    records = reshape.unpivot_states(read_store(spark, data_dir))
-    return records.select(SOURCE, *AMAZON.record_fields)
+    return _long_records(read_store(spark, data_dir))
 
 
 def footer_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,10 +147,13 @@ def latest_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.state_report(snapshots.marked_rows(rows), [SOURCE])
 
 
+def _formatted(stored: DataFrame) -> DataFrame:
+    return messages.format_record(_long_records(stored).withColumn("period", F.col(AMAZON.period)))
+
+
 def format_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored long records as a message key and dict text."""
-    records = stored_long_rows(spark, data_dir).withColumn("period", F.col(AMAZON.period))
-    return messages.format_record(records)
+    return _formatted(read_store(spark, data_dir))
 
 
 def encode_message(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +164,8 @@ def encode_message(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_messages(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """Publish the stored rows as one message per period and state, and read the topic back."""
     topic = Workspace.of(spark, out).topic("publish_messages", f"{SOURCE} bigint, period string")
-    topic.publish_new(encode_message(spark, data_dir))
+    stored = read_store(spark, data_dir)
+    topic.publish_new(stored, lambda rows: messages.encode_message(_formatted(rows)))
     return messages.as_text(topic.read())
 
 

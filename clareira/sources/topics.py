@@ -5,7 +5,7 @@ The topic adds ``sent_at`` and a ``msg_offset``, which is unique and rises with
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,12 @@ from clareira.sources.folders import as_glob, draft_of, find_paths, make_folder
 _MESSAGE = "topic string, msg_key binary, msg_value binary"
 _MESSAGES_PER_CORE_AND_BATCH = 5_000_000
 
+Render = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class Topic(ABC):
     """A named log of messages. ``headers`` is the DDL of the header columns."""
@@ -30,8 +36,12 @@ class Topic(ABC):
         self.schema = StructType.fromDDL(f"{headers}, {_MESSAGE}")
 
     @abstractmethod
-    def publish(self, messages: DataFrame) -> None:
-        """Append ``messages``, and return only when all of them are written."""
+    def publish(self, rows: DataFrame, render: Render = unchanged) -> None:
+        """Append the messages that ``render`` makes of ``rows``, and return when all are written.
+
+        A topic may have to hold the ``rows`` meanwhile, so leave to ``render`` the steps that make
+        many messages of one row. It must be repeatable, and must not shuffle.
+        """
 
     @abstractmethod
     def log(self) -> DataFrame:
@@ -48,9 +58,12 @@ class Topic(ABC):
     def is_empty(self) -> bool:
         return self.log().isEmpty()
 
-    def publish_new(self, messages: DataFrame) -> None:
+    def publish_new(self, rows: DataFrame, render: Render = unchanged) -> None:
         """Append the messages that are :meth:`unsent`, so that a retry sends none twice."""
-        self.publish(messages if self.is_empty() else self.unsent(messages))
+        if self.is_empty():
+            self.publish(rows, render)
+        else:
+            self.publish(self.unsent(render(rows)))
 
     def unsent(self, messages: DataFrame) -> DataFrame:
         """The ``messages`` that the topic does not hold yet.
@@ -77,9 +90,9 @@ class FolderTopic(Topic):
         self._logged = f"{self.schema.toDDL()}, msg_offset bigint, sent_at timestamp_ntz"
         make_folder(spark, self.path)
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, rows: DataFrame, render: Render = unchanged) -> None:
         first, now = self._next_offset(), F.convert_timezone(None, F.lit("UTC"), F.now())
-        with numbered(messages, "msg_offset", first) as (offered, count):
+        with numbered(rows, "msg_offset", first, render) as (offered, count):
             if count:
                 stamped = self._addressed(offered, "msg_offset").withColumn("sent_at", now)
                 with draft_of(self.spark, f"{self.path}/first_offset={first}") as draft:
@@ -116,8 +129,8 @@ class KafkaTopic(Topic):
         self.read_options = {"startingOffsets": "earliest", "minPartitions": cores}
         self.stream_options = {"maxOffsetsPerTrigger": _MESSAGES_PER_CORE_AND_BATCH * cores}
 
-    def publish(self, messages: DataFrame) -> None:
-        records = to_kafka_records(self._addressed(messages), self.headers.names)
+    def publish(self, rows: DataFrame, render: Render = unchanged) -> None:
+        records = to_kafka_records(self._addressed(render(rows)), self.headers.names)
         records.write.format("kafka").options(**self.options).save()
 
     def log(self) -> DataFrame:

@@ -9,10 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.util import PythonEvalType
 
+from clareira import execution
 from clareira.functions import html
 from clareira.jobs import all_jobs
 from clareira.layout import AMAZON
-from tests.helpers import write_datasets
+from clareira.operators import ordered
+from clareira.sources.topics import FolderTopic
+from tests.helpers import rows_of, write_datasets
 from tests.test_plans import plan_of
 
 DAY = datetime(2026, 9, 7)
@@ -22,6 +25,10 @@ PAGE_JOBS = [
     "classify_pages",
     "extract_html_table",
 ]
+PUBLISHING_JOBS = [
+    "publish_json_messages",
+    "publish_messages",
+]
 
 
 def page(rows):
@@ -66,3 +73,18 @@ def test_a_batch_of_pages_is_never_held_whole_as_python_lists(spark, monkeypatch
 def test_a_job_takes_its_tables_from_python_piece_by_piece(spark, small, name):
     kinds = re.findall(r"(?m)ArrowEvalPython .*, (\d+)$", plan_of(all_jobs()[name](spark, small)))
     assert kinds == [str(PythonEvalType.SQL_SCALAR_ARROW_ITER_UDF)]
+
+
+@pytest.mark.parametrize("name", PUBLISHING_JOBS)
+def test_messages_are_numbered_without_being_held(spark, small, workspace, monkeypatch, name):
+    held, topics, publish = [], [], FolderTopic.publish
+
+    def holding(rows, **options):
+        held.append(rows.columns)
+        return execution.cached(rows, **options)
+
+    monkeypatch.setattr(ordered, "cached", holding)
+    monkeypatch.setattr(FolderTopic, "publish", lambda t, *a: topics.append(t) or publish(t, *a))
+    all_jobs()[name](spark, small, workspace)
+    assert len(held) == 1 and "msg_value" not in held[0]
+    assert sorted(rows_of(topics[0].log().select("msg_offset"))) == [(n,) for n in range(180)]
