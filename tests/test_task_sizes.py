@@ -28,6 +28,7 @@ PAGE_JOBS = [
 PUBLISHING_JOBS = [
     "publish_json_messages",
     "publish_messages",
+    "staging_to_store",
 ]
 
 
