@@ -49,7 +49,7 @@ class Outbox:
         pending = self.begun.append(pending)
         unsent = units if is_first else units.join(pending, key, "left_semi")
         if is_first or pending.join(earlier, list(scope), "left_semi").isEmpty():
-            self.topic.publish(render(_in_order(unsent, order)))
+            self.topic.publish(_in_order(unsent, order), render)
         else:
             sent = self.topic.read().where(range_of(pending, scope[0]))
             with cached(revised(render(unsent), sent), fill=False) as messages:
