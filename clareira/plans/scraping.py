@@ -152,8 +152,11 @@ def run_scrape_and_publish(
     schema = f"run_day date, {SOURCE} bigint, messages bigint, empty_values bigint"
     outbox, counts = daily_outbox(workspace), workspace.keyed_table("sent_counts", schema, day)
 
-    def render(unsent: DataFrame) -> DataFrame:
-        rows = read_by_position(read_source_files(unsent, folder, "used_fetch_id"), layout.schema)
+    def load(unsent: DataFrame) -> DataFrame:
+        return read_source_files(unsent, folder, "used_fetch_id")
+
+    def render(files: DataFrame) -> DataFrame:
+        rows = read_by_position(files, layout.schema)
         # As in a CSV file, a cell that is not there is sent as an empty text.
         records = unpivot_states(rows.fillna("", layout.columns), layout)
         return messages.to_messages(records, layout=layout)
@@ -168,7 +171,7 @@ def run_scrape_and_publish(
         return messages.revised_periods(new, sent, day, ATTEMPT, layout)
 
     units = runs.read().where(F.isnotnull("used_fetch_id")).drop("is_stale")
-    outbox.send(units, render, day, day, count, revised)
+    outbox.send(units, render, day, day, count, revised, load)
     report = runs.read().join(counts.read(), day, "left").fillna(0, ["messages", "empty_values"])
     return report.select(SOURCE, "run_day", "used_fetch_id", "is_stale", "messages", "empty_values")
 

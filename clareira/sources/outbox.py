@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from clareira.execution import cached, task_count
 from clareira.operators.keyed import range_of
 from clareira.sources.tables import AppendTable
-from clareira.sources.topics import Topic
+from clareira.sources.topics import Render, Topic, unchanged
 
 
 def _in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -29,11 +29,12 @@ class Outbox:
     def send(
         self,
         units: DataFrame,
-        render: Callable[[DataFrame], DataFrame],
+        render: Render,
         order: Sequence[str],
         scope: Sequence[str],
         when_sent: Callable[[DataFrame], None] | None = None,
         revised: Callable[[DataFrame, DataFrame], DataFrame] = lambda messages, _: messages,
+        load: Callable[[DataFrame], DataFrame] = unchanged,
     ) -> None:
         """Publish the messages that ``render`` makes of the unfinished ``units``, in ``order``.
 
@@ -41,6 +42,9 @@ class Outbox:
         ``scope`` are attempts at the same thing: a later one sends only the messages that
         ``revised`` picks, given those sent before. ``when_sent`` gets the units' keys before they
         count as finished. If no unit is unfinished, nothing is written.
+
+        ``render`` runs once to count the messages and once to write them. Whatever it needs from
+        elsewhere is better added to the units by ``load``, which runs once before it.
         """
         key, earlier = self.finished.schema.names, self.begun.read()
         is_first, pending = not self.begun.version, self.finished.lacking(units.select(*key), key)
@@ -49,10 +53,10 @@ class Outbox:
         pending = self.begun.append(pending)
         unsent = units if is_first else units.join(pending, key, "left_semi")
         if is_first or pending.join(earlier, list(scope), "left_semi").isEmpty():
-            self.topic.publish(_in_order(unsent, order), render)
+            self.topic.publish(load(_in_order(unsent, order)), render)
         else:
             sent = self.topic.read().where(range_of(pending, scope[0]))
-            with cached(revised(render(unsent), sent), fill=False) as messages:
+            with cached(revised(render(load(unsent)), sent), fill=False) as messages:
                 self.topic.publish(_in_order(self.topic.unsent(messages), [*order, "row_no"]))
         if when_sent:
             when_sent(pending)

@@ -26,10 +26,12 @@ PAGE_JOBS = [
     "extract_html_table",
 ]
 PUBLISHING_JOBS = [
+    "daily_chain_to_store",
     "publish_json_messages",
     "publish_messages",
     "staging_to_store",
     "publish_replaced_csv",
+    "scrape_and_publish",
 ]
 
 
