@@ -1,5 +1,6 @@
 """Reusing intermediate results, and keeping every core busy."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -11,6 +12,9 @@ from clareira.session import temporary_settings
 from clareira.sources.folders import temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+TASK_ROWS_SETTING = "spark.clareira.task.rows"
+
+_DEFAULT_TASK_ROWS = 500_000
 
 # Lets Spark merge the small partitions of a cached result, each of which would become a file.
 _MERGE_WHEN_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -102,3 +106,12 @@ def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose work is out of proportion to its bytes, and must not be merged."""
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
     return max(spark.sparkContext.defaultParallelism, int(chosen or 0))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Tasks for a stage that holds all its ``rows`` in memory, as a sort does.
+
+    Their number grows with the rows, so that each gets about ``spark.clareira.task.rows`` at most.
+    """
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, None) or _DEFAULT_TASK_ROWS)
+    return max(task_count(spark), math.ceil(rows / task_rows))

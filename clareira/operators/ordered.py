@@ -2,8 +2,9 @@
 
 A window function sends a whole group to one task. Here about one row in a million, chosen by a hash
 of its place, cuts its group into blocks, whatever its times or offsets are. A window runs inside
-each block, and a second one over a row or two per block of the groups that were cut. No task sees
-more than one block, or one group's list of blocks. Where nothing is cut, one window does it all.
+each block, and a second one over a row or two per block of the groups that were cut. The number of
+tasks grows with that of the cuts, so each sees only a few blocks, or one group's list of blocks.
+Where nothing is cut, one window does it all.
 
 Finding the cuts is a pass of its own over the key and order columns, which are never null. Any rows
 with those columns will do for it, so pass as ``like`` an input that is cheaper to compute.
@@ -17,7 +18,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clareira.execution import cached
+from clareira.execution import cached, tasks_for
 from clareira.functions.cells import Cell, column
 from clareira.operators.keyed import join_groups
 
@@ -41,13 +42,24 @@ def in_blocks(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], like: DataFrame | None = None
 ) -> DataFrame | None:
     """Add ``_block``, which rises with ``order``, and ``_is_cut``; None if no group is cut."""
-    block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, None) or _DEFAULT_BLOCK_ROWS)
+    return _cut(rows, key, order, like)[0]
+
+
+def _cut(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    like: DataFrame | None,
+    block_rows: int = _DEFAULT_BLOCK_ROWS,
+) -> tuple[DataFrame | None, int]:
+    """The rows :func:`in_blocks`, and the tasks that their windows need, going by the cuts."""
+    block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, None) or block_rows)
     chosen = (like or rows).where(F.pmod(F.xxhash64(*key, *order), block_rows) == 0)
     if chosen.isEmpty():
-        return None
+        return None, 0
     place = F.struct(*order)
     cuts = chosen.groupBy(*key).agg(F.sort_array(F.collect_set(place)).alias("_cuts"))
-    most = cuts.agg(F.max(F.size("_cuts"))).first()[0]
+    most, in_all = cuts.agg(F.max(F.size("_cuts")), F.sum(F.size("_cuts"))).first()
     block = F.col("_block")
     placed = join_groups(rows, cuts, key, "left").withColumn("_block", F.lit(0))
     # A binary search for the number of cuts up to the row, unrolled so that it is compiled. Never
@@ -55,7 +67,8 @@ def in_blocks(
     for step in (2**bit for bit in reversed(range(most.bit_length()))):
         is_past = F.get("_cuts", block + step - 1) <= place
         placed = placed.withColumn("_block", F.when(is_past, block + step).otherwise(block))
-    return placed.select(*rows.columns, "_block", F.isnotnull("_cuts").alias("_is_cut"))
+    blocks = placed.select(*rows.columns, "_block", F.isnotnull("_cuts").alias("_is_cut"))
+    return blocks, tasks_for(rows.sparkSession, in_all * block_rows)
 
 
 def changes(
@@ -70,12 +83,12 @@ def changes(
     Only the first and last rows of the blocks meet in the second window. ``value`` is never null.
     """
     differs = ~F.col("previous").eqNullSafe(column(value))
-    blocks = in_blocks(rows, key, order, like)
+    blocks, tasks = _cut(rows, key, order, like)
     if blocks is None:
         whole = Window.partitionBy(*key).orderBy(*order)
         return rows.withColumn("previous", F.lag(value).over(whole)).where(differs)
     inside = Window.partitionBy(*key, "_block").orderBy(*order)
-    compared = blocks.withColumns(
+    compared = blocks.repartition(tasks, *key, "_block").withColumns(
         {"previous": F.lag(value).over(inside), "_is_last": F.lead(value).over(inside).isNull()}
     )
     is_edge = F.isnull("previous") | F.col("_is_last")
@@ -91,21 +104,23 @@ def with_running(
     key: Sequence[str],
     order: Sequence[str],
     like: DataFrame | None = None,
+    block_rows: int = _DEFAULT_BLOCK_ROWS,
     **columns: Running,
 ) -> DataFrame:
     """Add running ``columns`` within each group of ``key``, taken in ascending ``order``.
 
     The second window runs over the blocks' subtotals, and a join adds its result to each row's.
+    The largest block has several times ``block_rows``, so give a lower number for wide rows.
     """
     values = {name: column(running.value) for name, running in columns.items()}
-    blocks = in_blocks(rows, key, order, like)
+    blocks, tasks = _cut(rows, key, order, like, block_rows)
     if blocks is None:
         return _fold(rows.withColumns(values), key, order, columns)
     prepared, group = blocks.withColumns(values), [*key, "_block"]
     subtotals = prepared.where("_is_cut").groupBy(*group).agg(
         *[running.fold(name).alias(name) for name, running in columns.items()]
     )
-    inside = _fold(prepared, group, order, columns)
+    inside = _fold(prepared.repartition(tasks, *group), group, order, columns)
     outside = _fold(subtotals, key, ["_block"], columns).withColumnsRenamed(
         {name: f"_outside_{name}" for name in columns}
     )

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clareira.execution import cached
+from clareira.execution import cached, tasks_for
 from clareira.functions.hashing import partition_of
 from clareira.layout import SOURCE
 from clareira.operators import messages
@@ -17,6 +17,9 @@ from clareira.workspace import Output, Workspace
 PARTITION = "partition_no"
 OFFSET = "partition_offset"
 
+# A block is sorted with its payloads, twice: to be numbered, and to be written by folder.
+_BLOCK_MESSAGES = 100_000
+
 
 def copy_by_key(stream: DataFrame, workspace: Workspace, target: str, partitions: int) -> OffsetLog:
     """Append each message once, unchanged, to its key's partition of the topic ``target``.
@@ -37,10 +40,13 @@ def copy_by_key(stream: DataFrame, workspace: Workspace, target: str, partitions
         if ends.find(tag):
             return
         starts = ends.read(ends.version)
-        with cached(batch.distinct(), fill=False) as once:
-            routed = once.withColumn(PARTITION, partition_of("msg_key", partitions))
+        once = batch.repartition(tasks_for(workspace.spark, batch.count()), "msg_offset").distinct()
+        routed = once.withColumn(PARTITION, partition_of("msg_key", partitions))
+        with cached(routed, fill=False):
             fresh, earlier = log.lacking(routed, ["msg_offset"]), Running(F.sum, F.lit(1))
-            counted = with_running(fresh, [PARTITION], ["msg_offset"], routed, earlier=earlier)
+            counted = with_running(
+                fresh, [PARTITION], ["msg_offset"], routed, _BLOCK_MESSAGES, earlier=earlier
+            )
             address = {"topic": F.lit(target), OFFSET: F.col("next") + F.nvl("earlier", F.lit(0))}
             placed = counted.join(F.broadcast(starts), PARTITION).withColumns(address)
             added = log.append(placed, tag)

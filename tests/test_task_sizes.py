@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.util import PythonEvalType
 
-from clareira import execution
+from clareira import Workspace, execution
 from clareira.functions import html
 from clareira.jobs import all_jobs
 from clareira.layout import AMAZON
 from clareira.operators import ordered
 from clareira.sources.topics import FolderTopic
-from tests.helpers import rows_of, write_datasets
+from clareira.streaming import partitions
+from tests.helpers import assert_same_rows, expected_by_sql, rows_of, write_datasets
 from tests.test_plans import plan_of
 
 DAY = datetime(2026, 9, 7)
@@ -92,3 +93,25 @@ def test_messages_are_numbered_without_being_held(spark, small, workspace, monke
     all_jobs()[name](spark, small, workspace)
     assert len(held) == 1 and "msg_value" not in held[0]
     assert sorted(rows_of(topics[0].log().select("msg_offset"))) == [(n,) for n in range(180)]
+
+
+@pytest.fixture
+def few_rows_per_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.clareira.task.rows", 5)
+    return session
+
+
+def test_a_long_log_is_copied_by_more_tasks(few_rows_per_task, small, tmp_path, monkeypatch):
+    session, tasks = few_rows_per_task, []
+    session.conf.set(ordered.BLOCK_ROWS_SETTING, 2)
+
+    def holding(rows, **options):
+        tasks.append(rows.rdd.getNumPartitions())
+        return execution.cached(rows, **options)
+
+    monkeypatch.setattr(partitions, "cached", holding)
+    places = partitions.repartition_topic(session, small, Workspace(session, tmp_path))
+    assert_same_rows(rows_of(places), expected_by_sql("repartition_topic", small).rows)
+    assert tasks[0] >= 40
+    assert len(list(tmp_path.glob("tables/topic_dados_by_key/*/*/*/*.parquet"))) > 20
