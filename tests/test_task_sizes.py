@@ -33,6 +33,7 @@ PUBLISHING_JOBS = [
     "staging_to_store",
     "publish_replaced_csv",
     "scrape_and_publish",
+    "csv_to_messages",
 ]
 
 
