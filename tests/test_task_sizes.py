@@ -34,6 +34,7 @@ PUBLISHING_JOBS = [
     "publish_replaced_csv",
     "scrape_and_publish",
     "csv_to_messages",
+    "stream_publish",
 ]
 
 
