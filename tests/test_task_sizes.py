@@ -35,6 +35,7 @@ PUBLISHING_JOBS = [
     "scrape_and_publish",
     "csv_to_messages",
     "stream_publish",
+    "publish_and_report_any_layout",
 ]
 
 
