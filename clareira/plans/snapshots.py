@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clareira.execution import tasks_for
 from clareira.layout import AMAZON, SNAPSHOT, STAGED_ROW
 from clareira.operators import history, quality, reports, reshape, rollups, snapshots, store
 from clareira.sources.datasets import read_dataset
@@ -40,7 +41,10 @@ def clean_and_type(spark: SparkSession, data_dir: str, out: Output = None) -> Da
 
 def unpivot_states(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:
     """The staged rows as a long table, stored in a folder per state so one can be read alone."""
-    long = reshape.unpivot_states(snapshots.marked_rows(_staged(spark, data_dir)))
+    staged = _staged(spark, data_dir)
+    # A task sorts its long rows by state to write them, so those set the number of tasks.
+    tasks = tasks_for(spark, staged.count() * len(AMAZON.states))
+    long = reshape.unpivot_states(snapshots.marked_rows(staged.repartition(tasks, *STAGED_ROW)))
     long = long.select(*STAGED_ROW, *AMAZON.record_fields, "is_footer")
     return Workspace.of(spark, out).save(long, "long_rows", partition_by=[AMAZON.state_field])
 

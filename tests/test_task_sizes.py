@@ -3,6 +3,7 @@
 import re
 import tracemalloc
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -118,3 +119,9 @@ def test_a_long_log_is_copied_by_more_tasks(few_rows_per_task, small, tmp_path,
     assert_same_rows(rows_of(places), expected_by_sql("repartition_topic", small).rows)
     assert tasks[0] >= 40
     assert len(list(tmp_path.glob("tables/topic_dados_by_key/*/*/*/*.parquet"))) > 20
+
+
+def test_a_long_table_is_sorted_by_more_tasks(few_rows_per_task, small, tmp_path):
+    long = all_jobs()["unpivot_states"](few_rows_per_task, small, str(tmp_path))
+    assert_same_rows(rows_of(long), expected_by_sql("unpivot_states", small).rows)
+    assert len(list(Path(tmp_path, "long_rows", "estado=acre").glob("*.parquet"))) > 10
