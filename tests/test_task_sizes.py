@@ -26,6 +26,7 @@ PAGE_JOBS = [
     "page_header_changes",
     "classify_pages",
     "extract_html_table",
+    "cell_text",
 ]
 PUBLISHING_JOBS = [
     "daily_chain_to_store",
