@@ -12,6 +12,11 @@ from clareira.functions.cells import Cell, column
 
 # The printable characters of ASCII and Latin-1, which are all that most texts hold.
 _COMMON = r" -~\xA1-\xAC\xAE-\xFF"
+# Those that need no escape, one by one: the JVM then looks a character up in a table, where it
+# would try ranges in turn.
+_UNESCAPED = "".join(
+    rf"\x{code:02X}" for code in range(256) if chr(code).isprintable() and chr(code) not in "'\\"
+)
 _SHORT_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
 
 _PLAIN_TEXT = r"[^'\\]*+"
@@ -29,7 +34,7 @@ def python_literal(text: Cell) -> Column:
     spelled_out = F.array_join(F.transform(pieces, _escape_piece), "")
     return (
         F.when(text.isNull(), "None")
-        .when(text.rlike(rf"['\\[^{_COMMON}]]"), F.concat(quote, spelled_out, quote))
+        .when(~text.rlike(rf"\A[{_UNESCAPED}]*+\z"), F.concat(quote, spelled_out, quote))
         .otherwise(F.concat(F.lit("'"), text, F.lit("'")))
     )
 
