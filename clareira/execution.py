@@ -14,6 +14,9 @@ from clareira.sources.folders import temporary_folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 TASK_ROWS_SETTING = "spark.clareira.task.rows"
 
+# A page or a CSV file holds a whole table, so it counts as this many rows when tasks are sized.
+TABLE_ROWS = 250
+
 _DEFAULT_TASK_ROWS = 500_000
 
 # Lets Spark merge the small partitions of a cached result, each of which would become a file.
@@ -91,15 +94,19 @@ def cached(rows: DataFrame, fill: bool = True) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Repartition a small scan over all cores, ahead of heavy parsing.
+    """Repartition a small scan of pages or files over all cores, ahead of heavy parsing.
 
     Spark cuts a small input into about one split per core, but all of a Parquet row group falls
-    to one of them. Larger inputs are returned as they are and pay for no shuffle. A stream has no
-    splits to count, so pass a batch ``scan`` of the same files along with it.
+    to one of them. Such a scan may still unpack to gigabytes, so the tasks follow its rows, which
+    also keeps the batches short that a Python worker holds. Larger inputs are returned as they
+    are and pay for no shuffle. If ``rows`` are a stream or costly to count, pass a plain batch
+    ``scan`` of the same files along with them.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows if splits > 2 * cores else rows.repartition(cores)
+    spark, scan = rows.sparkSession, rows if scan is None else scan
+    cores = spark.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() > 2 * cores:
+        return rows
+    return rows.repartition(max(cores, _tasks_needed(spark, scan.count() * TABLE_ROWS)))
 
 
 def task_count(spark: SparkSession) -> int:
@@ -113,5 +120,8 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
 
     Their number grows with the rows, so that each gets about ``spark.clareira.task.rows`` at most.
     """
-    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, None) or _DEFAULT_TASK_ROWS)
-    return max(task_count(spark), math.ceil(rows / task_rows))
+    return max(task_count(spark), _tasks_needed(spark, rows))
+
+
+def _tasks_needed(spark: SparkSession, rows: int) -> int:
+    return math.ceil(rows / int(spark.conf.get(TASK_ROWS_SETTING, None) or _DEFAULT_TASK_ROWS))

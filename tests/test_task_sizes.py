@@ -15,6 +15,7 @@ from clareira.functions import html
 from clareira.jobs import all_jobs
 from clareira.layout import AMAZON
 from clareira.operators import ordered
+from clareira.operators import pages as page_steps
 from clareira.sources.topics import FolderTopic
 from clareira.streaming import partitions
 from tests.helpers import assert_same_rows, expected_by_sql, rows_of, write_datasets
@@ -39,6 +40,9 @@ PUBLISHING_JOBS = [
     "stream_publish",
     "publish_and_report_any_layout",
 ]
+SPREAD_PAGE_JOBS = {
+    "page_header_changes": 199,
+}
 
 
 def page(rows):
@@ -126,3 +130,38 @@ def test_a_long_table_is_sorted_by_more_tasks(few_rows_per_task, small, tmp_path
     long = all_jobs()["unpivot_states"](few_rows_per_task, small, str(tmp_path))
     assert_same_rows(rows_of(long), expected_by_sql("unpivot_states", small).rows)
     assert len(list(Path(tmp_path, "long_rows", "estado=acre").glob("*.parquet"))) > 10
+
+
+@pytest.fixture(scope="module")
+def many(tmp_path_factory):
+    """200 tables of one row each, in every form. No two pages have the same header."""
+    rows = {number: [str(1800 + number), *"123456789", "45"] for number in range(200)}
+    header = ",".join(AMAZON.columns)
+    datasets = {
+        "page_fetches": [
+            (n, 7, "http://example.invalid", DAY, 200, None, page([[str(n)], cells]), None)
+            for n, cells in rows.items()
+        ],
+        "csv_files": [(n, n, DAY, f"{header}\n{','.join(cells)}") for n, cells in rows.items()],
+        "staged_rows": [(7, DAY, n, *cells) for n, cells in rows.items()],
+    }
+    return write_datasets(tmp_path_factory.mktemp("many"), datasets)
+
+
+@pytest.fixture
+def five_tables_per_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.clareira.task.rows", 1_250)
+    return session
+
+
+def rows_per_task(rows):
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize(("name", "rows"), SPREAD_PAGE_JOBS.items())
+def test_more_pages_go_to_more_tasks(five_tables_per_task, many, monkeypatch, name, rows):
+    dealt, parse = [], page_steps.parse_pages
+    monkeypatch.setattr(page_steps, "parse_pages", lambda f: dealt.append(f) or parse(f))
+    assert len(rows_of(all_jobs()[name](five_tables_per_task, many))) == rows
+    assert rows_per_task(dealt[0]) == [5] * 40
