@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clareira.execution import materialize, spread, task_count
+from clareira.execution import materialize, spread, task_count, tasks_for
 from clareira.functions.csv_text import first_record, split_fields
 from clareira.layout import AMAZON, SNAPSHOT, SOURCE, STAGED_ROW
 from clareira.operators import csv_files
@@ -86,6 +86,13 @@ def export_snapshot_csv(spark: SparkSession, data_dir: str, out: Output = None)
     return read_source_files(dated.select(*SNAPSHOT, "records"), folder)
 
 
+def distinct_staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """The staged rows without their repeats, and the number of tasks that sorting them takes."""
+    staged = read_dataset(spark, data_dir, "staged_rows")
+    tasks = tasks_for(spark, staged.count())
+    return staged.repartition(tasks, *STAGED_ROW).distinct(), tasks
+
+
 def export_ordered_csv(
     spark: SparkSession, data_dir: str, out: Output = None, order: Sequence[str] = STAGED_ROW
 ) -> DataFrame:
@@ -93,8 +100,9 @@ def export_ordered_csv(
 
     Repeated rows count once. Each record comes back exactly as written, numbered across the parts.
     """
-    rows = read_dataset(spark, data_dir, "staged_rows").distinct()
-    return read_parts(spark, export_csv(rows, Workspace.of(spark, out).path("staged_csv"), order))
+    rows, parts = distinct_staged(spark, data_dir)
+    folder = Workspace.of(spark, out).path("staged_csv")
+    return read_parts(spark, export_csv(rows, folder, order, parts))
 
 
 def copy_staging(staging: Staging, workspace: Workspace) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clareira.layout import SOURCE
-from clareira.session import temporary_settings
 from clareira.sources.csv_splits import scan_lines, split_records
 
 SOURCE_SETTING = "spark.clareira.landing.source"
@@ -62,8 +61,7 @@ def large_file_records(
     scan = scan_lines(spark, path, **_CSV_FILES).where(is_large)
     if scan.isEmpty():
         return None
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
-        return split_records(scan, _identity(spark), of_header)
+    return split_records(scan, _identity(spark), of_header, split_bytes)
 
 
 def watch_landing_folder(

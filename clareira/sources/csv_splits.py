@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clareira.execution import materialize
 from clareira.functions.csv_text import ends_in_quotes
+from clareira.session import temporary_settings
 
 _STARTS = ("outside", "inside")
 _BYTE_ORDER_MARK_BYTES = 3
@@ -53,8 +54,13 @@ def _pick(both: str, is_inside: Column) -> Column:
 
 
 def _count_within_splits(scan: DataFrame, file: Sequence[Column]) -> DataFrame:
-    """Each line with how it ``begins`` and ``ends`` and the records ``started``, both ways."""
-    lines = scan.select(
+    """Each line with how it ``begins`` and ``ends`` and the records ``started``, both ways.
+
+    The windows get one task for each of the scan's, so what a task sorts does not grow with the
+    files. Hashing the splits would heap several on one task, and leave others idle.
+    """
+    scanned = scan.select(
+        F.spark_partition_id().alias("task"),
         F.struct(*file).alias("file"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -62,11 +68,13 @@ def _count_within_splits(scan: DataFrame, file: Sequence[Column]) -> DataFrame:
         F.col("value").alias("line"),
         _both_ways(lambda start: ends_in_quotes("value", start == "inside")).alias("ends"),
     )
-    in_split, begins = Window.partitionBy("file", "split").orderBy("line_no"), F.col("begins")
-    is_empty = F.col("line").isin("", "\r")
+    lines = scanned.repartitionById(max(scan.rdd.getNumPartitions(), 1), "task")
+    in_split = Window.partitionBy("task", "file", "split").orderBy("line_no")
+    begins, is_empty = F.col("begins"), F.col("line").isin("", "\r")
     started = _both_ways(lambda start: F.count_if(~begins[start] & ~is_empty).over(in_split))
     ends = _both_ways(lambda start: _pick("ends", begins[start]))
-    return _follow_quotes(lines, in_split).withColumns({"started": started, "ends": ends})
+    counted = _follow_quotes(lines, in_split).withColumns({"started": started, "ends": ends})
+    return counted.drop("task")
 
 
 def _place_splits(lines: DataFrame) -> DataFrame:
@@ -107,16 +115,22 @@ def _assemble(lines: DataFrame, splits: DataFrame, *carried: str) -> DataFrame:
 
 
 def split_records(
-    scan: DataFrame, file: Sequence[Column], of_header: Callable[[Column], Column] | None = None
+    scan: DataFrame,
+    file: Sequence[Column],
+    of_header: Callable[[Column], Column] | None = None,
+    split_bytes: int | None = None,
 ) -> DataFrame:
     """Each ``record`` after the header, as it is written, with ``row_no`` and ``last_row_no``.
 
     ``scan`` comes from :func:`scan_lines`, and the ``file`` columns, made of its ``_metadata``,
     tell the files apart. If ``of_header`` is given, ``header`` is what it makes of the file's first
     record, which it is shown once. The records are those of the file read whole, but that a byte
-    order mark at its start and a lone CR at its end are dropped. The lines are scanned at once.
+    order mark at its start and a lone CR at its end are dropped. The lines are scanned at once, in
+    splits of ``split_bytes`` unless the session has chosen a size.
     """
-    lines = materialize(_count_within_splits(scan, file))
+    size = {} if split_bytes is None else {"spark.sql.files.maxPartitionBytes": str(split_bytes)}
+    with temporary_settings(scan.sparkSession, size):
+        lines = materialize(_count_within_splits(scan, file))
     splits, carried = materialize(_place_splits(lines)), []
     if of_header:
         first_lines = lines.where((F.col("started.outside") <= 1) | (F.col("started.inside") <= 1))

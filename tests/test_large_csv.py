@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clareira.plans import files
+from clareira.sources import csv_splits
 from clareira.sources.csv_exports import current_export, export_csv, read_parts, write_csv
 from tests import awkward
 from tests.helpers import rows_of
@@ -85,3 +86,24 @@ def test_a_rerun_replaces_the_export_unless_it_fails(spark, tmp_path):
     assert "".join(current()).replace("id\r\n", "") == '""\r\n1\r\n'
     with pytest.raises(FileExistsError):
         write_csv(spark.range(1), path)
+
+
+def test_no_task_sorts_the_lines_of_several_splits(spark, tmp_path, monkeypatch):
+    (tmp_path / "csv_files").mkdir()
+    body = "".join(f"{number},{number}\n" for number in range(1_000, 3_000))
+    (tmp_path / "csv_files" / "7.csv").write_text(f"ano,acre\n{body}")
+    splits_per_task, materialize = [], csv_splits.materialize
+
+    def counting(rows):
+        written = materialize(rows)
+        if "line" in rows.columns:
+            tasks = written.groupBy("_metadata.file_name").agg(F.count_distinct("split"))
+            splits_per_task.extend(splits for _, splits in tasks.collect())
+        return written
+
+    monkeypatch.setattr(csv_splits, "materialize", counting)
+    records = files.read_csv_fixed(spark.newSession(), str(tmp_path), split_bytes=501)
+    assert dict(rows_of(records.select("row_no", "ano"))) == {
+        row_no: str(999 + row_no) for row_no in range(1, 2_001)
+    }
+    assert splits_per_task == [1] * 40
