@@ -42,6 +42,7 @@ PUBLISHING_JOBS = [
 ]
 SPREAD_PAGE_JOBS = {
     "page_header_changes": 199,
+    "classify_pages": 200,
 }
 
 
