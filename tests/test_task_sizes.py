@@ -43,6 +43,7 @@ PUBLISHING_JOBS = [
 SPREAD_PAGE_JOBS = {
     "page_header_changes": 199,
     "classify_pages": 200,
+    "extract_html_table": 400,
 }
 
 
