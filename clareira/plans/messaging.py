@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clareira.execution import cached, spread
+from clareira.execution import cached, spread, tasks_for
 from clareira.layout import AMAZON, SOURCE, STAGED_ROW, Layout
 from clareira.operators import csv_files, messages, reports, traffic
 from clareira.operators.csv_files import HeaderNames
@@ -94,12 +94,13 @@ def publish_and_report_any_layout(
 def publish_staged(
     staged: DataFrame, topic: Topic, style: messages.Style, layout: Layout = AMAZON
 ) -> None:
-    """Publish one message per distinct staged row and state."""
+    """Publish one message per distinct staged row and state, by more tasks the more there are."""
 
     def render(rows: DataFrame) -> DataFrame:
         return messages.to_messages(unpivot_states(rows, layout), style, layout)
 
-    topic.publish_new(distinct_rows(staged), render)
+    tasks = tasks_for(staged.sparkSession, staged.count() * len(layout.states))
+    topic.publish_new(distinct_rows(staged.repartition(tasks, *STAGED_ROW)), render)
 
 
 def publish_json_messages(spark: SparkSession, data_dir: str, out: Output = None) -> DataFrame:

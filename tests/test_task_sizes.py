@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.util import PythonEvalType
@@ -167,3 +168,19 @@ def test_more_pages_go_to_more_tasks(five_tables_per_task, many, monkeypatch, na
     monkeypatch.setattr(page_steps, "parse_pages", lambda f: dealt.append(f) or parse(f))
     assert len(rows_of(all_jobs()[name](five_tables_per_task, many))) == rows
     assert rows_per_task(dealt[0]) == [5] * 40
+
+
+def offsets_per_task(folder):
+    """Each task that publishes writes one file."""
+    files = folder.glob("topics/*/*/first_offset=*/*.parquet")
+    return sorted(pq.read_table(file)["msg_offset"].to_pylist() for file in files)
+
+
+def test_more_staged_rows_are_sent_by_more_tasks(spark, many, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.clareira.task.rows", 45)
+    stored = all_jobs()["staging_to_store"](session, many, str(tmp_path))
+    assert_same_rows(rows_of(stored), expected_by_sql("staging_to_store", many).rows)
+    written = offsets_per_task(tmp_path)
+    assert sum(written, []) == list(range(1_800))
+    assert max(map(len, written)) <= 3 * 45
