@@ -4,16 +4,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from clareira.execution import cached, task_count
+from clareira.execution import TABLE_ROWS, cached, tasks_for
 from clareira.operators.keyed import range_of
 from clareira.sources.tables import AppendTable
 from clareira.sources.topics import Render, Topic, unchanged
 
 
-def _in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sorted, over a fixed number of tasks: a few units may make very many messages."""
-    dealt = rows.repartitionByRange(task_count(rows.sparkSession), *order)
-    return dealt.sortWithinPartitions(*order)
+def _in_order(rows: DataFrame, order: Sequence[str], tasks: int) -> DataFrame:
+    """Sorted, over ``tasks`` that are never merged: a few units may make very many messages."""
+    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
 
 class Outbox:
@@ -44,20 +43,23 @@ class Outbox:
         count as finished. If no unit is unfinished, nothing is written.
 
         ``render`` runs once to count the messages and once to write them. Whatever it needs from
-        elsewhere is better added to the units by ``load``, which runs once before it.
+        elsewhere is better added to the units by ``load``, which runs once before it. The number
+        of tasks follows that of the unfinished units, so a long backlog makes none of them larger.
         """
         key, earlier = self.finished.schema.names, self.begun.read()
         is_first, pending = not self.begun.version, self.finished.lacking(units.select(*key), key)
         if not is_first and pending.isEmpty():
             return
         pending = self.begun.append(pending)
+        tasks = tasks_for(units.sparkSession, pending.count() * TABLE_ROWS)
         unsent = units if is_first else units.join(pending, key, "left_semi")
         if is_first or pending.join(earlier, list(scope), "left_semi").isEmpty():
-            self.topic.publish(load(_in_order(unsent, order)), render)
+            self.topic.publish(load(_in_order(unsent, order, tasks)), render)
         else:
             sent = self.topic.read().where(range_of(pending, scope[0]))
             with cached(revised(render(load(unsent)), sent), fill=False) as messages:
-                self.topic.publish(_in_order(self.topic.unsent(messages), [*order, "row_no"]))
+                missing = self.topic.unsent(messages)
+                self.topic.publish(_in_order(missing, [*order, "row_no"], tasks))
         if when_sent:
             when_sent(pending)
         self.finished.append(pending)

@@ -46,6 +46,9 @@ SPREAD_PAGE_JOBS = {
     "classify_pages": 200,
     "extract_html_table": 400,
 }
+BACKLOG_JOBS = [
+    "csv_to_messages",
+]
 
 
 def page(rows):
@@ -184,3 +187,13 @@ def test_more_staged_rows_are_sent_by_more_tasks(spark, many, tmp_path):
     written = offsets_per_task(tmp_path)
     assert sum(written, []) == list(range(1_800))
     assert max(map(len, written)) <= 3 * 45
+
+
+@pytest.mark.parametrize("name", BACKLOG_JOBS)
+def test_more_files_are_sent_by_more_tasks_and_in_order(five_tables_per_task, many, tmp_path, name):
+    all_jobs()[name](five_tables_per_task, many, str(tmp_path))
+    written = offsets_per_task(tmp_path)
+    assert sum(written, []) == list(range(1_800))
+    assert max(map(len, written)) <= 2 * 45
+    log = five_tables_per_task.read.parquet(str(tmp_path / "topics"), recursiveFileLookup=True)
+    assert dict(rows_of(log.select("msg_offset", "file_id"))) == {n: n // 9 for n in range(1_800)}
