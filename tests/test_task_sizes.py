@@ -48,6 +48,7 @@ SPREAD_PAGE_JOBS = {
 }
 BACKLOG_JOBS = [
     "csv_to_messages",
+    "stream_publish",
 ]
 
 
