@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clareira.execution import cached, spread, tasks_for
+from clareira.execution import TABLE_ROWS, cached, tasks_for
 from clareira.layout import AMAZON, SOURCE, STAGED_ROW, Layout
 from clareira.operators import csv_files, messages, reports, traffic
 from clareira.operators.csv_files import HeaderNames
@@ -83,11 +83,14 @@ def publish_and_report_any_layout(
     """
     workspace, names = Workspace.of(spark, out), HeaderNames(periods, totals)
     reason = csv_files.reason_not_to_report(names)
-    files = workspace.landed_files(data_dir).withColumn("reason", reason)
+    landed = workspace.landed_files(data_dir)
+    files = landed.withColumn("reason", reason)
     workspace.save(files.where(F.isnotnull("reason")).drop("csv_text"), "unused_files")
     used = files.where(F.isnull("reason")).drop("reason")
     send_files(used, file_outbox(workspace, "publish_any_layout"), names)
-    lines = reports.file_reports(csv_files.located_records(spread(used), names))
+    # Dealt out by their id, the files are summed and numbered in the tasks that parse them.
+    dealt = used.repartition(tasks_for(spark, landed.count() * TABLE_ROWS), "file_id")
+    lines = reports.file_reports(csv_files.located_records(dealt, names))
     return workspace.save(lines, "file_reports")
 
 

@@ -49,6 +49,7 @@ SPREAD_PAGE_JOBS = {
 BACKLOG_JOBS = [
     "csv_to_messages",
     "stream_publish",
+    "publish_and_report_any_layout",
 ]
 
 
@@ -198,3 +199,12 @@ def test_more_files_are_sent_by_more_tasks_and_in_order(five_tables_per_task, ma
     assert max(map(len, written)) <= 2 * 45
     log = five_tables_per_task.read.parquet(str(tmp_path / "topics"), recursiveFileLookup=True)
     assert dict(rows_of(log.select("msg_offset", "file_id"))) == {n: n // 9 for n in range(1_800)}
+
+
+def test_more_files_are_reported_on_by_more_tasks(five_tables_per_task, many, tmp_path):
+    job = all_jobs()["publish_and_report_any_layout"]
+    lines = job(five_tables_per_task, many, str(tmp_path))
+    numbers = [(file, line_no) for file in range(200) for line_no in range(1, 20)]
+    assert sorted(rows_of(lines.select("file_id", "line_no"))) == numbers
+    parts = [pq.read_table(part) for part in tmp_path.glob("file_reports/*.parquet")]
+    assert max(len(part["file_id"].unique()) for part in parts) <= 3 * 5
