@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
 
-from clareira.execution import task_count
+from clareira.execution import tasks_for
 from clareira.functions.csv_text import LINE_END, header_line, render_record
 from clareira.operators.keyed import join_groups
 from clareira.operators.ordered import place_in_partition
@@ -36,8 +36,9 @@ def write_csv(
     """Write ``rows`` to the new folder ``path``, as parts that each start with the header.
 
     With ``order``, the parts read in name order give the rows ascending by those columns. They are
-    cut at sampled values into about ``parts``, by default one per task, so that a busy value of the
-    first column spans several. A table without rows gives one part, with only the header.
+    cut at sampled values into about ``parts``, so that a busy value of the first column spans
+    several. One task sorts each part; by default the rows are counted, and a longer table gets more
+    parts. A table without rows gives one part, with only the header.
     """
     spark, keys = rows.sparkSession, [f"key_{place}" for place in range(len(order))]
     if folders.exists(spark, path):
@@ -50,7 +51,7 @@ def write_csv(
     # A row of nulls comes first and is not written, so the first part always gets its header.
     records = spark.range(1, numPartitions=1).drop("id").unionByName(records, True)
     if order:
-        records = records.repartitionByRange(parts or task_count(spark), *keys)
+        records = records.repartitionByRange(parts or tasks_for(spark, rows.count()), *keys)
         records = records.sortWithinPartitions(*keys)
     header = F.when(place_in_partition() == 0, header_line(rows.columns).removesuffix(LINE_END))
     lines = records.select(F.concat_ws(LINE_END, header, "record").alias("text"))

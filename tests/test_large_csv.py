@@ -107,3 +107,12 @@ def test_no_task_sorts_the_lines_of_several_splits(spark, tmp_path, monkeypatch)
         row_no: str(999 + row_no) for row_no in range(1, 2_001)
     }
     assert splits_per_task == [1] * 40
+
+
+def test_a_longer_table_is_written_in_more_parts(spark, tmp_path):
+    session, path = spark.newSession(), str(tmp_path / "parts")
+    session.conf.set("spark.clareira.task.rows", 5)
+    write_csv(session.range(200), path, ["id"])
+    parts = [part.read_text().split()[1:] for part in sorted(Path(path).glob("*.csv"))]
+    assert sum(parts, []) == [str(number) for number in range(200)]
+    assert max(map(len, parts)) <= 2 * 5
