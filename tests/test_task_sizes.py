@@ -45,6 +45,7 @@ SPREAD_PAGE_JOBS = {
     "page_header_changes": 199,
     "classify_pages": 200,
     "extract_html_table": 400,
+    "cell_text": 2400,
 }
 BACKLOG_JOBS = [
     "csv_to_messages",
