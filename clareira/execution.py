@@ -25,6 +25,9 @@ _MERGE_WHEN_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitionin
 # Once a result is written, nothing reads the shuffle files behind it again.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Shuffles start with this many partitions, of which Spark then merges the small ones.
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 Keep = Callable[[DataFrame], DataFrame]
 
 
@@ -123,5 +126,16 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(task_count(spark), _tasks_needed(spark, rows))
 
 
+@contextmanager
+def shuffled_over(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Let the joins and aggregates that run in a block use ``tasks``, if the session has fewer.
+
+    Repartitioning their inputs would not do: Spark moves a semi or anti join ahead of that.
+    """
+    is_more = tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with temporary_settings(spark, {_FIRST_PARTITIONS: str(tasks)} if is_more else {}):
+        yield
+
+
 def _tasks_needed(spark: SparkSession, rows: int) -> int:
     return math.ceil(rows / int(spark.conf.get(TASK_ROWS_SETTING, None) or _DEFAULT_TASK_ROWS))

@@ -19,6 +19,9 @@ from clareira.workspace import Output, Workspace, read_store
 FILE_HEADERS = f"file_id bigint, {SOURCE} bigint, row_no int"
 STAGED_HEADERS = f"scraped_at timestamp_ntz, {SOURCE} bigint, row_no int"
 
+# A field of a CSV file becomes one message, and takes about this much with its comma.
+_FIELD_BYTES = 8
+
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.on_topic(read_dataset(spark, data_dir, "topic_messages"))
@@ -33,7 +36,9 @@ def send_files(
         sendable = unsent.where(csv_files.can_publish(names))
         return messages.to_messages(csv_files.long_records(sendable, names, layout), "dict", layout)
 
-    outbox.send(files, render, csv_files.ARRIVAL, ["file_id"])
+    fields = F.ceil(F.octet_length("csv_text") / _FIELD_BYTES)
+    size = F.greatest(fields, F.lit(TABLE_ROWS))
+    outbox.send(files, render, csv_files.ARRIVAL, ["file_id"], size=size)
 
 
 def file_outbox(workspace: Workspace, job: str) -> Outbox:

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from clareira.execution import TABLE_ROWS, cached, tasks_for
+from clareira.execution import TABLE_ROWS, cached, shuffled_over, tasks_for
 from clareira.operators.keyed import range_of
 from clareira.sources.tables import AppendTable
 from clareira.sources.topics import Render, Topic, unchanged
@@ -34,6 +35,7 @@ class Outbox:
         when_sent: Callable[[DataFrame], None] | None = None,
         revised: Callable[[DataFrame, DataFrame], DataFrame] = lambda messages, _: messages,
         load: Callable[[DataFrame], DataFrame] = unchanged,
+        size: Column | int = TABLE_ROWS,
     ) -> None:
         """Publish the messages that ``render`` makes of the unfinished ``units``, in ``order``.
 
@@ -43,23 +45,28 @@ class Outbox:
         count as finished. If no unit is unfinished, nothing is written.
 
         ``render`` runs once to count the messages and once to write them. Whatever it needs from
-        elsewhere is better added to the units by ``load``, which runs once before it. The number
-        of tasks follows that of the unfinished units, so a long backlog makes none of them larger.
+        elsewhere is better added to the units by ``load``, which runs once before it. ``size`` is
+        about how many messages a unit makes. The number of tasks follows its sum over the
+        unfinished units, on a retry too, so a long backlog makes none of them larger.
         """
         key, earlier = self.finished.schema.names, self.begun.read()
         is_first, pending = not self.begun.version, self.finished.lacking(units.select(*key), key)
         if not is_first and pending.isEmpty():
             return
-        pending = self.begun.append(pending)
-        tasks = tasks_for(units.sparkSession, pending.count() * TABLE_ROWS)
-        unsent = units if is_first else units.join(pending, key, "left_semi")
-        if is_first or pending.join(earlier, list(scope), "left_semi").isEmpty():
-            self.topic.publish(load(_in_order(unsent, order, tasks)), render)
-        else:
-            sent = self.topic.read().where(range_of(pending, scope[0]))
-            with cached(revised(render(load(unsent)), sent), fill=False) as messages:
-                missing = self.topic.unsent(messages)
-                self.topic.publish(_in_order(missing, [*order, "row_no"], tasks))
+        pending, spark = self.begun.append(pending), units.sparkSession
+        sizes = units.select(*key, F.lit(size).alias("_size"))
+        in_all = (sizes if is_first else sizes.join(pending, key)).agg(F.sum("_size")).first()[0]
+        tasks = tasks_for(spark, in_all or 0)
+        with shuffled_over(spark, tasks):
+            unsent = units if is_first else units.join(pending, key, "left_semi")
+            loaded = load(_in_order(unsent, order, tasks))
+            if is_first or pending.join(earlier, list(scope), "left_semi").isEmpty():
+                self.topic.publish(loaded, render)
+            else:
+                sent = self.topic.read().where(range_of(pending, scope[0]))
+                with cached(revised(render(loaded), sent), fill=False) as messages:
+                    missing = self.topic.unsent(messages)
+                    self.topic.publish(_in_order(missing, [*order, "row_no"], tasks))
         if when_sent:
             when_sent(pending)
         self.finished.append(pending)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.util import PythonEvalType
 
@@ -17,6 +18,7 @@ from clareira.jobs import all_jobs
 from clareira.layout import AMAZON
 from clareira.operators import ordered
 from clareira.operators import pages as page_steps
+from clareira.sources import outbox
 from clareira.sources.topics import FolderTopic
 from clareira.streaming import partitions
 from tests.helpers import assert_same_rows, expected_by_sql, rows_of, write_datasets
@@ -233,6 +235,49 @@ def test_more_files_are_sent_by_more_tasks_and_in_order(five_tables_per_task, ma
     assert dict(rows_of(log.select("msg_offset", "file_id"))) == {n: n // 9 for n in range(1_800)}
 
 
+def test_longer_files_are_sent_by_more_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.clareira.task.rows", 10_000)
+    text = "\n".join([",".join(AMAZON.columns), *[",".join(["1234567"] * 11)] * 500])
+    data = write_datasets(tmp_path / "in", {"csv_files": [(n, n, DAY, text) for n in range(80)]})
+    all_jobs()["stream_publish"](session, data, str(tmp_path / "out"))
+    written = offsets_per_task(tmp_path / "out")
+    assert sum(written, []) == list(range(80 * 500 * 9))
+    assert max(map(len, written)) <= 10_000
+
+
+def test_a_stopped_backlog_is_resumed_by_as_many_tasks(
+    five_tables_per_task, many, tmp_path, monkeypatch
+):
+    session, job, held, compared = five_tables_per_task, all_jobs()["stream_publish"], [], []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    publish, unsent = FolderTopic.publish, FolderTopic.unsent
+
+    def stop_halfway(topic, files, render):
+        publish(topic, files.where("file_id < 100"), render)
+        raise RuntimeError("stopped halfway")
+
+    def holding(rows, **options):
+        held.append(rows_per_task(rows))
+        return execution.cached(rows, **options)
+
+    def comparing(topic, messages):
+        missing = unsent(topic, messages)
+        compared.extend(re.findall(r"hashpartitioning\(.*msg_key.*, (\d+)\)", plan_of(missing)))
+        return missing
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="halfway"):
+        patch.setattr(FolderTopic, "publish", stop_halfway)
+        job(session, many, str(tmp_path))
+    monkeypatch.setattr(outbox, "cached", holding)
+    monkeypatch.setattr(FolderTopic, "unsent", comparing)
+    sent = job(session, many, str(tmp_path))
+    assert sorted(rows_of(sent.select("file_id"))) == [(n // 9,) for n in range(1_800)]
+    assert sum(offsets_per_task(tmp_path), []) == list(range(1_800))
+    assert max(held[0]) <= 2 * 45
+    assert compared == ["40", "40"]
+
+
 def test_more_files_are_reported_on_by_more_tasks(five_tables_per_task, many, tmp_path):
     job = all_jobs()["publish_and_report_any_layout"]
     lines = job(five_tables_per_task, many, str(tmp_path))
