daily_chain_to_store: drop the consumer's extra scans

Symptom: Each batch of the topic was read and decoded twice, for its rejects and for its cells, and the keyed table was scanned to fill gaps in rows that had none.
Evidence: the profiler at ten times sf0.1: two scans of 5,316,912 messages in the consumer; 18,490,482 rows read in all, 55 exchanges, 13 sort-merge joins, 461 MB shuffled, 4,910 CPU seconds a GB.
Fix: One aggregate gathers the cells and the records without a key, and only rows that lack a cell are looked up in the table. stream_upsert shares that lookup.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2857 -> 1887 s, shuffle 5.15 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 22.51 -> 22.93 GB, longest task 36 -> 25 s, peak JVM execution memory of a task 705 -> 738 MB; at 6 GB of input CPU 12026 -> 8820 s, shuffle 28.49 -> 26.38 GB, spill 0.40 -> 0.39 GB, read 130.97 -> 131.31 GB, longest task 80 -> 62 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2492 -> 2388 s, shuffle 5.14 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 21.06 -> 21.25 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -22,17 +22,21 @@ from clareira.streaming.runner import drain, each_batch, message_stream
 from clareira.workspace import Output, Workspace
 
 
-def newest_cells(order: Sequence[str], layout: Layout) -> list[Column]:
+def newest_cells(order: Sequence[str], layout: Layout, by_place: bool = False) -> list[Column]:
     """Aggregates that gather long records into a wide row of (``order``, ``text``) structs.
 
-    A measure that was never sent is null, unlike one that was sent empty.
+    A measure that was never sent is null, unlike one that was sent empty. With ``by_place``, the
+    records give their state by its place in the layout, from 1, which is less to sort than a name.
     """
 
     def versioned(text: str) -> Column:
         return F.struct(*order, F.col(text).alias("text"))
 
     named, value = F.col(layout.state_field), versioned(layout.value_field)
-    states = [F.max(F.when(named == state, value)).alias(state) for state in layout.states]
+    states = [
+        F.max(F.when(named == (place if by_place else state), value)).alias(state)
+        for place, state in enumerate(layout.states, start=1)
+    ]
     return [*states, F.max(versioned(layout.total)).alias(layout.total)]
 
 
@@ -44,9 +48,11 @@ def _versions_of(cells: DataFrame, layout: Layout) -> DataFrame:
 def _store_cells(cells: DataFrame, table: KeyedTable, tag: str, layout: Layout) -> None:
     """Clean and write the raw ``cells`` that are not null.
 
-    Every other cell keeps what the table holds, whoever wrote it.
+    Every other cell keeps what the table holds, whoever wrote it. A whole row needs nothing of the
+    stored one, and is not looked up.
     """
-    stored = table.matching(cells.select(*table.key))
+    has_gap = F.array_contains(F.array(*map(F.isnull, layout.measures)), True)
+    stored = table.matching(cells.where(has_gap).select(*table.key))
     old = stored.select(*table.key, F.struct(*layout.measures).alias("old"))
     texts = {
         name: F.when(F.isnull(name), F.col("old")[name]).otherwise(clean(empty_to_null(name)))
@@ -124,19 +130,32 @@ def merge_runs(
     """
     records = messages.from_messages(stream.where(F.isnotnull("run_day")), layout=layout)
 
-    def cells_of(batch: DataFrame) -> DataFrame:
-        keyed = batch.where(store.has_key(layout)).withColumn(layout.period, clean(layout.period))
-        cells = newest_cells(["run_day", *scraping.ATTEMPT, "row_no"], layout)
-        return keyed.groupBy(*layout.key).agg(*cells, F.count("*").alias("messages"))
-
-    schema = _versions_of(cells_of(records), layout).schema
+    def gather(batch: DataFrame) -> DataFrame:
+        place = F.array_position(F.lit(list(layout.states)), F.col(layout.state_field))
+        # A record without a key is a group of its own, so the batch is read and decoded only once.
+        marked = batch.withColumns(
+            {
+                "keyless_record": F.when(~store.has_key(layout), F.struct(*records.columns)),
+                layout.period: clean(layout.period),
+                layout.state_field: place,
+            }
+        )
+        cells = newest_cells(["run_day", *scraping.ATTEMPT, "row_no"], layout, by_place=True)
+        groups = marked.groupBy(*layout.key, "keyless_record")
+        return groups.agg(*cells, F.count("*").alias("messages"))
+
+    def cells_of(gathered: DataFrame) -> DataFrame:
+        return gathered.where(F.isnull("keyless_record")).drop("keyless_record")
+
+    schema = _versions_of(cells_of(gather(records)), layout).schema
     runs = workspace.keyed_table(workspace.beside_store("runs"), schema, layout.key)
     rejected = workspace.append_table("rejected_run_records", records.schema)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        rejected.append(store.keyless(batch, layout), tag)
-        with cached(cells_of(batch), fill=False) as cells:
-            _store_newer_cells(cells, runs, table, tag, layout)
+        with cached(gather(batch), fill=False) as gathered:
+            copies = F.array_repeat("keyless_record", F.col("messages").cast("int"))
+            rejected.append(store.keyless(gathered, layout).select(F.inline(copies)), tag)
+            _store_newer_cells(cells_of(gathered), runs, table, tag, layout)
 
     drain(workspace.spark, each_batch(records, workspace.checkpoint("merge_runs"), handle))
     return runs
