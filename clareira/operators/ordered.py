repartition_topic: hold fewer payloads in each task

Symptom: On a long log, the tasks that number and write the messages spilled their payloads to disk.
Evidence: Tasks were sized by the count of messages alone, and a join sent all payloads through six tasks. the profiler at ten times sf0.1: 302 MB in the largest task, 443 MB shuffled, executor peak 1,676 MB, no spill yet. Spark's event log at 60 times: 405 MB in a task, 583 MB spilled.
Fix: Tasks and blocks follow the bytes of the messages. Block boundaries are broadcast while there are at most 100,000, so rows are not shuffled to meet them; all jobs that work in blocks share that step.
Effect: at 1 GB of input CPU 983 -> 1094 s, shuffle 4.82 -> 3.34 GB, spill 0.05 -> 0.00 GB, read 25.37 -> 25.60 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 772 -> 202 MB; at 6 GB of input CPU 4844 -> 5025 s, shuffle 30.66 -> 21.82 GB, spill 19.11 -> 9.56 GB, read 152.79 -> 148.35 GB, longest task 71 -> 10 s, peak JVM execution memory of a task 1913 -> 906 MB; with hot keys, at 1 GB of input CPU 910 -> 1253 s, shuffle 4.84 -> 3.35 GB, spill 0.07 -> 0.00 GB, read 25.47 -> 25.61 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 772 -> 202 MB.

@@ -25,6 +25,8 @@ from clareira.operators.keyed import join_groups
 BLOCK_ROWS_SETTING = "spark.clareira.ordered.blockRows"
 
 _DEFAULT_BLOCK_ROWS = 1_000_000
+# So many cuts take a few megabytes.
+_MOST_BROADCAST_CUTS = 100_000
 
 
 class Running(NamedTuple):
@@ -51,6 +53,7 @@ def _cut(
     order: Sequence[str],
     like: DataFrame | None,
     block_rows: int = _DEFAULT_BLOCK_ROWS,
+    weight: float = 1,
 ) -> tuple[DataFrame | None, int]:
     """The rows :func:`in_blocks`, and the tasks that their windows need, going by the cuts."""
     block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, None) or block_rows)
@@ -60,6 +63,9 @@ def _cut(
     place = F.struct(*order)
     cuts = chosen.groupBy(*key).agg(F.sort_array(F.collect_set(place)).alias("_cuts"))
     most, in_all = cuts.agg(F.max(F.size("_cuts")), F.sum(F.size("_cuts"))).first()
+    if in_all <= _MOST_BROADCAST_CUTS:
+        # Spark itself would find the cuts small only after it had shuffled all rows by key.
+        cuts = F.broadcast(cuts)
     block = F.col("_block")
     placed = join_groups(rows, cuts, key, "left").withColumn("_block", F.lit(0))
     # A binary search for the number of cuts up to the row, unrolled so that it is compiled. Never
@@ -68,7 +74,7 @@ def _cut(
         is_past = F.get("_cuts", block + step - 1) <= place
         placed = placed.withColumn("_block", F.when(is_past, block + step).otherwise(block))
     blocks = placed.select(*rows.columns, "_block", F.isnotnull("_cuts").alias("_is_cut"))
-    return blocks, tasks_for(rows.sparkSession, in_all * block_rows)
+    return blocks, tasks_for(rows.sparkSession, round(in_all * block_rows * weight))
 
 
 def changes(
@@ -105,15 +111,17 @@ def with_running(
     order: Sequence[str],
     like: DataFrame | None = None,
     block_rows: int = _DEFAULT_BLOCK_ROWS,
+    weight: float = 1,
     **columns: Running,
 ) -> DataFrame:
     """Add running ``columns`` within each group of ``key``, taken in ascending ``order``.
 
     The second window runs over the blocks' subtotals, and a join adds its result to each row's.
     The largest block has several times ``block_rows``, so give a lower number for wide rows.
+    When tasks are sized, each row counts as ``weight`` ordinary ones.
     """
     values = {name: column(running.value) for name, running in columns.items()}
-    blocks, tasks = _cut(rows, key, order, like, block_rows)
+    blocks, tasks = _cut(rows, key, order, like, block_rows, weight)
     if blocks is None:
         return _fold(rows.withColumns(values), key, order, columns)
     prepared, group = blocks.withColumns(values), [*key, "_block"]

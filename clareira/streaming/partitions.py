@@ -1,5 +1,6 @@
 """Copying a topic into one that is partitioned by key, for consumers that read in parallel."""
 
+import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,25 @@ from clareira.workspace import Output, Workspace
 PARTITION = "partition_no"
 OFFSET = "partition_offset"
 
-# A block is sorted with its payloads, twice: to be numbered, and to be written by folder.
-_BLOCK_MESSAGES = 100_000
+# About what an ordinary row takes in a sort, as does a message without its key and payload.
+_ROW_BYTES = 100
+# Blocks vary in length, so a task gets about ten of them. This too is in ordinary rows.
+_BLOCK_ROWS = 50_000
+
+
+def _weigh(batch: DataFrame) -> tuple[int, float]:
+    """The number of messages, and how many ordinary rows' worth of memory the mean one takes."""
+    size = sum(F.nvl(F.octet_length(name), F.lit(0)) for name in ("msg_key", "msg_value"))
+    count, mean_bytes = batch.agg(F.count("*"), F.avg(size)).first()
+    return count, 1 + (mean_bytes or 0) / _ROW_BYTES
+
+
+def _with_earlier(fresh: DataFrame, routed: DataFrame, weight: float) -> DataFrame:
+    """Add the number of ``earlier`` messages of the same partition; null for the first."""
+    # A task holds its messages twice: sorted to be numbered, and again to be written by folder.
+    held, earlier = 2 * weight, Running(F.sum, F.lit(1))
+    block = math.ceil(_BLOCK_ROWS / held)
+    return with_running(fresh, [PARTITION], ["msg_offset"], routed, block, held, earlier=earlier)
 
 
 def copy_by_key(stream: DataFrame, workspace: Workspace, target: str, partitions: int) -> OffsetLog:
@@ -40,13 +58,12 @@ def copy_by_key(stream: DataFrame, workspace: Workspace, target: str, partitions
         if ends.find(tag):
             return
         starts = ends.read(ends.version)
-        once = batch.repartition(tasks_for(workspace.spark, batch.count()), "msg_offset").distinct()
+        count, weight = _weigh(batch)
+        tasks = tasks_for(workspace.spark, round(count * weight))
+        once = batch.repartition(tasks, "msg_offset").distinct()
         routed = once.withColumn(PARTITION, partition_of("msg_key", partitions))
         with cached(routed, fill=False):
-            fresh, earlier = log.lacking(routed, ["msg_offset"]), Running(F.sum, F.lit(1))
-            counted = with_running(
-                fresh, [PARTITION], ["msg_offset"], routed, _BLOCK_MESSAGES, earlier=earlier
-            )
+            counted = _with_earlier(log.lacking(routed, ["msg_offset"]), routed, weight)
             address = {"topic": F.lit(target), OFFSET: F.col("next") + F.nvl("earlier", F.lit(0))}
             placed = counted.join(F.broadcast(starts), PARTITION).withColumns(address)
             added = log.append(placed, tag)

@@ -81,6 +81,16 @@ def test_a_source_whose_rows_share_one_moment_is_cut_into_many_blocks(spark):
     assert len(sizes) > 50 and max(size for _, size in sizes) < 1000
 
 
+@pytest.mark.parametrize("are_few", [True, False])
+def test_rows_are_shuffled_to_meet_their_cuts_only_if_those_are_many(tight, monkeypatch, are_few):
+    tight.conf.set(BLOCK_ROWS_SETTING, 100)
+    if not are_few:
+        monkeypatch.setattr("clareira.operators.ordered._MOST_BROADCAST_CUTS", 10)
+    blocks = in_blocks(skewed_rows(tight), ["key"], ["value"])
+    plan = blocks._jdf.queryExecution().executedPlan().toString()
+    assert ("BroadcastHashJoin" in plan) == are_few
+
+
 @pytest.mark.parametrize(
     "job", ["period_report", "row_history", "late_messages", "retry_outcomes", "snapshot_revisions"]
 )

@@ -1,13 +1,20 @@
 """The topic that is partitioned by key."""
 
+from datetime import datetime
+
+import pyarrow.parquet as pq
 import pytest
 
+from clareira import execution
 from clareira.functions.hashing import murmur2, partition_of
 from clareira.operators.ordered import BLOCK_ROWS_SETTING
+from clareira.streaming import partitions
 from clareira.streaming.partitions import repartition_topic
 from clareira.workspace import Workspace
 from tests import brute_force
-from tests.helpers import assert_same_rows, evaluate, expected_by_sql, rows_of
+from tests.helpers import assert_same_rows, evaluate, expected_by_sql, rows_of, write_datasets
+
+DAY = datetime(2026, 9, 7)
 
 # The signed hashes that Kafka's clients publish for testing other implementations.
 KNOWN_HASHES = {
@@ -39,3 +46,33 @@ def test_partitions_numbered_in_blocks_keep_every_byte_and_their_number(spark, f
     assert_same_rows(rows_of(contents), expected)
     with pytest.raises(ValueError, match="has 6 partitions"):
         repartition_topic(session, data, workspace, "by-state", partitions=7)
+
+
+def test_longer_payloads_are_copied_by_more_tasks(spark, tmp_path, monkeypatch):
+    session, tasks = spark.newSession(), []
+    session.conf.set(execution.TASK_ROWS_SETTING, 25_000)
+
+    def holding(rows, **options):
+        tasks.append(rows.rdd.getNumPartitions())
+        return execution.cached(rows, **options)
+
+    # Made up for the test: few messages, but long ones, and all with the same key.
+    log = [(offset, "dados", 7, DAY, b"para", b"x" * 25_000) for offset in range(2_000)]
+    data = write_datasets(tmp_path / "in", {"topic_messages": log})
+    monkeypatch.setattr(partitions, "cached", holding)
+    copied = repartition_topic(session, data, str(tmp_path / "out"))
+    offsets = rows_of(copied.select("partition_offset", "msg_offset"))
+    assert sorted(offsets) == [(offset, offset) for offset in range(2_000)]
+    files = tmp_path.glob("out/tables/topic_dados_by_key/*/*/*/*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) < 700
+    assert tasks[0] >= 20
+
+
+def test_messages_without_any_bytes_and_repeated_offsets_keep_their_places(spark, tmp_path):
+    # Made up for the test: offset 1 comes twice alike, and offset 2 from two sources.
+    senders = [(1, 7), (1, 7), (2, 7), (2, 8), (3, 7)]
+    log = [(offset, "dados", source, DAY, None, None) for offset, source in senders]
+    data = write_datasets(tmp_path / "in", {"topic_messages": log})
+    copied = repartition_topic(spark, data, str(tmp_path / "out")).drop("source_id")
+    expected = [(0, place, offset, DAY, None, None) for place, offset in enumerate([1, 2, 2, 3])]
+    assert rows_of(copied) == expected
