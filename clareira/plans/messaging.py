@@ -100,14 +100,22 @@ def publish_and_report_any_layout(
 
 
 def publish_staged(
-    staged: DataFrame, topic: Topic, style: messages.Style, layout: Layout = AMAZON
+    staged: DataFrame,
+    topic: Topic,
+    style: messages.Style,
+    layout: Layout = AMAZON,
+    count: int | None = None,
 ) -> None:
-    """Publish one message per distinct staged row and state, by more tasks the more there are."""
+    """Publish one message per distinct staged row and state, by more tasks the more there are.
+
+    Give their ``count`` if the source can tell it: to count a database's rows, Spark fetches each.
+    """
 
     def render(rows: DataFrame) -> DataFrame:
         return messages.to_messages(unpivot_states(rows, layout), style, layout)
 
-    tasks = tasks_for(staged.sparkSession, staged.count() * len(layout.states))
+    count = staged.count() if count is None else count
+    tasks = tasks_for(staged.sparkSession, count * len(layout.states))
     topic.publish_new(distinct_rows(staged.repartition(tasks, *STAGED_ROW)), render)
 
 

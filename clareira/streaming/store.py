@@ -187,11 +187,11 @@ def merge_rows(
     A row is stored only once all of its cells have arrived, so the table never mixes two versions.
     Rows without a key are gathered too, each on its own, and set aside.
     """
-    has_key = store.has_key(layout)
-    gathered = records.groupBy(
+    key = empty_to_null("_cleaned")
+    gathered = records.withColumn("_cleaned", clean(layout.period)).groupBy(
         SOURCE,
-        F.when(has_key, clean(layout.period)).otherwise(F.col(layout.period)).alias(layout.period),
-        F.when(~has_key, F.struct(*store.STAGED_ORDER)).alias("keyless_row"),
+        F.coalesce(key, layout.period).alias(layout.period),
+        F.when(F.isnull(key), F.struct(*store.STAGED_ORDER)).alias("keyless_row"),
     ).agg(*newest_cells(store.STAGED_ORDER, layout))
     version = F.col(layout.total).dropFields("text")
     is_whole = F.forall(
@@ -206,9 +206,10 @@ def merge_rows(
     rejected = workspace.append_table("rejected_staged_rows", rows.schema)
 
     def merge(batch: DataFrame, tag: str) -> None:
-        with cached(batch.withColumn("has_key", has_key)) as whole:
-            rejected.append_new(whole.where("NOT has_key"), ["scraped_at", SOURCE, "row_no"], tag)
+        # The upsert has no tag, so it takes even a replayed batch in full, which saves the state.
+        with cached(batch.withColumn("has_key", store.has_key(layout)), fill=False) as whole:
             table.upsert(clean_for_store(whole.where("has_key"), layout.measures))
+            rejected.append_new(whole.where("NOT has_key"), ["scraped_at", SOURCE, "row_no"], tag)
 
     drain(workspace.spark, each_batch(rows, workspace.checkpoint("merge_rows"), merge, "update"))
 
@@ -220,7 +221,7 @@ def staging_to_store(
     workspace = Workspace.of(spark, out)
     staging = staging or StagingFiles(f"{data_dir}/staged_rows.parquet")
     topic, table = workspace.topic("staging_to_store", STAGED_HEADERS), workspace.store()
-    publish_staged(staging.read(spark), topic, "json")
+    publish_staged(staging.read(spark), topic, "json", count=staging.count(spark))
     merge_rows(messages.from_messages(topic.read_stream(), "json"), table, workspace)
     return table.read()
 

@@ -1,12 +1,14 @@
 """Streams into the keyed table read no more than they need. All rows are made up for the tests."""
 
 from datetime import date, datetime
+from types import SimpleNamespace
 
 import pytest
 
 from clareira import AMAZON
+from clareira.sources.datasets import SCHEMAS
 from clareira.streaming import store
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, write_datasets
 
 DAY, MOMENT = date(2026, 9, 7), datetime(2026, 9, 7, 6)
 RUN_MESSAGE = (
@@ -74,3 +76,39 @@ def test_only_a_row_with_gaps_is_looked_up_in_the_table(spark, workspace, stream
     expected = [(7, "2020", *[None] * 9, "45"), (7, "2021", "1234", *"0" * 8, "45")]
     assert_same_rows(rows_of(table.read()), expected)
     assert asked == [(7, "2021")]
+
+
+def test_staged_rows_are_cleaned_once_and_stored_without_a_spare_pass(
+    spark, workspace, tmp_path, monkeypatch
+):
+    plans, jobs, each_batch, context = [], [], store.each_batch, spark.sparkContext
+
+    def watched(rows, checkpoint, handle, mode):
+        def counting(batch, tag):
+            handle(batch, tag)
+            group = context.getLocalProperty("spark.jobGroup.id")
+            jobs.extend(context.statusTracker().getJobIdsForGroup(group))
+
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        return each_batch(rows, checkpoint, counting, mode)
+
+    older, newer = (7, MOMENT, 1, "2020", *"1" * 10), (7, MOMENT, 2, "2020*", None, "", *"x2345678")
+    keyless = [(7, MOMENT, 3 + n, period, *"3" * 10) for n, period in enumerate([None, "", "soma"])]
+    data = write_datasets(tmp_path / "in", {"staged_rows": [older, newer, *keyless] * 2})
+    monkeypatch.setattr(store, "each_batch", watched)
+    stored = store.staging_to_store(spark, data, workspace)
+    assert rows_of(stored) == [(7, "2020", None, None, "", *"2345678")]
+    rejected = spark.table(f"{workspace.namespace}.rejected_staged_rows")
+    assert_same_rows(rows_of(rejected.drop("commit_no")), keyless)
+    # One job sets rows aside, one sizes the new table and one fills it.
+    assert 0 < len(jobs) <= 3
+    assert plans[0].count("regexp_replace") == 1
+
+
+def test_a_staging_table_that_can_count_its_rows_is_fetched_once(spark, workspace):
+    fetched = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize([(7, MOMENT, n, str(n), *"1" * 10) for n in range(5)], 1)
+    staged = spark.createDataFrame(rows.map(lambda r: fetched.add(1) or r), SCHEMAS["staged_rows"])
+    staging = SimpleNamespace(read=lambda _: staged, count=lambda _: 5)
+    assert store.staging_to_store(spark, "", workspace, staging).count() == 5
+    assert fetched.value == 5
